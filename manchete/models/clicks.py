@@ -21,7 +21,8 @@ class ClickModel:
     def __init__(self, version: versions.Version):
         self.version = version.number
         self.readers = Scaler(**version.facts["readers"]).apply(version.read("projections"))
-        self.pages = Scaler(**version.facts["pages"]).apply(version.read("loadings"))
+        self.loadings = version.read("loadings")
+        self.pages = Scaler(**version.facts["pages"]).apply(self.loadings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ClickModel":

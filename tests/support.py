@@ -99,3 +99,23 @@ def assert_lists(actual: DataFrame | pa.Table, key: str, item: str, wanted: Mapp
     listed = sorted((owner, rank, *entry) for owner, best in wanted.items() for rank, entry in enumerate(best, 1))
     assert [row[:3] for row in found] == [row[:3] for row in listed]
     np.testing.assert_allclose([row[3] for row in found], [row[3] for row in listed], atol=1e-8)
+
+
+def list_measures(data_dir: str, user_type: str, list_for: Callable[[str], list[str]]) -> dict[str, float]:
+    """How well the lists predict the held-out reads of the folder's trained readers of one type."""
+    query = f"""
+        SELECT user_id, list(page)
+        FROM ({statement("held_out_reads")})
+        SEMI JOIN ({statement("prepare_interactions")}) USING (user_id, user_type)
+        WHERE user_type = '{user_type}'
+        GROUP BY user_id
+    """
+    with database(data_dir) as connection:
+        held_out = connection.sql(query).fetchall()
+    hits = [[rank for rank, page in enumerate(list_for(reader), 1) if page in later] for reader, later in held_out]
+    return {
+        "reader_count": len(hits),
+        "hit_rate": np.mean([bool(ranks) for ranks in hits]),
+        "recall": np.mean([len(ranks) / len(later) for ranks, (_, later) in zip(hits, held_out)]),
+        "mrr": np.mean([1 / ranks[0] if ranks else 0 for ranks in hits]),
+    }
