@@ -9,15 +9,19 @@ from manchete.functions.text import content_text, fingerprint
 from manchete.operators.ranking import in_rank_order, top_k
 from manchete.operators.relational import count_by, each_copy, lookup
 from manchete.operators.running import running
-from manchete.operators.tfidf import Vocabulary, document_frequencies, term_counts
+from manchete.operators.tfidf import Vocabulary, document_frequencies, term_counts, term_statistics
 
 KEYWORDS_PER_ARTICLE = 5
 
 
 def fit_vocabulary(articles: DataFrame, stop_words: DataFrame) -> Vocabulary:
     """The vocabulary of all bodies. Every row is a document, even a repeated or an empty one."""
-    counts = term_counts(articles.select("body"), "body", stop_words)
-    return Vocabulary(document_frequencies(counts), articles.count())
+    return Vocabulary(document_frequencies(articles, "body", stop_words), articles.count())
+
+
+def describe_vocabulary(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Every term of all bodies with its `df`, `occurrences` and `idf`."""
+    return Vocabulary(term_statistics(articles, "body", stop_words), articles.count()).with_idf()
 
 
 def with_body_id(articles: DataFrame) -> DataFrame:
@@ -27,7 +31,8 @@ def with_body_id(articles: DataFrame) -> DataFrame:
 
 def body_terms(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The term counts of each distinct body, by `body_id`. Copies of a body are read only once."""
-    return term_counts(with_body_id(articles.select("body").distinct()), "body", stop_words)
+    bodies = with_body_id(articles.select("body")).dropDuplicates(["body_id"])
+    return term_counts(bodies, "body", stop_words)
 
 
 def _attach(articles: DataFrame, by_body: DataFrame) -> DataFrame:
@@ -75,5 +80,4 @@ def _number_copies(articles: DataFrame) -> DataFrame:
 
 def body_vectors(articles: DataFrame, vocabulary: Vocabulary, stop_words: DataFrame) -> DataFrame:
     """The sparse matrix of all bodies: `page`, `copy_no`, `term`, `term_count` and unit-length `tfidf`."""
-    counts = term_counts(_number_copies(articles), "body", stop_words)
-    return vocabulary.unit_vectors(counts, ["page", "copy_no"])
+    return vocabulary.unit_vectors(term_counts(_number_copies(articles), "body", stop_words))

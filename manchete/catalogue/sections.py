@@ -1,8 +1,11 @@
 """An article's section comes from its URL, and its editorial group from its section."""
 
+import json
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from manchete.functions.text import url_section
@@ -11,35 +14,53 @@ BASIC = "basic"
 EXTENDED = "extended"
 UNGROUPED = "Outro"
 
+# Rules are written by hand and do not grow with the data. They become constants in the plan.
+MOST_RULES = 10_000
+
+
+def _all_rules(table: DataFrame) -> list[Row]:
+    rules = table.take(MOST_RULES + 1)
+    if len(rules) > MOST_RULES:
+        raise ValueError(f"A table of section rules may have at most {MOST_RULES} rows")
+    return rules
+
+
+def _translate(key: Column, mapping: Mapping[str, str], otherwise: Column) -> Column:
+    constant = F.from_json(F.lit(json.dumps(mapping)), "map<string,string>")
+    return F.coalesce(F.try_element_at(constant, key), otherwise)
+
 
 @dataclass(frozen=True)
 class SectionRules:
-    """The newsroom's two small rule tables: `section_aliases` and `section_groups`."""
-
-    aliases: DataFrame
-    groups: DataFrame
-
-    def with_section(self, articles: DataFrame) -> DataFrame:
-        """Add `section`, with a spelled-out state abbreviated. It is null if the URL names none."""
-        aliased = articles.withColumn("slug", url_section(F.col("url"))).join(self.aliases, "slug", "left")
-        return aliased.select(*articles.columns, F.coalesce("state_code", "slug").alias("section"))
-
-    def with_group(self, rows: DataFrame, taxonomy: str = BASIC, name: str = "section_group") -> DataFrame:
-        """Add the group that the taxonomy's first matching rule gives `section`, or the catch-all one."""
-        first_rules = (
-            self.groups.where(F.col("taxonomy") == taxonomy)
-            .coalesce(1)
-            .groupBy("section")
-            .agg(F.min_by("section_group", "match_order").alias(name))
-        )
-        grouped = rows.join(first_rules, "section", "left")
-        return grouped.select(*rows.columns, F.coalesce(name, F.lit(UNGROUPED)).alias(name))
+    """The code of each spelled-out state, and for each taxonomy the group of each section."""
+
+    state_codes: Mapping[str, str]
+    groups: Mapping[str, Mapping[str, str]]
+
+    @classmethod
+    def from_tables(cls, section_aliases: DataFrame, section_groups: DataFrame) -> "SectionRules":
+        """Read the newsroom's rule tables. Of several rules for a section, the lowest `match_order` wins."""
+        groups = defaultdict(dict)
+        for rule in sorted(_all_rules(section_groups), key=lambda rule: rule.match_order):
+            groups[rule.taxonomy].setdefault(rule.section, rule.section_group)
+        return cls({rule.slug: rule.state_code for rule in _all_rules(section_aliases)}, dict(groups))
+
+    def section(self, url: Column) -> Column:
+        """The URL's section, with a spelled-out state abbreviated, or null if it names none."""
+        slug = url_section(url)
+        return _translate(slug, self.state_codes, slug)
+
+    def group(self, section: Column, taxonomy: str = BASIC) -> Column:
+        """The section's group in the taxonomy. Without a rule or a section, it is the catch-all group."""
+        return _translate(section, self.groups.get(taxonomy, {}), F.lit(UNGROUPED))
 
     def categorize(self, articles: DataFrame, taxonomy: str = BASIC) -> DataFrame:
         """Add `section` and `section_group` to every row."""
-        return self.with_group(self.with_section(articles), taxonomy)
+        sectioned = articles.withColumn("section", self.section(F.col("url")))
+        return sectioned.withColumn("section_group", self.group(F.col("section"), taxonomy))
+
 
-    def page_sections(self, articles: DataFrame) -> DataFrame:
-        """One `section` per `page` that has any: the smallest, if its rows disagree."""
-        sections = self.with_section(articles.select("page", "url")).where(F.col("section").isNotNull())
-        return sections.groupBy("page").agg(F.min("section").alias("section"))
+def page_sections(categorized: DataFrame) -> DataFrame:
+    """One `section` per `page` that has any: the smallest, if its rows disagree."""
+    sectioned = categorized.where(F.col("section").isNotNull())
+    return sectioned.groupBy("page").agg(F.min("section").alias("section"))

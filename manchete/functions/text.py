@@ -13,8 +13,8 @@ def terms(text: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """A 32-byte stand-in for a long text, to group and join by."""
-    return F.unhex(F.sha2(text, 256))
+    """A 32-byte stand-in for a long text, to group and join by. It is empty for a null text."""
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
 
 
 def url_section(url: Column) -> Column:

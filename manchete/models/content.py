@@ -11,7 +11,6 @@ from manchete.operators.relational import lookup
 from manchete.operators.svd import truncated_svd
 from manchete.operators.tfidf import Vocabulary, document_frequencies, term_counts
 from manchete.reading.interactions import pages_in_reading_order
-from manchete.session import concurrently
 from manchete.sources import versions
 from manchete.sources.scratch import stage
 
@@ -26,13 +25,12 @@ def pool_documents(pages: DataFrame, texts: DataFrame) -> DataFrame:
 def fit_pool_vocabulary(documents: DataFrame) -> Vocabulary:
     """The vocabulary of stored `pool_documents`, each of which counts as often as the pool holds it."""
     size = documents.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
-    frequencies = document_frequencies(term_counts(documents, "content"), "copies")
-    return Vocabulary(frequencies.drop("occurrences"), size)
+    return Vocabulary(document_frequencies(documents, "content", copies="copies"), size)
 
 
 def content_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The unit-length TF-IDF cells of each page's `content`, over the terms that the vocabulary knows."""
-    return vocabulary.unit_vectors(term_counts(documents, "content"), ["page"])
+    return vocabulary.unit_vectors(term_counts(documents, "content"))
 
 
 def default_seed(pages: DataFrame) -> Column:
@@ -59,14 +57,10 @@ class ContentModel:
     @classmethod
     def train(cls, documents: DataFrame, folder: str, rank: int = RANK, version: int | None = None) -> "ContentModel":
         """Fit a model to stored `pool_documents`, publish it beside the earlier ones, and return it as reloaded."""
-        spark = documents.sparkSession
-        draft = versions.Draft(spark, folder, version)
+        draft = versions.Draft(documents.sparkSession, folder, version)
         vocabulary = fit_pool_vocabulary(documents)
-        cells, _ = concurrently(
-            spark,
-            lambda: stage(content_vectors(documents, vocabulary), "content"),
-            lambda: draft.write("terms", vocabulary.with_idf()),
-        )
+        vocabulary = Vocabulary(draft.write("terms", vocabulary.with_idf()), vocabulary.documents)
+        cells = stage(content_vectors(documents, vocabulary), "content")
         # One row scaled by the root of its copies has the same components as that many equal rows.
         repeated = cells.withColumn("tfidf", F.col("tfidf") * F.sqrt("copies"))
         fitted = truncated_svd(repeated, "page", "term", "tfidf", rank)

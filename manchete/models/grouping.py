@@ -1,4 +1,4 @@
-"""Proposing editorial groups for ungrouped articles, by naive Bayes over TF-IDF weights.
+"""Proposing editorial groups for ungrouped articles, by naive Bayes over the terms that a body holds.
 
 The model is a table with one row per term, so the vocabulary needs neither a limit nor hashing.
 """
@@ -13,15 +13,15 @@ from manchete.catalogue.sections import UNGROUPED
 from manchete.functions import vectors
 from manchete.operators.factors import project
 from manchete.operators.relational import count_by, lookup
-from manchete.operators.tfidf import term_counts
+from manchete.operators.tfidf import distinct_terms
 from manchete.sources.scratch import stage
 
-SMOOTHING = 1.0
+SMOOTHING = 0.1
 
 
 def _term_evidence(labelled: DataFrame, groups: list[str], stop_words: DataFrame) -> DataFrame:
     """Per `term`, as `factors`, its log-probability in each group."""
-    counts = term_counts(labelled.select("section_group", "body"), "body", stop_words)
+    counts = distinct_terms(labelled, "body", stop_words)
     per_group = [F.count_if(F.col("section_group") == group) + SMOOTHING for group in groups]
     smoothed = stage(counts.groupBy("term").agg(F.array(*per_group).alias("counts")), "term-counts")
     totals = smoothed.withColumn("one", F.lit(1.0)).agg(vectors.weighted_sum("counts", "one", len(groups)))

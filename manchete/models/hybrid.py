@@ -91,8 +91,8 @@ class HybridModel:
         examples = lookup(_examples(later_reads, pages), content.last_pool_reads(interactions), "user_id", "left")
         examples = _with_profiles(lookup(examples, pages, "number"), engagement, content)
         signals = F.array(
-            vectors.dot(F.col("taste"), F.col("page_taste")),
-            vectors.dot(F.col("topic"), F.col("page_topic")),
+            vectors.dot("taste", "page_taste", engagement.rank),
+            vectors.dot("topic", "page_topic", content.rank),
             "popularity",
             "freshness",
         )

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,28 +14,16 @@ from manchete.session import concurrently
 from manchete.sources.scratch import stage
 
 RANK = 20
-CONFIDENCE = 10.0
-REGULARIZATION = 1.0
-ITERATIONS = 10
+CONFIDENCE = 5.0
+REGULARIZATION = 0.1
+ITERATIONS = 8
 
 _CELLS_PER_BLOCK = 2_000_000
 
 
-def recommend_implicitly(matrix: DataFrame, depth: int = 5, rank: int = RANK) -> DataFrame:
-    """Learn factors from a stored engagement matrix by alternating least squares and list the best pages."""
-    spark = matrix.sparkSession
-
-    def numbered(column: str) -> DataFrame:
-        return stage(number_values(matrix.select(column).distinct(), column, f"{column}_number"), "numbers")
-
-    readers, pages, size = concurrently(spark, lambda: numbered("user_id"), lambda: numbered("page"), matrix.count)
-    if not size:
-        nothing = matrix.withColumn("factors", vectors.zeros(rank))
-        return best_matches(nothing.select("user_id", "factors"), nothing, "page", depth)
-
-    evidence = matrix.withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _CELLS_PER_BLOCK))
-    fitted = ALS(
+def _fit(evidence: DataFrame, size: int, rank: int) -> ALSModel:
+    blocks = max(evidence.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _CELLS_PER_BLOCK))
+    return ALS(
         rank=rank,
         maxIter=ITERATIONS,
         regParam=REGULARIZATION,
@@ -43,17 +31,38 @@ def recommend_implicitly(matrix: DataFrame, depth: int = 5, rank: int = RANK) ->
         alpha=CONFIDENCE,
         userCol="user_id_number",
         itemCol="page_number",
-        ratingCol="weight",
+        ratingCol="evidence",
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=42,
-    ).fit(lookup(lookup(evidence, readers, "user_id"), pages, "page"))
+    ).fit(evidence)
+
 
-    def named(factors: DataFrame, numbers: DataFrame, column: str) -> DataFrame:
-        joined = numbers.join(factors, F.col(f"{column}_number") == F.col("id"))
-        return stage(joined.select(column, F.col("features").cast(vectors.VECTOR).alias("factors")), "factors")
+def recommend_implicitly(matrix: DataFrame, depth: int = 5, rank: int = RANK) -> DataFrame:
+    """Learn factors from a stored engagement matrix by alternating least squares and list the best pages.
+
+    Evidence grows with the logarithm of the weight, which tames outliers. A reader or page without any
+    positive weight has zero factors.
+    """
+    spark = matrix.sparkSession
+    evidence = matrix.withColumn("evidence", F.log1p("weight").cast("float")).where(F.col("evidence") > 0)
+
+    def numbered(column: str) -> DataFrame:
+        return stage(number_values(matrix.select(column).distinct(), column, f"{column}_number"), "numbers")
 
+    def named(numbers: DataFrame, column: str, learned: DataFrame) -> DataFrame:
+        joined = numbers.join(learned, F.col(f"{column}_number") == F.col("id"), "left")
+        factors = F.coalesce(F.col("features").cast(vectors.VECTOR), vectors.zeros(rank))
+        return stage(joined.select(column, factors.alias("factors")), "factors")
+
+    readers, pages, size = concurrently(
+        spark, lambda: numbered("user_id"), lambda: numbered("page"), evidence.count
+    )
+    of_readers = of_pages = spark.createDataFrame([], "id int, features array<float>")
+    if size:
+        fitted = _fit(lookup(lookup(evidence, readers, "user_id"), pages, "page"), size, rank)
+        of_readers, of_pages = fitted.userFactors, fitted.itemFactors
     queries, candidates = concurrently(
-        spark, lambda: named(fitted.userFactors, readers, "user_id"), lambda: named(fitted.itemFactors, pages, "page")
+        spark, lambda: named(readers, "user_id", of_readers), lambda: named(pages, "page", of_pages)
     )
     return best_matches(queries, candidates, "page", depth)

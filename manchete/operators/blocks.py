@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 # The most that is collected or broadcast as one dense block. Anything larger stays distributed.
 BLOCK_BYTES = 64 << 20
 
+_MOST_BLOCKS_COLLECTED = 2
+_STRIPES_PER_BLOCK = 8
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of vectors of one width as the rows of a matrix."""
@@ -41,10 +44,11 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """The sum of a matrix of bounded `shape` over all batches of the table.
 
-    If the partial sums of all `partitions` together exceed a block, they are cut into stripes that the
+    If the partial sums of all `partitions` together are too large, they are cut into stripes that the
     cluster adds up, so that only the one total is collected.
     """
-    stripes = max(1, math.ceil(partitions * math.prod(shape) * 8 / BLOCK_BYTES))
+    size_in_blocks = partitions * math.prod(shape) * 8 / BLOCK_BYTES
+    stripes = math.ceil(size_in_blocks * _STRIPES_PER_BLOCK) if size_in_blocks > _MOST_BLOCKS_COLLECTED else 1
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((summand(batch) for batch in batches), np.zeros(shape))

@@ -23,6 +23,7 @@ from manchete.operators.ranking import in_rank_order, top_k, with_rank
 from manchete.operators.relational import count_by
 from manchete.sources.scratch import stage
 
+_COSTLY_HEAD_BYTES = 4 << 20
 _MOST_CONES = 256
 _CONE_ANGLE = math.radians(30)
 _LENGTH_BANDS = 32
@@ -47,7 +48,11 @@ def _match_schema(queries: DataFrame) -> StructType:
 
 
 def _search_head(queries: DataFrame, head: pa.Table, width: int) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(head)
+    context = queries.sparkSession.sparkContext
+    shared = context.broadcast(head)
+    if head.nbytes > _COSTLY_HEAD_BYTES:
+        # Spark sizes partitions by their bytes, which says nothing of the work that each query causes here.
+        queries = queries.repartition(context.defaultParallelism, "key")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         candidates = Candidates(shared.value, width)

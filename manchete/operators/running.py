@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from manchete.operators.ranking import Order
-from manchete.operators.relational import lookup
+from manchete.operators.relational import count_by, lookup
 
 Running = tuple[Callable[[str], Column], Column]
 
@@ -61,10 +61,19 @@ def number_values(values: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], integers: str, name: str) -> DataFrame:
-    """The median of an integer column per group, skipping nulls. A group without values has no row."""
-    counted = rows.groupBy(*keys, integers).agg(F.count(integers).alias("_times"))
-    sizes = counted.groupBy(*keys).agg(F.sum("_times").alias("_size"))
-    placed = running(counted, keys, F.shiftright(integers, 16), [integers], {"_last": (F.sum, F.col("_times"))})
-    last, times, half = F.col("_last"), F.col("_times"), F.col("_size") / 2
-    middle = lookup(placed, sizes, keys).where((times > 0) & (last >= half) & (last - times <= half))
+    """The median of an integer column per group, skipping nulls. A group without values has no row.
+
+    A histogram finds the bucket or two that hold the middle, and only their distinct values are sorted.
+    """
+    values = rows.dropna(subset=[integers]).withColumn("_bucket", F.shiftright(integers, 14))
+    times, before, half = F.col("_times"), F.col("_before"), F.col("_half")
+    holds_middle = half.between(before, before + times)
+    group = Window.partitionBy(*keys)
+    buckets = count_by(values, [*keys, "_bucket"], "_times").withColumns(
+        {"_before": F.sum(times).over(group.orderBy("_bucket")) - times, "_half": F.sum(times).over(group) / 2}
+    )
+    near = lookup(values, buckets.where(holds_middle).drop("_times"), [*keys, "_bucket"])
+    in_bucket = F.sum(times).over(Window.partitionBy(*keys, "_bucket").orderBy(integers)) - times
+    counted = count_by(near, [*keys, "_bucket", "_before", "_half", integers], "_times")
+    middle = counted.withColumn("_before", before + in_bucket).where(holds_middle)
     return middle.groupBy(*keys).agg(F.avg(integers).alias(name))

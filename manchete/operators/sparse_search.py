@@ -51,23 +51,31 @@ def _with_reach(common: DataFrame) -> DataFrame:
     return summed.select("item", "feature", "weight", "prefix", before.alias("before"), F.sqrt("reach").alias("reach"))
 
 
-def _complete(rare_pairs: DataFrame, other_pairs: DataFrame, common: DataFrame, outline: DataFrame) -> DataFrame:
+def _complete(
+    rare_pairs: DataFrame, other_pairs: DataFrame, common: DataFrame, outline: DataFrame
+) -> DataFrame:
     """Add the common features' part to each pair's score, walking the shorter of the two vectors."""
-    sums = [F.sum("score").alias("score"), F.sum("shared").alias("shared")]
-    pairs = rare_pairs.select(*_PAIR).union(other_pairs.select(*_PAIR)).where("seed <> item").distinct()
-    pairs = lookup(pairs, outline.select(F.col("item").alias("seed"), F.col("size").alias("seed_size")), "seed")
-    pairs = lookup(pairs, outline.select("item", "size"), "item")
+    unscored = other_pairs.where("seed <> item").select(*_PAIR, F.lit(0.0), F.lit(0))
+    pairs = rare_pairs.select(*_PAIR, "score", "shared").union(unscored).groupBy(*_PAIR)
+    pairs = pairs.agg(F.sum("score").alias("rare_score"), F.sum("shared").alias("rare_shared"))
+    sizes = outline.select("item", "size")
+    pairs = lookup(lookup(pairs, sizes, "item", "left"), sizes.toDF("seed", "seed_size"), "seed", "left")
+    # Where one of the two has no common feature, neither case applies and nothing is walked.
     walks_seed = F.col("seed_size") <= F.col("size")
-    walked = pairs.select(
-        *_PAIR,
-        F.when(walks_seed, F.col("seed")).otherwise(F.col("item")).alias("short"),
-        F.when(walks_seed, F.col("item")).otherwise(F.col("seed")).alias("long"),
+    walked = pairs.withColumns(
+        {
+            "short": F.when(walks_seed, F.col("seed")).when(~walks_seed, F.col("item")),
+            "long": F.when(walks_seed, F.col("item")).otherwise(F.col("seed")),
+        }
     )
     postings = common.select("item", "feature", "weight")
-    walked = lookup(walked, postings.toDF("short", "feature", "short_weight"), "short")
-    walked = lookup(walked, postings.toDF("long", "feature", "long_weight"), ["long", "feature"])
-    parts = walked.select(*_PAIR, F.col("short_weight") * F.col("long_weight"), F.lit(1))
-    return rare_pairs.select(*_PAIR, "score", "shared").union(parts).groupBy(*_PAIR).agg(*sums)
+    walked = lookup(walked, postings.toDF("short", "feature", "short_weight"), "short", "left")
+    walked = lookup(walked, postings.toDF("long", "feature", "long_weight"), ["long", "feature"], "left")
+    product = F.coalesce(F.col("short_weight") * F.col("long_weight"), F.lit(0.0))
+    return walked.groupBy(*_PAIR).agg(
+        (F.max("rare_score") + F.sum(product)).alias("score"),
+        (F.max("rare_shared") + F.count("long_weight")).alias("shared"),
+    )
 
 
 def _bars(rare_pairs: DataFrame, common: DataFrame, outline: DataFrame, k: int) -> DataFrame:

@@ -1,0 +1,82 @@
+"""Sparse vectors held in one row each, as a `vector` array of `weight` and `feature`.
+
+Spark's map functions compare keys one by one, so dot products of such rows are taken in Arrow batches.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from manchete.functions import vectors
+
+_ROWS_PER_STEP = 512
+
+
+def gather(cells: DataFrame, item: str, feature: str, weight: str) -> DataFrame:
+    """Each item's cells as its `vector`. An item must be small enough for a row, as a text is."""
+    entry = F.struct(F.col(weight).alias("weight"), F.col(feature).alias("feature"))
+    return cells.groupBy(item).agg(F.collect_list(entry).alias("vector"))
+
+
+def heaviest_cells(table: DataFrame, item: str, count: int) -> DataFrame:
+    """Each vector's `count` heaviest cells as rows, scaled to unit length."""
+    return (
+        table.withColumn("vector", F.slice(F.sort_array("vector", asc=False), 1, count))
+        .withColumn("length", vectors.norm(F.col("vector.weight")))
+        .select(item, "length", F.inline_outer("vector"))
+        .select(item, "feature", (F.col("weight") / F.col("length")).alias("weight"))
+    )
+
+
+def _row_dots(left: pa.Array, right: pa.Array) -> pa.Array:
+    rows = np.concatenate([pc.list_parent_indices(side) for side in (left, right)])
+    entries = pa.concat_arrays([left.flatten(), right.flatten()])
+    middle = len(left.flatten())
+    features = pc.dictionary_encode(entries.field("feature"))
+    places = rows * len(features.dictionary) + features.indices.to_numpy()
+    _, in_left, in_right = np.intersect1d(places[:middle], places[middle:], True, return_indices=True)
+    weights = entries.field("weight").to_numpy()
+    products = weights[in_left] * weights[middle + in_right]
+    return pa.array(np.bincount(rows[in_left], products, len(left)), pa.float64())
+
+
+def dot(left: str, right: str) -> Column:
+    """The dot product of two vector columns."""
+    return F.arrow_udf(_row_dots, DoubleType())(left, right)
+
+
+def scores_of_sample(table: DataFrame, item: str, size: int, floor: float) -> DataFrame:
+    """For `size` random items as `seed`, every other item whose `score` with it reaches a positive floor."""
+    sample = table.orderBy(F.xxhash64(item), item).limit(size).toArrow().combine_chunks()
+    seeds = sample[item].combine_chunks()
+    entries = sample["vector"].combine_chunks().flatten()
+    features = pc.dictionary_encode(entries.field("feature"))
+    by_feature = np.argsort(features.indices)
+    owners = pc.list_parent_indices(sample["vector"]).to_numpy()[by_feature]
+    weights = entries.field("weight").to_numpy()[by_feature]
+    # One place more than there are features, for those that no seed has.
+    holders = np.bincount(features.indices, minlength=len(features.dictionary) + 1)
+    ends, known = np.cumsum(holders), features.dictionary
+
+    def score(step: pa.RecordBatch) -> pa.RecordBatch:
+        cells = step["vector"].flatten()
+        feature = pc.index_in(cells.field("feature"), known).fill_null(len(known)).to_numpy()
+        times = holders[feature]
+        met = np.arange(times.sum()) + np.repeat(ends[feature] - np.cumsum(times), times)
+        pairs = np.repeat(pc.list_parent_indices(step["vector"]), times) * len(seeds) + owners[met]
+        scores = np.bincount(pairs, np.repeat(cells.field("weight"), times) * weights[met]).astype(float)
+        kept = np.flatnonzero(scores >= floor)
+        row, seed = np.divmod(kept, len(seeds))
+        return pa.record_batch({"seed": seeds.take(seed), item: step[item].take(row), "score": scores[kept]})
+
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(score, pa.table(batch).to_batches(_ROWS_PER_STEP))
+
+    schema = table.select(F.col(item).alias("seed"), item, F.lit(0.0).alias("score")).schema
+    return table.mapInArrow(score_all, schema).where(F.col("seed") != F.col(item))

@@ -20,6 +20,7 @@ from manchete.operators.factors import project
 from manchete.operators.relational import count_by
 from manchete.sources.scratch import RollingStage
 
+_FEWEST_CELLS_PER_COLUMN = 3
 _FEWEST_CELLS_PER_TASK = 20_000
 _MOST_CELLS_PER_TASK = 4_000_000
 
@@ -88,10 +89,10 @@ class BroadcastBasis:
         self._seeds = columns["seed"].to_numpy()
         self._vectors = np.empty((0, len(columns)))
         size = pc.sum(columns["size"]).as_py()
-        self._tasks = max(
-            math.ceil(size / _MOST_CELLS_PER_TASK),
-            min(self._spark.sparkContext.defaultParallelism, math.ceil(size / _FEWEST_CELLS_PER_TASK)),
-        )
+        # Each task returns a dense block, which pays only if it has several cells per column to add up.
+        worthwhile = math.ceil(size / max(_FEWEST_CELLS_PER_TASK, _FEWEST_CELLS_PER_COLUMN * len(columns)))
+        cores = self._spark.sparkContext.defaultParallelism
+        self._tasks = max(math.ceil(size / _MOST_CELLS_PER_TASK), min(cores, worthwhile))
         ids = self._spark.sparkContext.broadcast(self._columns)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

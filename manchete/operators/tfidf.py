@@ -1,6 +1,5 @@
 """TF-IDF as long tables, with no limit on the size of the vocabulary."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -8,42 +7,47 @@ from pyspark.sql import functions as F
 
 from manchete.functions.scores import smoothed_idf
 from manchete.functions.text import terms
-from manchete.operators.relational import lookup
+from manchete.operators.relational import count_by, lookup
 from manchete.sources.scratch import stage
 
 
+def _without(rows: DataFrame, stop_words: DataFrame | None) -> DataFrame:
+    return rows if stop_words is None else rows.join(stop_words, F.col("term") == F.col("word"), "left_anti")
+
+
+def distinct_terms(documents: DataFrame, text: str, stop_words: DataFrame | None = None) -> DataFrame:
+    """Each row once per distinct `term` of its `text`, in place of that column. Nothing is shuffled."""
+    exploded = documents.withColumn("term", F.explode(F.array_distinct(terms(F.col(text))))).drop(text)
+    return _without(exploded, stop_words)
+
+
 def term_counts(documents: DataFrame, text: str, stop_words: DataFrame | None = None) -> DataFrame:
-    """One row per document and distinct `term`, with its `term_count`, in place of the `text` column.
+    """One row per document and `term`, with its `term_count`. The columns besides `text` name a document.
 
-    Terms are counted inside the row, as runs of the sorted terms, so nothing is shuffled.
+    The texts are partitioned by document before they are split, so that neither the count nor a later
+    step per document has to shuffle the far more numerous terms.
     """
-    words, ends = F.col("_words"), F.col("_ends")
-    run_ends = F.array_compact(
-        F.transform(words, lambda word, at: F.when(~word.eqNullSafe(F.get(words, at + 1)), at))
-    )
-    runs = F.transform(
-        ends,
-        lambda end, at: F.struct(
-            words[end].alias("term"),
-            (end - F.coalesce(F.get(ends, at - 1), F.lit(-1))).cast("long").alias("term_count"),
-        ),
-    )
-    counts = (
-        documents.withColumn("_words", F.sort_array(terms(F.col(text))))
-        .withColumn("_ends", run_ends)
-        .select(*documents.drop(text).columns, F.inline(runs))
-    )
-    if stop_words is None:
-        return counts
-    return counts.join(stop_words, F.col("term") == F.col("word"), "left_anti")
-
-
-def document_frequencies(counts: DataFrame, copies: str | None = None) -> DataFrame:
-    """Per `term`, the documents that hold it (`df`) and its `occurrences`. A document counts `copies` times."""
+    document = documents.drop(text).columns
+    words = documents.repartition(*document).select(*document, F.explode(terms(F.col(text))).alias("term"))
+    return count_by(_without(words, stop_words), [*document, "term"], "term_count")
+
+
+def document_frequencies(
+    documents: DataFrame, text: str, stop_words: DataFrame | None = None, copies: str | None = None
+) -> DataFrame:
+    """Per `term`, the number of rows that hold it, as `df`. A row may count `copies` times."""
     weight = F.col(copies) if copies else F.lit(1)
-    return counts.groupBy("term").agg(
-        F.sum(weight).alias("df"), F.sum(weight * F.col("term_count")).alias("occurrences")
-    )
+    return _without(distinct_terms(documents, text).groupBy("term").agg(F.sum(weight).alias("df")), stop_words)
+
+
+def term_statistics(documents: DataFrame, text: str, stop_words: DataFrame | None = None) -> DataFrame:
+    """Per `term`, the `df` of `document_frequencies` and all its `occurrences`, from one pass."""
+    words = documents.select(terms(F.col(text)).alias("all")).withColumn("once", F.array_distinct("all"))
+    listed = words.select(F.size("once").alias("distinct"), F.concat("once", "all").alias("both"))
+    listed = listed.select("distinct", F.posexplode_outer("both").alias("at", "term")).dropna()
+    is_once = F.col("at") < F.col("distinct")
+    totals = listed.groupBy("term").agg(F.count_if(is_once).alias("df"), F.count_if(~is_once).alias("occurrences"))
+    return _without(totals, stop_words)
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ class Vocabulary:
 
     def staged(self) -> "Vocabulary":
         """The vocabulary computed now, so that Spark knows whether it is small enough to broadcast."""
-        return Vocabulary(stage(self.frequencies.select("term", "df"), "vocabulary"), self.documents)
+        return Vocabulary(stage(self.frequencies, "vocabulary"), self.documents)
 
     def with_idf(self) -> DataFrame:
         """The frequencies with each term's `idf`."""
@@ -66,8 +70,9 @@ class Vocabulary:
         known = lookup(counts, self.frequencies.select("term", "df"), "term", "left").fillna(0, ["df"])
         return known.withColumn("tfidf", F.col("term_count") * smoothed_idf(F.col("df"), self.documents))
 
-    def unit_vectors(self, counts: DataFrame, document: Sequence[str]) -> DataFrame:
-        """Add `tfidf` to the counts of known terms, scaled so that each document's squares sum to 1."""
+    def unit_vectors(self, counts: DataFrame) -> DataFrame:
+        """Add `tfidf` to the `term_counts` of known terms, so that each document's squares sum to 1."""
+        document = counts.drop("term", "term_count").columns
         weighed = self.weigh(counts).where(F.col("df") > 0).drop("df")
         length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy(*document)))
         return weighed.withColumn("tfidf", F.col("tfidf") / length)

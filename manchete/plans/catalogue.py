@@ -44,13 +44,13 @@ def content_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every term of the catalogue with its document frequency, occurrences and IDF."""
     portal = Portal(spark, data_dir)
-    return keywords.fit_vocabulary(portal.spread_articles, portal.stop_words).with_idf()
+    return keywords.describe_vocabulary(portal.spread_articles, portal.stop_words)
 
 
 def body_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the sparse matrix of term counts and unit-length TF-IDF weights of all bodies."""
     portal = Portal(spark, data_dir)
-    return keywords.body_vectors(portal.spread_articles, portal.vocabulary, portal.stop_words)
+    return keywords.body_vectors(portal.articles, portal.vocabulary, portal.stop_words)
 
 
 def first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -1,6 +1,7 @@
 """A data folder, and the tables and models that several jobs derive from it."""
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +29,19 @@ class Portal:
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
         self.spark = spark
         self._data_dir = str(data_dir)
-        self.work_dir = str(work_dir or scratch_folder(spark, "work"))
-        self.models = ModelFolders(self.work_dir)
+        self._work_dir = work_dir
+        self._lock = Lock()
+
+    @property
+    def work_dir(self) -> str:
+        """The given work folder, or else a scratch folder that is made when it is first needed."""
+        with self._lock:
+            self._work_dir = self._work_dir or scratch_folder(self.spark, "work")
+            return str(self._work_dir)
+
+    @property
+    def models(self) -> ModelFolders:
+        return ModelFolders(self.work_dir)
 
     def table(self, name: str) -> DataFrame:
         """A table of the data folder."""
@@ -82,7 +94,7 @@ class Portal:
 
     @cached_property
     def rules(self) -> SectionRules:
-        return SectionRules(self.table("section_aliases"), self.table("section_groups"))
+        return SectionRules.from_tables(self.table("section_aliases"), self.table("section_groups"))
 
     @cached_property
     def categorized(self) -> DataFrame:

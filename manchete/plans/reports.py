@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from manchete.catalogue.sections import page_sections
 from manchete.operators.relational import profile, union_all
 from manchete.plans.portal import Portal
 from manchete.reading import estimates, events, interactions, reports, sequences
@@ -34,7 +35,7 @@ def distinct_articles_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows survive each stage of preparing the interactions, and the size of the matrix."""
     portal = Portal(spark, data_dir)
-    return interactions.stage_counts(portal.histories, portal.validation, portal.rules.with_section(portal.articles))
+    return interactions.stage_counts(portal.histories, portal.validation, portal.categorized)
 
 
 def section_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def approx_article_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of time, scroll and clicks per section, to expose outliers."""
     portal = Portal(spark, data_dir)
-    return estimates.engagement_quantiles(portal.events, portal.rules.page_sections(portal.articles))
+    return estimates.engagement_quantiles(portal.events, page_sections(portal.categorized))
 
 
 def approx_heavy_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from manchete.functions.parsing import finite
 from manchete.functions.periods import utc_date
 from manchete.operators.relational import lookup
 from manchete.operators.running import exact_median
+from manchete.sources.scratch import stage
 
 
 def each_event_once(events: DataFrame, *columns: str) -> DataFrame:
@@ -36,6 +37,7 @@ def daily_engagement(events: DataFrame) -> DataFrame:
     day = ["page", "read_date"]
     dated = events.dropna(subset=["page", "read_at"]).withColumn("read_date", utc_date(F.col("read_at")))
     reads = each_event_once(dated, *day, "user_id", "number_of_clicks", "time_on_page", "scroll_percentage")
+    reads = stage(reads.drop("event_id"), "reads")
     totals = reads.groupBy(*day).agg(
         F.count("*").alias("read_count"),
         F.count_distinct("user_id").alias("reader_count"),

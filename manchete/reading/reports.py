@@ -60,13 +60,15 @@ def unknown_articles(reads: DataFrame, events: DataFrame, articles: DataFrame, u
 
 def taxonomy_changes(articles: DataFrame, reads: DataFrame, rules: SectionRules) -> DataFrame:
     """Per section, its group under each taxonomy and the pages and reads that a switch would move."""
-    pages = rules.with_section(articles).select("page", "section").dropna().distinct()
+    pages = rules.categorize(articles).select("page", "section").dropna().distinct()
     sections = (
         lookup(pages, count_by(reads, ["page"], "reads"), "page", "left")
         .groupBy("section")
         .agg(F.count("*").alias("page_count"), F.coalesce(F.sum("reads"), F.lit(0)).alias("read_count"))
     )
-    grouped = rules.with_group(rules.with_group(sections, BASIC, "basic_group"), EXTENDED, "extended_group")
+    grouped = sections.withColumns(
+        {f"{taxonomy}_group": rules.group(F.col("section"), taxonomy) for taxonomy in (BASIC, EXTENDED)}
+    )
     changed = (F.col("basic_group") != F.col("extended_group")).alias("changed")
     return grouped.select("section", "basic_group", "extended_group", changed, "page_count", "read_count")
 

@@ -1,6 +1,7 @@
 """A small portal for the tests. Every id, URL and text in it is made up, and many are broken on purpose."""
 
 import random
+from collections.abc import Collection
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -56,10 +57,10 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
-def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write a data folder. Tables that are not given are empty."""
+def write_tables(folder: Path, tables: dict[str, list[tuple]], skip: Collection[str] = ()) -> str:
+    """Write a data folder. Tables that are not given are empty, unless they are to be skipped."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in _SCHEMAS:
+    for name in _SCHEMAS.keys() - skip:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
