@@ -103,8 +103,11 @@ class HybridModel:
         fitted = regression.fit(examples.withColumn("features", array_to_vector("signals")))
         return cls(engagement, content, pages, dict(zip(SIGNALS, fitted.coefficients.toArray().tolist())))
 
-    def recommend(self, visits: DataFrame, depth: int | Column = 5) -> DataFrame:
-        """The best pages, other than the seed, for distinct rows of `user_id` and `seed`. Either may be unknown."""
+    def recommend(self, visits: DataFrame, depth: int | Column = 5, skip: str | None = None) -> DataFrame:
+        """The best pages for distinct rows of `user_id` and `seed`, either of which may be unknown.
+
+        `skip` is a further column that names a page to leave out.
+        """
         wish = F.concat(
             vectors.scaled(F.col("taste"), self.weights["engagement"]),
             vectors.scaled(F.col("topic"), self.weights["content"]),
@@ -112,4 +115,4 @@ class HybridModel:
         )
         queries = _with_profiles(visits, self.engagement, self.content).select(*visits.columns, wish.alias("factors"))
         offer = F.concat("page_taste", "page_topic", F.array("popularity", "freshness"))
-        return best_matches(queries, self.pages.withColumn("factors", offer), "page", depth, skip="seed")
+        return best_matches(queries, self.pages.withColumn("factors", offer), "page", depth, skip)
