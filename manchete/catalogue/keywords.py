@@ -7,7 +7,7 @@ from manchete.catalogue.sections import SectionRules
 from manchete.functions.scores import by_score
 from manchete.functions.text import content_text, fingerprint
 from manchete.operators.ranking import in_rank_order, top_k
-from manchete.operators.relational import count_by, each_copy, lookup
+from manchete.operators.relational import count_by, each_copy, keys_by_size, lookup
 from manchete.operators.running import running
 from manchete.operators.tfidf import Vocabulary, document_frequencies, term_counts, term_statistics
 
@@ -69,9 +69,9 @@ def content_texts(enriched: DataFrame) -> DataFrame:
 def _number_copies(articles: DataFrame) -> DataFrame:
     """Number the bodies of each page as `copy_no`, in their order. Only repeated pages need sorting."""
     bodies = articles.select("page", "body").where(F.col("body").isNotNull())
-    repeated = count_by(articles, ["page"], "rows").where(F.col("rows") > 1)
+    repeated = keys_by_size(articles, ["page"], fewest=2)
     versions = count_by(lookup(bodies, repeated, "page", "left_semi"), ["page", "body"], "copies")
-    bucket = F.substring("body", 1, 16)
+    bucket = F.substring("body", 1, 4)
     placed = running(versions, ["page"], bucket, ["body"], {"last": (F.sum, F.col("copies"))})
     copy_no = F.col("last") - F.col("copies") + F.col("copy")
     numbered = each_copy(placed, "copies", "copy").select("page", "body", copy_no.alias("copy_no"))

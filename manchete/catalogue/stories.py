@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete.operators.components import connected_components
-from manchete.operators.relational import count_by, lookup
+from manchete.operators.relational import count_by, keys_by_size, lookup
 from manchete.sources.scratch import stage
 
 SHARED_KEYWORDS = 3
@@ -35,7 +35,7 @@ def story_clusters(keywords: DataFrame) -> DataFrame:
     """From rows of `page` and `keywords`, each page's `story` (its smallest page) and the `story_size`."""
     listed = stage(keywords.select("page", F.explode_outer("keywords").alias("keyword")).distinct(), "keywords")
     page_keywords = listed.where(F.col("keyword").isNotNull())
-    wide = count_by(page_keywords, ["page"], "size").where(F.col("size") > MOST_KEYWORDS_FOR_TRIPLES)
+    wide = keys_by_size(page_keywords, ["page"], fewest=MOST_KEYWORDS_FOR_TRIPLES + 1)
     links = _links_by_triples(lookup(page_keywords, wide, "page", "left_anti")).union(
         _links_by_counting(lookup(page_keywords, wide, "page", "left_semi"), page_keywords)
     )

@@ -18,7 +18,7 @@ def constant(values: Iterable[float]) -> Column:
 
 def zeros(width: int) -> Column:
     """The zero vector."""
-    return F.array_repeat(F.lit(0.0), width)
+    return F.array_repeat(F.lit(0.0), width).cast(VECTOR)
 
 
 def is_usable(vector: Column) -> Column:

@@ -1,10 +1,12 @@
 """A second model for logged-in readers, fitted to mean clicks, that recommends from a pool only."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.operators.dense_search import best_matches
-from manchete.operators.factors import Scaler, project
+from manchete.operators.factors import Scaler
 from manchete.operators.svd import truncated_svd
 from manchete.reading.matrices import click_matrix
 from manchete.session import concurrently
@@ -36,12 +38,12 @@ class ClickModel:
         draft = versions.Draft(spark, folder)
         matrix = stage(click_matrix(interactions), "clicks")
         fitted = truncated_svd(matrix, "user_id", "page", "mean_clicks", rank)
-        loadings = draft.write("loadings", fitted.loadings)
-        projections = project(matrix, "user_id", "page", "mean_clicks", loadings, fitted.rank)
         readers, pages = concurrently(
-            spark, lambda: Scaler.fit(draft.write("projections", projections)), lambda: Scaler.fit(loadings)
+            spark,
+            lambda: asdict(Scaler.fit(draft.write("projections", fitted.projections))),
+            lambda: asdict(Scaler.fit(draft.write("loadings", fitted.loadings))),
         )
-        return cls(draft.publish(singular_values=fitted.singular_values, readers=vars(readers), pages=vars(pages)))
+        return cls(draft.publish(singular_values=fitted.singular_values, readers=readers, pages=pages))
 
     def factors(self) -> DataFrame:
         """Both sides in one table of `side`, `id` and `factors`."""

@@ -64,10 +64,10 @@ class ContentModel:
         # One row scaled by the root of its copies has the same components as that many equal rows.
         repeated = cells.withColumn("tfidf", F.col("tfidf") * F.sqrt("copies"))
         fitted = truncated_svd(repeated, "page", "term", "tfidf", rank)
-        loadings = draft.write("loadings", fitted.loadings)
-        factors = project(cells, "page", "term", "tfidf", loadings, fitted.rank)
-        pages = documents.select("page", "copies").join(factors, "page", "left")
-        draft.write("pages", pages.withColumn("factors", F.coalesce("factors", vectors.zeros(fitted.rank))))
+        unscaled = vectors.scaled(F.col("factors"), 1.0 / F.sqrt("copies"))
+        pages = documents.select("page", "copies").join(fitted.projections, "page", "left")
+        pages = pages.withColumn("factors", F.coalesce(unscaled, vectors.zeros(fitted.rank)))
+        draft.write_all(loadings=fitted.loadings, pages=pages)
         return cls(draft.publish(singular_values=fitted.singular_values, documents=vocabulary.documents))
 
     @property

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from manchete.functions import vectors
 from manchete.functions.scores import DEFAULT_TIME_SHARE
-from manchete.operators.dense_search import best_matches
+from manchete.operators.dense_search import best_matches, best_matches_except
 from manchete.operators.factors import Scaler, project
-from manchete.operators.ranking import top_k
-from manchete.operators.relational import count_by, lookup
+from manchete.operators.relational import lookup
 from manchete.operators.svd import truncated_svd
 from manchete.reading.events import each_event_once
 from manchete.reading.matrices import CELL, engagement_matrix, longest_time
@@ -57,8 +56,7 @@ class EngagementModel:
         longest = longest_time(interactions)
         matrix = draft.write("matrix", engagement_matrix(interactions, longest, time_share))
         fitted = truncated_svd(matrix, "user_id", "page", "weight", rank)
-        loadings = draft.write("loadings", fitted.loadings)
-        projections = draft.write("projections", project(matrix, "user_id", "page", "weight", loadings, fitted.rank))
+        _, projections = draft.write_all(loadings=fitted.loadings, projections=fitted.projections)
         return cls(
             draft.publish(
                 singular_values=fitted.singular_values,
@@ -77,16 +75,10 @@ class EngagementModel:
         return best_matches(queries, self.loadings, "page", depth)
 
     def recommend_unread(self, reads: DataFrame, depth: int = 5) -> DataFrame:
-        """The best pages for every reader, other than the reader's own `reads`.
-
-        A list that is longer by the number of pages read is sure to hold enough unread ones.
-        """
+        """The best pages for every reader, other than those among the reader's own `reads`."""
         seen = lookup(reads.select(*CELL), self.loadings.select("page"), "page", "left_semi")
-        seen = stage(lookup(seen, self.readers.select("user_id"), "user_id", "left_semi").distinct(), "seen")
-        queries = self.readers.join(count_by(seen, ["user_id"], "seen"), "user_id", "left").fillna(0, ["seen"])
-        longer = best_matches(queries, self.loadings, "page", F.col("seen") + depth)
-        unread = longer.join(seen, CELL, "left_anti").withColumnRenamed("rank", "place")
-        return top_k(unread, ["user_id"], ["place"], depth).select("user_id", "rank", "page", "score")
+        seen = lookup(seen, self.readers.select("user_id"), "user_id", "left_semi")
+        return best_matches_except(self.readers, self.loadings, "page", depth, stage(seen.distinct(), "seen"))
 
     def recommend_approximately(self, depth: int = 5) -> DataFrame:
         """Nearly the lists of `recommend`, from only the pages with long loadings, which win nearly always.

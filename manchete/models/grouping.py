@@ -25,8 +25,8 @@ def _term_evidence(labelled: DataFrame, groups: list[str], stop_words: DataFrame
     per_group = [F.count_if(F.col("section_group") == group) + SMOOTHING for group in groups]
     smoothed = stage(counts.groupBy("term").agg(F.array(*per_group).alias("counts")), "term-counts")
     totals = smoothed.withColumn("one", F.lit(1.0)).agg(vectors.weighted_sum("counts", "one", len(groups)))
-    smoothed = smoothed.withColumn("totals", totals.scalar())
-    return smoothed.select("term", F.zip_with("counts", "totals", lambda count, total: F.ln(count / total)).alias("factors"))
+    evidence = F.zip_with("counts", "totals", lambda count, total: F.ln(count / total))
+    return smoothed.withColumn("totals", totals.scalar()).select("term", evidence.alias("factors"))
 
 
 def propose_groups(pages: DataFrame, stop_words: DataFrame) -> DataFrame:

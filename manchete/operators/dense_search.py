@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -24,6 +24,7 @@ from manchete.operators.relational import count_by
 from manchete.sources.scratch import stage
 
 _COSTLY_HEAD_BYTES = 4 << 20
+_CONES_PER_BLOCK = 16
 _MOST_CONES = 256
 _CONE_ANGLE = math.radians(30)
 _LENGTH_BANDS = 32
@@ -31,6 +32,11 @@ _BANDS_PER_HALVING = 4
 _TILES_PER_BLOCK = 4
 
 
+def _capacity(width: int) -> int:
+    """How many candidates, with their ids, fit a block."""
+    return blocks.BLOCK_BYTES // (8 * max(width, 8))
+
+
 def _angles(matrix: np.ndarray, axes: np.ndarray) -> np.ndarray:
     """The angle between each row of `matrix` and each row of `axes`."""
     lengths = np.outer(np.linalg.norm(matrix, axis=1), np.linalg.norm(axes, axis=1))
@@ -104,99 +110,122 @@ def _route(queries: DataFrame, placed: DataFrame, axes: np.ndarray) -> DataFrame
     return queries.mapInArrow(route, _extended(queries, cell=LongType()))
 
 
-def _search_cells(visits: DataFrame, placed: DataFrame, width: int, side: int) -> DataFrame:
-    """Search each cell in tiles of about `side` queries by `side` candidates, however hot the cell."""
-    grid = F.broadcast(
-        count_by(visits, ["cell"], "queries")
-        .join(count_by(placed, ["cell"], "items"), "cell")
-        .select("cell", F.ceil(F.col("queries") / side).alias("lanes"), F.ceil(F.col("items") / side).alias("shards"))
-    )
+def _search_tile(queries: pa.Table, block: pa.Table, width: int) -> pa.Table:
+    kinds = [queries["key"].type, pa.int64(), block["item"].type, pa.float64()]
+    schema = pa.schema(zip(["key", "rank", "item", "score"], kinds))
+    return pa.Table.from_batches(Candidates(block, width).search(queries), schema)
+
+
+def _search_cells(visits: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """Search each cell in tiles: a bounded lane of its visitors against a bounded shard of its candidates."""
+    side = math.ceil(_capacity(width) / _TILES_PER_BLOCK)
+    lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / side).alias("lane"))
+    shards = placed.groupBy("cell").agg(F.ceil(F.count("*") / side).alias("shard"))
+    # The numbers of cones and bands bound the number of cells.
+    grid = F.broadcast(lanes.join(shards, "cell"))
 
-    def tiled(rows: DataFrame, identity: str, one_of: str, each_of: str):
+    def tiled(rows: DataFrame, identity: str, one_of: str, each_of: str) -> GroupedData:
         return (
             rows.join(grid, "cell")
             .withColumn(one_of, F.pmod(F.xxhash64(identity, "cell"), F.col(one_of)))
             .withColumn(each_of, F.explode(F.sequence(F.lit(0), F.col(each_of) - 1)))
-            .groupBy("cell", "lanes", "shards")
+            .groupBy("cell", "lane", "shard")
         )
 
-    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        fields = {"key": queries["key"].type, "rank": pa.int64(), "item": block["item"].type, "score": pa.float64()}
-        return pa.Table.from_batches(Candidates(block, width).search(queries), pa.schema(fields))
-
     candidates = placed.select("cell", "item", "factors")
-    tiles = tiled(visits, "key", "lanes", "shards").cogroup(tiled(candidates, "item", "shards", "lanes"))
-    return tiles.applyInArrow(search, _match_schema(visits))
-
+    tiles = tiled(visits, "key", "lane", "shard").cogroup(tiled(candidates, "item", "shard", "lane"))
+    return tiles.applyInArrow(lambda lane, shard: _search_tile(lane, shard, width), _match_schema(visits))
 
-def _search(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Match queries and candidates in the form that `Candidates.search` describes."""
-    count, width = candidates.agg(F.count("*"), F.coalesce(F.max(F.size("factors")), F.lit(0))).first()
-    capacity = blocks.BLOCK_BYTES // (8 * max(width, 8))
-    if count <= capacity:
-        return _search_head(queries, candidates.toArrow(), width)
 
+def _search_beyond_head(queries: DataFrame, candidates: DataFrame, count: int, width: int) -> DataFrame:
     # A candidate joins the head with a chance in proportion to its squared length: the longest surely,
-    # and about `capacity` at most.
+    # and about a block of them at most.
+    capacity = _capacity(width)
     measured = candidates.withColumn("length", vectors.norm(F.col("factors")))
     energy, longest = measured.agg(F.sum(F.col("length") ** 2), F.max("length")).first()
     draw = F.xxhash64("item") / 2.0**64 + 0.5
     in_head = draw * energy < F.col("length") ** 2 * capacity
     head = measured.where(in_head).select("item", "factors").toArrow()
     axes = blocks.to_matrix(head["factors"], width) if len(head) else np.zeros((1, width))
-    axes = axes[:: math.ceil(len(axes) / min(_MOST_CONES, 16 * count / capacity))].copy()
+    cones = min(_MOST_CONES, _CONES_PER_BLOCK * count / capacity)
+    axes = axes[:: math.ceil(len(axes) / cones)].copy()
 
     queries = stage(queries, "queries")
     found = stage(_search_head(queries, head, width), "head-matches")
     placed = stage(_assign_cells(measured.where(~in_head), axes, longest), "cells")
-    ranked = "depth" in queries.columns
-    if ranked:
+    if "depth" in queries.columns:
         last = found.select("key", F.col("rank").alias("depth"), "score")
         queries = queries.join(last, ["key", "depth"], "left")
         queries = queries.withColumn("bar", F.coalesce("score", "bar")).drop("score")
     visits = stage(_route(queries, placed, axes), "visits")
-    found = found.unionByName(_search_cells(visits, placed, width, max(1, capacity // _TILES_PER_BLOCK)))
-    if not ranked:
-        return found
-    merged = with_rank(found, ["key"], by_score("score", "item"))
-    return merged.where(F.col("rank") <= F.col("key._depth"))
+    return found.unionByName(_search_cells(visits, placed, width))
 
 
-def best_matches(
-    queries: DataFrame, candidates: DataFrame, item: str, depth: int | Column, skip: str | None = None
-) -> DataFrame:
-    """For each query, the `depth` candidates with the highest dot product, or all if there are fewer.
+def _search(queries: DataFrame, candidates: DataFrame, item: str) -> tuple[DataFrame, bool]:
+    """The result of `Candidates.search` for each block of candidates, and whether there was only one."""
+    candidates = candidates.select(F.col(item).alias("item"), "factors")
+    count, width = candidates.agg(F.count("*"), F.coalesce(F.max(F.size("factors")), F.lit(0))).first()
+    if count <= _capacity(width):
+        return _search_head(queries, candidates.toArrow(), width), True
+    return _search_beyond_head(queries, candidates, count, width), False
 
-    Both tables have `factors` of one width. `item` names a candidate, and the other columns of `queries`
-    together name a query; the result has those columns, `rank`, `item` and `score`. Ties go to the
-    smaller item. `depth` is at least 1 and may differ by query. `skip` is a query column that names an
-    item to leave out, such as the query itself.
-    """
+
+def _best_per_block(
+    queries: DataFrame, candidates: DataFrame, item: str, depth: int | Column, skip: str | None
+) -> tuple[DataFrame, bool]:
     if isinstance(depth, int) and depth < 1:
         raise ValueError(f"A list must have at least one place, not {depth}")
-    keys = queries.drop("factors").columns
-    depth = F.lit(depth).cast("long")
     prepared = queries.select(
-        F.struct(*keys, depth.alias("_depth")).alias("key"),
+        F.struct(*queries.drop("factors").columns).alias("key"),
         "factors",
         F.lit(-math.inf).alias("bar"),
         (F.col(skip) if skip else F.lit(None)).cast(candidates.schema[item].dataType).alias("skip"),
-        depth.alias("depth"),
+        F.lit(depth).cast("long").alias("depth"),
     )
-    found = _search(prepared, candidates.select(F.col(item).alias("item"), "factors"))
-    return found.select(*[f"key.{key}" for key in keys], "rank", F.col("item").alias(item), "score")
+    found, is_final = _search(prepared, candidates, item)
+    return found.select("key.*", "rank", F.col("item").alias(item), "score"), is_final
+
+
+def best_matches(
+    queries: DataFrame, candidates: DataFrame, item: str, depth: int | Column, skip: str | None = None
+) -> DataFrame:
+    """For each query, the `depth` candidates with the highest dot product, or all if there are fewer.
+
+    Both tables have `factors` of one width, and `candidates` should be a stored table. `item` names a
+    candidate, and the other columns of `queries` together name a query; the result has those columns,
+    `rank`, `item` and `score`. Ties go to the smaller item. `depth` is at least 1 and may differ by query.
+    `skip` is a query column that names an item to leave out, such as the query itself.
+    """
+    found, is_final = _best_per_block(queries, candidates, item, depth, skip)
+    if is_final:
+        return found
+    merged = with_rank(found, queries.drop("factors").columns, by_score("score", item))
+    return merged.where(F.col("rank") <= depth)
+
+
+def best_matches_except(
+    queries: DataFrame, candidates: DataFrame, item: str, depth: int, excluded: DataFrame
+) -> DataFrame:
+    """As `best_matches`, leaving out the stored, distinct pairs of query and item in `excluded`.
+
+    A list that is longer by the query's number of exclusions holds enough other items. These long lists
+    are filtered block by block, so a query that excludes most items is never gathered in one task.
+    """
+    keys = queries.drop("factors").columns
+    counted = queries.join(count_by(excluded, keys, "_excluded"), keys, "left").fillna(0, ["_excluded"])
+    found, _ = _best_per_block(counted, candidates, item, F.col("_excluded") + depth, None)
+    best = top_k(found.join(excluded, [*keys, item], "left_anti"), keys, by_score("score", item), depth)
+    return best.select(*keys, "rank", item, "score")
 
 
 def pairs_above(table: DataFrame, item: str, threshold: float) -> DataFrame:
     """Every pair `left_id` < `right_id` of the table's items whose `score` is at least the threshold."""
-    queries = table.select(
-        F.col(item).alias("key"), "factors", F.lit(float(threshold)).alias("bar"), F.col(item).alias("skip")
-    )
-    found = _search(queries, table.select(F.col(item).alias("item"), "factors"))
+    bar = F.lit(float(threshold)).alias("bar")
+    queries = table.select(F.col(item).alias("key"), "factors", bar, F.col(item).alias("skip"))
+    found, _ = _search(queries, table, item)
     reaches = F.rint(F.col("score") * TIE_SCALE) >= round(threshold * TIE_SCALE)
-    return found.where(reaches & (F.col("key") < F.col("item"))).select(
-        F.col("key").alias("left_id"), F.col("item").alias("right_id"), "score"
-    )
+    pairs = found.where(reaches & (F.col("key") < F.col("item")))
+    return pairs.select(F.col("key").alias("left_id"), F.col("item").alias("right_id"), "score")
 
 
 def partner_lists(seeds: DataFrame, pairs: DataFrame, depth: int) -> DataFrame:

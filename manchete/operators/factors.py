@@ -38,7 +38,8 @@ def _moments(table: DataFrame) -> DataFrame:
 def z_scores(table: DataFrame) -> DataFrame:
     """One row per vector and `component`, from 1, with its `z`. Vectors may differ in width."""
     z = F.coalesce(F.try_divide(F.col("element") - F.col("mean"), F.col("deviation")), F.lit(0.0))
-    return lookup(_elements(table), _moments(table), "position").select(
+    # The moments have as many rows as the widest vector has elements.
+    return _elements(table).join(F.broadcast(_moments(table)), "position").select(
         *table.drop("factors").columns, (F.col("position") + 1).cast("long").alias("component"), z.alias("z")
     )
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from manchete.sources.scratch import stage
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -36,6 +38,13 @@ def count_by(rows: DataFrame, keys: Sequence[str | Column], name: str) -> DataFr
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def with_total(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the sum of a column over each row's group, or over all rows. A window would need one task for it."""
+    if not keys:
+        return rows.withColumn(name, rows.agg(F.sum(column)).scalar())
+    return lookup(rows, rows.groupBy(*keys).agg(F.sum(column).alias(name)), keys)
+
+
 def each_copy(counted: DataFrame, copies: str, name: str) -> DataFrame:
     """Repeat each row `copies` times, numbered from 1. A much repeated row is expanded by many tasks."""
     chunks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))))
@@ -51,10 +60,13 @@ def with_support(rows: DataFrame, keys: Sequence[str], at_least: int) -> DataFra
     return lookup(rows, count_by(rows, keys, "support").where(F.col("support") >= at_least), keys)
 
 
-def drop_rare(rows: DataFrame, keys: Sequence[str], at_least: int) -> DataFrame:
-    """The rows whose key occurs often enough. This joins against the rare keys, which are usually few."""
-    rare = count_by(rows, keys, "support").where(F.col("support") < at_least)
-    return lookup(rows, rare, keys, "left_anti")
+def keys_by_size(rows: DataFrame, keys: Sequence[str], fewest: int = 1, most: int | None = None) -> DataFrame:
+    """The unusually rare or frequent keys, each with its number of rows as `size`.
+
+    They are staged, so that Spark sees when they are few enough to look up without shuffling the rows.
+    """
+    counted = count_by(rows, keys, "size").where(F.col("size") >= fewest)
+    return stage(counted if most is None else counted.where(F.col("size") <= most), "keys")
 
 
 def count_flags(rows: DataFrame, key: str, flags: dict[str, Column], name: str) -> DataFrame:

@@ -60,6 +60,12 @@ def number_values(values: DataFrame, column: str, name: str) -> DataFrame:
     return running(values, [], bucket, [column], {name: (F.sum, F.lit(1))})
 
 
+def rank_by_count(rows: DataFrame, keys: Sequence[str], count: Column, name: str) -> DataFrame:
+    """Add each row's `rank` in its group: the highest `count` first, and among equals the smallest `name`."""
+    bucket = F.struct((-count).alias("count"), F.substring(name, 1, 2).alias("start"))
+    return running(rows, keys, bucket, [name], {"rank": (F.sum, F.lit(1))})
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], integers: str, name: str) -> DataFrame:
     """The median of an integer column per group, skipping nulls. A group without values has no row.
 

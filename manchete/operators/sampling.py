@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from manchete.functions.periods import floor_divide
 from manchete.operators.ranking import with_rank
-from manchete.operators.relational import count_by, each_copy, lookup
+from manchete.operators.relational import count_by, each_copy, lookup, with_total
+from manchete.operators.running import rank_by_count
 from manchete.sources.scratch import stage
 
 _BUCKET_BITS = 16
@@ -26,16 +27,13 @@ def quotas(sizes: DataFrame, within: Sequence[str], stratum: str, fraction: Frac
 
     `sizes` has one row per stratum, with its `size`; the result has its `quota` instead.
     """
-    population = Window.partitionBy(*within)
-    entitlement = F.col("wanted").cast(_WIDE) * F.col("size").cast(_WIDE)
-    shared = (
-        sizes.withColumn("total", F.sum("size").over(population))
-        .withColumn("wanted", sample_size(F.col("total"), fraction))
-        .withColumn("whole", floor_divide(entitlement, F.col("total")))
-        .withColumn("spare", F.col("wanted") - F.sum("whole").over(population))
-    )
-    ranked = with_rank(shared, within, [F.pmod(entitlement, F.col("total")).desc(), stratum])
-    quota = F.col("whole") + (F.col("rank") <= F.col("spare")).cast("long")
+    total = F.col("total")
+    wanted = sample_size(total, fraction)
+    entitlement = wanted.cast(_WIDE) * F.col("size").cast(_WIDE)
+    shares = with_total(sizes, within, "size", "total").withColumn("whole", floor_divide(entitlement, total))
+    shares = with_total(stage(shares, "strata"), within, "whole", "given")
+    ranked = rank_by_count(shares, within, F.pmod(entitlement, total), stratum)
+    quota = F.col("whole") + (F.col("rank") <= wanted - F.col("given")).cast("long")
     return ranked.select(*within, stratum, quota.alias("quota"))
 
 
@@ -65,8 +63,9 @@ def _last_tickets(
         .withColumn("places", F.col("quota") - F.col("before"))
         .where(F.col("places").between(1, F.col("size")))
     )
-    contenders = with_rank(lookup(bucketed, deciding, [*strata, "_bucket"]), strata, ["_ticket"])
-    return contenders.where(F.col("rank") == F.col("places")).select(*strata, F.col("_ticket").alias("_last"))
+    contenders = lookup(bucketed, stage(deciding, "deciding-buckets"), [*strata, "_bucket"])
+    last = with_rank(contenders, strata, ["_ticket"]).where(F.col("rank") == F.col("places"))
+    return last.select(*strata, F.col("_ticket").alias("_last"))
 
 
 def stratified_split(
@@ -74,8 +73,8 @@ def stratified_split(
 ) -> tuple[DataFrame, DataFrame]:
     """Split the rows into a proportional sample of exact size and the remainder.
 
-    Each combination of the `within` columns is a population of its own; these and `stratum` must not be
-    null. In a stratum every row has the same chance, and a seed draws the same rows however the input
+    Each combination of the `within` columns is a population of its own; these and the text `stratum` must
+    not be null. In a stratum every row has the same chance, and a seed draws the same rows however the input
     is ordered or partitioned.
     """
     if not 0 <= fraction <= 1:

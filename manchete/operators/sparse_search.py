@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from manchete.functions.scores import TIE_SCALE, by_score
 from manchete.operators.ranking import top_k
-from manchete.operators.relational import count_by, lookup
+from manchete.operators.relational import keys_by_size, lookup
 from manchete.operators.running import running
 from manchete.session import concurrently
 from manchete.sources.scratch import stage
@@ -46,7 +46,7 @@ def _with_reach(common: DataFrame) -> DataFrame:
     """Add the vector's length `before` each feature, its `reach` with it, and a hash of that `prefix`."""
     square = F.col("weight") * F.col("weight")
     totals = {"reach": (F.sum, square), "prefix": (F.bit_xor, F.xxhash64("feature", "weight"))}
-    summed = running(common, ["item"], -F.col("holders"), ["feature"], totals)
+    summed = running(common, ["item"], -F.col("size"), ["feature"], totals)
     before = F.sqrt(F.greatest(F.col("reach") - square, F.lit(0.0)) + 1e-15)
     return summed.select("item", "feature", "weight", "prefix", before.alias("before"), F.sqrt("reach").alias("reach"))
 
@@ -108,7 +108,7 @@ def nearest_neighbours(cells: DataFrame, item: str, feature: str, weight: str, k
     """
     spark = cells.sparkSession
     postings = stage(cells.select(item, feature, weight).toDF("item", "feature", "weight"), "postings")
-    crowded = count_by(postings, ["feature"], "holders").where(F.col("holders") > RARE_UP_TO)
+    crowded = keys_by_size(postings, ["feature"], fewest=RARE_UP_TO + 1)
     rare_pairs, common = concurrently(
         spark,
         lambda: stage(_rare_pairs(lookup(postings, crowded, "feature", "left_anti")), "rare-pairs"),

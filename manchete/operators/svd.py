@@ -35,10 +35,11 @@ class NotConverged(RuntimeError):
 
 @dataclass(frozen=True)
 class Decomposition:
-    """Singular values, largest first, and per matrix column its `factors`: a row of the orthonormal V."""
+    """Singular values, largest first, and the `factors` of each column (V) and of each row (X V)."""
 
     singular_values: list[float]
     loadings: DataFrame
+    projections: DataFrame
 
     @property
     def rank(self) -> int:
@@ -138,11 +139,16 @@ def truncated_svd(
     )
     basis = empty_basis(matrix, rank + _SPARE_VECTORS)
     if basis is None:
-        return Decomposition([], cells.select(column, vectors.zeros(0).alias("factors")))
+        nothing = vectors.zeros(0).alias("factors")
+        return Decomposition([], cells.select(column, nothing), cells.select(row, nothing))
     with closing(basis):
         values, coordinates = _lanczos(basis, rank, tolerance, max_passes)
         values = values[: rank + _SPARE_VECTORS]
         basis.rewrite(0, coordinates[:, : len(values)])
         if len(values):
             _orient(basis, values, rank)
-        return Decomposition(np.sqrt(values[:rank]).tolist(), basis.table().withColumnRenamed("column", column))
+        return Decomposition(
+            np.sqrt(values[:rank]).tolist(),
+            basis.table().withColumnRenamed("column", column),
+            basis.projections().withColumnRenamed("row", row),
+        )

@@ -6,7 +6,7 @@ fit `BLOCK_BYTES`, which makes a pass over X free of shuffles; otherwise it is a
 
 import math
 from collections.abc import Callable, Iterator
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.functions.vectors import VECTOR
+from manchete.functions.vectors import zeros
 from manchete.operators import blocks
 from manchete.operators.factors import project
 from manchete.operators.relational import count_by
@@ -22,7 +22,8 @@ from manchete.sources.scratch import RollingStage
 
 _FEWEST_CELLS_PER_COLUMN = 3
 _FEWEST_CELLS_PER_TASK = 20_000
-_MOST_CELLS_PER_TASK = 4_000_000
+_MOST_CELLS_PER_TASK = 2_000_000
+_ROWS_PER_BATCH = 10_000
 
 
 class Basis(Protocol):
@@ -45,6 +46,9 @@ class Basis(Protocol):
     def table(self) -> DataFrame:
         """B as rows of `column` and `factors`."""
 
+    def projections(self) -> DataFrame:
+        """X B as rows of `row` and `factors`."""
+
     def close(self) -> None:
         """Release what is cached on the cluster."""
 
@@ -58,25 +62,33 @@ def _probes(seeds: np.ndarray, count: int) -> np.ndarray:
     return (state ^ (state >> np.uint64(31))).astype(np.int64) / 2.0**63
 
 
-def _pack(cells: pa.Table, columns: pa.Array) -> pa.RecordBatch:
-    """One partition of X as a single row of three flat arrays, with ids replaced by positions."""
-    arrays = {
-        "rows": pc.dictionary_encode(cells["row"].combine_chunks()).indices,
-        "columns": pc.index_in(cells["column"], columns),
-        "values": cells["value"],
-    }
-    return pa.record_batch({name: [array.to_numpy().tobytes()] for name, array in arrays.items()})
+class _Part(NamedTuple):
+    """Some whole rows of X, as the positions and the value of each cell."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns])
+
+
+def _partition(batches: Iterator[pa.RecordBatch], columns: pa.Array) -> Iterator[tuple[pa.Array, _Part]]:
+    """A partition's row ids and cells, unless it is empty."""
+    if batches := list(batches):
+        cells = pa.Table.from_batches(batches)
+        rows = pc.dictionary_encode(cells["row"].combine_chunks())
+        positions = (np.asarray(ids, np.int64) for ids in (rows.indices, pc.index_in(cells["column"], columns)))
+        yield rows.dictionary, _Part(*positions, cells["value"].to_numpy())
 
 
 def _gram_times(packed: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
-    """XᵀX v for each row v of `vectors`, over the whole rows of X that are packed in the batch."""
+    """XᵀX v for each row v of `vectors`, over the parts of X that are packed in the batch."""
     images = np.zeros(vectors.shape)
-    for part in packed.to_pylist():
-        rows, columns = (np.frombuffer(part[name], np.int32).astype(np.intp) for name in ("rows", "columns"))
-        values = np.frombuffer(part["values"])
+    for arrays in packed.to_pylist():
+        part = _Part(*map(np.frombuffer, arrays.values(), (np.int64, np.int64, np.float64)))
         for image, vector in zip(images, vectors):
-            projected = np.bincount(rows, values * vector[columns])
-            image += np.bincount(columns, values * projected[rows], len(vector))
+            image += np.bincount(part.columns, part.values * part.times(vector)[part.rows], len(vector))
     return images
 
 
@@ -93,14 +105,14 @@ class BroadcastBasis:
         worthwhile = math.ceil(size / max(_FEWEST_CELLS_PER_TASK, _FEWEST_CELLS_PER_COLUMN * len(columns)))
         cores = self._spark.sparkContext.defaultParallelism
         self._tasks = max(math.ceil(size / _MOST_CELLS_PER_TASK), min(cores, worthwhile))
-        ids = self._spark.sparkContext.broadcast(self._columns)
+        ids = self._shared_columns = self._spark.sparkContext.broadcast(self._columns)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                yield _pack(pa.Table.from_batches(batches), ids.value)
+            for _, part in _partition(batches, ids.value):
+                yield pa.record_batch({name: [array.tobytes()] for name, array in part._asdict().items()})
 
-        by_row = cells.repartition(self._tasks, "row")
-        self._packed = by_row.mapInArrow(pack, "rows binary, columns binary, values binary").persist()
+        self._by_row = cells.repartition(self._tasks, "row")
+        self._packed = self._by_row.mapInArrow(pack, "rows binary, columns binary, values binary").persist()
 
     @property
     def width(self) -> int:
@@ -130,6 +142,19 @@ class BroadcastBasis:
         factors = blocks.to_vectors(self._vectors.T)
         return self._spark.createDataFrame(pa.table({"column": self._columns, "factors": factors}))
 
+    def projections(self) -> DataFrame:
+        ids, shared = self._shared_columns, self._spark.sparkContext.broadcast(self._vectors)
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row_ids, part in _partition(batches, ids.value):
+                projected = np.empty((len(row_ids), len(shared.value)))
+                for position, vector in enumerate(shared.value):
+                    projected[:, position] = part.times(vector)
+                rows = pa.table({"row": row_ids, "factors": blocks.to_vectors(projected)})
+                yield from rows.to_batches(_ROWS_PER_BATCH)
+
+        return self._by_row.mapInArrow(multiply, self._by_row.select("row", zeros(0).alias("factors")).schema)
+
     def close(self) -> None:
         self._packed.unpersist()
 
@@ -140,14 +165,13 @@ class DistributedBasis:
     def __init__(self, cells: DataFrame, columns: DataFrame):
         self._cells = cells
         self._stage = RollingStage("basis")
-        self._rows = columns.select("column", "seed", F.array().cast(VECTOR).alias("factors"))
-        self._store()
+        self._stored = columns.select("column", "seed", zeros(0).alias("factors"))
+        self._pending: list[Callable[[np.ndarray, np.ndarray], np.ndarray]] = []
         self.width = 0
 
-    def _store(self) -> None:
-        self._rows = self._stored = self._stage.advance(self._rows)
-        self._partitions = self._stored.rdd.getNumPartitions()
-        self._pending: list[Callable[[np.ndarray, np.ndarray], np.ndarray]] = []
+    def _store(self, rows: DataFrame, added: int) -> None:
+        self._stored, self._pending = self._stage.advance(rows), []
+        self.width += added
 
     def _current(self) -> Callable[[pa.RecordBatch], np.ndarray]:
         """A function from a stored batch to its part of B, applying the steps not yet stored."""
@@ -173,16 +197,14 @@ class DistributedBasis:
 
     def append_probes(self, count: int) -> None:
         self._pending.append(lambda matrix, seeds: np.hstack([matrix, _probes(seeds, count)]))
-        self.width += count
+        self._store(self._from(0), count)
 
     def append_image(self, first: int) -> None:
         count = self.width - first
         projected = project(self._cells, "row", "column", "value", self._from(first), count)
         images = project(self._cells, "column", "row", "value", projected, count)
         joined = self._from(0).join(images.withColumnRenamed("factors", "image"), "column")
-        self._rows = joined.select("column", "seed", F.concat("factors", "image").alias("factors"))
-        self._store()
-        self.width += count
+        self._store(joined.select("column", "seed", F.concat("factors", "image").alias("factors")), count)
 
     def products(self, first: int) -> np.ndarray:
         part = self._current()
@@ -192,7 +214,7 @@ class DistributedBasis:
             return matrix.T @ matrix[:, first:]
 
         shape = (self.width, self.width - first)
-        return blocks.sum_over_partitions(self._stored, self._partitions, summand, shape)
+        return blocks.sum_over_partitions(self._stored, self._stored.rdd.getNumPartitions(), summand, shape)
 
     def rewrite(self, first: int, mix: np.ndarray) -> None:
         self._pending.append(lambda matrix, _: np.hstack([matrix[:, :first], matrix @ mix]))
@@ -201,6 +223,9 @@ class DistributedBasis:
     def table(self) -> DataFrame:
         return self._from(0).drop("seed")
 
+    def projections(self) -> DataFrame:
+        return project(self._cells, "row", "column", "value", self._from(0), self.width)
+
     def close(self) -> None:
         """Nothing is cached; the last staged state must stay readable for `table`."""
 

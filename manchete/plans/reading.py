@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from manchete.functions.parsing import list_length
 from manchete.operators.relational import union_all, with_support
 from manchete.plans.portal import Portal
-from manchete.reading import histories, interactions, matrices
+from manchete.reading import histories, interactions, matrices, pool
 from manchete.reading.readers import ANONYMOUS, LOGGED, READER, has_type
 from manchete.reading.stored_histories import StoredHistories
 from manchete.session import concurrently
@@ -37,7 +37,8 @@ def prepare_interactions(spark: SparkSession, data_dir: str, work_dir: str | Non
         lambda: portal.write(_QUARANTINE, histories.ragged_rows(packed)),
         interactions.listed_histories(packed, portal.validation).agg(F.count("*"), unpacked).first,
     )
-    log.info("%d histories after filtering, %d reads after unpacking, %d after cleaning", listed, entries or 0, stored.count())
+    counts = listed, entries or 0, stored.count()
+    log.info("%d histories after filtering, %d reads after unpacking, %d after cleaning", *counts)
     return stored
 
 
@@ -48,6 +49,12 @@ def stage_training_samples(spark: SparkSession, data_dir: str, work_dir: str | N
     return union_all(portal.write(name, sample.where(has_type(kind))) for kind, name in _SAMPLE_TABLES.items())
 
 
+def weighted_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each logged-in read how its time and scroll depth make up its engagement weight."""
+    logged = Portal(spark, data_dir).logged
+    return matrices.explain_weights(logged, matrices.longest_time(logged))
+
+
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sparse reader-by-article matrix of engagement, from time on page and scroll depth."""
     return Portal(spark, data_dir).matrix
@@ -63,6 +70,21 @@ def candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return Portal(spark, data_dir).pool
 
 
+def recent_reads(spark: SparkSession, data_dir: str, days: int = pool.RECENT.days) -> DataFrame:
+    """Select the anonymous reads of articles published at most `days` UTC dates before the newest one."""
+    return pool.recent_by_date(Portal(spark, data_dir).anonymous, days)
+
+
+def most_clicked_reads(spark: SparkSession, data_dir: str, count: int = pool.POPULAR_READS) -> DataFrame:
+    """Rank the anonymous reads with the most clicks, which bring older articles into the pool."""
+    return pool.most_clicked(Portal(spark, data_dir).anonymous, count)
+
+
+def reader_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every reader's distinct articles in the order in which they were first read."""
+    return interactions.pages_in_reading_order(Portal(spark, data_dir).interactions)
+
+
 def keep_supported_articles(spark: SparkSession, data_dir: str, at_least: int = 5) -> DataFrame:
     """Keep the logged-in interactions of the articles that have enough of them to learn from."""
     return with_support(Portal(spark, data_dir).logged.select("user_id", "pos", "page"), ["page"], at_least)

@@ -48,6 +48,11 @@ def engagement_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.spectrum(stage(Portal(spark, data_dir).matrix, "matrix"))
 
 
+def reader_factors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Give every logged-in reader's standardized factors in the stored engagement model."""
+    return Portal(spark, data_dir, work_dir).engagement_model().readers
+
+
 def fold_in_readers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Place readers in the stored engagement model's space from their live reads, without retraining."""
     portal = Portal(spark, data_dir, work_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete.functions.parsing import to_instant
-from manchete.operators.relational import count_by, drop_rare, lookup, union_all
+from manchete.operators.relational import count_by, keys_by_size, lookup, union_all
 from manchete.operators.running import running
 from manchete.operators.sampling import sample_size, stratified_split
 from manchete.reading.histories import MEASURES, pages_read, unpack
@@ -48,7 +48,8 @@ def label_reads(histories: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_lone_sections(reads: DataFrame) -> DataFrame:
     """Leave out the sections that a reader type read only once, which cannot be split into two sets."""
-    return drop_rare(reads, ["user_type", "section"], 2)
+    stratum = ["user_type", "section"]
+    return lookup(reads, keys_by_size(reads, stratum, most=1), stratum, "left_anti")
 
 
 def prepare(histories: DataFrame, validation: DataFrame, categorized: DataFrame, *user_types: str) -> DataFrame:

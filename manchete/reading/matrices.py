@@ -21,6 +21,18 @@ def read_weight(longest: float | None, time_share: float = DEFAULT_TIME_SHARE) -
     return engagement_weight(F.col("time_on_page"), finite(F.col("scroll_percentage")), longest, time_share)
 
 
+def explain_weights(reads: DataFrame, longest: float | None) -> DataFrame:
+    """Each read with its `weight` and the two fractions of which that is the mean."""
+    return reads.select(
+        "user_id",
+        "pos",
+        "page",
+        F.try_divide("time_on_page", F.lit(longest)).alias("normalized_time"),
+        (F.col("scroll_percentage") / 100.0).alias("normalized_scroll"),
+        read_weight(longest).alias("weight"),
+    )
+
+
 def engagement_matrix(reads: DataFrame, longest: float | None, time_share: float = DEFAULT_TIME_SHARE) -> DataFrame:
     """Per reader and page, the `read_count` and the mean `weight`, which is 0 if no read has one."""
     weight = F.coalesce(F.avg(read_weight(longest, time_share)), F.lit(0.0))

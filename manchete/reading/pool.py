@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from manchete.functions.periods import shifted
-from manchete.operators.ranking import ascending
+from manchete.functions.periods import shifted, utc_date
+from manchete.operators.ranking import ascending, leading_rows
 from manchete.operators.relational import count_by
 
 RECENT = timedelta(days=30)
@@ -18,17 +18,26 @@ def is_recent(rows: DataFrame, period: timedelta = RECENT) -> Column:
     return F.col("issued") >= rows.agg(shifted(F.max("issued"), -period)).scalar()
 
 
+def recent_by_date(interactions: DataFrame, days: int) -> DataFrame:
+    """The reads of recent articles when only the UTC date of `issued` counts, not its time of day."""
+    newest = interactions.agg(utc_date(F.max("issued"))).scalar()
+    return interactions.where(F.date_diff(newest, utc_date(F.col("issued"))) <= days)
+
+
 def most_clicked(interactions: DataFrame, count: int = POPULAR_READS) -> DataFrame:
-    """The single reads with the most clicks. Nothing is summed per article."""
+    """The single reads with the most clicks, with their `rank`. Nothing is summed per article."""
     first = ["user_id", "pos", "page"]
     ties = ascending(*first, *sorted(set(interactions.columns) - set(first)))
     clicked = interactions.where(F.col("number_of_clicks").isNotNull())
-    return clicked.orderBy(F.desc("number_of_clicks"), *ties).limit(count)
+    return leading_rows(clicked, [F.desc("number_of_clicks"), *ties], count)
 
 
-def candidate_pool(interactions: DataFrame, period: timedelta = RECENT, popular: int = POPULAR_READS) -> DataFrame:
-    """The reads of recent articles and the most clicked reads. Those that differ only in `pos` count once."""
-    chosen = interactions.where(is_recent(interactions, period)).union(most_clicked(interactions, popular))
+def candidate_pool(
+    interactions: DataFrame, period: timedelta = RECENT, popular: int = POPULAR_READS
+) -> DataFrame:
+    """The reads of recent articles and the most clicked reads. Those differing only in `pos` count once."""
+    recent = interactions.where(is_recent(interactions, period))
+    chosen = recent.union(most_clicked(interactions, popular).drop("rank"))
     first_seen = chosen.groupBy(*interactions.drop("pos").columns).agg(F.min("pos").alias("pos"))
     return first_seen.select(*interactions.columns)
 

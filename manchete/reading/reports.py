@@ -6,27 +6,30 @@ from pyspark.sql import functions as F
 from manchete.catalogue.sections import BASIC, EXTENDED, SectionRules
 from manchete.functions.periods import DAY, floor_divide, micros
 from manchete.functions.scores import by_score
-from manchete.operators.ranking import in_rank_order, top_k, with_rank
-from manchete.operators.relational import count_by, lookup, union_all
+from manchete.operators.ranking import in_rank_order, top_k
+from manchete.operators.relational import count_by, lookup, union_all, with_total
+from manchete.operators.running import rank_by_count
 from manchete.reading.events import each_event_once
 from manchete.reading.readers import READER
+from manchete.sources.scratch import stage
 
 
 def section_shares(interactions: DataFrame) -> DataFrame:
     """Per reader type and section, the `read_count`, its `share` of the type's reads and its `rank`."""
-    counts = count_by(interactions, ["user_type", "section"], "read_count")
-    share = F.col("read_count") / F.sum("read_count").over(Window.partitionBy("user_type"))
-    return with_rank(counts.withColumn("share", share), ["user_type"], [F.desc("read_count"), "section"])
+    counts = stage(count_by(interactions, ["user_type", "section"], "read_count"), "sections")
+    share = (F.col("read_count") / F.col("total")).alias("share")
+    shares = with_total(counts, ["user_type"], "read_count", "total").select(*counts.columns, share)
+    return rank_by_count(shares, ["user_type"], F.col("read_count"), "section")
 
 
 def split_balance(sample: DataFrame, rest: DataFrame) -> DataFrame:
     """Per section, its rows in a sample and in the remainder, and its share of each."""
     sides = {"sample": sample, "rest": rest}
-    tagged = union_all(rows.select("section", F.lit(side).alias("side")) for side, rows in sides.items())
-    counts = tagged.groupBy("section").agg(*[F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in sides])
-    return counts.withColumns(
-        {f"{side}_share": F.try_divide(f"{side}_rows", F.sum(f"{side}_rows").over(Window.partitionBy())) for side in sides}
-    )
+    tagged = union_all(rows.select("section", F.lit(1).alias(side)) for side, rows in sides.items())
+    counts = tagged.groupBy("section").agg(*[F.count(side).alias(f"{side}_rows") for side in sides])
+    counts = stage(counts, "sections")
+    totals = {side: counts.agg(F.sum(f"{side}_rows")).scalar() for side in sides}
+    return counts.withColumns({f"{side}_share": F.try_divide(f"{side}_rows", totals[side]) for side in sides})
 
 
 def reading_volume(reads: DataFrame) -> DataFrame:

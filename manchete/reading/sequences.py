@@ -44,7 +44,26 @@ def last_known_reads(requests: DataFrame, events: DataFrame) -> DataFrame:
     order = ["at", F.asc_nulls_first("request_id")]
     known = running(time_line, ["user_id"], period_number(F.col("at"), HOUR), order, {"read": (F.max, F.col("read"))})
     return known.where(F.col("request_id").isNotNull()).select(
-        "request_id", "read.event_id", F.col("read.page").alias("last_page"), F.col("read.read_at").alias("last_read_at")
+        "request_id",
+        "read.event_id",
+        F.col("read.page").alias("last_page"),
+        F.col("read.read_at").alias("last_read_at"),
+    )
+
+
+def _in_both_sweeps(rows: DataFrame, instant: str, period: timedelta, is_request: bool) -> DataFrame:
+    """Each row twice, with its `slot` and `position` in a backward and in a `forward` sweep.
+
+    A read stands in its own slot both times; a request's forward sweep is that of the next slot. Positions
+    are doubled, so that a request can stand just after the reads of its own instant.
+    """
+    at, forward = F.unix_micros(instant), F.col("forward")
+    position = F.pmod(at, F.lit(micros(period))) * 2 + int(is_request)
+    return rows.withColumn("forward", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "slot": floor_divide(at, micros(period)) + (forward & F.lit(is_request)).cast("int"),
+            "position": F.when(forward, position).otherwise(-position),
+        }
     )
 
 
@@ -54,28 +73,16 @@ def follow_ups(requests: DataFrame, reads: DataFrame, period: timedelta = FOLLOW
     Cut time into slots as long as the period. The period after a request is then the end of its own slot
     and the start of the next: one running total taken backwards and one taken forwards.
     """
-
-    def sweeps(instant: str, forward_shift: int) -> Column:
-        at = F.unix_micros(instant)
-        slot, offset = floor_divide(at, micros(period)), F.pmod(at, F.lit(micros(period)))
-        # Positions are doubled so that a request can stand just after the reads of its own instant.
-        position = offset * 2 + forward_shift
-        return F.inline(
-            F.array(
-                F.struct(slot.alias("slot"), F.lit(False).alias("forward"), (-position).alias("position")),
-                F.struct((slot + forward_shift).alias("slot"), F.lit(True).alias("forward"), position.alias("position")),
-            )
-        )
-
     sweep = ["user_id", "slot", "forward"]
-    probes = requests.select("user_id", "request_id", sweeps("requested_at", 1))
-    read = F.struct("read_at", "event_id", "page").alias("read")
-    passed = reads.dropna(subset=["page", "read_at"]).select("user_id", read, sweeps("read_at", 0))
+    probes = _in_both_sweeps(requests, "requested_at", period, True).select(*sweep, "position", "request_id")
+    passed = _in_both_sweeps(reads.dropna(subset=["page", "read_at"]), "read_at", period, False)
     passed = lookup(passed, probes.select(*sweep).distinct(), sweep, "left_semi")
+    passed = passed.select(*sweep, "position", F.struct("read_at", "event_id", "page").alias("read"))
     totals = {"reads": (F.sum, F.col("read").isNotNull().cast("long")), "read": (F.min, F.col("read"))}
-    swept = running(union_all([passed, probes]), sweep, F.shiftright("position", 26), ["position"], totals)
+    about_half_a_minute = F.shiftright("position", 26)
     return (
-        swept.where(F.col("request_id").isNotNull())
+        running(union_all([passed, probes]), sweep, about_half_a_minute, ["position"], totals)
+        .where(F.col("request_id").isNotNull())
         .groupBy("request_id")
         .agg(F.sum("reads").alias("followup_count"), F.min("read").getField("page").alias("first_page"))
     )

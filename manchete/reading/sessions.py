@@ -52,5 +52,9 @@ def join_spans(pieces: DataFrame, *extra: Column, gap: timedelta = SESSION_GAP)
 def describe(sessions: DataFrame) -> DataFrame:
     """Joined spans as they are reported."""
     return sessions.select(
-        "user_id", "started_at", F.col("last.read_at").alias("ended_at"), "read_count", F.col("last.page").alias("last_page")
+        "user_id",
+        "started_at",
+        F.col("last.read_at").alias("ended_at"),
+        "read_count",
+        F.col("last.page").alias("last_page"),
     )

@@ -46,8 +46,9 @@ def _usable(entries: DataFrame) -> DataFrame:
 
 def _reopen(packed: DataFrame) -> DataFrame:
     """The entries of rows that `_pack` wrote."""
-    pieces = zip_lists(packed, _LISTS).withColumn("read_at", F.timestamp_millis(F.col("read_at").cast("long")))
-    return pieces.select(*[F.nullif(name, F.lit("")).cast(kind).alias(name) if name in (*MEASURES, "event_id") else name for name, kind in _ENTRY.items()])
+    numbers = {name: F.nullif(name, F.lit("")).cast(_ENTRY[name]) for name in (*MEASURES, "event_id")}
+    read_at = F.timestamp_millis(F.col("read_at").cast("long"))
+    return zip_lists(packed, _LISTS).withColumns({"read_at": read_at, **numbers}).select(*_ENTRY)
 
 
 def _joined(parts: str) -> list[Column]:

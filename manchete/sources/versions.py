@@ -7,12 +7,13 @@ removed; how long old versions are kept is left to the storage's retention polic
 
 import json
 import uuid
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from manchete.session import concurrently
 from manchete.sources import files
 from manchete.sources.tables import table_path
 
@@ -64,6 +65,10 @@ class Draft:
         self._schemas[name] = rows.schema.jsonValue()
         return self._spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Add several independent tables at once."""
+        return concurrently(self._spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
+
     def publish(self, **facts: Any) -> Version:
         """Make all tables of the draft visible at once."""
         manifest = json.dumps({"tables": self._schemas, "facts": facts})

@@ -11,7 +11,7 @@ from manchete.operators.relational import count_by, lookup
 from manchete.reading.matrices import CELL, click_totals, mean_clicks
 from manchete.reading.readers import LOGGED, has_type
 from manchete.sources.incremental import TotalsTable
-from manchete.streaming.job import StreamJob, first_deliveries
+from manchete.streaming.job import StreamJob
 
 
 class SectionHours(StreamJob):
@@ -25,7 +25,7 @@ class SectionHours(StreamJob):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         placed = events.dropna(subset=["page", "read_at"])
-        return first_deliveries(placed, "page", "read_at", "user_type", "number_of_clicks")
+        return self.first_deliveries(placed, "page", "read_at", "user_type", "number_of_clicks")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         hours = (
@@ -56,7 +56,7 @@ class TrendingArticles(StreamJob):
         self.counts = TotalsTable(spark, f"{folder}/counts", schema, ["period_start", "page"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(events.dropna(subset=["page", "read_at"]), "page", "read_at")
+        return self.first_deliveries(events.dropna(subset=["page", "read_at"]), "page", "read_at")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         steps = count_by(batch, [period_start(F.col("read_at"), self.STEP).alias("step"), "page"], "reads")
@@ -82,7 +82,7 @@ class LiveClickMatrix(StreamJob):
         self.cells.start(click_totals(interactions))
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(events.where(has_type(LOGGED)), *CELL, "number_of_clicks")
+        return self.first_deliveries(events.where(has_type(LOGGED)), *CELL, "number_of_clicks")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.cells.add(click_totals(batch), version)

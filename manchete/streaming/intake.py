@@ -9,7 +9,7 @@ from manchete.reading.matrices import read_weight
 from manchete.session import concurrently
 from manchete.sources import schemas
 from manchete.sources.incremental import AppendTable
-from manchete.streaming.job import StreamJob, first_deliveries
+from manchete.streaming.job import StreamJob
 
 
 class InteractionIntake(StreamJob):
@@ -48,7 +48,7 @@ class WeightedReads(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", refused)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(events, *events.drop("event_id").columns)
+        return self.first_deliveries(events, *events.drop("event_id").columns)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         reason = F.coalesce(*[F.when(F.isnull(name), f"missing_{name}") for name in self._REQUIRED])

@@ -10,7 +10,7 @@ from manchete.reading.readers import ANONYMOUS, has_type
 from manchete.session import concurrently
 from manchete.sources.incremental import AppendTable, TotalsTable
 from manchete.sources.scratch import stage
-from manchete.streaming.job import StreamJob, first_deliveries
+from manchete.streaming.job import StreamJob
 
 
 class LivePool(StreamJob):
@@ -31,7 +31,7 @@ class LivePool(StreamJob):
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(events.where(has_type(ANONYMOUS)), "page", "number_of_clicks")
+        return self.first_deliveries(events.where(has_type(ANONYMOUS)), "page", "number_of_clicks")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         reads = stage(lookup(batch, self._issued, "page"), "catalogued-reads")

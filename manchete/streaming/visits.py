@@ -10,15 +10,11 @@ from manchete.reading.sequences import FOLLOW_UP, follow_ups
 from manchete.session import concurrently
 from manchete.sources.incremental import AppendTable, KeyedTable
 from manchete.sources.scratch import stage
-from manchete.streaming.job import StreamJob, first_deliveries
+from manchete.streaming.job import StreamJob
 
 _READ = ["user_id", "page", "read_at"]
 
 
-def _complete_reads(events: DataFrame) -> DataFrame:
-    return first_deliveries(events.dropna(subset=_READ), *_READ)
-
-
 class ReadingSessions(StreamJob):
     """Each reader's sessions, open ones included.
 
@@ -31,7 +27,7 @@ class ReadingSessions(StreamJob):
         self.sessions = KeyedTable(spark, f"{folder}/sessions", sessions.SPAN_SCHEMA, ["user_id", "started_at"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return _complete_reads(events)
+        return self.first_deliveries(events.dropna(subset=_READ), *_READ)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         horizon = batch.groupBy("user_id").agg(shifted(F.min("read_at"), -sessions.SESSION_GAP).alias("horizon"))
@@ -64,7 +60,8 @@ class RequestFollowUps(StreamJob):
         )
 
     def prepare(self, requests: DataFrame, events: DataFrame) -> DataFrame:
-        return union_all([requests.select(*self.requests.columns), _complete_reads(events)])
+        reads = self.first_deliveries(events.dropna(subset=_READ), *_READ)
+        return union_all([requests.select(*self.requests.columns), reads])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         at = F.coalesce("requested_at", "read_at")

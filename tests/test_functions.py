@@ -32,8 +32,10 @@ def test_epoch_milliseconds_have_at_most_thirteen_digits(check):
 
 
 def test_only_real_times_of_the_exact_form_parse(check):
-    real = ["2024-03-01 13:05:00-03:00", "2024-02-29 23:59:59+05:45", "2024-03-10 02:30:00-23:59", "0001-01-02 00:00:00+00:00"]
-    unreal = ["2023-02-29 10:00:00+00:00", "2024-03-01 24:00:00+00:00", "2024-03-01 10:00:60+00:00", "2024-13-01 10:00:00+00:00"]
+    real = ["2024-03-01 13:05:00-03:00", "2024-02-29 23:59:59+05:45"]
+    real += ["2024-03-10 02:30:00-23:59", "0001-01-02 00:00:00+00:00"]
+    unreal = [f"{day} 10:00:00+00:00" for day in ("2023-02-29", "2024-13-01", "0000-01-01")]
+    unreal += [f"2024-03-01 {time}+00:00" for time in ("24:00:00", "10:00:60")]
     misshapen = ["2024-03-01T10:00:00+00:00", "2024-03-01 10:00:00Z", "2024-03-01 10:00:00+00:00\n", "", None]
     cases = {each: datetime.fromisoformat(each).timestamp() for each in real} | dict.fromkeys(unreal + misshapen)
     check(lambda value: F.unix_seconds(parsing.to_instant(value)), cases)

@@ -33,6 +33,7 @@ FROM_STORED_MODELS = [
     recommending.similar_rows,
     recommending.recommend_from_history,
     recommending.fold_in_articles,
+    training.reader_factors,
     training.fold_in_readers,
     training.reader_segments,
     training.evaluate_recommenders,
@@ -152,6 +153,12 @@ def test_spectrum_has_the_true_singular_values(spark, trained):
     np.testing.assert_allclose(found.energy_share, np.cumsum(values**2) / np.sum(trained.matrix**2), rtol=1e-5)
 
 
+def test_reader_factors_are_standardized_projections(trained, served):
+    readers, factors = as_matrix(served["reader_factors"].result(), "user_id")
+    assert readers == trained.readers
+    np.testing.assert_allclose(factors, trained.points, atol=1e-8)
+
+
 def test_every_reader_gets_the_best_pages(trained, served):
     wanted = {reader: trained.for_reader(reader) for reader in trained.readers}
     assert_lists(served["recommend_for_readers"].result(), "user_id", "page", wanted)
@@ -303,7 +310,9 @@ def test_evaluation_follows_from_the_served_lists(trained, served):
         assert row == pytest.approx(list_measures(trained.data_dir, user_type, lists[user_type]))
 
 
-@pytest.mark.parametrize(("job", "endpoint", "subject"), [("user_feed", "user", "user_id"), ("article_feed", "news", "seed")])
+@pytest.mark.parametrize(
+    ("job", "endpoint", "subject"), [("user_feed", "user", "user_id"), ("article_feed", "news", "seed")]
+)
 def test_feeds_answer_or_reject_every_request(spark, trained, served, job, endpoint, subject):
     found, answers, details = served[job].result(), trained.answers(endpoint), trained.details()
     assert_lists(found, "request_id", "id", {request: answer[1] for request, answer in answers.items() if answer})
@@ -315,6 +324,13 @@ def test_feeds_answer_or_reject_every_request(spark, trained, served, job, endpo
     assert {row.reason for row in rejected} <= {"bad_top_n", "missing_reader", "unknown_reader"}
 
 
+def test_a_single_reader_or_page_can_be_looked_up(spark, trained):
+    folders, reader, seed = (trained.data_dir, trained.work_dir), trained.readers[3], trained.pool[0]
+    personal = feeds.feed_for_reader(spark, *folders, reader, 3)
+    assert_lists(personal, "user_id", "id", {reader: trained.for_reader(reader, 3)})
+    assert_lists(feeds.feed_for_page(spark, *folders), "seed", "id", {seed: trained.for_seed(seed)})
+
+
 def test_responses_nest_the_feeds_as_json(trained, served):
     answers, details = trained.answers("user") | trained.answers("news"), trained.details()
     found = served["feed_responses"].result().to_pylist()

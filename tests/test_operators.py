@@ -96,7 +96,8 @@ def test_medians_are_exact(spark):
 def test_quotas_go_by_largest_remainder_even_for_trillions_of_rows(spark):
     sizes = [("small", "a", 120), ("small", "b", 60), ("small", "c", 20)]
     sizes += [("huge", "a", 3 * 10**12 + 1), ("huge", "b", 10**12 + 2)]
-    shared = quotas(spark.createDataFrame(sizes, "kind string, section string, size long"), ["kind"], "section", Fraction(1, 50))
+    table = spark.createDataFrame(sizes, "kind string, section string, size long")
+    shared = quotas(table, ["kind"], "section", Fraction(1, 50))
     assert [quota for *_, quota in tuples(shared)] == [6 * 10**10 + 1, 2 * 10**10, 3, 1, 0]
 
 

@@ -144,7 +144,7 @@ def test_audience_estimates_are_close(result, data_dir):
         FROM (SELECT page, user_id FROM read_events UNION SELECT page, user_id FROM ({statement("unpack_histories")}))
         WHERE page IS NOT NULL AND user_id IS NOT NULL GROUP BY page
     """
-    found = {row["page"]: row["reader_estimate"] for row in result(reports.approx_article_readers, data_dir).to_pylist()}
+    found = dict(row.values() for row in result(reports.approx_article_readers, data_dir).to_pylist())
     assert found == pytest.approx(dict(rows_of(data_dir, query)), rel=0.04)
 
 
@@ -172,7 +172,7 @@ def test_heavy_articles_are_all_found_with_close_counts(result, data_dir):
     query = f"SELECT page, count(*) FROM ({statement('unpack_histories')}) WHERE page <> '' GROUP BY page"
     exact = dict(rows_of(data_dir, query))
     total = sum(exact.values())
-    found = {row["page"]: row["read_estimate"] for row in result(reports.approx_heavy_articles, data_dir).to_pylist()}
+    found = dict(row.values() for row in result(reports.approx_heavy_articles, data_dir).to_pylist())
     assert {page for page, reads in exact.items() if reads >= total / 1000} <= set(found)
     for page, estimate in found.items():
         assert exact[page] >= total / 2000 and 0 <= exact[page] - estimate <= total / 4000

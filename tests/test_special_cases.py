@@ -66,7 +66,8 @@ def test_a_pool_of_one_page_answers_with_empty_lists(spark, tmp_path):
     assert tuples(model.similar_rows().drop("score")) == [("a", 1, "a"), ("a", 2, "a")]
     requests = spark.createDataFrame([(1, "news", "a", 5)], "request_id long, endpoint string, page string, top_n int")
     articles = documents.selectExpr("page", "'' AS url", "'' AS title", "content AS body")
-    assert tuples(answer_articles(requests, model).responses(articles)) == [(1, "news", 200, 0, '{"recommendations":[]}')]
+    responses = answer_articles(requests, model).responses(articles)
+    assert tuples(responses) == [(1, "news", 200, 0, '{"recommendations":[]}')]
 
 
 @pytest.fixture

@@ -64,7 +64,7 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, export
     stopped = refresh.full_refresh(spark, csv_dir, loaded_dir, out_dir, stop_after="engagement_model")
     assert [row.output_name for row in stopped.collect()] == list(refresh.STAGES)[:4]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(content, "project", fail)
+        patch.setattr(content, "truncated_svd", fail)
         refresh.full_refresh(spark, csv_dir, loaded_dir, out_dir)
 
     counts, reader_lists, article_lists = concurrently(
@@ -92,7 +92,7 @@ def test_sampled_models_stay_usable_when_the_next_training_fails(spark, sample_d
         lambda: training.train_engagement_model(spark, sample_dir, work_dir, sample=True),
         lambda: training.train_content_model(spark, sample_dir, work_dir, sample=True),
     )
-    monkeypatch.setattr(engagement, "project", fail)
+    monkeypatch.setattr(engagement, "truncated_svd", fail)
     with pytest.raises(OSError, match="disk full"):
         training.train_engagement_model(spark, sample_dir, work_dir)
 
@@ -157,11 +157,12 @@ def test_merged_histories_keep_their_lists_aligned(spark, tmp_path):
         return event_id, reader, "Logged", page, at, at, clicks, None, scroll, 1
 
     start = int(made_up.EXPORTED.timestamp() * 1000)
+    times = f"{start + 5}, {start}, NaT"
     stored = StoredHistories(spark, str(tmp_path))
     stored.start_from_export(
         table(
             "reader_histories",
-            ("ana", "Logged", 3, "b, a, c", f"{start + 5}, {start}, NaT", "1, x, 3", "4, 5, 6", "7, 8, 9", "1, 1, 1", None),
+            ("ana", "Logged", 3, "b, a, c", times, "1, x, 3", "4, 5, 6", "7, 8, 9", "1, 1, 1", None),
             ("rui", "Logged", 2, "a, b", str(start), "1", "1", "1", "1", None),
         )
     )

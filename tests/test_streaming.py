@@ -1,6 +1,7 @@
 """Streams that arrive in shuffled pieces, crash in mid-batch and restart still give the one-piece result."""
 
 import random
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from manchete.models.served import ModelFolders
 from manchete.plans import feeds, live
 from manchete.plans.portal import Portal
 from manchete.plans.sql import statement
+from manchete.sources.tables import stream_table
 from manchete.streaming.intake import InteractionIntake, WeightedReads
 from manchete.streaming.job import StreamJob
 from tests import made_up
@@ -115,3 +117,20 @@ def test_refreshed_models_learn_new_readers_and_articles(spark, results, folders
         assert any(row.page.startswith("n") for row in pages.collect())
     served = feeds.user_feed(spark, f"{folder}/data", f"{folder}/work")
     assert not served.where(served.user_id == "stranger").isEmpty()
+
+
+def test_a_horizon_forgets_old_ids_and_ignores_events_that_old(spark, tmp_path):
+    def event(event_id: int, day: int) -> tuple:
+        at = made_up.EXPORTED + timedelta(days=day)
+        return event_id, "ana", "Logged", "a", at, at, 1, 1, 1.0, 1
+
+    job = WeightedReads(spark, str(tmp_path / "work"), 1.0)
+    job.remember_for = "7 days"
+    (tmp_path / "read_events.parquet").mkdir()
+    deliveries = [[event(1, 0), event(2, 30)], [event(1, 0), event(2, 30), event(3, 1), event(4, 29)]]
+    for number, events in enumerate(deliveries):
+        rows = made_up.arrow_table("read_events", events)
+        pq.write_table(rows, tmp_path / "read_events.parquet" / f"{number}.parquet")
+        job.catch_up(stream_table(spark, str(tmp_path), "read_events"))
+    assert tuples(job.result().select("event_id")) == [(1,), (2,), (4,)]
+    assert any((tmp_path / "work" / "checkpoint" / "state").rglob("*.changelog"))

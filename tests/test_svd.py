@@ -13,7 +13,9 @@ def decompose(spark, matrix, rank, partitions=3, **options):
     rows, columns = np.nonzero(np.vstack([np.ones(matrix.shape[1]), matrix[1:]]))
     cells = spark.createDataFrame(pa.table({"r": rows, "c": columns, "v": matrix[rows, columns]}))
     fitted = truncated_svd(cells.repartition(partitions), "r", "c", "v", rank, **options)
-    return np.array(fitted.singular_values), as_matrix(fitted.loadings, "c")[1]
+    loadings = as_matrix(fitted.loadings, "c")[1]
+    np.testing.assert_allclose(as_matrix(fitted.projections, "r")[1], matrix[np.unique(rows)] @ loadings, atol=1e-9)
+    return np.array(fitted.singular_values), loadings
 
 
 def assert_decomposes(matrix, values, loadings, rank, accuracy):
