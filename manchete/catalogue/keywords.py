@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete.catalogue.sections import SectionRules
-from manchete.functions.scores import by_score
 from manchete.functions.text import content_text, fingerprint
-from manchete.operators.ranking import in_rank_order, top_k
+from manchete.operators.ranking import in_rank_order
 from manchete.operators.relational import count_by, each_copy, keys_by_size, lookup
 from manchete.operators.running import running
 from manchete.operators.tfidf import Vocabulary, document_frequencies, term_counts, term_statistics
+from manchete.sources.tables import spread
 
 KEYWORDS_PER_ARTICLE = 5
 
 
 def fit_vocabulary(articles: DataFrame, stop_words: DataFrame) -> Vocabulary:
     """The vocabulary of all bodies. Every row is a document, even a repeated or an empty one."""
-    return Vocabulary(document_frequencies(articles, "body", stop_words), articles.count())
+    return Vocabulary(document_frequencies(spread(articles), "body", stop_words), articles.count())
 
 
 def describe_vocabulary(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Every term of all bodies with its `df`, `occurrences` and `idf`."""
-    return Vocabulary(term_statistics(articles, "body", stop_words), articles.count()).with_idf()
+    return Vocabulary(term_statistics(spread(articles), "body", stop_words), articles.count()).with_idf()
 
 
 def with_body_id(articles: DataFrame) -> DataFrame:
@@ -43,8 +43,7 @@ def with_keywords(
     articles: DataFrame, vocabulary: Vocabulary, stop_words: DataFrame, k: int = KEYWORDS_PER_ARTICLE
 ) -> DataFrame:
     """Add `keywords`: the body's `k` terms of highest TF-IDF, best first, or as many as it has."""
-    weighed = vocabulary.weigh(body_terms(articles, stop_words))
-    best = top_k(weighed, ["body_id"], by_score("tfidf", "term"), k)
+    best = vocabulary.best_terms(body_terms(articles, stop_words), k)
     attached = _attach(articles, best.groupBy("body_id").agg(in_rank_order("term").alias("keywords")))
     return attached.withColumn("keywords", F.coalesce("keywords", F.array().cast("array<string>")))
 

@@ -74,7 +74,7 @@ def related_by_body(
     A page is represented by its smallest body. Pages with equal bodies are searched for only once.
     """
     pages = stage(first_per_key(articles.select("page", "body"), ["page"], ascending("body")), "bodies")
-    cells = vocabulary.unit_vectors(body_terms(pages, stop_words))
+    cells = vocabulary.unit_vectors(body_terms(pages, stop_words)).withColumn("term", F.xxhash64("term"))
     bodies = stage(sparse_vectors.gather(cells, "body_id", "term", "tfidf"), "vectors")
     pages = with_body_id(pages).drop("body")
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Scores that are equal to nine decimals tie, so that the order of a sum never decides a rank.
 TIE_SCALE = 1e9
+# A score this far below another may still tie with it, so a bound must not rule it out.
+TIE_SLACK = 2.0 / TIE_SCALE
 DEFAULT_TIME_SHARE = 0.5
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TERM = r"[\p{L}\p{N}_]{2,}"
+# Naming a-z as well changes no match, but spares most characters the look-up of their Unicode class.
+_TERM = r"[a-z\p{L}\p{N}_]{2,}"
 _URL_SECTION = r"\.com/([^/]+)"
 
 

@@ -31,10 +31,9 @@ def scaled(vector: Column, factor: Column | float) -> Column:
     return F.transform(vector, lambda element: element * factor)
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product of two vectors of a known width, written out so that it is compiled."""
-    products = [f"`{left}`[{position}] * `{right}`[{position}]" for position in range(width)]
-    return F.expr(" + ".join(["0d", *products]))
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two vectors of one width, or null if either is missing."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
 
 
 def norm(vector: Column) -> Column:

@@ -12,7 +12,7 @@ from manchete.operators.factors import Scaler, project
 from manchete.operators.relational import lookup
 from manchete.operators.svd import truncated_svd
 from manchete.reading.events import each_event_once
-from manchete.reading.matrices import CELL, engagement_matrix, longest_time
+from manchete.reading.matrices import CELL, ENGAGEMENT, engagement_matrix, longest_time
 from manchete.reading.readers import LOGGED, has_type
 from manchete.sources import versions
 from manchete.sources.scratch import stage
@@ -100,7 +100,7 @@ class EngagementModel:
         """Place logged-in readers, known or new, in the model's space from their live reads alone."""
         reads = events.where(has_type(LOGGED) & F.col("user_id").isNotNull())
         reads = lookup(reads, self.loadings.select("page"), "page", "left_semi")
-        reads = each_event_once(reads, *CELL, "time_on_page", "scroll_percentage")
+        reads = each_event_once(reads, *CELL, *ENGAGEMENT)
         cells = engagement_matrix(reads, self.longest_time, self.time_share)
         known_pages = F.count("*").alias("known_pages")
         return self.scaler.apply(project(cells, "user_id", "page", "weight", self.loadings, self.rank, known_pages))

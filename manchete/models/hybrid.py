@@ -31,36 +31,24 @@ _RANDOM_PAGES_PER_READ = 3
 
 
 def _page_profiles(interactions: DataFrame, engagement: EngagementModel, content: ContentModel) -> DataFrame:
-    """Every page that was read, with its `number`, both models' factors, `popularity` and `freshness`."""
+    """Every page that was read, with its `number`, `popularity`, `freshness` and any factors of the models."""
     pages = interactions.groupBy("page").agg(
         F.log1p(F.count_distinct("user_id")).alias("popularity"), F.unix_micros(F.max("issued")).alias("issued")
     )
     age = interactions.agg(F.unix_micros(F.max("issued"))).scalar() - F.col("issued")
     return (
         number_values(pages, "page", "number")
-        .join(engagement.loadings.select("page", F.col("factors").alias("taste")), "page", "left")
-        .join(content.pages.select("page", F.col("factors").alias("topic")), "page", "left")
-        .select(
-            "page",
-            "number",
-            F.coalesce("taste", vectors.zeros(engagement.rank)).alias("page_taste"),
-            F.coalesce("topic", vectors.zeros(content.rank)).alias("page_topic"),
-            "popularity",
-            F.coalesce(F.pow(0.5, age / micros(HALF_LIFE)), F.lit(0.0)).alias("freshness"),
-        )
+        .join(engagement.loadings.select("page", F.col("factors").alias("page_taste")), "page", "left")
+        .join(content.pages.select("page", F.col("factors").alias("page_topic")), "page", "left")
+        .withColumn("freshness", F.coalesce(F.pow(0.5, age / micros(HALF_LIFE)), F.lit(0.0)))
+        .drop("issued")
     )
 
 
 def _with_profiles(visits: DataFrame, engagement: EngagementModel, content: ContentModel) -> DataFrame:
-    """Add the `taste` of each row's `user_id` and the `topic` of its `seed`."""
+    """Add the `taste` of each row's `user_id` and the `topic` of its `seed`, null where a model lacks it."""
     visits = lookup(visits, engagement.readers.withColumnRenamed("factors", "taste"), "user_id", "left")
-    visits = lookup(visits, content.seeds.withColumnRenamed("factors", "topic"), "seed", "left")
-    return visits.withColumns(
-        {
-            "taste": F.coalesce("taste", vectors.zeros(engagement.rank)),
-            "topic": F.coalesce("topic", vectors.zeros(content.rank)),
-        }
-    )
+    return lookup(visits, content.seeds.withColumnRenamed("factors", "topic"), "seed", "left")
 
 
 def _examples(later_reads: DataFrame, pages: DataFrame) -> DataFrame:
@@ -88,11 +76,14 @@ class HybridModel:
     ) -> "HybridModel":
         """Learn the blend. All signals come from the export, and only the labels from `later_reads`."""
         pages = stage(_page_profiles(interactions, engagement, content), "page-profiles")
-        examples = lookup(_examples(later_reads, pages), content.last_pool_reads(interactions), "user_id", "left")
-        examples = _with_profiles(lookup(examples, pages, "number"), engagement, content)
+        visitors = later_reads.select("user_id").distinct()
+        visitors = visitors.join(content.last_pool_reads(interactions), "user_id", "left")
+        # Profiles are put together once per visitor and per page, so an example carries factors through one join.
+        examples = lookup(_examples(later_reads, pages), pages, "number")
+        examples = lookup(examples, _with_profiles(visitors, engagement, content), "user_id")
         signals = F.array(
-            vectors.dot("taste", "page_taste", engagement.rank),
-            vectors.dot("topic", "page_topic", content.rank),
+            F.coalesce(vectors.dot("taste", "page_taste"), F.lit(0.0)),
+            F.coalesce(vectors.dot("topic", "page_topic"), F.lit(0.0)),
             "popularity",
             "freshness",
         )
@@ -108,11 +99,14 @@ class HybridModel:
 
         `skip` is a further column that names a page to leave out.
         """
+        no_taste, no_topic = vectors.zeros(self.engagement.rank), vectors.zeros(self.content.rank)
         wish = F.concat(
-            vectors.scaled(F.col("taste"), self.weights["engagement"]),
-            vectors.scaled(F.col("topic"), self.weights["content"]),
+            vectors.scaled(F.coalesce("taste", no_taste), self.weights["engagement"]),
+            vectors.scaled(F.coalesce("topic", no_topic), self.weights["content"]),
             vectors.constant([self.weights["popularity"], self.weights["freshness"]]),
         )
+        offer = F.concat(
+            F.coalesce("page_taste", no_taste), F.coalesce("page_topic", no_topic), F.array("popularity", "freshness")
+        )
         queries = _with_profiles(visits, self.engagement, self.content).select(*visits.columns, wish.alias("factors"))
-        offer = F.concat("page_taste", "page_topic", F.array("popularity", "freshness"))
         return best_matches(queries, self.pages.withColumn("factors", offer), "page", depth, skip)

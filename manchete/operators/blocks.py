@@ -38,16 +38,16 @@ def _add(pieces: pa.Table) -> pa.Table:
 
 def sum_over_partitions(
     table: DataFrame,
-    partitions: int,
+    tasks: int,
     summand: Callable[[pa.RecordBatch], np.ndarray],
     shape: tuple[int, int],
 ) -> np.ndarray:
-    """The sum of a matrix of bounded `shape` over all batches of the table.
+    """The sum of a matrix of bounded `shape` over all batches of the table, taken by at most so many `tasks`.
 
-    If the partial sums of all `partitions` together are too large, they are cut into stripes that the
-    cluster adds up, so that only the one total is collected.
+    If their partial sums together are too large, they are cut into stripes that the cluster adds up, so
+    that only the one total is collected.
     """
-    size_in_blocks = partitions * math.prod(shape) * 8 / BLOCK_BYTES
+    size_in_blocks = tasks * math.prod(shape) * 8 / BLOCK_BYTES
     stripes = math.ceil(size_in_blocks * _STRIPES_PER_BLOCK) if size_in_blocks > _MOST_BLOCKS_COLLECTED else 1
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +56,7 @@ def sum_over_partitions(
         yield pa.record_batch({"stripe": list(range(stripes)), "piece": pieces})
 
     schema = "stripe long, piece binary"
-    pieces = table.mapInArrow(partial_sum, schema)
+    pieces = table.coalesce(tasks).mapInArrow(partial_sum, schema)
     if stripes > 1:
         pieces = pieces.groupBy("stripe").applyInArrow(_add, schema)
     return np.frombuffer(b"".join(_add(pieces.toArrow())["piece"].to_pylist())).reshape(shape)

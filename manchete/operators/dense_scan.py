@@ -1,7 +1,8 @@
 """What one task does with a bounded block of queries and a bounded block of candidates.
 
 Candidates are scanned longest first, in strips. A dot product cannot exceed the product of the two
-lengths, so a query leaves the scan once no shorter candidate could enter its list.
+lengths, so a query leaves the scan once no shorter candidate could enter its list. Of candidates with
+equal vectors only the first few can win the tie, so a large group of copies costs no more than a small one.
 """
 
 from collections.abc import Iterator
@@ -11,11 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from manchete.functions.scores import TIE_SCALE
+from manchete.functions.scores import TIE_SCALE, TIE_SLACK
 from manchete.operators.blocks import to_matrix
 
-# A candidate this far below a query's bar may still tie with it.
-SLACK = 2.0 / TIE_SCALE
 QUERIES_PER_STEP = 1024
 _STRIP = 1024
 _RESULTS_PER_STEP = 1 << 20
@@ -41,8 +40,12 @@ class Candidates:
         self._items = block["item"].combine_chunks()
         matrix = to_matrix(block["factors"], width)
         lengths = np.linalg.norm(matrix, axis=1)
-        self._order = np.argsort(-lengths, kind="stable")
+        # The checksum brings equal vectors together, and the sort is stable, which keeps them in item order.
+        checksums = (matrix * np.cos(np.arange(width))).sum(axis=1)
+        self._order = np.lexsort((checksums, -lengths))
         self._matrix, self._lengths = matrix[self._order], lengths[self._order]
+        differs = (self._matrix != np.roll(self._matrix, 1, axis=0)).any(axis=1)
+        self._copy_numbers = _ranks(np.cumsum(differs))
 
     def search(self, queries: pa.Table) -> Iterator[pa.RecordBatch]:
         """The `key`, `rank`, `item` and `score` of each query's matches in this block.
@@ -74,17 +77,19 @@ class Candidates:
         lengths = np.linalg.norm(matrix, axis=1) * (1.0 + 1e-12)
         skipped = pc.index_in(queries["skip"], self._items).fill_null(-1).to_numpy()
         strip = max(_STRIP, deepest or 0)
-        for start in range(0, len(self._items), strip):
-            active = np.flatnonzero(lengths * self._lengths[start] >= bars - SLACK)
+        # Here and below, one place more than wanted is allowed for, because the skipped item may hold one.
+        eligible = np.flatnonzero(self._copy_numbers <= (deepest + 1 if deepest else np.inf))
+        for start in range(0, len(eligible), strip):
+            scanned = eligible[start : start + strip]
+            active = np.flatnonzero(lengths * self._lengths[scanned[0]] >= bars - TIE_SLACK)
             if not len(active):
                 return
-            scores = matrix[active] @ self._matrix[start : start + strip].T
+            scores = matrix[active] @ self._matrix[scanned].T
             needed = bars[active]
             if start == 0 and deepest and deepest < scores.shape[1] - 1:
-                # One place more than wanted, because the skipped item may hold one.
                 needed = np.maximum(needed, np.partition(scores, -deepest - 1)[:, -deepest - 1])
-            rows, columns = np.divmod(np.flatnonzero(scores >= (needed - SLACK)[:, None]), scores.shape[1])
-            hits = Hits(active[rows], self._order[start + columns], scores[rows, columns])
+            rows, columns = np.divmod(np.flatnonzero(scores >= (needed - TIE_SLACK)[:, None]), scores.shape[1])
+            hits = Hits(active[rows], self._order[scanned[columns]], scores[rows, columns])
             yield hits.take(hits.item != skipped[hits.query])
 
     def _best(self, queries: pa.Table, bars: np.ndarray, deepest: int) -> Hits:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from manchete.functions import vectors
-from manchete.functions.scores import TIE_SCALE, by_score
+from manchete.functions.scores import TIE_SCALE, TIE_SLACK, by_score
 from manchete.operators import blocks
-from manchete.operators.dense_scan import QUERIES_PER_STEP, SLACK, Candidates
-from manchete.operators.ranking import in_rank_order, top_k, with_rank
+from manchete.operators.dense_scan import QUERIES_PER_STEP, Candidates
+from manchete.operators.ranking import in_rank_order, top_k
 from manchete.operators.relational import count_by
 from manchete.sources.scratch import stage
 
@@ -102,7 +102,7 @@ def _route(queries: DataFrame, placed: DataFrame, axes: np.ndarray) -> DataFrame
                 gap = _angles(matrix, axes)[:, cone % len(axes)] - spread - 1e-6
                 reach = np.cos(gap.clip(min=0.0)) * np.linalg.norm(matrix, axis=1)[:, None]
                 best = np.maximum(reach * longest * (1.0 + 1e-12), reach * shortest)
-                visits = best >= step["bar"].to_numpy()[:, None] - SLACK
+                visits = best >= step["bar"].to_numpy()[:, None] - TIE_SLACK
                 for visited in np.flatnonzero(visits.any(axis=0)):
                     visitors = step.filter(visits[:, visited])
                     yield visitors.append_column("cell", pa.array(np.full(len(visitors), cell[visited])))
@@ -137,23 +137,36 @@ def _search_cells(visits: DataFrame, placed: DataFrame, width: int) -> DataFrame
     return tiles.applyInArrow(lambda lane, shard: _search_tile(lane, shard, width), _match_schema(visits))
 
 
-def _search_beyond_head(queries: DataFrame, candidates: DataFrame, count: int, width: int) -> DataFrame:
-    # A candidate joins the head with a chance in proportion to its squared length: the longest surely,
-    # and about a block of them at most.
+def _without_spare_copies(candidates: DataFrame, queries: DataFrame) -> DataFrame:
+    """Of candidates with equal vectors, only as many as the longest list has places, and one to skip."""
+    deepest = queries.agg(F.max("depth")).first()[0] or 0
+    return stage(top_k(candidates, ["factors"], ["item"], deepest + 1).drop("rank"), "candidates")
+
+
+def _split_off_head(candidates: DataFrame, width: int) -> tuple[pa.Table, np.ndarray, DataFrame]:
+    """The head, the axes of the cones, and the other candidates placed in their cells.
+
+    A candidate joins the head with a chance in proportion to its squared length: the longest surely, and
+    no more than about a block of them in all. The axes are drawn from the head.
+    """
     capacity = _capacity(width)
     measured = candidates.withColumn("length", vectors.norm(F.col("factors")))
-    energy, longest = measured.agg(F.sum(F.col("length") ** 2), F.max("length")).first()
+    count, energy, longest = measured.agg(F.count("*"), F.sum(F.col("length") ** 2), F.max("length")).first()
     draw = F.xxhash64("item") / 2.0**64 + 0.5
     in_head = draw * energy < F.col("length") ** 2 * capacity
     head = measured.where(in_head).select("item", "factors").toArrow()
     axes = blocks.to_matrix(head["factors"], width) if len(head) else np.zeros((1, width))
     cones = min(_MOST_CONES, _CONES_PER_BLOCK * count / capacity)
     axes = axes[:: math.ceil(len(axes) / cones)].copy()
+    return head, axes, stage(_assign_cells(measured.where(~in_head), axes, longest), "cells")
+
 
+def _search_beyond_head(queries: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     queries = stage(queries, "queries")
+    ranked = "depth" in queries.columns
+    head, axes, placed = _split_off_head(_without_spare_copies(candidates, queries) if ranked else candidates, width)
     found = stage(_search_head(queries, head, width), "head-matches")
-    placed = stage(_assign_cells(measured.where(~in_head), axes, longest), "cells")
-    if "depth" in queries.columns:
+    if ranked:
         last = found.select("key", F.col("rank").alias("depth"), "score")
         queries = queries.join(last, ["key", "depth"], "left")
         queries = queries.withColumn("bar", F.coalesce("score", "bar")).drop("score")
@@ -167,7 +180,7 @@ def _search(queries: DataFrame, candidates: DataFrame, item: str) -> tuple[DataF
     count, width = candidates.agg(F.count("*"), F.coalesce(F.max(F.size("factors")), F.lit(0))).first()
     if count <= _capacity(width):
         return _search_head(queries, candidates.toArrow(), width), True
-    return _search_beyond_head(queries, candidates, count, width), False
+    return _search_beyond_head(queries, candidates, width), False
 
 
 def _best_per_block(
@@ -197,10 +210,7 @@ def best_matches(
     `skip` is a query column that names an item to leave out, such as the query itself.
     """
     found, is_final = _best_per_block(queries, candidates, item, depth, skip)
-    if is_final:
-        return found
-    merged = with_rank(found, queries.drop("factors").columns, by_score("score", item))
-    return merged.where(F.col("rank") <= depth)
+    return found if is_final else top_k(found, queries.drop("factors").columns, by_score("score", item), depth)
 
 
 def best_matches_except(

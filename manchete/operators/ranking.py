@@ -22,7 +22,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "r
     return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank") -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int | Column, name: str = "rank") -> DataFrame:
     """The first `k` rows of each group, with their rank from 1."""
     ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(name) <= k).withColumn(name, F.col(name).cast("long"))

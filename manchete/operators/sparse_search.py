@@ -13,19 +13,19 @@ common ones the search works with bounds (after Anastasiu and Karypis, 2014):
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.functions.scores import TIE_SCALE, by_score
+from manchete.functions.scores import TIE_SLACK, by_score
 from manchete.operators.ranking import top_k
-from manchete.operators.relational import keys_by_size, lookup
+from manchete.operators.relational import keys_by_size, lookup, union_all
 from manchete.operators.running import running
-from manchete.session import concurrently
 from manchete.sources.scratch import stage
 
 # A feature is rare if at most this many items have it.
 RARE_UP_TO = 48
 
+_PROMISING_FEATURES = 3
 _REACH_BANDS = 256
-_SLACK = 2.0 / TIE_SCALE
 _PAIR = ["seed", "item"]
+_RARE_PART = ["rare_score", "rare_shared"]
 
 
 def _as_seed(postings: DataFrame, *columns: str) -> DataFrame:
@@ -34,12 +34,21 @@ def _as_seed(postings: DataFrame, *columns: str) -> DataFrame:
     return postings.select(F.col("item").alias("seed"), "feature", *renamed)
 
 
-def _rare_pairs(rare: DataFrame) -> DataFrame:
-    """The pairs that share a rare feature, with the `score` and the number `shared` over such features."""
-    met = _as_seed(rare, "weight").join(rare, "feature").where(F.col("seed") != F.col("item"))
-    return met.groupBy(*_PAIR).agg(
-        F.sum(F.col("seed_weight") * F.col("weight")).alias("score"), F.count("*").alias("shared")
+def _rare_pairs(rare: DataFrame, outline: DataFrame, floor: float) -> DataFrame:
+    """The pairs that share a rare feature and could reach the floor, in both directions.
+
+    `rare_score` and `rare_shared` sum over those features, and `headroom` is the most that the common ones
+    can add. A pair is summed and stored in one direction only.
+    """
+    rare = lookup(rare, outline.select("item", "length"), "item", "left").fillna(0.0, ["length"])
+    met = _as_seed(rare, "weight", "length").join(rare, "feature").where(F.col("seed") < F.col("item"))
+    pairs = met.groupBy(*_PAIR).agg(
+        F.sum(F.col("seed_weight") * F.col("weight")).alias("rare_score"),
+        F.count("*").alias("rare_shared"),
+        F.max(F.col("seed_length") * F.col("length")).alias("headroom"),
     )
+    pairs = stage(pairs.where(F.col("rare_score") + F.col("headroom") >= floor - TIE_SLACK), "rare-pairs")
+    return pairs.union(pairs.select("item", "seed", *_RARE_PART, "headroom"))
 
 
 def _with_reach(common: DataFrame) -> DataFrame:
@@ -51,13 +60,13 @@ def _with_reach(common: DataFrame) -> DataFrame:
     return summed.select("item", "feature", "weight", "prefix", before.alias("before"), F.sqrt("reach").alias("reach"))
 
 
-def _complete(
-    rare_pairs: DataFrame, other_pairs: DataFrame, common: DataFrame, outline: DataFrame
-) -> DataFrame:
-    """Add the common features' part to each pair's score, walking the shorter of the two vectors."""
-    unscored = other_pairs.where("seed <> item").select(*_PAIR, F.lit(0.0), F.lit(0))
-    pairs = rare_pairs.select(*_PAIR, "score", "shared").union(unscored).groupBy(*_PAIR)
-    pairs = pairs.agg(F.sum("score").alias("rare_score"), F.sum("shared").alias("rare_shared"))
+def _complete(pairs: DataFrame, common: DataFrame, outline: DataFrame) -> DataFrame:
+    """Each of the pairs once, with its `score` and `shared`: its rare part, if it is given, plus the common one.
+
+    The shorter of the two vectors is walked, so an item with very many features costs its partners little.
+    """
+    rare_part = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in _RARE_PART]
+    pairs = pairs.where(F.col("seed") != F.col("item")).groupBy(*_PAIR).agg(*rare_part)
     sizes = outline.select("item", "size")
     pairs = lookup(lookup(pairs, sizes, "item", "left"), sizes.toDF("seed", "seed_size"), "seed", "left")
     # Where one of the two has no common feature, neither case applies and nothing is walked.
@@ -72,20 +81,19 @@ def _complete(
     walked = lookup(walked, postings.toDF("short", "feature", "short_weight"), "short", "left")
     walked = lookup(walked, postings.toDF("long", "feature", "long_weight"), ["long", "feature"], "left")
     product = F.coalesce(F.col("short_weight") * F.col("long_weight"), F.lit(0.0))
-    return walked.groupBy(*_PAIR).agg(
-        (F.max("rare_score") + F.sum(product)).alias("score"),
-        (F.max("rare_shared") + F.count("long_weight")).alias("shared"),
+    return walked.groupBy(*_PAIR, *_RARE_PART).agg(
+        (F.col("rare_score") + F.sum(product)).alias("score"),
+        (F.col("rare_shared") + F.count("long_weight")).alias("shared"),
     )
 
 
-def _bars(rare_pairs: DataFrame, common: DataFrame, outline: DataFrame, k: int) -> DataFrame:
-    """Per seed, a score that `k` of its partners are known to reach."""
+def _shortlist(rare_pairs: DataFrame, common: DataFrame, outline: DataFrame, k: int) -> DataFrame:
+    """Per seed, the `k` best of a few promising partners, each with a `score` that it surely reaches."""
     leaders = top_k(common, ["feature"], [F.desc("reach"), "item"], k + 1).select("feature", "item")
-    strongest = top_k(_as_seed(common, "weight"), ["seed"], [F.desc("seed_weight"), "feature"], 3)
-    best_by_rare = top_k(rare_pairs, ["seed"], by_score("score", "item"), k)
-    guesses = _complete(best_by_rare, lookup(strongest, leaders, "feature"), common, outline)
-    last = top_k(guesses, ["seed"], [F.desc("score")], k).where(F.col("rank") == k)
-    return last.select("seed", F.col("score").alias("bar"))
+    strongest = top_k(_as_seed(common, "weight"), ["seed"], [F.desc("seed_weight"), "feature"], _PROMISING_FEATURES)
+    best_by_rare = top_k(rare_pairs, ["seed"], by_score("rare_score", "item"), k)
+    promising = union_all([best_by_rare, lookup(strongest, leaders, "feature")])
+    return top_k(_complete(promising, common, outline), ["seed"], by_score("score", "item"), k)
 
 
 def _within_reach(probes: DataFrame, common: DataFrame, k: int) -> DataFrame:
@@ -106,27 +114,22 @@ def nearest_neighbours(cells: DataFrame, item: str, feature: str, weight: str, k
     that share a feature are neighbours. The result has `seed`, `rank`, `item`, `score` and the number of
     `shared` features. Ties go to the smaller item.
     """
-    spark = cells.sparkSession
     postings = stage(cells.select(item, feature, weight).toDF("item", "feature", "weight"), "postings")
     crowded = keys_by_size(postings, ["feature"], fewest=RARE_UP_TO + 1)
-    rare_pairs, common = concurrently(
-        spark,
-        lambda: stage(_rare_pairs(lookup(postings, crowded, "feature", "left_anti")), "rare-pairs"),
-        lambda: stage(_with_reach(lookup(postings, crowded, "feature")), "common-postings"),
-    )
+    common = stage(_with_reach(lookup(postings, crowded, "feature")), "common-postings")
     outline = common.groupBy("item").agg(F.count("*").alias("size"), F.max("reach").alias("length"))
     outline = stage(outline, "outline")
-    bars = stage(_bars(rare_pairs, common, outline, k), "bars")
+    rare_pairs = _rare_pairs(lookup(postings, crowded, "feature", "left_anti"), outline, floor)
+    shortlist = stage(_shortlist(rare_pairs, common, outline, k), "shortlist")
+    bars = shortlist.where(F.col("rank") == k).select("seed", F.col("score").alias("bar"))
 
     def with_bar(rows: DataFrame) -> DataFrame:
-        return lookup(rows, bars, "seed", "left").withColumn("bar", F.greatest("bar", F.lit(floor)) - _SLACK)
+        return lookup(rows, bars, "seed", "left").withColumn("bar", F.greatest("bar", F.lit(floor)) - TIE_SLACK)
 
-    lengths = outline.select("item", "length")
-    hopeful = lookup(with_bar(rare_pairs), lengths, "item", "left")
-    hopeful = lookup(hopeful, lengths.toDF("seed", "seed_length"), "seed", "left")
-    headroom = F.coalesce(F.col("seed_length") * F.col("length"), F.lit(0.0))
-    hopeful = hopeful.where(F.col("score") + headroom >= F.col("bar"))
+    # A pair without headroom already has its true score, so it is on the shortlist or it has lost.
+    hopeful = with_bar(rare_pairs.where(F.col("headroom") > 0))
+    hopeful = hopeful.where(F.col("rare_score") + F.col("headroom") >= F.col("bar"))
     reachable = _within_reach(with_bar(_as_seed(common, "weight", "before", "reach")), common, k)
-    scored = _complete(hopeful, reachable, common, outline).where(F.col("score") >= floor)
-    best = top_k(scored, ["seed"], by_score("score", "item"), k)
+    scored = _complete(union_all([shortlist, hopeful, reachable]), common, outline)
+    best = top_k(scored.where(F.col("score") >= floor), ["seed"], by_score("score", "item"), k)
     return best.select("seed", "rank", F.col("item").alias(item), "shared", "score")

@@ -21,8 +21,9 @@ from manchete.operators.relational import count_by
 from manchete.sources.scratch import RollingStage
 
 _FEWEST_CELLS_PER_COLUMN = 3
-_FEWEST_CELLS_PER_TASK = 20_000
-_MOST_CELLS_PER_TASK = 2_000_000
+_FEWEST_CELLS_PER_PART = 20_000
+_MOST_CELLS_PER_PART = 2_000_000
+_TASKS_PER_CORE = 2
 _ROWS_PER_BATCH = 10_000
 
 
@@ -102,16 +103,17 @@ class BroadcastBasis:
         self._vectors = np.empty((0, len(columns)))
         size = pc.sum(columns["size"]).as_py()
         # Each task returns a dense block, which pays only if it has several cells per column to add up.
-        worthwhile = math.ceil(size / max(_FEWEST_CELLS_PER_TASK, _FEWEST_CELLS_PER_COLUMN * len(columns)))
+        worthwhile = math.ceil(size / max(_FEWEST_CELLS_PER_PART, _FEWEST_CELLS_PER_COLUMN * len(columns)))
         cores = self._spark.sparkContext.defaultParallelism
-        self._tasks = max(math.ceil(size / _MOST_CELLS_PER_TASK), min(cores, worthwhile))
+        parts = max(math.ceil(size / _MOST_CELLS_PER_PART), min(cores, worthwhile))
+        self._tasks = min(parts, _TASKS_PER_CORE * cores)
         ids = self._shared_columns = self._spark.sparkContext.broadcast(self._columns)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, part in _partition(batches, ids.value):
                 yield pa.record_batch({name: [array.tobytes()] for name, array in part._asdict().items()})
 
-        self._by_row = cells.repartition(self._tasks, "row")
+        self._by_row = cells.repartition(parts, "row")
         self._packed = self._by_row.mapInArrow(pack, "rows binary, columns binary, values binary").persist()
 
     @property
@@ -214,7 +216,8 @@ class DistributedBasis:
             return matrix.T @ matrix[:, first:]
 
         shape = (self.width, self.width - first)
-        return blocks.sum_over_partitions(self._stored, self._stored.rdd.getNumPartitions(), summand, shape)
+        tasks = _TASKS_PER_CORE * self._stored.sparkSession.sparkContext.defaultParallelism
+        return blocks.sum_over_partitions(self._stored, tasks, summand, shape)
 
     def rewrite(self, first: int, mix: np.ndarray) -> None:
         self._pending.append(lambda matrix, _: np.hstack([matrix[:, :first], matrix @ mix]))

@@ -1,15 +1,21 @@
 """TF-IDF as long tables, with no limit on the size of the vocabulary."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from manchete.functions.scores import smoothed_idf
+from manchete.functions.scores import TIE_SLACK, by_score, smoothed_idf
 from manchete.functions.text import terms
+from manchete.operators.ranking import top_k
 from manchete.operators.relational import count_by, lookup
 from manchete.sources.scratch import stage
 
+# The most of a vocabulary that is broadcast, and what a term takes there besides its own bytes.
+BROADCAST_BYTES = 64 << 20
+_BYTES_PER_TERM = 48
+
 
 def _without(rows: DataFrame, stop_words: DataFrame | None) -> DataFrame:
     return rows if stop_words is None else rows.join(stop_words, F.col("term") == F.col("word"), "left_anti")
@@ -68,7 +74,7 @@ class Vocabulary:
     def weigh(self, counts: DataFrame) -> DataFrame:
         """Add `df`, which is 0 for an unknown term, and `tfidf` to rows of `term` and `term_count`."""
         known = lookup(counts, self.frequencies.select("term", "df"), "term", "left").fillna(0, ["df"])
-        return known.withColumn("tfidf", F.col("term_count") * smoothed_idf(F.col("df"), self.documents))
+        return known.withColumn("tfidf", self._tfidf())
 
     def unit_vectors(self, counts: DataFrame) -> DataFrame:
         """Add `tfidf` to the `term_counts` of known terms, so that each document's squares sum to 1."""
@@ -76,3 +82,36 @@ class Vocabulary:
         weighed = self.weigh(counts).where(F.col("df") > 0).drop("df")
         length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy(*document)))
         return weighed.withColumn("tfidf", F.col("tfidf") / length)
+
+    def best_terms(self, counts: DataFrame, k: int) -> DataFrame:
+        """From `term_counts`, each document's `k` terms of highest TF-IDF, with their `rank`.
+
+        As many of the commonest terms as fit are broadcast. If that is not all of them, the score of any
+        other term still has known bounds. Only the few terms that could reach their document's list by
+        these bounds are shuffled to meet the whole vocabulary, and the hot terms are rarely among them.
+        """
+        document = counts.drop("term", "term_count").columns
+        least_df = self._least_broadcast_df
+        common = self.frequencies.where(F.col("df") >= least_df).select("term", "df")
+        weighed = counts.join(F.broadcast(common), "term", "left").withColumn("tfidf", self._tfidf(least_df))
+        if least_df:
+            best_first = Window.partitionBy(*document).orderBy(F.desc("tfidf"))
+            bar = F.nth_value("tfidf", k).over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            in_reach = F.isnull("bar") | (self._tfidf(0) >= F.col("bar") - TIE_SLACK)
+            weighed = self.weigh(weighed.withColumn("bar", bar).where(in_reach).select(*counts.columns))
+        return top_k(weighed, document, by_score("tfidf", "term"), k).select(*document, "rank", "term")
+
+    def _tfidf(self, missing_df: int = 0) -> Column:
+        return F.col("term_count") * smoothed_idf(F.coalesce("df", F.lit(missing_df)), self.documents)
+
+    @cached_property
+    def _least_broadcast_df(self) -> int:
+        """A `df` such that the terms that have at least it fit `BROADCAST_BYTES`. It is 0 if all terms fit."""
+        size = F.sum(F.octet_length("term") + _BYTES_PER_TERM)
+        by_magnitude = self.frequencies.groupBy(F.length(F.bin("df")).alias("bits")).agg(size)
+        total = 0
+        for bits, size in sorted(by_magnitude.collect(), reverse=True):
+            total += size
+            if total > BROADCAST_BYTES:
+                return 2**bits
+        return 0

@@ -14,6 +14,7 @@ from manchete.models.grouping import propose_groups
 from manchete.operators.ranking import ascending, leading_rows
 from manchete.plans.portal import Portal
 from manchete.sources.scratch import stage
+from manchete.sources.tables import spread
 
 
 def categorize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def content_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every term of the catalogue with its document frequency, occurrences and IDF."""
     portal = Portal(spark, data_dir)
-    return keywords.describe_vocabulary(portal.spread_articles, portal.stop_words)
+    return keywords.describe_vocabulary(portal.articles, portal.stop_words)
 
 
 def body_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
 def audit_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that cannot be classified, dated, given five keywords or served, by problem."""
     portal = Portal(spark, data_dir)
-    return catalogue_problems(portal.spread_articles, portal.stop_words)
+    return catalogue_problems(spread(portal.articles), portal.stop_words)
 
 
 def upsert_catalogue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def _stored_vocabulary(portal: Portal) -> vocabulary.StoredVocabulary:
     stored = vocabulary.StoredVocabulary(portal.spark, portal.folder("vocabulary"), portal.stop_words)
-    stored.start_from_export(portal.spread_articles)
+    stored.start_from_export(portal.articles)
     return stored
 
 

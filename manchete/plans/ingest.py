@@ -1,13 +1,17 @@
 """From folders of CSV exports to staged Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from manchete.catalogue.keywords import enrich
+from manchete.operators.relational import union_all
 from manchete.plans.portal import ENRICHED_ARTICLES, Portal
 from manchete.reading.readers import listed_readers
 from manchete.session import concurrently
 from manchete.sources import csv_shards, schemas
-from manchete.sources.tables import spread, write_table
+from manchete.sources.tables import write_table
+
+_RULE_TABLES = ("section_aliases", "section_groups", "stop_words")
 
 
 def ingest_article_shards(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
@@ -25,6 +29,15 @@ def ingest_validation_file(spark: SparkSession, csv_dir: str, out_dir: str) -> D
     return write_table(csv_shards.read_validation_file(spark, csv_dir), out_dir, "validation_readers")
 
 
+def ingest_rules(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load the newsroom's section aliases, section groups and stop words from CSV files of those names."""
+    counts = []
+    for name in _RULE_TABLES:
+        stored = write_table(csv_shards.read_table_file(spark, csv_dir, name), out_dir, name)
+        counts.append(stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
+    return union_all(counts)
+
+
 def load_validation_readers(spark: SparkSession, csv_dir: str) -> DataFrame:
     """List the readers of the validation file, whom the models are trained for."""
     return listed_readers(csv_shards.read_validation_file(spark, csv_dir))
@@ -44,7 +57,7 @@ def prepare_data(spark: SparkSession, articles_dir: str, histories_dir: str, rul
     newsroom = Portal(spark, rules_dir, out_dir)
 
     def stage_catalogue() -> DataFrame:
-        articles = spread(ingest_article_shards(spark, articles_dir, out_dir))
+        articles = ingest_article_shards(spark, articles_dir, out_dir)
         return newsroom.write(ENRICHED_ARTICLES, enrich(articles, newsroom.rules, newsroom.stop_words))
 
     return concurrently(spark, stage_catalogue, lambda: ingest_history_shards(spark, histories_dir, out_dir))[0]

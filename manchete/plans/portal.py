@@ -1,5 +1,6 @@
 """A data folder, and the tables and models that several jobs derive from it."""
 
+from collections.abc import Sequence
 from functools import cached_property
 from threading import Lock
 
@@ -13,14 +14,17 @@ from manchete.models.served import ModelFolders
 from manchete.operators.relational import lookup
 from manchete.operators.tfidf import Vocabulary
 from manchete.reading import interactions
-from manchete.reading.matrices import engagement_matrix, longest_time
+from manchete.reading.histories import DETAILS
+from manchete.reading.matrices import CLICKS, ENGAGEMENT, engagement_matrix, longest_time
 from manchete.reading.pool import candidate_pool, pool_pages
-from manchete.reading.readers import ANONYMOUS, LOGGED
+from manchete.reading.readers import ANONYMOUS, LOGGED, has_type
 from manchete.session import concurrently
 from manchete.sources import tables, versions
 from manchete.sources.scratch import scratch_folder, stage
 
+# Derived tables that are read, and not computed again, if an earlier job has stored them in the data folder.
 ENRICHED_ARTICLES = "enriched_articles"
+INTERACTIONS = "interactions"
 
 
 class Portal:
@@ -63,11 +67,6 @@ class Portal:
     def articles(self) -> DataFrame:
         return self.table("articles")
 
-    @cached_property
-    def spread_articles(self) -> DataFrame:
-        """The articles, for steps that parse every body."""
-        return tables.spread(self.articles)
-
     @cached_property
     def histories(self) -> DataFrame:
         return tables.spread(self.table("reader_histories"))
@@ -102,42 +101,67 @@ class Portal:
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
-        return fit_vocabulary(self.spread_articles, self.stop_words).staged()
+        return fit_vocabulary(self.articles, self.stop_words).staged()
 
     def with_keywords(self, articles: DataFrame) -> DataFrame:
         """Add keywords to any articles, by the vocabulary of the whole export."""
         return with_keywords(articles, self.vocabulary, self.stop_words)
 
-    def _interactions(self, *user_types: str) -> DataFrame:
-        return interactions.prepare(self.histories, self.validation, self.categorized, *user_types)
+    def prepare_interactions(self, *user_types: str, details: Sequence[str] = DETAILS) -> DataFrame:
+        """Build the interactions from the packed histories, even if the data folder has them stored."""
+        return interactions.prepare(self.histories, self.validation, self.categorized, *user_types, details=details)
+
+    def interactions_of(self, *user_types: str, details: Sequence[str] = DETAILS) -> DataFrame:
+        """The interactions of the given reader types, by default both, with only the given `details`."""
+        if not tables.has_table(self.spark, self._data_dir, INTERACTIONS):
+            return self.prepare_interactions(*user_types, details=details)
+        return self.table(INTERACTIONS).where(has_type(*user_types)).drop(*set(DETAILS).difference(details))
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return self._interactions()
+        """The interactions of both reader types."""
+        return self.interactions_of()
+
+    @cached_property
+    def page_views(self) -> DataFrame:
+        """The interactions of both reader types without their times and measures: only who read what."""
+        return self.interactions_of(details=())
 
     @cached_property
     def logged(self) -> DataFrame:
         """The interactions of logged-in readers."""
-        return self._interactions(LOGGED)
+        return self.interactions_of(LOGGED)
+
+    @cached_property
+    def logged_engagement(self) -> DataFrame:
+        """The interactions of logged-in readers, with time on page and scroll depth as their only details."""
+        return self.interactions_of(LOGGED, details=ENGAGEMENT)
+
+    @cached_property
+    def logged_clicks(self) -> DataFrame:
+        """The interactions of logged-in readers, with clicks as their only detail."""
+        return self.interactions_of(LOGGED, details=CLICKS)
 
     @cached_property
     def anonymous(self) -> DataFrame:
         """The interactions of anonymous readers."""
-        return self._interactions(ANONYMOUS)
+        return self.interactions_of(ANONYMOUS)
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return engagement_matrix(self.logged, longest_time(self.logged))
+        """The engagement matrix of logged-in readers."""
+        return engagement_matrix(self.logged_engagement, longest_time(self.logged_engagement))
 
     @cached_property
     def pool(self) -> DataFrame:
+        """The anonymous reads whose articles may be recommended."""
         return candidate_pool(self.anonymous)
 
     def pool_documents(self, sample: bool = False) -> DataFrame:
-        """The texts of the pool's pages. Keywords come from the staged enriched catalogue if there is one."""
+        """The texts of the pool's pages. Only the bodies of these pages are searched for keywords."""
 
         def pages() -> DataFrame:
-            pool = candidate_pool(interactions.split(self.anonymous)[0]) if sample else self.pool
+            pool = candidate_pool(interactions.sample(self.anonymous)) if sample else self.pool
             return stage(pool_pages(pool), "pool")
 
         if tables.has_table(self.spark, self._data_dir, ENRICHED_ARTICLES):
@@ -147,18 +171,28 @@ class Portal:
             enriched = self.with_keywords(lookup(self.categorized, pooled, "page", "left_semi"))
         return stage(pool_documents(pooled, content_texts(enriched)), "documents")
 
+    def train_engagement_model(self, sample: bool = False) -> EngagementModel:
+        """Publish a new engagement model, trained on all logged-in interactions or on their 2% sample."""
+        reads = interactions.sample(self.logged) if sample else self.logged_engagement
+        return EngagementModel.train(reads, self.models.engagement)
+
+    def train_content_model(self, sample: bool = False) -> ContentModel:
+        """Publish a new content model, for the pool of all anonymous interactions or of their 2% sample."""
+        return ContentModel.train(self.pool_documents(sample), self.models.content)
+
     def engagement_model(self) -> EngagementModel:
         """The stored engagement model, trained first if the work folder has none."""
-        if versions.published(self.spark, self.models.engagement):
+        if versions.is_published(self.spark, self.models.engagement):
             return EngagementModel.load(self.spark, self.models.engagement)
-        return EngagementModel.train(self.logged, self.models.engagement)
+        return self.train_engagement_model()
 
     def content_model(self) -> ContentModel:
         """The stored content model, trained first if the work folder has none."""
-        if versions.published(self.spark, self.models.content):
+        if versions.is_published(self.spark, self.models.content):
             return ContentModel.load(self.spark, self.models.content)
-        return ContentModel.train(self.pool_documents(), self.models.content)
+        return self.train_content_model()
 
-    def served_models(self) -> list:
-        """The engagement and the content model."""
-        return concurrently(self.spark, self.engagement_model, self.content_model)
+    def served_models(self) -> tuple[EngagementModel, ContentModel]:
+        """Both stored models. Those that are missing are trained side by side."""
+        engagement, content = concurrently(self.spark, self.engagement_model, self.content_model)
+        return engagement, content

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from manchete.functions.parsing import list_length
 from manchete.operators.relational import union_all, with_support
-from manchete.plans.portal import Portal
+from manchete.plans.portal import INTERACTIONS, Portal
 from manchete.reading import histories, interactions, matrices, pool
 from manchete.reading.readers import ANONYMOUS, LOGGED, READER, has_type
 from manchete.reading.stored_histories import StoredHistories
@@ -33,7 +33,7 @@ def prepare_interactions(spark: SparkSession, data_dir: str, work_dir: str | Non
     unpacked = F.sum(F.when(~histories.is_ragged(), list_length(F.col("history"))))
     stored, _, (listed, entries) = concurrently(
         spark,
-        lambda: portal.write("interactions", portal.interactions, "user_type"),
+        lambda: portal.write(INTERACTIONS, portal.prepare_interactions(), "user_type"),
         lambda: portal.write(_QUARANTINE, histories.ragged_rows(packed)),
         interactions.listed_histories(packed, portal.validation).agg(F.count("*"), unpacked).first,
     )
@@ -45,13 +45,13 @@ def prepare_interactions(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stage_training_samples(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store an exact 2% sample of each reader type's interactions, stratified by section."""
     portal = Portal(spark, data_dir, work_dir)
-    sample, _ = interactions.split(portal.interactions)
+    sample = interactions.sample(portal.interactions)
     return union_all(portal.write(name, sample.where(has_type(kind))) for kind, name in _SAMPLE_TABLES.items())
 
 
 def weighted_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each logged-in read how its time and scroll depth make up its engagement weight."""
-    logged = Portal(spark, data_dir).logged
+    logged = Portal(spark, data_dir).logged_engagement
     return matrices.explain_weights(logged, matrices.longest_time(logged))
 
 
@@ -62,7 +62,7 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sparse reader-by-article matrix of mean clicks for logged-in readers."""
-    return matrices.click_matrix(Portal(spark, data_dir).logged)
+    return matrices.click_matrix(Portal(spark, data_dir).logged_clicks)
 
 
 def candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +82,13 @@ def most_clicked_reads(spark: SparkSession, data_dir: str, count: int = pool.POP
 
 def reader_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every reader's distinct articles in the order in which they were first read."""
-    return interactions.pages_in_reading_order(Portal(spark, data_dir).interactions)
+    return interactions.pages_in_reading_order(Portal(spark, data_dir).page_views)
 
 
 def keep_supported_articles(spark: SparkSession, data_dir: str, at_least: int = 5) -> DataFrame:
     """Keep the logged-in interactions of the articles that have enough of them to learn from."""
-    return with_support(Portal(spark, data_dir).logged.select("user_id", "pos", "page"), ["page"], at_least)
+    views = Portal(spark, data_dir).interactions_of(LOGGED, details=())
+    return with_support(views.select("user_id", "pos", "page"), ["page"], at_least)
 
 
 def merge_reads_into_histories(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,11 @@ def recommend_for_readers(spark: SparkSession, data_dir: str, work_dir: str | No
     return Portal(spark, data_dir, work_dir).engagement_model().recommend()
 
 
+def recommend_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the engagement model on the stratified 2% sample, and list five articles for each reader in it."""
+    return Portal(spark, data_dir).train_engagement_model(sample=True).recommend()
+
+
 def approx_reader_recommendations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Retrieve nearly the best five articles per logged-in reader, from a small part of the catalogue."""
     return Portal(spark, data_dir, work_dir).engagement_model().recommend_approximately()
@@ -50,6 +55,11 @@ def similar_articles(spark: SparkSession, data_dir: str, work_dir: str | None =
     return Portal(spark, data_dir, work_dir).content_model().similar()
 
 
+def similar_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the content model on the stratified 2% sample, and list five related articles for each of its own."""
+    return Portal(spark, data_dir).train_content_model(sample=True).similar()
+
+
 def similar_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rank pool rows by similarity to each seed, so that a much-read article can fill several places."""
     return Portal(spark, data_dir, work_dir).content_model().similar_rows()

@@ -40,7 +40,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the interactions per section and give each section's share, for both reader types."""
-    return reports.section_shares(Portal(spark, data_dir).interactions)
+    return reports.section_shares(Portal(spark, data_dir).page_views)
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,24 +63,24 @@ def taxonomy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_engaged_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five articles that each logged-in reader engaged with most, with their editorial group."""
     portal = Portal(spark, data_dir)
-    return reports.top_engaged(portal.matrix, portal.logged)
+    return reports.top_engaged(portal.matrix, portal.logged_engagement)
 
 
 def reader_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each reader's profile: favourite section and group, and the keywords met most often."""
     portal = Portal(spark, data_dir)
-    reads, keywords = concurrently(spark, lambda: portal.interactions, lambda: portal.with_keywords(portal.articles))
+    reads, keywords = concurrently(spark, lambda: portal.page_views, lambda: portal.with_keywords(portal.articles))
     return reports.reader_interests(reads, keywords)
 
 
 def article_age_at_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how old articles are when they are read, per group, to weigh the pool's 30-day period."""
-    return reports.article_ages(Portal(spark, data_dir).interactions)
+    return reports.article_ages(Portal(spark, data_dir).interactions_of(details=["read_at"]))
 
 
 def next_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five articles that readers most often open directly after each article."""
-    return sequences.next_articles(unpack(Portal(spark, data_dir).histories, measures=()))
+    return sequences.next_articles(unpack(Portal(spark, data_dir).histories, details=["read_at"]))
 
 
 def distinct_reads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from manchete.models import content, engagement, evaluation
 from manchete.models.clicks import ClickModel
-from manchete.models.content import ContentModel
-from manchete.models.engagement import EngagementModel
 from manchete.models.segments import segment_readers
 from manchete.plans.portal import Portal
-from manchete.reading.interactions import split
 from manchete.reading.readers import held_out_reads
+from manchete.session import concurrently
 from manchete.sources.scratch import stage
 
 
@@ -17,23 +15,20 @@ def train_engagement_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, sample: bool = False
 ) -> DataFrame:
     """Train and publish the model for logged-in readers, on all interactions or on the 2% sample."""
-    portal = Portal(spark, data_dir, work_dir)
-    training = split(portal.logged)[0] if sample else portal.logged
-    return EngagementModel.train(training, portal.models.engagement).loadings
+    return Portal(spark, data_dir, work_dir).train_engagement_model(sample).loadings
 
 
 def train_content_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, sample: bool = False
 ) -> DataFrame:
     """Train and publish the model for anonymous readers, on all interactions or on the 2% sample."""
-    portal = Portal(spark, data_dir, work_dir)
-    return ContentModel.train(portal.pool_documents(sample), portal.models.content).pages
+    return Portal(spark, data_dir, work_dir).train_content_model(sample).pages
 
 
 def train_click_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train and publish the click model, with reader and article factors standardized separately."""
     portal = Portal(spark, data_dir, work_dir)
-    return ClickModel.train(portal.logged, portal.folder("click_model")).factors()
+    return ClickModel.train(portal.logged_clicks, portal.folder("click_model")).factors()
 
 
 def content_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,20 +69,33 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_popular_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a plain most-read list against the held-out reads, as the bar that the models must beat."""
     portal = Portal(spark, data_dir)
-    evaluated = evaluation.evaluated_reads(held_out_reads(portal.validation), portal.interactions)
-    return evaluation.measure(evaluated, evaluation.popular_lists(portal.interactions))
+    evaluated = evaluation.evaluated_reads(held_out_reads(portal.validation), portal.page_views)
+    return evaluation.measure(evaluated, evaluation.popular_lists(portal.page_views))
 
 
 def evaluate_recommenders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score both served models against the held-out reads of the validation readers."""
     portal = Portal(spark, data_dir, work_dir)
-    models = portal.served_models()
-    both = portal.logged.unionByName(portal.anonymous)
-    evaluated = stage(evaluation.evaluated_reads(held_out_reads(portal.validation), both), "evaluated")
-    return evaluation.measure(evaluated, evaluation.served_lists(evaluated, portal.anonymous, *models))
+    models, views = concurrently(spark, portal.served_models, lambda: portal.page_views)
+    return evaluation.measure_served(held_out_reads(portal.validation), views, *models)
+
+
+def evaluate_sampled_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score both models as trained on the 2% sample, to show what the cheaper training costs in hits.
+
+    The readers are those of `evaluate_recommenders`; a logged-in one whom the sample misses has no hit.
+    """
+    portal = Portal(spark, data_dir)
+    *models, views = concurrently(
+        spark,
+        lambda: portal.train_engagement_model(sample=True),
+        lambda: portal.train_content_model(sample=True),
+        lambda: portal.page_views,
+    )
+    return evaluation.measure_served(held_out_reads(portal.validation), views, *models)
 
 
 def tune_engagement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the engagement model's rank and its balance of time against scroll by held-out hit rate."""
     portal = Portal(spark, data_dir)
-    return evaluation.tune_engagement(portal.logged, held_out_reads(portal.validation))
+    return evaluation.tune_engagement(portal.logged_engagement, held_out_reads(portal.validation))

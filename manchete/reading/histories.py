@@ -12,6 +12,8 @@ from manchete.operators.relational import count_flags
 from manchete.reading.readers import READER, has_type
 
 MEASURES = ["number_of_clicks", "time_on_page", "scroll_percentage", "page_visits_count"]
+# What a history says about a read besides its page.
+DETAILS = ["read_at", *MEASURES]
 
 # Each field of a read, and the list that holds it.
 LISTS = {
@@ -38,22 +40,20 @@ def zip_lists(histories: DataFrame, lists: Mapping[str, str]) -> DataFrame:
     return zipped.select(*READER, "pos", "read.*")
 
 
-def unpack(histories: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One typed row per read. A piece that does not parse is null, and a ragged row gives nothing."""
-    lists = {field: LISTS[field] for field in ["page", "read_at", *measures]}
-    return zip_lists(histories.where(~is_ragged()), lists).select(
-        *READER,
-        F.col("pos").cast("long"),
-        "page",
-        from_epoch_millis(F.col("read_at")).alias("read_at"),
-        *[to_number(F.col(measure)).alias(measure) for measure in measures],
-    )
+def unpack(histories: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+    """One typed row per read. A piece that does not parse is null, and a ragged row gives nothing.
+
+    Only the lists of the given `details` are split. Spark cannot prune the others out of a zip by itself.
+    """
+    parsers = {"read_at": from_epoch_millis, **dict.fromkeys(MEASURES, to_number)}
+    pieces = zip_lists(histories.where(~is_ragged()), {field: LISTS[field] for field in ["page", *details]})
+    parsed = [parsers[field](F.col(field)).alias(field) for field in details]
+    return pieces.select(*READER, F.col("pos").cast("long"), "page", *parsed)
 
 
 def pages_read(histories: DataFrame) -> DataFrame:
-    """The reader and `page` of each row of `unpack`, without the cost of splitting the other lists."""
-    pages = F.explode(split_list(F.col("history"))).alias("page")
-    return histories.where(~is_ragged()).select(*READER, pages)
+    """Just the reader and `page` of each row of `unpack`."""
+    return unpack(histories, details=()).drop("pos")
 
 
 def history_problems(histories: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Interactions: the reads of the validation readers, each with its article's date, section and group."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -9,20 +10,10 @@ from manchete.functions.parsing import to_instant
 from manchete.operators.relational import count_by, keys_by_size, lookup, union_all
 from manchete.operators.running import running
 from manchete.operators.sampling import sample_size, stratified_split
-from manchete.reading.histories import MEASURES, pages_read, unpack
+from manchete.reading.histories import DETAILS, pages_read, unpack
 from manchete.reading.readers import READER, for_both_types, has_type
 from manchete.sources.scratch import stage
 
-READ_SCHEMA = {
-    "user_id": "string",
-    "user_type": "string",
-    "pos": "bigint",
-    "page": "string",
-    "read_at": "timestamp",
-    **dict.fromkeys(MEASURES, "double"),
-}
-SCHEMA = {**READ_SCHEMA, "issued": "timestamp", "section": "string", "section_group": "string"}
-
 SAMPLE_FRACTION = Fraction(2, 100)
 SAMPLE_SEED = 42
 LATEST_NEWS = "ultimas-noticias"
@@ -41,9 +32,9 @@ def article_labels(categorized: DataFrame) -> DataFrame:
     )
 
 
-def label_reads(histories: DataFrame, labels: DataFrame) -> DataFrame:
+def label_reads(histories: DataFrame, labels: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
     """Each read once for every row of `article_labels` that has its page."""
-    return lookup(unpack(histories), labels, "page")
+    return lookup(unpack(histories, details), labels, "page")
 
 
 def drop_lone_sections(reads: DataFrame) -> DataFrame:
@@ -52,9 +43,18 @@ def drop_lone_sections(reads: DataFrame) -> DataFrame:
     return lookup(reads, keys_by_size(reads, stratum, most=1), stratum, "left_anti")
 
 
-def prepare(histories: DataFrame, validation: DataFrame, categorized: DataFrame, *user_types: str) -> DataFrame:
-    """The training table for the given reader types, by default both. The lists are parsed only once."""
-    reads = label_reads(listed_histories(histories, validation, *user_types), article_labels(categorized))
+def prepare(
+    histories: DataFrame,
+    validation: DataFrame,
+    categorized: DataFrame,
+    *user_types: str,
+    details: Sequence[str] = DETAILS,
+) -> DataFrame:
+    """The training table for the given reader types, by default both, with the given `details` of each read.
+
+    The reads are staged, so the packed lists are parsed once however often the result is used.
+    """
+    reads = label_reads(listed_histories(histories, validation, *user_types), article_labels(categorized), details)
     return drop_lone_sections(stage(reads, "reads"))
 
 
@@ -70,6 +70,11 @@ def split(
     return stratified_split(interactions, "section", fraction, seed, within=["user_type"])
 
 
+def sample(interactions: DataFrame) -> DataFrame:
+    """The sample of `split` as a table of its own, so that later steps read only the drawn rows."""
+    return stage(split(interactions)[0], "sample")
+
+
 def pages_in_reading_order(interactions: DataFrame) -> DataFrame:
     """Each reader's distinct pages, numbered from 1 as `seq` in the order in which they were first seen."""
     first_seen = interactions.groupBy(*READER, "page").agg(F.min("pos").alias("pos"))

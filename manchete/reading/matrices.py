@@ -10,6 +10,10 @@ from manchete.operators.sparse_search import nearest_neighbours
 
 CELL = ["user_id", "page"]
 
+# The measures of a read that each matrix is made from.
+ENGAGEMENT = ["time_on_page", "scroll_percentage"]
+CLICKS = ["number_of_clicks"]
+
 
 def longest_time(reads: DataFrame) -> float | None:
     """The largest time on page, against which all others are measured."""

@@ -22,6 +22,7 @@ _ENTRY = {
     **dict.fromkeys(MEASURES, "double"),
     "event_id": "bigint",
 }
+_BEFORE_ALL_EVENTS = -(2**63)
 
 
 def _entries(reads: DataFrame) -> DataFrame:
@@ -58,8 +59,9 @@ def _joined(parts: str) -> list[Column]:
 
 def _pack(entries: DataFrame) -> DataFrame:
     """One packed row per reader, with each read once. Days are packed apart and then only concatenated."""
-    source = F.max(F.struct("event_id", *MEASURES)).alias("source")
-    reads = entries.groupBy(*READER, "read_at", "page").agg(source).select(*READER, "read_at", "page", "source.*")
+    precedence = F.coalesce("event_id", F.lit(_BEFORE_ALL_EVENTS))
+    winner = [F.max_by(field, precedence).alias(field) for field in (*MEASURES, "event_id")]
+    reads = entries.groupBy(*READER, "read_at", "page").agg(*winner)
     values = {**{field: F.col(field) for field in _LISTS}, "read_at": F.unix_millis("read_at")}
     entry = F.struct("read_at", *[values[field].cast("string").alias(packed) for field, packed in _LISTS.items()])
     days = (

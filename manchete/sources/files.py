@@ -1,6 +1,7 @@
 """File listings and small metadata files, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -33,6 +34,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     return sorted(Entry(each.getPath().toString(), each.getLen(), each.isDirectory()) for each in found)
 
 
+def last_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths directly below the folder, from the greatest down. Only those taken leave the JVM."""
+    file_system, location = locate(spark, f"{escape_glob(folder)}/*")
+    for each in reversed(file_system.globStatus(location) or []):
+        yield each.getPath().toString()
+
+
 def size_of(spark: SparkSession, uri: str) -> int:
     """The bytes of a file, named as `DataFrame.inputFiles` names it."""
     file_system, location = locate(spark, unquote(uri))

@@ -25,6 +25,27 @@ READER_HISTORIES = {
     "timestamp_history_new": "string",
 }
 
+# One entry of a packed history.
+READS = {
+    "user_id": "string",
+    "user_type": "string",
+    "pos": "bigint",
+    "page": "string",
+    "read_at": "timestamp",
+    "number_of_clicks": "double",
+    "time_on_page": "double",
+    "scroll_percentage": "double",
+    "page_visits_count": "double",
+}
+
+INTERACTIONS = {**READS, "issued": "timestamp", "section": "string", "section_group": "string"}
+
+# What enrichment adds to an article.
+ENRICHMENT = {"section": "string", "section_group": "string", "keywords": "array<string>"}
+
+# The tables that jobs derive from those below and may store beside them.
+DERIVED_TABLES = {"interactions": INTERACTIONS, "enriched_articles": {**ARTICLES, **ENRICHMENT}}
+
 TABLES = {
     "articles": ARTICLES,
     "reader_histories": READER_HISTORIES,

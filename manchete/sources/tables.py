@@ -22,10 +22,10 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open a table, under its declared schema if it has one."""
-    reader = spark.read
-    if name in schemas.TABLES:
-        reader = reader.schema(schemas.ddl(schemas.TABLES[name]))
-    return reader.parquet(table_path(folder, name))
+    columns = {**schemas.TABLES, **schemas.DERIVED_TABLES}.get(name)
+    if columns is None:
+        return spark.read.parquet(table_path(folder, name))
+    return spark.read.schema(schemas.ddl(columns)).parquet(table_path(folder, name)).select(*columns)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 2000) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of an earlier one of that name, and return it as read back."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -7,6 +7,7 @@ removed; how long old versions are kept is left to the storage's retention polic
 
 import json
 import uuid
+from collections.abc import Iterator
 from functools import cached_property, partial
 from typing import Any
 
@@ -17,6 +18,7 @@ from manchete.session import concurrently
 from manchete.sources import files
 from manchete.sources.tables import table_path
 
+# The kinds of version. A full copy that sums up the changes of its own number sorts after them.
 FULL = "full"
 CHANGES = "changes"
 
@@ -53,7 +55,7 @@ class Draft:
 
     def __init__(self, spark: SparkSession, folder: str, number: int | None = None, kind: str = FULL):
         if number is None:
-            number = max((version.number for version in published(spark, folder)), default=0) + 1
+            number = next_number(spark, folder)
         self._path = f"{folder}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         self._spark = spark
         self._schemas: dict[str, Any] = {}
@@ -76,20 +78,32 @@ class Draft:
         return Version(self._spark, self._path)
 
 
-def published(spark: SparkSession, folder: str) -> list[Version]:
-    """The finished versions in the folder, oldest first."""
-    manifests = files.find(spark, folder, f"*/{_MANIFEST}")
-    return [Version(spark, manifest.path.rsplit("/", 1)[0]) for manifest in manifests]
+def newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
+    """The finished versions in the folder. Each is checked only when it is reached, so old ones cost little."""
+    for path in files.last_first(spark, folder):
+        if files.find(spark, path, _MANIFEST):
+            yield Version(spark, path)
 
 
-def is_published(spark: SparkSession, folder: str, number: int) -> bool:
-    """Whether the folder has a finished version of that number."""
-    return bool(files.find(spark, folder, f"{number:08d}-*/{_MANIFEST}"))
+def numbered(spark: SparkSession, folder: str, number: int) -> Version | None:
+    """The folder's finished version of that number, if it has one."""
+    manifests = files.find(spark, folder, f"{number:08d}-*/{_MANIFEST}")
+    return Version(spark, manifests[-1].path.rsplit("/", 1)[0]) if manifests else None
+
+
+def is_published(spark: SparkSession, folder: str, number: int | None = None) -> bool:
+    """Whether the folder has a finished version of that number or, by default, of any."""
+    return any(newest_first(spark, folder)) if number is None else numbered(spark, folder, number) is not None
 
 
 def latest(spark: SparkSession, folder: str) -> Version:
     """The newest finished version in the folder."""
-    versions = published(spark, folder)
-    if not versions:
+    version = next(newest_first(spark, folder), None)
+    if version is None:
         raise FileNotFoundError(f"Nothing has been published in {folder}")
-    return versions[-1]
+    return version
+
+
+def next_number(spark: SparkSession, folder: str) -> int:
+    """The number after that of the newest finished version, or 1 if there is none."""
+    return next((version.number + 1 for version in newest_first(spark, folder)), 1)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manchete.functions.periods import HOUR, period_start, shifted
+from manchete.functions.periods import HOUR, period_start
 from manchete.operators.ranking import top_k
 from manchete.operators.relational import count_by, lookup
 from manchete.reading.matrices import CELL, click_totals, mean_clicks
@@ -60,9 +60,9 @@ class TrendingArticles(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         steps = count_by(batch, [period_start(F.col("read_at"), self.STEP).alias("step"), "page"], "reads")
-        starts = F.array(*[shifted(F.col("step"), -back * self.STEP) for back in range(self.PERIOD // self.STEP)])
-        periods = steps.withColumn("period_start", F.explode(starts)).groupBy("period_start", "page")
-        self.counts.add(periods.agg(F.sum("reads").alias("read_count")), version)
+        period = F.window("step", f"{self.PERIOD // HOUR} hours", f"{self.STEP // HOUR} hours")
+        periods = steps.groupBy(period, "page").agg(F.sum("reads").alias("read_count"))
+        self.counts.add(periods.withColumn("period_start", F.col("window.start")), version)
 
     def result(self) -> DataFrame:
         best = top_k(self.counts.read(), ["period_start"], [F.desc("read_count"), "page"], self.PLACES)

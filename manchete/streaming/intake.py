@@ -19,7 +19,7 @@ class InteractionIntake(StreamJob):
         super().__init__(spark, folder)
         self._validation = validation
         self._labels = interactions.article_labels(categorized)
-        self.interactions = AppendTable(spark, f"{folder}/interactions", schemas.ddl(interactions.SCHEMA))
+        self.interactions = AppendTable(spark, f"{folder}/interactions", schemas.ddl(schemas.INTERACTIONS))
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", schemas.ddl(schemas.READER_HISTORIES))
 
     def apply(self, batch: DataFrame, version: int) -> None:

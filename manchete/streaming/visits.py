@@ -1,6 +1,8 @@
 """Following single readers through time. A late read reopens just the results that it can change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.functions.periods import period_number, shifted
@@ -15,6 +17,12 @@ from manchete.streaming.job import StreamJob
 _READ = ["user_id", "page", "read_at"]
 
 
+def _reach(batch: DataFrame, instant: Column, margin: timedelta) -> Column:
+    """The earliest instant that the batch can affect. As a constant, it reaches the scans of stored rows."""
+    earliest = batch.agg(F.unix_micros(shifted(F.min(instant), -margin))).first()[0]
+    return F.timestamp_micros(F.lit(earliest).cast("long"))
+
+
 class ReadingSessions(StreamJob):
     """Each reader's sessions, open ones included.
 
@@ -30,8 +38,10 @@ class ReadingSessions(StreamJob):
         return self.first_deliveries(events.dropna(subset=_READ), *_READ)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        horizon = batch.groupBy("user_id").agg(shifted(F.min("read_at"), -sessions.SESSION_GAP).alias("horizon"))
-        reopened = self.sessions.read(before=version).join(horizon, "user_id").where("last.read_at >= horizon")
+        ended_at, gap = F.col("last.read_at"), sessions.SESSION_GAP
+        recent = self.sessions.read(before=version).where(ended_at >= _reach(batch, F.col("read_at"), gap))
+        horizon = batch.groupBy("user_id").agg(shifted(F.min("read_at"), -gap).alias("horizon"))
+        reopened = recent.join(horizon, "user_id").where(ended_at >= F.col("horizon"))
         pieces = union_all([sessions.spans(batch), reopened.withColumn("stored_as", F.col("started_at"))])
         joined = sessions.join_spans(pieces, F.collect_set("stored_as").alias("stored_as"))
         # A joined session is stored under its start, and the other starts that its pieces had are deleted.
@@ -65,14 +75,12 @@ class RequestFollowUps(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         at = F.coalesce("requested_at", "read_at")
-        _, _, earliest = concurrently(
+        _, _, since = concurrently(
             self.spark,
             lambda: self.requests.add(batch.dropna(subset=["request_id"]), version),
             lambda: self.reads.add(batch.dropna(subset=["event_id"]), version),
-            lambda: batch.agg(F.unix_micros(shifted(F.min(at), -FOLLOW_UP))).first()[0],
+            lambda: _reach(batch, at, FOLLOW_UP),
         )
-        # A constant bound reaches the scans, which then skip the files of earlier batches.
-        since = F.timestamp_micros(F.lit(earliest).cast("long"))
         requests = self.requests.read().where(F.col("requested_at") >= since)
         reads = self.reads.read().where(F.col("read_at") >= since)
 

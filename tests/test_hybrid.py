@@ -38,8 +38,8 @@ def test_every_request_gets_the_best_pages_under_the_blend(spark, portal, model,
 
     def score(reader, seed, page) -> float:
         signals = {
-            "engagement": sum(a * b for a, b in zip(tastes.get(reader, []), page.page_taste)),
-            "content": sum(a * b for a, b in zip(topics.get(seed, []), page.page_topic)),
+            "engagement": sum(a * b for a, b in zip(tastes.get(reader, []), page.page_taste or [])),
+            "content": sum(a * b for a, b in zip(topics.get(seed, []), page.page_topic or [])),
             "popularity": page.popularity,
             "freshness": page.freshness,
         }

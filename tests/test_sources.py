@@ -15,6 +15,7 @@ from manchete.sources.csv_shards import HeaderError
 from manchete.sources.incremental import AppendTable, KeyedTable, TotalsTable
 from manchete.sources.scratch import RollingStage, scratch_scope, stage
 from manchete.sources.tables import read_table, spread
+from tests import made_up
 from tests.support import tuples
 
 # Made-up field values that CSV readers are known to mangle.
@@ -51,12 +52,26 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts, line_ending):
     assert tuples(read) == [(number, text or None, text or None) for number, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_history_lists_stay_packed_however_long(spark, tmp_path, multi_line):
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_break", ["", "\n", "\r", "\r\n"])
+def test_a_large_shard_is_split_unless_a_field_has_a_line_break(spark, tmp_path, monkeypatch, line_ending, line_break):
+    monkeypatch.setattr(csv_shards, "LARGE_SHARD_BYTES", 4096)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    texts = [text for text in AWKWARD if not {"\r", "\n"} & set(text)] * 200 + [f'a "b"{line_break}c', "last"]
+    write_csv(tmp_path / "a.csv", ["text", "id"], zip(texts, range(len(texts))), line_ending, "utf-8-sig")
+    read = csv_shards.read_shards(session, str(tmp_path), "*.csv", {"id": "int", "text": "string"})
+    assert tuples(read) == list(enumerate(texts))
+    assert (read.rdd.getNumPartitions() > 1) == (not line_break)
+
+
+@pytest.mark.parametrize("large_shard_bytes", [0, csv_shards.LARGE_SHARD_BYTES])
+def test_history_lists_stay_packed_however_long(spark, tmp_path, monkeypatch, large_shard_bytes):
+    monkeypatch.setattr(csv_shards, "LARGE_SHARD_BYTES", large_shard_bytes)
     header = [schemas.CSV_HEADERS.get(name, name) for name in schemas.READER_HISTORIES]
     long_list = ", ".join(["1710000000000"] * 200_000)
     write_csv(tmp_path / "treino1.csv", header, [["007", "Logged", 2, "a, b", long_list, "3", "NaN", " 1", "", "x"]])
-    assert tuples(csv_shards.read_history_shards(spark, str(tmp_path), multi_line)) == [
+    assert tuples(csv_shards.read_history_shards(spark, str(tmp_path))) == [
         ("007", "Logged", 2, "a, b", long_list, "3", "NaN", " 1", None, "x")
     ]
 
@@ -84,6 +99,15 @@ def test_validation_readers_are_found_by_header_name(spark, tmp_path):
         ingest.load_validation_readers(spark, str(tmp_path))
 
 
+def test_rules_are_loaded_from_files_of_their_names(spark, tmp_path):
+    for name, rules in made_up.RULES.items():
+        write_csv(tmp_path / f"{name}.csv", schemas.TABLES[name], rules)
+    counts = ingest.ingest_rules(spark, str(tmp_path), str(tmp_path / "staged"))
+    assert dict(counts.collect()) == {name: len(rules) for name, rules in made_up.RULES.items()}
+    for name, rules in made_up.RULES.items():
+        assert tuples(read_table(spark, str(tmp_path / "staged"), name)) == sorted(rules)
+
+
 def test_unlike_shards_are_aligned_by_name(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["body", "page"], [["text", "p1"]])
     write_csv(tmp_path / "b.csv", ["page", "update_id", "title"], [["p2", 2**40, ""]])

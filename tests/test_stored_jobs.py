@@ -13,6 +13,7 @@ from manchete.models import content, engagement
 from manchete.models.served import ModelFolders
 from manchete.plans import catalogue, ingest, reading, recommending, refresh, training
 from manchete.plans.portal import Portal
+from manchete.reading import interactions
 from manchete.reading.histories import unpack
 from manchete.reading.stored_histories import StoredHistories
 from manchete.session import concurrently
@@ -82,7 +83,7 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, export
     assert_same_rows(stored["article_lists"], article_lists, 1e-7)
 
     refresh.full_refresh(spark, csv_dir, loaded_dir, out_dir, stop_after="catalogue")
-    assert [version.number for version in versions.published(spark, f"{out_dir}/catalogue")] == [1, 2]
+    assert [version.number for version in versions.newest_first(spark, f"{out_dir}/catalogue")] == [2, 1]
 
 
 def test_sampled_models_stay_usable_when_the_next_training_fails(spark, sample_dir, tmp_path, monkeypatch):
@@ -114,6 +115,15 @@ def test_interactions_are_stored_by_type_beside_the_quarantine(spark, messy_dir,
     assert read_table(spark, str(tmp_path), "ragged_histories").count() == ragged > 0
 
 
+def test_interactions_stored_in_the_data_folder_are_not_built_again(spark, messy_dir, tmp_path, monkeypatch):
+    data_dir = made_up.write_tables(tmp_path, made_up.messy_portal())
+    for _ in range(2):
+        reading.prepare_interactions(spark, data_dir, data_dir)
+    monkeypatch.setattr(interactions, "prepare", fail)
+    for job in (reading.click_matrix, reading.candidate_pool):
+        assert_same_rows(job(spark, data_dir), expected(messy_dir, job.__name__))
+
+
 def test_training_samples_are_drawn_from_the_interactions_by_quota(spark, sample_dir):
     drawn = reading.stage_training_samples(spark, sample_dir).toArrow().to_pylist()
     population = expected(sample_dir, "prepare_interactions").to_pylist()

@@ -63,12 +63,12 @@ def folders(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, folders):
-    on_batch, crashed = StreamJob._on_batch, set()
+    on_batch, to_crash = StreamJob._on_batch, {folder / "work" for folder in folders.values()}
 
     def crash_once(job, batch, batch_id):
         on_batch(job, batch, batch_id)
-        if batch_id == 1 and job.folder not in crashed:
-            crashed.add(job.folder)
+        if batch_id == 1 and Path(job.folder).parent in to_crash:
+            to_crash.remove(Path(job.folder).parent)
             raise RuntimeError("power cut")
 
     with pytest.MonkeyPatch.context() as patch:
@@ -134,3 +134,15 @@ def test_a_horizon_forgets_old_ids_and_ignores_events_that_old(spark, tmp_path):
         job.catch_up(stream_table(spark, str(tmp_path), "read_events"))
     assert tuples(job.result().select("event_id")) == [(1,), (2,), (4,)]
     assert any((tmp_path / "work" / "checkpoint" / "state").rglob("*.changelog"))
+
+
+def test_weights_keep_their_time_scale_when_the_histories_change(spark, messy_dir, tmp_path):
+    tables = made_up.messy_portal()
+    data_dir, work_dir = made_up.write_tables(tmp_path / "data", tables, skip=["read_events"]), str(tmp_path / "work")
+    arrivals = Path(data_dir, "read_events.parquet")
+    arrivals.mkdir()
+    assert live.stream_weighted_reads(spark, data_dir, work_dir).isEmpty()
+    made_up.write_tables(tmp_path / "data", made_up.RULES, skip=["read_events"])
+    pq.write_table(made_up.arrow_table("read_events", tables["read_events"]), arrivals / "0.parquet")
+    weighted = live.stream_weighted_reads(spark, data_dir, work_dir)
+    assert_same_rows(weighted, expected(messy_dir, "stream_weighted_reads"))

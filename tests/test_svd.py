@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from manchete.operators import blocks
+from manchete.operators import blocks, svd_basis
 from manchete.operators.svd import NotConverged, truncated_svd
 from tests.support import as_matrix
 
@@ -83,6 +83,26 @@ def test_arithmetic_noise_does_not_choose_among_equal_values(spark):
     np.testing.assert_allclose(decompose(spark, matrix, 8)[1], decompose(spark, noisy, 8, 5)[1], atol=1e-7)
 
 
+def test_losing_the_cached_matrix_between_passes_changes_nothing(spark, monkeypatch):
+    matrix = sparse(200, 300)
+    undisturbed = decompose(spark, matrix, 4)
+    one_pass = svd_basis.BroadcastBasis.append_image
+
+    def after_a_loss(basis, first):
+        spark.catalog.clearCache()
+        one_pass(basis, first)
+
+    monkeypatch.setattr(svd_basis.BroadcastBasis, "append_image", after_a_loss)
+    np.testing.assert_allclose(decompose(spark, matrix, 4)[1], undisturbed[1], atol=1e-9)
+
+
+def test_partial_sums_too_large_to_collect_are_added_up_on_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(svd_basis, "_MOST_CELLS_PER_PART", 40)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 64 << 10)
+    matrix = sparse(200, 300)
+    assert_decomposes(matrix, *decompose(spark, matrix, 4), 4, 0.01)
+
+
 def test_a_basis_too_large_to_broadcast_gives_the_same_model(spark, monkeypatch):
     matrix = sparse(200, 300)
     matrix[0], matrix[:, 0] = 0.3, 0.4
