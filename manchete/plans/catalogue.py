@@ -18,18 +18,30 @@ from manchete.sources.tables import spread
 
 
 def categorize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every article row its section, from the URL, and its editorial group."""
+    """Place each article row in a section and an editorial group.
+
+    The `section` is the URL's first path segment, with spelled-out states abbreviated, or null. The
+    `section_group` follows from the basic taxonomy, and is `Outro` where no rule applies.
+    """
     return Portal(spark, data_dir).categorized.select("page", "url", "section", "section_group")
 
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five most telling words of every body, by TF-IDF over the whole catalogue."""
+    """Sum up each article row by five keywords.
+
+    `keywords` are the body's terms of highest TF-IDF over the whole catalogue, best first and without stop
+    words. A short or missing body gives a shorter or an empty list.
+    """
     portal = Portal(spark, data_dir)
     return portal.with_keywords(portal.articles).select("page", "keywords")
 
 
 def stage_slim_catalogue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store a text-free catalogue for exploration, grouped by the extended taxonomy."""
+    """Store the catalogue without its texts, as a light table to explore.
+
+    `slim_catalogue` has each article row's `page`, UTC `issued_date`, `section`, `keywords` and its
+    `section_group` in the extended taxonomy.
+    """
     portal = Portal(spark, data_dir, work_dir)
     enriched = portal.with_keywords(portal.rules.categorize(portal.articles, EXTENDED))
     issued_date = utc_date(to_instant(enriched.issued)).alias("issued_date")
@@ -37,37 +49,60 @@ def stage_slim_catalogue(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def content_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compose the short text by which the content model knows each article row."""
+    """Write out what the content model reads of each article row that has a section.
+
+    `content` repeats section and group after every keyword, so that they weigh as much as all keywords
+    together.
+    """
     portal = Portal(spark, data_dir)
     return keywords.content_texts(portal.with_keywords(portal.categorized))
 
 
 def vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every term of the catalogue with its document frequency, occurrences and IDF."""
+    """Count every term of the catalogue, however rare.
+
+    One row per `term`: the rows that hold it (`df`), all its `occurrences` and its smoothed `idf`.
+    """
     portal = Portal(spark, data_dir)
     return keywords.describe_vocabulary(portal.articles, portal.stop_words)
 
 
 def body_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce the sparse matrix of term counts and unit-length TF-IDF weights of all bodies."""
+    """Turn all bodies into a sparse matrix, for text models outside this library.
+
+    One row per article row and `term`, with its `term_count` and `tfidf`, scaled so that each body has length
+    1. `copy_no` tells the rows of a repeated `page` apart.
+    """
     portal = Portal(spark, data_dir)
     return keywords.body_vectors(portal.articles, portal.vocabulary, portal.stop_words)
 
 
 def first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Preview the catalogue by its first rows in a stable order."""
+    """Peek at the catalogue.
+
+    The rows are the first by page, URL, time of issue and title, so they do not depend on how the table is
+    stored.
+    """
     shown = ["page", "url", "issued", "title"]
     return leading_rows(Portal(spark, data_dir).articles, ascending(*shown), count).select("rank", *shown)
 
 
 def audit_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages that cannot be classified, dated, given five keywords or served, by problem."""
+    """Find the pages that need an editor's attention.
+
+    One row per `page` and `problem`, with the `row_count` affected. The problems are `repeated_page`,
+    `conflicting_page`, `no_section`, `bad_issued`, `few_terms` and `missing_detail`.
+    """
     portal = Portal(spark, data_dir)
     return catalogue_problems(spread(portal.articles), portal.stop_words)
 
 
 def upsert_catalogue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge new and revised articles into the stored catalogue, so that each page has its latest version."""
+    """Apply the article updates to a stored catalogue that has one version per page.
+
+    The latest `modified` wins, then an update over the export, then the highest `update_id`. `action` says
+    whether the page was `kept`, `updated` or `inserted`. A second run changes nothing.
+    """
     portal = Portal(spark, data_dir, work_dir)
     catalogue = StoredCatalogue(spark, portal.folder("current_catalogue"))
     catalogue.start_from_export(portal.articles)
@@ -82,7 +117,11 @@ def _stored_vocabulary(portal: Portal) -> vocabulary.StoredVocabulary:
 
 
 def keywords_for_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Give new and revised articles their keywords from the export's stored vocabulary, without refitting."""
+    """Give fresh articles their keywords at once, from the stored vocabulary of the export.
+
+    One row per page that an update inserts or replaces. `new_terms` counts the terms that the vocabulary lacks,
+    which shows when it is due for `refresh_vocabulary`.
+    """
     portal = Portal(spark, data_dir, work_dir)
     frozen = _stored_vocabulary(portal).as_exported()
     winners = stage(winning_updates(export_stamps(portal.articles), portal.updates), "winners")
@@ -92,7 +131,10 @@ def keywords_for_updates(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def refresh_vocabulary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Bring the stored vocabulary up to date with the merged catalogue, reading only the changed bodies."""
+    """Let the stored vocabulary catch up with the updates, reading only the bodies that changed.
+
+    One row per `term`, with `df_before`, `df_after` and, unless it has vanished, `idf_after`.
+    """
     portal = Portal(spark, data_dir, work_dir)
     stored = _stored_vocabulary(portal)
     stored.follow(portal.articles, portal.updates)
@@ -100,18 +142,30 @@ def refresh_vocabulary(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group pages into running stories by chains of shared keywords, so that a feed need not repeat one."""
+    """Find running stories, so that a feed need not show the same one twice.
+
+    Pages that share three keywords belong together, as do chains of such pages. Each `page` gets its `story`,
+    named by the smallest page in it, and the `story_size`.
+    """
     return stories.story_clusters(top_keywords(spark, data_dir))
 
 
 def approx_similar_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find up to five related pages for every page of the catalogue, by the TF-IDF of the full text."""
+    """Relate articles by their full text, including those that no model knows.
+
+    For each page as `seed`, up to five others whose cosine `score` is at least 0.3. The scores are exact, but a
+    few percent of the related pages may be missed.
+    """
     portal = Portal(spark, data_dir)
     return related_by_body(portal.articles, portal.vocabulary, portal.stop_words)
 
 
 def predict_section_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the editorial groups from article text and propose one for every page in the catch-all group."""
+    """Suggest an editorial group for each page that the rules leave in `Outro`.
+
+    A classifier learns from the bodies of the grouped pages and gives a `predicted_group` with its
+    `confidence`.
+    """
     portal = Portal(spark, data_dir)
     pages = portal.rules.categorize(representatives(portal.articles)).drop("url", "title")
     return propose_groups(stage(pages, "pages"), portal.stop_words)

@@ -29,17 +29,27 @@ def _per_width(table: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> D
 
 
 def standardize_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every component of the vectors into z-scores."""
+    """Put all components of the vectors on one scale.
+
+    One row per `vec_id` and `component`, with its `z` by the population deviation. A constant component gives
+    0.
+    """
     return z_scores(_usable(spark, data_dir))
 
 
 def pairwise_similarity(spark: SparkSession, data_dir: str, threshold: float = SIMILAR) -> DataFrame:
-    """Find all pairs of vectors whose dot product reaches the threshold."""
+    """Find every pair of vectors whose dot product reaches the threshold.
+
+    Each pair comes once, with `left_id` below `right_id`.
+    """
     return _per_width(_usable(spark, data_dir), lambda alike: pairs_above(alike, "vec_id", threshold))
 
 
 def factor_neighbours(spark: SparkSession, data_dir: str, depth: int = 5) -> DataFrame:
-    """Find, exactly, the other vectors with the highest dot product for every vector."""
+    """List each vector's nearest others by dot product, exactly.
+
+    One row per `seed_id` and `rank`, with the neighbour's `vec_id` and `score`.
+    """
 
     def neighbours(alike: DataFrame) -> DataFrame:
         return best_matches(alike.withColumnRenamed("vec_id", "seed_id"), alike, "vec_id", depth, skip="seed_id")
@@ -48,7 +58,10 @@ def factor_neighbours(spark: SparkSession, data_dir: str, depth: int = 5) -> Dat
 
 
 def lookup_neighbours(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the table of similar pairs, then read every vector's ordered neighbours from it."""
+    """Store the result of `pairwise_similarity` as `similar_pairs`, and answer from that table alone.
+
+    Each `seed_id` gets its `partner_count` and its five best `neighbours`, which are null if it has none.
+    """
     portal = Portal(spark, data_dir, work_dir)
     pairs = portal.write("similar_pairs", pairwise_similarity(spark, data_dir))
     return partner_lists(portal.table("embeddings").select(F.col("vec_id").alias("seed_id")), pairs, 5)

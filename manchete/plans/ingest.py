@@ -15,12 +15,20 @@ _RULE_TABLES = ("section_aliases", "section_groups", "stop_words")
 
 
 def ingest_article_shards(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
-    """Load all article shards into the table `articles`."""
+    """Gather the CSV shards of the catalogue into the table `articles`.
+
+    Every `itens*.csv` is read by its own header, and bodies keep their quotes and line breaks. Only empty text
+    changes: it becomes null. An earlier table is replaced.
+    """
     return write_table(csv_shards.read_article_shards(spark, csv_dir), out_dir, "articles")
 
 
 def ingest_history_shards(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
-    """Load all shards of packed histories into the table `reader_histories`."""
+    """Gather the CSV shards of reading histories into the table `reader_histories`.
+
+    Every `treino*.csv` is read by its own header. The lists stay packed and are not checked here. An earlier
+    table is replaced.
+    """
     return write_table(csv_shards.read_history_shards(spark, csv_dir), out_dir, "reader_histories")
 
 
@@ -39,20 +47,28 @@ def ingest_rules(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
 
 
 def load_validation_readers(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """List the readers of the validation file, whom the models are trained for."""
+    """Name the readers whom the models are trained for, straight from `validacao.csv`.
+
+    One row per `user_id` and known `user_type`, with the number of its `listings`. A file without those two
+    columns is refused.
+    """
     return listed_readers(csv_shards.read_validation_file(spark, csv_dir))
 
 
 def merge_unlike_shards(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
-    """Load exports and updates whose columns differ in order and number into the table `article_versions`."""
+    """Gather exports and updates of differing layouts into the table `article_versions`.
+
+    Every CSV file of the folder is aligned by its header, and a column that a file lacks is null.
+    """
     merged = csv_shards.read_unlike_shards(spark, csv_dir, {"update_id": "bigint", **schemas.ARTICLES})
     return write_table(merged, out_dir, "article_versions")
 
 
 def prepare_data(spark: SparkSession, articles_dir: str, histories_dir: str, rules_dir: str, out_dir: str) -> DataFrame:
-    """Stage the merged articles, the merged histories and the enriched catalogue, and return the last.
+    """Stage a CSV export as the tables `articles`, `reader_histories` and `enriched_articles`.
 
-    `rules_dir` holds the tables `section_aliases`, `section_groups` and `stop_words`.
+    The last is returned: every article row with its `section`, `section_group` and `keywords`. `rules_dir`
+    holds the tables `section_aliases`, `section_groups` and `stop_words`. A rerun replaces all three outputs.
     """
     newsroom = Portal(spark, rules_dir, out_dir)
 

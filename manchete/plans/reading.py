@@ -20,14 +20,24 @@ _SAMPLE_TABLES = {LOGGED: "sample_logged", ANONYMOUS: "sample_anonymous"}
 
 
 def unpack_histories(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Unpack every history into one typed row per read, and quarantine the rows with unequal lists."""
+    """Turn packed histories into one typed row per read.
+
+    `pos` is the read's place in its lists, and a piece that does not parse is null. Rows whose lists differ in
+    length cannot be matched up; they are stored as `ragged_histories` instead.
+    """
     portal = Portal(spark, data_dir, work_dir)
     portal.write(_QUARANTINE, histories.ragged_rows(portal.table("reader_histories")))
     return histories.unpack(portal.histories)
 
 
 def prepare_interactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the training table, partitioned by reader type, and log how many rows each step leaves."""
+    """Store the training table, `interactions`, partitioned by reader type.
+
+    It holds the reads of the validation readers, each with its article's `issued`, `section` and
+    `section_group`. Unknown articles, and sections that a reader type read just once, are left out. Ragged
+    histories are stored apart, and the rows left by each step are logged. If `work_dir` is the data folder
+    itself, later jobs start from this table.
+    """
     portal = Portal(spark, data_dir, work_dir)
     packed = portal.table("reader_histories")
     unpacked = F.sum(F.when(~histories.is_ragged(), list_length(F.col("history"))))
@@ -43,30 +53,48 @@ def prepare_interactions(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def stage_training_samples(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store an exact 2% sample of each reader type's interactions, stratified by section."""
+    """Store a 2% sample of each reader type's interactions that keeps the mix of sections.
+
+    The sizes are exact, and every run draws the same rows. The tables are `sample_logged` and
+    `sample_anonymous`.
+    """
     portal = Portal(spark, data_dir, work_dir)
     sample = interactions.sample(portal.interactions)
     return union_all(portal.write(name, sample.where(has_type(kind))) for kind, name in _SAMPLE_TABLES.items())
 
 
 def weighted_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each logged-in read how its time and scroll depth make up its engagement weight."""
+    """Show how each logged-in read comes by its engagement weight.
+
+    `weight` is the mean of `normalized_time`, a fraction of the longest time, and `normalized_scroll`.
+    """
     logged = Portal(spark, data_dir).logged_engagement
     return matrices.explain_weights(logged, matrices.longest_time(logged))
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the sparse reader-by-article matrix of engagement, from time on page and scroll depth."""
+    """Build the input of the engagement model: who engaged how much with what.
+
+    One row per logged-in reader and page read, with the `read_count` and the mean `weight` of those reads.
+    """
     return Portal(spark, data_dir).matrix
 
 
 def click_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the sparse reader-by-article matrix of mean clicks for logged-in readers."""
+    """Build the input of the click model: who clicked how often on what.
+
+    One row per logged-in reader and page, with the `read_count` and `mean_clicks` of the reads whose clicks are
+    known.
+    """
     return matrices.click_matrix(Portal(spark, data_dir).logged_clicks)
 
 
 def candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the anonymous reads of the last 30 days' articles, and the 100 most clicked reads."""
+    """Pick the anonymous reads whose articles are worth recommending.
+
+    These are the reads of articles issued within 30 days of the newest one, and the 100 single reads with the
+    most clicks.
+    """
     return Portal(spark, data_dir).pool
 
 
@@ -86,13 +114,20 @@ def reader_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_supported_articles(spark: SparkSession, data_dir: str, at_least: int = 5) -> DataFrame:
-    """Keep the logged-in interactions of the articles that have enough of them to learn from."""
+    """Thin out the logged-in interactions to articles that were read often enough to learn from.
+
+    Each remaining read comes with its page's `support`: the number of its reads.
+    """
     views = Portal(spark, data_dir).interactions_of(LOGGED, details=())
     return with_support(views.select("user_id", "pos", "page"), ["page"], at_least)
 
 
 def merge_reads_into_histories(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the live reads into the stored packed histories, so that the next training run sees them."""
+    """Fold the live reads into stored packed histories, for the next training run.
+
+    One row per reader and type, in order of time and with each read once. Ragged rows and unusable reads are
+    stored apart. A second run changes nothing.
+    """
     portal = Portal(spark, data_dir, work_dir)
     stored = StoredHistories(spark, portal.folder("current_histories"))
     stored.start_from_export(portal.histories)

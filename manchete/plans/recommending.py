@@ -18,7 +18,11 @@ from manchete.sources.scratch import stage
 
 
 def recommend_for_readers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Compute the five best articles for every logged-in reader from the stored engagement model."""
+    """List five articles for every logged-in reader, from the stored engagement model.
+
+    The `score` is the dot product of the reader's standardized factors with the page's. Pages that the reader
+    has read stay eligible; `recommend_unread` leaves them out.
+    """
     return Portal(spark, data_dir, work_dir).engagement_model().recommend()
 
 
@@ -28,30 +32,45 @@ def recommend_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reader_recommendations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Retrieve nearly the best five articles per logged-in reader, from a small part of the catalogue."""
+    """List nearly what `recommend_for_readers` lists, searching only a small part of the catalogue.
+
+    The scores are exact, but a few percent of the lists miss a better page.
+    """
     return Portal(spark, data_dir, work_dir).engagement_model().recommend_approximately()
 
 
 def recommend_unread(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Recommend to every logged-in reader the five best articles that they have not read, exported or live."""
+    """List for every logged-in reader the five best articles that are new to them.
+
+    The scores are those of `recommend_for_readers`. Any read counts, exported or live.
+    """
     portal = Portal(spark, data_dir, work_dir)
     return portal.engagement_model().recommend_unread(union_all([pages_read(portal.histories), portal.events]))
 
 
 def recommend_from_pool(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Recommend only recent or much-clicked articles to every logged-in reader, by the click model."""
+    """List five fresh or much-clicked articles for every logged-in reader, by a newly trained click model.
+
+    The candidates follow the rule of `candidate_pool`, applied to logged-in reads and with the 10 most clicked.
+    """
     portal = Portal(spark, data_dir, work_dir)
     model = clicks.ClickModel.train(portal.logged, portal.folder("click_model"))
     return model.recommend(candidate_pool(portal.logged, popular=clicks.POPULAR_READS))
 
 
 def implicit_feedback_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List five articles per logged-in reader by implicit-feedback ALS, a challenger to the served model."""
+    """List five articles per logged-in reader by alternating least squares, to challenge the served model.
+
+    Engagement is taken as confidence that a reader likes a page, and not as a rating to reproduce.
+    """
     return recommend_implicitly(stage(Portal(spark, data_dir).matrix, "matrix"))
 
 
 def similar_articles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Compute the five most related articles for every article of the stored content model."""
+    """List five related articles for every pool page, from the stored content model.
+
+    The `score` is the dot product of the factors of `seed` and `page`. A page is never in its own list.
+    """
     return Portal(spark, data_dir, work_dir).content_model().similar()
 
 
@@ -61,18 +80,29 @@ def similar_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rank pool rows by similarity to each seed, so that a much-read article can fill several places."""
+    """List related articles as `similar_articles` does, but with a place for each of a page's pool reads.
+
+    A much-read page, even the seed itself, can so fill several ranks.
+    """
     return Portal(spark, data_dir, work_dir).content_model().similar_rows()
 
 
 def recommend_from_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Give every anonymous reader one list of related articles for each article that they have read."""
+    """Follow each article that an anonymous reader has read with its related articles.
+
+    One row per reader and page, numbered by `seq` in the order first read. `neighbours` is null unless the page
+    is `in_pool`.
+    """
     portal = Portal(spark, data_dir, work_dir)
     return portal.content_model().lists_for_history(portal.anonymous)
 
 
 def fold_in_articles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Find related pool articles for newly published ones with the stored content model, without retraining."""
+    """Relate newly published articles to the pool before the content model has been retrained.
+
+    For each new page as `seed`, five pool pages. `known_terms` counts the terms that the list rests on; a page
+    with none gets no list.
+    """
     portal = Portal(spark, data_dir, work_dir)
     model = portal.content_model()
     new = winning_updates(export_stamps(portal.articles), portal.updates).where(F.col("action") == INSERTED)
@@ -80,10 +110,17 @@ def fold_in_articles(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def keyword_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each pool article's five nearest by keywords, section and group, without latent factors."""
+    """List each pool page's five nearest by keywords, section and group alone.
+
+    The `score` is the exact cosine of the `content_tfidf` vectors, which makes it a check on the latent model.
+    """
     return nearest_neighbours(training.content_tfidf(spark, data_dir), "page", "term", "tfidf", 5).drop("shared")
 
 
 def co_read_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each article the five whose engagement among logged-in readers is most alike."""
+    """List for each page the five that the same logged-in readers engage with.
+
+    The `score` is the exact cosine of the pages' positive weights, and `shared_readers` says how many readers
+    it rests on.
+    """
     return matrices.co_read_neighbours(Portal(spark, data_dir).matrix)

@@ -15,7 +15,11 @@ _RAW_INPUTS = ("articles", "reader_histories", "validation_readers", "read_event
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the stored type and the number of present values of every column of the raw inputs."""
+    """Check how completely the raw inputs are filled.
+
+    One row per table and column, with its stored `data_type`, the `row_count` and the `present_count` of values
+    that are neither null nor NaN.
+    """
     return union_all(
         profile(spark.read.parquet(table_path(data_dir, name))).select(F.lit(name).alias("table_name"), "*")
         for name in _RAW_INPUTS
@@ -23,100 +27,161 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the readers whose packed histories would break or distort training, by problem."""
+    """Find the readers whose histories are malformed.
+
+    One row per `user_id` and `problem`, with the `row_count` affected. The problems are `repeated_reader`,
+    `ragged`, `odd_type`, `wrong_size`, `bad_time`, `bad_number` and `reread`.
+    """
     return history_problems(Portal(spark, data_dir).histories)
 
 
 def distinct_articles_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the histories exactly: entries, readers, articles and pairs of both, per reader type."""
+    """Size up the histories before any filter.
+
+    Per `user_type`, odd spellings included, the exact number of entries, readers, pages and pairs of both.
+    """
     return reports.reading_volume(pages_read(Portal(spark, data_dir).histories))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many rows survive each stage of preparing the interactions, and the size of the matrix."""
+    """Trace where rows are lost on the way to the training table.
+
+    Per reader type, the `row_count` at each `stage`: `typed`, `listed`, `entries`, `joined`, `cleaned` and
+    `sampled`, and the `readers` and `pages` that remain.
+    """
     portal = Portal(spark, data_dir)
     return interactions.stage_counts(portal.histories, portal.validation, portal.categorized)
 
 
 def section_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the interactions per section and give each section's share, for both reader types."""
+    """Rank the sections by how much each reader type reads them.
+
+    One row per type and `section`, with its `read_count`, `share` and `rank`.
+    """
     return reports.section_shares(Portal(spark, data_dir).page_views)
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the section mix of the logged-in sample, without latest news, with that of the remainder."""
+    """Check that the 2% sample keeps the mix of sections.
+
+    Per `section`, its rows and its share in the logged-in sample and in the rest. The latest-news section is
+    left out first.
+    """
     return reports.split_balance(*interactions.split(interactions.exclude_section(Portal(spark, data_dir).logged)))
 
 
 def unknown_articles_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the articles that people read but the export lacks, whose reads training loses."""
+    """Find the pages whose reads are lost to training because the export lacks them.
+
+    One row per `page`, with its exported and live reads, its readers, and whether it is `in_updates`.
+    """
     portal = Portal(spark, data_dir)
     return reports.unknown_articles(pages_read(portal.histories), portal.events, portal.articles, portal.updates)
 
 
 def taxonomy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per section how the extended taxonomy would regroup articles and reads."""
+    """Preview a switch from the basic to the extended taxonomy.
+
+    Per `section`, its group in each, whether that has `changed`, and the pages and reads concerned.
+    """
     portal = Portal(spark, data_dir)
     return reports.taxonomy_changes(portal.articles, pages_read(portal.histories), portal.rules)
 
 
 def top_engaged_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five articles that each logged-in reader engaged with most, with their editorial group."""
+    """Look at each logged-in reader's five favourite articles.
+
+    They are ranked by the `weight` of `interaction_matrix` and come with their `section_group`.
+    """
     portal = Portal(spark, data_dir)
     return reports.top_engaged(portal.matrix, portal.logged_engagement)
 
 
 def reader_interests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each reader's profile: favourite section and group, and the keywords met most often."""
+    """Describe what each reader cares about.
+
+    One row per reader and type: `top_section` with its share of their reads, `top_group`, and the five
+    `keywords` found in most of their articles.
+    """
     portal = Portal(spark, data_dir)
     reads, keywords = concurrently(spark, lambda: portal.page_views, lambda: portal.with_keywords(portal.articles))
     return reports.reader_interests(reads, keywords)
 
 
 def article_age_at_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how old articles are when they are read, per group, to weigh the pool's 30-day period."""
+    """See how fast articles go stale, to weigh the pool's 30 days.
+
+    Per `section_group` and `age_days` at reading, the `read_count` and the group's `cumulative_share`.
+    """
     return reports.article_ages(Portal(spark, data_dir).interactions_of(details=["read_at"]))
 
 
 def next_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five articles that readers most often open directly after each article."""
+    """See where readers go from each article.
+
+    For each page as `seed`, the five pages most often read right after it, with their `transitions` and
+    `share`.
+    """
     return sequences.next_articles(unpack(Portal(spark, data_dir).histories, details=["read_at"]))
 
 
 def distinct_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the live reads that were delivered or sent more than once, keeping the first."""
+    """Rid the live reads of redeliveries and of resends under a new id.
+
+    Each read is kept under its smallest `event_id`, with the number of its `copies`.
+    """
     return events.distinct_reads(Portal(spark, data_dir).events)
 
 
 def reads_with_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add title, section and group to every live read, leaving out the latest-news section."""
+    """Label the live reads with their article's title, section and group.
+
+    Reads of unknown pages stay, with `matched` false. Reads in the latest-news section are left out.
+    """
     portal = Portal(spark, data_dir)
     return interactions.exclude_section(events.with_articles(portal.events, portal.categorized))
 
 
 def article_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up live reading per article and day: reads, readers, clicks, time and scroll depth."""
+    """Report each article's live reading day by day.
+
+    Per `page` and UTC `read_date`: reads, readers, clicks, the exact median time and the mean scroll depth.
+    """
     return events.daily_engagement(Portal(spark, data_dir).events)
 
 
 def seed_from_last_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each request the caller's latest read known at that moment, as a better fallback seed."""
+    """Find what each caller had read last, as a better seed than the default.
+
+    One row per request. A read counts only if it had both happened and arrived by then, so nothing leaks from
+    the future.
+    """
     portal = Portal(spark, data_dir)
     return sequences.last_known_reads(portal.requests, portal.events)
 
 
 def approx_article_readers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every article's distinct audience over histories and live reads together."""
+    """Estimate each page's audience over histories and live reads, without listing its readers.
+
+    The `reader_estimate` is typically within about 1% of the true count.
+    """
     portal = Portal(spark, data_dir)
     return estimates.audience_sizes(union_all([pages_read(portal.histories), portal.events]))
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of time, scroll and clicks per section, to expose outliers."""
+    """Expose the outliers that distort the engagement weight.
+
+    Per `section` and `measure` of the live reads, the exact `value_count` and estimates of `p50`, `p90` and
+    `p99`.
+    """
     portal = Portal(spark, data_dir)
     return estimates.engagement_quantiles(portal.events, page_sections(portal.categorized))
 
 
 def approx_heavy_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the articles that take at least a thousandth of all history reads, with estimated counts."""
+    """Spot the articles that take a thousandth or more of all exported reads, in one pass.
+
+    None of them is missed. A `read_estimate` falls short by at most a quarter of that share.
+    """
     return estimates.heavy_pages(pages_read(Portal(spark, data_dir).histories))

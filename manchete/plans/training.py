@@ -14,32 +14,50 @@ from manchete.sources.scratch import stage
 def train_engagement_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, sample: bool = False
 ) -> DataFrame:
-    """Train and publish the model for logged-in readers, on all interactions or on the 2% sample."""
+    """Train and publish the model for logged-in readers, on all interactions or on the 2% sample.
+
+    It is the rank-20 decomposition of `interaction_matrix`. Each `page` is returned with its `factors`, as
+    reloaded. Earlier versions stay in place, so a failed run disturbs no feed.
+    """
     return Portal(spark, data_dir, work_dir).train_engagement_model(sample).loadings
 
 
 def train_content_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, sample: bool = False
 ) -> DataFrame:
-    """Train and publish the model for anonymous readers, on all interactions or on the 2% sample."""
+    """Train and publish the model for anonymous readers, on all interactions or on the 2% sample.
+
+    It is the rank-100 decomposition of `content_tfidf`. Each pool `page` is returned with its `copies` and
+    `factors`, as reloaded. Earlier versions stay in place, so a failed run disturbs no feed.
+    """
     return Portal(spark, data_dir, work_dir).train_content_model(sample).pages
 
 
 def train_click_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train and publish the click model, with reader and article factors standardized separately."""
+    """Train and publish the rank-50 decomposition of `click_matrix`.
+
+    One row per `side` (`reader` or `page`) and `id`, with `factors` that are standardized within their side.
+    """
     portal = Portal(spark, data_dir, work_dir)
     return ClickModel.train(portal.logged_clicks, portal.folder("click_model")).factors()
 
 
 def content_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectorize the pool's articles by TF-IDF, each counting as often as the pool holds it."""
+    """Build the input of the content model: the TF-IDF cells of each pool page's `content_text`.
+
+    A page counts once for each of its `copies` in the pool, so much-read articles shape the weights most.
+    """
     documents = Portal(spark, data_dir).pool_documents()
     cells = content.content_vectors(documents, content.fit_pool_vocabulary(documents))
     return cells.select("page", "term", "copies", "term_count", "tfidf")
 
 
 def engagement_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the leading singular values of the engagement matrix, to see how many are worth keeping."""
+    """See how many components the engagement matrix deserves.
+
+    One row per leading `component`, with its `singular_value` and the `energy_share` explained up to it. The
+    job fails rather than report values that have not converged.
+    """
     return engagement.spectrum(stage(Portal(spark, data_dir).matrix, "matrix"))
 
 
@@ -49,32 +67,50 @@ def reader_factors(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def fold_in_readers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Place readers in the stored engagement model's space from their live reads, without retraining."""
+    """Give logged-in readers, new ones included, factors from their live reads alone.
+
+    The stored engagement model and its scales are applied, not refitted. `known_pages` counts the pages that
+    the `factors` rest on.
+    """
     portal = Portal(spark, data_dir, work_dir)
     return portal.engagement_model().fold_in(portal.events)
 
 
 def reader_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Group the logged-in readers into eight taste segments by their latent factors."""
+    """Divide the logged-in audience into eight segments of similar taste.
+
+    Each `user_id` gets its `segment`, numbered from the largest down, and its `distance` from that segment's
+    mean.
+    """
     model = Portal(spark, data_dir, work_dir).engagement_model()
     return segment_readers(model.readers, model.rank)
 
 
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much held-out reading concerns readers and articles that the models know at all."""
+    """See how much of the later reading the models could possibly predict.
+
+    Per reader type, the held-out pairs of reader and page, and how many of them have a reader, a page, or both
+    that the model knows.
+    """
     portal = Portal(spark, data_dir)
     return evaluation.coverage(held_out_reads(portal.validation), portal.interactions)
 
 
 def evaluate_popular_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score a plain most-read list against the held-out reads, as the bar that the models must beat."""
+    """Set the bar for the models: how well does one list of the five most read articles do?
+
+    Per reader type, the `reader_count`, `hit_rate`, `recall` and `mrr` on the held-out reads.
+    """
     portal = Portal(spark, data_dir)
     evaluated = evaluation.evaluated_reads(held_out_reads(portal.validation), portal.page_views)
     return evaluation.measure(evaluated, evaluation.popular_lists(portal.page_views))
 
 
 def evaluate_recommenders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Score both served models against the held-out reads of the validation readers."""
+    """Measure both served models as `evaluate_popular_baseline` measures the most-read list.
+
+    A logged-in reader gets their own list, and an anonymous one that of the last pool page they read.
+    """
     portal = Portal(spark, data_dir, work_dir)
     models, views = concurrently(spark, portal.served_models, lambda: portal.page_views)
     return evaluation.measure_served(held_out_reads(portal.validation), views, *models)
@@ -96,6 +132,9 @@ def evaluate_sampled_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_engagement_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the engagement model's rank and its balance of time against scroll by held-out hit rate."""
+    """Try three ranks and three balances of time against scroll for the engagement model.
+
+    One row per `k` and `time_percent`, with its held-out `hit_rate`. One of them is marked `best`.
+    """
     portal = Portal(spark, data_dir)
     return evaluation.tune_engagement(portal.logged_engagement, held_out_reads(portal.validation))
