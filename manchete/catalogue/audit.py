@@ -1,5 +1,7 @@
 """Articles that cannot be classified, dated, given their keywords or served."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,9 @@ from manchete.functions.text import fingerprint, terms, url_section
 from manchete.operators.relational import count_flags
 
 
-def catalogue_problems(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
+def catalogue_problems(articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """One row per `page` and `problem`, with the `row_count` of the page's rows that have it."""
-    # The stop list is a fixed hundred or so words, so it can be compared with each body inside the row.
-    stop_list = stop_words.agg(F.collect_list("word")).scalar()
+    stop_list = F.lit(list(stop_words)).cast("array<string>")
     distinct_terms = F.size(F.array_except(terms(F.coalesce("body", F.lit(""))), stop_list))
     row_problems = {
         "no_section": url_section(F.col("url")).isNull(),

@@ -7,6 +7,7 @@ enough. Widened to all terms, it is exact.
 """
 
 import logging
+from collections.abc import Collection
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -67,7 +68,7 @@ def _similar_bodies(bodies: DataFrame, k: int, threshold: float) -> DataFrame:
 
 
 def related_by_body(
-    articles: DataFrame, vocabulary: Vocabulary, stop_words: DataFrame, k: int = 5, threshold: float = 0.3
+    articles: DataFrame, vocabulary: Vocabulary, stop_words: Collection[str], k: int = 5, threshold: float = 0.3
 ) -> DataFrame:
     """For each page as `seed`, up to `k` other pages whose `score` reaches the threshold, by `rank`.
 

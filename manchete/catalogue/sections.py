@@ -5,25 +5,16 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manchete.functions.text import url_section
+from manchete.sources.tables import collect_rules
 
 BASIC = "basic"
 EXTENDED = "extended"
 UNGROUPED = "Outro"
 
-# Rules are written by hand and do not grow with the data. They become constants in the plan.
-MOST_RULES = 10_000
-
-
-def _all_rules(table: DataFrame) -> list[Row]:
-    rules = table.take(MOST_RULES + 1)
-    if len(rules) > MOST_RULES:
-        raise ValueError(f"A table of section rules may have at most {MOST_RULES} rows")
-    return rules
-
 
 def _translate(key: Column, mapping: Mapping[str, str], otherwise: Column) -> Column:
     constant = F.from_json(F.lit(json.dumps(mapping)), "map<string,string>")
@@ -41,9 +32,9 @@ class SectionRules:
     def from_tables(cls, section_aliases: DataFrame, section_groups: DataFrame) -> "SectionRules":
         """Read the newsroom's rule tables. Of several rules for a section, the lowest `match_order` wins."""
         groups = defaultdict(dict)
-        for rule in sorted(_all_rules(section_groups), key=lambda rule: rule.match_order):
+        for rule in sorted(collect_rules(section_groups), key=lambda rule: rule.match_order):
             groups[rule.taxonomy].setdefault(rule.section, rule.section_group)
-        return cls({rule.slug: rule.state_code for rule in _all_rules(section_aliases)}, dict(groups))
+        return cls({rule.slug: rule.state_code for rule in collect_rules(section_aliases)}, dict(groups))
 
     def section(self, url: Column) -> Column:
         """The URL's section, with a spelled-out state abbreviated, or null if it names none."""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.functions import vectors
+from manchete.functions.scores import by_score
 from manchete.operators.dense_search import best_matches
 from manchete.operators.factors import project
 from manchete.operators.ranking import first_per_key, in_rank_order, top_k
@@ -75,6 +76,14 @@ class ContentModel:
         """Every page of the model as a `seed`, with its `factors`."""
         return self.pages.select(F.col("page").alias("seed"), "factors")
 
+    def topics(self, terms: int = 10) -> DataFrame:
+        """For each `component`, from 1, the terms that it leans on most, in either direction."""
+        cells = self.loadings.select("term", F.posexplode("factors").alias("position", "loading"))
+        best = top_k(cells.withColumn("size", F.abs("loading")), ["position"], by_score("size", "term"), terms)
+        position = F.col("position")
+        singular_value = vectors.constant(self.singular_values)[position].alias("singular_value")
+        return best.select((position + 1).cast("long").alias("component"), singular_value, "rank", "term", "loading")
+
     def similar(self, seeds: DataFrame | None = None, depth: int | Column = 5) -> DataFrame:
         """The best other pages for every page or for the distinct rows of `seeds`, by dot product.
 
@@ -99,11 +108,11 @@ class ContentModel:
         listed = lookup(pages_in_reading_order(interactions), lists, "page", "left")
         return listed.select("user_id", "page", "seq", F.isnotnull("neighbours").alias("in_pool"), "neighbours")
 
-    def last_pool_reads(self, interactions: DataFrame) -> DataFrame:
-        """For each `user_id` that has read a pool page, the last such page as `seed`."""
+    def with_last_pool_read(self, readers: DataFrame, interactions: DataFrame) -> DataFrame:
+        """Add as `seed` the last pool page among the interactions of each row's `user_id`, or null."""
         reads = lookup(interactions, self.pages.select("page"), "page", "left_semi")
         last = first_per_key(reads, ["user_id"], [F.desc("pos"), "page"])
-        return last.select("user_id", F.col("page").alias("seed"))
+        return readers.join(last.select("user_id", F.col("page").alias("seed")), "user_id", "left")
 
     def fold_in(self, texts: DataFrame, depth: int = 5) -> DataFrame:
         """The best pool pages for articles outside the model, given as `page` and `content`."""

@@ -6,7 +6,6 @@ the exact best of all known pages and not a reordering of some shortlist. A sign
 visitor or a page counts as 0, which leaves popularity and freshness for a complete stranger.
 """
 
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +21,7 @@ from manchete.operators.dense_search import best_matches
 from manchete.operators.relational import lookup
 from manchete.operators.running import number_values
 from manchete.reading.matrices import CELL
+from manchete.sources import versions
 from manchete.sources.scratch import stage
 
 SIGNALS = ("engagement", "content", "popularity", "freshness")
@@ -61,38 +61,56 @@ def _examples(later_reads: DataFrame, pages: DataFrame) -> DataFrame:
     return draws.select("user_id", number.alias("number"), is_read.cast("double").alias("label"))
 
 
-@dataclass(frozen=True)
+def _learn_weights(examples: DataFrame) -> dict[str, float]:
+    """The weight of each signal, from examples with both profiles. Without any, all signals weigh the same."""
+    signals = F.array(
+        F.coalesce(vectors.dot("taste", "page_taste"), F.lit(0.0)),
+        F.coalesce(vectors.dot("topic", "page_topic"), F.lit(0.0)),
+        "popularity",
+        "freshness",
+    )
+    examples = stage(examples.select("label", signals.alias("signals")), "examples")
+    if examples.isEmpty():
+        return dict.fromkeys(SIGNALS, 1.0)
+    regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
+    fitted = regression.fit(examples.withColumn("features", array_to_vector("signals")))
+    return dict(zip(SIGNALS, fitted.coefficients.toArray().tolist()))
+
+
 class HybridModel:
-    """The two served models, the profile of every page, and the learned weight of each signal."""
+    """A stored blend of the two served models: the profile of all `pages`, and the `weights` of the signals."""
 
-    engagement: EngagementModel
-    content: ContentModel
-    pages: DataFrame
-    weights: dict[str, float]
+    def __init__(self, version: versions.Version, engagement: EngagementModel, content: ContentModel):
+        self.engagement = engagement
+        self.content = content
+        self.pages = version.read("pages")
+        self.weights: dict[str, float] = version.facts["weights"]
 
     @classmethod
-    def fit(
-        cls, interactions: DataFrame, later_reads: DataFrame, engagement: EngagementModel, content: ContentModel
+    def find(cls, folder: str, engagement: EngagementModel, content: ContentModel) -> "HybridModel | None":
+        """The latest blend published in the folder, unless it was learned for other versions of the models."""
+        latest = next(versions.newest_first(content.pages.sparkSession, folder), None)
+        if latest and latest.facts["blends"] == [engagement.version, content.version]:
+            return cls(latest, engagement, content)
+        return None
+
+    @classmethod
+    def train(
+        cls,
+        interactions: DataFrame,
+        later_reads: DataFrame,
+        folder: str,
+        engagement: EngagementModel,
+        content: ContentModel,
     ) -> "HybridModel":
-        """Learn the blend. All signals come from the export, and only the labels from `later_reads`."""
-        pages = stage(_page_profiles(interactions, engagement, content), "page-profiles")
-        visitors = later_reads.select("user_id").distinct()
-        visitors = visitors.join(content.last_pool_reads(interactions), "user_id", "left")
+        """Learn and publish a blend. All signals come from the export, and only the labels from `later_reads`."""
+        draft = versions.Draft(interactions.sparkSession, folder)
+        pages = draft.write("pages", _page_profiles(interactions, engagement, content))
+        visitors = content.with_last_pool_read(later_reads.select("user_id").distinct(), interactions)
         # Profiles are put together once per visitor and per page, so an example carries factors through one join.
         examples = lookup(_examples(later_reads, pages), pages, "number")
-        examples = lookup(examples, _with_profiles(visitors, engagement, content), "user_id")
-        signals = F.array(
-            F.coalesce(vectors.dot("taste", "page_taste"), F.lit(0.0)),
-            F.coalesce(vectors.dot("topic", "page_topic"), F.lit(0.0)),
-            "popularity",
-            "freshness",
-        )
-        examples = stage(examples.select("label", signals.alias("signals")), "examples")
-        if examples.isEmpty():
-            return cls(engagement, content, pages, dict.fromkeys(SIGNALS, 1.0))
-        regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-        fitted = regression.fit(examples.withColumn("features", array_to_vector("signals")))
-        return cls(engagement, content, pages, dict(zip(SIGNALS, fitted.coefficients.toArray().tolist())))
+        weights = _learn_weights(lookup(examples, _with_profiles(visitors, engagement, content), "user_id"))
+        return cls(draft.publish(weights=weights, blends=[engagement.version, content.version]), engagement, content)
 
     def recommend(self, visits: DataFrame, depth: int | Column = 5, skip: str | None = None) -> DataFrame:
         """The best pages for distinct rows of `user_id` and `seed`, either of which may be unknown.

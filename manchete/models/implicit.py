@@ -19,6 +19,7 @@ REGULARIZATION = 0.1
 ITERATIONS = 8
 
 _CELLS_PER_BLOCK = 2_000_000
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def _fit(evidence: DataFrame, size: int, rank: int) -> ALSModel:
@@ -34,6 +35,7 @@ def _fit(evidence: DataFrame, size: int, rank: int) -> ALSModel:
         ratingCol="evidence",
         numUserBlocks=blocks,
         numItemBlocks=blocks,
+        checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
         seed=42,
     ).fit(evidence)
 

@@ -1,4 +1,4 @@
-"""Where the two served models are published."""
+"""Where the models are published."""
 
 from dataclasses import dataclass
 
@@ -22,6 +22,14 @@ class ModelFolders:
     def content(self) -> str:
         return f"{self.root}/content_model"
 
+    @property
+    def clicks(self) -> str:
+        return f"{self.root}/click_model"
+
+    @property
+    def hybrid(self) -> str:
+        return f"{self.root}/hybrid_model"
+
     def load(self, spark: SparkSession) -> tuple[EngagementModel, ContentModel]:
-        """The latest version of each."""
+        """The latest version of each of the two served models."""
         return EngagementModel.load(spark, self.engagement), ContentModel.load(spark, self.content)

@@ -27,13 +27,16 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def _add(pieces: pa.Table) -> pa.Table:
-    """Add up the pieces of each stripe."""
+def _totals(pieces: pa.Table) -> dict[int, np.ndarray]:
+    """The sum of the pieces of each stripe."""
     totals: dict[int, np.ndarray] = {}
     for stripe, piece in zip(pieces["stripe"].to_pylist(), pieces["piece"]):
         totals[stripe] = totals.get(stripe, 0.0) + np.frombuffer(piece.as_buffer())
-    stripes = sorted(totals)
-    return pa.table({"stripe": stripes, "piece": [totals[stripe].tobytes() for stripe in stripes]})
+    return totals
+
+
+def _as_pieces(stripes: dict[int, np.ndarray]) -> pa.Table:
+    return pa.table({"stripe": list(stripes), "piece": [piece.tobytes() for piece in stripes.values()]})
 
 
 def sum_over_partitions(
@@ -52,11 +55,11 @@ def sum_over_partitions(
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((summand(batch) for batch in batches), np.zeros(shape))
-        pieces = [piece.tobytes() for piece in np.array_split(total.ravel(), stripes)]
-        yield pa.record_batch({"stripe": list(range(stripes)), "piece": pieces})
+        yield from _as_pieces(dict(enumerate(np.array_split(total.ravel(), stripes)))).to_batches()
 
     schema = "stripe long, piece binary"
     pieces = table.coalesce(tasks).mapInArrow(partial_sum, schema)
     if stripes > 1:
-        pieces = pieces.groupBy("stripe").applyInArrow(_add, schema)
-    return np.frombuffer(b"".join(_add(pieces.toArrow())["piece"].to_pylist())).reshape(shape)
+        pieces = pieces.groupBy("stripe").applyInArrow(lambda stripe: _as_pieces(_totals(stripe)), schema)
+    totals = _totals(pieces.toArrow())
+    return np.concatenate([totals[stripe] for stripe in range(stripes)]).reshape(shape)

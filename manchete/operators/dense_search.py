@@ -30,6 +30,7 @@ _CONE_ANGLE = math.radians(30)
 _LENGTH_BANDS = 32
 _BANDS_PER_HALVING = 4
 _TILES_PER_BLOCK = 4
+_VISITS_PER_BATCH = 10_000
 
 
 def _capacity(width: int) -> int:
@@ -102,10 +103,10 @@ def _route(queries: DataFrame, placed: DataFrame, axes: np.ndarray) -> DataFrame
                 gap = _angles(matrix, axes)[:, cone % len(axes)] - spread - 1e-6
                 reach = np.cos(gap.clip(min=0.0)) * np.linalg.norm(matrix, axis=1)[:, None]
                 best = np.maximum(reach * longest * (1.0 + 1e-12), reach * shortest)
-                visits = best >= step["bar"].to_numpy()[:, None] - TIE_SLACK
-                for visited in np.flatnonzero(visits.any(axis=0)):
-                    visitors = step.filter(visits[:, visited])
-                    yield visitors.append_column("cell", pa.array(np.full(len(visitors), cell[visited])))
+                visitors, visited = np.nonzero(best >= step["bar"].to_numpy()[:, None] - TIE_SLACK)
+                for start in range(0, len(visitors), _VISITS_PER_BATCH):
+                    some = slice(start, start + _VISITS_PER_BATCH)
+                    yield step.take(visitors[some]).append_column("cell", pa.array(cell[visited[some]]))
 
     return queries.mapInArrow(route, _extended(queries, cell=LongType()))
 

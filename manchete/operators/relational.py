@@ -5,12 +5,33 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from manchete.sources.scratch import stage
 
+# The most that a table may measure to be broadcast.
+BROADCAST_BYTES = 64 << 20
 COPIES_PER_CHUNK = 10_000
 
+_BYTES_PER_FIELD = 24
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """A generous measure of what a row of texts, numbers and times takes in memory."""
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    fixed = F.lit(_BYTES_PER_FIELD * len(table.columns))
+    return sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), fixed)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure the table now, and mark it for broadcast if it fits `BROADCAST_BYTES`.
+
+    Spark judges a few narrow columns of a wide table by the size of its files. It would start to shuffle the
+    other side of a join before it found out how small they are.
+    """
+    size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which a hot key of `rows` is split among tasks. Null keys match nothing.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from manchete.operators.ranking import Order
 from manchete.operators.relational import count_by, lookup
+from manchete.sources.scratch import stage
 
 Running = tuple[Callable[[str], Column], Column]
 
@@ -39,6 +40,7 @@ def running(
         rows.groupBy(*keys, "_bucket")
         .agg(*[combine(name).alias(name) for name, (combine, _) in totals.items()])
         .withColumns({**over(earlier_buckets), "_is_row": F.lit(False)})
+        .dropna(how="all", subset=list(totals))
     )
     within_bucket = (
         Window.partitionBy(*keys, "_bucket")
@@ -54,6 +56,16 @@ def running(
     )
 
 
+def running_by_range(rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Running]) -> DataFrame:
+    """As `running`, for rows that are distinct in an `order` without natural buckets, such as that of texts.
+
+    The rows are sorted by range, which balances the tasks whatever the values are, and staged with a number
+    that grows along that order. A bucket is then about a million consecutive rows of one task.
+    """
+    placed = stage(rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()), "ordered")
+    return running(placed, keys, F.shiftright("_place", 20), ["_place"], totals).drop("_place")
+
+
 def number_values(values: DataFrame, column: str, name: str) -> DataFrame:
     """Give rows that are distinct in `column` the numbers from 1 on, the same ones in every run."""
     bucket = F.pmod(F.xxhash64(column), F.lit(1 << 16))

@@ -1,5 +1,6 @@
 """TF-IDF as long tables, with no limit on the size of the vocabulary."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,25 +10,21 @@ from pyspark.sql import functions as F
 from manchete.functions.scores import TIE_SLACK, by_score, smoothed_idf
 from manchete.functions.text import terms
 from manchete.operators.ranking import top_k
-from manchete.operators.relational import count_by, lookup
+from manchete.operators.relational import BROADCAST_BYTES, count_by, lookup, row_bytes
 from manchete.sources.scratch import stage
 
-# The most of a vocabulary that is broadcast, and what a term takes there besides its own bytes.
-BROADCAST_BYTES = 64 << 20
-_BYTES_PER_TERM = 48
 
+def _without(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    return rows.where(~F.col("term").isin(*stop_words)) if stop_words else rows
 
-def _without(rows: DataFrame, stop_words: DataFrame | None) -> DataFrame:
-    return rows if stop_words is None else rows.join(stop_words, F.col("term") == F.col("word"), "left_anti")
 
-
-def distinct_terms(documents: DataFrame, text: str, stop_words: DataFrame | None = None) -> DataFrame:
+def distinct_terms(documents: DataFrame, text: str, stop_words: Collection[str] = ()) -> DataFrame:
     """Each row once per distinct `term` of its `text`, in place of that column. Nothing is shuffled."""
     exploded = documents.withColumn("term", F.explode(F.array_distinct(terms(F.col(text))))).drop(text)
     return _without(exploded, stop_words)
 
 
-def term_counts(documents: DataFrame, text: str, stop_words: DataFrame | None = None) -> DataFrame:
+def term_counts(documents: DataFrame, text: str, stop_words: Collection[str] = ()) -> DataFrame:
     """One row per document and `term`, with its `term_count`. The columns besides `text` name a document.
 
     The texts are partitioned by document before they are split, so that neither the count nor a later
@@ -39,14 +36,14 @@ def term_counts(documents: DataFrame, text: str, stop_words: DataFrame | None =
 
 
 def document_frequencies(
-    documents: DataFrame, text: str, stop_words: DataFrame | None = None, copies: str | None = None
+    documents: DataFrame, text: str, stop_words: Collection[str] = (), copies: str | None = None
 ) -> DataFrame:
     """Per `term`, the number of rows that hold it, as `df`. A row may count `copies` times."""
     weight = F.col(copies) if copies else F.lit(1)
-    return _without(distinct_terms(documents, text).groupBy("term").agg(F.sum(weight).alias("df")), stop_words)
+    return distinct_terms(documents, text, stop_words).groupBy("term").agg(F.sum(weight).alias("df"))
 
 
-def term_statistics(documents: DataFrame, text: str, stop_words: DataFrame | None = None) -> DataFrame:
+def term_statistics(documents: DataFrame, text: str, stop_words: Collection[str] = ()) -> DataFrame:
     """Per `term`, the `df` of `document_frequencies` and all its `occurrences`, from one pass."""
     words = documents.select(terms(F.col(text)).alias("all")).withColumn("once", F.array_distinct("all"))
     listed = words.select(F.size("once").alias("distinct"), F.concat("once", "all").alias("both"))
@@ -107,8 +104,8 @@ class Vocabulary:
     @cached_property
     def _least_broadcast_df(self) -> int:
         """A `df` such that the terms that have at least it fit `BROADCAST_BYTES`. It is 0 if all terms fit."""
-        size = F.sum(F.octet_length("term") + _BYTES_PER_TERM)
-        by_magnitude = self.frequencies.groupBy(F.length(F.bin("df")).alias("bits")).agg(size)
+        known = self.frequencies.select("term", "df")
+        by_magnitude = known.groupBy(F.length(F.bin("df")).alias("bits")).agg(F.sum(row_bytes(known)))
         total = 0
         for bits, size in sorted(by_magnitude.collect(), reverse=True):
             total += size

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from manchete.catalogue.keywords import content_texts, fit_vocabulary, with_keywords
 from manchete.catalogue.sections import SectionRules
+from manchete.models.clicks import ClickModel
 from manchete.models.content import ContentModel, pool_documents
 from manchete.models.engagement import EngagementModel
+from manchete.models.hybrid import HybridModel
 from manchete.models.served import ModelFolders
 from manchete.operators.relational import lookup
 from manchete.operators.tfidf import Vocabulary
@@ -88,8 +90,8 @@ class Portal:
         return self.table("feed_requests")
 
     @cached_property
-    def stop_words(self) -> DataFrame:
-        return self.table("stop_words")
+    def stop_words(self) -> list[str]:
+        return [rule.word for rule in tables.collect_rules(self.table("stop_words"))]
 
     @cached_property
     def rules(self) -> SectionRules:
@@ -180,6 +182,10 @@ class Portal:
         """Publish a new content model, for the pool of all anonymous interactions or of their 2% sample."""
         return ContentModel.train(self.pool_documents(sample), self.models.content)
 
+    def train_click_model(self) -> ClickModel:
+        """Publish a new click model."""
+        return ClickModel.train(self.logged_clicks, self.models.clicks)
+
     def engagement_model(self) -> EngagementModel:
         """The stored engagement model, trained first if the work folder has none."""
         if versions.is_published(self.spark, self.models.engagement):
@@ -192,7 +198,18 @@ class Portal:
             return ContentModel.load(self.spark, self.models.content)
         return self.train_content_model()
 
+    def click_model(self) -> ClickModel:
+        """The stored click model, trained first if the work folder has none."""
+        if versions.is_published(self.spark, self.models.clicks):
+            return ClickModel.load(self.spark, self.models.clicks)
+        return self.train_click_model()
+
     def served_models(self) -> tuple[EngagementModel, ContentModel]:
         """Both stored models. Those that are missing are trained side by side."""
         engagement, content = concurrently(self.spark, self.engagement_model, self.content_model)
         return engagement, content
+
+    def hybrid_model(self) -> HybridModel:
+        """The stored blend of the served models, learned first if there is none for their latest versions."""
+        served, folder = self.served_models(), self.models.hybrid
+        return HybridModel.find(folder, *served) or HybridModel.train(self.page_views, self.events, folder, *served)

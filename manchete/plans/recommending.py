@@ -14,6 +14,7 @@ from manchete.plans.portal import Portal
 from manchete.reading import matrices
 from manchete.reading.histories import pages_read
 from manchete.reading.pool import candidate_pool
+from manchete.session import concurrently
 from manchete.sources.scratch import stage
 
 
@@ -49,13 +50,13 @@ def recommend_unread(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def recommend_from_pool(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """List five fresh or much-clicked articles for every logged-in reader, by a newly trained click model.
+    """List five fresh or much-clicked articles for every logged-in reader, from the stored click model.
 
     The candidates follow the rule of `candidate_pool`, applied to logged-in reads and with the 10 most clicked.
     """
     portal = Portal(spark, data_dir, work_dir)
-    model = clicks.ClickModel.train(portal.logged, portal.folder("click_model"))
-    return model.recommend(candidate_pool(portal.logged, popular=clicks.POPULAR_READS))
+    model, reads = concurrently(spark, portal.click_model, lambda: portal.logged)
+    return model.recommend(candidate_pool(reads, popular=clicks.POPULAR_READS))
 
 
 def implicit_feedback_recommender(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from manchete.models import content, engagement, evaluation
-from manchete.models.clicks import ClickModel
 from manchete.models.segments import segment_readers
 from manchete.plans.portal import Portal
 from manchete.reading.readers import held_out_reads
@@ -38,8 +37,7 @@ def train_click_model(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     One row per `side` (`reader` or `page`) and `id`, with `factors` that are standardized within their side.
     """
-    portal = Portal(spark, data_dir, work_dir)
-    return ClickModel.train(portal.logged_clicks, portal.folder("click_model")).factors()
+    return Portal(spark, data_dir, work_dir).train_click_model().factors()
 
 
 def content_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +64,14 @@ def reader_factors(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return Portal(spark, data_dir, work_dir).engagement_model().readers
 
 
+def content_topics(spark: SparkSession, data_dir: str, work_dir: str | None = None, terms: int = 10) -> DataFrame:
+    """See what each component of the stored content model stands for.
+
+    Per `component`, its `singular_value` and by `rank` the terms whose `loading` is largest in size.
+    """
+    return Portal(spark, data_dir, work_dir).content_model().topics(terms)
+
+
 def fold_in_readers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give logged-in readers, new ones included, factors from their live reads alone.
 
@@ -131,6 +137,15 @@ def evaluate_sampled_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.measure_served(held_out_reads(portal.validation), views, *models)
 
 
+def evaluate_hybrid_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Measure the blend of `hybrid_feed` on the held-out reads, to see whether it beats its parts.
+
+    The readers and measures are those of `evaluate_recommenders`. The blend has never seen these reads.
+    """
+    portal = Portal(spark, data_dir, work_dir)
+    return evaluation.measure_blended(held_out_reads(portal.validation), portal.page_views, portal.hybrid_model())
+
+
 def tune_engagement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try three ranks and three balances of time against scroll for the engagement model.
 

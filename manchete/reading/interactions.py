@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete.functions.parsing import to_instant
-from manchete.operators.relational import count_by, keys_by_size, lookup, union_all
+from manchete.operators.relational import broadcast_if_small, count_by, keys_by_size, lookup, union_all
 from manchete.operators.running import running
 from manchete.operators.sampling import sample_size, stratified_split
 from manchete.reading.histories import DETAILS, pages_read, unpack
@@ -26,10 +26,12 @@ def listed_histories(histories: DataFrame, validation: DataFrame, *user_types: s
 
 
 def article_labels(categorized: DataFrame) -> DataFrame:
-    """What an interaction takes from its article, for each article row that has a section."""
-    return categorized.where(F.col("section").isNotNull()).select(
-        "page", to_instant(F.col("issued")).alias("issued"), "section", "section_group"
-    )
+    """What an interaction takes from its article, for each article row that has a section.
+
+    While these labels are small enough to broadcast, the far more numerous reads are not shuffled at all.
+    """
+    sectioned = categorized.where(F.col("section").isNotNull()).withColumn("issued", to_instant(F.col("issued")))
+    return broadcast_if_small(sectioned.select("page", "issued", "section", "section_group"))
 
 
 def label_reads(histories: DataFrame, labels: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:

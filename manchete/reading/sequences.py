@@ -6,24 +6,27 @@ a reader with many requests and many reads costs their sum and not their product
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.functions.periods import HOUR, floor_divide, micros, period_number
+from manchete.functions.periods import floor_divide, micros, period_number
 from manchete.operators.ranking import top_k
 from manchete.operators.relational import count_by, lookup, union_all
 from manchete.operators.running import running
 
 FOLLOW_UP = timedelta(minutes=30)
 
+# One task sorts no more of a reader's time line than this.
+_SORTED_AT_ONCE = timedelta(minutes=10)
+
 
 def next_articles(reads: DataFrame, k: int = 5) -> DataFrame:
     """For each page as `seed`, the `k` other pages most often opened right after it, with their `share`."""
     steps = reads.where(F.col("read_at").isNotNull() & (F.col("page") != ""))
     steps = steps.select("user_id", "read_at", "page").distinct()
     previous = {"previous": (F.max, F.struct("read_at", "page"))}
-    hour = period_number(F.col("read_at"), HOUR)
-    ordered = running(steps, ["user_id"], hour, ["read_at", "page"], previous, inclusive=False)
+    slot = period_number(F.col("read_at"), _SORTED_AT_ONCE)
+    ordered = running(steps, ["user_id"], slot, ["read_at", "page"], previous, inclusive=False)
     moves = ordered.select(F.col("previous.page").alias("seed"), "page").where("seed <> page")
     pairs = count_by(moves, ["seed", "page"], "transitions")
     totals = pairs.groupBy("seed").agg(F.sum("transitions").alias("total"))
@@ -42,7 +45,8 @@ def last_known_reads(requests: DataFrame, events: DataFrame) -> DataFrame:
     time_line = union_all([reads, requests.select("user_id", F.col("requested_at").alias("at"), "request_id")])
     # At one instant the reads, which have no request id, come first.
     order = ["at", F.asc_nulls_first("request_id")]
-    known = running(time_line, ["user_id"], period_number(F.col("at"), HOUR), order, {"read": (F.max, F.col("read"))})
+    slot = period_number(F.col("at"), _SORTED_AT_ONCE)
+    known = running(time_line, ["user_id"], slot, order, {"read": (F.max, F.col("read"))})
     return known.where(F.col("request_id").isNotNull()).select(
         "request_id",
         "read.event_id",

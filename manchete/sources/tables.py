@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from manchete.sources import files, schemas
 
+MOST_RULES = 10_000
+
 _SMALLEST_TASK_BYTES = 512 << 10
 _SCAN_SPLIT_BYTES = 128 << 20
 
@@ -28,10 +30,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(columns)).parquet(table_path(folder, name)).select(*columns)
 
 
+def collect_rules(table: DataFrame) -> list[Row]:
+    """All rows of a table that is written by hand and does not grow with the data, to become constants in a plan."""
+    rules = table.take(MOST_RULES + 1)
+    if len(rules) > MOST_RULES:
+        raise ValueError(f"A table of rules may have at most {MOST_RULES} rows")
+    return rules
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 2000) -> DataFrame:
     """Open a table as a stream of its files: those it has now and those that arrive later."""
     schema = schemas.ddl(schemas.TABLES[name])
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would ignore a file that arrives with a date a week older than the newest one's.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream takes a folder or a glob. The braces make a glob, which may also match a single file.
     return reader.parquet(table_path(files.escape_glob(folder), f"{{{name}}}"))
 

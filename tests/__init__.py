@@ -1,0 +1,4 @@
+import os
+
+# NumPy's idle threads spin, and would take the cores that the local Spark needs.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

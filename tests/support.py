@@ -68,9 +68,14 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in rows.collect()), key=lambda row: [(x is None, x) for x in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text: as first planned or, once the rows have been collected, as finally run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_ahead(actions: Mapping[Hashable, Callable[[], DataFrame]]) -> Iterator[dict[Hashable, Future]]:
     """For a fixture: compute results side by side, as small jobs spend most of their time waiting."""
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {key: pool.submit(lambda action=action: action().toArrow()) for key, action in actions.items()}
     pool.shutdown(cancel_futures=True)
 

@@ -1,11 +1,12 @@
 """The blended feed: exact under its learned weights, and better than its parts on held-out reads."""
 
 from collections import defaultdict
+from copy import copy
 
 import pytest
 
 from manchete.models.hybrid import HybridModel
-from manchete.plans import feeds
+from manchete.plans import feeds, training
 from manchete.plans.portal import Portal
 from manchete.plans.sql import statement
 from tests.support import assert_lists, best_by_brute_force, database, expected, list_measures
@@ -18,18 +19,27 @@ def portal(spark, sample_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def model(portal):
-    return HybridModel.fit(portal.interactions, portal.events, *portal.served_models())
+    return portal.hybrid_model()
 
 
-def test_the_blend_beats_the_most_read_list_on_held_out_reads(portal, model, sample_dir):
+def test_the_blend_beats_the_most_read_list_on_held_out_reads(spark, portal, model, sample_dir):
     assert min(model.weights.values()) > 0
-    readers = portal.interactions.select("user_id").distinct()
-    visits = readers.join(model.content.last_pool_reads(portal.interactions), "user_id", "left")
+    visits = model.content.with_last_pool_read(portal.page_views.select("user_id").distinct(), portal.page_views)
     lists = defaultdict(list)
     for row in model.recommend(visits).orderBy("rank").collect():
         lists[row.user_id].append(row.page)
+    reported = training.evaluate_hybrid_feed(spark, sample_dir, portal.work_dir).toPandas().set_index("user_type")
     for baseline in expected(sample_dir, "evaluate_popular_baseline").to_pylist():
-        assert list_measures(sample_dir, baseline["user_type"], lists.get)["hit_rate"] > baseline["hit_rate"]
+        measures = list_measures(sample_dir, baseline["user_type"], lists.get)
+        assert measures["hit_rate"] > baseline["hit_rate"]
+        assert reported.loc[baseline["user_type"]].to_dict() == pytest.approx(measures)
+
+
+def test_a_stored_blend_is_used_only_with_the_models_that_it_was_learned_for(portal, model):
+    assert HybridModel.find(portal.models.hybrid, model.engagement, model.content).weights == model.weights
+    retrained = copy(model.content)
+    retrained.version += 1
+    assert HybridModel.find(portal.models.hybrid, model.engagement, retrained) is None
 
 
 def test_every_request_gets_the_best_pages_under_the_blend(spark, portal, model, sample_dir):

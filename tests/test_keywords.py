@@ -11,6 +11,7 @@ from manchete.operators import tfidf
 from tests.support import best_by_brute_force
 
 ARTICLES = "page int, body string"
+STOP_WORDS = ["w1"]
 
 
 def bodies(count: int, seed: int) -> list[str | None]:
@@ -21,7 +22,7 @@ def bodies(count: int, seed: int) -> list[str | None]:
 
 
 def terms_of(body: str | None) -> list[str]:
-    return [word for word in (body or "").split() if word != "w1"]
+    return [word for word in (body or "").split() if word not in STOP_WORDS]
 
 
 def keywords_of(body: str | None, corpus: list[str | None]) -> list[str]:
@@ -33,23 +34,18 @@ def keywords_of(body: str | None, corpus: list[str | None]) -> list[str]:
     return [term for term, _ in best_by_brute_force(scores, 5)]
 
 
-@pytest.fixture(scope="module")
-def stop_words(spark):
-    return spark.createDataFrame([("w1",)], "word string")
-
-
 @pytest.mark.parametrize("broadcast_bytes", [tfidf.BROADCAST_BYTES, 10_000, 0])
-def test_known_and_new_bodies_get_their_best_terms(spark, stop_words, monkeypatch, broadcast_bytes):
+def test_known_and_new_bodies_get_their_best_terms(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(tfidf, "BROADCAST_BYTES", broadcast_bytes)
     corpus = bodies(60, seed=1)
-    vocabulary = fit_vocabulary(spark.createDataFrame(enumerate(corpus), ARTICLES), stop_words).staged()
+    vocabulary = fit_vocabulary(spark.createDataFrame(enumerate(corpus), ARTICLES), STOP_WORDS).staged()
     scored = dict(enumerate(corpus + bodies(20, seed=2)))
-    found = with_keywords(spark.createDataFrame(scored.items(), ARTICLES), vocabulary, stop_words)
+    found = with_keywords(spark.createDataFrame(scored.items(), ARTICLES), vocabulary, STOP_WORDS)
     wanted = {page: keywords_of(body, corpus) for page, body in scored.items()}
     assert dict(found.select("page", "keywords").collect()) == wanted
 
 
-def test_few_terms_are_shuffled_to_meet_a_large_vocabulary(spark, stop_words, monkeypatch):
+def test_few_terms_are_shuffled_to_meet_a_large_vocabulary(spark, monkeypatch):
     shuffled = []
     weigh = tfidf.Vocabulary.weigh
 
@@ -61,5 +57,5 @@ def test_few_terms_are_shuffled_to_meet_a_large_vocabulary(spark, stop_words, mo
     monkeypatch.setattr(tfidf, "BROADCAST_BYTES", 20_000)
     corpus = bodies(200, seed=3)
     articles = spark.createDataFrame(enumerate(corpus), ARTICLES)
-    with_keywords(articles, fit_vocabulary(articles, stop_words).staged(), stop_words)
+    with_keywords(articles, fit_vocabulary(articles, STOP_WORDS).staged(), STOP_WORDS)
     assert shuffled[0] < sum(len(set(terms_of(body))) for body in corpus) / 4

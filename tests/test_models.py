@@ -34,6 +34,7 @@ FROM_STORED_MODELS = [
     recommending.recommend_from_history,
     recommending.fold_in_articles,
     training.reader_factors,
+    training.content_topics,
     training.fold_in_readers,
     training.reader_segments,
     training.evaluate_recommenders,
@@ -159,6 +160,18 @@ def test_reader_factors_are_standardized_projections(trained, served):
     np.testing.assert_allclose(factors, trained.points, atol=1e-8)
 
 
+def test_topics_are_the_heaviest_terms_of_each_component(spark, trained, served):
+    terms, loadings = as_matrix(ModelFolders(trained.work_dir).load(spark)[1].loadings, "term")
+    values = np.sqrt(np.array(list(trained.copies.values())) @ trained.factors**2)
+    wanted = [
+        (component + 1, pytest.approx(values[component]), rank, term, column[terms.index(term)])
+        for component, column in enumerate(loadings.T)
+        for rank, (term, _) in enumerate(best_by_brute_force(dict(zip(terms, np.abs(column))), 10), 1)
+    ]
+    found = served["content_topics"].result().sort_by([("component", "ascending"), ("rank", "ascending")])
+    assert [tuple(row.values()) for row in found.to_pylist()] == wanted
+
+
 def test_every_reader_gets_the_best_pages(trained, served):
     wanted = {reader: trained.for_reader(reader) for reader in trained.readers}
     assert_lists(served["recommend_for_readers"].result(), "user_id", "page", wanted)

@@ -16,7 +16,7 @@ from manchete.operators.ranking import top_k
 from manchete.operators.relational import count_by, each_copy, lookup
 from manchete.operators.running import exact_median, number_values, running
 from manchete.operators.sampling import quotas, stratified_split
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -30,6 +30,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     for setting, value in {
         "autoBroadcastJoinThreshold": "-1",
+        "adaptive.autoBroadcastJoinThreshold": "-1",
         "adaptive.forceOptimizeSkewedJoin": "false",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -41,14 +42,14 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     def is_split(joined) -> bool:
         totals = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("size")))
         totals.collect()
-        return "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+        return "skew=true" in physical_plan(totals)
 
     assert is_split(lookup(rows, sizes, "key")) and not is_split(rows.join(sizes, "key"))
 
 
 def test_top_k_cuts_each_group_before_the_shuffle(spark):
     best = top_k(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], [F.desc("id")], 2)
-    assert "row_number(), 2, Partial" in best._jdf.queryExecution().executedPlan().toString()
+    assert "row_number(), 2, Partial" in physical_plan(best)
     assert tuples(best) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
 
 

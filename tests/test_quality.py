@@ -16,6 +16,7 @@ CASES = [
     (catalogue.predict_section_group, "large_dir"),
     (catalogue.predict_section_group, "messy_dir"),
     (recommending.implicit_feedback_recommender, "large_dir"),
+    (recommending.implicit_feedback_recommender, "sample_dir"),
     (recommending.implicit_feedback_recommender, "messy_dir"),
     (training.tune_engagement_model, "sample_dir"),
     *[
@@ -111,10 +112,12 @@ def test_implicit_feedback_gives_every_reader_five_pages(result, data_dir):
     assert np.isfinite(found["score"]).all()
 
 
-def test_implicit_feedback_beats_the_most_read_list(result, large_dir):
-    lists = ranked_lists(result(recommending.implicit_feedback_recommender, large_dir), "user_id")
-    baseline = expected(large_dir, "evaluate_popular_baseline").sort_by("user_type")["hit_rate"][0].as_py()
-    assert list_measures(large_dir, "Logged", lists.get)["hit_rate"] > 1.3 * baseline
+@pytest.mark.parametrize(("folder", "margin"), [("large_dir", 1.3), ("sample_dir", 1.0)])
+def test_implicit_feedback_beats_the_most_read_list(result, request, folder, margin):
+    data_dir = request.getfixturevalue(folder)
+    lists = ranked_lists(result(recommending.implicit_feedback_recommender, data_dir), "user_id")
+    baseline = expected(data_dir, "evaluate_popular_baseline").sort_by("user_type")["hit_rate"][0].as_py()
+    assert list_measures(data_dir, "Logged", lists.get)["hit_rate"] > margin * baseline
 
 
 def test_tuning_agrees_with_exact_decompositions(result, sample_dir):

@@ -44,9 +44,8 @@ def test_the_search_for_related_bodies_widens_when_heavy_terms_mislead(spark, ca
         return " ".join(own + [f"pair{page // 2}_{number}" for number in range(25)])
 
     articles = spark.createDataFrame([(f"p{page:02d}", body(page)) for page in range(20)], "page string, body string")
-    stop_words = spark.createDataFrame([], "word string")
     with caplog.at_level(logging.INFO, "manchete"):
-        found = related.related_by_body(articles, fit_vocabulary(articles, stop_words), stop_words)
+        found = related.related_by_body(articles, fit_vocabulary(articles, stop_words=[]), stop_words=[])
     assert tuples(found.select("seed", "page")) == [(f"p{page:02d}", f"p{page ^ 1:02d}") for page in range(20)]
     assert [record.args for record in caplog.records] == [(0, 20), (20, 20)]
 

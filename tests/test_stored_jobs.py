@@ -2,8 +2,10 @@
 
 import csv
 import logging
+import re
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -203,3 +205,8 @@ def test_the_command_line_explains_itself(capsys, arguments):
     with pytest.raises(SystemExit, match="0"):
         cli.main(arguments)
     assert "2% sample" in capsys.readouterr().out
+
+
+def test_the_list_of_jobs_is_complete():
+    listing = Path(__file__).parent.parent.joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(cli.jobs())

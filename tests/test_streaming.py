@@ -1,5 +1,6 @@
 """Streams that arrive in shuffled pieces, crash in mid-batch and restart still give the one-piece result."""
 
+import os
 import random
 from datetime import timedelta
 from functools import partial
@@ -36,7 +37,10 @@ PIECES = 3
 
 
 def deliver_in_pieces(spark, name: str, folder: Path):
-    """Run the job after each delivery. Its second batch crashes once its tables are written, and is replayed."""
+    """Run the job after each delivery, whose files are dated a month before those of the last.
+
+    The second batch crashes once its tables are written, and is replayed.
+    """
     tables = made_up.messy_portal()
     data = folder / "data"
     made_up.write_tables(data, tables, skip=STREAMED[name])
@@ -47,7 +51,10 @@ def deliver_in_pieces(spark, name: str, folder: Path):
     for piece in range(PIECES):
         for table in STREAMED[name]:
             rows = made_up.arrow_table(table, tables[table][piece::PIECES])
-            pq.write_table(rows, data / f"{table}.parquet" / f"{piece}.parquet")
+            file = data / f"{table}.parquet" / f"{piece}.parquet"
+            pq.write_table(rows, file)
+            dated = (made_up.EXPORTED - timedelta(days=30 * piece)).timestamp()
+            os.utime(file, (dated, dated))
         if piece == 1:
             with pytest.raises(StreamingQueryException, match="power cut"):
                 run()
