@@ -56,9 +56,9 @@ class ContentModel:
         return cls(versions.latest(spark, folder))
 
     @classmethod
-    def train(cls, documents: DataFrame, folder: str, rank: int = RANK, version: int | None = None) -> "ContentModel":
+    def train(cls, documents: DataFrame, folder: str, rank: int = RANK) -> "ContentModel":
         """Fit a model to stored `pool_documents`, publish it beside the earlier ones, and return it as reloaded."""
-        draft = versions.Draft(documents.sparkSession, folder, version)
+        draft = versions.Draft(documents.sparkSession, folder)
         vocabulary = fit_pool_vocabulary(documents)
         vocabulary = Vocabulary(draft.write("terms", vocabulary.with_idf()), vocabulary.documents)
         cells = stage(content_vectors(documents, vocabulary), "content")

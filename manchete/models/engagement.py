@@ -44,15 +44,10 @@ class EngagementModel:
 
     @classmethod
     def train(
-        cls,
-        interactions: DataFrame,
-        folder: str,
-        rank: int = RANK,
-        time_share: float = DEFAULT_TIME_SHARE,
-        version: int | None = None,
+        cls, interactions: DataFrame, folder: str, rank: int = RANK, time_share: float = DEFAULT_TIME_SHARE
     ) -> "EngagementModel":
         """Fit a model, publish it in the folder beside the earlier ones, and return it as reloaded."""
-        draft = versions.Draft(interactions.sparkSession, folder, version)
+        draft = versions.Draft(interactions.sparkSession, folder)
         longest = longest_time(interactions)
         matrix = draft.write("matrix", engagement_matrix(interactions, longest, time_share))
         fitted = truncated_svd(matrix, "user_id", "page", "weight", rank)

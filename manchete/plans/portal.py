@@ -24,10 +24,15 @@ from manchete.session import concurrently
 from manchete.sources import tables, versions
 from manchete.sources.scratch import scratch_folder, stage
 
-# Derived tables that are read, and not computed again, if an earlier job has stored them in the data folder.
 ENRICHED_ARTICLES = "enriched_articles"
 INTERACTIONS = "interactions"
 
+# Derived tables that are read, and not computed again, while the data folder has them newer than these sources.
+_SOURCES = {
+    ENRICHED_ARTICLES: ["articles", "section_aliases", "section_groups", "stop_words"],
+    INTERACTIONS: ["reader_histories", "validation_readers", "articles", "section_aliases", "section_groups"],
+}
+
 
 class Portal:
     """Everything is opened or computed on first use, and at most once for the job that holds the portal."""
@@ -65,6 +70,9 @@ class Portal:
         """Write a table to the work folder, replacing an earlier one, and return it as read back."""
         return tables.write_table(rows, self.work_dir, name, partition_by)
 
+    def _has_stored(self, derived: str) -> bool:
+        return tables.is_up_to_date(self.spark, self._data_dir, derived, _SOURCES[derived])
+
     @cached_property
     def articles(self) -> DataFrame:
         return self.table("articles")
@@ -115,7 +123,7 @@ class Portal:
 
     def interactions_of(self, *user_types: str, details: Sequence[str] = DETAILS) -> DataFrame:
         """The interactions of the given reader types, by default both, with only the given `details`."""
-        if not tables.has_table(self.spark, self._data_dir, INTERACTIONS):
+        if not self._has_stored(INTERACTIONS):
             return self.prepare_interactions(*user_types, details=details)
         return self.table(INTERACTIONS).where(has_type(*user_types)).drop(*set(DETAILS).difference(details))
 
@@ -166,7 +174,7 @@ class Portal:
             pool = candidate_pool(interactions.sample(self.anonymous)) if sample else self.pool
             return stage(pool_pages(pool), "pool")
 
-        if tables.has_table(self.spark, self._data_dir, ENRICHED_ARTICLES):
+        if self._has_stored(ENRICHED_ARTICLES):
             pooled, enriched = pages(), self.table(ENRICHED_ARTICLES)
         else:
             pooled, _ = concurrently(self.spark, pages, lambda: self.vocabulary)

@@ -1,7 +1,8 @@
 """What came before or after, in one reader's time line.
 
 These are as-of and range joins. Each is computed as a running aggregate over both sides in one order, so
-a reader with many requests and many reads costs their sum and not their product.
+a reader with many requests and many reads costs their sum and not their product. The reads of one instant
+are summed up first, as no cut in time could part them.
 """
 
 from datetime import timedelta
@@ -37,10 +38,10 @@ def next_articles(reads: DataFrame, k: int = 5) -> DataFrame:
 def last_known_reads(requests: DataFrame, events: DataFrame) -> DataFrame:
     """For each request, the caller's latest read that had both happened and arrived by then."""
     callers = requests.select("user_id").distinct()
-    reads = lookup(events.dropna(subset=["page", "read_at"]), callers, "user_id", "left_semi").select(
-        "user_id",
-        F.greatest("read_at", "received_at").alias("at"),
-        F.struct("read_at", "event_id", "page").alias("read"),
+    reads = (
+        lookup(events.dropna(subset=["page", "read_at"]), callers, "user_id", "left_semi")
+        .groupBy("user_id", F.greatest("read_at", "received_at").alias("at"))
+        .agg(F.max(F.struct("read_at", "event_id", "page")).alias("read"))
     )
     time_line = union_all([reads, requests.select("user_id", F.col("requested_at").alias("at"), "request_id")])
     # At one instant the reads, which have no request id, come first.
@@ -80,9 +81,12 @@ def follow_ups(requests: DataFrame, reads: DataFrame, period: timedelta = FOLLOW
     sweep = ["user_id", "slot", "forward"]
     probes = _in_both_sweeps(requests, "requested_at", period, True).select(*sweep, "position", "request_id")
     passed = _in_both_sweeps(reads.dropna(subset=["page", "read_at"]), "read_at", period, False)
-    passed = lookup(passed, probes.select(*sweep).distinct(), sweep, "left_semi")
-    passed = passed.select(*sweep, "position", F.struct("read_at", "event_id", "page").alias("read"))
-    totals = {"reads": (F.sum, F.col("read").isNotNull().cast("long")), "read": (F.min, F.col("read"))}
+    passed = (
+        lookup(passed, probes.select(*sweep).distinct(), sweep, "left_semi")
+        .groupBy(*sweep, "position")
+        .agg(F.count("*").alias("reads"), F.min(F.struct("read_at", "event_id", "page")).alias("read"))
+    )
+    totals = {"reads": (F.sum, F.coalesce("reads", F.lit(0))), "read": (F.min, F.col("read"))}
     about_half_a_minute = F.shiftright("position", 26)
     return (
         running(union_all([passed, probes]), sweep, about_half_a_minute, ["position"], totals)

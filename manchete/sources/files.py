@@ -14,6 +14,7 @@ class Entry(NamedTuple):
     path: str
     size: int
     is_folder: bool
+    modified: int
 
 
 def locate(spark: SparkSession, path: str):
@@ -30,8 +31,10 @@ def escape_glob(path: str) -> str:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     """What matches a glob pattern below the folder, in order of path."""
     file_system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
-    found = file_system.globStatus(location) or []
-    return sorted(Entry(each.getPath().toString(), each.getLen(), each.isDirectory()) for each in found)
+    return sorted(
+        Entry(each.getPath().toString(), each.getLen(), each.isDirectory(), each.getModificationTime())
+        for each in file_system.globStatus(location) or []
+    )
 
 
 def last_first(spark: SparkSession, folder: str) -> Iterator[str]:

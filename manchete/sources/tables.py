@@ -17,9 +17,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def has_table(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether a job has finished writing the named table to the folder."""
-    return bool(files.find(spark, table_path(folder, name), "_SUCCESS"))
+def is_up_to_date(spark: SparkSession, folder: str, name: str, sources: Sequence[str]) -> bool:
+    """Whether a job has finished writing the named table to the folder since its `sources` there last changed."""
+
+    def success(table: str) -> list[files.Entry]:
+        return files.find(spark, table_path(folder, table), "_SUCCESS")
+
+    if not (finished := success(name)):
+        return False
+    changes = (entry for each in sources for entry in success(each) + files.find(spark, folder, f"{each}.parquet"))
+    return all(change.modified <= finished[0].modified for change in changes)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

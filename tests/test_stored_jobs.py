@@ -64,6 +64,8 @@ def test_prepared_tables_are_replaced_by_a_rerun_and_can_be_trained_on(spark, ex
 def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, export, tmp_path, monkeypatch):
     csv_dir, loaded_dir = export
     out_dir = str(tmp_path)
+    # A model that another job published in the same folder is not a stage of this run.
+    versions.Draft(spark, ModelFolders(out_dir).engagement).publish()
     stopped = refresh.full_refresh(spark, csv_dir, loaded_dir, out_dir, stop_after="engagement_model")
     assert [row.output_name for row in stopped.collect()] == list(refresh.STAGES)[:4]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
@@ -77,7 +79,7 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, export
         lambda: recommending.similar_articles(spark, loaded_dir),
     )
     attempts = {name: len(list((tmp_path / name).iterdir())) for name in refresh.STAGES}
-    assert attempts == {**dict.fromkeys(refresh.STAGES, 1), "content_model": 2}
+    assert attempts == {**dict.fromkeys(refresh.STAGES, 1), "engagement_model": 2, "content_model": 2}
     stored = {name: versions.latest(spark, f"{out_dir}/{name}").read(table) for name, table in refresh.STAGES.items()}
     assert counts == {name: table.count() for name, table in stored.items()}
     assert_same_rows(stored["interactions"], expected(loaded_dir, "prepare_interactions"))
@@ -117,13 +119,16 @@ def test_interactions_are_stored_by_type_beside_the_quarantine(spark, messy_dir,
     assert read_table(spark, str(tmp_path), "ragged_histories").count() == ragged > 0
 
 
-def test_interactions_stored_in_the_data_folder_are_not_built_again(spark, messy_dir, tmp_path, monkeypatch):
+def test_stored_interactions_are_used_until_their_sources_change(spark, messy_dir, tmp_path, monkeypatch):
     data_dir = made_up.write_tables(tmp_path, made_up.messy_portal())
     for _ in range(2):
         reading.prepare_interactions(spark, data_dir, data_dir)
     monkeypatch.setattr(interactions, "prepare", fail)
     for job in (reading.click_matrix, reading.candidate_pool):
         assert_same_rows(job(spark, data_dir), expected(messy_dir, job.__name__))
+    monkeypatch.undo()
+    made_up.write_tables(tmp_path, made_up.RULES)
+    assert reading.click_matrix(spark, data_dir).isEmpty()
 
 
 def test_training_samples_are_drawn_from_the_interactions_by_quota(spark, sample_dir):

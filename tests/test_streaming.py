@@ -153,3 +153,14 @@ def test_weights_keep_their_time_scale_when_the_histories_change(spark, messy_di
     pq.write_table(made_up.arrow_table("read_events", tables["read_events"]), arrivals / "0.parquet")
     weighted = live.stream_weighted_reads(spark, data_dir, work_dir)
     assert_same_rows(weighted, expected(messy_dir, "stream_weighted_reads"))
+
+
+def test_a_flood_of_redeliveries_does_not_reach_the_state_store(spark, tmp_path):
+    at = made_up.EXPORTED
+    events = [(number if number % 3 else 0, "ana", "Logged", "a", at, at, 1, 1, 1.0, 1) for number in range(30_000)]
+    made_up.write_tables(tmp_path, {"read_events": events})
+    job = WeightedReads(spark, str(tmp_path / "work"), 1.0)
+    query = job.start(stream_table(spark, str(tmp_path), "read_events"))
+    query.awaitTermination()
+    assert job.result().count() == 20_001
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
