@@ -117,6 +117,12 @@ class Portal:
         """Add keywords to any articles, by the vocabulary of the whole export."""
         return with_keywords(articles, self.vocabulary, self.stop_words)
 
+    def enriched(self, pages: DataFrame) -> DataFrame:
+        """The article rows of distinct `pages` with section, group and keywords. No other body is ranked."""
+        if self._has_stored(ENRICHED_ARTICLES):
+            return lookup(self.table(ENRICHED_ARTICLES), pages, "page", "left_semi")
+        return self.with_keywords(lookup(self.categorized, pages, "page", "left_semi"))
+
     def prepare_interactions(self, *user_types: str, details: Sequence[str] = DETAILS) -> DataFrame:
         """Build the interactions from the packed histories, even if the data folder has them stored."""
         return interactions.prepare(self.histories, self.validation, self.categorized, *user_types, details=details)
@@ -168,18 +174,14 @@ class Portal:
         return candidate_pool(self.anonymous)
 
     def pool_documents(self, sample: bool = False) -> DataFrame:
-        """The texts of the pool's pages. Only the bodies of these pages are searched for keywords."""
+        """The staged texts of the pages in the pool of all anonymous interactions, or of their 2% sample."""
 
         def pages() -> DataFrame:
             pool = candidate_pool(interactions.sample(self.anonymous)) if sample else self.pool
             return stage(pool_pages(pool), "pool")
 
-        if self._has_stored(ENRICHED_ARTICLES):
-            pooled, enriched = pages(), self.table(ENRICHED_ARTICLES)
-        else:
-            pooled, _ = concurrently(self.spark, pages, lambda: self.vocabulary)
-            enriched = self.with_keywords(lookup(self.categorized, pooled, "page", "left_semi"))
-        return stage(pool_documents(pooled, content_texts(enriched)), "documents")
+        pooled, _ = concurrently(self.spark, pages, lambda: self._has_stored(ENRICHED_ARTICLES) or self.vocabulary)
+        return stage(pool_documents(pooled, content_texts(self.enriched(pooled))), "documents")
 
     def train_engagement_model(self, sample: bool = False) -> EngagementModel:
         """Publish a new engagement model, trained on all logged-in interactions or on their 2% sample."""

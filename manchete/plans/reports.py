@@ -8,7 +8,6 @@ from manchete.operators.relational import profile, union_all
 from manchete.plans.portal import Portal
 from manchete.reading import estimates, events, interactions, reports, sequences
 from manchete.reading.histories import history_problems, pages_read, unpack
-from manchete.session import concurrently
 from manchete.sources.tables import table_path
 
 _RAW_INPUTS = ("articles", "reader_histories", "validation_readers", "read_events")
@@ -104,8 +103,8 @@ def reader_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     `keywords` found in most of their articles.
     """
     portal = Portal(spark, data_dir)
-    reads, keywords = concurrently(spark, lambda: portal.page_views, lambda: portal.with_keywords(portal.articles))
-    return reports.reader_interests(reads, keywords)
+    pages_seen = portal.page_views.select("page").distinct()
+    return reports.reader_interests(portal.page_views, portal.enriched(pages_seen))
 
 
 def article_age_at_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -44,10 +44,15 @@ def last_first(spark: SparkSession, folder: str) -> Iterator[str]:
         yield each.getPath().toString()
 
 
-def size_of(spark: SparkSession, uri: str) -> int:
-    """The bytes of a file, named as `DataFrame.inputFiles` names it."""
-    file_system, location = locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def count_inputs(table: DataFrame) -> int:
+    """The number of files that a table reads. `inputFiles` would fetch their names from the JVM one by one."""
+    return len(table._jdf.inputFiles())
+
+
+def input_bytes(table: DataFrame) -> int:
+    """The size of the files that a table reads, which should be few."""
+    located = (locate(table.sparkSession, unquote(uri)) for uri in table.inputFiles())
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
 
 
 def read_start(spark: SparkSession, path: str, limit: int) -> bytes:

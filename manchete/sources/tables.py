@@ -66,11 +66,10 @@ def spread(table: DataFrame) -> DataFrame:
 
     A table that is large enough to fill the cluster by its own splits is returned as it is.
     """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = table.inputFiles()
-    if len(paths) >= cores:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    inputs = files.count_inputs(table)
+    if inputs >= cores:
         return table
-    size = sum(files.size_of(spark, path) for path in paths)
+    size = files.input_bytes(table)
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return table.repartition(tasks) if tasks > max(len(paths), size // _SCAN_SPLIT_BYTES) else table
+    return table.repartition(tasks) if tasks > max(inputs, size // _SCAN_SPLIT_BYTES) else table

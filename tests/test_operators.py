@@ -14,7 +14,7 @@ from manchete.operators.components import connected_components
 from manchete.operators.factors import Scaler
 from manchete.operators.ranking import top_k
 from manchete.operators.relational import count_by, each_copy, lookup
-from manchete.operators.running import exact_median, number_values, running
+from manchete.operators.running import exact_median, number_values, running, running_by_range
 from manchete.operators.sampling import quotas, stratified_split
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -76,6 +76,16 @@ def test_running_totals_equal_a_window_over_the_whole_group(spark, inclusive):
     )
 
 
+def test_running_totals_follow_texts_that_differ_only_at_their_end(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(2000).selectExpr("if(id % 3 > 0, 0, id % 50) AS key", "concat('same ', id) AS text", "id")
+    assert_same_rows(
+        running_by_range(rows, ["key"], ["text"], {"total": (F.sum, F.col("id"))}),
+        rows.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy("text"))),
+    )
+
+
 def test_values_are_numbered_without_gaps_in_any_partitioning(spark):
     values = spark.range(3000).selectExpr("cast(id AS string) AS value")
     numbered = tuples(number_values(values, "value", "number"))

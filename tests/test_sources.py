@@ -14,7 +14,7 @@ from manchete.sources import csv_shards, schemas, versions
 from manchete.sources.csv_shards import HeaderError
 from manchete.sources.incremental import AppendTable, KeyedTable, TotalsTable
 from manchete.sources.scratch import RollingStage, scratch_scope, stage
-from manchete.sources.tables import read_table, spread
+from manchete.sources.tables import MOST_RULES, collect_rules, read_table, spread
 from tests import made_up
 from tests.support import tuples
 
@@ -108,6 +108,11 @@ def test_rules_are_loaded_from_files_of_their_names(spark, tmp_path):
         assert tuples(read_table(spark, str(tmp_path / "staged"), name)) == sorted(rules)
 
 
+def test_a_table_too_large_to_be_rules_is_refused(spark):
+    with pytest.raises(ValueError, match="at most"):
+        collect_rules(spark.range(MOST_RULES + 1))
+
+
 def test_unlike_shards_are_aligned_by_name(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["body", "page"], [["text", "p1"]])
     write_csv(tmp_path / "b.csv", ["page", "update_id", "title"], [["p2", 2**40, ""]])
