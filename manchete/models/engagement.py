@@ -71,9 +71,9 @@ class EngagementModel:
 
     def recommend_unread(self, reads: DataFrame, depth: int = 5) -> DataFrame:
         """The best pages for every reader, other than those among the reader's own `reads`."""
-        seen = lookup(reads.select(*CELL), self.loadings.select("page"), "page", "left_semi")
-        seen = lookup(seen, self.readers.select("user_id"), "user_id", "left_semi")
-        return best_matches_except(self.readers, self.loadings, "page", depth, stage(seen.distinct(), "seen"))
+        seen = lookup(reads.select(*CELL), self.readers.select("user_id"), "user_id", "left_semi").distinct()
+        seen = lookup(seen, self.loadings.select("page"), "page", "left_semi")
+        return best_matches_except(self.readers, self.loadings, "page", depth, stage(seen, "seen"))
 
     def recommend_approximately(self, depth: int = 5) -> DataFrame:
         """Nearly the lists of `recommend`, from only the pages with long loadings, which win nearly always.

@@ -26,8 +26,8 @@ def row_bytes(table: DataFrame) -> Column:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure the table now, and mark it for broadcast if it fits `BROADCAST_BYTES`.
 
-    Spark judges a few narrow columns of a wide table by the size of its files. It would start to shuffle the
-    other side of a join before it found out how small they are.
+    This is for joins whose other side should not be shuffled. Left to itself, Spark may start that shuffle: it
+    judges a few narrow columns by the size of the whole files, and many clusters turn its own broadcasts off.
     """
     size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
@@ -84,10 +84,10 @@ def with_support(rows: DataFrame, keys: Sequence[str], at_least: int) -> DataFra
 def keys_by_size(rows: DataFrame, keys: Sequence[str], fewest: int = 1, most: int | None = None) -> DataFrame:
     """The unusually rare or frequent keys, each with its number of rows as `size`.
 
-    They are staged, so that Spark sees when they are few enough to look up without shuffling the rows.
+    They are staged and measured, so that the rows need no shuffle to look them up while they are few.
     """
     counted = count_by(rows, keys, "size").where(F.col("size") >= fewest)
-    return stage(counted if most is None else counted.where(F.col("size") <= most), "keys")
+    return broadcast_if_small(stage(counted if most is None else counted.where(F.col("size") <= most), "keys"))
 
 
 def count_flags(rows: DataFrame, key: str, flags: dict[str, Column], name: str) -> DataFrame:

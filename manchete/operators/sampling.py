@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from manchete.functions.periods import floor_divide
 from manchete.operators.ranking import with_rank
-from manchete.operators.relational import count_by, each_copy, lookup, with_total
+from manchete.operators.relational import broadcast_if_small, count_by, each_copy, lookup, with_total
 from manchete.operators.running import rank_by_count
 from manchete.sources.scratch import stage
 
@@ -47,9 +47,7 @@ def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     return numbered.select(*columns, F.struct(*halves).alias("_ticket"))
 
 
-def _last_tickets(
-    ticketed: DataFrame, within: Sequence[str], stratum: str, fraction: Fraction
-) -> DataFrame:
+def _last_tickets(ticketed: DataFrame, within: Sequence[str], stratum: str, fraction: Fraction) -> DataFrame:
     """The ticket that fills each stratum's quota. A histogram narrows it down to one bucket to sort."""
     strata = [*within, stratum]
     bucketed = ticketed.select(*strata, "_ticket").withColumn(
@@ -63,7 +61,7 @@ def _last_tickets(
         .withColumn("places", F.col("quota") - F.col("before"))
         .where(F.col("places").between(1, F.col("size")))
     )
-    contenders = lookup(bucketed, stage(deciding, "deciding-buckets"), [*strata, "_bucket"])
+    contenders = lookup(bucketed, broadcast_if_small(stage(deciding, "deciding-buckets")), [*strata, "_bucket"])
     last = with_rank(contenders, strata, ["_ticket"]).where(F.col("rank") == F.col("places"))
     return last.select(*strata, F.col("_ticket").alias("_last"))
 
@@ -81,6 +79,6 @@ def stratified_split(
         raise ValueError(f"The fraction must lie between 0 and 1, not {fraction}")
     ticketed = stage(_with_tickets(rows, seed), "tickets")
     last_tickets = stage(_last_tickets(ticketed, within, stratum, fraction), "last-tickets")
-    marked = lookup(ticketed, last_tickets, [*within, stratum], "left")
+    marked = lookup(ticketed, broadcast_if_small(last_tickets), [*within, stratum], "left")
     is_drawn = F.col("_last").isNotNull() & (F.col("_ticket") <= F.col("_last"))
     return marked.where(is_drawn).select(*rows.columns), marked.where(~is_drawn).select(*rows.columns)

@@ -13,7 +13,7 @@ from manchete.models.content import ContentModel, pool_documents
 from manchete.models.engagement import EngagementModel
 from manchete.models.hybrid import HybridModel
 from manchete.models.served import ModelFolders
-from manchete.operators.relational import lookup
+from manchete.operators.relational import broadcast_if_small, lookup
 from manchete.operators.tfidf import Vocabulary
 from manchete.reading import interactions
 from manchete.reading.histories import DETAILS
@@ -119,6 +119,7 @@ class Portal:
 
     def enriched(self, pages: DataFrame) -> DataFrame:
         """The article rows of distinct `pages` with section, group and keywords. No other body is ranked."""
+        pages = broadcast_if_small(pages.select("page"))
         if self._has_stored(ENRICHED_ARTICLES):
             return lookup(self.table(ENRICHED_ARTICLES), pages, "page", "left_semi")
         return self.with_keywords(lookup(self.categorized, pages, "page", "left_semi"))

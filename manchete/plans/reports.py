@@ -8,6 +8,7 @@ from manchete.operators.relational import profile, union_all
 from manchete.plans.portal import Portal
 from manchete.reading import estimates, events, interactions, reports, sequences
 from manchete.reading.histories import history_problems, pages_read, unpack
+from manchete.sources.scratch import stage
 from manchete.sources.tables import table_path
 
 _RAW_INPUTS = ("articles", "reader_histories", "validation_readers", "read_events")
@@ -103,7 +104,7 @@ def reader_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     `keywords` found in most of their articles.
     """
     portal = Portal(spark, data_dir)
-    pages_seen = portal.page_views.select("page").distinct()
+    pages_seen = stage(portal.page_views.select("page").distinct(), "pages")
     return reports.reader_interests(portal.page_views, portal.enriched(pages_seen))
 
 

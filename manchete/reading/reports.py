@@ -7,7 +7,7 @@ from manchete.catalogue.sections import BASIC, EXTENDED, SectionRules
 from manchete.functions.periods import DAY, floor_divide, micros
 from manchete.functions.scores import by_score
 from manchete.operators.ranking import in_rank_order, top_k
-from manchete.operators.relational import count_by, lookup, union_all, with_total
+from manchete.operators.relational import broadcast_if_small, count_by, lookup, union_all, with_total
 from manchete.operators.running import rank_by_count
 from manchete.reading.events import each_event_once
 from manchete.reading.readers import READER
@@ -46,7 +46,7 @@ def reading_volume(reads: DataFrame) -> DataFrame:
 
 def unknown_articles(reads: DataFrame, events: DataFrame, articles: DataFrame, updates: DataFrame) -> DataFrame:
     """The pages that are read but not in the export, with their audience and whether an update has them."""
-    exported = articles.select("page").distinct()
+    exported = broadcast_if_small(articles.select("page").distinct())
 
     def unknown(rows: DataFrame) -> DataFrame:
         return lookup(rows.where(F.col("page").isNotNull()), exported, "page", "left_anti")

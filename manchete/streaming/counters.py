@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from manchete.functions.periods import HOUR, period_start
 from manchete.operators.ranking import top_k
-from manchete.operators.relational import count_by, lookup
+from manchete.operators.relational import broadcast_if_small, count_by, lookup
 from manchete.reading.matrices import CELL, click_totals, mean_clicks
 from manchete.reading.readers import LOGGED, has_type
 from manchete.sources.incremental import TotalsTable
@@ -19,7 +19,7 @@ class SectionHours(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, page_sections: DataFrame):
         super().__init__(spark, folder)
-        self._page_sections = page_sections
+        self._page_sections = broadcast_if_small(page_sections)
         schema = "hour_start timestamp, section string, read_count bigint, logged_reads bigint, total_clicks bigint"
         self.hours = TotalsTable(spark, f"{folder}/hours", schema, ["hour_start", "section"])
 

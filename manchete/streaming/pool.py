@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.functions.parsing import to_instant
-from manchete.operators.relational import count_by, lookup
+from manchete.operators.relational import broadcast_if_small, count_by, lookup
 from manchete.reading.pool import POPULAR_READS, is_recent
 from manchete.reading.readers import ANONYMOUS, has_type
 from manchete.session import concurrently
@@ -18,7 +18,7 @@ class LivePool(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame, popular: int = POPULAR_READS):
         super().__init__(spark, folder)
-        self._issued = catalogue.select("page", to_instant(F.col("issued")).alias("issued"))
+        self._issued = broadcast_if_small(catalogue.select("page", to_instant(F.col("issued")).alias("issued")))
         self._popular = popular
         self.counts = TotalsTable(
             spark, f"{folder}/counts", "page string, issued timestamp, read_count bigint", ["page", "issued"]

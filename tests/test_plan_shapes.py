@@ -49,6 +49,11 @@ def test_labels_too_large_to_broadcast_are_joined_by_a_shuffle(session, written,
     assert "Broadcast" not in written[0]
 
 
+def test_reads_are_never_shuffled_by_their_section(session, written, messy_dir):
+    reports.split_balance(session, messy_dir)
+    assert not re.search(r"Exchange hashpartitioning\(.*coalesce\(section", "".join(written))
+
+
 def test_the_terms_of_a_body_are_not_shuffled_for_its_keywords(session, messy_dir):
     plan = physical_plan(catalogue.top_keywords(session, messy_dir))
     assert not re.search(r"Exchange hashpartitioning\(.*term", plan)
