@@ -141,7 +141,10 @@ def _search_cells(visits: DataFrame, placed: DataFrame, width: int) -> DataFrame
 def _without_spare_copies(candidates: DataFrame, queries: DataFrame) -> DataFrame:
     """Of candidates with equal vectors, only as many as the longest list has places, and one to skip."""
     deepest = queries.agg(F.max("depth")).first()[0] or 0
-    return stage(top_k(candidates, ["factors"], ["item"], deepest + 1).drop("rank"), "candidates")
+    # A 128-bit hash stands in for the vector, which Spark would sort far more slowly.
+    halves = {half: F.xxhash64(F.lit(half), "factors") for half in ("high", "low")}
+    kept = top_k(candidates.withColumns(halves), list(halves), ["item"], deepest + 1)
+    return stage(kept.select(*candidates.columns), "candidates")
 
 
 def _split_off_head(candidates: DataFrame, width: int) -> tuple[pa.Table, np.ndarray, DataFrame]:

@@ -45,6 +45,7 @@ def document_frequencies(
 
 def term_statistics(documents: DataFrame, text: str, stop_words: Collection[str] = ()) -> DataFrame:
     """Per `term`, the `df` of `document_frequencies` and all its `occurrences`, from one pass."""
+    # Each document lists its distinct terms and then all of them; a term's position says which count it adds to.
     words = documents.select(terms(F.col(text)).alias("all")).withColumn("once", F.array_distinct("all"))
     listed = words.select(F.size("once").alias("distinct"), F.concat("once", "all").alias("both"))
     listed = listed.select("distinct", F.posexplode_outer("both").alias("at", "term")).dropna()
@@ -61,7 +62,7 @@ class Vocabulary:
     documents: int
 
     def staged(self) -> "Vocabulary":
-        """The vocabulary computed now, so that Spark knows whether it is small enough to broadcast."""
+        """The vocabulary computed now, so that it can be measured and used without reading the corpus again."""
         return Vocabulary(stage(self.frequencies, "vocabulary"), self.documents)
 
     def with_idf(self) -> DataFrame:
@@ -92,6 +93,7 @@ class Vocabulary:
         common = self.frequencies.where(F.col("df") >= least_df).select("term", "df")
         weighed = counts.join(F.broadcast(common), "term", "left").withColumn("tfidf", self._tfidf(least_df))
         if least_df:
+            # So far `tfidf` is a lower bound, and with a `df` of 0 it would be an upper one.
             best_first = Window.partitionBy(*document).orderBy(F.desc("tfidf"))
             bar = F.nth_value("tfidf", k).over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
             in_reach = F.isnull("bar") | (self._tfidf(0) >= F.col("bar") - TIE_SLACK)

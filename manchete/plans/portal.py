@@ -181,7 +181,10 @@ class Portal:
             pool = candidate_pool(interactions.sample(self.anonymous)) if sample else self.pool
             return stage(pool_pages(pool), "pool")
 
-        pooled, _ = concurrently(self.spark, pages, lambda: self._has_stored(ENRICHED_ARTICLES) or self.vocabulary)
+        if self._has_stored(ENRICHED_ARTICLES):
+            pooled = pages()
+        else:
+            pooled, _ = concurrently(self.spark, pages, lambda: self.vocabulary)
         return stage(pool_documents(pooled, content_texts(self.enriched(pooled))), "documents")
 
     def train_engagement_model(self, sample: bool = False) -> EngagementModel:
