@@ -4,7 +4,6 @@ A staged table cuts lineage, survives the loss of any executor and tells the pla
 Only folders that this module made are ever removed.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,14 +17,14 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder or, where the session names none, its warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="manchete-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
