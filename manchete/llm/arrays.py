@@ -85,7 +85,7 @@ class HashArray:
         order = np.argsort(hashes)
         self._hashes, self._values = hashes[order], values[order]
 
-    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+    def get(self, keys: np.ndarray, default: np.ndarray | float) -> np.ndarray:
         """The value of each key, or the default."""
         if not len(self._hashes):
             return np.full(len(keys), default, self._values.dtype)

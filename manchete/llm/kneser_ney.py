@@ -27,7 +27,7 @@ START = 0
 # The most n-grams in all models together. Each takes at most 32 bytes.
 MODEL_GRAMS = 2_000_000
 
-# Turns a block of texts into all their symbols and the offsets of the texts in them.
+# Turns a block of texts into all their n-grams and the offsets of the texts in them.
 Spelling = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -37,6 +37,8 @@ def _mask(order: int) -> int:
 
 def grams_of(symbols: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that ends at each symbol."""
+    if not 1 <= order <= 4:
+        raise ValueError("The order must be from 1 to 4")
     firsts = offsets[offsets < len(symbols)]
     lanes = np.zeros((len(symbols), 4), "<u2")
     lanes[:, 0] = symbols
@@ -73,10 +75,8 @@ class KneserNey(NamedTuple):
         return base
 
 
-def count_grams(examples: DataFrame, spell: Spelling, order: int) -> DataFrame:
+def count_grams(examples: DataFrame, spell: Spelling) -> DataFrame:
     """From rows of an integer `label` and a `text`, the `count` of every `gram` under every `label`."""
-    if not 1 <= order <= 64 // SYMBOL_BITS:
-        raise ValueError("The order must be from 1 to 4")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -84,7 +84,7 @@ def count_grams(examples: DataFrame, spell: Spelling, order: int) -> DataFrame:
             for label in np.unique(labels):
                 texts = batch["text"].filter(labels == label)
                 for block in blocks(texts):
-                    grams = grams_of(*spell(texts[block]), order)
+                    grams, _ = spell(texts[block])
                     found, counts = pa.array(grams.view(np.int64)).value_counts().flatten()
                     yield {"label": np.full(len(found), label), "gram": found, "count": counts}
 

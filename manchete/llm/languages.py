@@ -32,9 +32,10 @@ _SHARPNESSES = [2 ** (step / 2) for step in range(-10, 7)]
 
 
 class _Alphabet:
-    """Spells a text as its letters in lower case, with one gap for whatever follows a run of letters."""
+    """Spells a text as n-grams of its letters in lower case, with one gap for whatever follows a run of letters."""
 
-    def __init__(self):
+    def __init__(self, order: int):
+        self._order = order
         # Characters beyond 16 bits share the numbers that Unicode leaves to surrogates.
         self._symbols = (SURROGATES.start + np.arange(CODE_POINTS) % len(SURROGATES)).astype(np.uint16)
         self._symbols[:SYMBOLS] = [ord(chr(point).lower()[0]) for point in range(SYMBOLS)]
@@ -47,17 +48,17 @@ class _Alphabet:
         after_gap = np.append(True, is_gap)
         after_gap[offsets] = True
         needless = is_gap & after_gap[:-1]
-        return symbols[~needless], offsets - np.searchsorted(np.flatnonzero(needless), offsets)
+        offsets = offsets - np.searchsorted(np.flatnonzero(needless), offsets)
+        return grams_of(symbols[~needless], offsets, self._order), offsets
 
 
 class _Models(NamedTuple):
     alphabet: _Alphabet
     by_language: list[KneserNey]
-    order: int
 
     def measure(self, texts: pa.Array) -> Columns:
-        symbols, offsets = self.alphabet.spell(texts)
-        grams, places = distinct_numbers(grams_of(symbols, offsets, self.order))
+        grams, offsets = self.alphabet.spell(texts)
+        grams, places = distinct_numbers(grams)
         lengths = np.diff(offsets)
         entropies = np.zeros((len(texts), len(self.by_language)))
         for language, model in enumerate(self.by_language):
@@ -134,9 +135,9 @@ class LanguageIdentifier:
         can_spare = F.col("lang").isin([name for name in languages if sizes[name] >= _FEWEST_TO_CALIBRATE])
         set_aside = can_spare & (F.xxhash64("text") % _CALIBRATION_EVERY == 0)
 
-        alphabet = share(spark, _Alphabet())
-        counts = count_grams(labelled.where(~set_aside), lambda texts: alphabet.value.spell(texts), order)
-        models = share(spark, _Models(alphabet.value, estimate(counts, len(languages), order), order))
+        alphabet = share(spark, _Alphabet(order))
+        counts = count_grams(labelled.where(~set_aside), lambda texts: alphabet.value.spell(texts))
+        models = share(spark, _Models(alphabet.value, estimate(counts, len(languages), order)))
         alphabet.destroy()
         with scratch_scope(spark):
             measured = _with_entropies(labelled.where(set_aside), models).where("n_characters > 0").drop("text")

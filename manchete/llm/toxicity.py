@@ -1,9 +1,9 @@
 """Toxicity scores from two Kneser-Ney models of words: one of toxic texts and one of ordinary texts.
 
 The evidence is the difference of the two log-likelihoods per word, and a logistic curve turns it into a probability.
-Rare expressions would only add noise to that difference, so they are smoothed through counts that the classes share.
-Both models back off to a third one made of their pooled counts, and all words that are neither common nor
-significantly more frequent in one class are counted as one word.
+Rare expressions would only add noise to that difference, so they are smoothed through shared counts. A word that is
+not significantly more frequent in one class is counted with all words of its stem, and if that stem is not either,
+with all other such words. Both models also back off to a third one that is made of their pooled counts.
 """
 
 from collections.abc import Iterator
@@ -12,39 +12,49 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from manchete.llm.arrays import HashArray, distinct_numbers, owners, run_starts, sums
+from manchete.llm.arrays import HashArray, distinct_numbers, mix, owners, run_starts, sums
 from manchete.llm.documents import hidden_name
 from manchete.llm.kneser_ney import START, KneserNey, count_grams, estimate, grams_of
 from manchete.llm.tasks import Columns, map_blocks, share, whole_text, with_measures
-from manchete.llm.texts import plain_words
+from manchete.llm.texts import Words, plain_words
 from manchete.operators.relational import union_all
 from manchete.sources.scratch import scratch_scope, stage
 
 _ORDINARY, _TOXIC, _POOLED = range(3)
 _OTHER_WORD = START + 1
-_COMMON_WORDS = 100
+_STEM_LETTERS = 4
 _TELLING_WORDS = 30_000
 # What the G statistic with one degree of freedom exceeds by chance once in a thousand times.
 _SIGNIFICANT = 10.83
+# A smaller difference in frequency than this factor rather reflects the languages or sources of the examples.
+_TELLING_FACTOR = 5
 # One example in so many is set aside for the logistic curve, if that leaves enough of each class on both sides.
 _CALIBRATION_EVERY = 5
 _FEWEST_TO_CALIBRATE = 5
+# Ratios beyond this count only by their logarithm, so that a few very short texts do not flatten the curve.
+_LINEAR_RATIO = 0.05
+
+
+def _stem_hashes(words: Words) -> np.ndarray:
+    return mix(words._replace(distinct=pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS)).distinct_hashes())
 
 
 class _Vocabulary:
-    """Spells a text as the numbers of its words."""
+    """Spells a text as n-grams of its telling words and stems, with one symbol for all other words."""
 
-    def __init__(self, hashes: np.ndarray):
-        self.size = len(hashes) + 1
+    def __init__(self, hashes: np.ndarray, order: int):
+        self.size, self._order = len(hashes) + 1, order
         self._symbols = HashArray(hashes, _OTHER_WORD + 1 + np.arange(len(hashes), dtype=np.uint16))
 
     def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = plain_words(texts)
-        return self._symbols.get(words.distinct_hashes(), _OTHER_WORD)[words.ids], words.offsets
+        symbols = self._symbols.get(words.distinct_hashes(), self._symbols.get(_stem_hashes(words), _OTHER_WORD))
+        return grams_of(symbols[words.ids], words.offsets, self._order), words.offsets
 
 
 class _Models(NamedTuple):
@@ -54,8 +64,8 @@ class _Models(NamedTuple):
     pooled: KneserNey
 
     def log_ratios(self, texts: pa.Array) -> pa.Array:
-        symbols, offsets = self.vocabulary.spell(texts)
-        grams, places = distinct_numbers(grams_of(symbols, offsets, len(self.pooled.levels)))
+        grams, offsets = self.vocabulary.spell(texts)
+        grams, places = distinct_numbers(grams)
         shared = self.pooled.probabilities(grams, 1 / self.vocabulary.size)
         ratios = np.log(self.toxic.probabilities(grams, shared) / self.ordinary.probabilities(grams, shared))
         lengths = np.diff(offsets)
@@ -85,11 +95,11 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
 
 def _texts_per_word(block: pa.RecordBatch) -> Iterator[Columns]:
     words = plain_words(block["text"])
-    hashes, places = distinct_numbers(words.distinct_hashes())
-    cells = np.sort(owners(words.offsets) << 32 | places[words.ids])
-    texts, found = np.divmod(cells[run_starts(cells)], 1 << 32)
-    counts = np.bincount(2 * found + block["label"].to_numpy()[texts], minlength=2 * len(hashes))
-    yield {"word": hashes.view(np.int64), "ordinary": counts[_ORDINARY::2], "toxic": counts[_TOXIC::2]}
+    for hashes, places in map(distinct_numbers, (words.distinct_hashes(), _stem_hashes(words))):
+        cells = np.sort(owners(words.offsets) << 32 | places[words.ids])
+        texts, found = np.divmod(cells[run_starts(cells)], 1 << 32)
+        counts = np.bincount(2 * found + block["label"].to_numpy()[texts], minlength=2 * len(hashes))
+        yield {"word": hashes.view(np.int64), "ordinary": counts[_ORDINARY::2], "toxic": counts[_TOXIC::2]}
 
 
 def _g_statistic(ordinary_texts: int, toxic_texts: int) -> Column:
@@ -103,14 +113,18 @@ def _g_statistic(ordinary_texts: int, toxic_texts: int) -> Column:
     return 2 * (apart - fit(ordinary + toxic, ordinary_texts + toxic_texts))
 
 
-def _vocabulary(examples: DataFrame, ordinary_texts: int, toxic_texts: int) -> _Vocabulary:
+def _telling_words(examples: DataFrame, ordinary_texts: int, toxic_texts: int) -> np.ndarray:
+    """The hashes of the words and stems that are in far more texts of one class, the most significant ones first."""
     partial = map_blocks(examples, _texts_per_word, "word long, ordinary long, toxic long")
     words = partial.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    texts = F.col("ordinary") + F.col("toxic")
-    words = stage(words.withColumn("g", _g_statistic(ordinary_texts, toxic_texts)), "words")
-    common = words.orderBy(texts.desc(), "word").limit(_COMMON_WORDS)
-    telling = words.where((F.col("g") >= _SIGNIFICANT) & (texts > 1)).orderBy(F.desc("g"), "word").limit(_TELLING_WORDS)
-    return _Vocabulary(np.unique(common.union(telling).toArrow()["word"].to_numpy().view(np.uint64)))
+    rates = F.col("ordinary") * toxic_texts, F.col("toxic") * ordinary_texts
+    telling = (
+        words.where("ordinary + toxic > 1")
+        .where(F.greatest(*rates) >= _TELLING_FACTOR * F.least(*rates))
+        .withColumn("g", _g_statistic(ordinary_texts, toxic_texts))
+        .where(F.col("g") >= _SIGNIFICANT)
+    )
+    return telling.orderBy(F.desc("g"), "word").limit(_TELLING_WORDS).toArrow()["word"].to_numpy().view(np.uint64)
 
 
 def _logistic_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -158,17 +172,17 @@ class ToxicityModel:
                 cells = [cell for cell in cells if not cell.set_aside]
             sizes = [sum(cell.texts for cell in cells if cell.label == label) for label in (_ORDINARY, _TOXIC)]
 
-            vocabulary = _vocabulary(training, *sizes)
+            vocabulary = _Vocabulary(_telling_words(training, *sizes), order)
             counts = (
-                count_grams(training, vocabulary.spell, order)
+                count_grams(training, vocabulary.spell)
                 .withColumn("label", F.explode(F.array("label", F.lit(_POOLED))))
                 .groupBy("label", "gram")
                 .agg(F.sum("count").alias("count"))
             )
             models = share(spark, _Models(vocabulary, *estimate(counts, _POOLED + 1, order)))
             measured = _with_log_ratio(calibration, models).select("log_ratio", "label").dropna().toArrow()
-        evidence, outcomes = (column.to_numpy() for column in measured.sort_by("log_ratio").columns)
-        return cls(models, *_logistic_curve(evidence, outcomes))
+        ratios, outcomes = (column.to_numpy() for column in measured.sort_by("log_ratio").columns)
+        return cls(models, *_logistic_curve(np.arcsinh(ratios / _LINEAR_RATIO), outcomes))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `log_ratio`, the evidence per word; `score`, from 0 to 1; and `predicted`, 1 from a score of one half on.
@@ -185,4 +199,5 @@ class ToxicityModel:
         return _with_log_ratio(docs, self.models, ratio).where(self._probability(ratio) < 0.5).drop(ratio)
 
     def _probability(self, log_ratio: str) -> Column:
-        return F.coalesce(1 / (1 + F.exp(-self.intercept - self.slope * F.col(log_ratio))), F.lit(0.0))
+        logit = self.intercept + self.slope * F.asinh(F.col(log_ratio) / _LINEAR_RATIO)
+        return F.coalesce(1 / (1 + F.exp(-logit)), F.lit(0.0))

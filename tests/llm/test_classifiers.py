@@ -38,7 +38,8 @@ def packed(grams: list[str]) -> np.ndarray:
 
 def test_models_follow_the_definition_and_stay_normalized_when_pruned(spark):
     rows = [(n % 2, prose(n, 40)) for n in range(8)] + [(0, ""), (1, "b")]
-    counts = count_grams(frame(spark, rows, "label int, text string"), code_points, 3)
+    examples = frame(spark, rows, "label int, text string")
+    counts = count_grams(examples, lambda texts: (grams_of(*code_points(texts), 3), None))
     grams = ["\0\0b", "\0ba", "tum", "um ", "mba", "zzz", "baz", "zba"]
     for label, model in enumerate(estimate(counts, 3, 3)):
         wanted = [by_definition([text for own, text in rows if own == label], gram) for gram in grams]
