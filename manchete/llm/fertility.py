@@ -32,7 +32,7 @@ SCRIPTS = (
     *("Thai", "Georgian", "Hangul", "Ethiopic", "Hiragana", "Katakana", "Han"),
 )
 # Each measure, with how far at least its band reaches to either side of the median.
-MEASURES = {"chars_per_token": 0.25, "byte_fallback_share": 0.02, "token_entropy": 0.04}
+MEASURES = {"chars_per_token": 0.25, "byte_fallback_share": 0.05, "token_entropy": 0.04, "collision_entropy": 0.04}
 
 _FEWEST_WORDS = 20
 _MOST_REPEATED_PERCENT = 30
@@ -68,7 +68,10 @@ class _RankVocabulary:
 
 
 def _fit(vocabulary: _PieceVocabulary | _RankVocabulary, words: Words, characters: np.ndarray) -> list[pa.Array]:
-    """The `MEASURES` of each text. Entropy is given as a share of the most that so many tokens could have."""
+    """The `MEASURES` of each text. Entropies are given as shares of the most that so many tokens could have.
+
+    Rényi's collision entropy reacts more than Shannon's to one dominant token, such as the separator of a menu.
+    """
     distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
     tokens, offsets = vocabulary.encode(distinct, pc.binary_length(words.distinct).to_numpy())
     per_word = np.diff(offsets)[words.ids]
@@ -78,12 +81,13 @@ def _fit(vocabulary: _PieceVocabulary | _RankVocabulary, words: Words, character
     uses.sort()
     firsts = np.flatnonzero(run_starts(uses))
     times = np.diff(firsts, append=len(uses))
-    repetition = np.bincount(uses[firsts] >> 32, times * np.log2(times), len(counts))
-    some = np.maximum(counts, 1)
+    text_offsets = np.searchsorted(firsts, offsets_of(counts))
+    some, most_bits = np.maximum(counts, 1), np.log2(np.maximum(counts, 2))
     values = (
         characters / some,
         words.total(sums(vocabulary.is_fallback[tokens], offsets)) / some,
-        1 - repetition / (some * np.log2(np.maximum(counts, 2))),
+        1 - sums(times * np.log2(times), text_offsets) / some / most_bits,
+        1 - np.log2(np.maximum(sums(times * times, text_offsets), 1) / some) / most_bits,
     )
     return [pa.array(each, mask=counts == 0) for each in values]
 

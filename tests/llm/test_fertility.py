@@ -62,6 +62,8 @@ def test_odd_rows_are_measured_as_the_libraries_tokenize_them(spark):
             assert by_id[doc_id][f"chars_per_token_{name}"] == pytest.approx((len(text) + 1) / len(ids))
             assert by_id[doc_id][f"byte_fallback_share_{name}"] == pytest.approx(np.mean(list(map(is_fallback, ids))))
             assert by_id[doc_id][f"token_entropy_{name}"] == pytest.approx(entropy)
+            collisions = sum((n / len(ids)) ** 2 for n in Counter(ids).values())
+            assert by_id[doc_id][f"collision_entropy_{name}"] == pytest.approx(-math.log(collisions, len(ids)))
     assert (by_id[1].script, by_id[1].token_entropy_bytes, by_id[8].script) == ("None", None, "Latin")
 
 
