@@ -1,27 +1,34 @@
 """Articles that cannot be classified, dated, given their keywords or served."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.catalogue.keywords import KEYWORDS_PER_ARTICLE
+from manchete.catalogue.keywords import KEYWORDS_PER_ARTICLE, body_terms, with_body_id
 from manchete.functions.parsing import to_instant
 from manchete.functions.text import fingerprint, terms, url_section
-from manchete.operators.relational import count_flags
+from manchete.operators.relational import count_by, count_flags, lookup
+from manchete.operators.tfidf import StopWords
 
 
-def catalogue_problems(articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """One row per `page` and `problem`, with the `row_count` of the page's rows that have it."""
+def _with_term_count(articles: DataFrame, stop_words: StopWords) -> DataFrame:
+    """Add the number of distinct `terms` in the body. With few stop words, that takes no shuffle."""
+    if isinstance(stop_words, DataFrame):
+        counts = count_by(body_terms(articles, stop_words), ["body_id"], "terms")
+        return lookup(with_body_id(articles), counts, "body_id", "left").drop("body_id").fillna(0, ["terms"])
     stop_list = F.lit(list(stop_words)).cast("array<string>")
-    distinct_terms = F.size(F.array_except(terms(F.coalesce("body", F.lit(""))), stop_list))
+    return articles.withColumn("terms", F.size(F.array_except(terms(F.coalesce("body", F.lit(""))), stop_list)))
+
+
+def catalogue_problems(articles: DataFrame, stop_words: StopWords) -> DataFrame:
+    """One row per `page` and `problem`, with the `row_count` of the page's rows that have it."""
     row_problems = {
         "no_section": url_section(F.col("url")).isNull(),
         "bad_issued": to_instant(F.col("issued")).isNull(),
-        "few_terms": distinct_terms < KEYWORDS_PER_ARTICLE,
+        "few_terms": F.col("terms") < KEYWORDS_PER_ARTICLE,
         "missing_detail": F.isnull("url") | F.isnull("title") | F.isnull("body"),
     }
-    checked = articles.withColumns({**row_problems, "version": fingerprint(F.to_json(F.struct("*")))})
+    version = fingerprint(F.to_json(F.struct(*articles.columns)))
+    checked = _with_term_count(articles, stop_words).withColumns({**row_problems, "version": version})
     rows = F.count("*")
     counts = {
         "repeated_page": F.when(rows > 1, rows),

@@ -1,7 +1,5 @@
 """The words of article bodies: vocabulary, keywords and TF-IDF vectors."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +8,18 @@ from manchete.functions.text import content_text, fingerprint
 from manchete.operators.ranking import in_rank_order
 from manchete.operators.relational import count_by, each_copy, keys_by_size, lookup
 from manchete.operators.running import running_by_range
-from manchete.operators.tfidf import Vocabulary, document_frequencies, term_counts, term_statistics
+from manchete.operators.tfidf import StopWords, Vocabulary, document_frequencies, term_counts, term_statistics
 from manchete.sources.tables import spread
 
 KEYWORDS_PER_ARTICLE = 5
 
 
-def fit_vocabulary(articles: DataFrame, stop_words: Collection[str]) -> Vocabulary:
+def fit_vocabulary(articles: DataFrame, stop_words: StopWords) -> Vocabulary:
     """The vocabulary of all bodies. Every row is a document, even a repeated or an empty one."""
     return Vocabulary(document_frequencies(spread(articles), "body", stop_words), articles.count())
 
 
-def describe_vocabulary(articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def describe_vocabulary(articles: DataFrame, stop_words: StopWords) -> DataFrame:
     """Every term of all bodies with its `df`, `occurrences` and `idf`."""
     return Vocabulary(term_statistics(spread(articles), "body", stop_words), articles.count()).with_idf()
 
@@ -31,7 +29,7 @@ def with_body_id(articles: DataFrame) -> DataFrame:
     return articles.withColumn("body_id", fingerprint(F.col("body")))
 
 
-def body_terms(articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def body_terms(articles: DataFrame, stop_words: StopWords) -> DataFrame:
     """The term counts of each distinct body, by `body_id`. Copies of a body are read only once."""
     bodies = with_body_id(articles.select("body")).dropDuplicates(["body_id"])
     return term_counts(bodies, "body", stop_words)
@@ -42,7 +40,7 @@ def _attach(articles: DataFrame, by_body: DataFrame) -> DataFrame:
 
 
 def with_keywords(
-    articles: DataFrame, vocabulary: Vocabulary, stop_words: Collection[str], k: int = KEYWORDS_PER_ARTICLE
+    articles: DataFrame, vocabulary: Vocabulary, stop_words: StopWords, k: int = KEYWORDS_PER_ARTICLE
 ) -> DataFrame:
     """Add `keywords`: the body's `k` terms of highest TF-IDF, best first, or as many as it has."""
     best = vocabulary.best_terms(body_terms(articles, stop_words), k)
@@ -50,13 +48,13 @@ def with_keywords(
     return attached.withColumn("keywords", F.coalesce("keywords", F.array().cast("array<string>")))
 
 
-def with_new_terms(articles: DataFrame, vocabulary: Vocabulary, stop_words: Collection[str]) -> DataFrame:
+def with_new_terms(articles: DataFrame, vocabulary: Vocabulary, stop_words: StopWords) -> DataFrame:
     """Add `new_terms`: how many distinct terms of the body the vocabulary lacks."""
     unknown = lookup(body_terms(articles, stop_words), vocabulary.frequencies, "term", "left_anti")
     return _attach(articles, count_by(unknown, ["body_id"], "new_terms")).fillna(0, ["new_terms"])
 
 
-def enrich(articles: DataFrame, rules: SectionRules, stop_words: Collection[str]) -> DataFrame:
+def enrich(articles: DataFrame, rules: SectionRules, stop_words: StopWords) -> DataFrame:
     """Add `section`, `section_group` and `keywords` to a whole catalogue."""
     return with_keywords(rules.categorize(articles), fit_vocabulary(articles, stop_words).staged(), stop_words)
 
@@ -78,6 +76,6 @@ def _number_copies(articles: DataFrame) -> DataFrame:
     return numbered.union(lookup(bodies, repeated, "page", "left_anti").withColumn("copy_no", F.lit(1)))
 
 
-def body_vectors(articles: DataFrame, vocabulary: Vocabulary, stop_words: Collection[str]) -> DataFrame:
+def body_vectors(articles: DataFrame, vocabulary: Vocabulary, stop_words: StopWords) -> DataFrame:
     """The sparse matrix of all bodies: `page`, `copy_no`, `term`, `term_count` and unit-length `tfidf`."""
     return vocabulary.unit_vectors(term_counts(_number_copies(articles), "body", stop_words))

@@ -1,88 +1,36 @@
-"""Related articles for the whole catalogue, by the cosine of their full bodies.
-
-Similar articles mostly agree on their heaviest terms. Partners are therefore found on those terms alone
-and then scored on all terms: a page may be missed, but every score is the true one. How much is missed
-is measured against the exact partners of a pilot sample, and the search is widened until it is little
-enough. Widened to all terms, it is exact.
-"""
-
-import logging
-from collections.abc import Collection
-from itertools import count
+"""Related articles for the whole catalogue, by the exact cosine of their full bodies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.catalogue.keywords import body_terms, with_body_id
+from manchete.catalogue.keywords import with_body_id
 from manchete.functions.scores import by_score
-from manchete.operators import sparse_vectors
 from manchete.operators.ranking import ascending, first_per_key, top_k
 from manchete.operators.relational import lookup
 from manchete.operators.sparse_search import nearest_neighbours
-from manchete.operators.tfidf import Vocabulary
-from manchete.session import concurrently
+from manchete.operators.tfidf import StopWords, Vocabulary, term_counts
 from manchete.sources.scratch import stage
 
-log = logging.getLogger(__name__)
-
-RECALL = 0.95
-LEADING_TERMS = 10
-
-_PILOT_BODIES = 512
-
-
-def _unordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("seed", "body_id").alias("seed"), F.greatest("seed", "body_id").alias("body_id"))
-
-
-def _partners(bodies: DataFrame, k: int, threshold: float) -> DataFrame:
-    """Pairs of bodies, each once, among which are nearly all of each body's `k` best."""
-
-    def search(breadth: int) -> DataFrame:
-        leading = sparse_vectors.heaviest_cells(bodies, "body_id", LEADING_TERMS * breadth)
-        near = nearest_neighbours(leading, "body_id", "feature", "weight", 2 * k * breadth, threshold * 2 / 3)
-        return stage(_unordered(near).distinct(), "partners")
-
-    def pilot() -> DataFrame:
-        scored = sparse_vectors.scores_of_sample(bodies, "body_id", _PILOT_BODIES, threshold)
-        return stage(_unordered(top_k(scored, ["seed"], by_score("score", "body_id"), k)), "pilot")
-
-    found, exact = concurrently(bodies.sparkSession, lambda: search(1), pilot)
-    for doublings in count(1):
-        checked = exact.join(found.withColumn("found", F.lit(1)), found.columns, "left")
-        wanted, hit = checked.agg(F.count("*"), F.count("found")).first()
-        log.info("The search finds %d of the pilot's %d related articles", hit, wanted)
-        if hit >= RECALL * wanted:
-            return found
-        found = search(2**doublings)
-
-
-def _similar_bodies(bodies: DataFrame, k: int, threshold: float) -> DataFrame:
-    """Each `seed` body with itself and with its partners, as `body_id` with the true `score`."""
-    paired = lookup(_partners(bodies, k, threshold), bodies, "body_id")
-    paired = lookup(paired, bodies.toDF("seed", "seed_vector"), "seed")
-    scored = paired.select("seed", "body_id", sparse_vectors.dot("seed_vector", "vector").alias("score"))
-    scored = stage(scored, "pairs").where(F.col("score") >= threshold)
-    mirrored = scored.select("body_id", "seed", "score")
-    return scored.union(mirrored).union(bodies.select("body_id", "body_id", F.lit(1.0)))
-
 
 def related_by_body(
-    articles: DataFrame, vocabulary: Vocabulary, stop_words: Collection[str], k: int = 5, threshold: float = 0.3
+    articles: DataFrame, vocabulary: Vocabulary, stop_words: StopWords, k: int = 5, threshold: float = 0.3
 ) -> DataFrame:
     """For each page as `seed`, up to `k` other pages whose `score` reaches the threshold, by `rank`.
 
-    A page is represented by its smallest body. Pages with equal bodies are searched for only once.
+    A page is represented by its smallest body. Pages with equal bodies are searched for only once, under the
+    smallest of them as their `leader`.
     """
-    pages = stage(first_per_key(articles.select("page", "body"), ["page"], ascending("body")), "bodies")
-    cells = vocabulary.unit_vectors(body_terms(pages, stop_words)).withColumn("term", F.xxhash64("term"))
-    bodies = stage(sparse_vectors.gather(cells, "body_id", "term", "tfidf"), "vectors")
-    pages = with_body_id(pages).drop("body")
-
+    pages = stage(with_body_id(first_per_key(articles.select("page", "body"), ["page"], ascending("body"))), "bodies")
+    bodies = first_per_key(pages, ["body_id"], ["page"]).select(F.col("page").alias("leader"), "body")
+    cells = vocabulary.unit_vectors(term_counts(bodies, "body", stop_words))
+    cells = stage(cells.select("leader", "term", "tfidf"), "vectors")
+    others = nearest_neighbours(cells, "leader", "term", "tfidf", k, threshold).select("seed", "leader", "score")
+    similar = others.union(cells.select("leader").distinct().select("leader", "leader", F.lit(1.0)))
+
+    led = lookup(pages, pages.groupBy("body_id").agg(F.min("page").alias("leader")), "body_id").select("page", "leader")
     # One page more than `k` is enough, per body and per list: only the seed itself has to leave.
-    holders = top_k(pages, ["body_id"], ["page"], k + 1).drop("rank")
-    scored = lookup(_similar_bodies(bodies, k, threshold), holders, "body_id")
-    lists = top_k(scored, ["seed"], by_score("score", "page"), k + 1)
-    lists = lists.select(F.col("seed").alias("body_id"), "page", "score")
-    others = lookup(pages.withColumnRenamed("page", "seed"), lists, "body_id").where("seed <> page")
-    return top_k(others, ["seed"], by_score("score", "page"), k).select("seed", "rank", "page", "score")
+    holders = top_k(led, ["leader"], ["page"], k + 1).drop("rank")
+    lists = top_k(lookup(similar, holders, "leader"), ["seed"], by_score("score", "page"), k + 1)
+    lists = lists.select(F.col("seed").alias("leader"), "page", "score")
+    listed = lookup(led.withColumnRenamed("page", "seed"), lists, "leader").where("seed <> page")
+    return top_k(listed, ["seed"], by_score("score", "page"), k).select("seed", "rank", "page", "score")

@@ -9,46 +9,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manchete.functions.text import url_section
-from manchete.sources.tables import collect_rules
+from manchete.operators.relational import broadcast_if_small, lookup
+from manchete.sources.tables import few_rules
 
 BASIC = "basic"
 EXTENDED = "extended"
 UNGROUPED = "Outro"
 
 
-def _translate(key: Column, mapping: Mapping[str, str], otherwise: Column) -> Column:
-    constant = F.from_json(F.lit(json.dumps(mapping)), "map<string,string>")
-    return F.coalesce(F.try_element_at(constant, key), otherwise)
+def _translate(rows: DataFrame, name: str, rules: Mapping[str, str] | DataFrame, otherwise: Column) -> DataFrame:
+    """Replace the values of a column by a few constant rules, or by a table of distinct keys and their values."""
+    if isinstance(rules, DataFrame):
+        found = lookup(rows, rules.toDF(name, "_value"), name, "left")
+        return found.withColumn(name, F.coalesce("_value", otherwise)).drop("_value")
+    constant = F.from_json(F.lit(json.dumps(rules)), "map<string,string>")
+    return rows.withColumn(name, F.coalesce(F.try_element_at(constant, name), otherwise))
 
 
 @dataclass(frozen=True)
 class SectionRules:
-    """The code of each spelled-out state, and for each taxonomy the group of each section."""
+    """The code of each spelled-out state, and for each taxonomy the group of each section.
 
-    state_codes: Mapping[str, str]
-    groups: Mapping[str, Mapping[str, str]]
+    A few rules are held as mappings and become constants in a plan. More of them stay tables and are joined.
+    """
+
+    state_codes: Mapping[str, str] | DataFrame
+    groups: Mapping[str, Mapping[str, str]] | DataFrame
 
     @classmethod
     def from_tables(cls, section_aliases: DataFrame, section_groups: DataFrame) -> "SectionRules":
         """Read the newsroom's rule tables. Of several rules for a section, the lowest `match_order` wins."""
+        state_codes = section_aliases.select("slug", "state_code")
+        aliases, rules = few_rules(state_codes), few_rules(section_groups)
+        state_codes = broadcast_if_small(state_codes) if aliases is None else dict(aliases)
+        if rules is None:
+            first = F.min_by("section_group", "match_order").alias("section_group")
+            return cls(state_codes, broadcast_if_small(section_groups.groupBy("taxonomy", "section").agg(first)))
         groups = defaultdict(dict)
-        for rule in sorted(collect_rules(section_groups), key=lambda rule: rule.match_order):
+        for rule in sorted(rules, key=lambda rule: rule.match_order):
             groups[rule.taxonomy].setdefault(rule.section, rule.section_group)
-        return cls({rule.slug: rule.state_code for rule in collect_rules(section_aliases)}, dict(groups))
-
-    def section(self, url: Column) -> Column:
-        """The URL's section, with a spelled-out state abbreviated, or null if it names none."""
-        slug = url_section(url)
-        return _translate(slug, self.state_codes, slug)
+        return cls(state_codes, dict(groups))
 
-    def group(self, section: Column, taxonomy: str = BASIC) -> Column:
-        """The section's group in the taxonomy. Without a rule or a section, it is the catch-all group."""
-        return _translate(section, self.groups.get(taxonomy, {}), F.lit(UNGROUPED))
+    def with_group(self, rows: DataFrame, taxonomy: str = BASIC, name: str = "section_group") -> DataFrame:
+        """Add each `section`'s group in the taxonomy. Without a rule or a section, it is the catch-all group."""
+        if isinstance(self.groups, DataFrame):
+            rules = self.groups.where(F.col("taxonomy") == taxonomy).drop("taxonomy")
+        else:
+            rules = self.groups.get(taxonomy, {})
+        return _translate(rows.withColumn(name, F.col("section")), name, rules, F.lit(UNGROUPED))
 
     def categorize(self, articles: DataFrame, taxonomy: str = BASIC) -> DataFrame:
-        """Add `section` and `section_group` to every row."""
-        sectioned = articles.withColumn("section", self.section(F.col("url")))
-        return sectioned.withColumn("section_group", self.group(F.col("section"), taxonomy))
+        """Add the URL's `section`, with a spelled-out state abbreviated, or null; and its `section_group`."""
+        slugs = articles.withColumn("section", url_section(F.col("url")))
+        return self.with_group(_translate(slugs, "section", self.state_codes, F.col("section")), taxonomy)
 
 
 def page_sections(categorized: DataFrame) -> DataFrame:

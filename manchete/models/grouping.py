@@ -4,7 +4,6 @@ The model is a table with one row per term, so the vocabulary needs neither a li
 """
 
 import math
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +13,13 @@ from manchete.catalogue.sections import UNGROUPED
 from manchete.functions import vectors
 from manchete.operators.factors import project
 from manchete.operators.relational import count_by, lookup
-from manchete.operators.tfidf import distinct_terms
+from manchete.operators.tfidf import StopWords, distinct_terms
 from manchete.sources.scratch import stage
 
 SMOOTHING = 0.1
 
 
-def _term_evidence(labelled: DataFrame, groups: list[str], stop_words: Collection[str]) -> DataFrame:
+def _term_evidence(labelled: DataFrame, groups: list[str], stop_words: StopWords) -> DataFrame:
     """Per `term`, as `factors`, its log-probability in each group."""
     counts = distinct_terms(labelled, "body", stop_words)
     per_group = [F.count_if(F.col("section_group") == group) + SMOOTHING for group in groups]
@@ -30,7 +29,7 @@ def _term_evidence(labelled: DataFrame, groups: list[str], stop_words: Collectio
     return smoothed.withColumn("totals", totals.scalar()).select("term", evidence.alias("factors"))
 
 
-def propose_groups(pages: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def propose_groups(pages: DataFrame, stop_words: StopWords) -> DataFrame:
     """From stored, categorized pages, a `predicted_group` and its `confidence` for each ungrouped one.
 
     Only the body is used. A body with no known term gets the commonest group.

@@ -13,18 +13,23 @@ from manchete.operators.ranking import top_k
 from manchete.operators.relational import BROADCAST_BYTES, count_by, lookup, row_bytes
 from manchete.sources.scratch import stage
 
+# A few words, or a table with any number of them as `word`.
+StopWords = Collection[str] | DataFrame
 
-def _without(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
+
+def _without(rows: DataFrame, stop_words: StopWords) -> DataFrame:
+    if isinstance(stop_words, DataFrame):
+        return lookup(rows, stop_words.select(F.col("word").alias("term")), "term", "left_anti")
     return rows.where(~F.col("term").isin(*stop_words)) if stop_words else rows
 
 
-def distinct_terms(documents: DataFrame, text: str, stop_words: Collection[str] = ()) -> DataFrame:
+def distinct_terms(documents: DataFrame, text: str, stop_words: StopWords = ()) -> DataFrame:
     """Each row once per distinct `term` of its `text`, in place of that column. Nothing is shuffled."""
     exploded = documents.withColumn("term", F.explode(F.array_distinct(terms(F.col(text))))).drop(text)
     return _without(exploded, stop_words)
 
 
-def term_counts(documents: DataFrame, text: str, stop_words: Collection[str] = ()) -> DataFrame:
+def term_counts(documents: DataFrame, text: str, stop_words: StopWords = ()) -> DataFrame:
     """One row per document and `term`, with its `term_count`. The columns besides `text` name a document.
 
     The texts are partitioned by document before they are split, so that neither the count nor a later
@@ -36,14 +41,14 @@ def term_counts(documents: DataFrame, text: str, stop_words: Collection[str] = (
 
 
 def document_frequencies(
-    documents: DataFrame, text: str, stop_words: Collection[str] = (), copies: str | None = None
+    documents: DataFrame, text: str, stop_words: StopWords = (), copies: str | None = None
 ) -> DataFrame:
     """Per `term`, the number of rows that hold it, as `df`. A row may count `copies` times."""
     weight = F.col(copies) if copies else F.lit(1)
     return distinct_terms(documents, text, stop_words).groupBy("term").agg(F.sum(weight).alias("df"))
 
 
-def term_statistics(documents: DataFrame, text: str, stop_words: Collection[str] = ()) -> DataFrame:
+def term_statistics(documents: DataFrame, text: str, stop_words: StopWords = ()) -> DataFrame:
     """Per `term`, the `df` of `document_frequencies` and all its `occurrences`, from one pass."""
     # Each document lists its distinct terms and then all of them; a term's position says which count it adds to.
     words = documents.select(terms(F.col(text)).alias("all")).withColumn("once", F.array_distinct("all"))
@@ -75,9 +80,15 @@ class Vocabulary:
         return known.withColumn("tfidf", self._tfidf())
 
     def unit_vectors(self, counts: DataFrame) -> DataFrame:
-        """Add `tfidf` to the `term_counts` of known terms, so that each document's squares sum to 1."""
+        """Add `tfidf` to the `term_counts` of known terms, so that each document's squares sum to 1.
+
+        The commonest terms are broadcast, so only the cells of the others, if there are any, are shuffled by term.
+        """
         document = counts.drop("term", "term_count").columns
-        weighed = self.weigh(counts).where(F.col("df") > 0).drop("df")
+        weighed = counts.join(self._common, "term").withColumn("tfidf", self._tfidf())
+        if self._least_broadcast_df:
+            weighed = weighed.unionByName(self.weigh(counts.join(self._common, "term", "left_anti")).where("df > 0"))
+        weighed = weighed.select(*counts.columns, "tfidf")
         length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy(*document)))
         return weighed.withColumn("tfidf", F.col("tfidf") / length)
 
@@ -90,8 +101,7 @@ class Vocabulary:
         """
         document = counts.drop("term", "term_count").columns
         least_df = self._least_broadcast_df
-        common = self.frequencies.where(F.col("df") >= least_df).select("term", "df")
-        weighed = counts.join(F.broadcast(common), "term", "left").withColumn("tfidf", self._tfidf(least_df))
+        weighed = counts.join(self._common, "term", "left").withColumn("tfidf", self._tfidf(least_df))
         if least_df:
             # So far `tfidf` is a lower bound, and with a `df` of 0 it would be an upper one.
             best_first = Window.partitionBy(*document).orderBy(F.desc("tfidf"))
@@ -103,6 +113,10 @@ class Vocabulary:
     def _tfidf(self, missing_df: int = 0) -> Column:
         return F.col("term_count") * smoothed_idf(F.coalesce("df", F.lit(missing_df)), self.documents)
 
+    @property
+    def _common(self) -> DataFrame:
+        return F.broadcast(self.frequencies.where(F.col("df") >= self._least_broadcast_df).select("term", "df"))
+
     @cached_property
     def _least_broadcast_df(self) -> int:
         """A `df` such that the terms that have at least it fit `BROADCAST_BYTES`. It is 0 if all terms fit."""

@@ -74,6 +74,8 @@ def prepare_data(spark: SparkSession, articles_dir: str, histories_dir: str, rul
 
     def stage_catalogue() -> DataFrame:
         articles = ingest_article_shards(spark, articles_dir, out_dir)
-        return newsroom.write(ENRICHED_ARTICLES, enrich(articles, newsroom.rules, newsroom.stop_words))
+        return newsroom.derive(
+            ENRICHED_ARTICLES, lambda: enrich(articles, newsroom.rules, newsroom.stop_words), articles=out_dir
+        )
 
     return concurrently(spark, stage_catalogue, lambda: ingest_history_shards(spark, histories_dir, out_dir))[0]

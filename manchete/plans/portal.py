@@ -1,6 +1,6 @@
 """A data folder, and the tables and models that several jobs derive from it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from threading import Lock
 
@@ -14,7 +14,7 @@ from manchete.models.engagement import EngagementModel
 from manchete.models.hybrid import HybridModel
 from manchete.models.served import ModelFolders
 from manchete.operators.relational import broadcast_if_small, lookup
-from manchete.operators.tfidf import Vocabulary
+from manchete.operators.tfidf import StopWords, Vocabulary
 from manchete.reading import interactions
 from manchete.reading.histories import DETAILS
 from manchete.reading.matrices import CLICKS, ENGAGEMENT, engagement_matrix, longest_time
@@ -27,7 +27,7 @@ from manchete.sources.scratch import scratch_folder, stage
 ENRICHED_ARTICLES = "enriched_articles"
 INTERACTIONS = "interactions"
 
-# Derived tables that are read, and not computed again, while the data folder has them newer than these sources.
+# Derived tables that are read, and not computed again, while the files of these sources are unchanged.
 _SOURCES = {
     ENRICHED_ARTICLES: ["articles", "section_aliases", "section_groups", "stop_words"],
     INTERACTIONS: ["reader_histories", "validation_readers", "articles", "section_aliases", "section_groups"],
@@ -70,8 +70,18 @@ class Portal:
         """Write a table to the work folder, replacing an earlier one, and return it as read back."""
         return tables.write_table(rows, self.work_dir, name, partition_by)
 
+    def derive(self, name: str, compute: Callable[[], DataFrame], *partition_by: str, **folders: str) -> DataFrame:
+        """Write a derived table with a note of its sources. They lie in the data folder or in their `folders`."""
+        state = tables.state_of(self.spark, self._sources(name, **folders))
+        stored = self.write(name, compute(), *partition_by)
+        tables.record_sources(self.spark, self.work_dir, name, state)
+        return stored
+
+    def _sources(self, derived: str, **folders: str) -> list[str]:
+        return [tables.table_path(folders.get(name, self._data_dir), name) for name in _SOURCES[derived]]
+
     def _has_stored(self, derived: str) -> bool:
-        return tables.is_up_to_date(self.spark, self._data_dir, derived, _SOURCES[derived])
+        return tables.is_up_to_date(self.spark, self._data_dir, derived, self._sources(derived))
 
     @cached_property
     def articles(self) -> DataFrame:
@@ -98,8 +108,9 @@ class Portal:
         return self.table("feed_requests")
 
     @cached_property
-    def stop_words(self) -> list[str]:
-        return [rule.word for rule in tables.collect_rules(self.table("stop_words"))]
+    def stop_words(self) -> StopWords:
+        few = tables.few_rules(self.table("stop_words"))
+        return broadcast_if_small(self.table("stop_words")) if few is None else [rule.word for rule in few]
 
     @cached_property
     def rules(self) -> SectionRules:

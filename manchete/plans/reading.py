@@ -43,7 +43,7 @@ def prepare_interactions(spark: SparkSession, data_dir: str, work_dir: str | Non
     unpacked = F.sum(F.when(~histories.is_ragged(), list_length(F.col("history"))))
     stored, _, (listed, entries) = concurrently(
         spark,
-        lambda: portal.write(INTERACTIONS, portal.prepare_interactions(), "user_type"),
+        lambda: portal.derive(INTERACTIONS, portal.prepare_interactions, "user_type"),
         lambda: portal.write(_QUARANTINE, histories.ragged_rows(packed)),
         interactions.listed_histories(packed, portal.validation).agg(F.count("*"), unpacked).first,
     )

@@ -3,11 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from manchete.sources import files, schemas
 
-MOST_RULES = 10_000
+# A table of rules with up to so many rows becomes constants in a plan. A longer one is joined.
+MOST_CONSTANTS = 1000
 
+_SOURCES_FILE = "_sources"
 _SMALLEST_TASK_BYTES = 512 << 10
 _SCAN_SPLIT_BYTES = 128 << 20
 
@@ -17,16 +21,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def is_up_to_date(spark: SparkSession, folder: str, name: str, sources: Sequence[str]) -> bool:
-    """Whether a job has finished writing the named table to the folder since its `sources` there last changed."""
+def state_of(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the name, size and date of every file of these tables, however deeply it lies."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    # A sum of decimals cannot overflow, and does not depend on the order of the files.
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38)"))
+    return str(listed.agg(digest).first()[0])
+
 
-    def success(table: str) -> list[files.Entry]:
-        return files.find(spark, table_path(folder, table), "_SUCCESS")
+def record_sources(spark: SparkSession, folder: str, name: str, state: str) -> None:
+    """Note in a table just written the `state_of` its sources, as it was taken before they were read."""
+    files.create(spark, f"{table_path(folder, name)}/{_SOURCES_FILE}", state.encode())
 
-    if not (finished := success(name)):
-        return False
-    changes = (entry for each in sources for entry in success(each) + files.find(spark, folder, f"{each}.parquet"))
-    return all(change.modified <= finished[0].modified for change in changes)
+
+def is_up_to_date(spark: SparkSession, folder: str, name: str, sources: Sequence[str]) -> bool:
+    """Whether the named table was made from just the files that the tables at the paths `sources` have now."""
+    recorded = files.find(spark, table_path(folder, name), _SOURCES_FILE)
+    return any(files.read_start(spark, note.path, note.size).decode() == state_of(spark, sources) for note in recorded)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,19 +48,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(columns)).parquet(table_path(folder, name)).select(*columns)
 
 
-def collect_rules(table: DataFrame) -> list[Row]:
-    """All rows of a table that is written by hand and does not grow with the data, to become constants in a plan."""
-    rules = table.take(MOST_RULES + 1)
-    if len(rules) > MOST_RULES:
-        raise ValueError(f"A table of rules may have at most {MOST_RULES} rows")
-    return rules
+def few_rules(table: DataFrame) -> list[Row] | None:
+    """All rows of a table that is short enough to become constants in a plan, or else None."""
+    rules = table.take(MOST_CONSTANTS + 1)
+    return rules if len(rules) <= MOST_CONSTANTS else None
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 2000) -> DataFrame:
-    """Open a table as a stream of its files: those it has now and those that arrive later."""
-    schema = schemas.ddl(schemas.TABLES[name])
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int = 2000) -> DataStreamReader:
+    """A reader for the files that a folder has now and those that arrive later."""
     # By default Spark would ignore a file that arrives with a date a week older than the newest one's.
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 2000) -> DataFrame:
+    """Open a table as a stream of its files."""
+    reader = file_stream(spark, schemas.ddl(schemas.TABLES[name]), files_per_batch)
     # A file stream takes a folder or a glob. The braces make a glob, which may also match a single file.
     return reader.parquet(table_path(files.escape_glob(folder), f"{{{name}}}"))
 

@@ -81,7 +81,9 @@ def test_engagement_is_not_clamped_and_needs_a_time_scale(check):
     check(lambda time: scores.engagement_weight(time, F.lit(50.0), 0.0), {0: None}, "int")
 
 
-def test_sections_and_groups_follow_the_rule_tables(spark, check):
+@pytest.mark.parametrize("most_constants", [1000, 0], ids=["constants", "joined"])
+def test_sections_and_groups_follow_the_rule_tables(spark, monkeypatch, most_constants):
+    monkeypatch.setattr("manchete.sources.tables.MOST_CONSTANTS", most_constants)
     tables = [made_up.arrow_table(name, made_up.RULES[name]) for name in ("section_aliases", "section_groups")]
     rules = SectionRules.from_tables(*map(spark.createDataFrame, tables))
     sections = {
@@ -92,6 +94,9 @@ def test_sections_and_groups_follow_the_rule_tables(spark, check):
         "http://a.example.com.br/sp/x": None,
         None: None,
     }
-    check(rules.section, sections)
-    check(rules.group, {"sp": "Estados", "economia": "Temas", "mundo": "Outro", None: "Outro"})
-    check(lambda section: rules.group(section, EXTENDED), {"mundo": "Temas", "economia": "Outro"})
+    categorized = rules.categorize(spark.createDataFrame(zip(sections), "url string"))
+    assert dict(categorized.select("url", "section").collect()) == sections
+    named = spark.createDataFrame(zip(["sp", "economia", "mundo", None]), "section string")
+    groups = {"sp": "Estados", "economia": "Temas", "mundo": "Outro", None: "Outro"}
+    assert dict(rules.with_group(named).collect()) == groups
+    assert {("mundo", "Temas"), ("economia", "Outro")} <= set(rules.with_group(named, EXTENDED).collect())

@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
-from manchete.catalogue.keywords import fit_vocabulary, with_keywords
+from manchete.catalogue.keywords import body_vectors, fit_vocabulary, with_keywords
 from manchete.operators import tfidf
-from tests.support import best_by_brute_force
+from tests.support import assert_same_rows, best_by_brute_force
 
 ARTICLES = "page int, body string"
 STOP_WORDS = ["w1"]
@@ -59,3 +59,10 @@ def test_few_terms_are_shuffled_to_meet_a_large_vocabulary(spark, monkeypatch):
     articles = spark.createDataFrame(enumerate(corpus), ARTICLES)
     with_keywords(articles, fit_vocabulary(articles, STOP_WORDS).staged(), STOP_WORDS)
     assert shuffled[0] < sum(len(set(terms_of(body))) for body in corpus) / 4
+
+
+def test_vectors_do_not_depend_on_how_much_of_the_vocabulary_is_broadcast(spark, monkeypatch):
+    articles = spark.createDataFrame(enumerate(bodies(60, seed=4)), ARTICLES)
+    whole = body_vectors(articles, fit_vocabulary(articles, STOP_WORDS), STOP_WORDS).toArrow()
+    monkeypatch.setattr(tfidf, "BROADCAST_BYTES", 10_000)
+    assert_same_rows(body_vectors(articles, fit_vocabulary(articles, STOP_WORDS), STOP_WORDS), whole)
