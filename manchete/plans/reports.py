@@ -182,6 +182,6 @@ def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_heavy_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the articles that take a thousandth or more of all exported reads, in one pass.
 
-    None of them is missed. A `read_estimate` falls short by at most a quarter of that share.
+    None of them is missed, and each `read_estimate` is the exact count.
     """
     return estimates.heavy_pages(pages_read(Portal(spark, data_dir).histories))

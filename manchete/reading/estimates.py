@@ -1,14 +1,10 @@
 """Estimates from small summaries that merge across partitions, where exact answers need large shuffles."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete.functions.parsing import finite
-from manchete.operators.relational import lookup
+from manchete.operators.relational import count_by, lookup
 from manchete.reading.events import each_event_once
 from manchete.sources.scratch import stage
 
@@ -46,22 +42,9 @@ def engagement_quantiles(events: DataFrame, page_sections: DataFrame) -> DataFra
 
 
 def heavy_pages(reads: DataFrame, share: float = 0.001) -> DataFrame:
-    """Every page with at least `share` of the reads and none with under half of it, in one pass.
+    """Every page with at least `share` of the reads, and its count as `read_estimate`.
 
-    Each batch reports only the pages that have over a quarter of `share` within it. The long tail is never
-    shuffled, and a `read_estimate` falls short by at most a quarter of `share` of all reads.
+    Counts combine within each task before the shuffle, so the exact ones cost no more than a sketch would.
     """
-
-    def frequent_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pages, counts = pc.value_counts(batch["page"]).flatten()
-            is_frequent = pc.greater(counts, len(batch) * share / 4)
-            # The rare pages lose their name, so that they add up to one row and the total stays exact.
-            yield pa.record_batch({"page": pc.if_else(is_frequent, pages, None), "reads": counts})
-
-    named = reads.where(F.col("page") != "").select("page")
-    reported = named.mapInArrow(frequent_in_batch, "page string, reads long")
-    estimates = reported.groupBy("page").agg(F.sum("reads").alias("read_estimate"))
-    estimates = stage(estimates, "estimates")
-    bar = estimates.agg(F.sum("read_estimate") * (share * 5 / 8)).scalar()
-    return estimates.where(F.col("page").isNotNull() & (F.col("read_estimate") >= bar))
+    counts = stage(count_by(reads.where(F.col("page") != ""), ["page"], "read_estimate"), "counts")
+    return counts.where(F.col("read_estimate") / counts.agg(F.sum("read_estimate")).scalar() >= share)

@@ -57,7 +57,7 @@ def ranked_lists(table, key):
     return {owner: [row["page"] for row in rows] for owner, rows in lists.items()}
 
 
-def test_related_bodies_have_true_scores_and_miss_little(result, data_dir):
+def test_related_bodies_have_true_scores_and_miss_nothing(result, data_dir):
     found = result(catalogue.approx_similar_bodies, data_dir)
     query = f"""
         WITH cells AS (SELECT page, term, tfidf FROM ({statement("body_tfidf")}) WHERE copy_no = 1)
@@ -77,7 +77,7 @@ def test_related_bodies_have_true_scores_and_miss_little(result, data_dir):
     seeds, pages = ([numbers[page] for page in found[name].to_pylist()] for name in ("seed", "page"))
     np.testing.assert_allclose(found["score"], scores[seeds, pages], atol=1e-9)
     assert scores[seeds, pages].min() >= 0.3
-    assert np.sum(scores[seeds, pages] >= last_places[seeds] - 1e-9) >= 0.97 * np.sum(exact >= 0.3)
+    assert np.sum(scores[seeds, pages] >= last_places[seeds] - 1e-9) == np.sum(exact >= 0.3)
 
 
 def test_every_ungrouped_page_gets_a_group_from_its_body_alone(result, data_dir):
@@ -171,11 +171,9 @@ def test_quantile_estimates_are_values_near_their_positions(result, data_dir):
             assert np.abs(positions - quantile * len(values)).min() <= 0.002 * len(values) + 1
 
 
-def test_heavy_articles_are_all_found_with_close_counts(result, data_dir):
+def test_heavy_articles_are_all_found_with_their_counts(result, data_dir):
     query = f"SELECT page, count(*) FROM ({statement('unpack_histories')}) WHERE page <> '' GROUP BY page"
     exact = dict(rows_of(data_dir, query))
     total = sum(exact.values())
     found = dict(row.values() for row in result(reports.approx_heavy_articles, data_dir).to_pylist())
-    assert {page for page, reads in exact.items() if reads >= total / 1000} <= set(found)
-    for page, estimate in found.items():
-        assert exact[page] >= total / 2000 and 0 <= exact[page] - estimate <= total / 4000
+    assert found == {page: reads for page, reads in exact.items() if reads >= total / 1000}
