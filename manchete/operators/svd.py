@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete.functions import vectors
-from manchete.operators.svd_basis import Basis, empty_basis
+from manchete.operators.svd_basis import Basis, first_basis
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def _orthonormalize(basis: Basis, first: int, scale: float) -> tuple[np.ndarray,
 def _lanczos(basis: Basis, rank: int, tolerance: float, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
     """The eigenvalues of XᵀX that are not negligible, and their eigenvectors in terms of the basis."""
     block = rank + _SPARE_VECTORS
-    basis.append_probes(block)
+    basis.append_probes(block - basis.width)
     _orthonormalize(basis, 0, 0.0)
     reduced = np.zeros((0, 0))
     values = np.zeros(block)
@@ -124,20 +124,30 @@ def _orient(basis: Basis, values: np.ndarray, rank: int) -> None:
 
 
 def truncated_svd(
-    cells: DataFrame, row: str, column: str, value: str, rank: int, tolerance: float = 0.02, max_passes: int = 60
+    cells: DataFrame,
+    row: str,
+    column: str,
+    value: str,
+    rank: int,
+    tolerance: float = 0.02,
+    max_passes: int = 60,
+    start: DataFrame | None = None,
 ) -> Decomposition:
     """The `rank` leading components of an uncentred matrix, or fewer if the matrix has no more.
 
     `cells` holds each non-zero cell once and is read several times, so it should be a stored table.
     The iteration ends when every squared singular value is right to the relative `tolerance`, and
-    raises `NotConverged` if `max_passes` over the data do not get it there.
+    raises `NotConverged` if `max_passes` over the data do not get it there. It needs fewer if it can
+    `start` from the loadings of a similar matrix.
     """
     if rank < 1:
         raise ValueError(f"The rank must be at least 1, not {rank}")
     matrix = cells.select(
         F.col(row).alias("row"), F.col(column).alias("column"), F.col(value).cast("double").alias("value")
     )
-    basis = empty_basis(matrix, rank + _SPARE_VECTORS)
+    if start is not None:
+        start = start.select(F.col(column).alias("column"), F.slice("factors", 1, rank).alias("factors"))
+    basis = first_basis(matrix, rank + _SPARE_VECTORS, start)
     if basis is None:
         nothing = vectors.zeros(0).alias("factors")
         return Decomposition([], cells.select(column, nothing), cells.select(row, nothing))

@@ -1,7 +1,8 @@
 """The growing set of vectors, one element per matrix column, on which the decomposition works.
 
 The sparse matrix X always stays on the cluster. The basis is broadcast if a block of it is measured to
-fit `BLOCK_BYTES`, which makes a pass over X free of shuffles; otherwise it is a table like X.
+fit `BLOCK_BYTES`, which makes a pass over X free of shuffles. Otherwise it is a table, of which each part
+of X gets the elements that it needs. Either way, X is partitioned by row once and then stays where it is.
 """
 
 import math
@@ -14,17 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.functions.vectors import zeros
+from manchete.functions.vectors import weighted_sum, zeros
 from manchete.operators import blocks
 from manchete.operators.factors import project
-from manchete.operators.relational import count_by
-from manchete.sources.scratch import RollingStage
+from manchete.operators.relational import count_by, keys_by_size, lookup
+from manchete.sources.scratch import RollingStage, stage
 
 _FEWEST_CELLS_PER_COLUMN = 3
 _FEWEST_CELLS_PER_PART = 20_000
 _MOST_CELLS_PER_PART = 2_000_000
 _TASKS_PER_CORE = 2
 _ROWS_PER_BATCH = 10_000
+_BLOCKS_PER_PART = 2
+_BESIDE_FACTORS = ["column", "seed", "parts"]
 
 
 class Basis(Protocol):
@@ -100,7 +103,7 @@ class BroadcastBasis:
         self._spark = cells.sparkSession
         self._columns = columns["column"].combine_chunks()
         self._seeds = columns["seed"].to_numpy()
-        self._vectors = np.empty((0, len(columns)))
+        self._vectors = blocks.to_matrix(columns["factors"], len(columns["factors"][0])).T
         size = pc.sum(columns["size"]).as_py()
         # Each task returns a dense block, which pays only if it has several cells per column to add up.
         worthwhile = math.ceil(size / max(_FEWEST_CELLS_PER_PART, _FEWEST_CELLS_PER_COLUMN * len(columns)))
@@ -161,15 +164,61 @@ class BroadcastBasis:
         self._packed.unpersist()
 
 
+def _pack(cells: pa.Table) -> pa.Table:
+    """A part as one row, in which a column is known by its place in the order of the part's own columns."""
+    columns = pc.unique(cells["column"]).sort()
+    [(_, part)] = _partition(cells.to_batches(), columns)
+    return pa.table({"part": cells["part"][:1], **{name: [array.tobytes()] for name, array in part._asdict().items()}})
+
+
+def _image_of_part(packed: pa.Table, elements: pa.Table) -> pa.Table:
+    elements = elements.sort_by("column")
+    vectors = np.ascontiguousarray(blocks.to_matrix(elements["factors"], len(elements["factors"][0])).T)
+    images = _gram_times(packed.drop_columns("part"), vectors)
+    return pa.table({"column": elements["column"], "factors": blocks.to_vectors(images.T)})
+
+
+class _PartitionedMatrix:
+    """X as cached parts of whole rows, each with so few cells that the elements it needs fit a few blocks.
+
+    A row that is too long for a part is kept aside, and multiplied by joins that split it among tasks.
+    """
+
+    def __init__(self, cells: DataFrame, capacity: int):
+        spark = cells.sparkSession
+        long_rows = keys_by_size(cells, ["row"], fewest=capacity + 1)
+        self._long = None if long_rows.isEmpty() else stage(lookup(cells, long_rows, "row", "left_semi"), "long-rows")
+        parts = math.ceil(cells.count() / (_BLOCKS_PER_PART * capacity))
+        cells = lookup(cells, long_rows, "row", "left_anti").withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
+        self._tasks = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        packed = cells.groupBy("part").applyInArrow(_pack, "part long, rows binary, columns binary, values binary")
+        self.packed = packed.repartition(self._tasks, "part").persist()
+        # Spark relies on how a cache is partitioned only once it is filled.
+        self.packed.count()
+        self.holders = cells.groupBy("column").agg(F.collect_set("part").alias("parts"))
+
+    def gram_times(self, vectors: DataFrame, width: int) -> DataFrame:
+        """XᵀX times rows of `column` and `factors`, each of which goes once to each of the `parts` that hold it."""
+        shipped = vectors.select(F.explode("parts").alias("part"), "column", "factors").repartition(self._tasks, "part")
+        schema = vectors.select("column", "factors").schema
+        images = self.packed.groupBy("part").cogroup(shipped.groupBy("part")).applyInArrow(_image_of_part, schema)
+        if self._long is not None:
+            projected = project(self._long, "row", "column", "value", vectors, width)
+            images = images.union(project(self._long, "column", "row", "value", projected, width))
+        total = weighted_sum("factors", "one", width).alias("image")
+        return images.withColumn("one", F.lit(1.0)).groupBy("column").agg(total)
+
+
 class DistributedBasis:
-    """A basis of any height. A pass over X is two joins with sums, each safe under a hot row or column."""
+    """A basis of any height, as a table."""
 
-    def __init__(self, cells: DataFrame, columns: DataFrame):
+    def __init__(self, cells: DataFrame, columns: DataFrame, width: int, capacity: int):
         self._cells = cells
+        self._matrix = _PartitionedMatrix(cells, capacity)
         self._stage = RollingStage("basis")
-        self._stored = columns.select("column", "seed", zeros(0).alias("factors"))
+        self._stored = columns.join(self._matrix.holders, "column", "left").select(*_BESIDE_FACTORS, "factors")
         self._pending: list[Callable[[np.ndarray, np.ndarray], np.ndarray]] = []
-        self.width = 0
+        self.width = width
 
     def _store(self, rows: DataFrame, added: int) -> None:
         self._stored, self._pending = self._stage.advance(rows), []
@@ -193,7 +242,7 @@ class DistributedBasis:
         def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 factors = blocks.to_vectors(part(batch)[:, first:])
-                yield batch.select(["column", "seed"]).append_column("factors", factors)
+                yield batch.select(_BESIDE_FACTORS).append_column("factors", factors)
 
         return self._stored.mapInArrow(rebuild, self._stored.schema)
 
@@ -203,10 +252,8 @@ class DistributedBasis:
 
     def append_image(self, first: int) -> None:
         count = self.width - first
-        projected = project(self._cells, "row", "column", "value", self._from(first), count)
-        images = project(self._cells, "column", "row", "value", projected, count)
-        joined = self._from(0).join(images.withColumnRenamed("factors", "image"), "column")
-        self._store(joined.select("column", "seed", F.concat("factors", "image").alias("factors")), count)
+        joined = self._from(0).join(self._matrix.gram_times(self._from(first), count), "column")
+        self._store(joined.select(*_BESIDE_FACTORS, F.concat("factors", "image").alias("factors")), count)
 
     def products(self, first: int) -> np.ndarray:
         part = self._current()
@@ -230,14 +277,27 @@ class DistributedBasis:
         return project(self._cells, "row", "column", "value", self._from(0), self.width)
 
     def close(self) -> None:
-        """Nothing is cached; the last staged state must stay readable for `table`."""
+        self._matrix.packed.unpersist()
+
+
+def _with_start(columns: DataFrame, start: DataFrame) -> DataFrame:
+    """Add the `factors` to start from. Columns without any get random ones that together weigh as much as the rest."""
+    columns = stage(columns.join(start, "column", "left"), "columns")
+    width, new = columns.agg(F.max(F.size("factors")), F.count_if(F.isnull("factors"))).first()
+    scale = math.sqrt(3 / max(new, 1)) / 2.0**63
+    drawn = F.transform(zeros(width or 0), lambda _, position: F.xxhash64("column", position) * scale)
+    return columns.withColumn("factors", F.coalesce("factors", drawn))
+
 
+def first_basis(cells: DataFrame, block_width: int, start: DataFrame | None) -> Basis | None:
+    """The fitting kind of basis for cells of `row`, `column` and `value`, or None if there are none.
 
-def empty_basis(cells: DataFrame, block_width: int) -> Basis | None:
-    """The fitting kind of basis for cells of `row`, `column` and `value`, or None if there are none."""
+    It is empty, unless there are rows of `column` and `factors` to `start` from.
+    """
     columns = count_by(cells, ["column"], "size").withColumn("seed", F.xxhash64("column"))
+    columns = columns.withColumn("factors", zeros(0)) if start is None else _with_start(columns, start)
     capacity = blocks.BLOCK_BYTES // (8 * block_width)
     leading = columns.limit(capacity + 1).toArrow()
     if len(leading) > capacity:
-        return DistributedBasis(cells, columns)
+        return DistributedBasis(cells, columns, len(leading["factors"][0]), capacity)
     return BroadcastBasis(cells, leading.sort_by("column")) if len(leading) else None

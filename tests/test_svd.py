@@ -6,7 +6,7 @@ import pytest
 
 from manchete.operators import blocks, svd_basis
 from manchete.operators.svd import NotConverged, truncated_svd
-from tests.support import as_matrix
+from tests.support import as_matrix, physical_plan
 
 
 def decompose(spark, matrix, rank, partitions=3, **options):
@@ -117,3 +117,35 @@ def test_a_distributed_basis_finds_a_low_rank(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 8 << 10)
     matrix = MATRICES["rank three"]
     assert_decomposes(matrix, *decompose(spark, matrix, 10), 10, 1e-8)
+
+
+def test_a_distributed_pass_does_not_shuffle_the_matrix_again(spark, monkeypatch):
+    def recording(matrix, *arguments):
+        images = gram_times(matrix, *arguments)
+        plans.append(physical_plan(images).split("InMemoryTableScan")[0])
+        return images
+
+    plans, gram_times = [], svd_basis._PartitionedMatrix.gram_times
+    monkeypatch.setattr(svd_basis._PartitionedMatrix, "gram_times", recording)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 32 << 10)
+    decompose(spark, sparse(20, 300), 4)
+    assert plans and not any("Exchange" in plan.split("FlatMapCoGroupsInArrow")[1] for plan in plans)
+
+
+@pytest.mark.parametrize("block_bytes", [blocks.BLOCK_BYTES, 64 << 10], ids=["broadcast", "distributed"])
+def test_earlier_loadings_do_not_hide_a_new_component(spark, monkeypatch, block_bytes):
+    old = sparse(400, 500)
+    new = np.block([[old, np.zeros((400, 20))], [np.zeros((20, 500)), np.full((20, 20), 0.3)]])
+    loadings = np.linalg.svd(old, full_matrices=False).Vh[:4].T
+    start = spark.createDataFrame(pa.table({"c": np.arange(500), "factors": blocks.to_vectors(loadings)}))
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
+    assert_decomposes(new, *decompose(spark, new, 4, start=start), 4, 0.01)
+
+
+def test_earlier_loadings_save_passes(spark):
+    matrix = MATRICES["flat spectrum"]
+    loadings = np.linalg.svd(matrix[:-1], full_matrices=False).Vh[:10].T
+    start = spark.createDataFrame(pa.table({"c": np.arange(800), "factors": blocks.to_vectors(loadings)}))
+    assert_decomposes(matrix, *decompose(spark, matrix, 10, max_passes=3, start=start), 10, 0.01)
+    with pytest.raises(NotConverged):
+        decompose(spark, matrix, 10, max_passes=3)
