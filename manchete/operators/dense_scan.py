@@ -45,40 +45,36 @@ class Candidates:
         self._order = np.lexsort((checksums, -lengths))
         self._matrix, self._lengths = matrix[self._order], lengths[self._order]
         differs = (self._matrix != np.roll(self._matrix, 1, axis=0)).any(axis=1)
-        self._copy_numbers = _ranks(np.cumsum(differs))
+        self._copy_numbers = places_among_equals(np.cumsum(differs))
 
     def search(self, queries: pa.Table) -> Iterator[pa.RecordBatch]:
         """The `key`, `rank`, `item` and `score` of each query's matches in this block.
 
-        A query has `factors`, a `bar` that a match must reach and an item to `skip`. With a `depth` it
-        gets that many best matches; without that column it gets all, unranked.
+        A query has `factors`, a `bar` that a match must reach, an item to `skip` and the `depth` of its list.
         """
-        ranked = "depth" in queries.column_names
-        if ranked:
-            queries = queries.sort_by([("depth", "descending")])
+        queries = queries.sort_by([("depth", "descending")])
         while len(queries) and len(self._items):
-            deepest = min(queries["depth"][0].as_py(), len(self._items)) if ranked else 1
+            deepest = min(queries["depth"][0].as_py(), len(self._items))
             size = max(1, min(QUERIES_PER_STEP, _RESULTS_PER_STEP // deepest))
             step, queries = queries.slice(0, size), queries.slice(size)
-            bars = step["bar"].to_numpy().copy()
-            for hits in [self._best(step, bars, deepest)] if ranked else self._scan(step, bars, None):
-                yield pa.record_batch(
-                    {
-                        "key": step["key"].combine_chunks().take(hits.query),
-                        "rank": _ranks(hits.query),
-                        "item": self._items.take(hits.item),
-                        "score": hits.score,
-                    }
-                )
-
-    def _scan(self, queries: pa.Table, bars: np.ndarray, deepest: int | None) -> Iterator[Hits]:
+            hits = self._best(step, step["bar"].to_numpy().copy(), deepest)
+            yield pa.record_batch(
+                {
+                    "key": step["key"].combine_chunks().take(hits.query),
+                    "rank": places_among_equals(hits.query),
+                    "item": self._items.take(hits.item),
+                    "score": hits.score,
+                }
+            )
+
+    def _scan(self, queries: pa.Table, bars: np.ndarray, deepest: int) -> Iterator[Hits]:
         """Strip by strip, the pairs that reach `bars`, which the caller may raise between strips."""
         matrix = to_matrix(queries["factors"], self._width)
         lengths = np.linalg.norm(matrix, axis=1) * (1.0 + 1e-12)
         skipped = pc.index_in(queries["skip"], self._items).fill_null(-1).to_numpy()
-        strip = max(_STRIP, deepest or 0)
+        strip = max(_STRIP, deepest)
         # Here and below, one place more than wanted is allowed for, because the skipped item may hold one.
-        eligible = np.flatnonzero(self._copy_numbers <= (deepest + 1 if deepest else np.inf))
+        eligible = np.flatnonzero(self._copy_numbers <= deepest + 1)
         for start in range(0, len(eligible), strip):
             scanned = eligible[start : start + strip]
             active = np.flatnonzero(lengths * self._lengths[scanned[0]] >= bars - TIE_SLACK)
@@ -86,7 +82,7 @@ class Candidates:
                 return
             scores = matrix[active] @ self._matrix[scanned].T
             needed = bars[active]
-            if start == 0 and deepest and deepest < scores.shape[1] - 1:
+            if start == 0 and deepest < scores.shape[1] - 1:
                 needed = np.maximum(needed, np.partition(scores, -deepest - 1)[:, -deepest - 1])
             rows, columns = np.divmod(np.flatnonzero(scores >= (needed - TIE_SLACK)[:, None]), scores.shape[1])
             hits = Hits(active[rows], self._order[scanned[columns]], scores[rows, columns])
@@ -101,12 +97,12 @@ class Candidates:
             entering = hits.take((lead > 0) | ((lead == 0) & (hits.item < last_items[hits.query])))
             best = Hits(*map(np.concatenate, zip(best, entering)))
             best = best.take(np.lexsort((best.item, -np.rint(best.score * TIE_SCALE), best.query)))
-            room = depths[best.query] - _ranks(best.query)
+            room = depths[best.query] - places_among_equals(best.query)
             last, best = best.take(room == 0), best.take(room >= 0)
             bars[last.query], last_items[last.query] = last.score, last.item
         return best
 
 
-def _ranks(sorted_queries: np.ndarray) -> np.ndarray:
+def places_among_equals(sorted_queries: np.ndarray) -> np.ndarray:
     """For each element, its place from 1 among its equals."""
     return np.arange(1, len(sorted_queries) + 1) - np.searchsorted(sorted_queries, sorted_queries)

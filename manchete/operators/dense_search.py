@@ -2,8 +2,8 @@
 
 A head of the candidates, of checked size, is broadcast and searched where the queries lie. If that was
 not all of them, the result sets a bar for each query. The other candidates are grouped into cells by
-direction and length, a query is sent only to the cells that could reach its bar, and each cell is
-searched in tiles of bounded size. The bounds follow Ram and Gray (2012) and Teflioudi et al. (2015).
+direction and length, and small cells are packed into bins that fill a tile. A query is sent once to each
+bin with a cell that could reach its bar. The bounds follow Ram and Gray (2012) and Teflioudi et al. (2015).
 """
 
 import math
@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from manchete.functions import vectors
-from manchete.functions.scores import TIE_SCALE, TIE_SLACK, by_score
+from manchete.functions.scores import TIE_SLACK, by_score
 from manchete.operators import blocks
 from manchete.operators.dense_scan import QUERIES_PER_STEP, Candidates
-from manchete.operators.ranking import in_rank_order, top_k
+from manchete.operators.ranking import top_k
 from manchete.operators.relational import count_by
 from manchete.sources.scratch import stage
 
 _COSTLY_HEAD_BYTES = 4 << 20
+_SCANNED_BYTES_PER_TASK = 1 << 41
 _CONES_PER_BLOCK = 16
 _MOST_CONES = 256
 _CONE_ANGLE = math.radians(30)
@@ -38,6 +39,10 @@ def _capacity(width: int) -> int:
     return blocks.BLOCK_BYTES // (8 * max(width, 8))
 
 
+def _tile_side(width: int) -> int:
+    return math.ceil(_capacity(width) / _TILES_PER_BLOCK)
+
+
 def _angles(matrix: np.ndarray, axes: np.ndarray) -> np.ndarray:
     """The angle between each row of `matrix` and each row of `axes`."""
     lengths = np.outer(np.linalg.norm(matrix, axis=1), np.linalg.norm(axes, axis=1))
@@ -55,11 +60,12 @@ def _match_schema(queries: DataFrame) -> StructType:
 
 
 def _search_head(queries: DataFrame, head: pa.Table, width: int) -> DataFrame:
-    context = queries.sparkSession.sparkContext
-    shared = context.broadcast(head)
+    spark = queries.sparkSession
+    shared = spark.sparkContext.broadcast(head)
     if head.nbytes > _COSTLY_HEAD_BYTES:
         # Spark sizes partitions by their bytes, which says nothing of the work that each query causes here.
-        queries = queries.repartition(context.defaultParallelism, "key")
+        tasks = math.ceil(queries.count() * head.nbytes / _SCANNED_BYTES_PER_TASK)
+        queries = queries.repartition(max(tasks, spark.sparkContext.defaultParallelism), "key")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         candidates = Candidates(shared.value, width)
@@ -88,12 +94,26 @@ def _assign_cells(rest: DataFrame, axes: np.ndarray, longest: float) -> DataFram
     return assigned.withColumn("cell", F.col("cone") * _LENGTH_BANDS + band)
 
 
-def _route(queries: DataFrame, placed: DataFrame, axes: np.ndarray) -> DataFrame:
-    """Each query once for every `cell` in which a candidate could reach its bar."""
-    outline = placed.groupBy("cell", "cone").agg(
-        F.max("angle").alias("angle"), F.min("length").alias("shortest"), F.max("length").alias("longest")
-    )
-    cell, cone, spread, shortest, longest = (column.to_numpy() for column in outline.toArrow().columns)
+def _outline(placed: DataFrame, width: int) -> pa.Table:
+    """The `cone`, widest `angle`, `shortest` and `longest` length and the `bin` of each `cell`.
+
+    Cells of like length are packed together, as a query that reaches one of them tends to reach the others. The
+    numbers of cones and bands bound the number of cells.
+    """
+    measures = F.max("angle").alias("angle"), F.min("length").alias("shortest"), F.max("length").alias("longest")
+    cells = placed.groupBy("cell", "cone").agg(*measures, F.count("*").alias("size"))
+    cells = cells.orderBy(F.col("cell") % _LENGTH_BANDS, "cone").toArrow()
+    bins, room = [0], _tile_side(width)
+    for size in cells["size"].to_pylist():
+        bins.append(bins[-1] + (size > room))
+        room = (_tile_side(width) if size > room else room) - size
+    return cells.drop_columns("size").append_column("bin", pa.array(bins[1:], pa.int64()))
+
+
+def _route(queries: DataFrame, outline: pa.Table, axes: np.ndarray) -> DataFrame:
+    """Each query once for every `bin` in which a candidate could reach its bar."""
+    _, cone, spread, shortest, longest, bins = (column.to_numpy() for column in outline.columns)
+    bins, first_cells = np.unique(bins, return_index=True)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,12 +123,13 @@ def _route(queries: DataFrame, placed: DataFrame, axes: np.ndarray) -> DataFrame
                 gap = _angles(matrix, axes)[:, cone % len(axes)] - spread - 1e-6
                 reach = np.cos(gap.clip(min=0.0)) * np.linalg.norm(matrix, axis=1)[:, None]
                 best = np.maximum(reach * longest * (1.0 + 1e-12), reach * shortest)
-                visitors, visited = np.nonzero(best >= step["bar"].to_numpy()[:, None] - TIE_SLACK)
+                in_reach = best >= step["bar"].to_numpy()[:, None] - TIE_SLACK
+                visitors, visited = np.nonzero(np.logical_or.reduceat(in_reach, first_cells, axis=1))
                 for start in range(0, len(visitors), _VISITS_PER_BATCH):
                     some = slice(start, start + _VISITS_PER_BATCH)
-                    yield step.take(visitors[some]).append_column("cell", pa.array(cell[visited[some]]))
+                    yield step.take(visitors[some]).append_column("bin", pa.array(bins[visited[some]]))
 
-    return queries.mapInArrow(route, _extended(queries, cell=LongType()))
+    return queries.mapInArrow(route, _extended(queries, bin=LongType()))
 
 
 def _search_tile(queries: pa.Table, block: pa.Table, width: int) -> pa.Table:
@@ -117,23 +138,22 @@ def _search_tile(queries: pa.Table, block: pa.Table, width: int) -> pa.Table:
     return pa.Table.from_batches(Candidates(block, width).search(queries), schema)
 
 
-def _search_cells(visits: DataFrame, placed: DataFrame, width: int) -> DataFrame:
-    """Search each cell in tiles: a bounded lane of its visitors against a bounded shard of its candidates."""
-    side = math.ceil(_capacity(width) / _TILES_PER_BLOCK)
-    lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / side).alias("lane"))
-    shards = placed.groupBy("cell").agg(F.ceil(F.count("*") / side).alias("shard"))
-    # The numbers of cones and bands bound the number of cells.
-    grid = F.broadcast(lanes.join(shards, "cell"))
+def _search_bins(visits: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """Search each bin in tiles: a bounded lane of its visitors against a bounded shard of its candidates."""
+    side = _tile_side(width)
+    lanes = visits.groupBy("bin").agg(F.ceil(F.count("*") / side).alias("lane"))
+    shards = placed.groupBy("bin").agg(F.ceil(F.count("*") / side).alias("shard"))
+    grid = F.broadcast(lanes.join(shards, "bin"))
 
     def tiled(rows: DataFrame, identity: str, one_of: str, each_of: str) -> GroupedData:
         return (
-            rows.join(grid, "cell")
-            .withColumn(one_of, F.pmod(F.xxhash64(identity, "cell"), F.col(one_of)))
+            rows.join(grid, "bin")
+            .withColumn(one_of, F.pmod(F.xxhash64(identity, "bin"), F.col(one_of)))
             .withColumn(each_of, F.explode(F.sequence(F.lit(0), F.col(each_of) - 1)))
-            .groupBy("cell", "lane", "shard")
+            .groupBy("bin", "lane", "shard")
         )
 
-    candidates = placed.select("cell", "item", "factors")
+    candidates = placed.select("bin", "item", "factors")
     tiles = tiled(visits, "key", "lane", "shard").cogroup(tiled(candidates, "item", "shard", "lane"))
     return tiles.applyInArrow(lambda lane, shard: _search_tile(lane, shard, width), _match_schema(visits))
 
@@ -167,15 +187,13 @@ def _split_off_head(candidates: DataFrame, width: int) -> tuple[pa.Table, np.nda
 
 def _search_beyond_head(queries: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     queries = stage(queries, "queries")
-    ranked = "depth" in queries.columns
-    head, axes, placed = _split_off_head(_without_spare_copies(candidates, queries) if ranked else candidates, width)
+    head, axes, placed = _split_off_head(_without_spare_copies(candidates, queries), width)
     found = stage(_search_head(queries, head, width), "head-matches")
-    if ranked:
-        last = found.select("key", F.col("rank").alias("depth"), "score")
-        queries = queries.join(last, ["key", "depth"], "left")
-        queries = queries.withColumn("bar", F.coalesce("score", "bar")).drop("score")
-    visits = stage(_route(queries, placed, axes), "visits")
-    return found.unionByName(_search_cells(visits, placed, width))
+    last = found.select("key", F.col("rank").alias("depth"), "score")
+    queries = queries.join(last, ["key", "depth"], "left").withColumn("bar", F.coalesce("score", "bar")).drop("score")
+    outline = _outline(placed, width)
+    placed = placed.join(F.broadcast(queries.sparkSession.createDataFrame(outline.select(["cell", "bin"]))), "cell")
+    return found.unionByName(_search_bins(stage(_route(queries, outline, axes), "visits"), placed, width))
 
 
 def _search(queries: DataFrame, candidates: DataFrame, item: str) -> tuple[DataFrame, bool]:
@@ -230,24 +248,3 @@ def best_matches_except(
     found, _ = _best_per_block(counted, candidates, item, F.col("_excluded") + depth, None)
     best = top_k(found.join(excluded, [*keys, item], "left_anti"), keys, by_score("score", item), depth)
     return best.select(*keys, "rank", item, "score")
-
-
-def pairs_above(table: DataFrame, item: str, threshold: float) -> DataFrame:
-    """Every pair `left_id` < `right_id` of the table's items whose `score` is at least the threshold."""
-    bar = F.lit(float(threshold)).alias("bar")
-    queries = table.select(F.col(item).alias("key"), "factors", bar, F.col(item).alias("skip"))
-    found, _ = _search(queries, table, item)
-    reaches = F.rint(F.col("score") * TIE_SCALE) >= round(threshold * TIE_SCALE)
-    pairs = found.where(reaches & (F.col("key") < F.col("item")))
-    return pairs.select(F.col("key").alias("left_id"), F.col("item").alias("right_id"), "score")
-
-
-def partner_lists(seeds: DataFrame, pairs: DataFrame, depth: int) -> DataFrame:
-    """From stored `pairs_above`, each `seed_id`'s `partner_count` and best `neighbours`, null if it has none."""
-    partners = pairs.union(pairs.select("right_id", "left_id", "score")).toDF("seed_id", "partner", "score")
-    best = top_k(partners, ["seed_id"], by_score("score", "partner"), depth)
-    return (
-        seeds.join(count_by(partners, ["seed_id"], "partner_count"), "seed_id", "left")
-        .join(best.groupBy("seed_id").agg(in_rank_order("partner").alias("neighbours")), "seed_id", "left")
-        .fillna(0, ["partner_count"])
-    )

@@ -1,14 +1,15 @@
-"""Jobs on `embeddings`, a table of ready-made factor vectors. Unusable vectors are ignored."""
+"""Jobs on `embeddings`, a table of ready-made factor vectors.
 
-from collections.abc import Callable
+Unusable vectors are ignored. Vectors are compared only with those of their own width, as each width is a model of
+its own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.functions import vectors
-from manchete.operators.dense_search import best_matches, pairs_above, partner_lists
 from manchete.operators.factors import z_scores
-from manchete.operators.relational import union_all
+from manchete.operators.self_join import nearest_others, pairs_above, partner_lists
 from manchete.plans.portal import Portal
 from manchete.sources.tables import read_table, spread
 
@@ -21,13 +22,6 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.where(vectors.is_usable(F.col("factors")))
 
 
-def _per_width(table: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Compare vectors only with those of their own width: each width is a model of its own."""
-    width = F.size("factors")
-    widths = [row[0] for row in table.select(width).distinct().collect()]
-    return union_all(compare(table.where(width == each)) for each in widths or [0])
-
-
 def standardize_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all components of the vectors on one scale.
 
@@ -42,7 +36,7 @@ def pairwise_similarity(spark: SparkSession, data_dir: str, threshold: float = S
 
     Each pair comes once, with `left_id` below `right_id`.
     """
-    return _per_width(_usable(spark, data_dir), lambda alike: pairs_above(alike, "vec_id", threshold))
+    return pairs_above(_usable(spark, data_dir), "vec_id", threshold)
 
 
 def factor_neighbours(spark: SparkSession, data_dir: str, depth: int = 5) -> DataFrame:
@@ -50,11 +44,7 @@ def factor_neighbours(spark: SparkSession, data_dir: str, depth: int = 5) -> Dat
 
     One row per `seed_id` and `rank`, with the neighbour's `vec_id` and `score`.
     """
-
-    def neighbours(alike: DataFrame) -> DataFrame:
-        return best_matches(alike.withColumnRenamed("vec_id", "seed_id"), alike, "vec_id", depth, skip="seed_id")
-
-    return _per_width(_usable(spark, data_dir), neighbours)
+    return nearest_others(_usable(spark, data_dir), "vec_id", depth).withColumnRenamed("seed", "seed_id")
 
 
 def lookup_neighbours(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
