@@ -28,11 +28,11 @@ def _elements(table: DataFrame) -> DataFrame:
 
 
 def _moments(table: DataFrame) -> DataFrame:
-    return (
-        _elements(table)
-        .groupBy("position")
-        .agg(F.avg("element").alias("mean"), F.stddev_pop("element").alias("deviation"))
-    )
+    """Equal values get their own mean and no deviation, whatever rounding errors their sums have."""
+    is_constant = F.min("element") == F.max("element")
+    mean = F.when(is_constant, F.min("element")).otherwise(F.avg("element"))
+    deviation = F.when(is_constant, 0.0).otherwise(F.stddev_pop("element"))
+    return _elements(table).groupBy("position").agg(mean.alias("mean"), deviation.alias("deviation"))
 
 
 def z_scores(table: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from manchete.operators.ranking import Order
-from manchete.operators.relational import count_by, lookup
+from manchete.operators.ranking import Order, with_rank
+from manchete.operators.relational import count_by, keys_by_size, lookup
 from manchete.sources.scratch import stage
 
+# The most rows of one group that a task sorts or gathers where a group has no natural buckets.
+PIECE_ROWS = 1 << 16
+
 Running = tuple[Callable[[str], Column], Column]
 
 
@@ -56,14 +59,45 @@ def running(
     )
 
 
-def running_by_range(rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Running]) -> DataFrame:
-    """As `running`, for rows that are distinct in an `order` without natural buckets, such as that of texts.
+def _in_pieces(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Stage the rows with a `_place` that grows along their order, and a `_piece` of consecutive places.
 
-    The rows are sorted by range, which balances the tasks whatever the values are, and staged with a number
-    that grows along that order. A bucket is then about a million consecutive rows of one task.
+    They are sorted by range, which balances the tasks whatever the values are.
     """
     placed = stage(rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()), "ordered")
-    return running(placed, keys, F.shiftright("_place", 20), ["_place"], totals).drop("_place")
+    return placed.withColumn("_piece", F.expr(f"_place div {PIECE_ROWS}"))
+
+
+def running_by_range(rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Running]) -> DataFrame:
+    """As `running`, for rows that are distinct in an `order` without natural buckets, such as that of texts."""
+    return running(_in_pieces(rows, keys, order), keys, F.col("_piece"), ["_place"], totals).drop("_place", "_piece")
+
+
+def _small_and_large(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one piece, and those of the others if there are any."""
+    rows = stage(rows, "groups")
+    large = keys_by_size(rows, keys, fewest=PIECE_ROWS + 1)
+    if large.isEmpty():
+        return rows, None
+    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number each group's rows, which are distinct in the `order`, from 1. Only large groups pay for being split."""
+    small, large = _small_and_large(rows, keys)
+    numbered = with_rank(small, keys, order, name)
+    if large is None:
+        return numbered
+    return numbered.unionByName(running_by_range(large, keys, order, {name: (F.sum, F.lit(1))}))
+
+
+def with_pieces(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add a `piece` that never falls along the `order` of a group, and that at most `PIECE_ROWS` of its rows share."""
+    small, large = _small_and_large(rows, keys)
+    whole = small.withColumn("piece", F.lit(0))
+    if large is None:
+        return whole
+    return whole.unionByName(_in_pieces(large, keys, order).drop("_place").withColumnRenamed("_piece", "piece"))
 
 
 def number_values(values: DataFrame, column: str, name: str) -> DataFrame:

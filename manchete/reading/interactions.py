@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from manchete.functions.parsing import to_instant
 from manchete.operators.relational import broadcast_if_small, count_by, keys_by_size, lookup, union_all
-from manchete.operators.running import running
+from manchete.operators.running import number_rows
 from manchete.operators.sampling import sample_size, stratified_split
 from manchete.reading.histories import DETAILS, pages_read, unpack
 from manchete.reading.readers import READER, for_both_types, has_type
@@ -80,9 +80,7 @@ def sample(interactions: DataFrame) -> DataFrame:
 def pages_in_reading_order(interactions: DataFrame) -> DataFrame:
     """Each reader's distinct pages, numbered from 1 as `seq` in the order in which they were first seen."""
     first_seen = interactions.groupBy(*READER, "page").agg(F.min("pos").alias("pos"))
-    # Long histories are cut by position; a reader with very many rows is cut by page as well.
-    bucket = F.struct("pos", F.substring("page", 1, 2).alias("start"))
-    return running(first_seen, READER, bucket, ["page"], {"seq": (F.sum, F.lit(1))}).drop("pos")
+    return number_rows(first_seen, READER, ["pos", "page"], "seq").drop("pos")
 
 
 def stage_counts(histories: DataFrame, validation: DataFrame, categorized: DataFrame) -> DataFrame:

@@ -1,20 +1,25 @@
 """Packed histories that live reads are merged into, so that the next training run sees them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.functions.parsing import LIST_SEPARATOR, finite
 from manchete.functions.periods import DAY, period_number
 from manchete.operators.relational import lookup
+from manchete.operators.running import with_pieces
 from manchete.reading.histories import LISTS, MEASURES, ragged_rows, unpack, zip_lists
 from manchete.reading.readers import READER, has_type
 from manchete.session import concurrently
 from manchete.sources import schemas
 from manchete.sources.incremental import AppendTable, KeyedTable
+from manchete.sources.scratch import stage
 
 # A seventh list names the event behind each entry, so that the highest event id wins across merges too.
 _LISTS = {**LISTS, "event_id": "event_id_history"}
 _PACKED = {**dict.fromkeys(READER, "string"), "history_size": "bigint", **dict.fromkeys(_LISTS.values(), "string")}
+_SEGMENT = [*READER, "day"]
 _ENTRY = {
     **dict.fromkeys(READER, "string"),
     "page": "string",
@@ -51,33 +56,38 @@ def _reopen(packed: DataFrame) -> DataFrame:
     return zip_lists(packed, _LISTS).withColumns({"read_at": read_at, **numbers}).select(*_ENTRY)
 
 
-def _joined(parts: str) -> list[Column]:
-    """Join each field of a sorted array of parts into one list, which keeps all lists aligned."""
-    return [F.array_join(f"{parts}.{packed}", LIST_SEPARATOR, "").alias(packed) for packed in _LISTS.values()]
+def _with_day(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("day", period_number(F.col("read_at"), DAY))
+
+
+def _concatenate(packed: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One packed row per key, from packed rows in their order. Joining one sorted array keeps all lists aligned."""
+    parts = F.sort_array(F.collect_list(F.struct(*order, *_LISTS.values()))).alias("parts")
+    lists = [F.array_join(f"parts.{name}", LIST_SEPARATOR, "").alias(name) for name in _LISTS.values()]
+    gathered = packed.groupBy(*keys).agg(F.sum("history_size").alias("history_size"), parts)
+    return gathered.select(*keys, "history_size", *lists)
 
 
 def _pack(entries: DataFrame) -> DataFrame:
-    """One packed row per reader, with each read once. Days are packed apart and then only concatenated."""
+    """One packed segment per reader and day, with each read once. A busy day is packed in pieces of bounded size."""
+    read = ["read_at", "page"]
     source = F.max(F.struct("event_id", *MEASURES)).alias("source")
-    reads = entries.groupBy(*READER, "read_at", "page").agg(source).select(*READER, "read_at", "page", "source.*")
+    reads = entries.groupBy(*READER, *read).agg(source).select(*READER, *read, "source.*")
     values = {**{field: F.col(field) for field in _LISTS}, "read_at": F.unix_millis("read_at")}
-    entry = F.struct("read_at", *[values[field].cast("string").alias(packed) for field, packed in _LISTS.items()])
-    days = (
-        reads.groupBy(*READER, period_number(F.col("read_at"), DAY).alias("day"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("reads"))
-        .select(*READER, F.size("reads").alias("size"), F.struct("day", *_joined("reads")).alias("day"))
-    )
-    readers = days.groupBy(*READER).agg(
-        F.sum("size").alias("history_size"), F.sort_array(F.collect_list("day")).alias("days")
-    )
-    return readers.select(*READER, "history_size", *_joined("days"))
+    alone = {"history_size": F.lit(1), **{packed: values[field].cast("string") for field, packed in _LISTS.items()}}
+    pieces = _concatenate(with_pieces(_with_day(reads), _SEGMENT, read).withColumns(alone), [*_SEGMENT, "piece"], read)
+    return _concatenate(pieces, _SEGMENT, ["piece"])
 
 
 class StoredHistories:
-    """One packed row per reader and type, in order of time, beside what had to be set aside."""
+    """One packed row per reader and type, in order of time, beside what had to be set aside.
+
+    The same lists are also kept as `segments`, one per reader and day, from which the rows are put together.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
+        self.segments = KeyedTable(spark, f"{folder}/segments", schemas.ddl({**_PACKED, "day": "bigint"}), _SEGMENT)
         self.histories = KeyedTable(spark, f"{folder}/histories", schemas.ddl(_PACKED), READER)
         self.ragged = AppendTable(spark, f"{folder}/ragged", schemas.ddl(schemas.READER_HISTORIES))
         self.unusable = AppendTable(spark, f"{folder}/unusable", schemas.ddl({**_ENTRY, "reason": "string"}))
@@ -85,22 +95,29 @@ class StoredHistories:
     def start_from_export(self, histories: DataFrame) -> None:
         """Store the exported histories, unless an earlier run did."""
         entries = _entries(unpack(histories).withColumn("event_id", F.lit(None).cast("long")))
+
+        def store() -> None:
+            if not self.segments.has(0):
+                self.segments.start(_pack(_usable(entries)))
+            self.histories.start(_concatenate(self.segments.read(), READER, ["day"]))
+
         concurrently(
             self._spark,
-            lambda: self.histories.start(_pack(_usable(entries))),
+            store,
             lambda: self.ragged.start(ragged_rows(histories)),
             lambda: self.unusable.start(entries.dropna(subset=["reason"])),
         )
 
     def merge(self, events: DataFrame) -> None:
-        """Add live reads. Only the rows of the readers who made them are unpacked and written again."""
+        """Add live reads. Only the segments that they fall into are unpacked. After a failure, merge them again."""
         entries = _entries(events)
         fresh = _usable(entries)
-        touched = self.histories.read().join(fresh.select(*READER).distinct(), READER, "left_semi")
+        touched = stage(_with_day(fresh).select(*_SEGMENT).distinct(), "touched")
+
+        def store() -> None:
+            self.segments.add(_pack(fresh.unionByName(_reopen(self.segments.read().join(touched, _SEGMENT, "semi")))))
+            self.histories.add(_concatenate(self.segments.read().join(touched, READER, "semi"), READER, ["day"]))
+
         set_aside = self.unusable.read().select("event_id")
         refused = lookup(entries.dropna(subset=["reason"]).distinct(), set_aside, "event_id", "left_anti")
-        concurrently(
-            self._spark,
-            lambda: self.histories.add(_pack(fresh.unionByName(_reopen(touched)))),
-            lambda: self.unusable.add(refused),
-        )
+        concurrently(self._spark, store, lambda: self.unusable.add(refused))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from manchete.operators import relational
 from manchete.operators.components import connected_components
-from manchete.operators.factors import Scaler
+from manchete.operators.factors import Scaler, z_scores
 from manchete.operators.ranking import top_k
 from manchete.operators.relational import count_by, each_copy, lookup
-from manchete.operators.running import exact_median, number_values, running, running_by_range
+from manchete.operators.running import exact_median, number_values, running, running_by_range, with_pieces
 from manchete.operators.sampling import quotas, stratified_split
+from manchete.reading.interactions import pages_in_reading_order
 from tests.support import assert_same_rows, physical_plan, tuples
 
 
@@ -26,7 +27,8 @@ def test_lookup_is_a_plain_equi_join(spark, how):
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
 
 
-def test_lookup_lets_spark_split_a_hot_key(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_lets_spark_split_a_hot_key(spark, how):
     session = spark.newSession()
     for setting, value in {
         "autoBroadcastJoinThreshold": "-1",
@@ -37,14 +39,14 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     }.items():
         session.conf.set(f"spark.sql.{setting}", value)
     rows = session.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 4 > 0, 0, id) AS key")
-    sizes = count_by(rows, ["key"], "size")
+    sizes = count_by(rows.where("id < 100000"), ["key"], "size")
 
     def is_split(joined) -> bool:
-        totals = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("size")))
+        totals = joined.groupBy("key").agg(F.sum(F.hash(*joined.columns)))
         totals.collect()
         return "skew=true" in physical_plan(totals)
 
-    assert is_split(lookup(rows, sizes, "key")) and not is_split(rows.join(sizes, "key"))
+    assert is_split(lookup(rows, sizes, "key", how)) and not is_split(rows.join(sizes, "key", how))
 
 
 def test_top_k_cuts_each_group_before_the_shuffle(spark):
@@ -153,3 +155,28 @@ def test_a_scaler_uses_the_population_deviation_and_zeroes_a_constant(spark):
     table = spark.createDataFrame([([1.0, 0.1 + 0.2, 0.0],), ([3.0, 0.3, 0.0],)], "factors array<double>")
     scaled = [row.factors for row in Scaler.fit(table).apply(table).collect()]
     assert scaled == [pytest.approx([-1, 0, 0], abs=1e-12), pytest.approx([1, 0, 0], abs=1e-12)]
+
+
+def test_equal_doubles_in_several_partitions_score_exactly_zero(spark):
+    make = random.Random(1)
+    table = spark.range(0, 588, 1, 5).withColumn("factors", F.lit([make.gauss(0, 1) for _ in range(64)]))
+    assert tuples(z_scores(table).select("z").distinct()) == [(0.0,)]
+    assert tuples(Scaler.fit(table).apply(table).select("factors").distinct()) == [([0.0] * 64,)]
+
+
+def test_a_very_long_history_is_numbered_in_bounded_pieces(spark, monkeypatch):
+    def measuring(rows, keys, bucket, *rest):
+        sorted_at_once.extend(size for (size,) in count_by(rows, [*keys, bucket], "size").select("size").collect())
+        return running(rows, keys, bucket, *rest)
+
+    sorted_at_once = []
+    monkeypatch.setattr("manchete.operators.running.PIECE_ROWS", 500)
+    monkeypatch.setattr("manchete.operators.running.running", measuring)
+    reads = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 100) AS user_id", "'Logged' AS user_type", "string(id) AS page", "id % 7 * id AS pos"
+    )
+    whole = F.row_number().over(Window.partitionBy("user_id").orderBy("pos", "page")).cast("long")
+    assert_same_rows(pages_in_reading_order(reads), reads.withColumn("seq", whole).drop("pos"))
+    assert sum(sorted_at_once) == 10_200 and max(sorted_at_once) <= 500 and len(sorted_at_once) < 40
+    pieces = count_by(with_pieces(reads, ["user_id"], ["pos", "page"]), ["user_id", "piece"], "size")
+    assert pieces.where("size > 500").isEmpty()

@@ -7,15 +7,17 @@ from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from manchete import cli
 from manchete.catalogue.revisions import StoredCatalogue
 from manchete.models import content, engagement
 from manchete.models.served import ModelFolders
+from manchete.operators import running
 from manchete.plans import catalogue, ingest, reading, recommending, refresh, training
 from manchete.plans.portal import Portal
-from manchete.reading import interactions
+from manchete.reading import interactions, stored_histories
 from manchete.reading.histories import unpack
 from manchete.reading.stored_histories import StoredHistories
 from manchete.session import concurrently
@@ -58,6 +60,7 @@ def test_prepared_tables_are_replaced_by_a_rerun_and_can_be_trained_on(spark, ex
     assert_same_rows(enriched, expected(loaded_dir, "enriched_articles").select(enriched.columns))
     for name in EXPORT_FILES:
         assert_same_rows(read_table(spark, staged_dir, name), read_table(spark, loaded_dir, name))
+    assert Portal(spark, staged_dir)._has_stored("enriched_articles")
     assert_same_rows(training.content_tfidf(spark, staged_dir), expected(loaded_dir, "content_tfidf"))
 
 
@@ -131,6 +134,19 @@ def test_stored_interactions_are_used_until_their_sources_change(spark, messy_di
     assert reading.click_matrix(spark, data_dir).isEmpty()
 
 
+@pytest.mark.parametrize("file", ["shard=1/part.parquet", "shard=1/more.parquet"], ids=["rewritten", "added"])
+def test_a_change_to_one_nested_file_outdates_stored_interactions(spark, messy_dir, tmp_path, file):
+    tables = made_up.messy_portal()
+    data_dir = made_up.write_tables(tmp_path, tables, skip=["reader_histories"])
+    histories = made_up.arrow_table("reader_histories", tables["reader_histories"])
+    folder = tmp_path / "reader_histories.parquet"
+    (folder / "shard=1").mkdir(parents=True)
+    pq.write_table(histories[:20], folder / "shard=1/part.parquet")
+    reading.prepare_interactions(spark, data_dir, data_dir)
+    pq.write_table(histories if (folder / file).exists() else histories[20:], folder / file)
+    assert_same_rows(reading.click_matrix(spark, data_dir), expected(messy_dir, "click_matrix"))
+
+
 def test_training_samples_are_drawn_from_the_interactions_by_quota(spark, sample_dir):
     drawn = reading.stage_training_samples(spark, sample_dir).toArrow().to_pylist()
     population = expected(sample_dir, "prepare_interactions").to_pylist()
@@ -199,6 +215,27 @@ def test_merged_histories_keep_their_lists_aligned(spark, tmp_path):
     assert tuples(stored.unusable.read().select("page", "reason")) == [("a,b", "bad_page"), ("c", "missing_read_at")]
 
 
+def test_a_merge_unpacks_only_the_days_that_it_touches(spark, tmp_path, monkeypatch):
+    def reads(ids):
+        times = (made_up.EXPORTED.replace(hour=0) + timedelta(minutes=10 * (number // 2)) for number in ids)
+        rows = [(number, "ana", "Logged", f"p{number % 2}", at, at, 1, 1, 1.0, 1) for number, at in zip(ids, times)]
+        return spark.createDataFrame(made_up.arrow_table("read_events", rows))
+
+    def counting(packed):
+        unpacked.append(reopen(packed).count())
+        return reopen(packed)
+
+    unpacked, reopen = [], stored_histories._reopen
+    monkeypatch.setattr(stored_histories, "_reopen", counting)
+    monkeypatch.setattr(running, "PIECE_ROWS", 50)
+    stored = StoredHistories(spark, str(tmp_path))
+    stored.merge(reads([number for number in range(2880) if number != 1000]))
+    stored.merge(reads([1000]))
+    [row] = stored.histories.read().collect()
+    assert unpacked == [0, 287]
+    assert (row.history_size, row.event_id_history) == (2880, ", ".join(map(str, range(2880))))
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, messy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["first_rows", "--data-dir", messy_dir, "--count", "2", "--save-to", f"{tmp_path}/rows"])
