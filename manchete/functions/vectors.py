@@ -36,6 +36,11 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
 
 
+def unrolled_dot(left: str, right: str, width: int) -> Column:
+    """As `dot`, for a known width. It runs as generated code, which a loop over the elements does not."""
+    return sum((F.col(left)[position] * F.col(right)[position] for position in range(width)), F.lit(0.0))
+
+
 def norm(vector: Column) -> Column:
     """The Euclidean length."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))

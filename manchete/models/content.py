@@ -48,6 +48,7 @@ class ContentModel:
         self.loadings = version.read("loadings")
         self.vocabulary = Vocabulary(version.read("terms"), version.facts["documents"])
         self.singular_values: list[float] = version.facts["singular_values"]
+        self.occasion: str | None = version.facts.get("occasion")
         self.rank = len(self.singular_values)
 
     @classmethod
@@ -56,20 +57,31 @@ class ContentModel:
         return cls(versions.latest(spark, folder))
 
     @classmethod
-    def train(cls, documents: DataFrame, folder: str, rank: int = RANK) -> "ContentModel":
-        """Fit a model to stored `pool_documents`, publish it beside the earlier ones, and return it as reloaded."""
+    def train(
+        cls,
+        documents: DataFrame,
+        folder: str,
+        rank: int = RANK,
+        start: DataFrame | None = None,
+        occasion: str | None = None,
+    ) -> "ContentModel":
+        """Fit a model to stored `pool_documents`, publish it beside the earlier ones, and return it as reloaded.
+
+        Earlier loadings to `start` from save passes over the matrix. The `occasion` is stored with the model.
+        """
         draft = versions.Draft(documents.sparkSession, folder)
         vocabulary = fit_pool_vocabulary(documents)
         vocabulary = Vocabulary(draft.write("terms", vocabulary.with_idf()), vocabulary.documents)
         cells = stage(content_vectors(documents, vocabulary), "content")
         # One row scaled by the root of its copies has the same components as that many equal rows.
         repeated = cells.withColumn("tfidf", F.col("tfidf") * F.sqrt("copies"))
-        fitted = truncated_svd(repeated, "page", "term", "tfidf", rank)
+        fitted = truncated_svd(repeated, "page", "term", "tfidf", rank, start=start)
         unscaled = vectors.scaled(F.col("factors"), 1.0 / F.sqrt("copies"))
         pages = documents.select("page", "copies").join(fitted.projections, "page", "left")
         pages = pages.withColumn("factors", F.coalesce(unscaled, vectors.zeros(fitted.rank)))
         draft.write_all(loadings=fitted.loadings, pages=pages)
-        return cls(draft.publish(singular_values=fitted.singular_values, documents=vocabulary.documents))
+        facts = {"singular_values": fitted.singular_values, "documents": vocabulary.documents, "occasion": occasion}
+        return cls(draft.publish(**facts))
 
     @property
     def seeds(self) -> DataFrame:

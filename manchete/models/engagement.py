@@ -6,22 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.functions import vectors
-from manchete.functions.scores import DEFAULT_TIME_SHARE
+from manchete.functions.scores import DEFAULT_TIME_SHARE, TIE_SCALE
 from manchete.operators.dense_search import best_matches, best_matches_except
 from manchete.operators.factors import Scaler, project
 from manchete.operators.relational import lookup
 from manchete.operators.svd import truncated_svd
 from manchete.reading.events import each_event_once
-from manchete.reading.matrices import CELL, ENGAGEMENT, engagement_matrix, longest_time
+from manchete.reading.matrices import CELL, ENGAGEMENT, engagement_matrix, longest_time, matrix_of_totals
 from manchete.reading.readers import LOGGED, has_type
 from manchete.sources import versions
 from manchete.sources.scratch import stage
 
 RANK = 20
 
-_PILOT_READERS = 2000
-_PILOT_LISTS_KEPT_WHOLE = 0.96
-
 
 class EngagementModel:
     """A stored model: the `matrix`, each page's `loadings`, and each reader's standardized `readers` factors."""
@@ -35,6 +32,7 @@ class EngagementModel:
         self.singular_values: list[float] = version.facts["singular_values"]
         self.longest_time: float | None = version.facts["longest_time"]
         self.time_share: float = version.facts["time_share"]
+        self.occasion: str | None = version.facts.get("occasion")
         self.rank = len(self.singular_values)
 
     @classmethod
@@ -47,19 +45,29 @@ class EngagementModel:
         cls, interactions: DataFrame, folder: str, rank: int = RANK, time_share: float = DEFAULT_TIME_SHARE
     ) -> "EngagementModel":
         """Fit a model, publish it in the folder beside the earlier ones, and return it as reloaded."""
-        draft = versions.Draft(interactions.sparkSession, folder)
         longest = longest_time(interactions)
-        matrix = draft.write("matrix", engagement_matrix(interactions, longest, time_share))
-        fitted = truncated_svd(matrix, "user_id", "page", "weight", rank)
+        matrix = engagement_matrix(interactions, longest, time_share)
+        return cls._fit(matrix, folder, rank, None, longest_time=longest, time_share=time_share)
+
+    @classmethod
+    def from_totals(
+        cls, totals: DataFrame, folder: str, start: DataFrame | None = None, occasion: str | None = None
+    ) -> "EngagementModel":
+        """As `train`, from `engagement_totals`. Earlier loadings to `start` from save passes over the matrix.
+
+        The `occasion` is stored with the model, so that a job that is run again can tell that it has published it.
+        """
+        longest = longest_time(totals)
+        facts = {"longest_time": longest, "time_share": DEFAULT_TIME_SHARE, "occasion": occasion}
+        return cls._fit(matrix_of_totals(totals, longest), folder, RANK, start, **facts)
+
+    @classmethod
+    def _fit(cls, matrix: DataFrame, folder: str, rank: int, start: DataFrame | None, **facts) -> "EngagementModel":
+        draft = versions.Draft(matrix.sparkSession, folder)
+        fitted = truncated_svd(draft.write("matrix", matrix), "user_id", "page", "weight", rank, start=start)
         _, projections = draft.write_all(loadings=fitted.loadings, projections=fitted.projections)
-        return cls(
-            draft.publish(
-                singular_values=fitted.singular_values,
-                scaler=asdict(Scaler.fit(projections)),
-                longest_time=longest,
-                time_share=time_share,
-            )
-        )
+        scaler = asdict(Scaler.fit(projections))
+        return cls(draft.publish(singular_values=fitted.singular_values, scaler=scaler, **facts))
 
     def recommend(self, readers: DataFrame | None = None, depth: int | Column = 5) -> DataFrame:
         """The best pages, read before or not, for every reader or for the distinct rows of `readers`.
@@ -75,21 +83,24 @@ class EngagementModel:
         seen = lookup(seen, self.loadings.select("page"), "page", "left_semi")
         return best_matches_except(self.readers, self.loadings, "page", depth, stage(seen, "seen"))
 
-    def recommend_approximately(self, depth: int = 5) -> DataFrame:
-        """Nearly the lists of `recommend`, from only the pages with long loadings, which win nearly always.
+    def explain(self, lists: DataFrame) -> DataFrame:
+        """For each listed `page`, whether it is `already_read`, and the other page read that adds most to its score.
 
-        How long is long enough is measured on the exact lists of a pilot group of readers.
+        That is `because_page`, with its `contribution`. Both are null if no other page adds anything.
         """
-        pilot = self.readers.orderBy(F.xxhash64("user_id"), "user_id").limit(_PILOT_READERS)
-        measured = self.loadings.withColumn("length", vectors.norm(F.col("factors")))
-        needed = (
-            best_matches(pilot, self.loadings, "page", depth)
-            .join(measured.select("page", "length"), "page")
-            .groupBy("user_id")
-            .agg(F.min("length").alias("length"))
+        scaled = F.zip_with("factors", vectors.constant(self.scaler.deviations), lambda x, deviation: x / deviation)
+        listed = lookup(lists, self.loadings.select("page", scaled.alias("scaled")), "page")
+        read = lookup(self.matrix, self.loadings, "page").withColumnRenamed("page", "because_page")
+        # Every reader of the matrix has a cell, so the join keeps every listed page.
+        met = lookup(read, listed, "user_id")
+        met = met.withColumn("contribution", F.col("weight") * vectors.unrolled_dot("scaled", "factors", self.rank))
+        is_itself, level = F.col("because_page") == F.col("page"), F.rint(F.col("contribution") * TIE_SCALE)
+        reason = F.min(F.when(~is_itself & (level > 0), F.struct(-level, "because_page", "contribution")))
+        return (
+            met.groupBy("user_id", "rank", "page")
+            .agg(F.bool_or(is_itself).alias("already_read"), reason.alias("reason"))
+            .select("user_id", "rank", "page", "already_read", "reason.because_page", "reason.contribution")
         )
-        cut = needed.agg(F.percentile_approx("length", 1.0 - _PILOT_LISTS_KEPT_WHOLE)).first()[0]
-        return best_matches(self.readers, measured.where(F.col("length") >= (cut or 0.0)), "page", depth)
 
     def fold_in(self, events: DataFrame) -> DataFrame:
         """Place logged-in readers, known or new, in the model's space from their live reads alone."""

@@ -14,6 +14,11 @@ CELL = ["user_id", "page"]
 ENGAGEMENT = ["time_on_page", "scroll_percentage"]
 CLICKS = ["number_of_clicks"]
 
+ENGAGEMENT_TOTALS = (
+    "user_id string, page string, read_count bigint, measured bigint, total_time double, total_scroll double, "
+    "time_on_page double"
+)
+
 
 def longest_time(reads: DataFrame) -> float | None:
     """The largest time on page, against which all others are measured."""
@@ -43,6 +48,29 @@ def engagement_matrix(reads: DataFrame, longest: float | None, time_share: float
     return reads.groupBy(*CELL).agg(F.count("*").alias("read_count"), weight.alias("weight"))
 
 
+def engagement_totals(reads: DataFrame, *keys: str) -> DataFrame:
+    """Per reader, page and further key, all that the matrix needs of the reads, whatever the time scale will be.
+
+    `measured` reads have both measures, whose totals follow. These add up, and `time_on_page` is the largest.
+    """
+    time, scroll = (finite(F.col(measure).cast("double")) for measure in ENGAGEMENT)
+    has_both = time.isNotNull() & scroll.isNotNull()
+    return reads.groupBy(*CELL, *keys).agg(
+        F.count("*").alias("read_count"),
+        F.count_if(has_both).alias("measured"),
+        F.sum(F.when(has_both, time)).alias("total_time"),
+        F.sum(F.when(has_both, scroll)).alias("total_scroll"),
+        F.max(time).alias("time_on_page"),
+    )
+
+
+def matrix_of_totals(totals: DataFrame, longest: float | None) -> DataFrame:
+    """The `engagement_matrix` of the reads behind any number of `engagement_totals` per cell."""
+    time, scroll = (F.try_divide(F.sum(total), F.sum("measured")) for total in ("total_time", "total_scroll"))
+    weight = F.coalesce(engagement_weight(time, scroll, longest), F.lit(0.0))
+    return totals.groupBy(*CELL).agg(F.sum("read_count").alias("read_count"), weight.alias("weight"))
+
+
 def click_totals(reads: DataFrame) -> DataFrame:
     """Per reader and page, the `read_count` and the `clicks` of the reads whose clicks are known."""
     clicks = F.sum("number_of_clicks").cast("double")

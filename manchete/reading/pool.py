@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from manchete.functions.periods import shifted, utc_date
@@ -45,3 +45,16 @@ def candidate_pool(
 def pool_pages(pool: DataFrame) -> DataFrame:
     """Each `page` of the pool, with the number of its reads as `copies`."""
     return count_by(pool, ["page"], "copies")
+
+
+def pool_pages_by_clicks(counts: DataFrame, popular: int = POPULAR_READS) -> DataFrame:
+    """The `pool_pages` from the `read_count` per `page` and `number_of_clicks`, with each page's `issued`.
+
+    Among reads with equally many clicks, those of the smaller page count as more popular.
+    """
+    counts = counts.withColumn("recent", F.coalesce(is_recent(counts), F.lit(False)))
+    leading = leading_rows(counts.dropna(subset=["number_of_clicks"]), [F.desc("number_of_clicks"), "page"], popular)
+    places = popular - F.sum("read_count").over(Window.orderBy("rank")) + F.col("read_count")
+    older = leading.withColumn("read_count", F.least("read_count", places)).where("read_count > 0 AND NOT recent")
+    chosen = counts.where("recent").unionByName(older.drop("rank"))
+    return chosen.groupBy("page").agg(F.sum("read_count").alias("copies"))

@@ -18,9 +18,10 @@ from manchete.session import concurrently
 from manchete.sources import files
 from manchete.sources.tables import table_path
 
-# The kinds of version. A full copy that sums up the changes of its own number sorts after them.
+# The kinds of version. One that sums up the changes of its own number with earlier ones sorts after them.
 FULL = "full"
 CHANGES = "changes"
+MERGED = "merged"
 
 _MANIFEST = "_published.json"
 _MANIFEST_BYTES = 16 << 20
@@ -30,7 +31,8 @@ class Version:
     """A published version: its tables, and the few numbers (`facts`) that belong with them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        number, self.kind, _ = path.rsplit("/", 1)[1].split("-")
+        self.name = path.rsplit("/", 1)[1]
+        number, self.kind, _ = self.name.split("-")
         self.number = int(number)
         self.path = path
         self._spark = spark

@@ -24,8 +24,7 @@ class SectionHours(StreamJob):
         self.hours = TotalsTable(spark, f"{folder}/hours", schema, ["hour_start", "section"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        placed = events.dropna(subset=["page", "read_at"])
-        return self.first_deliveries(placed, "page", "read_at", "user_type", "number_of_clicks")
+        return events.dropna(subset=["page", "read_at"]).select("page", "read_at", "user_type", "number_of_clicks")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         hours = (
@@ -56,7 +55,7 @@ class TrendingArticles(StreamJob):
         self.counts = TotalsTable(spark, f"{folder}/counts", schema, ["period_start", "page"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return self.first_deliveries(events.dropna(subset=["page", "read_at"]), "page", "read_at")
+        return events.select("page", "read_at").dropna()
 
     def apply(self, batch: DataFrame, version: int) -> None:
         steps = count_by(batch, [period_start(F.col("read_at"), self.STEP).alias("step"), "page"], "reads")
@@ -82,7 +81,7 @@ class LiveClickMatrix(StreamJob):
         self.cells.start(click_totals(interactions))
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return self.first_deliveries(events.where(has_type(LOGGED)), *CELL, "number_of_clicks")
+        return events.where(has_type(LOGGED)).select(*CELL, "number_of_clicks")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.cells.add(click_totals(batch), version)

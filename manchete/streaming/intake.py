@@ -47,9 +47,6 @@ class WeightedReads(StreamJob):
         self.reads = AppendTable(spark, f"{folder}/reads", weighted)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", refused)
 
-    def prepare(self, events: DataFrame) -> DataFrame:
-        return self.first_deliveries(events, *events.drop("event_id").columns)
-
     def apply(self, batch: DataFrame, version: int) -> None:
         reason = F.coalesce(*[F.when(F.isnull(name), f"missing_{name}") for name in self._REQUIRED])
         checked = batch.withColumns({"reason": reason, "weight": read_weight(self._longest_time)})

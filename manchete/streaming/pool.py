@@ -31,7 +31,7 @@ class LivePool(StreamJob):
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return self.first_deliveries(events.where(has_type(ANONYMOUS)), "page", "number_of_clicks")
+        return events.where(has_type(ANONYMOUS)).select("event_id", "page", "number_of_clicks")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         reads = stage(lookup(batch, self._issued, "page"), "catalogued-reads")

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manchete.functions.periods import period_number, shifted
+from manchete.functions.periods import DAY, period_number, shifted
 from manchete.operators.relational import lookup, union_all
 from manchete.reading import sessions
 from manchete.reading.sequences import FOLLOW_UP, follow_ups
 from manchete.session import concurrently
-from manchete.sources.incremental import AppendTable, KeyedTable
+from manchete.sources.incremental import DatedTable, KeyedTable
 from manchete.sources.scratch import stage
 from manchete.streaming.job import StreamJob
 
@@ -35,7 +35,7 @@ class ReadingSessions(StreamJob):
         self.sessions = KeyedTable(spark, f"{folder}/sessions", sessions.SPAN_SCHEMA, ["user_id", "started_at"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return self.first_deliveries(events.dropna(subset=_READ), *_READ)
+        return events.select("event_id", *_READ).dropna()
 
     def apply(self, batch: DataFrame, version: int) -> None:
         ended_at, gap = F.col("last.read_at"), sessions.SESSION_GAP
@@ -55,34 +55,39 @@ class ReadingSessions(StreamJob):
 
 
 class RequestFollowUps(StreamJob):
-    """For each request, what its caller read in the half hour after it, whichever of the two arrives first."""
+    """For each request, what its caller read in the half hour after it, whichever of the two arrives first.
+
+    Requests and reads are filed by day, and a batch reads only the days that it touches. So a row with a wrong clock
+    costs one more day, not the whole history.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.requests = AppendTable(
-            spark, f"{folder}/requests", "request_id bigint, user_id string, requested_at timestamp"
+        self.requests = DatedTable(
+            spark, f"{folder}/requests", "request_id bigint, user_id string, requested_at timestamp", "requested_at"
         )
-        self.reads = AppendTable(
-            spark, f"{folder}/reads", "event_id bigint, user_id string, page string, read_at timestamp"
+        self.reads = DatedTable(
+            spark, f"{folder}/reads", "event_id bigint, user_id string, page string, read_at timestamp", "read_at"
         )
         self.follow_ups = KeyedTable(
             spark, f"{folder}/follow_ups", "request_id bigint, followup_count bigint, first_page string", ["request_id"]
         )
 
     def prepare(self, requests: DataFrame, events: DataFrame) -> DataFrame:
-        reads = self.first_deliveries(events.dropna(subset=_READ), *_READ)
+        reads = events.select("event_id", *_READ).dropna()
         return union_all([requests.select(*self.requests.columns), reads])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         at = F.coalesce("requested_at", "read_at")
-        _, _, since = concurrently(
+        # A request up to two periods earlier is judged again, by the reads up to two periods later.
+        near = F.array(*(period_number(shifted(at, periods * FOLLOW_UP), DAY) for periods in (-2, 2)))
+        _, _, days = concurrently(
             self.spark,
             lambda: self.requests.add(batch.dropna(subset=["request_id"]), version),
             lambda: self.reads.add(batch.dropna(subset=["event_id"]), version),
-            lambda: _reach(batch, at, FOLLOW_UP),
+            lambda: {day for (day,) in batch.select(F.explode(near)).distinct().collect()},
         )
-        requests = self.requests.read().where(F.col("requested_at") >= since)
-        reads = self.reads.read().where(F.col("read_at") >= since)
+        requests, reads = self.requests.read_days(days), self.reads.read_days(days)
 
         slot = period_number(at, FOLLOW_UP)
         touched = batch.select("user_id", F.explode(F.array(slot - 1, slot)).alias("slot"))

@@ -1,6 +1,8 @@
 """Helpers for comparing results."""
 
 import math
+import re
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -8,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -92,6 +95,30 @@ def dense(cells: pa.Table, row: str, column: str, value: str) -> tuple[list, lis
     return list(wide.index), list(wide.columns), wide.to_numpy()
 
 
+def engagement_weights(reads: pd.DataFrame) -> pd.DataFrame:
+    """The dense engagement matrix of some reads, readers by pages."""
+    scroll = reads.scroll_percentage.where(np.isfinite(reads.scroll_percentage))
+    weights = 0.5 * reads.time_on_page / reads.time_on_page.max() + scroll / 200
+    return weights.groupby([reads.user_id, reads.page]).mean().unstack().fillna(0.0)
+
+
+def reader_scores(matrix: pd.DataFrame) -> pd.DataFrame:
+    """Every reader's score for every page, by the exact decomposition of a dense engagement matrix."""
+    _, values, components = np.linalg.svd(matrix, full_matrices=False)
+    loadings = components[values > 1e-6 * values[0]][:20].T
+    projected = matrix.to_numpy() @ loadings
+    scores = (projected - projected.mean(axis=0)) / projected.std(axis=0) @ loadings.T
+    return pd.DataFrame(scores, matrix.index, matrix.columns)
+
+
+def content_weights(texts: Mapping[str, str], copies: pd.Series) -> pd.DataFrame:
+    """The dense TF-IDF matrix, pages by terms, of the pages that a pool holds so many copies of."""
+    counts = [Counter(re.findall(r"\w\w+", texts[page].lower())) for page in copies.index]
+    counts = pd.DataFrame(counts, copies.index).fillna(0.0)
+    weights = counts * (np.log((1 + copies.sum()) / (1 + copies @ (counts > 0))) + 1)
+    return weights / np.linalg.norm(weights, axis=1, keepdims=True)
+
+
 def best_by_brute_force(scores: Mapping, depth: int) -> list[tuple]:
     """The `depth` best pairs of item and score."""
     return sorted(scores.items(), key=lambda pair: (-round(pair[1], 9), pair[0]))[:depth]

@@ -9,14 +9,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from manchete.plans import ingest
+from manchete.plans import catalogue, ingest
 from manchete.sources import csv_shards, schemas, versions
 from manchete.sources.csv_shards import HeaderError
-from manchete.sources.incremental import AppendTable, KeyedTable, TotalsTable
+from manchete.sources.incremental import AppendTable, DatedTable, KeyedTable, TotalsTable
 from manchete.sources.scratch import RollingStage, scratch_scope, stage
-from manchete.sources.tables import MOST_RULES, collect_rules, read_table, spread
+from manchete.sources.tables import read_table, spread
 from tests import made_up
-from tests.support import tuples
+from tests.support import assert_same_rows, expected, tuples
 
 # Made-up field values that CSV readers are known to mangle.
 AWKWARD = ["a\r\nb\rc\nd", " x\\", '\\"q", "', '"', '""', "\r", "\n", ' "a" ', "NA", "null", "#1", "ação 台北 📰", "\t"]
@@ -108,9 +108,20 @@ def test_rules_are_loaded_from_files_of_their_names(spark, tmp_path):
         assert tuples(read_table(spark, str(tmp_path / "staged"), name)) == sorted(rules)
 
 
-def test_a_table_too_large_to_be_rules_is_refused(spark):
-    with pytest.raises(ValueError, match="at most"):
-        collect_rules(spark.range(MOST_RULES + 1))
+def test_very_many_stop_words_and_rules_are_all_applied(spark, tmp_path):
+    tables = made_up.messy_portal()
+    tables["stop_words"] = [*zip(f"unused{number}" for number in range(20_000)), *tables["stop_words"]]
+    tables["section_aliases"] = [*((f"unused{number}", "xx") for number in range(20_000)), *tables["section_aliases"]]
+    data_dir = made_up.write_tables(tmp_path, tables)
+    for job in (catalogue.content_text, catalogue.audit_catalogue):
+        assert_same_rows(job(spark, data_dir), expected(data_dir, job.__name__))
+
+
+@pytest.mark.parametrize("padding", [4090, 4091, 4092, 40_000])
+def test_a_header_of_any_length_is_read_to_its_end(spark, tmp_path, padding):
+    others = [f"other{number}" for number in range(padding // 5000 * 3000)]
+    write_csv(tmp_path / "a.csv", ["x" * padding, *others, "id"], [["", *others, 7]], line_ending="\r\n")
+    assert tuples(csv_shards.read_shards(spark, str(tmp_path), "*.csv", {"id": "string"})) == [("7",)]
 
 
 def test_unlike_shards_are_aligned_by_name(spark, tmp_path):
@@ -153,7 +164,7 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
 
 def test_totals_survive_compaction(spark, tmp_path):
     table = TotalsTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.compact_after = 2
+    table.parts_per_merge = 3
     table.start(spark.createDataFrame([("a", 10)], SCHEMA))
     for version in (1, 2, 2, 3):
         table.add(spark.createDataFrame([("a", 1), (None, version)], SCHEMA), version)
@@ -162,10 +173,10 @@ def test_totals_survive_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-@pytest.mark.parametrize("compact_after", [2, None])
-def test_keyed_rows_are_replaced_deleted_and_restored(spark, tmp_path, compact_after):
+@pytest.mark.parametrize("parts_per_merge", [2, 3, 16])
+def test_keyed_rows_are_replaced_deleted_and_restored(spark, tmp_path, parts_per_merge):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.compact_after = compact_after
+    table.parts_per_merge = parts_per_merge
     table.start(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], SCHEMA))
     for batch in ([("a", 2), ("d", 2)], [("a", 0), ("b", 0)], [("a", 4), ("d", 0)]):
         table.add(spark.createDataFrame(batch, SCHEMA), deleted=F.col("value") == 0)
@@ -173,6 +184,27 @@ def test_keyed_rows_are_replaced_deleted_and_restored(spark, tmp_path, compact_a
     assert tuples(table.read(before=3)) == [("c", 1), ("d", 2)]
 
 
+def test_a_deletion_outlives_the_merge_of_its_batch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.parts_per_merge = 2
+    for row in [("a", 1), ("b", 1), ("c", 1), ("b", 2), ("a", 5), ("a", 0)]:
+        table.add(spark.createDataFrame([row], SCHEMA), deleted=F.col("value") == 0)
+    assert versions.latest(spark, str(tmp_path)).kind == versions.MERGED
+    assert tuples(table.read()) == [("b", 2), ("c", 1)]
+
+
+def test_appended_batches_are_merged_and_read_by_day(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), "batch int, at timestamp", "at")
+    table.parts_per_merge = 3
+    three_days = spark.range(-1, 2).selectExpr("timestamp_seconds(id * 86400) AS at")
+    for batch in range(1, 14):
+        table.add(three_days.withColumn("batch", F.lit(batch)), batch)
+    assert tuples(table.read().select("batch")) == sorted(3 * list(zip(range(1, 14))))
+    one_day = table.read_days({-1, 7})
+    assert tuples(one_day.select("batch", F.unix_seconds("at"))) == [(batch, -86400) for batch in range(1, 14)]
+    assert [Path(file).parent.name for file in one_day.inputFiles()] == ["day=-1"] * 3
+
+
 def on_disk(table) -> list[bool]:
     return list({Path(urlparse(file).path).exists() for file in table.inputFiles()})
 
@@ -187,6 +219,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert urlparse(outside.inputFiles()[0]).path.startswith(urlparse(shared).path)
 
 
+def test_without_a_checkpoint_folder_scratch_tables_lie_in_the_warehouse(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.unset("spark.checkpoint.dir")
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    with scratch_scope(session):
+        file = stage(session.range(3), "rows").inputFiles()[0]
+    assert urlparse(file).path.startswith(urlparse(session.conf.get("spark.sql.warehouse.dir")).path)
+
+
 def test_an_iteration_keeps_only_its_latest_state(spark):
     state = RollingStage("steps")
     first = state.advance(spark.range(3))

@@ -1,7 +1,6 @@
 """Paths that ordinary data does not reach."""
 
-import logging
-
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +11,10 @@ from manchete.models import segments
 from manchete.models.content import ContentModel
 from manchete.models.engagement import EngagementModel
 from manchete.models.implicit import recommend_implicitly
+from manchete.models.served import ModelFolders
+from manchete.plans.recommending import approx_reader_recommendations
 from manchete.serving.feeds import answer_articles
-from tests.support import tuples
+from tests.support import as_matrix, assert_lists, best_by_brute_force, tuples
 
 READS = "user_id string, page string, time_on_page double, scroll_percentage double"
 
@@ -38,16 +39,25 @@ def test_a_page_with_very_many_keywords_still_links_exactly(spark):
     ]
 
 
-def test_the_search_for_related_bodies_widens_when_heavy_terms_mislead(spark, caplog):
+def test_rare_related_bodies_are_found_though_they_share_only_light_terms(spark):
     def body(page: int) -> str:
-        own = [f"own{page}_{number}" for number in range(12)]
-        return " ".join(own + [f"pair{page // 2}_{number}" for number in range(25)])
-
-    articles = spark.createDataFrame([(f"p{page:02d}", body(page)) for page in range(20)], "page string, body string")
-    with caplog.at_level(logging.INFO, "manchete"):
-        found = related.related_by_body(articles, fit_vocabulary(articles, stop_words=[]), stop_words=[])
-    assert tuples(found.select("seed", "page")) == [(f"p{page:02d}", f"p{page ^ 1:02d}") for page in range(20)]
-    assert [record.args for record in caplog.records] == [(0, 20), (20, 20)]
+        own = [f"own{page}_{number}" for number in range(12 if page < 10 else 3)]
+        return " ".join(["news", *own, *(f"pair{page // 2}_{number}" for number in range(25 if page < 10 else 0))])
+
+    articles = spark.createDataFrame([(f"p{page}", body(page)) for page in range(20_010)], "page string, body string")
+    found = related.related_by_body(articles, fit_vocabulary(articles, stop_words=[]).staged(), stop_words=[])
+    assert tuples(found.select("seed", "page")) == [(f"p{page}", f"p{page ^ 1}") for page in range(10)]
+
+
+def test_a_small_taste_group_gets_its_own_pages_though_their_loadings_are_short(spark, tmp_path):
+    crowd = [(f"u{reader}", f"lead{reader % 12}", 1.0 + reader % 7, 50.0) for reader in range(3000)]
+    few = [(f"few{reader}", f"niche{page}", 5.0 + page / 400, 90.0) for reader in range(3) for page in range(400)]
+    model = EngagementModel.train(spark.createDataFrame(crowd + few, READS), ModelFolders(str(tmp_path)).engagement)
+    (readers, points), (pages, loadings) = as_matrix(model.readers, "user_id"), as_matrix(model.loadings, "page")
+    scores = zip(readers, points @ loadings.T)
+    wanted = {reader: best_by_brute_force(dict(zip(pages, row)), 5) for reader, row in scores}
+    assert all(np.linalg.norm(loadings[pages.index(page)]) < 0.1 for page, _ in wanted["few0"])
+    assert_lists(approx_reader_recommendations(spark, str(tmp_path), str(tmp_path)), "user_id", "page", wanted)
 
 
 def test_a_matrix_of_zeros_gives_lists_in_order_of_page(spark, tmp_path):

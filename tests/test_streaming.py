@@ -1,24 +1,43 @@
-"""Streams that arrive in shuffled pieces, crash in mid-batch and restart still give the one-piece result."""
+"""Streams that arrive in shuffled pieces, crash between two writes and restart still give the one-piece result."""
 
 import os
 import random
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from threading import Lock
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from manchete.catalogue.keywords import content_texts
 from manchete.models.served import ModelFolders
 from manchete.plans import feeds, live
 from manchete.plans.portal import Portal
 from manchete.plans.sql import statement
+from manchete.reading.interactions import article_labels
+from manchete.reading.sequences import follow_ups
+from manchete.sources import files
 from manchete.sources.tables import stream_table
+from manchete.streaming.catalogue import LiveCatalogue
+from manchete.streaming.events import DistinctEvents
 from manchete.streaming.intake import InteractionIntake, WeightedReads
 from manchete.streaming.job import StreamJob
+from manchete.streaming.visits import RequestFollowUps
 from tests import made_up
-from tests.support import assert_same_rows, database, expected, run_ahead, tuples
+from tests.support import (
+    as_matrix,
+    assert_same_rows,
+    content_weights,
+    database,
+    dense,
+    engagement_weights,
+    expected,
+    run_ahead,
+    tuples,
+)
 
 STREAMED = {
     "stream_model_refresh": ["read_events", "article_updates"],
@@ -39,7 +58,7 @@ PIECES = 3
 def deliver_in_pieces(spark, name: str, folder: Path):
     """Run the job after each delivery, whose files are dated a month before those of the last.
 
-    The second batch crashes once its tables are written, and is replayed.
+    The second batch crashes when one of its tables or models has been published, and is replayed.
     """
     tables = made_up.messy_portal()
     data = folder / "data"
@@ -70,16 +89,33 @@ def folders(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, folders):
-    on_batch, to_crash = StreamJob._on_batch, {folder / "work" for folder in folders.values()}
+    on_batch, create, lock = StreamJob._on_batch, files.create, Lock()
+    to_crash, published = {str(folder / "work") for folder in folders.values()}, {}
 
     def crash_once(job, batch, batch_id):
-        on_batch(job, batch, batch_id)
-        if batch_id == 1 and Path(job.folder).parent in to_crash:
-            to_crash.remove(Path(job.folder).parent)
-            raise RuntimeError("power cut")
+        work_dir = str(Path(job.folder).parent)
+        if batch_id != 1 or work_dir not in to_crash:
+            return on_batch(job, batch, batch_id)
+        to_crash.remove(work_dir)
+        published[work_dir] = False
+        try:
+            on_batch(job, batch, batch_id)
+        finally:
+            del published[work_dir]
+        raise RuntimeError("power cut")
+
+    def publish_only_one(session, path, content):
+        """The totals of a model refresh are let through, so that it is stopped between its two models."""
+        with lock:
+            for work_dir in [each for each in list(published) if path.startswith(each) and "live_refresh" not in path]:
+                if published[work_dir]:
+                    raise RuntimeError("power cut")
+                published[work_dir] = True
+        create(session, path, content)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StreamJob, "_on_batch", crash_once)
+        patch.setattr(files, "create", publish_only_one)
         yield from run_ahead({name: partial(deliver_in_pieces, spark, name, folders[name]) for name in STREAMED})
 
 
@@ -126,21 +162,81 @@ def test_refreshed_models_learn_new_readers_and_articles(spark, results, folders
     assert not served.where(served.user_id == "stranger").isEmpty()
 
 
-def test_a_horizon_forgets_old_ids_and_ignores_events_that_old(spark, tmp_path):
+def test_refreshed_models_are_the_decompositions_of_all_reads(spark, results, folders, messy_dir):
+    results["stream_model_refresh"].result()
+    engagement, content = ModelFolders(f"{folders['stream_model_refresh']}/work").load(spark)
+    read = "user_id, user_type, page, read_at, number_of_clicks, time_on_page, scroll_percentage, page_visits_count"
+    query = f"""
+        WITH exported AS (
+            FROM ({statement("unpack_histories")}) SEMI JOIN validation_readers USING (user_id, user_type)
+        )
+        SELECT * FROM (
+            SELECT {read} FROM exported WHERE user_type = 'Logged'
+            UNION ALL SELECT DISTINCT {read} FROM exported WHERE user_type = 'Non-Logged'
+            UNION ALL SELECT {read} FROM ({statement("distinct_events")}) WHERE user_id IS NOT NULL
+        ) JOIN catalogue USING (page)
+        WHERE section IS NOT NULL
+        QUALIFY count(*) OVER (PARTITION BY user_type, section) > 1
+    """
+    folder = f"{folders['stream_model_refresh']}/work/live_refresh"
+    catalogue = LiveCatalogue(spark, folder, Portal(spark, messy_dir).rules, []).result()
+    with database(messy_dir) as connection:
+        connection.register("catalogue", article_labels(catalogue).toArrow())
+        reads = dict(list(connection.sql(query).df().groupby("user_type")))
+
+    def assert_decomposes(matrix, projected, rank):
+        values = np.linalg.svd(matrix, compute_uv=False)[:rank]
+        np.testing.assert_allclose(np.linalg.norm(projected, axis=0), values[values > 1e-6 * values[0]], rtol=0.01)
+
+    matrix, loadings = engagement_weights(reads["Logged"]), as_matrix(engagement.loadings, "page")[1]
+    np.testing.assert_allclose(dense(engagement.matrix.toArrow(), "user_id", "page", "weight")[2], matrix, atol=1e-12)
+    np.testing.assert_allclose(loadings.T @ loadings, np.eye(20), atol=1e-9)
+    assert_decomposes(matrix, matrix @ loadings, 20)
+
+    anonymous = reads["Non-Logged"].sort_values(["number_of_clicks", "page"], ascending=[False, True])
+    is_recent = anonymous.issued >= anonymous.issued.max() - timedelta(days=30)
+    copies = anonymous.page[is_recent | (np.arange(len(anonymous)) < 100)].value_counts().sort_index()
+    assert dict(content.pages.select("page", "copies").collect()) == copies.to_dict()
+    weights = content_weights(dict(content_texts(catalogue).collect()), copies)
+    factors = as_matrix(content.pages, "page")[1]
+    assert_decomposes(np.repeat(weights, copies, axis=0), np.repeat(factors, copies, axis=0), 100)
+
+
+def test_a_wrong_clock_does_not_make_a_batch_read_all_history(spark, tmp_path, monkeypatch):
+    def batch(days: list[int]):
+        rows = [(day, None, "ana", made_up.EXPORTED + timedelta(days=day, hours=12), None, None) for day in days]
+        rows += [(None, day, "ana", None, f"p{day}", at + timedelta(minutes=5)) for day, _, _, at, _, _ in rows]
+        ids = "request_id long, event_id long, user_id string"
+        return spark.createDataFrame(rows, f"{ids}, requested_at timestamp, page string, read_at timestamp")
+
+    def counting(requests, reads):
+        scanned.append(len(reads.inputFiles()))
+        return follow_ups(requests, reads)
+
+    scanned, job = [], RequestFollowUps(spark, str(tmp_path))
+    monkeypatch.setattr("manchete.streaming.visits.follow_ups", counting)
+    job.apply(batch(list(range(20))), 1)
+    job.apply(batch([-9000, 20]), 2)
+    assert scanned == [20, 2]
+    assert tuples(job.result()) == [(day, 1, f"p{day}") for day in (-9000, *range(21))]
+
+
+def test_an_event_that_is_a_month_late_is_kept_and_its_copy_is_not(spark, tmp_path):
     def event(event_id: int, day: int) -> tuple:
         at = made_up.EXPORTED + timedelta(days=day)
         return event_id, "ana", "Logged", "a", at, at, 1, 1, 1.0, 1
 
     job = WeightedReads(spark, str(tmp_path / "work"), 1.0)
-    job.remember_for = "7 days"
+    distinct = DistinctEvents(spark, str(tmp_path / "events"))
     (tmp_path / "read_events.parquet").mkdir()
     deliveries = [[event(1, 0), event(2, 30)], [event(1, 0), event(2, 30), event(3, 1), event(4, 29)]]
     for number, events in enumerate(deliveries):
         rows = made_up.arrow_table("read_events", events)
         pq.write_table(rows, tmp_path / "read_events.parquet" / f"{number}.parquet")
-        job.catch_up(stream_table(spark, str(tmp_path), "read_events"))
-    assert tuples(job.result().select("event_id")) == [(1,), (2,), (4,)]
-    assert any((tmp_path / "work" / "checkpoint" / "state").rglob("*.changelog"))
+        job.catch_up(distinct.catch_up(stream_table(spark, str(tmp_path), "read_events")))
+    assert tuples(job.result().select("event_id")) == [(1,), (2,), (3,), (4,)]
+    assert any((tmp_path / "events" / "checkpoint" / "state").rglob("*.changelog"))
+    assert not (tmp_path / "work" / "checkpoint" / "state").exists()
 
 
 def test_weights_keep_their_time_scale_when_the_histories_change(spark, messy_dir, tmp_path):
@@ -159,8 +255,7 @@ def test_a_flood_of_redeliveries_does_not_reach_the_state_store(spark, tmp_path)
     at = made_up.EXPORTED
     events = [(number if number % 3 else 0, "ana", "Logged", "a", at, at, 1, 1, 1.0, 1) for number in range(30_000)]
     made_up.write_tables(tmp_path, {"read_events": events})
-    job = WeightedReads(spark, str(tmp_path / "work"), 1.0)
-    query = job.start(stream_table(spark, str(tmp_path), "read_events"))
+    query = DistinctEvents(spark, str(tmp_path / "work")).start(stream_table(spark, str(tmp_path), "read_events"))
     query.awaitTermination()
-    assert job.result().count() == 20_001
+    assert spark.read.parquet(f"{tmp_path}/work/rows").count() == 20_001
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
