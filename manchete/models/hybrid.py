@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manchete.functions import vectors
-from manchete.functions.periods import micros
+from manchete.functions.periods import micros, shifted
 from manchete.models.content import ContentModel
 from manchete.models.engagement import EngagementModel
 from manchete.operators.dense_search import best_matches
 from manchete.operators.relational import lookup
 from manchete.operators.running import number_values
 from manchete.reading.matrices import CELL
+from manchete.reading.sequences import last_known_reads
 from manchete.sources import versions
 from manchete.sources.scratch import stage
 
@@ -51,14 +52,22 @@ def _with_profiles(visits: DataFrame, engagement: EngagementModel, content: Cont
     return lookup(visits, content.seeds.withColumnRenamed("factors", "topic"), "seed", "left")
 
 
+def _first_reads(later_reads: DataFrame) -> DataFrame:
+    """Each visitor's distinct pages, with the `seed` that a feed would have had just before the page was first read."""
+    first = later_reads.dropna(subset=[*CELL, "read_at"]).groupBy(*CELL).agg(F.min("read_at").alias("at"))
+    just_before = shifted(F.col("at"), -timedelta.resolution).alias("requested_at")
+    seeded = last_known_reads(first.select(F.struct(*CELL).alias("request_id"), "user_id", just_before), later_reads)
+    return seeded.select("request_id.*", F.col("last_page").alias("seed"))
+
+
 def _examples(later_reads: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each distinct later read with `label` 1, and for the same visitor a few random pages with `label` 0."""
-    reads = lookup(later_reads.select(*CELL).dropna().distinct(), pages.select("page", "number"), "page")
+    """Each distinct later read with `label` 1, and for the same visitor and seed a few random pages with `label` 0."""
+    reads = lookup(_first_reads(later_reads), pages.select("page", "number"), "page")
     draws = reads.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(_RANDOM_PAGES_PER_READ))))
     drawn = F.pmod(F.xxhash64(*CELL, "draw"), pages.agg(F.max("number")).scalar()) + 1
     is_read = F.col("draw") == 0
     number = F.when(is_read, F.col("number")).otherwise(drawn)
-    return draws.select("user_id", number.alias("number"), is_read.cast("double").alias("label"))
+    return draws.select("user_id", "seed", number.alias("number"), is_read.cast("double").alias("label"))
 
 
 def _learn_weights(examples: DataFrame) -> dict[str, float]:
@@ -103,13 +112,11 @@ class HybridModel:
         engagement: EngagementModel,
         content: ContentModel,
     ) -> "HybridModel":
-        """Learn and publish a blend. All signals come from the export, and only the labels from `later_reads`."""
+        """Learn and publish a blend. Profiles come from the export, and labels and seeds from `later_reads`."""
         draft = versions.Draft(interactions.sparkSession, folder)
         pages = draft.write("pages", _page_profiles(interactions, engagement, content))
-        visitors = content.with_last_pool_read(later_reads.select("user_id").distinct(), interactions)
-        # Profiles are put together once per visitor and per page, so an example carries factors through one join.
-        examples = lookup(_examples(later_reads, pages), pages, "number")
-        weights = _learn_weights(lookup(examples, _with_profiles(visitors, engagement, content), "user_id"))
+        examples = _with_profiles(_examples(later_reads, pages), engagement, content)
+        weights = _learn_weights(lookup(examples, pages, "number"))
         return cls(draft.publish(weights=weights, blends=[engagement.version, content.version]), engagement, content)
 
     def recommend(self, visits: DataFrame, depth: int | Column = 5, skip: str | None = None) -> DataFrame:

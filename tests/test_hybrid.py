@@ -1,15 +1,17 @@
-"""The blended feed: exact under its learned weights, and better than its parts on held-out reads."""
+"""The blended feed: exact under its learned weights, and measured against its parts on held-out reads."""
 
 from collections import defaultdict
 from copy import copy
 
 import pytest
 
-from manchete.models.hybrid import HybridModel
+from manchete.models.evaluation import measure_blended
+from manchete.models.hybrid import SIGNALS, HybridModel, _first_reads
 from manchete.plans import feeds, training
 from manchete.plans.portal import Portal
 from manchete.plans.sql import statement
-from tests.support import assert_lists, best_by_brute_force, database, expected, list_measures
+from manchete.reading.readers import held_out_reads
+from tests.support import assert_lists, best_by_brute_force, database, expected, list_measures, tuples
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,38 @@ def test_the_blend_beats_the_most_read_list_on_held_out_reads(spark, portal, mod
         assert reported.loc[baseline["user_type"]].to_dict() == pytest.approx(measures)
 
 
+def test_the_blend_has_more_hits_than_each_signal_alone(spark, large_dir):
+    large = Portal(spark, large_dir)
+    blend = large.hybrid_model()
+
+    def measures(*signals: str):
+        part = copy(blend)
+        part.weights = {name: weight * (name in signals) for name, weight in blend.weights.items()}
+        measured = measure_blended(held_out_reads(large.validation), large.page_views, part)
+        return measured.toPandas().set_index("user_type")
+
+    whole = measures(*SIGNALS)
+    for alone in map(measures, SIGNALS):
+        assert whole.hit_rate @ whole.reader_count > alone.hit_rate @ alone.reader_count
+        # Among logged-in readers, engagement alone is about one point ahead.
+        assert (whole.hit_rate - alone.hit_rate).min() > -0.02
+
+
+def test_the_blend_learns_from_the_seeds_that_serving_would_have_had(portal, sample_dir):
+    query = """
+        SELECT user_id, page, (
+            SELECT earlier.page FROM read_events earlier
+            WHERE earlier.user_id = first.user_id AND earlier.page IS NOT NULL
+                AND earlier.read_at < first.read_at AND earlier.received_at < first.read_at
+            ORDER BY earlier.read_at DESC, earlier.event_id DESC LIMIT 1
+        )
+        FROM (SELECT user_id, page, min(read_at) AS read_at FROM read_events GROUP BY ALL) first
+        WHERE user_id IS NOT NULL AND page IS NOT NULL AND read_at IS NOT NULL ORDER BY ALL
+    """
+    with database(sample_dir) as connection:
+        assert tuples(_first_reads(portal.events)) == connection.sql(query).fetchall()
+
+
 def test_a_stored_blend_is_used_only_with_the_models_that_it_was_learned_for(portal, model):
     assert HybridModel.find(portal.models.hybrid, model.engagement, model.content).weights == model.weights
     retrained = copy(model.content)

@@ -4,10 +4,20 @@ from datetime import timedelta
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from manchete.plans import reading, recommending, training
-from tests.support import expected, list_measures, run_ahead
+from tests.support import (
+    assert_lists,
+    best_by_brute_force,
+    content_weights,
+    engagement_weights,
+    expected,
+    list_measures,
+    reader_scores,
+    run_ahead,
+)
 
 JOBS = [
     reading.stage_training_samples,
@@ -29,25 +39,20 @@ def lists_of(ranked, key: str) -> dict[str, list[str]]:
 
 def test_reader_lists_follow_from_the_sampled_reads(result):
     reads = result(reading.stage_training_samples).query("user_type == 'Logged'")
-    weights = 0.5 * reads.time_on_page / reads.time_on_page.max() + reads.scroll_percentage / 200
-    matrix = weights.groupby([reads.user_id, reads.page]).mean().unstack().fillna(0.0)
-    loadings = np.linalg.svd(matrix, full_matrices=False).Vh[:20].T
-    projected = matrix.to_numpy() @ loadings
-    scores = (projected - projected.mean(axis=0)) / projected.std(axis=0) @ loadings.T
+    scores = reader_scores(engagement_weights(reads))
+    wanted = {reader: best_by_brute_force(row, 5) for reader, row in scores.iterrows()}
+    assert_lists(pa.table(result(recommending.recommend_from_sample)), "user_id", "page", wanted)
 
-    found = result(recommending.recommend_from_sample).pivot(index="user_id", columns="rank", values="score")
-    assert list(found.index) == list(matrix.index)
-    np.testing.assert_allclose(found, -np.sort(-scores)[:, :5], atol=1e-7)
 
-
-def test_related_articles_come_from_the_pool_of_the_sample(result):
+def test_related_articles_follow_from_the_pool_of_the_sample(result, sample_dir):
     reads = result(reading.stage_training_samples).query("user_type == 'Non-Logged'")
     assert len(reads) < 100, "so every read with clicks is among the most clicked"
     is_recent = reads.issued >= reads.issued.max() - timedelta(days=30)
-    pool = set(reads.page[is_recent | reads.number_of_clicks.notna()])
-    lists = lists_of(result(recommending.similar_from_sample), "seed")
-    assert set(lists) == pool
-    assert all(len(set(pages) & (pool - {seed})) == 5 for seed, pages in lists.items())
+    copies = reads[is_recent | reads.number_of_clicks.notna()].drop(columns="pos").drop_duplicates().page.value_counts()
+    weights = content_weights(expected(sample_dir, "content_text").to_pandas().groupby("page").content.min(), copies)
+    factors = weights @ np.linalg.svd(np.repeat(weights, copies, axis=0), full_matrices=False).Vh[:100].T
+    wanted = {seed: best_by_brute_force(row.drop(seed), 5) for seed, row in (factors @ factors.T).iterrows()}
+    assert_lists(pa.table(result(recommending.similar_from_sample)), "seed", "page", wanted)
 
 
 def test_sampled_models_are_measured_on_all_trained_readers(result, sample_dir):
