@@ -1,9 +1,11 @@
 """Jobs that fit models and measure them against held-out reads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from manchete.models import content, engagement, evaluation
 from manchete.models.segments import segment_readers
+from manchete.operators.relational import union_all
 from manchete.plans.portal import Portal
 from manchete.reading.readers import held_out_reads
 from manchete.session import concurrently
@@ -153,3 +155,31 @@ def tune_engagement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     portal = Portal(spark, data_dir)
     return evaluation.tune_engagement(portal.logged_engagement, held_out_reads(portal.validation))
+
+
+def backtest_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the live reads day by day, to see how fast the engagement model goes stale and what retraining gains.
+
+    One row per `day` and `policy`: `frozen` keeps the exported model, and `daily` refits it each night. Of the day's
+    `reader_count`, `served_readers` are in the model and a `hit_rate` of them read a listed page. `known_share` is
+    the part of the day's pairs of reader and page whose page the model has. The served model is not touched.
+    """
+    portal = Portal(spark, data_dir)
+    return evaluation.backtest(portal.logged_engagement, portal.events)
+
+
+def recommendation_reach(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """See whether the served models show everybody the same few articles.
+
+    Per `model`: its `list_count` and `page_count`, the `listed_pages` and their `catalogue_share`, the `gini`
+    coefficient of how often each page is listed, and the `mean_overlap` of two lists in pages.
+    """
+    portal = Portal(spark, data_dir, work_dir)
+    of_readers, of_articles = portal.served_models()
+    reaches = concurrently(
+        spark,
+        lambda: evaluation.reach(of_readers.recommend(), "user_id", of_readers.loadings, portal.articles),
+        lambda: evaluation.reach(of_articles.similar(), "seed", of_articles.pages, portal.articles),
+    )
+    named = zip(("engagement", "content"), reaches)
+    return union_all(measures.select(F.lit(name).alias("model"), "*") for name, measures in named)

@@ -27,6 +27,7 @@ from tests.support import (
 FROM_STORED_MODELS = [
     recommending.recommend_for_readers,
     recommending.approx_reader_recommendations,
+    recommending.explain_recommendations,
     recommending.recommend_unread,
     recommending.recommend_from_pool,
     recommending.similar_articles,
@@ -38,6 +39,7 @@ FROM_STORED_MODELS = [
     training.fold_in_readers,
     training.reader_segments,
     training.evaluate_recommenders,
+    training.recommendation_reach,
     feeds.user_feed,
     feeds.article_feed,
     feeds.feed_responses,
@@ -172,17 +174,40 @@ def test_topics_are_the_heaviest_terms_of_each_component(spark, trained, served)
     assert [tuple(row.values()) for row in found.to_pylist()] == wanted
 
 
-def test_every_reader_gets_the_best_pages(trained, served):
+@pytest.mark.parametrize("job", ["recommend_for_readers", "approx_reader_recommendations"])
+def test_every_reader_gets_the_best_pages(trained, served, job):
     wanted = {reader: trained.for_reader(reader) for reader in trained.readers}
-    assert_lists(served["recommend_for_readers"].result(), "user_id", "page", wanted)
-
-
-def test_approximate_lists_have_true_scores_and_miss_little(trained, served):
-    rows = served["approx_reader_recommendations"].result().to_pylist()
-    assert len({(row["user_id"], row["page"]) for row in rows}) == len(rows) == 5 * len(trained.readers)
-    for row in rows:
-        assert row["score"] == pytest.approx(trained.reader_scores[row["user_id"]][row["page"]], abs=1e-8)
-    assert np.mean([row["score"] >= trained.for_reader(row["user_id"])[-1][1] - 1e-8 for row in rows]) >= 0.95
+    assert_lists(served[job].result(), "user_id", "page", wanted)
+
+
+def test_each_recommendation_is_put_down_to_the_page_that_adds_most(trained, served):
+    cells = defaultdict(dict)
+    for reader, page, _, weight in trained.rows(statement("interaction_matrix")):
+        cells[reader][page] = weight
+    loadings, wanted = dict(zip(trained.pages, trained.loadings)), []
+    for reader in trained.readers:
+        for rank, (page, _) in enumerate(trained.for_reader(reader), 1):
+            scaled = loadings[page] / trained.deviations
+            parts = {other: weight * scaled @ loadings[other] for other, weight in cells[reader].items()} | {page: 0}
+            best = best_by_brute_force({other: part for other, part in parts.items() if round(part, 9) > 0}, 1)
+            [(because, part)] = best or [(None, None)]
+            wanted.append((reader, rank, page, page in cells[reader], because, pytest.approx(part, abs=1e-8)))
+    assert sorted(tuple(row.values()) for row in served["explain_recommendations"].result().to_pylist()) == wanted
+
+
+def test_reach_follows_from_all_pairs_of_pages_and_of_lists(trained, served):
+    [(catalogue,)] = trained.rows("SELECT count(DISTINCT page) FROM articles")
+    found = {row.pop("model"): list(row.values()) for row in served["recommendation_reach"].result().to_pylist()}
+    for model, pages, lists in (
+        ("engagement", trained.pages, map(trained.for_reader, trained.readers)),
+        ("content", trained.pool, map(trained.for_seed, trained.pool)),
+    ):
+        holds = np.array([[page in listed for page in pages] for listed in map(dict, lists)], float)
+        exposures = holds.sum(axis=0)
+        gini = np.abs(exposures[:, None] - exposures).mean() / 2 / exposures.mean()
+        overlap = (holds @ holds.T)[np.triu_indices(len(holds), 1)].mean()
+        listed = np.count_nonzero(exposures)
+        assert found[model] == pytest.approx([*holds.shape, listed, listed / catalogue, gini, overlap])
 
 
 def test_unread_lists_leave_out_exported_and_live_reads(trained, served):
