@@ -180,7 +180,8 @@ def _plan(distinct: DataFrame, radius: int, partitions: int | None) -> Plan:
     shares = sum_over_partitions(distinct, tasks, together, (BITS, BITS)) / max(size, 1)
     covariances = shares - np.outer(shares.diagonal(), shares.diagonal())
     deviations = np.sqrt(covariances.diagonal() + 1e-12)
-    groups = group_correlated(covariances / np.outer(deviations, deviations), partitions or partition_count(size, radius))
+    correlations = covariances / np.outer(deviations, deviations)
+    groups = group_correlated(correlations, partitions or partition_count(size, radius))
     shape = len(groups), 1 << _CELL_BITS
     counts = sum_over_partitions(distinct, tasks, lambda batch: histograms(batch[0].to_numpy(), groups), shape)
     return Plan(groups, counts, radius)

@@ -46,7 +46,8 @@ def test_models_follow_the_definition_and_stay_normalized_when_pruned(spark):
         np.testing.assert_allclose(model.probabilities(packed(grams), 1 / SYMBOLS), wanted, rtol=1e-9)
     pruned = estimate(counts, 2, 3, most_grams=120)[0]
     for context in packed(["tu\0", "zz\0", "\0\0\0"]):
-        assert pruned.probabilities(context + np.arange(SYMBOLS, dtype=np.uint64), 1 / SYMBOLS).sum() == pytest.approx(1)
+        every_next = context + np.arange(SYMBOLS, dtype=np.uint64)
+        assert pruned.probabilities(every_next, 1 / SYMBOLS).sum() == pytest.approx(1)
 
 
 def test_languages_are_told_apart_and_unknown_ones_rejected(spark):
@@ -54,7 +55,8 @@ def test_languages_are_told_apart_and_unknown_ones_rejected(spark):
     rows += [(n, prose(n, 10 + n, OTHER_SYLLABLES), "bb") for n in range(150)]
     rows += [(None, "ζωή και θάλασσα", "cc"), (1, None, "aa"), (2, prose(1, 50, ("xx",)), None)]
     identifier = LanguageIdentifier.fit(with_clashes(frame(spark, rows, "doc_id long, text string, lang string")))
-    new = [(20, prose(999, 40, OTHER_SYLLABLES).upper()), (21, "θάλασσα"), (22, prose(5, 40, ("ka", "ti", "no", "re")))]
+    new = [(20, prose(999, 40, OTHER_SYLLABLES).upper()), (21, "θάλασσα")]
+    new += [(22, prose(5, 40, ("ka", "ti", "no", "re")))]
     predicted = identifier.predict(with_clashes(frame(spark, ODD_ROWS + new), "score", "lang")).collect()
     found = {row.doc_id: (row.lang_pred, row.rejected) for row in predicted}
     assert len(predicted) == len(ODD_ROWS + new) and all(0 <= row.score <= 1 for row in predicted)

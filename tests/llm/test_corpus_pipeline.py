@@ -29,7 +29,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     planted += [(104, f"{prose(104, 70)}|{passage}|{prose(105, 70)}")]
     documents = [(n, text, len(text or ""), "own") for n, text in [*clean.items(), *toxic.items(), *planted]]
     labels = [(n, 0) for n in range(50)] + [(n, 1) for n in range(200, 230)]
-    result = corpus_pipeline.run(spark, data_folder(tmp_path, documents=documents, labels=labels, benchmark=[(1, item)]))
+    data_dir = data_folder(tmp_path, documents=documents, labels=labels, benchmark=[(1, item)])
+    result = corpus_pipeline.run(spark, data_dir)
 
     assert result.columns == [*COLUMNS["documents"], "n_tokens", "token_ids", "round_trip"]
     rows = result.collect()

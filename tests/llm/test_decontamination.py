@@ -48,11 +48,13 @@ def test_planted_copies_are_found_and_nothing_else(spark, shard_bytes):
         (26, f"{items[13]} {items[50]}"),
         (26, f"{items[13]} {items[50]}"),
     ]
-    benchmark = frame(spark, [*items.items(), (13, items[13]), (1, None), (2, ""), (3, "solo"), (None, items[6])], ITEMS)
+    odd_items = [(13, items[13]), (1, None), (2, ""), (3, "solo"), (None, items[6])]
+    benchmark = frame(spark, [*items.items(), *odd_items], ITEMS)
     docs = with_clashes(frame(spark, rows + ODD_ROWS), "item_id", "similarity")
     found = benchmark_matches(docs, with_clashes(benchmark, "shard", "doc_id"), shard_bytes=shard_bytes).collect()
     wanted = [(100 + length, length, 1.0, 33) for length in items] + [(106, None, 1.0, 33), (None, 14, 1.0, 0)]
-    wanted += [(20, 29, 1.0, 0), (21, 100, 91 / 101, 0), (22, 100, 88 / 96, 0)] + 2 * [(26, 13, 1.0, 0), (26, 50, 1.0, 13)]
+    wanted += [(20, 29, 1.0, 0), (21, 100, 91 / 101, 0), (22, 100, 88 / 96, 0)]
+    wanted += 2 * [(26, 13, 1.0, 0), (26, 50, 1.0, 13)]
     assert in_any_order(found) == in_any_order(wanted)
 
 
@@ -73,9 +75,9 @@ def test_empty_tables(spark):
 def test_the_job_finds_the_copies_in_the_sample(spark, sample_dir):
     def plain(table: str, key: str) -> list[tuple]:
         rows = read_rows(sample_dir, table, key, "text")
-        return [(number, f" {' '.join(re.findall(r'\w+', text.lower()))} ") for number, text in rows]
+        return [(number, re.sub(r"\W+", " ", f" {text.lower()} ")) for number, text in rows]
 
-    items = plain("benchmark", "item_id")
-    copies = {(doc_id, number) for doc_id, text in plain("documents", "doc_id") for number, item in items if item in text}
+    items, docs = plain("benchmark", "item_id"), plain("documents", "doc_id")
+    copies = {(doc_id, number) for doc_id, text in docs for number, item in items if item in text}
     found = jobs.find_benchmark_leaks(spark, sample_dir).collect()
     assert copies and copies == {row[:2] for row in found if row.similarity == 1}

@@ -71,8 +71,9 @@ def test_bands_are_learned_per_language_or_script(spark):
     ethiopic = [chr(0x1200 + step) for step in range(0, 70, 3)]
     rows = [(n, prose(n, 100), "aa") for n in range(60)] + [(n, prose(n, 100, ethiopic), None) for n in range(60, 120)]
     rows += [(n, prose(0, 100), "aa") for n in range(120, 300)] + [(300, prose(300, 100, ethiopic), "rare")]
-    # Made-up junk: another script under a known language, random signs, and two words in random order.
-    junk = [prose(1, 100, ethiopic), prose(2, 100, "x7#q@z"), " ".join(random.Random(3).choices(["ba", "ko", "ri"], k=100))]
+    # Made-up junk: another script under a known language, random signs, and three words in random order.
+    three_words = " ".join(random.Random(3).choices(["ba", "ko", "ri"], k=100))
+    junk = [prose(1, 100, ethiopic), prose(2, 100, "x7#q@z"), three_words]
     rows += [(400 + place, text, "aa") for place, text in enumerate(junk)]
     assessed = assess(frame(spark, rows, "doc_id long, text string, lang string"), VOCABULARIES).collect()
     rejected = {row.doc_id: row.out_of_band for row in assessed if not row.kept}

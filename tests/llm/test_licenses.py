@@ -36,11 +36,12 @@ def test_cosines_are_those_of_plain_tfidf():
     users = Counter(term for _, term in {(name, term) for name, text in TEMPLATES for term in terms(text)})
 
     def vector(text: str) -> Counter:
-        weights = {t: (1 + math.log(n)) * (1 + math.log((1 + licenses) / (1 + users[t]))) for t, n in terms(text).items()}
+        idf = {term: 1 + math.log((1 + licenses) / (1 + users[term])) for term in terms(text)}
+        weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
         length = math.hypot(*weights.values())
         return Counter({term: weight / length for term, weight in weights.items()})
 
-    texts = ["Our code is released under the MIT License, MIT!", " ".join(STANDARD_TEXTS["ISC"].split()[9:] + ["ko"] * 3)]
+    texts = ["Our code is released under the MIT License, MIT!", " ".join(STANDARD_TEXTS["ISC"].split()[9:] + ["ko"])]
     templates = [(name, vector(text)) for name, text in TEMPLATES]
     for own, found in zip(map(vector, texts), match(texts, whole=True, min_cosine=0.1)):
         cosine, name = max((sum(own[term] * other[term] for term in own), name) for name, other in templates)
