@@ -21,7 +21,7 @@ from manchete.operators import blocks
 from manchete.operators.dense_scan import QUERIES_PER_STEP, Candidates
 from manchete.operators.ranking import top_k
 from manchete.operators.relational import count_by
-from manchete.sources.scratch import stage
+from manchete.sources.scratch import scratch_broadcast, stage
 
 _COSTLY_HEAD_BYTES = 4 << 20
 _SCANNED_BYTES_PER_TASK = 1 << 41
@@ -61,7 +61,7 @@ def _match_schema(queries: DataFrame) -> StructType:
 
 def _search_head(queries: DataFrame, head: pa.Table, width: int) -> DataFrame:
     spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast(head)
+    shared = scratch_broadcast(spark, head)
     if head.nbytes > _COSTLY_HEAD_BYTES:
         # Spark sizes partitions by their bytes, which says nothing of the work that each query causes here.
         tasks = math.ceil(queries.count() * head.nbytes / _SCANNED_BYTES_PER_TASK)

@@ -19,7 +19,7 @@ from manchete.functions.vectors import weighted_sum, zeros
 from manchete.operators import blocks
 from manchete.operators.factors import project
 from manchete.operators.relational import count_by, keys_by_size, lookup
-from manchete.sources.scratch import RollingStage, stage
+from manchete.sources.scratch import RollingStage, scratch_broadcast, stage
 
 _FEWEST_CELLS_PER_COLUMN = 3
 _FEWEST_CELLS_PER_PART = 20_000
@@ -110,7 +110,7 @@ class BroadcastBasis:
         cores = self._spark.sparkContext.defaultParallelism
         parts = max(math.ceil(size / _MOST_CELLS_PER_PART), min(cores, worthwhile))
         self._tasks = min(parts, _TASKS_PER_CORE * cores)
-        ids = self._shared_columns = self._spark.sparkContext.broadcast(self._columns)
+        ids = self._shared_columns = scratch_broadcast(self._spark, self._columns)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, part in _partition(batches, ids.value):
@@ -148,7 +148,7 @@ class BroadcastBasis:
         return self._spark.createDataFrame(pa.table({"column": self._columns, "factors": factors}))
 
     def projections(self) -> DataFrame:
-        ids, shared = self._shared_columns, self._spark.sparkContext.broadcast(self._vectors)
+        ids, shared = self._shared_columns, scratch_broadcast(self._spark, self._vectors)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row_ids, part in _partition(batches, ids.value):

@@ -6,14 +6,16 @@ Only folders that this module made are ever removed.
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from manchete.sources import files
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -39,22 +41,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+    if scope := _scope.get():
+        scope.callback(_remove, spark, folder)
     return folder
 
 
+def scratch_broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value of checked size until the application, or the enclosing `scratch_scope`, ends."""
+    shared = spark.sparkContext.broadcast(value)
+    if scope := _scope.get():
+        scope.callback(shared.destroy)
+    return shared
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the scratch folders made inside. Long-lived applications need this."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+    """Remove, on leaving, the scratch folders and broadcasts made inside. Long-lived applications need this."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            _remove(spark, folder)
 
 
 def _write_and_reopen(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
