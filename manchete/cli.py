@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,11 +25,11 @@ from manchete.session import build_session
 _PLAN_MODULES = (ingest, refresh, catalogue, reading, training, recommending, feeds, reports, embeddings, live)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-made job by name."""
+def jobs(modules: Sequence[ModuleType] = _PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made job of the modules by name."""
     return {
         name: function
-        for module in _PLAN_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -46,10 +47,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(parameter.default), default=parameter.default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("manchete", description="News analytics and recommendation jobs for Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("manchete", description="Run a ready-made Spark job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -59,9 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _PLAN_MODULES) -> None:
     """Run one job, and save or preview its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("manchete").setLevel(logging.INFO)
