@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from manchete.llm import byte_pairs, decontamination, fertility
 from manchete.llm.hidden_markov import HiddenMarkovModel
 from manchete.llm.languages import LanguageIdentifier
+from manchete.llm.licenses import scan_licenses
 from manchete.llm.near_duplicates import near_duplicate_groups
 from manchete.llm.pretokens import vocabulary_file
 from manchete.llm.repeats import with_repeats
@@ -60,6 +61,11 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.benchmark_matches(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def find_licenses(spark: SparkSession, data_dir: str, table: str = "files") -> DataFrame:
+    """The license of each file in a table of `doc_id`, `path` and `text`, and where that license is stated."""
+    return scan_licenses(spread(read_table(spark, data_dir, table)))
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as learned from the texts and `lang` of three quarters of the corpus."""
     docs, held_out = _documents(spark, data_dir, "lang"), _is_held_out(4, 2)

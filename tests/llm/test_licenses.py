@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from manchete.llm import jobs
 from manchete.llm.license_templates import RIGHTS_RESERVED, STANDARD_TEXTS, TEMPLATES
 from manchete.llm.licenses import TemplateMatcher, scan_licenses
 from tests.llm.corpora import frame, in_any_order, prose, read_rows, with_clashes
@@ -95,8 +96,9 @@ def test_files_inherit_from_the_nearest_license_file(spark):
     assert in_any_order(found) == in_any_order((path, *finding) for path, _, *finding in tree)
 
 
-def test_the_root_passes_its_license_on_and_an_empty_tree_has_none(spark):
+def test_the_root_passes_its_license_on_and_an_empty_tree_has_none(spark, tmp_path):
     files = frame(spark, [(1, "LICENSE", STANDARD_TEXTS["ISC"]), (2, "x", ""), (3, "a/b/x", ""), (4, None, "")], FILES)
-    found = scan_licenses(files).select("doc_id", "license").collect()
+    files.write.parquet(f"{tmp_path}/files.parquet")
+    found = jobs.find_licenses(spark, str(tmp_path)).select("doc_id", "license").collect()
     assert in_any_order(found) == [(1, "ISC"), (2, "ISC"), (3, "ISC"), (4, None)]
     assert scan_licenses(frame(spark, [], FILES)).isEmpty()
