@@ -201,5 +201,6 @@ def links_within(distinct: DataFrame, radius: int, partitions: int | None = None
             yield from plan.value.rows(batch[0].to_numpy())
 
     rows = map_batches(distinct, index_and_probe, "bucket long, fingerprint long, is_probe boolean")
-    rows = rows.repartition("bucket").sortWithinPartitions("bucket")
+    # With its rows in one fixed order, a task that is run again makes the same forest.
+    rows = rows.repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
     return map_batches(rows, partial(_verify, radius), "left long, right long")
