@@ -32,14 +32,15 @@ _SHARPNESSES = [2 ** (step / 2) for step in range(-10, 7)]
 
 
 class _Alphabet:
-    """Spells a text as n-grams of its letters in lower case, with one gap for whatever follows a run of letters."""
+    """Spells a text as n-grams of its lower-case letters and marks, with one gap after each run of them."""
 
     def __init__(self, order: int):
         self._order = order
         # Characters beyond 16 bits share the numbers that Unicode leaves to surrogates.
         self._symbols = (SURROGATES.start + np.arange(CODE_POINTS) % len(SURROGATES)).astype(np.uint16)
         self._symbols[:SYMBOLS] = [ord(chr(point).lower()[0]) for point in range(SYMBOLS)]
-        self._symbols[~character_class(r"\p{L}")] = _GAP
+        self._symbols[~character_class(r"\p{L}\p{M}")] = _GAP
+        self._is_letter = character_class(r"\p{L}")
 
     def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         points, offsets = code_points(texts)
@@ -47,7 +48,8 @@ class _Alphabet:
         is_gap = symbols == _GAP
         after_gap = np.append(True, is_gap)
         after_gap[offsets] = True
-        needless = is_gap & after_gap[:-1]
+        has_no_letter = sums(self._is_letter.take(points), offsets) == 0
+        needless = is_gap & after_gap[:-1] | np.repeat(has_no_letter, np.diff(offsets))
         offsets = offsets - np.searchsorted(np.flatnonzero(needless), offsets)
         return grams_of(symbols[~needless], offsets, self._order), offsets
 

@@ -23,7 +23,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \n\t "),
     (4, "solo"),
-    (5, "12 345 !!! ?"),
+    (5, "12 345 !!! ?\u0301"),
     (6, "it's 'twas   we'll go 你好，世界 🙂 é \x00 <|endoftext|> end "),
     (7, prose(7, 60)),
     (7, prose(7, 60)),
