@@ -24,9 +24,9 @@ from manchete.sources.tables import read_table, spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents what is toxic, and drop every document that is more likely so than not."""
-    docs = spread(docs)
-    return ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels")).without_toxic(docs)
+    """Learn from the folder's labelled documents what is toxic, and drop whatever is more likely so than not."""
+    model = ToxicityModel.fit(spread(read_table(spark, sf_dir, "documents")), read_table(spark, sf_dir, "labels"))
+    return model.without_toxic(spread(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
