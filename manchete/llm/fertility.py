@@ -22,7 +22,7 @@ from manchete.llm.arrays import offsets_of, owners, ranges, run_starts, sums
 from manchete.llm.pretokens import PATTERN, read_ranks
 from manchete.llm.tasks import Columns, share, with_measures
 from manchete.llm.text_statistics import STATISTICS, statistics
-from manchete.llm.texts import CODE_POINTS, Words, character_class, code_points, split_words
+from manchete.llm.texts import Words, character_class, code_points, split_words
 from manchete.operators.relational import broadcast_if_small, lookup
 from manchete.sources.scratch import stage
 
