@@ -2,10 +2,9 @@
 
 A pre-token is a linked list of parts. Pairs that can be merged wait in one bucket per rank, and a hierarchical bitmap
 finds the lowest occupied rank in three steps however many there are, which suits very long pre-tokens. An entry whose
-pair has changed since it was queued is skipped. Nothing is shuffled.
+pair has changed since it was queued is skipped. Many pre-tokens share one queue. Nothing is shuffled.
 """
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,12 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from manchete.llm.arrays import offsets_of, slices_within
 from manchete.llm.pretokens import Memo, Splitter, read_ranks
 from manchete.llm.tasks import Columns, share, with_measures
-from manchete.llm.texts import bytes_of, concatenated
+from manchete.llm.texts import byte_strings, bytes_of, concatenated, from_bytes
 
 ID_TYPE = np.dtype("<u4")
 
+_BYTES_PER_QUEUE = 1 << 13
+# What stands in place of a token at the end of a pre-token, and at a part that was merged into the one before it.
+_END, _ABSORBED = -1, -2
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
+
 
 class RankQueue:
     """Places in buckets by rank. A bit in a leaf marks a bucket, one in a branch a leaf, one in the root a branch."""
@@ -28,7 +36,7 @@ class RankQueue:
         self._buckets: dict[int, list[int]] = {}
         self._leaves = [0] * ((ranks >> 6) + 1)
         self._branches = [0] * ((ranks >> 12) + 1)
-        self._root = 0
+        self._root = self._lowest = 0
 
     def push(self, rank: int, place: int) -> None:
         """Queue a place. A bucket that is partly drained must not be added to."""
@@ -39,69 +47,78 @@ class RankQueue:
         self._leaves[rank >> 6] |= 1 << (rank & 63)
         self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
         self._root |= 1 << (rank >> 12)
+        self._lowest = min(self._lowest, rank)
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out the smallest place of the lowest rank until nothing is left, heeding what is pushed meanwhile."""
-        buckets, leaves, branches = self._buckets, self._leaves, self._branches
-        ordered: set[int] = set()
-        while bits := self._root:
-            # `bits & -bits` leaves only the first bit that is set.
-            branch = (bits & -bits).bit_length() - 1
-            bits = branches[branch]
-            leaf = (branch << 6) + (bits & -bits).bit_length() - 1
-            bits = leaves[leaf]
-            rank = (leaf << 6) + (bits & -bits).bit_length() - 1
-            places = buckets[rank]
-            if len(places) == 1:
-                del buckets[rank]
-                ordered.discard(rank)
-                leaves[leaf] = bits & (bits - 1)
-                if not leaves[leaf]:
-                    branches[branch] &= branches[branch] - 1
-                    if not branches[branch]:
-                        self._root &= self._root - 1
-            elif rank not in ordered:
+        interrupted: set[int] = set()
+        while self._root:
+            branch = _first_set(self._root)
+            leaf = branch << 6 | _first_set(self._branches[branch])
+            rank = self._lowest = leaf << 6 | _first_set(self._leaves[leaf])
+            places = self._buckets[rank]
+            if rank not in interrupted:
                 places.sort(reverse=True)
-                ordered.add(rank)
-            yield rank, places.pop()
+            while places and self._lowest == rank:
+                yield rank, places.pop()
+            if places:
+                interrupted.add(rank)
+                continue
+            interrupted.discard(rank)
+            del self._buckets[rank]
+            self._leaves[leaf] ^= 1 << (rank & 63)
+            if not self._leaves[leaf]:
+                self._branches[branch] ^= 1 << (leaf & 63)
+                if not self._branches[branch]:
+                    self._root ^= 1 << branch
 
 
 class RankMerger:
-    """Encodes one pre-token at a time. A token's rank is also its id."""
+    """Merges the adjacent parts that spell the token of lowest rank, the leftmost first. Ranks are also ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._queue = RankQueue(max(ranks.values()))
-
-    def encode(self, piece: bytes) -> bytes:
-        """The packed ids. Adjacent parts that spell the token of lowest rank are merged, the leftmost first."""
-        rank_of, push = self._ranks.get, self._queue.push
-        if piece in self._ranks:
-            return array("I", [rank_of(piece)]).tobytes()
-        size = len(piece)
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-        pair_ranks = [rank_of(piece[place : place + 2]) for place in range(size - 1)] + [None]
+        self._ranks, self._highest = ranks, max(ranks.values())
+        self._of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], object)
+        self._of_pair = np.array([ranks.get(bytes(pair)) for pair in np.ndindex(256, 256)], object).reshape(256, 256)
+
+    def encode(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The packed ids of each pre-token. One that is a token as a whole is not split."""
+        for some in slices_within(list(map(len, pieces)), _BYTES_PER_QUEUE):
+            tokens = np.array(self._merge(pieces[some]))
+            offsets = np.append(0, np.cumsum(tokens >= 0)[tokens == _END]) * ID_TYPE.itemsize
+            for piece, ids in zip(pieces[some], byte_strings(from_bytes(tokens[tokens >= 0].astype(ID_TYPE), offsets))):
+                yield self._ranks[piece].to_bytes(ID_TYPE.itemsize, "little") if piece in self._ranks else ids
+
+    def _merge(self, pieces: list[bytes]) -> list[int]:
+        """The token that starts at each byte of the pieces, with one more place for the end of each."""
+        text, ends = b" ".join([*pieces, b""]), offsets_of([len(piece) + 1 for piece in pieces])[1:] - 1
+        data = np.frombuffer(text, np.uint8)
+        tokens, pair_ranks = self._of_byte[data], self._of_pair[data, np.roll(data, -1)]
+        tokens[ends], pair_ranks[ends], pair_ranks[ends - 1] = _END, None, None
+        tokens, pair_ranks = tokens.tolist(), pair_ranks.tolist()
+        places = list(range(-1, len(text) + 1))
+        before, after = places[:-2], places[2:]
+
+        queue = RankQueue(self._highest)
+        rank_of, push = self._ranks.get, queue.push
         for place, rank in enumerate(pair_ranks):
             if rank is not None:
                 push(rank, place)
         # Whatever a merge makes is longer than the merged token, so it never joins the bucket being drained.
-        for rank, place in self._queue.drain():
+        for rank, place in queue.drain():
             if pair_ranks[place] != rank:
                 continue
             absorbed = after[place]
-            pair_ranks[place] = pair_ranks[absorbed] = None
-            after[place] = end = after[absorbed]
-            before[end] = place
-            for left in (before[place], place):
-                if left >= 0 and after[left] < size:
-                    pair_ranks[left] = rank = rank_of(piece[left : after[after[left]]])
-                    if rank is not None:
-                        push(rank, left)
-        ids, place = array("I"), 0
-        while place < size:
-            ids.append(rank_of(piece[place : after[place]]))
-            place = after[place]
-        return ids.tobytes()
+            left, right = before[place], after[absorbed]
+            tokens[place], tokens[absorbed], pair_ranks[absorbed] = rank, _ABSORBED, None
+            after[place], before[right] = right, place
+            pair_ranks[left] = rank = None if tokens[left] == _END else rank_of(text[left:right])
+            if rank is not None:
+                push(rank, left)
+            pair_ranks[place] = rank = None if tokens[right] == _END else rank_of(text[place : after[right]])
+            if rank is not None:
+                push(rank, place)
+        return tokens
 
 
 class Codec:

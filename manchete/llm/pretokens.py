@@ -2,9 +2,8 @@
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -72,22 +71,27 @@ class Splitter:
         return boundaries
 
 
-class Memo(dict):
-    """The results of a function for the short byte strings met lately: two generations of at most `size` each."""
+class Memo:
+    """The results of a function for the short byte strings met lately: two generations of about `size` each."""
 
-    def __init__(self, compute: Callable[[bytes], Any], size: int = 340_000):
-        super().__init__()
-        self._compute, self._size, self._older = compute, size, {}
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], size: int = 340_000):
+        self._compute, self._size = compute, size
+        self._recent, self._older = {}, {}
 
-    def __missing__(self, piece: bytes) -> Any:
-        result = self._older.pop(piece, None) or self._compute(piece)
-        if len(piece) <= _LONGEST_REMEMBERED:
-            if len(self) >= self._size:
-                self._older = dict(self)
-                self.clear()
-            self[piece] = result
-        return result
+    def __len__(self) -> int:
+        return len(self._recent) + len(self._older)
 
     def for_each(self, pieces: pa.Array) -> list:
-        """The result for every piece."""
-        return list(map(self.__getitem__, byte_strings(pieces)))
+        """The result for every piece. Those that are not remembered are computed together."""
+        pieces = byte_strings(pieces)
+        results = list(map(self._recent.get, pieces))
+        missed = [place for place, result in enumerate(results) if result is None]
+        found = {pieces[place]: self._older.get(pieces[place]) for place in missed}
+        new = [piece for piece, result in found.items() if result is None]
+        found.update(zip(new, self._compute(new)))
+        for place in missed:
+            results[place] = found[pieces[place]]
+        if len(self._recent) + len(found) > self._size:
+            self._recent, self._older = {}, self._recent
+        self._recent.update(entry for entry in found.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
+        return results

@@ -6,6 +6,7 @@ until none is left, and the count is the number of bytes less the number of merg
 
 import json
 import re
+from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -87,7 +88,7 @@ class TokenCounter:
         special = sorted((token["content"] for token in description["added_tokens"]), key=len, reverse=True)
         self._special = "|".join(map(re.escape, special))
         self._splitter = Splitter()
-        self._counts = Memo(HeapMerger(merges).count)
+        self._counts = Memo(partial(map, HeapMerger(merges).count))
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         pieces = self._splitter.split(texts)

@@ -76,12 +76,16 @@ def test_very_long_pre_tokens(count_both_ways, codec, packed_ids):
 
 
 @settings(deadline=None, max_examples=200)
-@given(tokens=st.lists(st.text("ab", min_size=2, max_size=5), unique=True), text=st.text("ab", min_size=1, max_size=60))
-def test_a_merge_may_open_a_lower_rank(tokens, text):
+@given(
+    tokens=st.lists(st.text("ab", min_size=2, max_size=5), unique=True),
+    texts=st.lists(st.text("ab", min_size=1, max_size=60)),
+)
+def test_a_merge_may_open_a_lower_rank(tokens, texts):
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {token.encode(): 256 + 997 * place for place, token in enumerate(tokens)}
     library = tiktoken.Encoding("shuffled", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    assert np.frombuffer(byte_pairs.RankMerger(ranks).encode(text.encode()), "<u4").tolist() == library.encode(text)
+    found = byte_pairs.RankMerger(ranks).encode([text.encode() for text in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == list(map(library.encode, texts))
 
 
 def test_the_queue_gives_the_lowest_rank_and_then_the_smallest_place():
@@ -93,9 +97,10 @@ def test_the_queue_gives_the_lowest_rank_and_then_the_smallest_place():
 
 
 def test_the_memo_stays_bounded():
-    memo, pieces = Memo(len, size=10), [str(number).encode() for number in range(1000)] + [b"x" * 500]
-    assert memo.for_each(pa.array(pieces * 2)) == list(map(len, pieces * 2))
-    assert len(memo) <= 10
+    memo = Memo(lambda pieces: map(len, pieces), size=10)
+    for first in range(0, 1000, 3):
+        pieces = [b"x" * 500, *(str(number).encode() for number in range(first, first + 6))]
+        assert memo.for_each(pa.array(pieces)) == list(map(len, pieces)) and len(memo) <= 20
 
 
 @pytest.mark.parametrize("ids", [b"\x01", (60_000).to_bytes(4, "little")])
