@@ -1,7 +1,8 @@
 """Removing every passage that occurs earlier in the corpus, by suffix arrays over a prefix-free parse.
 
 1. All texts are parsed, and their triggers are counted. Text around a unique trigger cannot be repeated.
-2. The other phrases, each with the bytes that follow it, are sent to the bucket of their closing trigger.
+2. The other phrases, each with the bytes that follow it, are sent to the bucket of their closing trigger. Copies
+   within one block of texts are settled on the spot.
 3. In a bucket, the suffix arrays of the dictionary and of the parse give the order of the corpus's suffixes. Of equal
    strings, which are then neighbours, all but the earliest are repeats.
 4. A frequent trigger is split over many buckets. The strings that are the earliest in their own bucket meet once
@@ -19,18 +20,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from manchete.llm.arrays import mix, offsets_of, owners, ranges, run_starts
+from manchete.llm.arrays import distinct_numbers, mix, offsets_of, owners, ranges, run_starts
 from manchete.llm.documents import KEY, hidden_name, in_order, keyed, one_row_each, with_findings
-from manchete.llm.prefix_free import Parser
+from manchete.llm.prefix_free import Parser, Triggers
 from manchete.llm.tasks import Columns, map_batches, map_blocks, whole_buckets, whole_text, with_measures
 from manchete.llm.texts import byte_strings, bytes_of, from_bytes
-from manchete.operators.relational import count_by
 from manchete.sources.scratch import RollingStage
 
 # About the most phrases in one bucket, unless a trigger occurs more often than the square of this.
 BUCKET_PHRASES = 2048
 
-_PHRASES_AT_ONCE = 1 << 14
+_PHRASES_AT_ONCE = 1 << 15
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,37 +49,63 @@ def _key_of(rows: pa.RecordBatch, places: np.ndarray) -> Columns:
     return {name: rows[name].take(places) for name in KEY}
 
 
-def _trigger_hashes(parser: Parser, block: pa.RecordBatch) -> Iterator[Columns]:
-    yield {"trigger": parser.triggers(*bytes_of(block["text"])).hashes}
+def _is_new(values: pa.Array) -> np.ndarray:
+    """Whether each value differs from all before it."""
+    return run_starts(np.maximum.accumulate(values.dictionary_encode().indices.to_numpy()))
 
 
-def _occurrences(parser: Parser, block: pa.RecordBatch) -> Iterator[Columns]:
+def _trigger_counts(parser: Parser, block: pa.RecordBatch) -> Iterator[Columns]:
+    hashes, times = np.unique(parser.triggers(*bytes_of(block["text"])).hashes, return_counts=True)
+    yield {"trigger": hashes, "times": times}
+
+
+def _first_occurrences(parser: Parser, block: pa.RecordBatch) -> Iterator[Columns]:
     data, offsets = bytes_of(block["text"])
-    places, texts, hashes = parser.triggers(data, offsets)
+    triggers = parser.triggers(data, offsets)
+    is_first = _is_new(pa.array(triggers.texts << 32 | distinct_numbers(triggers.hashes)[1]))
+    places, texts, hashes = (each[is_first] for each in triggers)
     yield {**_key_of(block, texts), "trigger": hashes, "place": places - offsets[texts]}
 
 
+def _buckets_of(triggers: Triggers, offsets: np.ndarray, marks: pa.Array) -> np.ndarray:
+    """Each trigger's number of buckets, or 0 if it is unique. A text has marks at the first place of the others."""
+    places, buckets = (field.to_numpy() for field in marks.flatten().flatten())
+    places = places + offsets[owners(offsets_of(marks.value_lengths().to_numpy()))]
+    distinct, numbers = distinct_numbers(triggers.hashes)
+    per_distinct = np.zeros(len(distinct), np.uint64)
+    per_distinct[numbers[np.searchsorted(triggers.places, places)]] = buckets
+    return per_distinct[numbers]
+
+
 def _phrases(parser: Parser, block: pa.RecordBatch) -> Iterator[Columns]:
-    """The phrases that end in one of the `marks`, which are the triggers that are not unique."""
+    """The phrases that may be repeated, with their `context`. Runs of copies come as a span with a `stop` instead."""
+    block = block.sort_by([(name, "ascending") for name in KEY])
     data, offsets = bytes_of(block["text"])
     triggers = parser.triggers(data, offsets)
-    marked_places, marked_buckets = (field.to_numpy() for field in block["marks"].flatten().flatten())
-    marked_texts = owners(offsets_of(block["marks"].value_lengths().to_numpy()))
-    buckets = np.zeros(len(triggers.places), np.uint64)
-    buckets[np.searchsorted(triggers.places, offsets[marked_texts] + marked_places)] = marked_buckets
+    buckets = _buckets_of(triggers, offsets, block["marks"])
     firsts, counts = parser.string_starts(triggers, offsets, buckets == 0)
     wanted = np.flatnonzero(counts)
     for chosen in np.split(wanted, range(_PHRASES_AT_ONCE, len(wanted), _PHRASES_AT_ONCE)):
         texts, sizes = triggers.texts[chosen], counts[chosen] + parser.length - 1
         starts = firsts[chosen] - offsets[texts]
-        salts = mix((block["salt"].to_numpy()[texts] + starts).view(np.uint64)) % buckets[chosen]
+        salts = mix((block["salt"].to_numpy()[texts] + starts).view(np.uint64))
+        contexts = from_bytes(data[ranges(firsts[chosen], sizes)], offsets_of(sizes))
+        is_new = _is_new(contexts)
+
+        copies = np.flatnonzero(~is_new)
+        opens_run = run_starts(firsts[chosen[copies]] - offsets_of(counts[chosen[copies]])[:-1])
+        first, last = copies[opens_run], copies[np.roll(opens_run, -1)]
+        spans = {"start": starts[first], "stop": starts[last] + sizes[last]}
+        yield {**_key_of(block, texts[first]), "bucket": salts[first].view(np.int64), **spans}
+
+        new = chosen[is_new]
         yield {
-            **_key_of(block, texts),
-            "bucket": triggers.hashes[chosen] + salts.view(np.int64),
-            "is_split": buckets[chosen] > 1,
-            "start": starts,
-            "lead": triggers.places[chosen] - firsts[chosen],
-            "context": from_bytes(data[ranges(firsts[chosen], sizes)], offsets_of(sizes)),
+            **_key_of(block, texts[is_new]),
+            "bucket": triggers.hashes[new] + (salts[is_new] % buckets[new]).view(np.int64),
+            "is_split": buckets[new] > 1,
+            "start": starts[is_new],
+            "lead": triggers.places[new] - firsts[new],
+            "context": contexts.filter(is_new),
         }
 
 
@@ -93,14 +119,17 @@ def _earliest_strings(parser: Parser, phrases: pa.RecordBatch, counts: np.ndarra
 
 def _judge(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The spans that repeat an earlier string and, with its `digest`, each string that a split bucket cannot settle."""
-    for phrases in whole_buckets(batches):
-        phrases = phrases.sort_by([(name, "ascending") for name in (*KEY, "start")])
+    for rows in whole_buckets(batches):
+        settled = rows.filter(rows["stop"].is_valid())
+        yield {name: settled[name] for name in (*KEY, "start", "stop")}
+
+        phrases = rows.filter(rows["stop"].is_null()).sort_by([(name, "ascending") for name in (*KEY, "start")])
         starts, is_split = phrases["start"].to_numpy(), phrases["is_split"].to_numpy(zero_copy_only=False)
         data, offsets = bytes_of(phrases["context"])
         counts = np.diff(offsets) - parser.length + 1
 
         # A copy of an earlier context repeats all its strings, and the only context of a trigger repeats none.
-        is_new = run_starts(np.maximum.accumulate(phrases["context"].dictionary_encode().indices.to_numpy()))
+        is_new = _is_new(phrases["context"])
         _, bucket, contexts = np.unique(phrases["bucket"].to_numpy()[is_new], return_inverse=True, return_counts=True)
         compared = np.flatnonzero(is_new)[(contexts[bucket] > 1) | is_split[is_new]]
         is_earliest = _earliest_strings(parser, phrases.take(compared), counts[compared])
@@ -112,7 +141,7 @@ def _judge(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
         np.maximum.at(last, phrase[~is_earliest], shift[~is_earliest])
         found = np.flatnonzero(first <= last)
         spans = {"start": (starts + first)[found], "stop": (starts + last)[found] + parser.length}
-        yield {**_key_of(phrases, found), **spans, "digest": pa.nulls(len(found), pa.binary())}
+        yield {**_key_of(phrases, found), **spans}
 
         is_open = is_earliest & is_split[phrase]
         phrase, shift, spelled = phrase[is_open], shift[is_open], data.tobytes()
@@ -141,16 +170,17 @@ def repeated_spans(docs: DataFrame, length: int = 100, bucket_phrases: int = BUC
     parser, texts, state = Parser(length), keyed(docs), RollingStage("repeats")
     key = "doc_id long, version long"
     with _freeing_shuffles(docs.sparkSession):
-        triggers = map_blocks(texts.select("text"), partial(_trigger_hashes, parser), "trigger long")
+        counts = map_blocks(texts.select("text"), partial(_trigger_counts, parser), "trigger long, times long")
+        counts = counts.groupBy("trigger").agg(F.sum("times").alias("times"))
         buckets = F.ceil(F.least(F.col("times") / bucket_phrases, F.sqrt("times"))).cast("int").alias("buckets")
-        repeated = state.advance(count_by(triggers, ["trigger"], "times").where("times > 1").select("trigger", buckets))
+        repeated = state.advance(counts.where("times > 1").select("trigger", buckets))
 
-        occurrences = map_blocks(texts, partial(_occurrences, parser), f"{key}, trigger long, place int")
+        occurrences = map_blocks(texts, partial(_first_occurrences, parser), f"{key}, trigger long, place int")
         marks = F.collect_set(F.struct("place", "buckets")).alias("marks")
         marked = state.advance(occurrences.join(repeated, "trigger").groupBy(*KEY).agg(marks))
 
         marked = one_row_each(texts, marked).withColumn("salt", F.xxhash64(*KEY))
-        schema = f"{key}, bucket long, is_split boolean, start int, lead int, context binary"
+        schema = f"{key}, bucket long, is_split boolean, start int, stop int, lead int, context binary"
         phrases = map_blocks(marked, partial(_phrases, parser), schema).repartition("bucket")
         schema = f"{key}, start int, stop int, digest binary"
         spans = state.advance(map_batches(phrases.sortWithinPartitions("bucket"), partial(_judge, parser), schema))

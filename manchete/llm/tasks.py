@@ -59,12 +59,13 @@ def with_measures(
 def map_batches(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """The rows that `step` makes from the batches of each partition."""
+    """The rows that `step` makes from the batches of each partition. A column that it leaves out is null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batches):
-            yield pa.record_batch(columns, schema=arrow_schema)
+            nulls = pa.nulls(max(map(len, columns.values())))
+            yield pa.record_batch({name: columns.get(name, nulls) for name in arrow_schema.names}, schema=arrow_schema)
 
     return rows.mapInArrow(mapped, schema)
 
