@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from manchete.llm.arrays import mix, owners
 from manchete.llm.forward_backward import END, Parameters, Trellis
 from manchete.llm.pruning import count_levels, least_count_within
-from manchete.llm.tasks import Columns, blocks, map_blocks, share, whole_text, with_measures
+from manchete.llm.tasks import Columns, blocks, map_batches, map_blocks, share, whole_text, with_measures
 from manchete.llm.texts import Words, bytes_of, from_bytes, split_words
-from manchete.operators.blocks import sum_over_partitions
 from manchete.operators.relational import lookup
 from manchete.sources.scratch import scratch_scope, stage
 
@@ -32,8 +31,7 @@ SMOOTHING = 0.1
 _ENDINGS = 4096
 _ENDING_BYTES = 3
 _LONGEST_BROADCAST_WORD = 64
-_TEXT_BLOCK_BYTES = 8 << 20
-_SYMBOL_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 4 << 20
 _SEEDS = 32
 _SEED_SYMBOLS = 256
 # The weight, in tokens, with which every state is drawn towards the corpus as a whole.
@@ -92,14 +90,18 @@ def _lexicon(vocabulary: DataFrame, most_words: int, own_symbols: int) -> Lexico
 def _sum_over_sequences(
     sequences: DataFrame, summand: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros(shape)
-        for block in blocks(batch["symbols"], _SYMBOL_BLOCK_BYTES):
-            data, offsets = bytes_of(batch["symbols"][block])
-            total += summand(data.view(np.uint16), offsets // 2)
-        return total
+    """The sum of a matrix over all sequences. Each task adds up its own, and Spark adds those cell by cell."""
 
-    return sum_over_partitions(sequences, 3 * sequences.sparkSession.sparkContext.defaultParallelism, of_batch, shape)
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        total = np.zeros(math.prod(shape))
+        for batch in batches:
+            for block in blocks(batch["symbols"], _BLOCK_BYTES):
+                data, offsets = bytes_of(batch["symbols"][block])
+                total += summand(data.view(np.uint16), offsets // 2).ravel()
+        yield {"cell": np.flatnonzero(total), "count": total[total != 0]}
+
+    cells = map_batches(sequences, partial_sum, "cell int, count double").groupBy("cell").sum("count").toArrow()
+    return np.bincount(*(column.to_numpy() for column in cells.columns), math.prod(shape)).reshape(shape)
 
 
 def _first_emissions(sequences: DataFrame, states: int, width: int) -> np.ndarray:
@@ -199,7 +201,7 @@ class HiddenMarkovModel:
         if 1 + _ENDINGS + own_symbols > 1 << 16:
             raise ValueError("The symbols must fit in 16 bits")
         spark, texts = docs.sparkSession, docs.select(whole_text())
-        partial = map_blocks(texts, _count_words, "word string, ending int, count long", _TEXT_BLOCK_BYTES)
+        partial = map_blocks(texts, _count_words, "word string, ending int, count long", 2 * _BLOCK_BYTES)
         vocabulary = stage(partial.groupBy("word", "ending").agg(F.sum("count").alias("count")), "vocabulary")
         lexicon = _lexicon(vocabulary, broadcast_words, own_symbols)
         own = Lexicon(lexicon.words.take(np.arange(lexicon.own)), lexicon.counts[: lexicon.own], lexicon.own)
@@ -234,7 +236,7 @@ class HiddenMarkovModel:
         scorer = share(docs.sparkSession, _Scorer(self.lexicon, per_count))
         schema = "n_tokens long, log_states double, log_counts double, unlisted array<string>"
         rows = docs.select(F.struct(*keep).alias("kept"), "text")
-        rows = with_measures(rows, lambda texts: scorer.value.measure(texts), schema, _TEXT_BLOCK_BYTES)
+        rows = with_measures(rows, lambda texts: scorer.value.measure(texts), schema, _BLOCK_BYTES)
         rows = stage(rows.drop("text").withColumn("row", F.monotonically_increasing_id()), "likelihoods")
 
         # So far the words outside the lexicon were taken as unknown. Those that do have a count now gain it.
