@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
@@ -23,7 +23,7 @@ from manchete.llm.pretokens import PATTERN, read_ranks
 from manchete.llm.tasks import Columns, share, with_measures
 from manchete.llm.text_statistics import STATISTICS, statistics
 from manchete.llm.texts import Words, character_class, code_points, split_words
-from manchete.operators.relational import broadcast_if_small, lookup
+from manchete.operators.relational import broadcast_if_small, count_by, lookup
 from manchete.sources.scratch import stage
 
 # The scripts that are told apart. Any other letter is of the script "Other", and a text without letters of "None".
@@ -38,6 +38,7 @@ _FEWEST_WORDS = 20
 _MOST_REPEATED_PERCENT = 30
 _BLOCK_BYTES = 6 << 20
 _DEVIATIONS_PER_QUARTILE = 0.6745
+_ANY_LENGTH = -1
 
 
 class _PieceVocabulary:
@@ -136,18 +137,22 @@ def _learn_bands(measured: DataFrame, columns: Mapping[str, float], rule: Bands)
     judged by the nearer quartile, which junk on the other side does not move.
     """
     distinct = measured.where(~F.col("base_failed")).select("kind", "length_class", "word_chars", *columns).distinct()
-
-    def band(name: str) -> Column:
-        lower, median, upper = (F.percentile(F.round(name, 3), F.lit([0.25, 0.5, 0.75]))[each] for each in range(3))
-        deviation = F.least(median - lower, upper - median) / _DEVIATIONS_PER_QUARTILE
-        reach = F.greatest(rule.deviations * deviation, F.lit(columns[name]))
-        return F.struct((median - reach).alias(f"low_{name}"), (median + reach).alias(f"high_{name}")).alias(name)
-
-    bands = F.when(F.count("*") >= rule.fewest_texts, F.struct(*map(band, columns)))
-    by_length = distinct.groupBy("kind", "length_class").agg(bands.alias("narrow"))
-    chosen = by_length.join(distinct.groupBy("kind").agg(bands.alias("wide")), "kind")
-    chosen = chosen.withColumn("bands", F.coalesce("narrow", "wide"))
-    return chosen.select("kind", "length_class", *(f"bands.{name}.*" for name in columns))
+    stratum = ["kind", "length_class"]
+    values = distinct.unpivot(stratum, list(columns), "measure", "value").withColumn("value", F.round("value", 3))
+    values = values.withColumn("length_class", F.explode(F.array("length_class", F.lit(_ANY_LENGTH))))
+    quartiles = F.when(F.sum("texts") >= rule.fewest_texts, F.percentile("value", [0.25, 0.5, 0.75], F.col("texts")))
+    histograms = count_by(values, [*stratum, "measure", "value"], "texts").groupBy(*stratum, "measure")
+    all_lengths = Window.partitionBy("kind", "measure")
+    overall = F.max(F.when(F.col("length_class") == _ANY_LENGTH, F.col("own"))).over(all_lengths)
+    chosen = histograms.agg(quartiles.alias("own")).withColumn("quartiles", F.coalesce("own", overall))
+
+    lower, median, upper = (F.col("quartiles")[each] for each in range(3))
+    deviation = F.least(median - lower, upper - median) / _DEVIATIONS_PER_QUARTILE
+    ends = []
+    for name, least_reach in columns.items():
+        reach = F.when(F.col("measure") == name, F.greatest(rule.deviations * deviation, F.lit(least_reach)))
+        ends += [F.max(median - reach).alias(f"low_{name}"), F.max(median + reach).alias(f"high_{name}")]
+    return chosen.groupBy(*stratum).agg(*ends)
 
 
 def assess(
