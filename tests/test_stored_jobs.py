@@ -47,7 +47,7 @@ def export(tmp_path_factory):
     return str(folder), made_up.write_tables(tmp_path_factory.mktemp("loaded"), tables)
 
 
-def fail(*_):
+def fail(*_, **__):
     raise OSError("disk full")
 
 
