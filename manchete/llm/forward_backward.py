@@ -16,7 +16,7 @@ SEGMENT = 512
 # The symbol that ends every sequence and occurs nowhere else.
 END = 0
 
-_SYMBOLS_AT_ONCE = 1 << 18
+_SYMBOLS_AT_ONCE = 180_000
 _RESCALE_EVERY = 8
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from manchete.llm.arrays import mix, owners
 from manchete.llm.forward_backward import END, Parameters, Trellis
 from manchete.llm.pruning import count_levels, least_count_within
-from manchete.llm.tasks import Columns, blocks, map_batches, map_blocks, share, whole_text, with_measures
+from manchete.llm.tasks import Columns, blocks, map_batches, map_blocks, setting, share, whole_text, with_measures
 from manchete.llm.texts import Words, bytes_of, from_bytes, split_words
 from manchete.operators.relational import lookup
 from manchete.sources.scratch import scratch_scope, stage
@@ -38,6 +38,12 @@ _SEED_SYMBOLS = 256
 _PRIOR_TOKENS = 100.0
 
 
+def _stage_from_texts(rows: DataFrame, label: str) -> DataFrame:
+    """Stage rows with the texts sent to Python two blocks at a time. Both sides hold several copies of a batch."""
+    with setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(2 * _BLOCK_BYTES * 15 // 16)):
+        return stage(rows, label)
+
+
 def _tokens(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
@@ -202,7 +208,8 @@ class HiddenMarkovModel:
             raise ValueError("The symbols must fit in 16 bits")
         spark, texts = docs.sparkSession, docs.select(whole_text())
         partial = map_blocks(texts, _count_words, "word string, ending int, count long", 2 * _BLOCK_BYTES)
-        vocabulary = stage(partial.groupBy("word", "ending").agg(F.sum("count").alias("count")), "vocabulary")
+        counted = partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
+        vocabulary = _stage_from_texts(counted, "vocabulary")
         lexicon = _lexicon(vocabulary, broadcast_words, own_symbols)
         own = Lexicon(lexicon.words.take(np.arange(lexicon.own)), lexicon.counts[: lexicon.own], lexicon.own)
 
@@ -215,7 +222,7 @@ class HiddenMarkovModel:
         masses[1 : 1 + _ENDINGS] += SMOOTHING - np.bincount(_endings(own.words), own.counts + SMOOTHING, _ENDINGS)
 
         with scratch_scope(spark):
-            sequences = stage(with_measures(texts, own.spell, "symbols binary").select("symbols"), "symbols")
+            sequences = _stage_from_texts(with_measures(texts, own.spell, "symbols binary").drop("text"), "symbols")
             lasting_states = np.eye(states) + 0.01
             first = Parameters(np.ones(states), lasting_states, _first_emissions(sequences, states, len(masses)))
             model = _most_likely(first, masses)
@@ -237,7 +244,7 @@ class HiddenMarkovModel:
         schema = "n_tokens long, log_states double, log_counts double, unlisted array<string>"
         rows = docs.select(F.struct(*keep).alias("kept"), "text")
         rows = with_measures(rows, lambda texts: scorer.value.measure(texts), schema, _BLOCK_BYTES)
-        rows = stage(rows.drop("text").withColumn("row", F.monotonically_increasing_id()), "likelihoods")
+        rows = _stage_from_texts(rows.drop("text").withColumn("row", F.monotonically_increasing_id()), "likelihoods")
 
         # So far the words outside the lexicon were taken as unknown. Those that do have a count now gain it.
         found = lookup(rows.select("row", F.explode("unlisted").alias("word")), self.vocabulary, "word")

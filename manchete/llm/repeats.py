@@ -10,20 +10,19 @@
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from manchete.llm.arrays import distinct_numbers, mix, offsets_of, owners, ranges, run_starts
 from manchete.llm.documents import KEY, hidden_name, in_order, keyed, one_row_each, with_findings
 from manchete.llm.prefix_free import Parser, Triggers
-from manchete.llm.tasks import Columns, map_batches, map_blocks, whole_buckets, whole_text, with_measures
+from manchete.llm.tasks import Columns, map_batches, map_blocks, setting, whole_buckets, whole_text, with_measures
 from manchete.llm.texts import byte_strings, bytes_of, from_bytes
 from manchete.sources.scratch import RollingStage
 
@@ -31,20 +30,10 @@ from manchete.sources.scratch import RollingStage
 BUCKET_PHRASES = 2048
 
 _PHRASES_AT_ONCE = 1 << 15
+# Has Spark drop a step's shuffle files once its result is stored, and not at the next garbage collection.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files once its result is stored, and not at the next garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-
-
 def _key_of(rows: pa.RecordBatch, places: np.ndarray) -> Columns:
     return {name: rows[name].take(places) for name in KEY}
 
@@ -169,7 +158,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, bucket_phrases: int = BUC
     """The key and the `repeated_spans` of every document that has any. See `with_repeats`."""
     parser, texts, state = Parser(length), keyed(docs), RollingStage("repeats")
     key = "doc_id long, version long"
-    with _freeing_shuffles(docs.sparkSession):
+    with setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
         counts = map_blocks(texts.select("text"), partial(_trigger_counts, parser), "trigger long, times long")
         counts = counts.groupBy("trigger").agg(F.sum("times").alias("times"))
         buckets = F.ceil(F.least(F.col("times") / bucket_phrases, F.sqrt("times"))).cast("int").alias("buckets")

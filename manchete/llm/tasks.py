@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -21,6 +22,17 @@ BLOCK_BYTES = 2 << 20
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting that affects no result, for the steps that are run inside."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def whole_text() -> Column:
     """The `text` column as the steps take it: never null, and valid UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
