@@ -1,16 +1,14 @@
 """Finding the documents that contain an item of a benchmark.
 
 Case and punctuation are ignored. At every word of a document, windows of about each item's size get a SimHash
-fingerprint of their pairs of words. A multi-index returns all windows of items within a Hamming radius, and each such
-candidate is verified by the exact weighted Jaccard similarity of its shingles to the whole item's.
+fingerprint of their pairs of words. A multi-index returns all windows of items within a Hamming radius. Around each
+such candidate, the passage is sought whose shingles have the highest exact weighted Jaccard similarity to the item's.
 
 Window sizes come from a short ladder, so the work per word does not grow with the number of different item lengths.
-An item is indexed by several windows of the size just below its own, which also finds it with its start or end
-changed. A verbatim copy is always found. Documents are not shuffled: the benchmark is broadcast in shards of bounded
-size, with one pass for each.
+An item's windows are just short enough, and lie close enough, that every excerpt which could match holds a whole one.
+Documents are not shuffled: the benchmark is broadcast in shards of bounded size, with one pass for each.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 
 from manchete.llm.arrays import HashArray, ranges, window_hashes
 from manchete.llm.documents import KEY, all_but, keyed
+from manchete.llm.passages import best_passage
 from manchete.llm.tasks import Columns, map_blocks, share, whole_text, with_measures
 from manchete.llm.texts import plain_words
 from manchete.llm.window_search import WIDEST_WINDOW, MultiIndex, window_fingerprints
@@ -33,8 +32,8 @@ SHARD_BYTES = 4 << 20
 
 # Odd sizes, in pairs of words, with three steps to a doubling.
 _LADDER = np.unique((WIDEST_WINDOW / 2 ** (np.arange(24) / 3)).astype(int) | 1)
-_WINDOW_SHARE = 0.9
-_WINDOWS_PER_ITEM = 8
+# Each further window of an item is another chance for an edited copy to come within the radius.
+_FEWEST_WINDOWS = 8
 
 
 class Rules(NamedTuple):
@@ -68,51 +67,55 @@ class Shard:
         self._weights = weights.get(self._shingles, 1.0)
         self._lengths = np.diff(self._offsets)
         usable = np.flatnonzero(self._lengths >= rules.shingle_words)
-        pairs, features = self._lengths[usable] - 1, window_hashes(hashes, 2)
-        sizes = _LADDER[np.searchsorted(_LADDER, np.maximum(1, _WINDOW_SHARE * pairs), "right") - 1]
+        features = window_hashes(hashes, 2)
+        sizes = _LADDER[np.searchsorted(_LADDER, self._shortest_excerpts(usable), "right") - 1]
         self._windows = {size: self._index(usable[sizes == size], features, size) for size in set(sizes.tolist())}
 
+    def _shortest_excerpts(self, items: np.ndarray) -> np.ndarray:
+        """The pairs of words in an excerpt that has just enough of each item's shingles to match."""
+        shingles = self._lengths[items] - self._rules.shingle_words + 1
+        return np.ceil(self._rules.min_similarity * shingles - 1e-9).astype(np.int64) + self._rules.shingle_words - 2
+
     def _index(self, items: np.ndarray, features: np.ndarray, size: int) -> _Windows:
         spare = self._lengths[items] - 1 - size
-        counts = np.minimum(spare + 1, _WINDOWS_PER_ITEM + spare // size)
+        needed = 1 + np.ceil(spare / (self._shortest_excerpts(items) - size + 1)).astype(np.int64)
+        counts = np.minimum(spare + 1, np.maximum(needed, _FEWEST_WINDOWS + spare // size))
         shifts = np.rint(ranges(np.zeros_like(items), counts) * np.repeat(spare / np.maximum(counts - 1, 1), counts))
         items, shifts = np.repeat(items, counts), shifts.astype(np.int64)
         [fingerprints] = window_fingerprints(features, [size])
         return _Windows(MultiIndex(fingerprints[self._offsets[items] + shifts], self._rules.radius), items, shifts)
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
-        """The distinct triples of a text, an item, and the word at which it would start. The most found come first."""
+        """The distinct triples of a text, an item, and the item-sized stretch of the text in which a window starts."""
         found = [np.empty((0, 3), np.int64)]
         fingerprints = window_fingerprints(window_hashes(hashes, 2), list(self._windows))
         for (size, windows), queries in zip(self._windows.items(), fingerprints):
             for places, stored in windows.index.search(queries):
-                texts = np.searchsorted(offsets, places, "right") - 1
-                triples = np.column_stack([texts, windows.items[stored], places - windows.shifts[stored]])
-                found.append(triples[places + size < offsets[texts + 1]])
-        triples, times = np.unique(np.concatenate(found), axis=0, return_counts=True)
-        return triples[np.argsort(-times, kind="stable")].tolist()
-
-    def _similarity(self, item: int, shingles: np.ndarray) -> float:
-        own = slice(self._offsets[item], self._offsets[item + 1] - self._rules.shingle_words + 1)
-        weights = dict(zip(self._shingles[own].tolist(), self._weights[own].tolist()))
-        wanted, present = Counter(self._shingles[own].tolist()), Counter(shingles.tolist())
-        shared, either = (
-            sum(weights.get(shingle, 1.0) * times for shingle, times in counted.items())
-            for counted in (wanted & present, wanted | present)
-        )
-        return shared / either
+                texts, items = np.searchsorted(offsets, places, "right") - 1, windows.items[stored]
+                triples = np.column_stack([texts, items, (places - offsets[texts]) // self._lengths[items]])
+                found.append(np.unique(triples[places + size < offsets[texts + 1]], axis=0))
+        return np.unique(np.concatenate(found), axis=0).tolist()
+
+    def _verify(self, words: np.ndarray, item: int, stretch: int) -> tuple[float, int]:
+        """The similarity and the first word of the best passage that reaches into this stretch of a text."""
+        shingle_words, min_similarity, _ = self._rules
+        length, own = self._lengths[item], slice(self._offsets[item], self._offsets[item + 1] - shingle_words + 1)
+        longest = int(length / min_similarity) + 1
+        first = max(0, stretch * length - longest)
+        around = window_hashes(words[first : (stretch + 1) * length + longest], shingle_words)
+        similarity, start = best_passage(around, self._shingles[own], self._weights[own], min_similarity)
+        return similarity, int(first + start)
 
     def matches(self, block: pa.RecordBatch) -> Iterator[Columns]:
-        """For each document and item, the most similar candidate if it is similar enough."""
+        """For each document and item, the most similar passage if it is similar enough. Of equal ones the first."""
         hashes, offsets = _word_hashes(block["text"])
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for text, item, start in self._candidates(hashes, offsets):
-            so_far, _ = best.get((text, item), (-1.0, 0))
+        for text, item, stretch in self._candidates(hashes, offsets):
+            so_far, _ = best.get((text, item), (0.0, 0))
             if so_far < 1:
-                first, stop = max(start, offsets[text]), min(start + self._lengths[item], offsets[text + 1])
-                similarity = self._similarity(item, window_hashes(hashes[first:stop], self._rules.shingle_words))
-                if similarity > so_far and similarity >= self._rules.min_similarity:
-                    best[text, item] = similarity, int(first - offsets[text])
+                similarity, first_word = self._verify(hashes[offsets[text] : offsets[text + 1]], item, stretch)
+                if similarity > so_far:
+                    best[text, item] = similarity, first_word
         if best:
             (texts, items), (similarities, first_words) = np.array(list(best)).T, zip(*best.values())
             found = {"item_id": self._item_ids.take(items), "similarity": similarities, "first_word": first_words}
@@ -139,8 +142,8 @@ def _shared_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: Rules, shard_bytes: int) -> DataFrame:
-    if rules.shingle_words < 2:
-        raise ValueError("A shingle must have at least two words")
+    if rules.shingle_words < 2 or not 0 < rules.min_similarity <= 1:
+        raise ValueError("A shingle must have at least two words, and the similarity must be above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     size, bucket = F.octet_length("text") + 16, F.pmod(F.xxhash64("item_id", "text"), F.lit(1024))
     items = running(items, [], bucket, ["item_id", "text"], {"end": (F.sum, size)})

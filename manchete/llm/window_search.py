@@ -36,14 +36,15 @@ def _blocks(fingerprints: np.ndarray) -> np.ndarray:
 class MultiIndex:
     """Finds every stored fingerprint within a radius.
 
-    Such a one differs by at most a quarter of the radius in one of its four 16-bit blocks. So each block is filed
-    under all values that near, and a search needs one lookup per block.
+    Deal one bit more than the radius out to its four 16-bit blocks. In some block, such a fingerprint differs by less
+    than that share. So each block is filed under all values that near, and a search needs one lookup per block.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius, self._tables = fingerprints, radius, []
-        flips = np.flatnonzero(np.bitwise_count(np.arange(1 << 16)) <= radius // _BLOCKS).astype(np.uint16)
-        for block in _blocks(fingerprints):
+        for number, block in enumerate(_blocks(fingerprints)[: radius + 1]):
+            is_near = np.bitwise_count(np.arange(1 << 16)) <= (radius - number) // _BLOCKS
+            flips = np.flatnonzero(is_near).astype(np.uint16)
             values = (block[:, None] ^ flips).ravel()
             counts = np.bincount(values, minlength=1 << 16)
             entries = np.argsort(values, kind="stable") // len(flips)
