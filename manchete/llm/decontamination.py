@@ -50,11 +50,10 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Windows(NamedTuple):
-    """The indexed windows of one size, with the item that each is from and the word at which it starts there."""
+    """The indexed windows of one size, with the item that each is from."""
 
     index: MultiIndex
     items: np.ndarray
-    shifts: np.ndarray
 
 
 class Shard:
@@ -83,7 +82,7 @@ class Shard:
         shifts = np.rint(ranges(np.zeros_like(items), counts) * np.repeat(spare / np.maximum(counts - 1, 1), counts))
         items, shifts = np.repeat(items, counts), shifts.astype(np.int64)
         [fingerprints] = window_fingerprints(features, [size])
-        return _Windows(MultiIndex(fingerprints[self._offsets[items] + shifts], self._rules.radius), items, shifts)
+        return _Windows(MultiIndex(fingerprints[self._offsets[items] + shifts], self._rules.radius), items)
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
         """The distinct triples of a text, an item, and the item-sized stretch of the text in which a window starts."""
@@ -168,10 +167,11 @@ def benchmark_matches(
 ) -> DataFrame:
     """A row for each document and item that it contains: `doc_id`, `item_id`, `similarity` and `first_word`, from 0.
 
-    `benchmark` has an `item_id` and a `text`. A shingle that n different items have weighs 1 / (1 + ln n) in each, so
-    that a shared instruction does not make a match. An item with fewer words than a shingle, a null one too, matches
-    nothing, and neither does such a document. Repeated items count once, and repeated documents repeat their matches.
-    Null ids are reported as they are.
+    `benchmark` has an `item_id` and a `text`. The similarity is that of the document's best passage, which may be
+    shorter or longer than the item. A shingle that n different items have weighs 1 / (1 + ln n) in each, so that a
+    shared instruction does not make a match. An item with fewer words than a shingle, a null one too, matches nothing,
+    and neither does such a document. Repeated items count once, and repeated documents repeat their matches. Null ids
+    are reported as they are.
     """
     return _matches(docs, benchmark, rules, shard_bytes).drop("version")
 

@@ -2,8 +2,8 @@
 
 import numpy as np
 
-# Similarities are rounded, so that the order of a sum neither decides a tie nor keeps a copy from scoring 1.
-_DECIMALS = 12
+# Weights are counted in whole units, so that the order of a sum neither decides a tie nor keeps a copy from scoring 1.
+_UNITS = 1 << 30
 
 
 def _saturated_from(kinds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -22,6 +22,7 @@ def best_passage(text: np.ndarray, item: np.ndarray, weights: np.ndarray, least:
     Repeated shingles count as often as they occur. `weights` are those of the item's shingles; any other weighs 1.
     If no run reaches the similarity `least`, both results are 0.
     """
+    weights = np.rint(weights * _UNITS).astype(np.int64)
     distinct, firsts, wanted = np.unique(item, return_index=True, return_counts=True)
     kinds = np.searchsorted(distinct[:-1], text)
     places = np.flatnonzero(distinct[kinds] == text)
@@ -30,13 +31,13 @@ def best_passage(text: np.ndarray, item: np.ndarray, weights: np.ndarray, least:
 
     # A best run starts at a shingle of the item, and not right after another one that it would gain by.
     is_scarce = np.bincount(kinds, minlength=len(distinct)) <= wanted
-    may_start = np.round(gains[::-1].cumsum()[::-1] / whole, _DECIMALS) >= least
+    may_start = gains[::-1].cumsum()[::-1] / whole >= least
     may_start[1:] &= ~((np.diff(places) == 1) & is_scarce[kinds[:-1]])
     best = 0.0, 0
     for start in np.flatnonzero(may_start):
         shared = np.cumsum(gains[start:] * (saturated_from[start:] < start))
-        foreign = places[start:] - places[start] - np.arange(len(shared))
-        similarity = round(float(np.max(shared / (whole + foreign + gains[start:].cumsum() - shared))), _DECIMALS)
+        foreign = _UNITS * (places[start:] - places[start] - np.arange(len(shared)))
+        similarity = float(np.max(shared / (whole + foreign + gains[start:].cumsum() - shared)))
         if similarity >= least and similarity > best[0]:
             best = similarity, int(places[start])
         if similarity == 1:

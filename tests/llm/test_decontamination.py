@@ -1,12 +1,18 @@
 """The search for benchmark items, against brute force and planted copies."""
 
+import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from manchete.llm import jobs
 from manchete.llm.decontamination import benchmark_matches, without_benchmark
+from manchete.llm.passages import best_passage
 from manchete.llm.window_search import MultiIndex, window_fingerprints
 from tests.llm.corpora import ODD_ROWS, frame, in_any_order, prose, read_rows, with_clashes
 
@@ -32,6 +38,66 @@ def test_the_index_finds_all_within_the_radius(radius):
     assert found == set(map(tuple, np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius)))
 
 
+def jaccard(item: list, passage: list, weights: dict) -> float:
+    counted = Counter(item) & Counter(passage), Counter(item) | Counter(passage)
+    shared, either = (sum(weights.get(shingle, 1) for shingle in each.elements()) for each in counted)
+    return shared / either
+
+
+def shingles(words: list[str]) -> list[tuple]:
+    return list(zip(*(words[shift:] for shift in range(5))))
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(
+    st.lists(st.integers(0, 6), max_size=20),
+    st.lists(st.integers(0, 5), min_size=1, max_size=8),
+    st.sampled_from([0.1, 0.5, 0.8, 1.0]),
+)
+def test_the_best_passage_is_the_best_of_all_runs(text, item, least):
+    weights = {shingle: 0.5 ** (shingle % 3) for shingle in item}
+    runs = [(jaccard(item, text[start:stop], weights), start) for start, stop in combinations(range(len(text) + 1), 2)]
+    wanted = max((run for run in runs if run[0] >= least), key=lambda run: run[0], default=(0, 0))
+    own_weights = np.array([weights[shingle] for shingle in item])
+    assert best_passage(np.array(text, np.uint64), np.array(item, np.uint64), own_weights, least) == wanted
+
+
+def test_an_excerpt_amid_other_text_is_found_just_if_it_is_long_enough(spark):
+    items = {length: [f"item{length}word{n}" for n in range(length)] for length in (9, 15, 24, 38, 59, 120, 317)}
+    rows, wanted = [], []
+    for length, words in items.items():
+        shortest = next(size for size in range(5, length + 1) if 5 * (size - 4) >= 4 * (length - 4))
+        for start in range(length - shortest + 1):
+            wanted.append((len(rows), length, (shortest - 4) / (length - 4), 70))
+            for size in (shortest, shortest - 1):
+                rows.append((len(rows), " ".join([prose(start, 70), *words[start : start + size], prose(size, 70)])))
+    benchmark = frame(spark, [(length, " ".join(words)) for length, words in items.items()], ITEMS)
+    found = benchmark_matches(frame(spark, rows), benchmark)
+    assert in_any_order(found.collect()) == wanted
+
+
+def test_copies_with_words_added_or_dropped_are_found(spark):
+    chance, items, rows, similar = random.Random(1), [], [], set()
+    for number in range(600):
+        words = prose(5000 + number, chance.randint(30, 200)).split()
+        edited = list(words)
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(edited))
+            edited[place : place + chance.randint(0, 2)] = ["added"] * chance.randint(0, 2)
+        items.append((number, " ".join(words)))
+        rows.append((number, " ".join([prose(number, 40), *edited, prose(1000 + number, 40)])))
+        if jaccard(shingles(words), shingles(edited), {}) >= 0.8:
+            similar.add(number)
+    found = benchmark_matches(frame(spark, rows), frame(spark, items, ITEMS)).collect()
+    assert all(row.doc_id == row.item_id for row in found)
+    assert len(similar & {row.doc_id for row in found}) >= 0.98 * len(similar) > 300
+
+
+def test_a_long_text_of_one_word_matches_once_at_its_start(spark):
+    found = benchmark_matches(frame(spark, [(1, "la " * 100_000)]), frame(spark, [(2, "la " * 40)], ITEMS))
+    assert in_any_order(found.collect()) == [(1, 2, 1.0, 0)]
+
+
 @pytest.mark.parametrize("shard_bytes", [4 << 20, 6000])
 def test_planted_copies_are_found_and_nothing_else(spark, shard_bytes):
     items = {length: prose(1000 + length, length) for length in (5, 6, 13, 14, 29, 50, 100, 300, 900)}
