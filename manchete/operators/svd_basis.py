@@ -1,11 +1,12 @@
 """The growing set of vectors, one element per matrix column, on which the decomposition works.
 
 The sparse matrix X always stays on the cluster. The basis is broadcast if a block of it is measured to
-fit `BLOCK_BYTES`, which makes a pass over X free of shuffles. Otherwise it is a table, of which each part
-of X gets the elements that it needs. Either way, X is partitioned by row once and then stays where it is.
+fit `BLOCK_BYTES`, which makes a pass over X free of shuffles. Otherwise each block is a table, of which each
+part of X gets the elements that it needs. Either way, X is partitioned by row once and then stays where it is.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple, Protocol
 
@@ -15,10 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.functions.vectors import weighted_sum, zeros
+from manchete.functions.vectors import zeros
 from manchete.operators import blocks
 from manchete.operators.factors import project
-from manchete.operators.relational import count_by, keys_by_size, lookup
+from manchete.operators.relational import count_by, lookup
+from manchete.operators.slices import SLICES, as_matrix, as_slice, numbered, to_rows, to_slices
+from manchete.operators.sparse_parts import PartitionedMatrix, as_part, cached_by, gram_times
 from manchete.sources.scratch import RollingStage, scratch_broadcast, stage
 
 _FEWEST_CELLS_PER_COLUMN = 3
@@ -26,8 +29,8 @@ _FEWEST_CELLS_PER_PART = 20_000
 _MOST_CELLS_PER_PART = 2_000_000
 _TASKS_PER_CORE = 2
 _ROWS_PER_BATCH = 10_000
-_BLOCKS_PER_PART = 2
-_BESIDE_FACTORS = ["column", "seed", "parts"]
+_TASKS_PER_BLOCK = 2
+_SLICES_PER_TASK = 8
 
 
 class Basis(Protocol):
@@ -66,36 +69,6 @@ def _probes(seeds: np.ndarray, count: int) -> np.ndarray:
     return (state ^ (state >> np.uint64(31))).astype(np.int64) / 2.0**63
 
 
-class _Part(NamedTuple):
-    """Some whole rows of X, as the positions and the value of each cell."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns])
-
-
-def _partition(batches: Iterator[pa.RecordBatch], columns: pa.Array) -> Iterator[tuple[pa.Array, _Part]]:
-    """A partition's row ids and cells, unless it is empty."""
-    if batches := list(batches):
-        cells = pa.Table.from_batches(batches)
-        rows = pc.dictionary_encode(cells["row"].combine_chunks())
-        positions = (np.asarray(ids, np.int64) for ids in (rows.indices, pc.index_in(cells["column"], columns)))
-        yield rows.dictionary, _Part(*positions, cells["value"].to_numpy())
-
-
-def _gram_times(packed: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
-    """XᵀX v for each row v of `vectors`, over the parts of X that are packed in the batch."""
-    images = np.zeros(vectors.shape)
-    for arrays in packed.to_pylist():
-        part = _Part(*map(np.frombuffer, arrays.values(), (np.int64, np.int64, np.float64)))
-        for image, vector in zip(images, vectors):
-            image += np.bincount(part.columns, part.values * part.times(vector)[part.rows], len(vector))
-    return images
-
-
 class BroadcastBasis:
     """A basis of checked size. X is cached by row, and a row is no longer than the basis is tall."""
 
@@ -113,7 +86,7 @@ class BroadcastBasis:
         ids = self._shared_columns = scratch_broadcast(self._spark, self._columns)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, part in _partition(batches, ids.value):
+            for _, part in as_part(batches, ids.value):
                 yield pa.record_batch({name: [array.tobytes()] for name, array in part._asdict().items()})
 
         self._by_row = cells.repartition(parts, "row")
@@ -130,7 +103,7 @@ class BroadcastBasis:
         newest = np.ascontiguousarray(self._vectors[first:])
         shared = self._spark.sparkContext.broadcast(newest)
         images = blocks.sum_over_partitions(
-            self._packed, self._tasks, lambda packed: _gram_times(packed, shared.value), newest.shape
+            self._packed, self._tasks, lambda packed: gram_times(packed, shared.value), newest.shape
         )
         shared.destroy()
         self._vectors = np.vstack([self._vectors, images])
@@ -151,7 +124,7 @@ class BroadcastBasis:
         ids, shared = self._shared_columns, scratch_broadcast(self._spark, self._vectors)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row_ids, part in _partition(batches, ids.value):
+            for row_ids, part in as_part(batches, ids.value):
                 projected = np.empty((len(row_ids), len(shared.value)))
                 for position, vector in enumerate(shared.value):
                     projected[:, position] = part.times(vector)
@@ -164,120 +137,113 @@ class BroadcastBasis:
         self._packed.unpersist()
 
 
-def _pack(cells: pa.Table) -> pa.Table:
-    """A part as one row, in which a column is known by its place in the order of the part's own columns."""
-    columns = pc.unique(cells["column"]).sort()
-    [(_, part)] = _partition(cells.to_batches(), columns)
-    return pa.table({"part": cells["part"][:1], **{name: [array.tobytes()] for name, array in part._asdict().items()}})
+class _Block(NamedTuple):
+    """Neighbouring columns of the basis, up to `end`, as a stored table of slices and as its cache."""
 
+    stored: DataFrame
+    cached: DataFrame
+    end: int
 
-def _image_of_part(packed: pa.Table, elements: pa.Table) -> pa.Table:
-    elements = elements.sort_by("column")
-    vectors = np.ascontiguousarray(blocks.to_matrix(elements["factors"], len(elements["factors"][0])).T)
-    images = _gram_times(packed.drop_columns("part"), vectors)
-    return pa.table({"column": elements["column"], "factors": blocks.to_vectors(images.T)})
 
+class DistributedBasis:
+    """A basis of any height, whose rows are dealt to slices of bounded size.
 
-class _PartitionedMatrix:
-    """X as cached parts of whole rows, each with so few cells that the elements it needs fit a few blocks.
-
-    A row that is too long for a part is kept aside, and multiplied by joins that split it among tasks.
+    Each block is stored once and cached by slice, so that a pass neither shuffles nor rewrites the earlier ones.
     """
 
-    def __init__(self, cells: DataFrame, capacity: int):
-        spark = cells.sparkSession
-        long_rows = keys_by_size(cells, ["row"], fewest=capacity + 1)
-        self._long = None if long_rows.isEmpty() else stage(lookup(cells, long_rows, "row", "left_semi"), "long-rows")
-        parts = math.ceil(cells.count() / (_BLOCKS_PER_PART * capacity))
-        cells = lookup(cells, long_rows, "row", "left_anti").withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
-        self._tasks = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        packed = cells.groupBy("part").applyInArrow(_pack, "part long, rows binary, columns binary, values binary")
-        self.packed = packed.repartition(self._tasks, "part").persist()
-        # Spark relies on how a cache is partitioned only once it is filled.
-        self.packed.count()
-        self.holders = cells.groupBy("column").agg(F.collect_set("part").alias("parts"))
-
-    def gram_times(self, vectors: DataFrame, width: int) -> DataFrame:
-        """XᵀX times rows of `column` and `factors`, each of which goes once to each of the `parts` that hold it."""
-        shipped = vectors.select(F.explode("parts").alias("part"), "column", "factors").repartition(self._tasks, "part")
-        schema = vectors.select("column", "factors").schema
-        images = self.packed.groupBy("part").cogroup(shipped.groupBy("part")).applyInArrow(_image_of_part, schema)
-        if self._long is not None:
-            projected = project(self._long, "row", "column", "value", vectors, width)
-            images = images.union(project(self._long, "column", "row", "value", projected, width))
-        total = weighted_sum("factors", "one", width).alias("image")
-        return images.withColumn("one", F.lit(1.0)).groupBy("column").agg(total)
-
-
-class DistributedBasis:
-    """A basis of any height, as a table."""
-
     def __init__(self, cells: DataFrame, columns: DataFrame, width: int, capacity: int):
-        self._cells = cells
-        self._matrix = _PartitionedMatrix(cells, capacity)
-        self._stage = RollingStage("basis")
-        self._stored = columns.join(self._matrix.holders, "column", "left").select(*_BESIDE_FACTORS, "factors")
+        self._cells, self._spark = cells, cells.sparkSession
+        fewest_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = max(math.ceil(_TASKS_PER_BLOCK * columns.count() / capacity), fewest_tasks)
+        columns = stage(numbered(columns, _SLICES_PER_TASK * self._tasks), "numbered-columns")
+        self._numbers = columns.select("column", "number")
+        by_number = lookup(cells, self._numbers, "column").select("row", F.col("number").alias("column"), "value")
+        self._matrix = PartitionedMatrix(by_number, capacity, self._tasks)
+        self._seeds = self._cache(to_slices(columns, "seed"))
+        self._stages: dict[int, RollingStage] = defaultdict(lambda: RollingStage("basis"))
+        self._blocks: list[_Block] = []
         self._pending: list[Callable[[np.ndarray, np.ndarray], np.ndarray]] = []
-        self.width = width
-
-    def _store(self, rows: DataFrame, added: int) -> None:
-        self._stored, self._pending = self._stage.advance(rows), []
-        self.width += added
-
-    def _current(self) -> Callable[[pa.RecordBatch], np.ndarray]:
-        """A function from a stored batch to its part of B, applying the steps not yet stored."""
+        self.width = self._unchanged = 0
+        if width:
+            self._store(to_slices(columns, "factors"), 0, width)
+
+    def _cache(self, slices: DataFrame) -> DataFrame:
+        return cached_by(slices, "slice", self._tasks)
+
+    def _store(self, slices: DataFrame, place: int, end: int) -> None:
+        """Put one block in the place of all from `place` on."""
+        stored = self._stages[place].advance(slices)
+        for block in self._blocks[place:]:
+            block.cached.unpersist()
+        self._blocks[place:] = [_Block(stored, self._cache(stored), end)]
+        self.width, self._unchanged, self._pending = end, end, []
+
+    def _side_by_side(self) -> DataFrame:
+        """One row per slice with its seeds and its share of every block."""
+        rows = self._seeds.withColumnRenamed("vectors", "seeds")
+        for place, block in enumerate(self._blocks):
+            share = block.cached.select("slice", F.col("vectors").alias(f"block_{place}"))
+            rows = rows.join(share.hint("merge"), "slice")
+        return rows
+
+    def _current(self) -> Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]:
+        """A function from a batch of `_side_by_side` to its slices of B, applying the steps not yet stored."""
         steps = list(self._pending)
 
-        def part(batch: pa.RecordBatch) -> np.ndarray:
-            matrix = blocks.to_matrix(batch["factors"], len(batch["factors"][0]))
-            for step in steps:
-                matrix = step(matrix, batch["seed"].to_numpy())
-            return matrix
+        def slices(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            for number, height, seeds, *shares in zip(*batch.to_pydict().values()):
+                matrix = np.hstack([as_matrix(share, height) for share in shares or [b""]])
+                for step in steps:
+                    matrix = step(matrix, np.frombuffer(seeds, np.int64))
+                yield number, matrix
 
-        return part
+        return slices
 
-    def _from(self, first: int) -> DataFrame:
-        part = self._current()
+    def _settle(self, first: int) -> _Block:
+        """Store what has changed as the last block, which then includes B[:, first:], and return it."""
+        intact = [block.end for block in self._blocks if block.end <= min(first, self._unchanged)]
+        start, slices = max(intact, default=0), self._current()
 
-        def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                factors = blocks.to_vectors(part(batch)[:, first:])
-                yield batch.select(_BESIDE_FACTORS).append_column("factors", factors)
+                yield from (as_slice(number, matrix[:, start:]) for number, matrix in slices(batch))
 
-        return self._stored.mapInArrow(rebuild, self._stored.schema)
+        self._store(self._side_by_side().mapInArrow(changed, SLICES), len(intact), self.width)
+        return self._blocks[-1]
 
     def append_probes(self, count: int) -> None:
         self._pending.append(lambda matrix, seeds: np.hstack([matrix, _probes(seeds, count)]))
-        self._store(self._from(0), count)
+        self.width += count
 
     def append_image(self, first: int) -> None:
         count = self.width - first
-        joined = self._from(0).join(self._matrix.gram_times(self._from(first), count), "column")
-        self._store(joined.select(*_BESIDE_FACTORS, F.concat("factors", "image").alias("factors")), count)
+        image = self._matrix.gram_times(self._settle(first).cached, count)
+        self._store(image, len(self._blocks), self.width + count)
 
     def products(self, first: int) -> np.ndarray:
-        part = self._current()
+        slices = self._current()
 
         def summand(batch: pa.RecordBatch) -> np.ndarray:
-            matrix = part(batch)
-            return matrix.T @ matrix[:, first:]
+            return sum(matrix.T @ matrix[:, first:] for _, matrix in slices(batch))
 
-        shape = (self.width, self.width - first)
-        tasks = _TASKS_PER_CORE * self._stored.sparkSession.sparkContext.defaultParallelism
-        return blocks.sum_over_partitions(self._stored, tasks, summand, shape)
+        tasks = _TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism
+        return blocks.sum_over_partitions(self._side_by_side(), tasks, summand, (self.width, self.width - first))
 
     def rewrite(self, first: int, mix: np.ndarray) -> None:
         self._pending.append(lambda matrix, _: np.hstack([matrix[:, :first], matrix @ mix]))
-        self.width = first + mix.shape[1]
+        self.width, self._unchanged = first + mix.shape[1], min(first, self._unchanged)
 
     def table(self) -> DataFrame:
-        return self._from(0).drop("seed")
+        whole = self._settle(0) if self._pending or len(self._blocks) != 1 else self._blocks[0]
+        return to_rows(whole.stored, self.width).join(self._numbers, "number").select("column", "factors")
 
     def projections(self) -> DataFrame:
-        return project(self._cells, "row", "column", "value", self._from(0), self.width)
+        return project(self._cells, "row", "column", "value", self.table(), self.width)
 
     def close(self) -> None:
-        self._matrix.packed.unpersist()
+        own = [self._seeds, *(block.cached for block in self._blocks)]
+        for cached in (self._matrix.packed, self._matrix.requests, *own):
+            cached.unpersist()
 
 
 def _with_start(columns: DataFrame, start: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from manchete.operators import blocks, svd_basis
+from manchete.operators.sparse_parts import PartitionedMatrix
 from manchete.operators.svd import NotConverged, truncated_svd
 from tests.support import as_matrix, physical_plan
 
@@ -13,6 +14,7 @@ def decompose(spark, matrix, rank, partitions=3, **options):
     rows, columns = np.nonzero(np.vstack([np.ones(matrix.shape[1]), matrix[1:]]))
     cells = spark.createDataFrame(pa.table({"r": rows, "c": columns, "v": matrix[rows, columns]}))
     fitted = truncated_svd(cells.repartition(partitions), "r", "c", "v", rank, **options)
+    assert fitted.loadings.columns == ["c", "factors"]
     loadings = as_matrix(fitted.loadings, "c")[1]
     np.testing.assert_allclose(as_matrix(fitted.projections, "r")[1], matrix[np.unique(rows)] @ loadings, atol=1e-9)
     return np.array(fitted.singular_values), loadings
@@ -67,7 +69,9 @@ def test_default_tolerance_is_within_one_percent(spark):
     assert_decomposes(matrix, *decompose(spark, matrix, 50), 50, 0.01)
 
 
-def test_a_zero_matrix_keeps_its_columns_but_has_no_components(spark):
+@pytest.mark.parametrize("block_bytes", [blocks.BLOCK_BYTES, 800], ids=["broadcast", "distributed"])
+def test_a_zero_matrix_keeps_its_columns_but_has_no_components(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
     values, loadings = decompose(spark, np.zeros((3, 5)), 4)
     assert len(values) == 0 and loadings.shape == (5, 0)
 
@@ -125,13 +129,28 @@ def test_a_distributed_pass_does_not_shuffle_the_matrix_again(spark, monkeypatch
         plans.append(physical_plan(images).split("InMemoryTableScan")[0])
         return images
 
-    plans, gram_times = [], svd_basis._PartitionedMatrix.gram_times
-    monkeypatch.setattr(svd_basis._PartitionedMatrix, "gram_times", recording)
+    plans, gram_times = [], PartitionedMatrix.gram_times
+    monkeypatch.setattr(PartitionedMatrix, "gram_times", recording)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 32 << 10)
     decompose(spark, sparse(20, 300), 4)
     assert plans and not any("Exchange" in plan.split("FlatMapCoGroupsInArrow")[1] for plan in plans)
 
 
+def test_a_distributed_pass_stores_only_new_blocks_and_survives_the_loss_of_all_caches(spark, monkeypatch):
+    def after_a_loss(basis, slices, place, end):
+        widths.append(end - (basis._blocks[place - 1].end if place else 0))
+        if len(widths) == 4:
+            spark.catalog.clearCache()
+        store(basis, slices, place, end)
+
+    matrix, widths, store = sparse(80, 300), [], svd_basis.DistributedBasis._store
+    broadcast = decompose(spark, matrix, 4)
+    monkeypatch.setattr(svd_basis.DistributedBasis, "_store", after_a_loss)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 32 << 10)
+    np.testing.assert_allclose(decompose(spark, matrix, 4)[1], broadcast[1], atol=1e-8)
+    assert len(widths) > 4 and max(widths) == widths[0]
+
+
 @pytest.mark.parametrize("block_bytes", [blocks.BLOCK_BYTES, 64 << 10], ids=["broadcast", "distributed"])
 def test_earlier_loadings_do_not_hide_a_new_component(spark, monkeypatch, block_bytes):
     old = sparse(400, 500)
