@@ -2,8 +2,16 @@
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# The ways in which a one-line notice begins.
-_LEAD_INS = ("", "Licensed under", "Released under the", "This work is licensed under the", "Distributed under the")
+# The usual short notices, with a place for the license's name.
+_NOTICES = (
+    "{}",
+    "Licensed under {}",
+    "Released under the {}",
+    "This work is licensed under the {}",
+    "Distributed under the {}",
+    "This source code is licensed under the {} found in the LICENSE file in the root directory of this source tree.",
+    "Use of this source code is governed by the {} that can be found in the LICENSE file.",
+)
 
 # What each license is called in such a notice or in its title.
 _NAMES = {
@@ -121,7 +129,7 @@ STANDARD_TEXTS = {
 TEMPLATES = (
     *STANDARD_TEXTS.items(),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
-    *((license_id, f"{lead} {name}") for license_id, names in _NAMES.items() for name in names for lead in _LEAD_INS),
+    *((license_id, form.format(name)) for license_id, names in _NAMES.items() for name in names for form in _NOTICES),
     (RIGHTS_RESERVED, "All rights reserved."),
     (RIGHTS_RESERVED, "Copyright (c) All rights reserved."),
 )

@@ -1,8 +1,9 @@
 """Which license applies to each file of a tree: that of its own header, or else of the nearest license file above it.
 
-A header may stand anywhere in a text. It is a line, a paragraph or a run of paragraphs in which every line takes at
-least half its words from the templates. Headers and whole license files become sparse TF-IDF vectors of their words
-and pairs of words, and are compared with the templates by cosine. Texts are not shuffled, only their findings.
+A header may stand anywhere in a text, where each sentence is taken to start a new line. It is a line, a paragraph or a
+run of paragraphs in which every line takes at least half its words from the templates. Headers and whole license files
+become sparse TF-IDF vectors of their words and pairs of words, and are compared with the templates by cosine. Texts
+are not shuffled, only their findings.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manchete.llm.arrays import HashArray, offsets_of, owners, ranges, run_starts, slices_within, window_hashes
-from manchete.llm.license_templates import TEMPLATES
+from manchete.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from manchete.llm.tasks import Columns, share, whole_text, with_measures
-from manchete.llm.texts import plain_words
+from manchete.llm.texts import bytes_of, from_bytes, plain_words
 from manchete.operators.relational import lookup
 from manchete.sources.scratch import stage
 
@@ -27,6 +28,13 @@ _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+([.]\d+)*)?([.](txt|m
 _SCORES_AT_ONCE = 1 << 20
 
 
+def _lines(texts: pa.Array) -> pa.Array:
+    """The lines of each text, broken also after a sentence and before a further license of an SPDX choice."""
+    data, offsets = bytes_of(texts)
+    broken = data.tobytes().replace(b". ", b".\n").replace(b" OR ", b"\nOR ")
+    return pc.split_pattern(from_bytes(broken, offsets).view(pa.large_string()), "\n")
+
+
 def _cells(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The passage, the term and the damped count of each distinct word and pair in these ranges of words."""
     words, pairs = stops - starts, np.maximum(stops - starts - 1, 0)
@@ -44,6 +52,7 @@ class TemplateMatcher:
     def __init__(self, templates: Sequence[tuple[str, str]], min_cosine: float):
         names, wordings = zip(*sorted(templates))
         self._names, self._min_cosine = pa.array(names), min_cosine
+        self._grants_nothing = np.array(names) == RIGHTS_RESERVED
         words = plain_words(pa.array(wordings))
         templates, terms, counts = _cells(words.distinct_hashes()[words.ids], words.offsets[:-1], words.offsets[1:])
         vocabulary, terms = np.unique(terms, return_inverse=True)
@@ -74,8 +83,11 @@ class TemplateMatcher:
         return np.column_stack([best, highest, highest / np.sqrt(np.bincount(passages, weights**2))]).round(9)
 
     def match(self, texts: pa.Array, is_license_file: pa.Array) -> Columns:
-        """Each text's `own_license` and its `cosine`. Of several matches the fullest wins, then the first by name."""
-        lines = pc.split_pattern(texts, "\n")
+        """Each text's `own_license` and its `cosine`.
+
+        A license wins over a mere reservation of rights, then the fullest match, the first by name, the longest.
+        """
+        lines = _lines(texts)
         words, line_offsets = plain_words(lines.flatten()), lines.offsets.to_numpy()
         distinct, lengths, text_offsets = words.distinct_hashes(), np.diff(words.offsets), words.offsets[line_offsets]
         is_foreign = 2 * words.total(self._numbers.get(distinct, -1) >= 0) < lengths
@@ -93,7 +105,8 @@ class TemplateMatcher:
         for part in slices_within(np.full(len(starts), len(self._names)), _SCORES_AT_ONCE):
             found[part] = self._best_templates(hashes, starts[part], stops[part])
         text = np.searchsorted(text_offsets, starts, "right") - 1
-        order = np.lexsort((found[:, 0], -found[:, 1], text))
+        closest = found[:, 0].astype(int)
+        order = np.lexsort((starts - stops, closest, -found[:, 1], self._grants_nothing[closest], text))
         order = order[found[order, 2] >= self._min_cosine]
         winners = order[run_starts(text[order])]
         best = np.full((len(texts), 3), -1.0)
@@ -135,7 +148,7 @@ def scan_licenses(
     four are null where nothing applies. A license file that matches no template, a null or empty one too, is
     `NOASSERTION` and hides those above it. Of several in one directory the closest match is inherited, and among
     equals the first path. Paths are split at slashes, ignoring empty steps. A row without path can only have a header.
-    Repeated rows are repeated in the result.
+    Where an SPDX line offers a choice, its first license is reported. Repeated rows are repeated in the result.
     """
     matcher = share(files.sparkSession, TemplateMatcher(templates, min_cosine))
     steps = F.array_remove(F.split("path", "/"), "")

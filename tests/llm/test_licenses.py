@@ -49,6 +49,25 @@ def test_cosines_are_those_of_plain_tfidf():
         assert found == (name, pytest.approx(cosine))
 
 
+# The copyright holders are made up.
+@pytest.mark.parametrize(
+    ("header", "wanted"),
+    [
+        ("// Copyright 2020 Bako Ritum Lanpi Inc. Licensed under the MIT License.", "MIT"),
+        ("// Copyright 2020 Bako Ritum Lanpi Inc. All rights reserved.", RIGHTS_RESERVED),
+        ("// Copyright (c) Bako Ritum. All rights reserved.\n// Licensed under the MIT License.", "MIT"),
+        ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT"),
+        ("# This source code is licensed under the MIT license found in the\n# LICENSE file in the root.", "MIT"),
+        ("# Use of this source code is governed by the ISC license\n# that can be found in the LICENSE file.", "ISC"),
+        ("# This source code is licensed under the Bako license found in the\n# LICENSE file in the root.", None),
+        ("I lost my license. It was at MIT. All of it is in the file.", None),
+    ],
+)
+def test_notices_are_found_beside_other_sentences(header, wanted):
+    [(found, _)] = match([f"{header}\n{prose(1, 50)}"])
+    assert found == wanted
+
+
 def test_standard_texts_are_told_apart_as_comments_anywhere_in_a_file():
     def as_comment(text: str) -> str:
         # The copyright holder is made up.
