@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from manchete.llm.arrays import run_starts, slices_within
+from manchete.sources.scratch import scratch_broadcast
 
 # How much text a step works on at once. Its arrays take some tens of times as much memory.
 BLOCK_BYTES = 2 << 20
@@ -117,4 +118,4 @@ class _WithItsCode:
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast an object of bounded size along with its code. A worker keeps it from one task to the next."""
-    return spark.sparkContext.broadcast(_WithItsCode(model))
+    return scratch_broadcast(spark, _WithItsCode(model))
