@@ -1,4 +1,4 @@
-"""Ready-made jobs over a data folder with the tables `documents`, `labels` and `benchmark`.
+"""Ready-made jobs over a data folder with the tables `documents`, `labels`, `benchmark` and `embeddings`.
 
 A job that learns holds out a fixed share of the documents, by the CRC-32 of their ids, and marks them as `held_out`,
 so that its result also shows how well the model does on unseen texts. Documents without id are always held out.
@@ -13,8 +13,11 @@ from manchete.llm.hidden_markov import HiddenMarkovModel
 from manchete.llm.languages import LanguageIdentifier
 from manchete.llm.licenses import scan_licenses
 from manchete.llm.near_duplicates import near_duplicate_groups
+from manchete.llm.periodic_runs import with_periodic_runs
 from manchete.llm.pretokens import vocabulary_file
 from manchete.llm.repeats import with_repeats
+from manchete.llm.similar_vectors import with_vector_groups
+from manchete.llm.spelling import spelling_variants, word_occurrences
 from manchete.llm.token_counts import with_token_counts
 from manchete.llm.toxicity import ToxicityModel
 from manchete.sources.tables import read_table, spread
@@ -100,3 +103,19 @@ def verify_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def collapse_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each document repeats the same words four times or more, and its text without them."""
+    return with_periodic_runs(_documents(spark, data_dir)).drop("text")
+
+
+def group_similar_vectors(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """For each of the `embeddings`, how many others are near duplicates of it, and whether it stands for its group."""
+    embeddings = spread(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return with_vector_groups(embeddings, threshold).drop("embedding")
+
+
+def group_spellings(spark: SparkSession, data_dir: str, min_length: int = 6) -> DataFrame:
+    """The longer words of the corpus, each with the far commoner spelling that it is probably a variant of."""
+    return spelling_variants(word_occurrences(_documents(spark, data_dir), min_length), min_length)
