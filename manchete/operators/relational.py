@@ -14,6 +14,7 @@ BROADCAST_BYTES = 64 << 20
 COPIES_PER_CHUNK = 10_000
 
 _BYTES_PER_FIELD = 24
+_LEVELS_PER_DOUBLING = 8
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -33,6 +34,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def least_within(table: DataFrame, count: str, cost: Column, room: int) -> int:
+    """A `count` such that the rows that have at least it cost no more than `room` together. It is 0 if all rows fit.
+
+    It comes from a histogram of at most about 500 levels, so nothing is sorted.
+    """
+    level = F.floor(F.log2(F.greatest(count, F.lit(1))) * _LEVELS_PER_DOUBLING)
+    for _, most, total in sorted(table.groupBy(level).agg(F.max(count), F.sum(cost)).collect(), reverse=True):
+        if (room := room - total) < 0:
+            return most + 1
+    return 0
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which a hot key of `rows` is split among tasks. Null keys match nothing.
 

@@ -4,13 +4,14 @@ A staged table cuts lineage, survives the loss of any executor and tells the pla
 Only folders that this module made are ever removed.
 """
 
+import pickle
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from manchete.sources import files
@@ -46,20 +47,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+class WithItsCode:
+    """Wraps a value for a broadcast, so that it arrives with the code of its class where this package is absent."""
+
+    def __init__(self, value: Any):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def scratch_broadcast(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast a value of checked size until the application, or the enclosing `scratch_scope`, ends."""
-    shared = spark.sparkContext.broadcast(value)
+    shared = spark.sparkContext.broadcast(WithItsCode(value))
     if scope := _scope.get():
         scope.callback(shared.destroy)
     return shared
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the scratch folders and broadcasts made inside. Long-lived applications need this."""
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+def scratch_scope(spark: SparkSession) -> Iterator[ExitStack]:
+    """Remove, on leaving, the scratch folders and broadcasts made inside. Long-lived applications need this.
+
+    To remove them later instead, take them over with `pop_all` of what is yielded.
+    """
+    with ExitStack() as entered, ExitStack() as scope:
+        entered.callback(_scope.reset, _scope.set(scope))
+        yield scope
 
 
 def _write_and_reopen(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
