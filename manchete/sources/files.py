@@ -64,16 +64,6 @@ def read_start(spark: SparkSession, path: str, limit: int) -> bytes:
         stream.close()
 
 
-def read_first_line(spark: SparkSession, path: str) -> tuple[bytes, bytes]:
-    """A file's first line, however long it is, and the line's ending, which is empty at the end of the file."""
-    limit = 4096
-    while True:
-        line = re.match(rb"([^\r\n]*)(\r\n|\r|\n|)", read_start(spark, path, limit))
-        if line.end() < limit:
-            return line.groups()
-        limit *= 8
-
-
 def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file, which readers see either whole or not at all."""
     file_system, target = locate(spark, path)

@@ -1,7 +1,9 @@
 """CSV exports, published versions, incremental tables and scratch space."""
 
 import csv
+from itertools import permutations
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -10,13 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from manchete.plans import catalogue, ingest
-from manchete.sources import csv_shards, schemas, versions
+from manchete.sources import csv_shards, files, first_lines, schemas, versions
 from manchete.sources.csv_shards import HeaderError
 from manchete.sources.incremental import AppendTable, DatedTable, KeyedTable, TotalsTable
 from manchete.sources.scratch import RollingStage, scratch_scope, stage
 from manchete.sources.tables import read_table, spread
 from tests import made_up
-from tests.support import assert_same_rows, expected, tuples
+from tests.support import assert_same_rows, expected, physical_plan, tuples
 
 # Made-up field values that CSV readers are known to mangle.
 AWKWARD = ["a\r\nb\rc\nd", " x\\", '\\"q", "', '"', '""', "\r", "\n", ' "a" ', "NA", "null", "#1", "ação 台北 📰", "\t"]
@@ -134,6 +136,48 @@ def test_unlike_shards_are_aligned_by_name(spark, tmp_path):
     ]
 
 
+def test_thousands_of_mixed_shards_are_opened_only_by_tasks(spark, tmp_path, monkeypatch):
+    headers = [*permutations(["id", "text", "note"]), ("id", "text"), ("id",)]
+    wanted = []
+    for number in range(5000):
+        header, row = headers[number % 8], {"id": number, "text": AWKWARD[number % 13], "note": "x"}
+        named = [f"note {number}" if name == "note" else name for name in header]
+        encoding, line_ending = "utf-8" if number % 5 else "utf-8-sig", ["\n", "\r\n", "\r"][number % 3]
+        write_csv(tmp_path / f"{number} %20+.csv", named, [[row[name] for name in header]], line_ending, encoding)
+        wanted.append((number, row["text"] if "text" in header else None))
+
+    def listing_only(session, path):
+        file_system, location = locate(session, path)
+        return SimpleNamespace(globStatus=file_system.globStatus) if str(tmp_path) in path else file_system, location
+
+    locate = files.locate
+    monkeypatch.setattr(files, "locate", listing_only)
+    read = csv_shards.read_unlike_shards(spark, str(tmp_path), {"id": "int", "text": "string"})
+    assert physical_plan(read).count("FileScan") == 8 * 3
+    assert tuples(read) == wanted
+
+
+def test_of_a_large_file_only_the_start_is_read(spark, tmp_path):
+    endings = {"a.csv": "\n", "b c.csv": "\r\n"}
+    for name, ending in endings.items():
+        (tmp_path / name).write_text(f"id,text{ending}" + f"1,{'x' * 998}{ending}" * 100_000, "utf-8-sig", newline="")
+    (tmp_path / "empty.csv").touch()
+    statistics = files.locate(spark, str(tmp_path))[0].getGlobalStorageStatistics().get("file")
+    before = statistics.getLong("bytesRead")
+    grouped = first_lines.by_first_line(spark, files.find(spark, str(tmp_path), "*.csv"))
+    assert 0 < statistics.getLong("bytesRead") - before < 1 << 20
+    names = {line: [Path(entry.path).name for entry in entries] for line, entries in grouped.items()}
+    assert names == {"\n": ["empty.csv"], "id,text\n": ["a.csv"], "id,text\r\n": ["b c.csv"]}
+
+
+def test_a_first_line_keeps_its_ending(spark, tmp_path):
+    lines = {"a,b\n1\r\n": "a,b\n", "ç\r\n\n": "ç\r\n", "a\r1\r2\n": "a\r", "\ufeffalone": "alone\n", "\na\n": "\n"}
+    for number, content in enumerate(lines):
+        (tmp_path / f"{number}.csv").write_text(content, "utf-8", newline="")
+    entries = files.find(spark, str(tmp_path), "*.csv")
+    assert first_lines.by_first_line(spark, entries) == {line: [entry] for line, entry in zip(lines.values(), entries)}
+
+
 def test_an_unfinished_version_is_never_seen(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):
