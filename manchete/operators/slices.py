@@ -10,6 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +44,9 @@ def as_pieces(part: int, numbers: np.ndarray, matrix: np.ndarray) -> pa.RecordBa
     """The rows with these ascending numbers as `PIECES`, one for each slice."""
     slices, firsts = np.unique(numbers >> _PLACE_BITS, return_index=True)
     arrays = {"places": numbers.astype(np.uint32), "vectors": matrix}
-    cut = {name: [piece.tobytes() for piece in np.split(array, firsts[1:])] for name, array in arrays.items()}
-    return pa.record_batch({"slice": slices, "part": np.full(len(slices), part), **cut})
+    cut = {name: [piece.tobytes() for piece in np.split(array, firsts)[1:]] for name, array in arrays.items()}
+    binary = {name: pa.array(pieces, pa.binary()) for name, pieces in cut.items()}
+    return pa.record_batch({"slice": slices, "part": np.full(len(slices), part), **binary})
 
 
 def _values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -91,6 +93,19 @@ def _last(whole: dict, count: int) -> np.ndarray:
     return matrix[:, matrix.shape[1] - count :]
 
 
+def collect(slices: DataFrame, count: int, numbers: Broadcast) -> np.ndarray:
+    """The last `count` elements of the rows with these ascending numbers, which must be few enough for one block."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in _rows(batches):
+            first = whole["slice"] << _PLACE_BITS
+            places = numbers.value[slice(*np.searchsorted(numbers.value, [first, first + whole["height"]]))] - first
+            yield as_slice(whole["slice"], _last(whole, count)[places])
+
+    picked = slices.mapInArrow(pick, SLICES).toArrow().sort_by("slice")
+    return np.frombuffer(b"".join(picked["vectors"].to_pylist())).reshape(len(numbers.value), count)
+
+
 def _per_slice(pieces: DataFrame, slices: DataFrame, step: Callable, schema: str, tasks: int) -> DataFrame:
     """Call `step` with each slice and a stream of its pieces, which are never all in memory."""
 

@@ -1,7 +1,6 @@
 """A sparse matrix X as packed parts of whole rows, and the product of XᵀX with dense vectors."""
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,11 +8,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from manchete.operators import slices
+from manchete.functions.vectors import zeros
+from manchete.operators import blocks, slices
 from manchete.operators.factors import project
-from manchete.operators.relational import keys_by_size, lookup
-from manchete.sources.scratch import stage
+from manchete.operators.placement import place_rows
+from manchete.operators.relational import lookup
+from manchete.sources.scratch import scratch_broadcast, stage
+
+MOST_CELLS_PER_PART = 2_000_000
 
 _BLOCKS_PER_PART = 2
 _PACKED = "part long, numbers binary, rows binary, columns binary, values binary"
@@ -29,6 +33,18 @@ class Part(NamedTuple):
     def times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * vector[self.columns])
 
+    def project(self, row_ids: pa.Array, vectors: np.ndarray) -> pa.Table:
+        """Each `row` with its products with the rows of `vectors` as `factors`."""
+        projected = np.empty((len(row_ids), len(vectors)))
+        for position, vector in enumerate(vectors):
+            projected[:, position] = self.times(vector)
+        return pa.table({"row": row_ids, "factors": blocks.to_vectors(projected)})
+
+
+def _unpack(packed: pa.RecordBatch | pa.Table) -> Iterator[Part]:
+    for arrays in packed.select(Part._fields).to_pylist():
+        yield Part(*map(np.frombuffer, arrays.values(), (np.int64, np.int64, np.float64)))
+
 
 def as_part(batches: Iterator[pa.RecordBatch], columns: pa.Array) -> Iterator[tuple[pa.Array, Part]]:
     """A partition's row ids and cells, unless it is empty."""
@@ -39,11 +55,10 @@ def as_part(batches: Iterator[pa.RecordBatch], columns: pa.Array) -> Iterator[tu
         yield rows.dictionary, Part(*positions, cells["value"].to_numpy())
 
 
-def gram_times(packed: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
+def gram_times(packed: pa.RecordBatch | pa.Table, vectors: np.ndarray) -> np.ndarray:
     """XᵀX v for each row v of `vectors`, over the parts of X that are packed in the batch."""
     images = np.zeros(vectors.shape)
-    for arrays in packed.to_pylist():
-        part = Part(*map(np.frombuffer, arrays.values(), (np.int64, np.int64, np.float64)))
+    for part in _unpack(packed):
         for image, vector in zip(images, vectors):
             image += np.bincount(part.columns, part.values * part.times(vector)[part.rows], len(vector))
     return images
@@ -60,51 +75,81 @@ def cached_by(rows: DataFrame, key: str, tasks: int) -> DataFrame:
 def _pack(cells: pa.Table) -> pa.Table:
     """A part as one row, in which a column is known by its place among the part's own `numbers`."""
     numbers = pc.unique(cells["column"]).sort()
-    [(_, part)] = as_part(cells.to_batches(), numbers)
-    arrays = {"numbers": numbers.to_numpy(), **part._asdict()}
-    return pa.table({"part": cells["part"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
+    [(row_ids, part)] = as_part(cells.to_batches(), numbers)
+    arrays = {name: [array.tobytes()] for name, array in {"numbers": numbers.to_numpy(), **part._asdict()}.items()}
+    return pa.table({"part": cells["part"][:1], **arrays, "ids": pa.ListArray.from_arrays([0, len(row_ids)], row_ids)})
 
 
-def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for packed in batch.to_pylist():
-            numbers = np.frombuffer(packed["numbers"], np.int64)
-            yield slices.as_pieces(packed["part"], numbers, np.empty((len(numbers), 0)))
+def _image_of_part(packed: pa.Table, numbers: np.ndarray, vectors: np.ndarray) -> pa.Table:
+    images = np.ascontiguousarray(gram_times(packed, vectors).T)
+    return pa.table(slices.as_pieces(packed["part"][0].as_py(), numbers, images))
 
 
-def _image_of_part(packed: pa.Table, pieces: pa.Table) -> pa.Table:
-    numbers = np.frombuffer(packed["numbers"][0].as_py(), np.int64)
-    vectors = slices.as_matrix(b"".join(pieces.sort_by("slice")["vectors"].to_pylist()), len(numbers))
-    images = gram_times(packed.select(Part._fields), np.ascontiguousarray(vectors.T))
-    return pa.table(slices.as_pieces(packed["part"][0].as_py(), numbers, np.ascontiguousarray(images.T)))
+def _projections_of_part(packed: pa.Table, _: np.ndarray, vectors: np.ndarray) -> pa.Table:
+    return next(_unpack(packed)).project(packed["ids"][0].values, vectors)
 
 
 class PartitionedMatrix:
     """X as cached parts of whole rows, each with so few cells that the elements it needs fit a few blocks.
 
     Its columns are those of `slices.numbered`, `capacity` is the height of a block, and slices are cached for
-    `slice_tasks`. A row that is too long for a part is kept aside, and multiplied by joins that split it among tasks.
+    `slice_tasks`. The elements of the `hot` columns, which are at most a block and which nearly every part needs, are
+    broadcast. The others are sent to the parts that need them, and the rows are placed so that these are few. A row
+    that is too long for a part is kept aside, and multiplied by joins that split it among tasks.
     """
 
-    def __init__(self, cells: DataFrame, capacity: int, slice_tasks: int):
+    def __init__(self, cells: DataFrame, hot: np.ndarray, capacity: int, slice_tasks: int):
         spark, cells = cells.sparkSession, stage(cells, "numbered-cells")
-        long_rows = keys_by_size(cells, ["row"], fewest=capacity + 1)
-        self._long = None if long_rows.isEmpty() else stage(lookup(cells, long_rows, "row", "left_semi"), "long-rows")
-        parts = math.ceil(cells.count() / (_BLOCKS_PER_PART * capacity))
-        cells = lookup(cells, long_rows, "row", "left_anti").withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
-        self._tasks = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        self.packed = cached_by(cells.groupBy("part").applyInArrow(_pack, _PACKED), "part", self._tasks)
-        requests = self.packed.select("part", "numbers").mapInArrow(_requests, slices.PIECES)
-        self.requests, self._slice_tasks = cached_by(requests, "slice", slice_tasks), slice_tasks
+        parts = place_rows(cells, capacity, _BLOCKS_PER_PART * capacity, MOST_CELLS_PER_PART)
+        cells = stage(lookup(cells.select("row", "column", "value"), parts, "row"), "placed-cells")
+        last_part, has_long_rows = cells.agg(F.max("part"), F.bool_or(F.isnull("part"))).first()
+        self._long = cells.where("part IS NULL") if has_long_rows else None
+        self._projected = cells.select("row", zeros(0).alias("factors")).schema
+        self._tasks = max((last_part or 0) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._hot = shared = scratch_broadcast(spark, hot)
+
+        def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for packed in batch.to_pylist():
+                    cold = np.setdiff1d(np.frombuffer(packed["numbers"], np.int64), shared.value, assume_unique=True)
+                    yield slices.as_pieces(packed["part"], cold, np.empty((len(cold), 0)))
+
+        schema = StructType.fromDDL(_PACKED).add("ids", ArrayType(cells.schema["row"].dataType))
+        packed = cells.where("part IS NOT NULL").groupBy("part").applyInArrow(_pack, schema)
+        self.packed, self._slice_tasks = cached_by(packed, "part", self._tasks), slice_tasks
+        wanted = self.packed.select("part", "numbers").mapInArrow(requests, slices.PIECES)
+        self.requests = cached_by(wanted, "slice", slice_tasks)
 
     def gram_times(self, block: DataFrame, count: int) -> DataFrame:
-        """XᵀX times the last `count` vectors of a block, both as slices. A part gets only what it needs."""
-        shipped = slices.hand_out(block, count, self.requests, self._slice_tasks).repartition(self._tasks, "part")
-        together = self.packed.groupBy("part").cogroup(shipped.groupBy("part"))
-        images = together.applyInArrow(_image_of_part, slices.PIECES)
+        """XᵀX times the last `count` vectors of a block, both as slices."""
+        images = self._per_part(self.packed.drop("ids"), block, count, _image_of_part, slices.PIECES)
         if self._long is not None:
-            vectors = slices.to_rows(block, count).withColumnRenamed("number", "column")
-            projected = project(self._long, "row", "column", "value", vectors, count)
-            summands = project(self._long, "column", "row", "value", projected, count)
+            summands = project(self._long, "column", "row", "value", self._long_times(block, count), count)
             images = images.union(slices.to_pieces(summands.withColumnRenamed("column", "number")))
         return slices.add_up(images, block, self._slice_tasks)
+
+    def times(self, block: DataFrame, count: int) -> DataFrame:
+        """X times the last `count` vectors of a block of slices, as rows of `row` and `factors`."""
+        projected = self._per_part(self.packed, block, count, _projections_of_part, self._projected)
+        return projected if self._long is None else projected.union(self._long_times(block, count))
+
+    def _long_times(self, block: DataFrame, count: int) -> DataFrame:
+        vectors = slices.to_rows(block, count).withColumnRenamed("number", "column")
+        return project(self._long, "row", "column", "value", vectors, count)
+
+    def _per_part(
+        self, parts: DataFrame, block: DataFrame, count: int, step: Callable, schema: StructType | str
+    ) -> DataFrame:
+        """Call `step` with each part, the numbers of its columns, and the vectors cut to just those columns."""
+        hot, hot_rows = self._hot, scratch_broadcast(block.sparkSession, slices.collect(block, count, self._hot))
+
+        def assemble(packed: pa.Table, pieces: pa.Table) -> pa.Table:
+            numbers = np.frombuffer(packed["numbers"][0].as_py(), np.int64)
+            is_hot, matrix = np.isin(numbers, hot.value), np.empty((len(numbers), count))
+            shipped = np.frombuffer(b"".join(pieces.sort_by("slice")["vectors"].to_pylist()))
+            matrix[is_hot] = hot_rows.value[np.searchsorted(hot.value, numbers[is_hot])]
+            matrix[~is_hot] = shipped.reshape((~is_hot).sum(), count)
+            return step(packed, numbers, np.ascontiguousarray(matrix.T))
+
+        shipped = slices.hand_out(block, count, self.requests, self._slice_tasks).repartition(self._tasks, "part")
+        return parts.groupBy("part").cogroup(shipped.groupBy("part")).applyInArrow(assemble, schema)

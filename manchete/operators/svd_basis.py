@@ -1,13 +1,15 @@
 """The growing set of vectors, one element per matrix column, on which the decomposition works.
 
 The sparse matrix X always stays on the cluster. The basis is broadcast if a block of it is measured to
-fit `BLOCK_BYTES`, which makes a pass over X free of shuffles. Otherwise each block is a table, of which each
-part of X gets the elements that it needs. Either way, X is partitioned by row once and then stays where it is.
+fit `BLOCK_BYTES`, which makes a pass over X free of shuffles. Otherwise each block is a table, of which only the
+elements of the largest columns are broadcast, and each part of X gets those others that it needs. Either way, X is
+partitioned by row once and then stays where it is.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -18,15 +20,13 @@ from pyspark.sql import functions as F
 
 from manchete.functions.vectors import zeros
 from manchete.operators import blocks
-from manchete.operators.factors import project
-from manchete.operators.relational import count_by, lookup
+from manchete.operators.relational import count_by, least_within, lookup
 from manchete.operators.slices import SLICES, as_matrix, as_slice, numbered, to_rows, to_slices
-from manchete.operators.sparse_parts import PartitionedMatrix, as_part, cached_by, gram_times
-from manchete.sources.scratch import RollingStage, scratch_broadcast, stage
+from manchete.operators.sparse_parts import MOST_CELLS_PER_PART, PartitionedMatrix, as_part, cached_by, gram_times
+from manchete.sources.scratch import RollingStage, scratch_broadcast, scratch_scope, stage
 
 _FEWEST_CELLS_PER_COLUMN = 3
 _FEWEST_CELLS_PER_PART = 20_000
-_MOST_CELLS_PER_PART = 2_000_000
 _TASKS_PER_CORE = 2
 _ROWS_PER_BATCH = 10_000
 _TASKS_PER_BLOCK = 2
@@ -81,7 +81,7 @@ class BroadcastBasis:
         # Each task returns a dense block, which pays only if it has several cells per column to add up.
         worthwhile = math.ceil(size / max(_FEWEST_CELLS_PER_PART, _FEWEST_CELLS_PER_COLUMN * len(columns)))
         cores = self._spark.sparkContext.defaultParallelism
-        parts = max(math.ceil(size / _MOST_CELLS_PER_PART), min(cores, worthwhile))
+        parts = max(math.ceil(size / MOST_CELLS_PER_PART), min(cores, worthwhile))
         self._tasks = min(parts, _TASKS_PER_CORE * cores)
         ids = self._shared_columns = scratch_broadcast(self._spark, self._columns)
 
@@ -125,11 +125,7 @@ class BroadcastBasis:
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row_ids, part in as_part(batches, ids.value):
-                projected = np.empty((len(row_ids), len(shared.value)))
-                for position, vector in enumerate(shared.value):
-                    projected[:, position] = part.times(vector)
-                rows = pa.table({"row": row_ids, "factors": blocks.to_vectors(projected)})
-                yield from rows.to_batches(_ROWS_PER_BATCH)
+                yield from part.project(row_ids, shared.value).to_batches(_ROWS_PER_BATCH)
 
         return self._by_row.mapInArrow(multiply, self._by_row.select("row", zeros(0).alias("factors")).schema)
 
@@ -152,17 +148,21 @@ class DistributedBasis:
     """
 
     def __init__(self, cells: DataFrame, columns: DataFrame, width: int, capacity: int):
-        self._cells, self._spark = cells, cells.sparkSession
+        self._spark = cells.sparkSession
         fewest_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         self._tasks = max(math.ceil(_TASKS_PER_BLOCK * columns.count() / capacity), fewest_tasks)
         columns = stage(numbered(columns, _SLICES_PER_TASK * self._tasks), "numbered-columns")
         self._numbers = columns.select("column", "number")
-        by_number = lookup(cells, self._numbers, "column").select("row", F.col("number").alias("column"), "value")
-        self._matrix = PartitionedMatrix(by_number, capacity, self._tasks)
+        is_hot = F.col("size") >= max(least_within(columns, "size", F.lit(1), capacity), 2)
+        hot = np.sort(columns.where(is_hot).select("number").toArrow()["number"].to_numpy())
+        cells = lookup(cells, columns.select("column", "number", "size", is_hot.alias("is_hot")), "column")
+        by_number = cells.drop("column").withColumnRenamed("number", "column")
+        self._matrix = PartitionedMatrix(by_number, hot, capacity, self._tasks)
         self._seeds = self._cache(to_slices(columns, "seed"))
         self._stages: dict[int, RollingStage] = defaultdict(lambda: RollingStage("basis"))
         self._blocks: list[_Block] = []
         self._pending: list[Callable[[np.ndarray, np.ndarray], np.ndarray]] = []
+        self._pass = ExitStack()
         self.width = self._unchanged = 0
         if width:
             self._store(to_slices(columns, "factors"), 0, width)
@@ -217,8 +217,14 @@ class DistributedBasis:
 
     def append_image(self, first: int) -> None:
         count = self.width - first
-        image = self._matrix.gram_times(self._settle(first).cached, count)
-        self._store(image, len(self._blocks), self.width + count)
+        newest = self._settle(first)
+        self._pass.close()
+        with scratch_scope(self._spark) as broadcasts:
+            image = self._matrix.gram_times(newest.cached, count)
+            self._pass = broadcasts.pop_all()
+        # The image is only cached. It follows from stored tables in one step, and the next pass replaces it.
+        self.width = self._unchanged = self.width + count
+        self._blocks.append(_Block(image, self._cache(image), self.width))
 
     def products(self, first: int) -> np.ndarray:
         slices = self._current()
@@ -233,17 +239,20 @@ class DistributedBasis:
         self._pending.append(lambda matrix, _: np.hstack([matrix[:, :first], matrix @ mix]))
         self.width, self._unchanged = first + mix.shape[1], min(first, self._unchanged)
 
+    def _whole(self) -> DataFrame:
+        return (self._settle(0) if self._pending or len(self._blocks) != 1 else self._blocks[0]).stored
+
     def table(self) -> DataFrame:
-        whole = self._settle(0) if self._pending or len(self._blocks) != 1 else self._blocks[0]
-        return to_rows(whole.stored, self.width).join(self._numbers, "number").select("column", "factors")
+        return to_rows(self._whole(), self.width).join(self._numbers, "number").select("column", "factors")
 
     def projections(self) -> DataFrame:
-        return project(self._cells, "row", "column", "value", self.table(), self.width)
+        return stage(self._matrix.times(self._whole(), self.width), "projections")
 
     def close(self) -> None:
         own = [self._seeds, *(block.cached for block in self._blocks)]
         for cached in (self._matrix.packed, self._matrix.requests, *own):
             cached.unpersist()
+        self._pass.close()
 
 
 def _with_start(columns: DataFrame, start: DataFrame) -> DataFrame:

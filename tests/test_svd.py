@@ -101,7 +101,7 @@ def test_losing_the_cached_matrix_between_passes_changes_nothing(spark, monkeypa
 
 
 def test_partial_sums_too_large_to_collect_are_added_up_on_the_cluster(spark, monkeypatch):
-    monkeypatch.setattr(svd_basis, "_MOST_CELLS_PER_PART", 40)
+    monkeypatch.setattr(svd_basis, "MOST_CELLS_PER_PART", 40)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 64 << 10)
     matrix = sparse(200, 300)
     assert_decomposes(matrix, *decompose(spark, matrix, 4), 4, 0.01)
@@ -168,3 +168,21 @@ def test_earlier_loadings_save_passes(spark):
     assert_decomposes(matrix, *decompose(spark, matrix, 10, max_passes=3, start=start), 10, 0.01)
     with pytest.raises(NotConverged):
         decompose(spark, matrix, 10, max_passes=3)
+
+
+def test_hot_columns_are_not_shipped_and_a_community_shares_its_parts(spark, monkeypatch):
+    def recording(matrix, *arguments):
+        if not shipped:
+            shipped.append(sum(len(piece.places) // 4 for piece in matrix.requests.collect()))
+            shipped.append(sum(len(part.numbers) // 8 for part in matrix.packed.collect()))
+        return gram_times(matrix, *arguments)
+
+    communities = np.kron(np.diag(np.linspace(1, 2, 12)), sparse(60, 40, 0.2))
+    matrix = np.random.default_rng(4).permutation(np.hstack([sparse(720, 100, 0.2), communities]))
+    broadcast, shipped, gram_times = decompose(spark, matrix, 2), [], PartitionedMatrix.gram_times
+    monkeypatch.setattr(PartitionedMatrix, "gram_times", recording)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 110 * 22 * 8)
+    np.testing.assert_allclose(decompose(spark, matrix, 2)[1], broadcast[1], atol=1e-8)
+    parts = np.count_nonzero(communities) // 220
+    at_random = sum(np.count_nonzero(matrix[part::parts, 100:].any(axis=0)) for part in range(parts))
+    assert shipped[0] < at_random / 2.5 and shipped[0] < shipped[1] - 90 * parts
