@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from manchete.sources.scratch import stage
+
 Order = Sequence[Column | str]
 
+_HIGHEST_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def ascending(*names: str) -> list[Column]:
     """Sort order by the columns in turn, with nulls last."""
@@ -22,10 +26,33 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "r
     return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int | Column, name: str = "rank") -> DataFrame:
-    """The first `k` rows of each group, with their rank from 1."""
+def _ranked(rows: DataFrame, keys: Sequence[str], order: Order, name: str, *limits: int | Column) -> DataFrame:
     ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(name) <= k).withColumn(name, F.col(name).cast("long"))
+    for limit in limits:
+        ranked = ranked.where(F.col(name) <= limit)
+    return ranked.withColumn(name, F.col(name).cast("long"))
+
+
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank") -> DataFrame:
+    """The first `k` rows of each group, with their rank from 1."""
+    return _ranked(rows, keys, order, name, k)
+
+
+def top_k_each(rows: DataFrame, keys: Sequence[str], order: Order, k: Column, most: int) -> DataFrame:
+    """As `top_k`, for a `k` that differs by group and is at most `most`.
+
+    Spark limits early only by a constant, and only by a small one. So the groups with a small `k` get such a constant
+    as well, whatever the others ask for. Those are dealt to many tasks, each of which passes on only its own first `k`.
+    """
+    spark = rows.sparkSession
+    small = max(int(spark.conf.get(_HIGHEST_EARLY_LIMIT)), 1)
+    if most <= small:
+        return _ranked(rows, keys, order, "rank", k, most)
+    rows = stage(rows, "unranked")
+    lane = F.pmod(F.xxhash64(*rows.columns), F.lit(spark.sparkContext.defaultParallelism))
+    thinned = _ranked(rows.where(k > small).withColumn("_lane", lane), [*keys, "_lane"], order, "rank", k).drop("_lane")
+    short_lists = _ranked(rows.where(k <= small), keys, order, "rank", k, small)
+    return short_lists.unionByName(_ranked(thinned, keys, order, "rank", k))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from manchete.operators import relational
 from manchete.operators.components import connected_components
 from manchete.operators.factors import Scaler, z_scores
-from manchete.operators.ranking import top_k
+from manchete.operators.ranking import top_k, top_k_each
 from manchete.operators.relational import count_by, each_copy, lookup
 from manchete.operators.running import exact_median, number_values, running, running_by_range, with_pieces
 from manchete.operators.sampling import quotas, stratified_split
@@ -180,3 +180,13 @@ def test_a_very_long_history_is_numbered_in_bounded_pieces(spark, monkeypatch):
     assert sum(sorted_at_once) == 10_200 and max(sorted_at_once) <= 500 and len(sorted_at_once) < 40
     pieces = count_by(with_pieces(reads, ["user_id"], ["pos", "page"]), ["user_id", "piece"], "size")
     assert pieces.where("size > 500").isEmpty()
+
+
+@pytest.mark.parametrize("largest", [40, 1500])
+def test_each_group_keeps_its_own_number_of_rows(spark, largest):
+    rows = spark.range(6000, numPartitions=4).withColumn("group", F.col("id") % 3)
+    k = F.lit([1, 7, largest])[F.col("group").cast("int")]
+    best = top_k_each(rows, ["group"], ["id"], k, largest)
+    assert f"row_number(), {min(largest, 1000)}, Partial" in physical_plan(best)
+    wanted = [(group + 3 * at, group, at + 1) for group, most in enumerate([1, 7, largest]) for at in range(most)]
+    assert tuples(best) == sorted(wanted)
