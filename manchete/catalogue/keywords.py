@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from manchete.catalogue.sections import SectionRules
 from manchete.functions.text import content_text, fingerprint
-from manchete.operators.ranking import in_rank_order
 from manchete.operators.relational import count_by, each_copy, keys_by_size, lookup
 from manchete.operators.running import running_by_range
 from manchete.operators.tfidf import StopWords, Vocabulary, document_frequencies, term_counts, term_statistics
@@ -35,23 +34,26 @@ def body_terms(articles: DataFrame, stop_words: StopWords) -> DataFrame:
     return term_counts(bodies, "body", stop_words)
 
 
-def _attach(articles: DataFrame, by_body: DataFrame) -> DataFrame:
-    return lookup(with_body_id(articles), by_body, "body_id", "left").drop("body_id")
-
-
 def with_keywords(
-    articles: DataFrame, vocabulary: Vocabulary, stop_words: StopWords, k: int = KEYWORDS_PER_ARTICLE
+    articles: DataFrame,
+    vocabulary: Vocabulary,
+    stop_words: StopWords,
+    k: int = KEYWORDS_PER_ARTICLE,
+    keep_body: bool = True,
 ) -> DataFrame:
-    """Add `keywords`: the body's `k` terms of highest TF-IDF, best first, or as many as it has."""
-    best = vocabulary.best_terms(body_terms(articles, stop_words), k)
-    attached = _attach(articles, best.groupBy("body_id").agg(in_rank_order("term").alias("keywords")))
-    return attached.withColumn("keywords", F.coalesce("keywords", F.array().cast("array<string>")))
+    """Add `keywords`: the body's `k` terms of highest TF-IDF, best first, or as many as it has.
+
+    Each body is read once, where it lies. It moves only if it is kept and the vocabulary is too large to broadcast.
+    """
+    kept = articles.drop("keywords", *([] if keep_body else ["body"])).columns
+    return vocabulary.best_terms(spread(articles), "body", stop_words, k, kept)
 
 
 def with_new_terms(articles: DataFrame, vocabulary: Vocabulary, stop_words: StopWords) -> DataFrame:
     """Add `new_terms`: how many distinct terms of the body the vocabulary lacks."""
     unknown = lookup(body_terms(articles, stop_words), vocabulary.frequencies, "term", "left_anti")
-    return _attach(articles, count_by(unknown, ["body_id"], "new_terms")).fillna(0, ["new_terms"])
+    counted = lookup(with_body_id(articles), count_by(unknown, ["body_id"], "new_terms"), "body_id", "left")
+    return counted.drop("body_id").fillna(0, ["new_terms"])
 
 
 def enrich(articles: DataFrame, rules: SectionRules, stop_words: StopWords) -> DataFrame:
@@ -78,4 +80,4 @@ def _number_copies(articles: DataFrame) -> DataFrame:
 
 def body_vectors(articles: DataFrame, vocabulary: Vocabulary, stop_words: StopWords) -> DataFrame:
     """The sparse matrix of all bodies: `page`, `copy_no`, `term`, `term_count` and unit-length `tfidf`."""
-    return vocabulary.unit_vectors(term_counts(_number_copies(articles), "body", stop_words))
+    return vocabulary.unit_vectors(_number_copies(spread(articles)), "body", stop_words)

@@ -8,7 +8,7 @@ from manchete.functions.scores import by_score
 from manchete.operators.ranking import ascending, first_per_key, top_k
 from manchete.operators.relational import lookup
 from manchete.operators.sparse_search import nearest_neighbours
-from manchete.operators.tfidf import StopWords, Vocabulary, term_counts
+from manchete.operators.tfidf import StopWords, Vocabulary
 from manchete.sources.scratch import stage
 
 
@@ -22,7 +22,7 @@ def related_by_body(
     """
     pages = stage(with_body_id(first_per_key(articles.select("page", "body"), ["page"], ascending("body"))), "bodies")
     bodies = first_per_key(pages, ["body_id"], ["page"]).select(F.col("page").alias("leader"), "body")
-    cells = vocabulary.unit_vectors(term_counts(bodies, "body", stop_words))
+    cells = vocabulary.unit_vectors(bodies, "body", stop_words)
     cells = stage(cells.select("leader", "term", "tfidf"), "vectors")
     others = nearest_neighbours(cells, "leader", "term", "tfidf", k, threshold).select("seed", "leader", "score")
     similar = others.union(cells.select("leader").distinct().select("leader", "leader", F.lit(1.0)))

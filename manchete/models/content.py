@@ -1,17 +1,21 @@
 """The model for anonymous readers: latent semantic analysis of the pool's keywords, sections and groups."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.functions import vectors
 from manchete.functions.scores import by_score
+from manchete.operators.dense_index import SearchIndex
 from manchete.operators.dense_search import best_matches
 from manchete.operators.factors import project
 from manchete.operators.ranking import first_per_key, in_rank_order, top_k
 from manchete.operators.relational import lookup
 from manchete.operators.svd import truncated_svd
-from manchete.operators.tfidf import Vocabulary, document_frequencies, term_counts
+from manchete.operators.tfidf import Vocabulary, document_frequencies
 from manchete.reading.interactions import pages_in_reading_order
+from manchete.session import concurrently
 from manchete.sources import versions
 from manchete.sources.scratch import stage
 
@@ -31,7 +35,7 @@ def fit_pool_vocabulary(documents: DataFrame) -> Vocabulary:
 
 def content_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The unit-length TF-IDF cells of each page's `content`, over the terms that the vocabulary knows."""
-    return vocabulary.unit_vectors(term_counts(documents, "content"))
+    return vocabulary.unit_vectors(documents, "content")
 
 
 def default_seed(pages: DataFrame) -> Column:
@@ -50,6 +54,12 @@ class ContentModel:
         self.singular_values: list[float] = version.facts["singular_values"]
         self.occasion: str | None = version.facts.get("occasion")
         self.rank = len(self.singular_values)
+        self._stored = version
+
+    @cached_property
+    def index(self) -> SearchIndex:
+        """The pages as they were laid out for search when the model was trained."""
+        return SearchIndex.open(self._stored, self.pages, "page")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ContentModel":
@@ -79,9 +89,13 @@ class ContentModel:
         unscaled = vectors.scaled(F.col("factors"), 1.0 / F.sqrt("copies"))
         pages = documents.select("page", "copies").join(fitted.projections, "page", "left")
         pages = pages.withColumn("factors", F.coalesce(unscaled, vectors.zeros(fitted.rank)))
-        draft.write_all(loadings=fitted.loadings, pages=pages)
+        index, _ = concurrently(
+            documents.sparkSession,
+            lambda: SearchIndex.build(draft.write("pages", pages), "page", draft).facts,
+            lambda: draft.write("loadings", fitted.loadings),
+        )
         facts = {"singular_values": fitted.singular_values, "documents": vocabulary.documents, "occasion": occasion}
-        return cls(draft.publish(**facts))
+        return cls(draft.publish(index=index, **facts))
 
     @property
     def seeds(self) -> DataFrame:
@@ -102,11 +116,11 @@ class ContentModel:
         Those have a `seed`; their other columns are passed on, and unknown seeds get no list.
         """
         queries = self.seeds if seeds is None else lookup(seeds, self.seeds, "seed")
-        return best_matches(queries, self.pages, "page", depth, skip="seed")
+        return best_matches(queries, self.index, "page", depth, skip="seed")
 
     def similar_rows(self, depth: int = 5) -> DataFrame:
         """The best pool rows for every page: a page takes a place for each copy, the seed for all but one."""
-        best = lookup(best_matches(self.seeds, self.pages, "page", depth + 1), self.pages.drop("factors"), "page")
+        best = lookup(best_matches(self.seeds, self.index, "page", depth + 1), self.pages.drop("factors"), "page")
         places = F.least(F.col("copies") - (F.col("page") == F.col("seed")).cast("int"), F.lit(depth))
         rows = best.withColumn("place", F.explode(F.array_repeat("rank", places.cast("int"))))
         return top_k(rows, ["seed"], ["place"], depth).select("seed", "rank", "page", "score")
@@ -131,4 +145,4 @@ class ContentModel:
         known_terms = F.count("*").alias("known_terms")
         cells = content_vectors(texts, self.vocabulary)
         placed = project(cells, "page", "term", "tfidf", self.loadings, self.rank, known_terms)
-        return best_matches(placed.withColumnRenamed("page", "seed"), self.pages, "page", depth)
+        return best_matches(placed.withColumnRenamed("page", "seed"), self.index, "page", depth)

@@ -1,12 +1,14 @@
 """The model for logged-in readers: a truncated decomposition of who engaged with what."""
 
 from dataclasses import asdict
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.functions import vectors
 from manchete.functions.scores import DEFAULT_TIME_SHARE, TIE_SCALE
+from manchete.operators.dense_index import SearchIndex
 from manchete.operators.dense_search import best_matches, best_matches_except
 from manchete.operators.factors import Scaler, project
 from manchete.operators.relational import lookup
@@ -14,6 +16,7 @@ from manchete.operators.svd import truncated_svd
 from manchete.reading.events import each_event_once
 from manchete.reading.matrices import CELL, ENGAGEMENT, engagement_matrix, longest_time, matrix_of_totals
 from manchete.reading.readers import LOGGED, has_type
+from manchete.session import concurrently
 from manchete.sources import versions
 from manchete.sources.scratch import stage
 
@@ -34,6 +37,12 @@ class EngagementModel:
         self.time_share: float = version.facts["time_share"]
         self.occasion: str | None = version.facts.get("occasion")
         self.rank = len(self.singular_values)
+        self._stored = version
+
+    @cached_property
+    def index(self) -> SearchIndex:
+        """The pages as they were laid out for search when the model was trained."""
+        return SearchIndex.open(self._stored, self.loadings, "page")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "EngagementModel":
@@ -65,9 +74,12 @@ class EngagementModel:
     def _fit(cls, matrix: DataFrame, folder: str, rank: int, start: DataFrame | None, **facts) -> "EngagementModel":
         draft = versions.Draft(matrix.sparkSession, folder)
         fitted = truncated_svd(draft.write("matrix", matrix), "user_id", "page", "weight", rank, start=start)
-        _, projections = draft.write_all(loadings=fitted.loadings, projections=fitted.projections)
-        scaler = asdict(Scaler.fit(projections))
-        return cls(draft.publish(singular_values=fitted.singular_values, scaler=scaler, **facts))
+        index, scaler = concurrently(
+            matrix.sparkSession,
+            lambda: SearchIndex.build(draft.write("loadings", fitted.loadings), "page", draft).facts,
+            lambda: asdict(Scaler.fit(draft.write("projections", fitted.projections))),
+        )
+        return cls(draft.publish(singular_values=fitted.singular_values, scaler=scaler, index=index, **facts))
 
     def recommend(self, readers: DataFrame | None = None, depth: int | Column = 5) -> DataFrame:
         """The best pages, read before or not, for every reader or for the distinct rows of `readers`.
@@ -75,13 +87,13 @@ class EngagementModel:
         Those have a `user_id`; their other columns are passed on, and unknown readers get no list.
         """
         queries = self.readers if readers is None else lookup(readers, self.readers, "user_id")
-        return best_matches(queries, self.loadings, "page", depth)
+        return best_matches(queries, self.index, "page", depth)
 
     def recommend_unread(self, reads: DataFrame, depth: int = 5) -> DataFrame:
         """The best pages for every reader, other than those among the reader's own `reads`."""
         seen = lookup(reads.select(*CELL), self.readers.select("user_id"), "user_id", "left_semi").distinct()
         seen = lookup(seen, self.loadings.select("page"), "page", "left_semi")
-        return best_matches_except(self.readers, self.loadings, "page", depth, stage(seen, "seen"))
+        return best_matches_except(self.readers, self.index, "page", depth, stage(seen, "seen"))
 
     def explain(self, lists: DataFrame) -> DataFrame:
         """For each listed `page`, whether it is `already_read`, and the other page read that adds most to its score.

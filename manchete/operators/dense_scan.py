@@ -46,6 +46,7 @@ class Candidates:
         self._matrix, self._lengths = matrix[self._order], lengths[self._order]
         differs = (self._matrix != np.roll(self._matrix, 1, axis=0)).any(axis=1)
         self._copy_numbers = places_among_equals(np.cumsum(differs))
+        self.nbytes = block.nbytes
 
     def search(self, queries: pa.Table) -> Iterator[pa.RecordBatch]:
         """The `key`, `rank`, `item` and `score` of each query's matches in this block.

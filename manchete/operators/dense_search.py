@@ -1,9 +1,8 @@
 """Exact search by dot product between two tables of `factors`, without ever listing all pairs.
 
-A head of the candidates, of checked size, is broadcast and searched where the queries lie. If that was
-not all of them, the result sets a bar for each query. The other candidates are grouped into cells by
-direction and length, and small cells are packed into bins that fill a tile. A query is sent once to each
-bin with a cell that could reach its bar. The bounds follow Ram and Gray (2012) and Teflioudi et al. (2015).
+The head of a `SearchIndex` is searched where the queries lie. If that was not all of the candidates, the result sets a
+bar for each query, which is then sent once to each bin with a cell that could reach its bar. The bounds follow Ram and
+Gray (2012) and Teflioudi et al. (2015).
 """
 
 import math
@@ -15,40 +14,20 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from manchete.functions import vectors
 from manchete.functions.scores import TIE_SLACK, by_score
 from manchete.operators import blocks
+from manchete.operators.cones import ANGLE_MARGIN, angles
+from manchete.operators.dense_index import SearchIndex, tile_side
 from manchete.operators.dense_scan import QUERIES_PER_STEP, Candidates
-from manchete.operators.ranking import top_k
+from manchete.operators.ranking import top_k, top_k_each
 from manchete.operators.relational import count_by
-from manchete.sources.scratch import scratch_broadcast, stage
+from manchete.sources.scratch import stage
 
 _COSTLY_HEAD_BYTES = 4 << 20
 _SCANNED_BYTES_PER_TASK = 1 << 41
-_CONES_PER_BLOCK = 16
-_MOST_CONES = 256
-_CONE_ANGLE = math.radians(30)
-_LENGTH_BANDS = 32
-_BANDS_PER_HALVING = 4
-_TILES_PER_BLOCK = 4
 _VISITS_PER_BATCH = 10_000
 
 
-def _capacity(width: int) -> int:
-    """How many candidates, with their ids, fit a block."""
-    return blocks.BLOCK_BYTES // (8 * max(width, 8))
-
-
-def _tile_side(width: int) -> int:
-    return math.ceil(_capacity(width) / _TILES_PER_BLOCK)
-
-
-def _angles(matrix: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """The angle between each row of `matrix` and each row of `axes`."""
-    lengths = np.outer(np.linalg.norm(matrix, axis=1), np.linalg.norm(axes, axis=1))
-    return np.arccos((matrix @ axes.T / lengths.clip(min=np.finfo(float).tiny)).clip(-1.0, 1.0))
-
-
 def _extended(table: DataFrame, **columns) -> StructType:
     return StructType([*table.schema, *(StructField(name, kind) for name, kind in columns.items())])
 
@@ -59,68 +38,31 @@ def _match_schema(queries: DataFrame) -> StructType:
     )
 
 
-def _search_head(queries: DataFrame, head: pa.Table, width: int) -> DataFrame:
-    spark = queries.sparkSession
-    shared = scratch_broadcast(spark, head)
-    if head.nbytes > _COSTLY_HEAD_BYTES:
+def _search_head(queries: DataFrame, index: SearchIndex) -> DataFrame:
+    shared = index.shared_head()
+    if index.head.nbytes > _COSTLY_HEAD_BYTES:
         # Spark sizes partitions by their bytes, which says nothing of the work that each query causes here.
-        tasks = math.ceil(queries.count() * head.nbytes / _SCANNED_BYTES_PER_TASK)
-        queries = queries.repartition(max(tasks, spark.sparkContext.defaultParallelism), "key")
+        tasks = math.ceil(queries.count() * index.head.nbytes / _SCANNED_BYTES_PER_TASK)
+        queries = queries.repartition(max(tasks, queries.sparkSession.sparkContext.defaultParallelism), "key")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        candidates = Candidates(shared.value, width)
         for batch in batches:
-            yield from candidates.search(pa.table(batch))
+            yield from shared.value.search(pa.table(batch))
 
     return queries.mapInArrow(search, _match_schema(queries))
 
 
-def _assign_cells(rest: DataFrame, axes: np.ndarray, longest: float) -> DataFrame:
-    """Add each candidate's `cone`, its `angle` to that cone's axis, and its `cell`: a cone's length band.
-
-    Candidates near no axis share one last cone, which is open to all directions.
-    """
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            angles = _angles(blocks.to_matrix(batch["factors"], axes.shape[1]), axes)
-            is_near = angles.min(axis=1) <= _CONE_ANGLE
-            batch = batch.append_column("cone", pa.array(np.where(is_near, angles.argmin(axis=1), len(axes))))
-            yield batch.append_column("angle", pa.array(np.where(is_near, angles.min(axis=1), np.pi)))
-
-    halvings = -F.log2(F.try_divide("length", F.lit(longest)))
-    band = F.least(F.floor(halvings * _BANDS_PER_HALVING), F.lit(_LENGTH_BANDS - 1))
-    assigned = rest.mapInArrow(assign, _extended(rest, cone=LongType(), angle=DoubleType()))
-    return assigned.withColumn("cell", F.col("cone") * _LENGTH_BANDS + band)
-
-
-def _outline(placed: DataFrame, width: int) -> pa.Table:
-    """The `cone`, widest `angle`, `shortest` and `longest` length and the `bin` of each `cell`.
-
-    Cells of like length are packed together, as a query that reaches one of them tends to reach the others. The
-    numbers of cones and bands bound the number of cells.
-    """
-    measures = F.max("angle").alias("angle"), F.min("length").alias("shortest"), F.max("length").alias("longest")
-    cells = placed.groupBy("cell", "cone").agg(*measures, F.count("*").alias("size"))
-    cells = cells.orderBy(F.col("cell") % _LENGTH_BANDS, "cone").toArrow()
-    bins, room = [0], _tile_side(width)
-    for size in cells["size"].to_pylist():
-        bins.append(bins[-1] + (size > room))
-        room = (_tile_side(width) if size > room else room) - size
-    return cells.drop_columns("size").append_column("bin", pa.array(bins[1:], pa.int64()))
-
-
 def _route(queries: DataFrame, outline: pa.Table, axes: np.ndarray) -> DataFrame:
     """Each query once for every `bin` in which a candidate could reach its bar."""
-    _, cone, spread, shortest, longest, bins = (column.to_numpy() for column in outline.columns)
+    bounds = outline.select(["cone", "angle", "shortest", "longest", "bin"])
+    cone, spread, shortest, longest, bins = (column.to_numpy() for column in bounds.columns)
     bins, first_cells = np.unique(bins, return_index=True)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step in pa.table(batch).to_batches(QUERIES_PER_STEP):
                 matrix = blocks.to_matrix(step["factors"], axes.shape[1])
-                # The margin covers the arccosine's loss of precision near 0.
-                gap = _angles(matrix, axes)[:, cone % len(axes)] - spread - 1e-6
+                gap = angles(matrix, axes)[:, cone] - spread - ANGLE_MARGIN
                 reach = np.cos(gap.clip(min=0.0)) * np.linalg.norm(matrix, axis=1)[:, None]
                 best = np.maximum(reach * longest * (1.0 + 1e-12), reach * shortest)
                 in_reach = best >= step["bar"].to_numpy()[:, None] - TIE_SLACK
@@ -140,7 +82,7 @@ def _search_tile(queries: pa.Table, block: pa.Table, width: int) -> pa.Table:
 
 def _search_bins(visits: DataFrame, placed: DataFrame, width: int) -> DataFrame:
     """Search each bin in tiles: a bounded lane of its visitors against a bounded shard of its candidates."""
-    side = _tile_side(width)
+    side = tile_side(width)
     lanes = visits.groupBy("bin").agg(F.ceil(F.count("*") / side).alias("lane"))
     shards = placed.groupBy("bin").agg(F.ceil(F.count("*") / side).alias("shard"))
     grid = F.broadcast(lanes.join(shards, "bin"))
@@ -158,85 +100,58 @@ def _search_bins(visits: DataFrame, placed: DataFrame, width: int) -> DataFrame:
     return tiles.applyInArrow(lambda lane, shard: _search_tile(lane, shard, width), _match_schema(visits))
 
 
-def _without_spare_copies(candidates: DataFrame, queries: DataFrame) -> DataFrame:
-    """Of candidates with equal vectors, only as many as the longest list has places, and one to skip."""
-    deepest = queries.agg(F.max("depth")).first()[0] or 0
-    # A 128-bit hash stands in for the vector, which Spark would sort far more slowly.
-    halves = {half: F.xxhash64(F.lit(half), "factors") for half in ("high", "low")}
-    kept = top_k(candidates.withColumns(halves), list(halves), ["item"], deepest + 1)
-    return stage(kept.select(*candidates.columns), "candidates")
-
-
-def _split_off_head(candidates: DataFrame, width: int) -> tuple[pa.Table, np.ndarray, DataFrame]:
-    """The head, the axes of the cones, and the other candidates placed in their cells.
-
-    A candidate joins the head with a chance in proportion to its squared length: the longest surely, and
-    no more than about a block of them in all. The axes are drawn from the head.
-    """
-    capacity = _capacity(width)
-    measured = candidates.withColumn("length", vectors.norm(F.col("factors")))
-    count, energy, longest = measured.agg(F.count("*"), F.sum(F.col("length") ** 2), F.max("length")).first()
-    draw = F.xxhash64("item") / 2.0**64 + 0.5
-    in_head = draw * energy < F.col("length") ** 2 * capacity
-    head = measured.where(in_head).select("item", "factors").toArrow()
-    axes = blocks.to_matrix(head["factors"], width) if len(head) else np.zeros((1, width))
-    cones = min(_MOST_CONES, _CONES_PER_BLOCK * count / capacity)
-    axes = axes[:: math.ceil(len(axes) / cones)].copy()
-    return head, axes, stage(_assign_cells(measured.where(~in_head), axes, longest), "cells")
-
-
-def _search_beyond_head(queries: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    queries = stage(queries, "queries")
-    head, axes, placed = _split_off_head(_without_spare_copies(candidates, queries), width)
-    found = stage(_search_head(queries, head, width), "head-matches")
+def _search_beyond_head(queries: DataFrame, index: SearchIndex, deepest: int) -> DataFrame:
+    found = stage(_search_head(queries, index), "head-matches")
     last = found.select("key", F.col("rank").alias("depth"), "score")
     queries = queries.join(last, ["key", "depth"], "left").withColumn("bar", F.coalesce("score", "bar")).drop("score")
-    outline = _outline(placed, width)
-    placed = placed.join(F.broadcast(queries.sparkSession.createDataFrame(outline.select(["cell", "bin"]))), "cell")
-    return found.unionByName(_search_bins(stage(_route(queries, outline, axes), "visits"), placed, width))
-
-
-def _search(queries: DataFrame, candidates: DataFrame, item: str) -> tuple[DataFrame, bool]:
-    """The result of `Candidates.search` for each block of candidates, and whether there was only one."""
-    candidates = candidates.select(F.col(item).alias("item"), "factors")
-    count, width = candidates.agg(F.count("*"), F.coalesce(F.max(F.size("factors")), F.lit(0))).first()
-    if count <= _capacity(width):
-        return _search_head(queries, candidates.toArrow(), width), True
-    return _search_beyond_head(queries, candidates, width), False
+    visits = stage(_route(queries, index.outline, index.axes), "visits")
+    # The outline bounds the number of bins. Of equal vectors a list takes at most its depth, and skips one.
+    visited = [number for (number,) in visits.select("bin").distinct().collect()]
+    placed = index.bins.where(F.col("bin").isin(visited) & (F.col("copy") <= deepest + 1))
+    return found.unionByName(_search_bins(visits, placed, index.width))
 
 
 def _best_per_block(
-    queries: DataFrame, candidates: DataFrame, item: str, depth: int | Column, skip: str | None
-) -> tuple[DataFrame, bool]:
+    queries: DataFrame, candidates: DataFrame | SearchIndex, item: str, depth: int | Column, skip: str | None
+) -> tuple[DataFrame, int | None]:
+    """Each query's best matches in each block of candidates and, if there is more than one, the largest depth."""
     if isinstance(depth, int) and depth < 1:
         raise ValueError(f"A list must have at least one place, not {depth}")
+    index = candidates if isinstance(candidates, SearchIndex) else SearchIndex.build(candidates, item)
     prepared = queries.select(
         F.struct(*queries.drop("factors").columns).alias("key"),
         "factors",
         F.lit(-math.inf).alias("bar"),
-        (F.col(skip) if skip else F.lit(None)).cast(candidates.schema[item].dataType).alias("skip"),
+        (F.col(skip) if skip else F.lit(None)).cast(index.candidates.schema["item"].dataType).alias("skip"),
         F.lit(depth).cast("long").alias("depth"),
     )
-    found, is_final = _search(prepared, candidates, item)
-    return found.select("key.*", "rank", F.col("item").alias(item), "score"), is_final
+    if index.has_bins:
+        prepared = stage(prepared, "queries")
+        deepest = depth if isinstance(depth, int) else prepared.agg(F.max("depth")).first()[0] or 1
+        found = _search_beyond_head(prepared, index, deepest)
+    else:
+        found, deepest = _search_head(prepared, index), None
+    return found.select("key.*", "rank", F.col("item").alias(item), "score"), deepest
 
 
 def best_matches(
-    queries: DataFrame, candidates: DataFrame, item: str, depth: int | Column, skip: str | None = None
+    queries: DataFrame, candidates: DataFrame | SearchIndex, item: str, depth: int | Column, skip: str | None = None
 ) -> DataFrame:
     """For each query, the `depth` candidates with the highest dot product, or all if there are fewer.
 
-    Both tables have `factors` of one width, and `candidates` should be a stored table. `item` names a
-    candidate, and the other columns of `queries` together name a query; the result has those columns,
-    `rank`, `item` and `score`. Ties go to the smaller item. `depth` is at least 1 and may differ by query.
+    Both sides have `factors` of one width. `candidates` is a stored table or, if it is searched more than once, its
+    index. `item` names a candidate, and the other columns of `queries` together name a query; the result has those
+    columns, `rank`, `item` and `score`. Ties go to the smaller item. `depth` is at least 1 and may differ by query.
     `skip` is a query column that names an item to leave out, such as the query itself.
     """
-    found, is_final = _best_per_block(queries, candidates, item, depth, skip)
-    return found if is_final else top_k(found, queries.drop("factors").columns, by_score("score", item), depth)
+    found, deepest = _best_per_block(queries, candidates, item, depth, skip)
+    if deepest is None:
+        return found
+    return top_k_each(found, queries.drop("factors").columns, by_score("score", item), F.lit(depth), deepest)
 
 
 def best_matches_except(
-    queries: DataFrame, candidates: DataFrame, item: str, depth: int, excluded: DataFrame
+    queries: DataFrame, candidates: DataFrame | SearchIndex, item: str, depth: int, excluded: DataFrame
 ) -> DataFrame:
     """As `best_matches`, leaving out the stored, distinct pairs of query and item in `excluded`.
 

@@ -1,17 +1,23 @@
-"""TF-IDF as long tables, with no limit on the size of the vocabulary."""
+"""TF-IDF with no limit on the size of the vocabulary.
 
-from collections.abc import Collection
+A text is split into terms once, and these are counted and weighed inside its row against the commonest terms, which are
+broadcast. If those are the whole vocabulary, nothing is shuffled. Otherwise the rows are staged, and only their rare
+terms are sent to meet the rest of it. No rare term is a hot key, and copies of a text are never brought together.
+"""
+
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.functions.scores import TIE_SLACK, by_score, smoothed_idf
+from manchete.functions.scores import TIE_SCALE, smoothed_idf
 from manchete.functions.text import terms
-from manchete.operators.ranking import top_k
-from manchete.operators.relational import BROADCAST_BYTES, count_by, lookup, row_bytes
-from manchete.sources.scratch import stage
+from manchete.operators.relational import BROADCAST_BYTES, count_by, least_within, lookup, row_bytes
+from manchete.operators.term_rows import WEIGHED, CommonTerms
+from manchete.sources.scratch import scratch_broadcast, stage
 
 # A few words, or a table with any number of them as `word`.
 StopWords = Collection[str] | DataFrame
@@ -23,6 +29,15 @@ def _without(rows: DataFrame, stop_words: StopWords) -> DataFrame:
     return rows.where(~F.col("term").isin(*stop_words)) if stop_words else rows
 
 
+def _few_words(stop_words: StopWords) -> pa.Array | None:
+    """The stop words, unless they are a table that measures more than `BROADCAST_BYTES`."""
+    if not isinstance(stop_words, DataFrame):
+        return pa.array(list(stop_words), pa.string())
+    words = stop_words.select("word")
+    fit = (words.agg(F.sum(row_bytes(words))).first()[0] or 0) <= BROADCAST_BYTES
+    return words.toArrow()["word"].combine_chunks() if fit else None
+
+
 def distinct_terms(documents: DataFrame, text: str, stop_words: StopWords = ()) -> DataFrame:
     """Each row once per distinct `term` of its `text`, in place of that column. Nothing is shuffled."""
     exploded = documents.withColumn("term", F.explode(F.array_distinct(terms(F.col(text))))).drop(text)
@@ -77,54 +92,60 @@ class Vocabulary:
     def weigh(self, counts: DataFrame) -> DataFrame:
         """Add `df`, which is 0 for an unknown term, and `tfidf` to rows of `term` and `term_count`."""
         known = lookup(counts, self.frequencies.select("term", "df"), "term", "left").fillna(0, ["df"])
-        return known.withColumn("tfidf", self._tfidf())
+        return known.withColumn("tfidf", F.col("term_count") * smoothed_idf(F.col("df"), self.documents))
 
-    def unit_vectors(self, counts: DataFrame) -> DataFrame:
-        """Add `tfidf` to the `term_counts` of known terms, so that each document's squares sum to 1.
+    def unit_vectors(self, documents: DataFrame, text: str, stop_words: StopWords = ()) -> DataFrame:
+        """Each row once per known `term` of its `text`, in place of that column, with `term_count` and `tfidf`.
 
-        The commonest terms are broadcast, so only the cells of the others, if there are any, are shuffled by term.
-        """
-        document = counts.drop("term", "term_count").columns
-        weighed = counts.join(self._common, "term").withColumn("tfidf", self._tfidf())
-        if self._least_broadcast_df:
-            weighed = weighed.unionByName(self.weigh(counts.join(self._common, "term", "left_anti")).where("df > 0"))
-        weighed = weighed.select(*counts.columns, "tfidf")
-        length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy(*document)))
-        return weighed.withColumn("tfidf", F.col("tfidf") / length)
-
-    def best_terms(self, counts: DataFrame, k: int) -> DataFrame:
-        """From `term_counts`, each document's `k` terms of highest TF-IDF, with their `rank`.
-
-        As many of the commonest terms as fit are broadcast. If that is not all of them, the score of any
-        other term still has known bounds. Only the few terms that could reach their document's list by
-        these bounds are shuffled to meet the whole vocabulary, and the hot terms are rarely among them.
+        The squares of a row's `tfidf` sum to 1.
         """
-        document = counts.drop("term", "term_count").columns
-        least_df = self._least_broadcast_df
-        weighed = counts.join(self._common, "term", "left").withColumn("tfidf", self._tfidf(least_df))
-        if least_df:
-            # So far `tfidf` is a lower bound, and with a `df` of 0 it would be an upper one.
-            best_first = Window.partitionBy(*document).orderBy(F.desc("tfidf"))
-            bar = F.nth_value("tfidf", k).over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            in_reach = F.isnull("bar") | (self._tfidf(0) >= F.col("bar") - TIE_SLACK)
-            weighed = self.weigh(weighed.withColumn("bar", bar).where(in_reach).select(*counts.columns))
-        return top_k(weighed, document, by_score("tfidf", "term"), k).select(*document, "rank", "term")
-
-    def _tfidf(self, missing_df: int = 0) -> Column:
-        return F.col("term_count") * smoothed_idf(F.coalesce("df", F.lit(missing_df)), self.documents)
-
-    @property
-    def _common(self) -> DataFrame:
-        return F.broadcast(self.frequencies.where(F.col("df") >= self._least_broadcast_df).select("term", "df"))
+        kept = documents.drop(text).columns
+        weighed = self._in_rows(documents, text, stop_words, kept)
+        cells = weighed.select(*kept, F.sqrt("_squares").alias("_length"), F.inline("_cells"))
+        return cells.withColumn("tfidf", F.col("tfidf") / F.col("_length")).drop("_length")
+
+    def best_terms(self, documents: DataFrame, text: str, stop_words: StopWords, k: int, kept: list[str]) -> DataFrame:
+        """The `kept` columns of each row, and as `keywords` its text's `k` terms of highest TF-IDF, best first."""
+        weighed = self._in_rows(documents, text, stop_words, kept, k)
+        keys = F.transform("_cells", lambda cell: F.struct(-F.rint(cell.tfidf * TIE_SCALE), cell.term.alias("term")))
+        return weighed.select(*kept, F.slice(F.sort_array(keys), 1, k).getField("term").alias("keywords"))
+
+    def _in_rows(
+        self, documents: DataFrame, text: str, stop_words: StopWords, kept: list[str], k: int | None = None
+    ) -> DataFrame:
+        """The `kept` columns with the `_cells` of all known terms, or of any that may be among the `k` best."""
+        common = self._common(stop_words)
+        shared = scratch_broadcast(documents.sparkSession, common)
+
+        @F.arrow_udf(WEIGHED)
+        def chosen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (shared.value.known(batch) if k is None else shared.value.best(batch, k) for batch in batches)
+
+        # Unlike a projection, a generator keeps a later filter from evaluating the function a second time.
+        added = F.inline(F.array(chosen(terms(F.col(text))))).alias("_cells", "_squares", "_rare")
+        rows = documents.select(*kept, added)
+        if common.is_complete:
+            return rows
+        rows = stage(rows.withColumn("_row", F.monotonically_increasing_id()), "terms")
+        rare = rows.select("_row", F.inline("_rare"))
+        rare = self.weigh(rare if common.stop_words is not None else _without(rare, stop_words))
+        rare = (rare.where("df > 0") if k is None else rare).groupBy("_row")
+        cell = F.struct("term", "term_count", "tfidf")
+        rare = rare.agg(F.collect_list(cell).alias("_more"), F.sum(F.col("tfidf") ** 2).alias("_more_squares"))
+        return rows.join(rare, "_row", "left").withColumns(
+            {
+                "_cells": F.coalesce(F.concat("_cells", "_more"), "_cells"),
+                "_squares": F.col("_squares") + F.coalesce("_more_squares", F.lit(0.0)),
+            }
+        )
+
+    def _common(self, stop_words: StopWords) -> CommonTerms:
+        listed = _without(self.frequencies.where(F.col("df") >= max(self._least_broadcast_df, 1)), stop_words)
+        listed = listed.select("term", "df").toArrow()
+        return CommonTerms(listed, self._least_broadcast_df, self.documents, _few_words(stop_words))
 
     @cached_property
     def _least_broadcast_df(self) -> int:
         """A `df` such that the terms that have at least it fit `BROADCAST_BYTES`. It is 0 if all terms fit."""
         known = self.frequencies.select("term", "df")
-        by_magnitude = known.groupBy(F.length(F.bin("df")).alias("bits")).agg(F.sum(row_bytes(known)))
-        total = 0
-        for bits, size in sorted(by_magnitude.collect(), reverse=True):
-            total += size
-            if total > BROADCAST_BYTES:
-                return 2**bits
-        return 0
+        return least_within(known, "df", row_bytes(known), BROADCAST_BYTES)

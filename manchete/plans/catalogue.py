@@ -33,7 +33,7 @@ def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     words. A short or missing body gives a shorter or an empty list.
     """
     portal = Portal(spark, data_dir)
-    return portal.with_keywords(portal.articles).select("page", "keywords")
+    return portal.with_keywords(portal.articles.select("page", "body"))
 
 
 def stage_slim_catalogue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -125,7 +125,7 @@ def keywords_for_updates(spark: SparkSession, data_dir: str, work_dir: str | Non
     portal = Portal(spark, data_dir, work_dir)
     frozen = _stored_vocabulary(portal).as_exported()
     winners = stage(winning_updates(export_stamps(portal.articles), portal.updates), "winners")
-    described = keywords.with_keywords(winners, frozen, portal.stop_words)
+    described = keywords.with_keywords(winners, frozen, portal.stop_words, keep_body=False)
     new_terms = keywords.with_new_terms(winners, frozen, portal.stop_words).select("page", "new_terms")
     return described.join(new_terms, "page").select("page", "update_id", "keywords", "new_terms")
 

@@ -21,7 +21,7 @@ from manchete.reading.matrices import CLICKS, ENGAGEMENT, engagement_matrix, lon
 from manchete.reading.pool import candidate_pool, pool_pages
 from manchete.reading.readers import ANONYMOUS, LOGGED, has_type
 from manchete.session import concurrently
-from manchete.sources import tables, versions
+from manchete.sources import files, tables, versions
 from manchete.sources.scratch import scratch_folder, stage
 
 ENRICHED_ARTICLES = "enriched_articles"
@@ -70,6 +70,11 @@ class Portal:
         """Write a table to the work folder, replacing an earlier one, and return it as read back."""
         return tables.write_table(rows, self.work_dir, name, partition_by)
 
+    def written(self, name: str) -> DataFrame | None:
+        """A table of the work folder, if an earlier job has finished writing it."""
+        is_there = files.find(self.spark, tables.table_path(self.work_dir, name), "_SUCCESS")
+        return tables.read_table(self.spark, self.work_dir, name) if is_there else None
+
     def derive(self, name: str, compute: Callable[[], DataFrame], *partition_by: str, **folders: str) -> DataFrame:
         """Write a derived table with a note of its sources. They lie in the data folder or in their `folders`."""
         state = tables.state_of(self.spark, self._sources(name, **folders))
@@ -125,14 +130,14 @@ class Portal:
         return fit_vocabulary(self.articles, self.stop_words).staged()
 
     def with_keywords(self, articles: DataFrame) -> DataFrame:
-        """Add keywords to any articles, by the vocabulary of the whole export."""
-        return with_keywords(articles, self.vocabulary, self.stop_words)
+        """Any articles with keywords in place of their body, by the vocabulary of the whole export."""
+        return with_keywords(articles, self.vocabulary, self.stop_words, keep_body=False)
 
     def enriched(self, pages: DataFrame) -> DataFrame:
         """The article rows of distinct `pages` with section, group and keywords. No other body is ranked."""
         pages = broadcast_if_small(pages.select("page"))
         if self._has_stored(ENRICHED_ARTICLES):
-            return lookup(self.table(ENRICHED_ARTICLES), pages, "page", "left_semi")
+            return lookup(self.table(ENRICHED_ARTICLES).drop("body"), pages, "page", "left_semi")
         return self.with_keywords(lookup(self.categorized, pages, "page", "left_semi"))
 
     def prepare_interactions(self, *user_types: str, details: Sequence[str] = DETAILS) -> DataFrame:

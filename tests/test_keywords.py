@@ -66,3 +66,16 @@ def test_vectors_do_not_depend_on_how_much_of_the_vocabulary_is_broadcast(spark,
     whole = body_vectors(articles, fit_vocabulary(articles, STOP_WORDS), STOP_WORDS).toArrow()
     monkeypatch.setattr(tfidf, "BROADCAST_BYTES", 10_000)
     assert_same_rows(body_vectors(articles, fit_vocabulary(articles, STOP_WORDS), STOP_WORDS), whole)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [tfidf.BROADCAST_BYTES, 60_000, 3000])
+def test_a_table_of_stop_words_works_as_their_list_does_whatever_is_broadcast(spark, monkeypatch, broadcast_bytes):
+    words = [f"w{number}" for number in range(1, 9000, 3)]
+    articles = spark.createDataFrame(enumerate(bodies(40, seed=5)), ARTICLES)
+    frequencies = fit_vocabulary(articles.limit(20), words).staged().frequencies
+    for weigh in (with_keywords, body_vectors):
+        wanted = weigh(articles, tfidf.Vocabulary(frequencies, 20), words).toArrow()
+        with monkeypatch.context() as patched:
+            patched.setattr(tfidf, "BROADCAST_BYTES", broadcast_bytes)
+            table = spark.createDataFrame(zip(words), "word string")
+            assert_same_rows(weigh(articles, tfidf.Vocabulary(frequencies, 20), table), wanted)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from manchete.operators import relational
+from manchete.catalogue.keywords import fit_vocabulary, with_keywords
+from manchete.operators import relational, tfidf
 from manchete.plans import catalogue, feeds, reading, recommending, reports
+from manchete.sources.tables import read_table
 from tests.support import assert_same_rows, expected, physical_plan
 
 
@@ -54,9 +56,21 @@ def test_reads_are_never_shuffled_by_their_section(session, written, messy_dir):
     assert not re.search(r"Exchange hashpartitioning\(.*coalesce\(section", "".join(written))
 
 
-def test_the_terms_of_a_body_are_not_shuffled_for_its_keywords(session, messy_dir):
+def test_keywords_take_one_scan_and_no_shuffle(session, messy_dir):
     plan = physical_plan(catalogue.top_keywords(session, messy_dir))
-    assert not re.search(r"Exchange hashpartitioning\(.*term", plan)
+    assert "Exchange" not in plan and "sha2" not in plan
+    assert plan.count("FileScan") == plan.count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize("weigh", [with_keywords, lambda articles, terms, _: terms.unit_vectors(articles, "body")])
+def test_a_large_vocabulary_splits_each_body_once(session, written, messy_dir, monkeypatch, weigh):
+    monkeypatch.setattr(tfidf, "BROADCAST_BYTES", 500)
+    articles = read_table(session, messy_dir, "articles")
+    last = physical_plan(weigh(articles, fit_vocabulary(articles, []).staged(), []))
+    _, staged = written
+    assert staged.count("regexp_extract_all") == 1 and "Exchange" not in staged
+    assert "regexp_extract_all" not in last and "sha2" not in last
+    assert len(re.findall("ReadSchema:.*body", last)) <= 1
 
 
 @pytest.mark.parametrize(
