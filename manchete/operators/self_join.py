@@ -1,9 +1,10 @@
 """Comparing a table of `factors` with itself by dot product, with each pair multiplied at most once.
 
-Equal vectors count as one, under their smallest id as `leader`, and get their other ids back last. The distinct
-vectors of each width are cut into blocks by falling length. A tile is an unordered pair of blocks, and is left out if
-the lengths show that it holds nothing of interest. Among vectors of one length no tile can be left out, and the work
-is quadratic, as it is for every exact method in many dimensions.
+Equal vectors count as one, under their smallest id as `leader`, and get their other ids back last. The distinct vectors
+of each width are ordered by their magnitude and then by the cone that they point into, and are cut into blocks. A tile
+is an unordered pair of blocks, and is left out if the lengths and the angles between its cones show that it holds
+nothing of interest. Inside a tile, partial norms rule out more. Among vectors of one length that are scattered evenly
+neither bound helps, and the work is quadratic, as it is for every exact method in many dimensions.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,110 +12,104 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete.functions import vectors
 from manchete.functions.scores import TIE_SCALE, TIE_SLACK, by_score
-from manchete.operators import blocks
-from manchete.operators.dense_scan import Hits, places_among_equals
+from manchete.operators import blocks, tile_scan
+from manchete.operators.cones import ANGLE_MARGIN, angles, find_axes, with_cones
+from manchete.operators.dense_scan import Hits
 from manchete.operators.ranking import in_rank_order, top_k
 from manchete.operators.relational import count_by, each_copy, lookup
 from manchete.operators.running import running_by_range
-from manchete.sources.scratch import stage
+from manchete.sources.scratch import scratch_broadcast, stage
 
-_STRIP = 256
+# The axes of the cones are found in about so many vectors, or in fewer if they are wide. No result depends on them.
+_SAMPLE_ROWS = 16_384
+_USUAL_WIDTH = 128
 # What a bound on a score is raised by, to cover the rounding of lengths.
 _MARGIN = 1.0 + 1e-12
 
-# The scores of a tile strip by strip, each after the numbers of its rows and of its columns.
-_Strips = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
-# Chooses the pairs to keep from the strips of a tile with so many vectors.
-_Choice = Callable[[_Strips, int], Iterator[Hits]]
+# Chooses the pairs to keep from the strips of a tile, given the bar of each of its vectors.
+_Choice = Callable[[tile_scan.Strips, np.ndarray], Iterator[Hits]]
 
 
-def _multiply(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left @ right.T
+def _axes_by_width(distinct: DataFrame) -> dict[int, np.ndarray]:
+    size = distinct.agg(F.sum(F.greatest(F.size("factors") / _USUAL_WIDTH, F.lit(1.0)))).first()[0] or 1.0
+    drawn = distinct.select((F.col("identity.high") / 2.0**64 + 0.5).alias("draw"), "factors")
+    sample = drawn.where(F.col("draw") * size <= _SAMPLE_ROWS).toArrow().sort_by("draw")
+    widths = pc.list_value_length(sample["factors"])
+    return {
+        width: find_axes(blocks.to_matrix(sample["factors"].filter(pc.equal(widths, width)), width))
+        for width in pc.unique(widths).to_pylist()
+    }
 
 
-def _strips(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray | None) -> _Strips:
-    """The scores of the rows with the columns or, without those, with each other. Other places hold minus infinity."""
-    for start in range(0, len(rows), _STRIP):
-        strip = rows[start : start + _STRIP]
-        own = matrix[strip]
-        if columns is None:
-            triangle = np.full((len(strip), len(strip)), -np.inf)
-            for row in range(len(strip)):
-                triangle[row, row + 1 :] = _multiply(own[row], own[row + 1 :])
-            yield strip, strip, triangle
-        partners = rows[start + _STRIP :] if columns is None else columns
-        for some in np.split(partners, range(16 * _STRIP, len(partners), 16 * _STRIP)):
-            yield strip, some, _multiply(own, matrix[some])
-
-
-def _reaching(threshold: float, strips: _Strips, _: int) -> Iterator[Hits]:
-    for rows, columns, scores in strips:
-        row, column = np.nonzero(scores >= threshold - TIE_SLACK)
-        yield Hits(rows[row], columns[column], scores[row, column])
-
-
-def _best_both_ways(depth: int, strips: _Strips, size: int) -> Iterator[Hits]:
-    """The best partners of every vector of a tile. Hits pile up until it pays to cut the lists and raise the bars."""
-    bars, found, waiting = np.full(size, -np.finfo(float).max), [], 0
-
-    def cut() -> Hits:
-        hits = Hits(*map(np.concatenate, zip(*found)))
-        hits = hits.take(np.lexsort((hits.item, -np.rint(hits.score * TIE_SCALE), hits.query)))
-        places = places_among_equals(hits.query)
-        bars[hits.query[places == depth]] = hits.score[places == depth]
-        return hits.take(places <= depth)
-
-    for rows, columns, both_ways in strips:
-        for seeds, partners, scores in ((rows, columns, both_ways), (columns, rows, both_ways.T)):
-            if len(partners) > depth and (is_new := bars[seeds] == -np.finfo(float).max).any():
-                bars[seeds[is_new]] = np.partition(scores[is_new], -depth)[:, -depth].clip(min=-np.finfo(float).max)
-            seed, partner = np.nonzero(scores >= bars[seeds, None] - TIE_SLACK)
-            found.append(Hits(seeds[seed], partners[partner], scores[seed, partner]))
-            waiting += len(seed)
-        if waiting > 4 * depth * size:
-            found, waiting = [cut()], 0
-    yield cut()
+def _is_in_reach(axes: np.ndarray | None, own: pa.StructArray, other: pa.StructArray) -> bool:
+    """Whether a vector in the cones of one block could reach the bar of one in the cones of another, or vice versa."""
+    (cone, spread, longest, needed), (other_cone, other_spread, other_longest, other_needed) = (
+        [field.to_numpy() for field in side.flatten()] for side in (own, other)
+    )
+    between = angles(axes[cone], axes[other_cone]) if axes is not None and len(axes) else 0.0
+    cosines = np.cos((between - spread[:, None] - other_spread - ANGLE_MARGIN).clip(0.0, np.pi / 2))
+    return bool(((cosines * other_longest >= needed[:, None]) | (cosines * longest[:, None] >= other_needed)).any())
 
 
 class _Blocks:
-    """The `members` of each distinct vector, and those vectors in blocks with an `outline` of each."""
+    """The `members` of each distinct vector, and those `vectors` in blocks."""
 
     def __init__(self, table: DataFrame, item: str):
         # A 128-bit hash stands in for the vector, which Spark would compare far more slowly.
-        identity = F.struct(*(F.xxhash64(F.lit(half), "factors") for half in range(2))).alias("identity")
-        named = table.select(F.col(item).alias("item"), "factors", identity)
+        halves = (F.xxhash64(F.lit(half), "factors").alias(half) for half in ("high", "low"))
+        named = table.select(F.col(item).alias("item"), "factors", F.struct(*halves).alias("identity"))
         distinct = top_k(named, ["identity"], ["item"], 1).select("identity", F.col("item").alias("leader"), "factors")
         distinct = distinct.withColumns({"width": F.size("factors"), "length": vectors.norm(F.col("factors"))})
-        placed = running_by_range(distinct, ["width"], [F.desc("length"), "leader"], {"place": (F.sum, F.lit(1))})
+        distinct = stage(distinct, "distinct-vectors")
+        self._axes = _axes_by_width(distinct)
+        order = [F.round(F.log2("length")).desc(), "cone", F.desc("length"), "leader"]
+        in_cones = with_cones(distinct, self._axes)
+        placed = running_by_range(in_cones, ["width"], order, {"place": (F.sum, F.lit(1))})
         side = F.ceil(blocks.BLOCK_BYTES / 4 / (8 * F.greatest("width", F.lit(8))))
         self.vectors = stage(placed.withColumn("block", F.ceil(F.col("place") / side)), "blocks")
         self.members = lookup(named, self.vectors.select("identity", "leader"), "identity").select("item", "leader")
-        self.outline = self.vectors.groupBy("width", "block").agg((F.max("length") * _MARGIN).alias("longest"))
-
-    def tiles(self, outline: DataFrame) -> DataFrame:
-        """Every pair of a `block` and an `other` that is no later, with what the outline says of each."""
-        facts = outline.drop("width", "block").columns
-        others = outline.withColumnsRenamed({"block": "other", **{name: f"other_{name}" for name in facts}})
-        return lookup(each_copy(outline, "block", "other"), others, ["width", "other"])
 
-    def compare(self, tiles: DataFrame, choose: _Choice) -> DataFrame:
+    def tiles(self, barred: DataFrame) -> DataFrame:
+        """Each pair of a `block` and an `other` that is no later, if a score there could reach a vector's `bar`."""
+        # How far a partner must reach along the vector. One of length 0 ties with all, and so needs every tile.
+        needed = F.coalesce(F.try_divide(F.col("bar") - TIE_SLACK, "length"), F.lit(0.0))
+        cell = F.struct("cone", F.max("angle"), F.max("length") * _MARGIN, F.min(needed))
+        cells = barred.groupBy("width", "block", "cone").agg(cell.alias("cell"))
+        outline = cells.groupBy("width", "block").agg(F.collect_list("cell").alias("cells"))
+        others = outline.toDF("width", "other", "other_cells")
+        tiles = lookup(each_copy(outline, "block", "other"), others, ["width", "other"])
+        axes = scratch_broadcast(barred.sparkSession, self._axes)
+
+        def in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sides = zip(batch["width"].to_pylist(), batch["cells"], batch["other_cells"])
+                stays = [_is_in_reach(axes.value.get(width), own.values, other.values) for width, own, other in sides]
+                yield batch.select(["width", "block", "other"]).filter(pa.array(stays, pa.bool_()))
+
+        return tiles.mapInArrow(in_reach, tiles.select("width", "block", "other").schema)
+
+    def compare(self, barred: DataFrame, tiles: DataFrame, choose: _Choice) -> DataFrame:
         """The chosen pairs of a `seed` and a `leader` in these tiles, with their `score`."""
         tile = F.struct("width", "block", "other").alias("tile")
         sides = tiles.select(tile, "width", F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
-        shipped = self.vectors.join(sides, ["width", "block"]).select("tile", "block", "leader", "factors")
+        shipped = barred.join(sides, ["width", "block"]).select("tile", "block", "place", "leader", "factors", "bar")
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(batches).sort_by("leader")
             width, block, other = rows["tile"][0].as_py().values()
-            leaders, is_row = rows["leader"].combine_chunks(), rows["block"].to_numpy() == block
-            columns = None if block == other else np.flatnonzero(~is_row)
-            strips = _strips(blocks.to_matrix(rows["factors"], width), np.flatnonzero(is_row), columns)
-            for seeds, partners, scores in choose(strips, len(rows)):
+            leaders, bars = rows["leader"].combine_chunks(), rows["bar"].to_numpy().copy()
+            # Neighbours in the order of the blocks have the same partners, so a strip of them skips the most.
+            order = np.argsort(rows["place"].to_numpy())
+            is_row = rows["block"].to_numpy()[order] == block
+            columns = None if block == other else order[~is_row]
+            strips = tile_scan.strips(blocks.to_matrix(rows["factors"], width), order[is_row], columns, bars)
+            for seeds, partners, scores in choose(strips, bars):
                 yield pa.record_batch({"seed": leaders.take(seeds), "leader": leaders.take(partners), "score": scores})
 
         # Spark would size the tasks by their bytes, which says nothing of the work in a tile.
@@ -130,9 +125,8 @@ class _Blocks:
 def pairs_above(table: DataFrame, item: str, threshold: float) -> DataFrame:
     """Every pair `left_id` < `right_id` of items of one width whose `score` is at least the threshold."""
     blocked = _Blocks(table, item)
-    tiles = blocked.tiles(blocked.outline)
-    tiles = tiles.where(F.col("longest") * F.col("other_longest") >= threshold - TIE_SLACK)
-    found = blocked.compare(tiles, partial(_reaching, threshold)).union(blocked.with_themselves())
+    barred = blocked.vectors.withColumn("bar", F.lit(float(threshold)))
+    found = blocked.compare(barred, blocked.tiles(barred), tile_scan.reaching).union(blocked.with_themselves())
     found = found.where(F.rint(F.col("score") * TIE_SCALE) >= round(threshold * TIE_SCALE))
     members = stage(blocked.members, "members")
     pairs = lookup(lookup(found, members.toDF("seed_item", "seed"), "seed"), members, "leader")
@@ -144,21 +138,21 @@ def pairs_above(table: DataFrame, item: str, threshold: float) -> DataFrame:
 def nearest_others(table: DataFrame, item: str, depth: int) -> DataFrame:
     """For each item as `seed`, the `depth` others of its width with the highest dot product, by `rank`.
 
-    Ties go to the smaller item. All vectors first meet the longest block. That tells how long a partner has to be
-    to enter their lists, and so which of the other tiles are still needed.
+    Ties go to the smaller item. All vectors first meet their own block, its neighbours and the longest one. That sets
+    the bar that a partner has to reach to enter their lists, and so tells which of the other tiles are still needed.
     """
     if depth < 1:
         raise ValueError(f"A list must have at least one place, not {depth}")
-    blocked, best = _Blocks(table, item), partial(_best_both_ways, depth)
-    first = blocked.compare(blocked.outline.withColumn("other", F.lit(1).cast("long")), best)
+    blocked, best = _Blocks(table, item), partial(tile_scan.best_both_ways, depth)
+    likeliest = F.explode(F.array_distinct(F.array("block", F.col("block") - 1, F.lit(1)))).alias("other")
+    tiles = blocked.vectors.select("width", "block").distinct().select("*", likeliest).where("other > 0")
+    first = blocked.compare(blocked.vectors.withColumn("bar", F.lit(tile_scan.NO_BAR)), tiles, best)
     first = stage(top_k(first, ["seed"], by_score("score", "leader"), depth), "first-lists")
 
-    bars = first.where(F.col("rank") == depth).select(F.col("seed").alias("leader"), "score")
-    needed = F.min(F.coalesce(F.try_divide(F.col("score") - TIE_SLACK, "length"), F.lit(0.0))).alias("needed")
-    outline = blocked.vectors.join(bars, "leader", "left").groupBy("width", "block")
-    tiles = blocked.tiles(outline.agg((F.max("length") * _MARGIN).alias("longest"), needed))
-    tiles = tiles.where("other > 1 AND (longest >= other_needed OR other_longest >= needed)")
-    found = first.drop("rank").union(blocked.compare(tiles, best)).union(blocked.with_themselves())
+    bars = first.where(F.col("rank") == depth).select(F.col("seed").alias("leader"), F.col("score").alias("bar"))
+    barred = blocked.vectors.join(bars, "leader", "left").fillna(tile_scan.NO_BAR, ["bar"])
+    tiles = blocked.tiles(barred).where("other > 1 AND other < block - 1")
+    found = first.drop("rank").union(blocked.compare(barred, tiles, best)).union(blocked.with_themselves())
 
     # One item more than `depth` is enough, per vector and per list: only the seed itself has to leave.
     members = stage(blocked.members, "members")
