@@ -10,45 +10,45 @@ from manchete.operators.relational import lookup, union_all
 from manchete.reading import sessions
 from manchete.reading.sequences import FOLLOW_UP, follow_ups
 from manchete.session import concurrently
-from manchete.sources.incremental import DatedTable, KeyedTable
+from manchete.sources.incremental import DatedTable, KeyedTable, SpanTable
 from manchete.sources.scratch import stage
 from manchete.streaming.job import StreamJob
 
 _READ = ["user_id", "page", "read_at"]
 
 
-def _reach(batch: DataFrame, instant: Column, margin: timedelta) -> Column:
-    """The earliest instant that the batch can affect. As a constant, it reaches the scans of stored rows."""
-    earliest = batch.agg(F.unix_micros(shifted(F.min(instant), -margin))).first()[0]
-    return F.timestamp_micros(F.lit(earliest).cast("long"))
+def _days_near(batch: DataFrame, instant: Column, margin: timedelta) -> set[int]:
+    """The numbers of the UTC days within a margin, of under half a day, around the batch's instants."""
+    near = F.array(*(period_number(shifted(instant, by), DAY) for by in (-margin, margin)))
+    return {day for (day,) in batch.select(F.explode(near)).distinct().collect()}
 
 
 class ReadingSessions(StreamJob):
     """Each reader's sessions, open ones included.
 
     Spark's session windows close for good once a watermark passes. These stay open to any late read,
-    which may extend a session or join two.
+    which may extend a session or join two. They are filed by day, and a batch reads only the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", sessions.SPAN_SCHEMA, ["user_id", "started_at"])
+        keys = ["user_id", "started_at", "last"]
+        self.sessions = SpanTable(spark, f"{folder}/sessions", sessions.SPAN_SCHEMA, keys, "started_at", "last.read_at")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select("event_id", *_READ).dropna()
 
     def apply(self, batch: DataFrame, version: int) -> None:
         ended_at, gap = F.col("last.read_at"), sessions.SESSION_GAP
-        recent = self.sessions.read(before=version).where(ended_at >= _reach(batch, F.col("read_at"), gap))
+        recent = self.sessions.read_days(_days_near(batch, F.col("read_at"), gap), before=version)
         horizon = batch.groupBy("user_id").agg(shifted(F.min("read_at"), -gap).alias("horizon"))
         reopened = recent.join(horizon, "user_id").where(ended_at >= F.col("horizon"))
-        pieces = union_all([sessions.spans(batch), reopened.withColumn("stored_as", F.col("started_at"))])
-        joined = sessions.join_spans(pieces, F.collect_set("stored_as").alias("stored_as"))
-        # A joined session is stored under its start, and the other starts that its pieces had are deleted.
-        changes = joined.withColumnRenamed("started_at", "start").withColumn(
-            "started_at", F.explode(F.array_union(F.array("start"), "stored_as"))
-        )
-        self.sessions.add(changes, version, deleted=F.col("started_at") != F.col("start"))
+        span = F.struct("started_at", "last")
+        pieces = union_all([sessions.spans(batch), reopened.withColumn("stored_as", span)])
+        joined = sessions.join_spans(pieces, F.collect_set("stored_as").alias("stored_as")).withColumn("span", span)
+        # A joined session is stored under its span, and the other spans that its pieces had are deleted.
+        changes = joined.select("user_id", "read_count", "span", F.inline(F.array_union(F.array("span"), "stored_as")))
+        self.sessions.add(changes, version, deleted=span != F.col("span"))
 
     def result(self) -> DataFrame:
         return sessions.describe(self.sessions.read())
@@ -80,12 +80,11 @@ class RequestFollowUps(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         at = F.coalesce("requested_at", "read_at")
         # A request up to two periods earlier is judged again, by the reads up to two periods later.
-        near = F.array(*(period_number(shifted(at, periods * FOLLOW_UP), DAY) for periods in (-2, 2)))
         _, _, days = concurrently(
             self.spark,
             lambda: self.requests.add(batch.dropna(subset=["request_id"]), version),
             lambda: self.reads.add(batch.dropna(subset=["event_id"]), version),
-            lambda: {day for (day,) in batch.select(F.explode(near)).distinct().collect()},
+            lambda: _days_near(batch, at, 2 * FOLLOW_UP),
         )
         requests, reads = self.requests.read_days(days), self.reads.read_days(days)
 

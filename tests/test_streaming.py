@@ -14,18 +14,21 @@ from pyspark.errors import StreamingQueryException
 
 from manchete.catalogue.keywords import content_texts
 from manchete.models.served import ModelFolders
+from manchete.operators import dense_index
 from manchete.plans import feeds, live
 from manchete.plans.portal import Portal
 from manchete.plans.sql import statement
 from manchete.reading.interactions import article_labels
 from manchete.reading.sequences import follow_ups
 from manchete.sources import files
+from manchete.sources.scratch import scratch_scope
 from manchete.sources.tables import stream_table
 from manchete.streaming.catalogue import LiveCatalogue
 from manchete.streaming.events import DistinctEvents
 from manchete.streaming.intake import InteractionIntake, WeightedReads
 from manchete.streaming.job import StreamJob
-from manchete.streaming.visits import RequestFollowUps
+from manchete.streaming.serving import FeedAnswers
+from manchete.streaming.visits import ReadingSessions, RequestFollowUps
 from tests import made_up
 from tests.support import (
     as_matrix,
@@ -221,6 +224,58 @@ def test_a_wrong_clock_does_not_make_a_batch_read_all_history(spark, tmp_path, m
     assert tuples(job.result()) == [(day, 1, f"p{day}") for day in (-9000, *range(21))]
 
 
+def test_a_wrong_clock_does_not_make_a_batch_read_all_sessions(spark, tmp_path, monkeypatch):
+    def at(hours: float):
+        return made_up.EXPORTED + timedelta(hours=hours)
+
+    def batch(reader: str, hours: list[float]):
+        rows = [(int(4 * hour), reader, f"p{hour}", at(hour)) for hour in hours]
+        return spark.createDataFrame(rows, "event_id long, user_id string, page string, read_at timestamp")
+
+    def counting(days, before):
+        stored = read_days(days, before)
+        scanned.append(len(stored.inputFiles()))
+        return stored
+
+    scanned, job = [], ReadingSessions(spark, str(tmp_path))
+    read_days, noons = job.sessions.read_days, [24 * day + 12 for day in range(20)]
+    monkeypatch.setattr(job.sessions, "read_days", counting)
+    job.apply(batch("ana", noons).union(batch("bot", [step / 2 for step in range(240)])), 1)
+    job.apply(batch("ana", [-9000 * 24, noons[-1] + 0.5]), 2)
+    job.apply(batch("bot", [60.25]), 3)
+    job.apply(batch("bot", [120]), 4)
+    assert scanned == [0, 1, 2, 4]
+    sessions = job.result().toArrow().sort_by([("user_id", "ascending"), ("started_at", "ascending")])
+    assert list(zip(*sessions.select(["started_at", "ended_at", "read_count"]).to_pydict().values())) == [
+        *((at(hour), at(hour), 1) for hour in (-9000 * 24, *noons[:-1])),
+        (at(noons[-1]), at(noons[-1] + 0.5), 2),
+        (at(0), at(120), 242),
+    ]
+
+
+def test_batches_of_requests_share_one_search_index_until_the_model_changes(spark, messy_dir, tmp_path, monkeypatch):
+    def answers(version: int) -> list[tuple]:
+        with scratch_scope(spark):
+            job.apply(portal.requests, version)
+        return tuples(job.result())
+
+    def counting(head, width):
+        heads.append(width)
+        return prepare(head, width)
+
+    monkeypatch.setattr(dense_index, "_capacity", lambda width: 8)
+    portal, heads, prepare = Portal(spark, messy_dir, str(tmp_path)), [], dense_index.Candidates
+    assert all(model.index.has_bins for model in portal.served_models())
+    job = FeedAnswers(spark, portal.folder("answers"), portal.models)
+    monkeypatch.setattr(dense_index, "Candidates", counting)
+    monkeypatch.setattr(dense_index, "_lay_out", None)
+    first = answers(1)
+    assert answers(2)[::2] == first and len(heads) == 2
+    monkeypatch.setattr(dense_index, "_capacity", lambda width: 1000)
+    portal.train_engagement_model()
+    assert answers(3) == [row for row in first for _ in range(3)] and len(heads) == 3
+
+
 def test_an_event_that_is_a_month_late_is_kept_and_its_copy_is_not(spark, tmp_path):
     def event(event_id: int, day: int) -> tuple:
         at = made_up.EXPORTED + timedelta(days=day)
