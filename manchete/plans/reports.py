@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from manchete.catalogue.revisions import current_versions
 from manchete.catalogue.sections import page_sections
 from manchete.operators.relational import profile, union_all
 from manchete.plans.portal import Portal
-from manchete.reading import estimates, events, interactions, reports, sequences
+from manchete.reading import drift, estimates, events, interactions, reports, sequences
 from manchete.reading.histories import history_problems, pages_read, unpack
 from manchete.sources.scratch import stage
 from manchete.sources.tables import table_path
@@ -116,6 +117,18 @@ def article_age_at_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.article_ages(Portal(spark, data_dir).interactions_of(details=["read_at"]))
 
 
+def reading_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch day by day how far live reading has moved from the training data, to tell when to retrain.
+
+    Per `day` of arrival and `user_type`, one row for each `feature`: section, article age, clicks, time and scroll
+    depth. The `distance` runs from 0 for equal distributions to 1 for disjoint ones.
+    """
+    portal = Portal(spark, data_dir)
+    catalogue = portal.rules.categorize(current_versions(portal.articles, portal.updates))
+    trained = portal.interactions_of(details=["read_at", *drift.MEASURES])
+    return drift.daily_drift(trained, drift.live_reads(portal.events, catalogue))
+
+
 def next_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """See where readers go from each article.
 
