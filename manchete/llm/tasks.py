@@ -1,6 +1,5 @@
 """Running NumPy and Arrow steps inside Spark tasks, on blocks of bounded size."""
 
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -8,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -108,14 +107,6 @@ def whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from unfinished
 
 
-class _WithItsCode:
-    def __init__(self, value: Any):
-        self._value = value
-
-    def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self._value),)
-
-
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast an object of bounded size along with its code. A worker keeps it from one task to the next."""
-    return scratch_broadcast(spark, _WithItsCode(model))
+    return scratch_broadcast(spark, model)
