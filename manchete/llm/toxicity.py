@@ -1,83 +1,124 @@
-"""Toxicity scores from two Kneser-Ney models of words: one of toxic texts and one of ordinary texts.
+"""Toxicity scores from Kneser-Ney models of toxic and of ordinary texts.
 
-The evidence is the difference of the two log-likelihoods per word, and a logistic curve turns it into a probability.
-Rare expressions would only add noise to that difference, so they are smoothed through shared counts. A word that is
-not significantly more frequent in one class is counted with all words of its stem, and if that stem is not either,
-with all other such words. Both models also back off to a third one that is made of their pooled counts.
+Each class has a model of its sequences of words, and one of the letters within words, which speaks for the words that
+are too rare to speak for themselves. The evidence is the difference of the log-likelihoods per word, and a logistic
+curve turns it into a probability. The discount of the models and that curve are fitted to examples that the models
+have not seen: every example is scored by models of the other folds.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from manchete.llm.arrays import HashArray, distinct_numbers, mix, owners, run_starts, sums
+from manchete.llm.arrays import mix, owners, run_starts
+from manchete.llm.class_models import CLASSES, ClassModels, Discount, distinct_grams, histories
 from manchete.llm.documents import hidden_name
-from manchete.llm.kneser_ney import START, KneserNey, count_grams, estimate, grams_of
-from manchete.llm.tasks import Columns, map_blocks, share, whole_text, with_measures
-from manchete.llm.texts import Words, plain_words
+from manchete.llm.tasks import Columns, blocks, map_blocks, share, whole_text, with_measures
+from manchete.llm.texts import Words, code_points, plain_words
 from manchete.operators.relational import union_all
 from manchete.sources.scratch import scratch_scope, stage
 
-_ORDINARY, _TOXIC, _POOLED = range(3)
-_OTHER_WORD = START + 1
-_STEM_LETTERS = 4
-_TELLING_WORDS = 30_000
-# What the G statistic with one degree of freedom exceeds by chance once in a thousand times.
-_SIGNIFICANT = 10.83
-# A smaller difference in frequency than this factor rather reflects the languages or sources of the examples.
-_TELLING_FACTOR = 5
-# One example in so many is set aside for the logistic curve, if that leaves enough of each class on both sides.
-_CALIBRATION_EVERY = 5
-_FEWEST_TO_CALIBRATE = 5
+FOLDS = 5
+LETTER_ORDER = 4
+# Fewer letters than this tell a language and not a class, so their counts are shared.
+FEWEST_LETTERS = 3
+DISCOUNTS = (Discount(16, 8), Discount(8, 8), Discount(4, 8), Discount(2, 8), Discount(2, 2), Discount(0.75, 0))
+
 # Ratios beyond this count only by their logarithm, so that a few very short texts do not flatten the curve.
 _LINEAR_RATIO = 0.05
+_BLOCK_BYTES = 1 << 20
+
+
+def _letters(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the letters of the distinct words, and the offsets of these words in them."""
+    points, offsets = code_points(words.distinct)
+    return mix(points.astype(np.uint64)), offsets
+
+
+def _distinct_words(texts: pa.Array) -> Words:
+    words = plain_words(texts)
+    merged = words.distinct.dictionary_encode()
+    return Words(merged.dictionary, merged.indices.to_numpy().astype(np.intp)[words.ids], words.offsets)
+
+
+def _texts_with(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each kind of element, the number of texts that hold it."""
+    held = np.sort(owners(offsets) << 32 | kinds)
+    return np.bincount(held[run_starts(held)] & 0xFFFFFFFF)
+
+
+def _word_grams(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    columns, kinds = distinct_grams(histories(words.distinct_hashes()[words.ids], words.offsets, order))
+    return columns, _texts_with(kinds, words.offsets)
+
+
+def _letter_grams(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    letters, offsets = _letters(words)
+    columns, kinds = distinct_grams(histories(letters, offsets, order))
+    return columns, np.bincount(kinds, _texts_with(words.ids, words.offsets)[owners(offsets)]).astype(np.int64)
+
+
+class _Counts(NamedTuple):
+    """The histories of distinct n-grams, and in long form the `count` of each `gram` in each `cell`: fold and class."""
 
+    columns: list[np.ndarray]
+    gram: np.ndarray
+    cell: np.ndarray
+    count: np.ndarray
 
-def _stem_hashes(words: Words) -> np.ndarray:
-    return mix(words._replace(distinct=pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS)).distinct_hashes())
+    def models(self, discount: Discount, unseen_fold: int, shortest: int) -> ClassModels:
+        size, (fold, label) = len(self.columns[0]), np.divmod(self.cell.astype(np.intp), CLASSES)
+        counts = np.bincount(label * size + self.gram, self.count * (fold != unseen_fold), CLASSES * size)
+        counts = counts.reshape(CLASSES, size)
+        is_seen = counts.any(axis=0)
+        return ClassModels.estimate([each[is_seen] for each in self.columns], counts[:, is_seen], discount, shortest)
 
 
-class _Vocabulary:
-    """Spells a text as n-grams of its telling words and stems, with one symbol for all other words."""
+def _count(examples: DataFrame, grams_of: Callable, order: int) -> _Counts:
+    """Count the n-grams of the examples, whose size bounds the result. A text counts once for whatever it repeats."""
+    names = [f"back_{distance}" for distance in range(order)]
 
-    def __init__(self, hashes: np.ndarray, order: int):
-        self.size, self._order = len(hashes) + 1, order
-        self._symbols = HashArray(hashes, _OTHER_WORD + 1 + np.arange(len(hashes), dtype=np.uint16))
+    def count(block: pa.RecordBatch) -> Iterator[Columns]:
+        cells = block["cell"].to_numpy()
+        for cell in np.unique(cells):
+            columns, counts = grams_of(_distinct_words(block["text"].filter(cells == cell)), order)
+            grams = {name: column.view(np.int64) for name, column in zip(names, columns)}
+            yield {**grams, "cell": np.full(len(counts), cell), "count": counts}
 
-    def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = plain_words(texts)
-        symbols = self._symbols.get(words.distinct_hashes(), self._symbols.get(_stem_hashes(words), _OTHER_WORD))
-        return grams_of(symbols[words.ids], words.offsets, self._order), words.offsets
+    partial_counts = map_blocks(examples, count, " long, ".join([*names, "count", "cell byte"]))
+    table = partial_counts.groupBy(*names, "cell").agg(F.sum("count").cast("int").alias("count")).toArrow()
+    columns, grams = distinct_grams([table[name].to_numpy().view(np.uint64) for name in names])
+    return _Counts(columns, grams.astype(np.int32), table["cell"].to_numpy(), table["count"].to_numpy())
 
 
 class _Models(NamedTuple):
-    vocabulary: _Vocabulary
-    ordinary: KneserNey
-    toxic: KneserNey
-    pooled: KneserNey
+    of_words: ClassModels
+    of_letters: ClassModels
 
-    def log_ratios(self, texts: pa.Array) -> pa.Array:
-        grams, offsets = self.vocabulary.spell(texts)
-        grams, places = distinct_numbers(grams)
-        shared = self.pooled.probabilities(grams, 1 / self.vocabulary.size)
-        ratios = np.log(self.toxic.probabilities(grams, shared) / self.ordinary.probabilities(grams, shared))
-        lengths = np.diff(offsets)
-        return pa.array(sums(ratios[places], offsets) / np.maximum(lengths, 1), mask=lengths == 0)
+    @classmethod
+    def estimate(cls, words: _Counts, letters: _Counts, discount: Discount, unseen_fold: int = -1) -> "_Models":
+        return cls(words.models(discount, unseen_fold, 1), letters.models(discount, unseen_fold, FEWEST_LETTERS))
+
+    def log_ratios(self, words: Words) -> pa.Array:
+        totals = self.of_words.log_ratios(words.distinct_hashes()[words.ids], words.offsets)
+        totals, lengths = totals + words.total(self.of_letters.log_ratios(*_letters(words))), np.diff(words.offsets)
+        return pa.array(totals / np.maximum(lengths, 1), mask=lengths == 0)
 
 
 def _with_log_ratio(docs: DataFrame, models: Broadcast, name: str = "log_ratio") -> DataFrame:
-    return with_measures(docs, lambda texts: {name: models.value.log_ratios(texts)}, f"{name} double")
+    return with_measures(docs, lambda texts: {name: models.value.log_ratios(plain_words(texts))}, f"{name} double")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """The `label` and `text` of at most so many ids per class, those with the smallest hashes. Copies count once."""
+def _examples(docs: DataFrame, labels: DataFrame, per_class: int, most_bytes: int) -> tuple[DataFrame, list[float]]:
+    """The `cell` and `text` of the ids with the smallest hashes, and the share of each class that they make up."""
     is_toxic = (F.col("toxic").cast("int") > 0).cast("int")
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(is_toxic).alias("label"))
     known = stage(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
@@ -89,100 +130,89 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         near = known.where((F.col("label") == label) & (draw * sizes.get(label, 0) < 2 * per_class + 100))
         return near.orderBy(draw, "doc_id").limit(per_class)
 
-    chosen = F.broadcast(union_all(map(drawn, (_ORDINARY, _TOXIC))))
-    return docs.select("doc_id", whole_text()).join(chosen, "doc_id").groupBy("text").agg(F.max("label").alias("label"))
-
-
-def _texts_per_word(block: pa.RecordBatch) -> Iterator[Columns]:
-    words = plain_words(block["text"])
-    for hashes, places in map(distinct_numbers, (words.distinct_hashes(), _stem_hashes(words))):
-        cells = np.sort(owners(words.offsets) << 32 | places[words.ids])
-        texts, found = np.divmod(cells[run_starts(cells)], 1 << 32)
-        counts = np.bincount(2 * found + block["label"].to_numpy()[texts], minlength=2 * len(hashes))
-        yield {"word": hashes.view(np.int64), "ordinary": counts[_ORDINARY::2], "toxic": counts[_TOXIC::2]}
-
-
-def _g_statistic(ordinary_texts: int, toxic_texts: int) -> Column:
-    """Dunning's (1993) measure of how unlikely it is that a word is equally frequent in both classes."""
-
-    def fit(hits: Column, texts: int) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0.0) for part in (hits, texts - hits))
-
-    ordinary, toxic = F.col("ordinary"), F.col("toxic")
-    apart = fit(ordinary, ordinary_texts) + fit(toxic, toxic_texts)
-    return 2 * (apart - fit(ordinary + toxic, ordinary_texts + toxic_texts))
-
-
-def _telling_words(examples: DataFrame, ordinary_texts: int, toxic_texts: int) -> np.ndarray:
-    """The hashes of the words and stems that are in far more texts of one class, the most significant ones first."""
-    partial = map_blocks(examples, _texts_per_word, "word long, ordinary long, toxic long")
-    words = partial.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    rates = F.col("ordinary") * toxic_texts, F.col("toxic") * ordinary_texts
-    telling = (
-        words.where("ordinary + toxic > 1")
-        .where(F.greatest(*rates) >= _TELLING_FACTOR * F.least(*rates))
-        .withColumn("g", _g_statistic(ordinary_texts, toxic_texts))
-        .where(F.col("g") >= _SIGNIFICANT)
-    )
-    return telling.orderBy(F.desc("g"), "word").limit(_TELLING_WORDS).toArrow()["word"].to_numpy().view(np.uint64)
-
-
-def _logistic_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method. A slight penalty keeps them finite where the classes do not overlap."""
-    if len(np.unique(labels)) < 2:
-        return 0.0, float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
+    texts = docs.select("doc_id", whole_text()).join(F.broadcast(union_all(map(drawn, range(CLASSES)))), "doc_id")
+    texts = stage(texts, "labelled-texts")
+    measured = texts.groupBy("doc_id", "label").agg(F.sum(F.octet_length("text")).alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(draw, "doc_id"))
+    fitting = measured.where(F.col("size") <= most_bytes).withColumn("size", so_far)
+    fitting = stage(fitting.where(F.col("size") <= most_bytes), "sample")
+    taken = dict(fitting.groupBy("label").count().collect())
+    sampled = texts.join(F.broadcast(fitting), "doc_id", "left_semi")
+    examples = sampled.groupBy("text").agg(F.max("label").alias("label"))
+    cell = F.pmod(F.xxhash64("text"), F.lit(FOLDS)) * CLASSES + F.col("label")
+    shares = [taken.get(label, 1) / sizes.get(label, 1) for label in range(CLASSES)]
+    return stage(examples.select(cell.alias("cell"), "text"), "examples"), shares
+
+
+def _score_fold(counts: Broadcast, discounts: Sequence[Discount], examples: pa.Table) -> pa.Table:
+    """The `log_ratio` of the examples of one fold under each discount, by models of the other folds."""
+    texts, (folds, labels) = examples["text"].combine_chunks(), np.divmod(examples["cell"].to_numpy(), CLASSES)
+    words, scored = [plain_words(texts[block]) for block in blocks(texts, _BLOCK_BYTES)], []
+    for number, discount in enumerate(discounts):
+        models = _Models.estimate(*counts.value, discount, folds[0])
+        ratios = pa.concat_arrays(list(map(models.log_ratios, words)))
+        scored.append(pa.table({"discount": np.full(len(labels), number), "log_ratio": ratios, "label": labels}))
+    return pa.concat_tables(scored).drop_null()
+
+
+def _logistic_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
+    """Loss, slope and intercept by Newton's method. A slight penalty keeps them finite where the classes lie apart."""
+    if len(np.unique(labels)) < CLASSES:
+        return 0.0, 0.0, float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
     features = np.column_stack([evidence, np.ones(len(evidence))])
     weights, penalty = np.zeros(2), 1e-3 * np.eye(2)
 
     def loss(weights: np.ndarray) -> float:
         return np.logaddexp(0, (1 - 2 * labels) * (features @ weights)).sum() + weights @ penalty @ weights / 2
 
-    for _ in range(50):
+    for _ in range(25):
         chances = (1 + np.tanh(features @ weights / 2)) / 2
         curvature = features.T * (chances * (1 - chances)) @ features + penalty
         step = np.linalg.solve(curvature, features.T @ (chances - labels) + penalty @ weights)
         weights = min((weights - step * length for length in (1, 0.25, 0.05, 0)), key=loss)
-    return float(weights[0]), float(weights[1])
+    return float(loss(weights)), float(weights[0]), float(weights[1])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The broadcast word models, and the logistic curve over their log-likelihood ratio per word."""
+    """The broadcast models with their `discount`, and the logistic curve over their log-likelihood ratio per word."""
 
     models: Broadcast
+    discount: Discount
     slope: float
     intercept: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, per_class: int = 20_000, order: int = 2) -> "ToxicityModel":
+    def fit(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        per_class: int = 20_000,
+        bytes_per_class: int = 6 << 20,
+        order: int = 2,
+        discounts: Sequence[Discount] = DISCOUNTS,
+    ) -> "ToxicityModel":
         """Learn from the documents that `labels` marks by `doc_id` as `toxic` (1) or not (0).
 
-        The training sample is bounded: it has at most `per_class` ids of each class, drawn by their hash. Null ids and
-        labels are ignored, an id or text with both labels is toxic, and equal texts count once. Without examples of
-        both classes all texts get one score, which is below one half unless there are only toxic examples.
+        The training sample is bounded: of each class it has the whole texts of at most `per_class` ids, drawn by their
+        hash, with at most `bytes_per_class` together. Scores reflect the ratio of the classes among all labels. Null
+        ids and labels are ignored, an id or text with both labels is toxic, and equal texts count once. Without
+        examples of both classes all texts get one score, which is below one half unless all examples are toxic.
         """
         spark = docs.sparkSession
         with scratch_scope(spark):
-            set_aside = F.xxhash64("text") % _CALIBRATION_EVERY == 0
-            examples = stage(_examples(docs, labels, per_class).withColumn("set_aside", set_aside), "examples")
-            cells = examples.groupBy("label", "set_aside").agg(F.count("*").alias("texts")).collect()
-            training = calibration = examples
-            if sum(cell.texts >= _FEWEST_TO_CALIBRATE for cell in cells) == 4:
-                training, calibration = examples.where("NOT set_aside"), examples.where("set_aside")
-                cells = [cell for cell in cells if not cell.set_aside]
-            sizes = [sum(cell.texts for cell in cells if cell.label == label) for label in (_ORDINARY, _TOXIC)]
-
-            vocabulary = _Vocabulary(_telling_words(training, *sizes), order)
-            counts = (
-                count_grams(training, vocabulary.spell)
-                .withColumn("label", F.explode(F.array("label", F.lit(_POOLED))))
-                .groupBy("label", "gram")
-                .agg(F.sum("count").alias("count"))
-            )
-            models = share(spark, _Models(vocabulary, *estimate(counts, _POOLED + 1, order)))
-            measured = _with_log_ratio(calibration, models).select("log_ratio", "label").dropna().toArrow()
-        ratios, outcomes = (column.to_numpy() for column in measured.sort_by("log_ratio").columns)
-        return cls(models, *_logistic_curve(np.arcsinh(ratios / _LINEAR_RATIO), outcomes))
+            examples, (ordinary_share, toxic_share) = _examples(docs, labels, per_class, bytes_per_class)
+            counts = _count(examples, _word_grams, order), _count(examples, _letter_grams, LETTER_ORDER)
+            score = partial(_score_fold, share(spark, counts), discounts)
+            folds = examples.withColumn("fold", F.expr(f"int(cell div {CLASSES})")).repartitionById(FOLDS, "fold")
+            schema = "discount long, log_ratio double, label long"
+            measured = folds.groupBy("fold").applyInArrow(lambda fold: score(fold), schema).toArrow()
+        numbers, ratios, outcomes = (column.to_numpy() for column in measured.sort_by("log_ratio").columns)
+        evidence = np.arcsinh(ratios / _LINEAR_RATIO)
+        curves = [_logistic_curve(evidence[numbers == at], outcomes[numbers == at]) for at in range(len(discounts))]
+        discount, (_, slope, intercept) = min(zip(discounts, curves), key=lambda tried: round(tried[1][0], 3))
+        models = share(spark, _Models.estimate(*counts, discount))
+        return cls(models, discount, slope, intercept + math.log(ordinary_share / toxic_share))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `log_ratio`, the evidence per word; `score`, from 0 to 1; and `predicted`, 1 from a score of one half on.
