@@ -1,31 +1,30 @@
 """Interpolated Kneser-Ney models (Chen and Goodman, 1998) of sequences of 16-bit symbols, one model per label.
 
 An n-gram of up to four symbols is one 64-bit number, with its last symbol in the lowest bits. Spark counts the
-n-grams of all texts and derives the continuation counts of the lower orders. A model then stores its most frequent
-n-grams, so that it can be broadcast, and hands the mass of all others to the next lower order.
+n-grams of all texts and derives the continuation counts of the lower orders. Nothing is pruned.
+
+The cost of a symbol in bits is written as a sum, with one term for each known context before it and one for each known
+n-gram that ends at it. The terms can therefore be dealt to shards of any size, whose sums add up to the exact cost.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.llm.arrays import HashArray
-from manchete.llm.pruning import count_levels, least_count_within
+from manchete.llm.arrays import HashArray, offsets_of, ranges
 from manchete.llm.tasks import Columns, blocks, map_batches
-from manchete.operators.relational import count_by, union_all, with_total
-from manchete.sources.scratch import scratch_scope, stage
+from manchete.operators.relational import count_by, lookup, union_all
+from manchete.sources.scratch import stage
 
 SYMBOL_BITS = 16
 SYMBOLS = 1 << SYMBOL_BITS
 # The symbol that stands before the start of a text.
 START = 0
-# The most n-grams in all models together. Each takes at most 32 bytes.
-MODEL_GRAMS = 2_000_000
 
 # Turns a block of texts into all their n-grams and the offsets of the texts in them.
 Spelling = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -49,30 +48,38 @@ def grams_of(symbols: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray
     return lanes.view("<u8").ravel()
 
 
-class _Level(NamedTuple):
-    """One order of a model: the discounted probability of each n-gram, and the mass that each context leaves over."""
-
-    discounted: HashArray
-    left_over: HashArray
+class _Terms:
+    """The terms of one kind: for each n-gram or context, the labels that know it and the bits that it adds to each."""
 
+    def __init__(self, keys: np.ndarray, labels: np.ndarray, bits: np.ndarray):
+        order = np.argsort(keys)
+        distinct, counts = np.unique(keys, return_counts=True)
+        self._places = HashArray(distinct.view(np.uint64), np.arange(len(distinct), dtype=np.int32))
+        self._offsets, self._labels, self._bits = offsets_of(np.append(counts, 0)), labels[order], bits[order]
 
-def _level(grams: np.ndarray, discounted: np.ndarray) -> _Level:
-    contexts, of_gram = np.unique(grams >> np.uint64(SYMBOL_BITS), return_inverse=True)
-    return _Level(HashArray(grams, discounted), HashArray(contexts, 1.0 - np.bincount(of_gram, discounted)))
+    def add_to(self, totals: np.ndarray, keys: np.ndarray) -> None:
+        places = self._places.get(keys, len(self._offsets) - 2)
+        counts = self._offsets[places + 1] - self._offsets[places]
+        found = ranges(self._offsets[places], counts)
+        totals[self._labels[found], np.repeat(np.arange(len(keys)), counts)] += self._bits[found]
 
 
-class KneserNey(NamedTuple):
-    """A model's levels, from single symbols up."""
+class Shard:
+    """Some rows of `model_terms`, in sorted hash arrays."""
 
-    levels: list[_Level]
+    def __init__(self, terms: pa.Table):
+        self._kinds = {}
+        for kind in terms.group_by(["n", "is_context"]).aggregate([]).to_pylist():
+            alike = terms.filter((pc.field("n") == kind["n"]) & (pc.field("is_context") == kind["is_context"]))
+            arrays = (alike[name].to_numpy() for name in ("key", "label", "bits"))
+            self._kinds[kind["n"], kind["is_context"]] = _Terms(*arrays)
 
-    def probabilities(self, grams: np.ndarray, base: np.ndarray | float) -> np.ndarray:
-        """How likely each n-gram's last symbol is after the others. The lowest order backs off to `base`."""
-        for order, level in enumerate(self.levels, 1):
-            endings = grams & np.uint64(_mask(order))
-            weights = level.left_over.get(endings >> np.uint64(SYMBOL_BITS), 1.0)
-            base = level.discounted.get(endings, 0.0) + weights * base
-        return base
+    def bits(self, grams: np.ndarray, labels: int) -> np.ndarray:
+        """Per label, what this shard adds to the `SYMBOL_BITS` that the last symbol of each n-gram costs unmodelled."""
+        totals = np.zeros((labels, len(grams)))
+        for (order, is_context), terms in sorted(self._kinds.items()):
+            terms.add_to(totals, (grams & np.uint64(_mask(order))) >> np.uint64(SYMBOL_BITS * is_context))
+        return totals
 
 
 def count_grams(examples: DataFrame, spell: Spelling) -> DataFrame:
@@ -101,36 +108,30 @@ def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
     return union_all(orders)
 
 
-def _rules(counts: DataFrame, labels: int, order: int, most_grams: int) -> DataFrame:
-    """For each label and order, its `discount` and the `least` count of a stored n-gram."""
-    histograms = defaultdict(list)
-    for level in count_levels(counts, "label", "n"):
-        histograms[level.label, level.n].append(level)
-    rules = []
-    for (label, n), levels in histograms.items():
-        once, twice = (sum(level.entries for level in levels if level.most == count) for count in (1, 2))
-        # Ney's estimate, drawn towards 3/4 where there are too few rare n-grams to tell.
-        discount = (once + 3) / (once + 2 * twice + 4)
-        least = least_count_within(levels, most_grams // (labels * order))
-        rules.append({"label": label, "n": n, "discount": discount, "least": least})
-    schema = pa.schema({"label": pa.int32(), "n": pa.int32(), "discount": pa.float64(), "least": pa.int64()})
-    return counts.sparkSession.createDataFrame(pa.Table.from_pylist(rules, schema))
-
-
-def estimate(counts: DataFrame, labels: int, order: int, most_grams: int = MODEL_GRAMS) -> list[KneserNey]:
-    """From the result of `count_grams`, the models of the labels from 0 on. One without counts is just its base."""
-    with scratch_scope(counts.sparkSession):
-        counts = stage(_with_lower_orders(stage(counts, "grams"), order), "all-grams")
-        placed = counts.withColumn("context", F.shiftrightunsigned("gram", SYMBOL_BITS))
-        stored = (
-            with_total(placed, ["label", "n", "context"], "count", "total")
-            .join(F.broadcast(_rules(counts, labels, order, most_grams)), ["label", "n"])
-            .where(F.col("count") >= F.col("least"))
-            .select("label", "n", "gram", ((F.col("count") - F.col("discount")) / F.col("total")).alias("discounted"))
-            .toArrow()
-            .sort_by([("label", "ascending"), ("n", "ascending"), ("gram", "ascending")])
-        )
-    label, n, grams, discounted = (column.to_numpy() for column in stored.columns)
-    cuts = np.searchsorted(label * order + n - 1, np.arange(1, labels * order))
-    levels = list(map(_level, np.split(grams.view(np.uint64), cuts), np.split(discounted, cuts)))
-    return [KneserNey(levels[label * order : (label + 1) * order]) for label in range(labels)]
+def model_terms(counts: DataFrame, order: int) -> DataFrame:
+    """From the result of `count_grams`, the `bits` of each `key` under each `label`.
+
+    A key is an n-gram of the order `n` or, if it `is_context`, all but the last symbol of one.
+    """
+    counts = stage(_with_lower_orders(stage(counts, "grams"), order), "all-grams")
+    counts = counts.withColumn("context", F.shiftrightunsigned("gram", SYMBOL_BITS))
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    # Ney's estimate, drawn towards 3/4 where there are too few rare n-grams to tell.
+    discounts = counts.groupBy("label", "n").agg(((once + 3) / (once + 2 * twice + 4)).alias("discount"))
+    contexts = counts.groupBy("label", "n", "context").agg(F.sum("count").alias("total"), F.count("*").alias("kinds"))
+    contexts = lookup(contexts, discounts, ["label", "n"]).withColumn("left_over", F.expr("discount * kinds / total"))
+    contexts = stage(contexts, "contexts")
+    grams = lookup(counts, contexts, ["label", "n", "context"])
+    grams = grams.select("label", "n", "gram", "left_over", F.expr("(count - discount) / total").alias("own"))
+    grams = stage(grams, "discounted")
+
+    # What the lower orders give an n-gram's last symbol, built up through its ever longer endings.
+    backed = grams.withColumn("lower", F.lit(1 / SYMBOLS))
+    for shorter in range(1, order):
+        endings = grams.where(F.col("n") == shorter).drop("n").toDF("label", "ending", "its_left_over", "its_own")
+        backed = backed.withColumn("ending", F.when(F.col("n") > shorter, F.col("gram").bitwiseAND(_mask(shorter))))
+        lower = F.expr("coalesce(its_own + its_left_over * lower, lower)").alias("lower")
+        backed = lookup(backed, endings, ["label", "ending"], "left").select(*grams.columns, lower)
+    of_grams = backed.select("label", "n", F.lit(False), "gram", -F.log2(F.expr("1 + own / (left_over * lower)")))
+    of_contexts = contexts.select("label", "n", F.lit(True), "context", -F.log2("left_over"))
+    return of_grams.union(of_contexts).toDF("label", "n", "is_context", "key", "bits")

@@ -1,10 +1,13 @@
 """Language identification by one Kneser-Ney model of characters per language.
 
-A text gets the language under which its cross-entropy per character is lowest. Labelled texts that the models have
-not seen then calibrate two things: how sure such a choice is, and how high a cross-entropy must be for the text to be
-rejected as none of the known languages.
+A text gets the language under which its cross-entropy per character is lowest. Each half of the labelled texts is also
+measured by models of the other half, which calibrates two things: how sure such a choice is, and how high a
+cross-entropy must be for the text to be rejected as none of the known languages.
+
+The models are a stored table that is broadcast in shards of bounded size, with one pass over the texts for each.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,18 +17,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from manchete.functions.vectors import weighted_sum
 from manchete.llm.arrays import distinct_numbers, sums
-from manchete.llm.kneser_ney import SYMBOLS, KneserNey, count_grams, estimate, grams_of
-from manchete.llm.tasks import Columns, share, whole_text, with_measures
+from manchete.llm.documents import hidden_name
+from manchete.llm.kneser_ney import SYMBOL_BITS, SYMBOLS, Shard, count_grams, grams_of, model_terms
+from manchete.llm.tasks import BLOCK_BYTES, Columns, share, whole_text, with_measures
 from manchete.llm.texts import CODE_POINTS, SURROGATES, character_class, code_points
+from manchete.operators.blocks import to_vectors
+from manchete.operators.relational import lookup, union_all
 from manchete.sources.scratch import scratch_scope, stage
 
 UNDETERMINED = "und"
+MOST_LANGUAGES = 10_000
+# About so many terms of the models, of at most 32 bytes each, are broadcast at once. No result depends on it.
+SHARD_TERMS = 4_000_000
 
 _GAP = ord(" ")
-# One text in so many is set aside for calibration, in the languages that have enough texts to spare some.
-_CALIBRATION_EVERY = 10
-_FEWEST_TO_CALIBRATE = 50
+_HALVES = 2
+# With more languages the blocks of text shrink, since each n-gram of a block has a cost in every language.
+_LANGUAGES_PER_BLOCK = 32
 # From about this length on, the cross-entropy of a text varies more with its subject than by chance.
 _SETTLED_LENGTH = 1000
 _SHARPNESSES = [2 ** (step / 2) for step in range(-10, 7)]
@@ -55,23 +65,41 @@ class _Alphabet:
 
 
 class _Models(NamedTuple):
-    alphabet: _Alphabet
-    by_language: list[KneserNey]
-
-    def measure(self, texts: pa.Array) -> Columns:
-        grams, offsets = self.alphabet.spell(texts)
-        grams, places = distinct_numbers(grams)
-        lengths = np.diff(offsets)
-        entropies = np.zeros((len(texts), len(self.by_language)))
-        for language, model in enumerate(self.by_language):
-            bits = -np.log2(model.probabilities(grams, 1 / SYMBOLS))
-            entropies[:, language] = sums(bits[places], offsets) / np.maximum(lengths, 1)
-        return {"n_characters": lengths, "cross_entropies": entropies.tolist()}
-
-
-def _with_entropies(docs: DataFrame, models: Broadcast) -> DataFrame:
-    schema = "n_characters long, cross_entropies array<double>"
-    return with_measures(docs, lambda texts: models.value.measure(texts), schema)
+    """The stored `model_terms` of so many languages, and the broadcast alphabet."""
+
+    terms: DataFrame
+    languages: int
+    alphabet: Broadcast
+
+    def with_entropies(self, docs: DataFrame) -> DataFrame:
+        shards = math.ceil(self.terms.count() / SHARD_TERMS)
+        if shards <= 1:
+            return self._measure(docs, self.terms, SYMBOL_BITS)
+        key, digest, parts = hidden_name("digest"), F.unhex(F.sha2(whole_text(), 256)), []
+        for number in range(shards):
+            terms = self.terms.where(F.pmod(F.xxhash64("key"), F.lit(shards)) == number)
+            with scratch_scope(docs.sparkSession) as scope:
+                measured = self._measure(docs.select(digest.alias(key), "text"), terms, SYMBOL_BITS * (not number))
+                broadcasts = scope.pop_all()
+            with broadcasts:
+                parts.append(stage(measured.drop("text").dropDuplicates([key]), "entropies"))
+        total = weighted_sum("cross_entropies", "weight", self.languages).alias("cross_entropies")
+        summed = union_all(parts).withColumn("weight", F.lit(1)).groupBy(key, "n_characters").agg(total)
+        return lookup(docs.drop(*summed.columns).withColumn(key, digest), summed, key).drop(key)
+
+    def _measure(self, docs: DataFrame, terms: DataFrame, base: float) -> DataFrame:
+        shard, (_, languages, alphabet) = share(docs.sparkSession, Shard(terms.toArrow())), self
+
+        def measure(texts: pa.Array) -> Columns:
+            grams, offsets = alphabet.value.spell(texts)
+            grams, places = distinct_numbers(grams)
+            lengths, entropies = np.diff(offsets), np.zeros((len(texts), languages))
+            for language, bits in enumerate(shard.value.bits(grams, languages) + base):
+                entropies[:, language] = sums(bits[places], offsets) / np.maximum(lengths, 1)
+            return {"n_characters": lengths, "cross_entropies": to_vectors(entropies)}
+
+        block_bytes = BLOCK_BYTES * _LANGUAGES_PER_BLOCK // max(languages, _LANGUAGES_PER_BLOCK)
+        return with_measures(docs, measure, "n_characters long, cross_entropies array<double>", block_bytes)
 
 
 def _confidence(entropy: Column, sharpness: Column | float) -> Column:
@@ -92,8 +120,8 @@ def _entry(values: list, kind: str, place: Column) -> Column:
 class Calibration(NamedTuple):
     """The median cross-entropy of each language, the most surprise that is accepted, and the scale of confidences."""
 
-    usual_entropies: list[float | None]
-    most_surprise: float | None
+    usual_entropies: list[float]
+    most_surprise: float
     sharpness: float
 
 
@@ -101,9 +129,9 @@ def _calibrate(measured: DataFrame, languages: int, false_rejections: float) ->
     """Values are rounded, so that the exact percentiles are taken from histograms of bounded size."""
     own = F.get("cross_entropies", F.col("label"))
     medians = dict(measured.groupBy("label").agg(F.median(F.round(own, 3))).collect())
-    usual = [medians.get(label) for label in range(languages)]
+    usual = [medians.get(label, SYMBOL_BITS / 2) for label in range(languages)]
     if not medians:
-        return Calibration(usual, None, 1.0)
+        return Calibration(usual, 0.0, 1.0)
     surprise = F.round(_surprise(own, _entry(usual, "double", F.col("label"))), 1)
     loss = -F.log(F.greatest(_confidence(own, F.col("sharpness")), F.lit(1e-6)))
     losses = measured.withColumn("sharpness", F.explode(F.lit(_SHARPNESSES))).groupBy("sharpness").agg(F.avg(loss))
@@ -115,35 +143,44 @@ def _calibrate(measured: DataFrame, languages: int, false_rejections: float) ->
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The known languages in alphabetical order, their broadcast models, and the calibration."""
+    """The known languages in alphabetical order, their models, and the calibration."""
 
     languages: list[str]
-    models: Broadcast
+    models: _Models
     calibration: Calibration
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4, false_rejections: float = 0.01) -> "LanguageIdentifier":
         """Learn from the `text` of all rows that have a `lang`. Repeated rows count as often as they occur.
 
-        `false_rejections` is the share of texts in a known language that may be rejected. A language with fewer than
-        50 texts is learned but not calibrated, and no text is rejected from it.
+        `false_rejections` is the share of texts in a known language that may be rejected. A language whose few texts
+        all fall into one half cannot be measured, and is expected to save half of a character's unmodelled bits.
+        More than `MOST_LANGUAGES` values of `lang` are taken for a mistake.
         """
         spark = docs.sparkSession
         labelled = docs.select(F.col("lang").cast("string"), whole_text()).where(F.col("lang").isNotNull())
-        sizes = dict(labelled.groupBy("lang").count().collect())
-        languages = sorted(sizes)
-        label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-        labelled = labelled.withColumn("label", label.cast("int"))
-        can_spare = F.col("lang").isin([name for name in languages if sizes[name] >= _FEWEST_TO_CALIBRATE])
-        set_aside = can_spare & (F.xxhash64("text") % _CALIBRATION_EVERY == 0)
-
-        alphabet = share(spark, _Alphabet(order))
-        counts = count_grams(labelled.where(~set_aside), lambda texts: alphabet.value.spell(texts))
-        models = share(spark, _Models(alphabet.value, estimate(counts, len(languages), order)))
-        alphabet.destroy()
+        languages = sorted(name for (name,) in labelled.select("lang").distinct().take(MOST_LANGUAGES + 1))
+        if (count := len(languages)) > MOST_LANGUAGES:
+            raise ValueError(f"The column lang has more than {MOST_LANGUAGES} values")
+        language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
+        half = F.pmod(F.xxhash64("text"), F.lit(_HALVES)).cast("int")
+
+        # Three sets of models are estimated at once: one from each half, and the last from all texts.
+        alphabet, label = share(spark, _Alphabet(order)), F.col("label")
+        counts = count_grams(labelled.withColumn("label", half * count + language), lambda t: alphabet.value.spell(t))
+        counts = counts.withColumn("label", F.explode(F.array(label, label % count + _HALVES * count)))
+        terms = stage(model_terms(counts.groupBy("label", "gram").agg(F.sum("count").alias("count")), order), "terms")
+        *halves, whole = (
+            _Models(terms.withColumn("label", label - first).where(label.between(0, count - 1)), count, alphabet)
+            for first in (0, count, _HALVES * count)
+        )
         with scratch_scope(spark):
-            measured = _with_entropies(labelled.where(set_aside), models).where("n_characters > 0").drop("text")
-            return cls(languages, models, _calibrate(stage(measured, "entropies"), len(languages), false_rejections))
+            labelled = labelled.withColumn("label", language)
+            unseen = union_all(models.with_entropies(labelled.where(half != at)) for at, models in enumerate(halves))
+            # Just an empty model gives every symbol the cost that it has unmodelled.
+            is_modelled = (F.col("n_characters") > 0) & (F.get("cross_entropies", label) != SYMBOL_BITS)
+            unseen = stage(unseen.where(is_modelled).drop("text"), "entropies")
+            return cls(languages, whole, _calibrate(unseen, count, false_rejections))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, its probability as `score`, and whether the text is `rejected` as in no known language.
@@ -156,10 +193,10 @@ class LanguageIdentifier:
         lowest = F.array_min("cross_entropies")
         best = (F.array_position("cross_entropies", lowest) - 1).cast("int")
         is_determined = (F.col("n_characters") > 0) & lowest.isNotNull()
-        is_strange = _surprise(lowest, _entry(usual_entropies, "double", best)) > F.lit(most_surprise).cast("double")
+        is_strange = _surprise(lowest, _entry(usual_entropies, "double", best)) > most_surprise
         verdicts = {
             "lang_pred": F.when(is_determined, _entry(self.languages, "string", best)).otherwise(UNDETERMINED),
             "score": F.when(is_determined, _confidence(lowest, sharpness)).otherwise(0.0),
-            "rejected": F.when(is_determined, F.coalesce(is_strange, F.lit(False))).otherwise(True),
+            "rejected": F.when(is_determined, is_strange).otherwise(True),
         }
-        return _with_entropies(docs, self.models).withColumns(verdicts)
+        return self.models.with_entropies(docs).withColumns(verdicts)

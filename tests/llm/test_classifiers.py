@@ -1,53 +1,69 @@
 """Kneser-Ney models against their definition, and the language and toxicity classifiers on held-out texts."""
 
-from collections import Counter
+import math
+import random
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from zlib import crc32
 
 import numpy as np
 import pytest
 
-from manchete.llm import jobs
-from manchete.llm.kneser_ney import SYMBOLS, count_grams, estimate, grams_of
+from manchete.llm import jobs, languages
+from manchete.llm.class_models import Discount
+from manchete.llm.kneser_ney import SYMBOLS
 from manchete.llm.languages import LanguageIdentifier
-from manchete.llm.texts import code_points
-from manchete.llm.toxicity import ToxicityModel
+from manchete.llm.toxicity import DISCOUNTS, ToxicityModel
 from tests.llm.corpora import ODD_ROWS, frame, prose, read_rows, with_clashes
 
 OTHER_SYLLABLES = ("sch", "ung", "ei", "zu", "keit", "ö", "pf")
 # Made-up insults.
 INSULTS = ("Grobnik!", "snarfle,", "wazzock")
 LABELS = "doc_id long, toxic int"
+LABELLED = "doc_id long, text string, lang string"
 
 
-def by_definition(texts: list[str], gram: str) -> float:
-    """The interpolated Kneser-Ney probability of the last of three characters."""
-    counts = [Counter(f"\0\0{text}"[at : at + 3] for text in texts for at in range(len(text)))]
-    while len(counts) < 3:
+def grams(tokens: Sequence[str], order: int) -> list[tuple]:
+    padded = (None,) * (order - 1) + tuple(tokens)
+    return [padded[at : at + order] for at in range(len(tokens))]
+
+
+def cross_entropy(texts: list[str], text: str) -> float:
+    """By the definition of an interpolated Kneser-Ney model of four characters."""
+    counts = [Counter(gram for each in texts for gram in grams(each, 4))]
+    while len(counts) < 4:
         counts.insert(0, Counter(seen[1:] for seen in counts[0]))
-    probability = 1 / SYMBOLS
+    chances = np.full(len(text), 1 / SYMBOLS)
     for order, counted in enumerate(counts, 1):
-        ending, times = gram[-order:], Counter(counted.values())
+        times, after = Counter(counted.values()), defaultdict(list)
         discount = (times[1] + 3) / (times[1] + 2 * times[2] + 4)
-        if after := [count for seen, count in counted.items() if seen[:-1] == ending[:-1]]:
-            probability = (max(counted[ending] - discount, 0) + discount * len(after) * probability) / sum(after)
-    return probability
-
-
-def packed(grams: list[str]) -> np.ndarray:
-    return grams_of(np.array(list(map(ord, "".join(grams)))), np.arange(0, 3 * len(grams) + 1, 3), 3)[2::3]
-
-
-def test_models_follow_the_definition_and_stay_normalized_when_pruned(spark):
-    rows = [(n % 2, prose(n, 40)) for n in range(8)] + [(0, ""), (1, "b")]
-    examples = frame(spark, rows, "label int, text string")
-    counts = count_grams(examples, lambda texts: (grams_of(*code_points(texts), 3), None))
-    grams = ["\0\0b", "\0ba", "tum", "um ", "mba", "zzz", "baz", "zba"]
-    for label, model in enumerate(estimate(counts, 3, 3)):
-        wanted = [by_definition([text for own, text in rows if own == label], gram) for gram in grams]
-        np.testing.assert_allclose(model.probabilities(packed(grams), 1 / SYMBOLS), wanted, rtol=1e-9)
-    pruned = estimate(counts, 2, 3, most_grams=120)[0]
-    for context in packed(["tu\0", "zz\0", "\0\0\0"]):
-        every_next = context + np.arange(SYMBOLS, dtype=np.uint64)
-        assert pruned.probabilities(every_next, 1 / SYMBOLS).sum() == pytest.approx(1)
+        for seen, count in counted.items():
+            after[seen[:-1]].append(count)
+        for at, gram in enumerate(grams(text, order)):
+            if seen := after[gram[:-1]]:
+                chances[at] = (max(counted[gram] - discount, 0) + discount * len(seen) * chances[at]) / sum(seen)
+    return -np.log2(chances).mean()
+
+
+@pytest.mark.parametrize("shard_terms", [languages.SHARD_TERMS, 900])
+def test_cross_entropies_follow_the_definition_however_little_is_broadcast(spark, monkeypatch, shard_terms):
+    monkeypatch.setattr(languages, "SHARD_TERMS", shard_terms)
+    known = {"aa": [prose(n, 40) for n in range(6)], "bb": [prose(n, 40, OTHER_SYLLABLES) for n in range(6)]}
+    known["cc"] = ["b"]
+    rows = [(None, text, name) for name, texts in known.items() for text in texts]
+    identifier = LanguageIdentifier.fit(frame(spark, rows, LABELLED))
+    assert identifier.models.terms.count() > 1800
+    new = [prose(9, 30), prose(9, 30), prose(9, 30, OTHER_SYLLABLES), "zzz baz", "b"]
+    predicted = identifier.predict(with_clashes(frame(spark, enumerate(new)), "n_characters")).orderBy("doc_id")
+    wanted = [[cross_entropy(texts, text) for texts in known.values()] for text in new]
+    np.testing.assert_allclose([row.cross_entropies for row in predicted.collect()], wanted, rtol=1e-9)
+
+
+def test_a_language_with_few_texts_rejects_another_script(spark):
+    identifier = LanguageIdentifier.fit(frame(spark, [(n, prose(n, 60), "aa") for n in range(8)], LABELLED))
+    predicted = identifier.predict(frame(spark, [(1, prose(99, 60)), (2, "ζωή και θάλασσα")]))
+    assert dict(predicted.select("doc_id", "rejected").collect()) == {1: False, 2: True}
 
 
 def test_languages_are_told_apart_and_unknown_ones_rejected(spark):
@@ -113,3 +129,71 @@ def test_held_out_toxicity_of_the_sample(spark, sample_dir):
     scored = jobs.score_toxicity(spark, sample_dir).collect()
     outcomes = Counter((truth[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in truth)
     assert outcomes[1, 1] >= 2 * outcomes[1, 0] and outcomes[0, 0] >= 30 * outcomes[0, 1]
+
+
+def class_log_ratio(counts: list[Counter], order: int, discount: Discount, shortest: int = 1) -> Callable:
+    """By the definition of two Kneser-Ney models that back off to what both have given up."""
+    least = min(each.total() for each in counts)
+    scales = [least / each.total() for each in counts]
+    counts, levels = [Counter({gram: n * scale for gram, n in c.items()}) for c, scale in zip(counts, scales)], []
+    for _ in range(order):
+        kept, totals, given, lower = ([Counter(), Counter()] for _ in range(4))
+        for own in (0, 1):
+            for gram, count in counts[own].items():
+                given_up = min(count, discount.fixed + discount.per_other * counts[1 - own][gram])
+                given_up = given_up if len(gram) - gram.count(None) >= shortest else count
+                kept[own][gram] = count - given_up
+                totals[own][gram[:-1]] += count
+                given[own][gram[:-1]] += given_up
+                lower[own][gram[1:] or gram] += given_up
+        counts, levels = lower, [(kept, totals, given), *levels]
+    shared = counts[0] + counts[1]
+    size = shared.total() + 1
+
+    def chance(gram: tuple, own: int) -> float:
+        probability = shared.get(gram[-1:], 1) / size
+        for length, (kept, totals, given) in enumerate(levels, 1):
+            if total := totals[own][context := gram[-length:-1]]:
+                probability = (kept[own][gram[-length:]] + given[own][context] * probability) / total
+        return probability
+
+    return lambda tokens: sum(math.log(chance(gram, 1) / chance(gram, 0)) for gram in grams(tokens, order))
+
+
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+@pytest.mark.parametrize("discount", [DISCOUNTS[-1], Discount(2, 2)])
+def test_every_log_ratio_follows_the_definition(spark, discount):
+    rows = [(n, insulting(n, 60) if n % 3 == 0 else prose(n, 60)) for n in range(90)]
+    labels = [(n, int(n % 3 == 0)) for n, _ in rows if crc32(str(n).encode()) % 5]
+    of_words, of_letters = [Counter(), Counter()], [Counter(), Counter()]
+    for number, label in labels:
+        words = words_of(rows[number][1])
+        of_words[label].update(set(grams(words, 2)))
+        of_letters[label].update(gram for word in set(words) for gram in grams(word, 4))
+    by_words, by_letters = class_log_ratio(of_words, 2, discount), class_log_ratio(of_letters, 4, discount, 3)
+    texts = [words_of(text) for _, text in rows]
+    wanted = [(by_words(words) + sum(map(by_letters, words))) / len(words) for words in texts]
+    model = ToxicityModel.fit(frame(spark, rows), frame(spark, labels, LABELS), discounts=[discount])
+    found = model.score(frame(spark, rows)).orderBy("doc_id").collect()
+    np.testing.assert_allclose([row.log_ratio for row in found], wanted, atol=1e-9)
+
+
+def test_classes_that_differ_only_in_word_order_are_told_apart(spark):
+    def text(number: int) -> str:
+        pairs = random.Random(number).choices(range(20), k=20)
+        return " ".join(f"you{pair} are{pair} and" if number % 2 else f"are{pair} you{pair} and" for pair in pairs)
+
+    docs = frame(spark, [(number, text(number)) for number in range(300)])
+    model = ToxicityModel.fit(docs, frame(spark, [(number, number % 2) for number in range(200)], LABELS))
+    assert all(row.predicted == row.doc_id % 2 for row in model.score(docs).collect())
+
+
+@pytest.mark.parametrize("bound", [{"per_class": 100}, {"bytes_per_class": 13_000}])
+def test_a_bounded_sample_keeps_the_true_ratio_of_the_classes(spark, bound):
+    docs = frame(spark, [(number, prose(number, 20)) for number in range(1500)])
+    labels = frame(spark, [(number, int(number % 10 == 0)) for number in range(1000)], LABELS)
+    unseen = ToxicityModel.fit(docs, labels, **bound).score(docs.where("doc_id >= 1000")).collect()
+    assert np.mean([row.score for row in unseen]) == pytest.approx(0.1, abs=0.05)
