@@ -1,11 +1,13 @@
 """Finding the documents that contain an item of a benchmark.
 
-Case and punctuation are ignored. At every word of a document, windows of about each item's size get a SimHash
-fingerprint of their pairs of words. A multi-index returns all windows of items within a Hamming radius. Around each
-such candidate, the passage is sought whose shingles have the highest exact weighted Jaccard similarity to the item's.
+Case and punctuation are ignored, and in scripts that are written without spaces every character is a word.
+
+At every word of a document, windows of about each item's size get a SimHash fingerprint of their pairs of words. A
+multi-index returns all windows of items within a Hamming radius. Around each such candidate, the passage is sought
+whose shingles have the highest exact weighted Jaccard similarity to the item's.
 
 Window sizes come from a short ladder, so the work per word does not grow with the number of different item lengths.
-An item's windows are just short enough, and lie close enough, that every excerpt which could match holds a whole one.
+An item's windows are just short enough, and lie close enough, that every excerpt with enough weight holds one.
 Documents are not shuffled: the benchmark is broadcast in shards of bounded size, with one pass for each.
 """
 
@@ -14,14 +16,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.llm.arrays import HashArray, ranges, window_hashes
+from manchete.llm.arrays import HashArray, ranges, sums, window_hashes
 from manchete.llm.documents import KEY, all_but, keyed
 from manchete.llm.passages import best_passage
 from manchete.llm.tasks import Columns, map_blocks, share, whole_text, with_measures
-from manchete.llm.texts import plain_words
+from manchete.llm.texts import bytes_of, plain_words
 from manchete.llm.window_search import WIDEST_WINDOW, MultiIndex, window_fingerprints
 from manchete.operators.relational import broadcast_if_small, union_all
 from manchete.operators.running import running
@@ -30,8 +33,11 @@ from manchete.sources.scratch import stage
 # A shard holds at most this much text, and one item more. Its index takes about fifteen times as much.
 SHARD_BYTES = 4 << 20
 
-# Odd sizes, in pairs of words, with three steps to a doubling.
-_LADDER = np.unique((WIDEST_WINDOW / 2 ** (np.arange(24) / 3)).astype(int) | 1)
+# Odd sizes, in pairs of words, with three steps to a doubling. A window of no pairs is a single word.
+_LADDER = np.unique(np.append((WIDEST_WINDOW / 2 ** (np.arange(24) / 3)).astype(int) | 1, 0))
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+# The first bytes of these characters in UTF-8.
+_MAY_BE_UNSPACED = (np.arange(256) >= 0xE0) & (np.arange(256) != 0xE2)
 # Each further window of an item is another chance for an edited copy to come within the radius.
 _FEWEST_WINDOWS = 8
 
@@ -45,10 +51,21 @@ class Rules(NamedTuple):
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(texts)
+    suspects = np.flatnonzero(data >= 0xE0)
+    needs_spaces = pa.array(sums(_MAY_BE_UNSPACED[data[suspects]], np.searchsorted(suspects, offsets)) > 0)
+    if needs_spaces.true_count:
+        spaced = pc.replace_substring_regex(texts.filter(needs_spaces), _UNSPACED, r" \1 ")
+        texts = pc.replace_with_mask(texts, needs_spaces, spaced)
     words = plain_words(texts)
     return words.distinct_hashes()[words.ids], words.offsets
 
 
+def _fingerprints(words: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+    """For each of the ascending sizes, the fingerprint of the window that starts at each word."""
+    return [words] * (0 in sizes) + window_fingerprints(window_hashes(words, 2), [size for size in sizes if size])
+
+
 class _Windows(NamedTuple):
     """The indexed windows of one size, with the item that each is from."""
 
@@ -62,32 +79,40 @@ class Shard:
     def __init__(self, item_ids: pa.Array, texts: pa.Array, weights: HashArray, rules: Rules):
         self._item_ids, self._rules = item_ids, rules
         hashes, self._offsets = _word_hashes(texts)
-        self._shingles = window_hashes(hashes, rules.shingle_words)
-        self._weights = weights.get(self._shingles, 1.0)
-        self._lengths = np.diff(self._offsets)
-        usable = np.flatnonzero(self._lengths >= rules.shingle_words)
-        features = window_hashes(hashes, 2)
-        sizes = _LADDER[np.searchsorted(_LADDER, self._shortest_excerpts(usable), "right") - 1]
-        self._windows = {size: self._index(usable[sizes == size], features, size) for size in set(sizes.tolist())}
-
-    def _shortest_excerpts(self, items: np.ndarray) -> np.ndarray:
-        """The pairs of words in an excerpt that has just enough of each item's shingles to match."""
-        shingles = self._lengths[items] - self._rules.shingle_words + 1
-        return np.ceil(self._rules.min_similarity * shingles - 1e-9).astype(np.int64) + self._rules.shingle_words - 2
-
-    def _index(self, items: np.ndarray, features: np.ndarray, size: int) -> _Windows:
+        self._words, self._lengths = hashes, np.diff(self._offsets)
+        self._weights = weights.get(window_hashes(hashes, rules.shingle_words), 1.0)
+        self._excerpts = np.fromiter(map(self._shortest_excerpt, range(len(texts))), np.int64)
+        usable = np.flatnonzero(self._lengths)
+        sizes = _LADDER[np.searchsorted(_LADDER, self._excerpts[usable], "right") - 1]
+        self._windows = {size: self._index(usable[sizes == size], size) for size in np.unique(sizes).tolist()}
+
+    def _shingles(self, item: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """An item's words per shingle, its words and its shingles' weights. A very short item is one shingle."""
+        first, stop, width = *self._offsets[item : item + 2], self._rules.shingle_words
+        if stop - first < width:
+            return int(stop - first), self._words[first:stop], np.ones(1)
+        return width, self._words[first:stop], self._weights[first : stop - width + 1]
+
+    def _shortest_excerpt(self, item: int) -> int:
+        """The pairs of words in the shortest run of an item's shingles that has enough of their weight to match."""
+        width, _, weights = self._shingles(item)
+        before = np.append(0.0, weights.cumsum())
+        stops = np.searchsorted(before, before + self._rules.min_similarity * before[-1] * (1 - 1e-8))
+        return (stops - np.arange(len(before)))[stops < len(before)].min() + width - 2
+
+    def _index(self, items: np.ndarray, size: int) -> _Windows:
         spare = self._lengths[items] - 1 - size
-        needed = 1 + np.ceil(spare / (self._shortest_excerpts(items) - size + 1)).astype(np.int64)
-        counts = np.minimum(spare + 1, np.maximum(needed, _FEWEST_WINDOWS + spare // size))
+        needed = 1 + np.ceil(spare / (self._excerpts[items] - size + 1)).astype(np.int64)
+        counts = np.minimum(spare + 1, np.maximum(needed, _FEWEST_WINDOWS + spare // max(size, 1)))
         shifts = np.rint(ranges(np.zeros_like(items), counts) * np.repeat(spare / np.maximum(counts - 1, 1), counts))
         items, shifts = np.repeat(items, counts), shifts.astype(np.int64)
-        [fingerprints] = window_fingerprints(features, [size])
+        [fingerprints] = _fingerprints(self._words, [size])
         return _Windows(MultiIndex(fingerprints[self._offsets[items] + shifts], self._rules.radius), items)
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
         """The distinct triples of a text, an item, and the item-sized stretch of the text in which a window starts."""
         found = [np.empty((0, 3), np.int64)]
-        fingerprints = window_fingerprints(window_hashes(hashes, 2), list(self._windows))
+        fingerprints = _fingerprints(hashes, list(self._windows))
         for (size, windows), queries in zip(self._windows.items(), fingerprints):
             for places, stored in windows.index.search(queries):
                 texts, items = np.searchsorted(offsets, places, "right") - 1, windows.items[stored]
@@ -97,12 +122,12 @@ class Shard:
 
     def _verify(self, words: np.ndarray, item: int, stretch: int) -> tuple[float, int]:
         """The similarity and the first word of the best passage that reaches into this stretch of a text."""
-        shingle_words, min_similarity, _ = self._rules
-        length, own = self._lengths[item], slice(self._offsets[item], self._offsets[item + 1] - shingle_words + 1)
+        length, min_similarity = self._lengths[item], self._rules.min_similarity
+        shingle_words, own, weights = self._shingles(item)
         longest = int(length / min_similarity) + 1
         first = max(0, stretch * length - longest)
         around = window_hashes(words[first : (stretch + 1) * length + longest], shingle_words)
-        similarity, start = best_passage(around, self._shingles[own], self._weights[own], min_similarity)
+        similarity, start = best_passage(around, window_hashes(own, shingle_words), weights, min_similarity)
         return similarity, int(first + start)
 
     def matches(self, block: pa.RecordBatch) -> Iterator[Columns]:
@@ -169,9 +194,9 @@ def benchmark_matches(
 
     `benchmark` has an `item_id` and a `text`. The similarity is that of the document's best passage, which may be
     shorter or longer than the item. A shingle that n different items have weighs 1 / (1 + ln n) in each, so that a
-    shared instruction does not make a match. An item with fewer words than a shingle, a null one too, matches nothing,
-    and neither does such a document. Repeated items count once, and repeated documents repeat their matches. Null ids
-    are reported as they are.
+    shared instruction does not make a match. An item with fewer words than a shingle must occur whole, and one without
+    words, a null one too, matches nothing. Repeated items count once, and repeated documents repeat their matches. Null
+    ids are reported as they are.
     """
     return _matches(docs, benchmark, rules, shard_bytes).drop("version")
 

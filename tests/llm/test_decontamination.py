@@ -1,5 +1,6 @@
 """The search for benchmark items, against brute force and planted copies."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -120,7 +121,7 @@ def test_planted_copies_are_found_and_nothing_else(spark, shard_bytes):
     found = benchmark_matches(docs, with_clashes(benchmark, "shard", "doc_id"), shard_bytes=shard_bytes).collect()
     wanted = [(100 + length, length, 1.0, 33) for length in items] + [(106, None, 1.0, 33), (None, 14, 1.0, 0)]
     wanted += [(20, 29, 1.0, 0), (21, 100, 91 / 101, 0), (22, 100, 88 / 96, 0)]
-    wanted += 2 * [(26, 13, 1.0, 0), (26, 50, 1.0, 13)]
+    wanted += [(4, 3, 1.0, 0), *2 * [(26, 13, 1.0, 0), (26, 50, 1.0, 13)]]
     assert in_any_order(found) == in_any_order(wanted)
 
 
@@ -133,6 +134,33 @@ def test_an_instruction_that_many_items_share_is_no_match(spark):
     assert kept.columns == docs.columns and in_any_order(kept.select("doc_id", "text").collect()) == rows[::2]
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # The questions are made up.
+    items = ["Who wrote Bako Ritum?", "Name three lanpis", "vudo serumer", "下列哪一项是巴科河最长的支流？请说明理由。"]
+    rows = [(number, f"{prose(number, 30)} {item} {prose(9, 5)}") for number, item in enumerate(items)]
+    rows += [(13, f"第三题{items[3]}答案如下"), (20, "Who wrote Bako? Name three. vudo"), (21, "下列哪一项是正确的")]
+    found = benchmark_matches(frame(spark, rows), frame(spark, enumerate(items), ITEMS))
+    assert in_any_order(found.collect()) == [*((number, number, 1.0, 30) for number in range(4)), (13, 3, 1.0, 3)]
+
+
+def test_questions_quoted_without_their_shared_instruction_are_all_found(spark):
+    instruction, questions = prose(1, 30).split(), [prose(100 + number, 45).split() for number in range(500)]
+    items = [shingles(instruction + question) for question in questions]
+    users = Counter(shingle for item in items for shingle in set(item))
+    weights = {shingle: 1 / (1 + math.log(count)) for shingle, count in users.items()}
+    quotes = [question[number % 5 :] for number, question in enumerate(questions[:200])]
+    wanted = {
+        (number, other)
+        for number, quote in enumerate(map(shingles, quotes))
+        for other, item in enumerate(items)
+        if not set(quote).isdisjoint(item) and jaccard(item, quote, weights) >= 0.8
+    }
+    rows = [(number, " ".join(["filler"] * 40 + quote + ["filler"] * 40)) for number, quote in enumerate(quotes)]
+    benchmark = frame(spark, [(number, " ".join(instruction + each)) for number, each in enumerate(questions)], ITEMS)
+    assert {row[:2] for row in benchmark_matches(frame(spark, rows), benchmark).collect()} == wanted
+    assert 80 <= len(wanted) < 200
+
+
 def test_empty_tables(spark):
     assert benchmark_matches(frame(spark, []), frame(spark, [(1, prose(1, 20))], ITEMS)).isEmpty()
     assert without_benchmark(frame(spark, ODD_ROWS), frame(spark, [], ITEMS)).count() == len(ODD_ROWS)
