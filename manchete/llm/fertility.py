@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
@@ -39,6 +39,7 @@ _MOST_REPEATED_PERCENT = 30
 _BLOCK_BYTES = 6 << 20
 _DEVIATIONS_PER_QUARTILE = 0.6745
 _ANY_LENGTH = -1
+_STRATUM = ["kind", "script", "length_class"]
 
 
 class _PieceVocabulary:
@@ -124,35 +125,47 @@ class _Gauge:
 
 
 class Bands(NamedTuple):
-    """How many robust deviations a band reaches from the median, and how many texts it takes to learn one."""
+    """How many robust deviations a band reaches from the median, and how many texts it takes to be sure of one."""
 
     deviations: float = 5.0
     fewest_texts: int = 30
 
 
+def _pools() -> Column:
+    """The pools of texts that a stratum belongs to, from the most like it to the whole corpus."""
+    kinds = F.col("kind"), F.col("script"), F.lit("")
+    lengths = F.col("length_class"), F.lit(_ANY_LENGTH).cast("long")
+    pools = (F.struct(kind.alias("of"), length.alias("length")) for kind in kinds for length in lengths)
+    return F.array_distinct(F.array(*pools))
+
+
 def _learn_bands(measured: DataFrame, columns: Mapping[str, float], rule: Bands) -> DataFrame:
-    """For each `kind` and `length_class`, the `low_` and `high_` end of every column's band.
+    """For each stratum, the `low_` and `high_` end of every column's band.
 
     Values are rounded, so that exact quartiles come from bounded histograms, and copies count once. The deviation is
     judged by the nearer quartile, which junk on the other side does not move.
     """
-    distinct = measured.where(~F.col("base_failed")).select("kind", "length_class", "word_chars", *columns).distinct()
-    stratum = ["kind", "length_class"]
-    values = distinct.unpivot(stratum, list(columns), "measure", "value").withColumn("value", F.round("value", 3))
-    values = values.withColumn("length_class", F.explode(F.array("length_class", F.lit(_ANY_LENGTH))))
-    quartiles = F.when(F.sum("texts") >= rule.fewest_texts, F.percentile("value", [0.25, 0.5, 0.75], F.col("texts")))
-    histograms = count_by(values, [*stratum, "measure", "value"], "texts").groupBy(*stratum, "measure")
-    all_lengths = Window.partitionBy("kind", "measure")
-    overall = F.max(F.when(F.col("length_class") == _ANY_LENGTH, F.col("own"))).over(all_lengths)
-    chosen = histograms.agg(quartiles.alias("own")).withColumn("quartiles", F.coalesce("own", overall))
-
-    lower, median, upper = (F.col("quartiles")[each] for each in range(3))
+    distinct = measured.where(~F.col("base_failed")).select(*_STRATUM, "word_chars", *columns).distinct()
+    values = distinct.unpivot(_STRATUM, list(columns), "measure", "value").withColumn("value", F.round("value", 3))
+    pooled = count_by(values, values.columns, "texts").withColumn("pool", F.explode(_pools()))
+    histograms = pooled.groupBy("pool", "measure", "value").agg(F.sum("texts").alias("texts"))
+    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("texts")).alias("quartiles")
+    pools = histograms.groupBy("pool", "measure").agg(quartiles, F.sum("texts").alias("texts"))
+
+    offered = measured.select(*_STRATUM).distinct().select("*", F.posexplode(_pools()).alias("distance", "pool"))
+    is_small = F.col("texts") < rule.fewest_texts
+    is_last_resort = (F.col("pool.of") == "") & (F.col("pool.length") != _ANY_LENGTH)
+    offered = lookup(offered, pools, "pool").where(~is_small | is_last_resort).groupBy(*_STRATUM, "measure")
+    chosen = offered.agg(F.min_by(F.struct("quartiles", "texts"), F.struct(is_small, "distance")).alias("pool"))
+
+    lower, median, upper = (F.col("pool.quartiles")[each] for each in range(3))
     deviation = F.least(median - lower, upper - median) / _DEVIATIONS_PER_QUARTILE
+    doubt = F.sqrt(F.greatest(rule.fewest_texts / F.col("pool.texts"), F.lit(1.0)))
     ends = []
     for name, least_reach in columns.items():
-        reach = F.when(F.col("measure") == name, F.greatest(rule.deviations * deviation, F.lit(least_reach)))
+        reach = F.when(F.col("measure") == name, doubt * F.greatest(rule.deviations * deviation, F.lit(least_reach)))
         ends += [F.max(median - reach).alias(f"low_{name}"), F.max(median + reach).alias(f"high_{name}")]
-    return chosen.groupBy(*stratum).agg(*ends)
+    return chosen.groupBy(*_STRATUM).agg(*ends)
 
 
 def assess(
@@ -168,8 +181,9 @@ def assess(
     - `kept`: it has not failed, and `out_of_band`, which names the measures outside their bands, is empty.
     - `script`, and each of the `MEASURES` followed by each vocabulary's name. They are null without words.
 
-    A band is learned from the texts with the same `lang`, or script where that is null or missing, and within a
-    doubling of the same length. If those are too few, it is learned from all lengths, and failing that there is none.
+    A band is learned from the texts with the same `lang` and within a doubling of the same length or, if those are too
+    few, from all lengths. Failing that, or without `lang`, it comes from all texts of the script, and then from the
+    whole corpus. In a corpus that is itself too small, the band of all texts of like length is widened accordingly.
     A value on the edge is inside. Rows with null or repeated ids are assessed each on its own.
     """
     gauge = _Gauge(vocabularies)
@@ -188,7 +202,7 @@ def assess(
 
     learned = broadcast_if_small(stage(_learn_bands(measured, columns, bands), "bands"))
     outside = [F.when(~F.col(name).between(F.col(f"low_{name}"), F.col(f"high_{name}")), name) for name in columns]
-    judged = lookup(measured, learned, ["kind", "length_class"], "left")
+    judged = lookup(measured, learned, _STRATUM, "left")
     judged = judged.withColumn("out_of_band", F.array_compact(F.array(*outside)))
     kept = (~F.col("base_failed") & (F.size("out_of_band") == 0)).alias("kept")
     counts = [field.split()[0] for field in STATISTICS.split(",")]

@@ -4,13 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from manchete.llm.arrays import mix, owners, run_starts, sums, window_hashes
+from manchete.llm.arrays import distinct_numbers, mix, owners, run_starts, sums, window_hashes
 from manchete.llm.tasks import Columns
 from manchete.llm.texts import Words, byte_strings, bytes_of
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 _SYMBOLS = b"#*$%&|<>"
+# A power of two.
 _REPEAT_WORDS = 8
 
 
@@ -19,19 +20,32 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _covered(starts: np.ndarray, size: int) -> np.ndarray:
+    covered = np.zeros(size, bool)
+    for shift in range(_REPEAT_WORDS):
+        covered[shift:][starts] = True
+    return covered
+
+
+def _suspects(in_text: np.ndarray) -> np.ndarray:
+    """Where the windows start that share their hash with another."""
+    hashes = window_hashes(mix(in_text), _REPEAT_WORDS)
+    ordered = np.sort(hashes)
+    repeated = ordered[~run_starts(ordered)]
+    return np.flatnonzero(pc.is_in(hashes, pa.array(repeated[run_starts(repeated)])))
+
+
 def _is_in_repeat(words: Words) -> np.ndarray:
     """Whether each word lies in a window that its text has twice. Hashes only choose which windows are compared."""
     in_text = (owners(words.offsets) << 32 | words.ids).view(np.uint64)
-    hashes = window_hashes(mix(in_text), _REPEAT_WORDS)
-    ordered = np.sort(hashes)
-    suspects = pc.indices_nonzero(pc.is_in(hashes, pa.array(ordered[~run_starts(ordered)]))).to_numpy().astype(np.intp)
-    places = suspects[:, None] + np.arange(_REPEAT_WORDS)
-    spelled = [None, pa.py_buffer(in_text[places].ravel())]
-    windows = pa.Array.from_buffers(pa.binary(8 * _REPEAT_WORDS), len(suspects), spelled).dictionary_encode()
-    numbers = windows.indices.to_numpy()
-    covered = np.zeros(len(in_text), bool)
-    covered[places[np.bincount(numbers)[numbers] > 1]] = True
-    return covered
+    suspects = _suspects(in_text)
+    # The words of the suspects are named exactly, then their pairs, and so on. A window stays in one piece there.
+    near = np.flatnonzero(_covered(suspects, len(in_text)))
+    names, width = distinct_numbers(in_text[near])[1], 1
+    while width < _REPEAT_WORDS:
+        names, width = distinct_numbers(names[:-width] << 32 | names[width:])[1], 2 * width
+    names = names[np.searchsorted(near, suspects)]
+    return _covered(suspects[np.bincount(names)[names] > 1], len(in_text))
 
 
 def statistics(texts: pa.Array, words: Words) -> Columns:

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from manchete.llm import jobs
-from manchete.llm.fertility import assess
+from manchete.llm.fertility import MEASURES, assess
 from manchete.llm.pretokens import PATTERN, read_ranks, vocabulary_file
 from manchete.llm.text_statistics import statistics
 from manchete.llm.texts import split_words
@@ -82,6 +83,24 @@ def test_bands_are_learned_per_language_or_script(spark):
     assert "token_entropy_pieces" in rejected[402]
 
 
+@pytest.mark.parametrize("good_texts", [200, 12])
+def test_junk_is_rejected_under_any_language_by_the_bands_of_its_script(spark, good_texts):
+    rows = [(n, prose(n, 100), "aa") for n in range(good_texts)] + [(300, prose(300, 100), "rare")]
+    # The junk is made up.
+    rows += [(400 + n, prose(n, 100, "x7#q@z"), language) for n, language in enumerate(["aa", "rare", None])]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    assessed = assess(docs, VOCABULARIES, keep=["doc_id", "lang"]).collect()
+    assert {row.doc_id for row in assessed if not row.kept} == {400, 401, 402}
+    for row in assessed:
+        pools = ([other for other in assessed if other[name] == row[name]] for name in ("lang", "script"))
+        pool, outside = next((pool for pool in pools if len(pool) >= 30), assessed), []
+        for name, (measure, least_reach) in product(VOCABULARIES, MEASURES.items()):
+            lower, median, upper = np.percentile([round(each[f"{measure}_{name}"], 3) for each in pool], [25, 50, 75])
+            reach = max(5 * min(median - lower, upper - median) / 0.6745, least_reach) * max(30 / len(pool), 1) ** 0.5
+            outside += [f"{measure}_{name}"] * int(abs(row[f"{measure}_{name}"] - median) > reach)
+        assert row.out_of_band == outside
+
+
 def test_an_empty_table(spark):
     assert assess(frame(spark, []), VOCABULARIES).isEmpty()
 
