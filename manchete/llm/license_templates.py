@@ -13,10 +13,13 @@ _NOTICES = (
     "Use of this source code is governed by the {} that can be found in the LICENSE file.",
 )
 
+_LESSER = "GNU Lesser General Public License"
+
 # What each license is called in such a notice or in its title.
 _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
+    "Artistic-2.0": ("Artistic License 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
     "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
@@ -26,11 +29,15 @@ _NAMES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC0-1.0": ("CC0 1.0 Universal",),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2, November 2002",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3, 3 November 2008",),
+    "GPL-1.0": ("GNU General Public License, version 1", "GNU General Public License Version 1, February 1989"),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License Version 2, June 1991", "GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License Version 3, 29 June 2007", "GPLv3"),
     "ISC": ("ISC License",),
-    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPLv3"),
+    "LGPL-2.0": ("GNU Library General Public License, Version 2, June 1991",),
+    "LGPL-2.1": (f"{_LESSER}, version 2.1", f"{_LESSER} Version 2.1, February 1999"),
+    "LGPL-3.0": (f"{_LESSER}, version 3", f"{_LESSER} Version 3, 29 June 2007", "LGPLv3"),
     "MIT": ("MIT License",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
     "Unlicense": ("Unlicense",),

@@ -4,8 +4,12 @@ A header may stand anywhere in a text, where each sentence is taken to start a n
 run of paragraphs in which every line takes at least half its words from the templates. Headers and whole license files
 become sparse TF-IDF vectors of their words and pairs of words, and are compared with the templates by cosine. Texts
 are not shuffled, only their findings.
+
+A wrong license does more harm than none. So a template that states a version matches only passages that state it too.
+And since long licenses speak of others, a passage names a license file only if it is its title or most of its text.
 """
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,11 +25,15 @@ from manchete.llm.texts import bytes_of, from_bytes, plain_words
 from manchete.operators.relational import lookup
 from manchete.sources.scratch import stage
 
-# The license of a license file that matches no template.
+# The license of a license file, or of a declaration in a header, that matches no template.
 UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+([.]\d+)*)?([.](txt|md|rst|lesser|lib))?$"
 _SCORES_AT_ONCE = 1 << 20
+# A title starts within so many words, which leaves room for a few lines of copyright.
+_WORDS_BEFORE_TITLE = 40
+_SPDX_LINE = r"SPDX-License-Identifier:[ \t(]*(?P<declared>[^\r\n]*)"
+_DECLARATION = r"(?i)\b(licen[cs]ed|released|distributed) under [^\n]{0,80}?licen[cs]e"
 
 
 def _lines(texts: pa.Array) -> pa.Array:
@@ -35,6 +43,31 @@ def _lines(texts: pa.Array) -> pa.Array:
     return pc.split_pattern(from_bytes(broken, offsets).view(pa.large_string()), "\n")
 
 
+def _version_term(license_id: str) -> int:
+    """The term that states a license's version, such as the word 3 or the pair 2 1, or 0 if it has no version."""
+    version = re.search(r"-(\d+(?:\.[1-9])?)(?:\.0)?$", license_id)
+    if not version:
+        return 0
+    words = plain_words(pa.array([version.group(1)]))
+    hashes = words.distinct_hashes()[words.ids]
+    return int((window_hashes(hashes, 2) if len(hashes) > 1 else hashes)[0])
+
+
+def _declarations(texts: pa.Array) -> Columns:
+    """What each text's first SPDX line has `declared`, and whether the text `declares` a license in plain words."""
+    [declared] = pc.extract_regex(texts, _SPDX_LINE).flatten()
+    return {"declared": declared, "declares": pc.match_substring_regex(texts, _DECLARATION)}
+
+
+def _own_license() -> Column:
+    """What the templates found, unless the file evidently states something else."""
+    found, declared = F.col("own_license"), F.lower("declared")
+    is_only_part = ~F.coalesce(declared.startswith(F.lower(found)), F.lit(False)) | declared.rlike(r"\sand\s")
+    is_unknown = F.col("declares") & (F.coalesce(found, F.lit(RIGHTS_RESERVED)) == RIGHTS_RESERVED)
+    is_unrecognized = declared.isNotNull() & is_only_part | is_unknown | F.col("is_license_file") & found.isNull()
+    return F.when(is_unrecognized, UNRECOGNIZED).otherwise(found)
+
+
 def _cells(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The passage, the term and the damped count of each distinct word and pair in these ranges of words."""
     words, pairs = stops - starts, np.maximum(stops - starts - 1, 0)
@@ -55,6 +88,8 @@ class TemplateMatcher:
         self._grants_nothing = np.array(names) == RIGHTS_RESERVED
         words = plain_words(pa.array(wordings))
         templates, terms, counts = _cells(words.distinct_hashes()[words.ids], words.offsets[:-1], words.offsets[1:])
+        is_version = terms == np.fromiter(map(_version_term, names), np.uint64)[templates]
+        self._states_version = np.bincount(templates, is_version) > 0
         vocabulary, terms = np.unique(terms, return_inverse=True)
         licenses, of_template = np.unique(names, return_inverse=True)
         users = np.bincount(np.unique(terms * len(licenses) + of_template[templates]) // len(licenses))
@@ -65,7 +100,7 @@ class TemplateMatcher:
         weights /= np.sqrt(np.bincount(templates, weights**2))[templates]
         order = np.argsort(terms, kind="stable")
         self._offsets = offsets_of(np.bincount(terms, minlength=len(self._idf)))
-        self._templates, self._weights = templates[order], weights[order]
+        self._templates, self._weights, self._is_version = templates[order], weights[order], is_version[order]
 
     def _best_templates(self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """For each passage a row: its closest template, their dot product, and their cosine."""
@@ -73,11 +108,14 @@ class TemplateMatcher:
         terms = self._numbers.get(terms, self._unknown)
         weights, postings = counts * self._idf[terms], np.diff(self._offsets)[terms]
         products = np.zeros((len(starts), len(self._names)))
+        lacks_version = np.tile(self._states_version, len(starts))
         for part in slices_within(postings, _SCORES_AT_ONCE):
             places = ranges(self._offsets[terms[part]], postings[part])
             cells = np.repeat(passages[part], postings[part]) * len(self._names) + self._templates[places]
             summands = np.repeat(weights[part], postings[part]) * self._weights[places]
             products += np.bincount(cells, summands, products.size).reshape(products.shape)
+            lacks_version[cells[self._is_version[places]]] = False
+        products[lacks_version.reshape(products.shape)] = 0.0
         best = products.round(9).argmax(axis=1)
         highest = products[np.arange(len(best)), best]
         return np.column_stack([best, highest, highest / np.sqrt(np.bincount(passages, weights**2))]).round(9)
@@ -95,7 +133,8 @@ class TemplateMatcher:
         legal = np.flatnonzero(~is_foreign & ~is_blank)
 
         whole = np.column_stack([text_offsets[:-1], text_offsets[1:]])
-        passages = [whole[is_license_file.to_numpy(zero_copy_only=False) & (np.diff(text_offsets) > 0)]]
+        is_license_file = is_license_file.to_numpy(zero_copy_only=False)
+        passages = [whole[is_license_file & (np.diff(text_offsets) > 0)]]
         for breaks in (np.ones_like(is_first), is_first | is_foreign | is_blank, is_first | is_foreign):
             opens = run_starts(np.cumsum(breaks)[legal])
             passages.append(words.offsets[np.column_stack([legal[opens], legal[np.roll(opens, -1)] + 1])])
@@ -107,7 +146,9 @@ class TemplateMatcher:
         text = np.searchsorted(text_offsets, starts, "right") - 1
         closest = found[:, 0].astype(int)
         order = np.lexsort((starts - stops, closest, -found[:, 1], self._grants_nothing[closest], text))
-        order = order[found[order, 2] >= self._min_cosine]
+        is_title = starts - text_offsets[text] <= _WORDS_BEFORE_TITLE
+        may_decide = ~is_license_file[text] | is_title | (2 * (stops - starts) >= np.diff(text_offsets)[text])
+        order = order[may_decide[order] & (found[order, 2] >= self._min_cosine)]
         winners = order[run_starts(text[order])]
         best = np.full((len(texts), 3), -1.0)
         best[text[winners]] = found[winners]
@@ -148,7 +189,8 @@ def scan_licenses(
     four are null where nothing applies. A license file that matches no template, a null or empty one too, is
     `NOASSERTION` and hides those above it. Of several in one directory the closest match is inherited, and among
     equals the first path. Paths are split at slashes, ignoring empty steps. A row without path can only have a header.
-    Where an SPDX line offers a choice, its first license is reported. Repeated rows are repeated in the result.
+    Where an SPDX line offers a choice, its first license is reported. A header that declares several licenses at once,
+    or one without template, is `NOASSERTION` too and inherits nothing. Repeated rows are repeated in the result.
     """
     matcher = share(files.sparkSession, TemplateMatcher(templates, min_cosine))
     steps = F.array_remove(F.split("path", "/"), "")
@@ -159,10 +201,14 @@ def scan_licenses(
         F.when(F.size(steps) > 0, _first_steps(steps, F.size(steps) - 1)).alias("directory"),
         F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
     )
-    schema, inputs = "own_license string, cosine double", [whole_text(), "is_license_file"]
-    rows = with_measures(rows, lambda *columns: matcher.value.match(*columns), schema, inputs=inputs)
-    own_license = F.coalesce("own_license", F.when(F.col("is_license_file"), UNRECOGNIZED))
-    rows = stage(rows.drop("text").withColumn("own_license", own_license), "licenses")
+
+    def measure(texts: pa.Array, is_license_file: pa.Array) -> Columns:
+        return {**matcher.value.match(texts, is_license_file), **_declarations(texts)}
+
+    schema = "own_license string, cosine double, declared string, declares boolean"
+    rows = with_measures(rows, measure, schema, inputs=[whole_text(), "is_license_file"])
+    rows = rows.withColumn("own_license", _own_license()).drop("text", "declared", "declares")
+    rows = stage(rows.withColumn("cosine", F.when(F.col("own_license") != UNRECOGNIZED, F.col("cosine"))), "licenses")
 
     has_own = F.col("own_license").isNotNull()
     finding = F.when(has_own, F.struct("own_license", "cosine", "path")).otherwise(F.col("inherited"))

@@ -4,6 +4,7 @@ import math
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -82,6 +83,23 @@ def test_talk_about_licenses_is_no_notice():
     assert match(texts) == [(None, None)] * len(texts)
 
 
+def test_another_version_or_a_passing_mention_names_no_license_file():
+    mention = f"Bakori Public Terms\n{prose(1, 300)}\n\nGNU General Public License, version 3\n\n{prose(2, 300)}"
+    texts = ["Mozilla Public License\nVersion 1.1", "Licensed under CC BY-SA 3.0", mention]
+    assert match(texts, whole=True) == [(None, None)] * 3
+
+
+def test_the_license_texts_of_the_system_get_their_own_name_or_none():
+    wanted = {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-2.0")}
+    wanted |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    wanted |= {"BSD": "BSD-3-Clause", "Artistic": None, "MPL-1.1": None}
+    files = [file for name in wanted if (file := Path("/usr/share/common-licenses", name)).is_file()]
+    if not files:
+        pytest.skip("the system has no common license texts")
+    found = match([file.read_text(encoding="utf-8") for file in files], whole=True)
+    assert [name for name, _ in found] == [wanted[file.name] for file in files]
+
+
 def test_the_notices_in_the_sample_are_found_and_nothing_else(sample_dir):
     texts = [text for [text] in read_rows(sample_dir, "documents", "text")]
     wanted = [next((NOTICES[line] for line in text.split("\n") if line in NOTICES), None) for text in texts]
@@ -99,6 +117,11 @@ def test_files_inherit_from_the_nearest_license_file(spark):
         ("/a//deep/er/x.py", None, "MIT", "inherited", "a/LICENSE"),
         ("a/license.py", "", "MIT", "inherited", "a/LICENSE"),
         ("a/own.py", f"{code}\n# SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "header", "a/own.py"),
+        ("a/u.py", "# SPDX-License-Identifier: SSPL-1.0", "NOASSERTION", "header", "a/u.py"),
+        ("a/v.py", "# SPDX-License-Identifier: MIT AND GPL-3.0", "NOASSERTION", "header", "a/v.py"),
+        ("a/w.py", "# SPDX-License-Identifier: (MIT OR GPL-3.0)", "MIT", "header", "a/w.py"),
+        ("a/y.py", "# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0", "header", "a/y.py"),
+        ("a/z.py", f"# Licensed under the Bakori License.\n{code}", "NOASSERTION", "header", "a/z.py"),
         ("a/lib/COPYING.txt", gpl, "GPL-3.0", "license_file", "a/lib/COPYING.txt"),
         ("a/lib/LICENSE", gpl, "GPL-3.0", "license_file", "a/lib/LICENSE"),
         ("a/lib/sub/y.c", prose(2, 30_000), "GPL-3.0", "inherited", "a/lib/COPYING.txt"),
