@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from manchete.llm import byte_pairs
 from manchete.llm.decontamination import without_benchmark
+from manchete.llm.documents import hidden_name
 from manchete.llm.jobs import MULTILINGUAL_RANKS
 from manchete.llm.near_duplicates import without_near_duplicates
 from manchete.llm.pretokens import vocabulary_file
@@ -49,8 +50,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `n_tokens` and the packed `token_ids`, and as `round_trip` whether they decode to the text again."""
-    encoded = byte_pairs.encode(spread(docs), vocabulary_file(MULTILINGUAL_RANKS), decode_again=True)
-    return encoded.withColumn("round_trip", F.col("decoded") == whole_text().cast("binary")).drop("decoded")
+    aside = hidden_name("decoded")
+    docs = spread(docs).withColumnRenamed("decoded", aside)
+    encoded = byte_pairs.encode(docs, vocabulary_file(MULTILINGUAL_RANKS), decode_again=True)
+    checked = encoded.withColumn("round_trip", F.col("decoded") == whole_text().cast("binary"))
+    return checked.drop("decoded").withColumnRenamed(aside, "decoded")
 
 
 STAGES = [

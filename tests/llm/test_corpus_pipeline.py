@@ -7,7 +7,7 @@ import corpus_pipeline
 from tests.llm.corpora import prose
 
 COLUMNS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "score": pa.string()},
+    "documents": {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "decoded": pa.string()},
     "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
 }
@@ -38,7 +38,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert {row.doc_id: row.text for row in rows} == clean | {104: f"{prose(104, 70)}||{prose(105, 70)}"}
     for row in rows:
         assert row.round_trip and len(row.token_ids) == 4 * row.n_tokens
-        assert (row.n_chars, row.score) == (len(row.text or ""), "own")
+        assert (row.n_chars, row.decoded) == (len(row.text or ""), "own")
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
