@@ -2,7 +2,7 @@
 
 Every pair of a part and a column costs traffic in every pass over the matrix. So each row is anchored at one of its
 columns, and rows with the same anchor lie together. Anchors in turn lie together by their `parent`, which is the
-largest anchor of the rows that hold them, and by its parent, so that a community of readers ends up in few parts. The
+other anchor that most rows with them have, and by its parent, so that a community of readers ends up in few parts. The
 largest column two steps away comes before all that, and keeps apart audiences that share not even a hot column.
 """
 
@@ -34,7 +34,9 @@ def place_rows(cells: DataFrame, longest_row: int, cold_per_part: int, cells_per
         (F.count("*") <= longest_row).alias("fits"),
     )
     rows = stage(rows, "rows")
-    around = lookup(cells, rows, "row").groupBy("key").agg(F.max("anchor"), F.max("largest"))
+    votes = lookup(cells, rows, "row").groupBy("key", "anchor").agg(F.count("*"), F.max("largest"))
+    elected = F.max_by("anchor", F.struct(F.col("anchor") != F.col("key"), "rows", "anchor"))
+    around = votes.toDF("key", "anchor", "rows", "largest").groupBy("key").agg(elected, F.max("largest"))
     around = stage(around.toDF("anchor", "parent", "lead"), "anchors")
     further = lookup(around, around.select("anchor", "parent").toDF("parent", "grandparent"), "parent")
     further = lookup(further, around.select("anchor", "lead").toDF("lead", "audience"), "lead")
