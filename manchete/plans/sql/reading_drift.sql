@@ -10,7 +10,8 @@ WITH live AS (
 ), both_sides AS (
     SELECT *, true AS is_live FROM live
     UNION ALL BY NAME
-    SELECT *, false AS is_live FROM prepare_interactions JOIN (SELECT DISTINCT day, user_type FROM live) USING (user_type)
+    SELECT *, false AS is_live
+    FROM prepare_interactions JOIN (SELECT DISTINCT day, user_type FROM live) USING (user_type)
 ), observed AS (
     SELECT day, user_type, is_live,
            unnest(['section', 'article_age', 'number_of_clicks', 'time_on_page', 'scroll_percentage']) AS feature,
