@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from manchete.llm.arrays import mix, offsets_of, ranges, run_starts
+from manchete.llm.arrays import mix, offsets_of, owners, ranges, run_starts
 from manchete.llm.texts import bytes_of
 
 
@@ -38,6 +38,45 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _dense_ranks(rows: np.ndarray) -> np.ndarray:
+    """The place of each row of bytes among the distinct rows, in lexicographic order."""
+    values = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(rows.ravel())])
+    return pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64) - 1
+
+
+class Parse(NamedTuple):
+    """Some texts as the `ids` of their phrases, with the `offsets` of the texts in these.
+
+    The `dictionary` holds the distinct phrases in lexicographic order, padded with zeros. Phrases overlap by a trigger,
+    and `advances` tells how many bytes after each one's start the next one starts or the text ends.
+    """
+
+    dictionary: np.ndarray
+    ids: np.ndarray
+    offsets: np.ndarray
+    advances: np.ndarray
+
+    def suffix_ranks(self) -> np.ndarray:
+        """The place of each suffix in the suffix array of the parse, by prefix doubling. Equal ones share theirs."""
+        ranks, covered = self.ids, 1
+        left = self.offsets[owners(self.offsets) + 1] - np.arange(len(ranks))
+        while covered < left.max(initial=0):
+            following = np.where(left > covered, np.roll(ranks, -covered) + 1, 0)
+            ranks, covered = np.unique(ranks * (len(ranks) + 1) + following, return_inverse=True)[1], 2 * covered
+        return ranks
+
+    def common_bytes(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many bytes two suffixes of the parse share: their equal phrases, and then the start of unequal ones."""
+        shared, open_, is_last = np.zeros_like(one), np.arange(len(one)), np.roll(run_starts(owners(self.offsets)), -1)
+        while len(open_):
+            goes_on = (self.ids[one] == self.ids[other]) & ~is_last[one] & ~is_last[other]
+            differs = self.dictionary[self.ids[one[~goes_on]]] != self.dictionary[self.ids[other[~goes_on]]]
+            shared[open_[~goes_on]] += np.where(differs.any(axis=1), differs.argmax(axis=1), differs.shape[1])
+            shared[open_[goes_on]] += self.advances[one[goes_on]]
+            open_, one, other = open_[goes_on], one[goes_on] + 1, other[goes_on] + 1
+        return shared
+
+
 class Parser:
     """Parses texts in order to find repeated strings of `length` bytes."""
 
@@ -77,6 +116,24 @@ class Parser:
         lasts = np.minimum(places, np.minimum(offsets[texts + 1], next_unique + self.width - 1) - self.length)
         return firsts, np.maximum(0, lasts - firsts + 1)
 
+    def parse(self, data: np.ndarray, offsets: np.ndarray) -> Parse:
+        """Cut texts into phrases. A text's start and end open and close a phrase, as its triggers do."""
+        places, texts, _ = self.triggers(data, offsets)
+        before = np.searchsorted(texts, np.arange(len(offsets)))
+        starts = np.insert(places, before[:-1], offsets[:-1])
+        stops = np.insert(places + self.width, before[1:], offsets[1:])
+        phrases = self._padded(data, starts, stops - starts)
+        ids = _dense_ranks(phrases)
+        dictionary = phrases[np.unique(ids, return_index=True)[1]]
+        return Parse(dictionary, ids, before + np.arange(len(offsets)), np.diff(starts, append=len(data)))
+
+    def _padded(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Pieces of the bytes as the rows of a matrix that is wide enough for any phrase."""
+        widest = 2 * self.width - self._rolled
+        padded = sliding_window_view(np.append(data, np.zeros(widest, np.uint8)), widest)[starts]
+        padded *= np.tri(widest + 1, widest, -1, np.uint8).take(sizes, axis=0)
+        return padded
+
     def suffix_order(self, contexts: pa.Array, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sort the strings of some phrases: their numbers in that order, and whether each differs from the one before.
 
@@ -84,27 +141,23 @@ class Parser:
         Strings are numbered context by context.
         """
         data, offsets = bytes_of(contexts)
-        strings = sliding_window_view(np.append(data, np.zeros(self.length, np.uint8)), self.length)
-        masks = np.tri(self.length + 1, self.length, -1, np.uint8)
-
-        def ranks(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-            padded = strings[starts]
-            padded *= masks.take(stops - starts, axis=0)
-            values = pa.Array.from_buffers(pa.binary(self.length), len(starts), [None, pa.py_buffer(padded.ravel())])
-            return pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64) - 1
-
-        starts, counts = offsets[:-1], np.diff(offsets) - self.length + 1
-        phrase_ends = starts + leads + self.width
-        parse = ranks(starts, phrase_ends)
-        dictionary = np.unique(parse, return_index=True)[1]
-        depths = np.zeros_like(dictionary)
-        np.maximum.at(depths, parse, counts)
-        dictionary_ranks = ranks(ranges(starts[dictionary], depths), np.repeat(phrase_ends[dictionary], depths))
-        parse_ranks = ranks(phrase_ends, offsets[1:])
-
-        phrase_suffixes = dictionary_ranks[ranges(offsets_of(depths)[parse], counts)]
-        order = np.argsort(phrase_suffixes * len(contexts) + np.repeat(parse_ranks, counts))
-        differs, places = run_starts(phrase_suffixes[order]), ranges(starts, counts)[order]
+        parse, counts = self.parse(data, offsets), np.diff(offsets) - self.length + 1
+        context, shifts = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+
+        # Every string starts in its context's first phrase, so only those suffixes of the dictionary need sorting.
+        phrases, firsts, heads = np.unique(parse.ids[parse.offsets[:-1]], return_index=True, return_inverse=True)
+        depths = np.zeros_like(phrases)
+        np.maximum.at(depths, heads, counts)
+        skipped = ranges(np.zeros_like(depths), depths)
+        starts = np.repeat(phrases * parse.dictionary.shape[1], depths) + skipped
+        sizes = np.repeat(leads[firsts] + self.width, depths) - skipped
+        dictionary_ranks = _dense_ranks(self._padded(parse.dictionary.ravel(), starts, sizes))
+
+        phrase_suffixes, rests = dictionary_ranks[offsets_of(depths)[heads[context]] + shifts], parse.offsets[:-1] + 1
+        order = np.argsort(phrase_suffixes * len(parse.ids) + parse.suffix_ranks()[rests][context])
+        differs, context, shifts = run_starts(phrase_suffixes[order]), context[order], shifts[order]
         tied = np.flatnonzero(~differs)
-        differs[tied] = (strings[places[tied]] != strings[places[tied - 1]]).any(axis=1)
+        pairs, of_tie = np.unique(context[tied] * len(counts) + context[tied - 1], return_inverse=True)
+        shared = parse.common_bytes(rests[pairs // max(len(counts), 1)], rests[pairs % max(len(counts), 1)])
+        differs[tied] = leads[context[tied]] - shifts[tied] + shared[of_tie] < self.length
         return order, differs

@@ -94,3 +94,13 @@ def test_the_job_on_the_sample(spark, sample_dir):
         for (_, text), (doc_id, spans, kept) in zip(rows, by_brute_force(rows, 100))
     ]
     assert in_any_order(jobs.measure_repeats(spark, sample_dir).collect()) == in_any_order(wanted)
+
+
+def test_a_parse_spells_its_texts_and_orders_their_suffixes():
+    texts = [(prose(1, 60) + prose(number % 3, 30) + prose(2, 20)).encode() for number in range(5)]
+    parse = Parser(20).parse(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    pieces = [parse.dictionary[phrase, :size].tobytes() for phrase, size in zip(parse.ids, parse.advances)]
+    ends = np.repeat(parse.offsets[1:], np.diff(parse.offsets))
+    suffixes = [b"".join(pieces[start:end]) for start, end in enumerate(ends)]
+    assert [suffixes[start] for start in parse.offsets[:-1]] == texts and len(parse.dictionary) < len(pieces) / 2
+    assert parse.suffix_ranks().tolist() == list(map(sorted(set(suffixes)).index, suffixes))
