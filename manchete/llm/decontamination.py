@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from manchete.llm.arrays import HashArray, ranges, sums, window_hashes
 from manchete.llm.documents import KEY, all_but, keyed
 from manchete.llm.passages import best_passage
-from manchete.llm.tasks import Columns, map_blocks, share, whole_text, with_measures
+from manchete.llm.tasks import Columns, map_blocks, shared_briefly, whole_text, with_measures
 from manchete.llm.texts import bytes_of, plain_words
 from manchete.llm.window_search import WIDEST_WINDOW, MultiIndex, window_fingerprints
 from manchete.operators.relational import broadcast_if_small, union_all
@@ -178,11 +178,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: Rules, shard_bytes: i
         own = items.where(F.col("shard") == number).select("item_id", "text").toArrow()
         lighter = shared.where(F.array_contains("shards", number)).toArrow()
         weights = HashArray(lighter["shingle"].to_numpy().view(np.uint64), lighter["weight"].to_numpy())
-        shard = share(docs.sparkSession, Shard(*(column.combine_chunks() for column in own.columns), weights, rules))
+        indexed = Shard(*(column.combine_chunks() for column in own.columns), weights, rules)
         schema = "doc_id long, version long, item_id long, similarity double, first_word long"
-        found = stage(map_blocks(keyed(docs), lambda block: shard.value.matches(block), schema), "matches")
-        shard.destroy()
-        return found
+        with shared_briefly(docs.sparkSession, indexed) as shard:
+            return stage(map_blocks(keyed(docs), lambda block: shard.value.matches(block), schema), "matches")
 
     return union_all(map(scan, range(1 + (items.agg(F.max("shard")).first()[0] or 0))))
 

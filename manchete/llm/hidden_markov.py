@@ -3,7 +3,8 @@
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. A state emits a symbol and
 the symbol a word. Each frequent word has a symbol of its own. The others share one with the words that end alike, and
 divide it by their smoothed counts. So the model that is broadcast has a fixed size, while the counts of all words
-stay in a table that grows with the corpus and is joined.
+stay in a table that grows with the corpus and is joined. Where the whole vocabulary can be broadcast, every word may
+be given a symbol of its own instead.
 """
 
 import math
@@ -20,7 +21,17 @@ from pyspark.sql import functions as F
 from manchete.llm.arrays import mix, owners
 from manchete.llm.forward_backward import END, Parameters, Trellis
 from manchete.llm.pruning import count_levels, least_count_within
-from manchete.llm.tasks import Columns, blocks, map_batches, map_blocks, setting, share, whole_text, with_measures
+from manchete.llm.tasks import (
+    Columns,
+    blocks,
+    map_batches,
+    map_blocks,
+    setting,
+    share,
+    shared_briefly,
+    whole_text,
+    with_measures,
+)
 from manchete.llm.texts import Words, bytes_of, from_bytes, split_words
 from manchete.operators.relational import lookup
 from manchete.sources.scratch import scratch_scope, stage
@@ -64,6 +75,10 @@ def _count_words(block: pa.RecordBatch) -> Iterator[Columns]:
     yield {"word": [""], "ending": [-1], "count": [len(block)]}
 
 
+def _symbol_type(symbols: int) -> type:
+    return np.uint16 if symbols <= 1 << 16 else np.uint32
+
+
 class Lexicon(NamedTuple):
     """The most frequent words, in that order, with their counts. Symbols are the end, the endings, then `own` words."""
 
@@ -75,7 +90,7 @@ class Lexicon(NamedTuple):
         """The symbols of the texts, their offsets, and the count of each distinct word: 0 if it is not listed here."""
         places = pc.index_in(words.distinct, self.words).fill_null(len(self.words)).to_numpy()
         symbols = 1 + np.where(places < self.own, _ENDINGS + places, _endings(words.distinct))
-        ended = np.insert(symbols.astype(np.uint16)[words.ids], words.offsets[1:], END)
+        ended = np.insert(symbols.astype(_symbol_type(1 + _ENDINGS + self.own))[words.ids], words.offsets[1:], END)
         return ended, words.offsets + np.arange(len(words.offsets)), np.append(self.counts, 0)[places]
 
     def spell(self, texts: pa.Array) -> Columns:
@@ -84,17 +99,23 @@ class Lexicon(NamedTuple):
         return {"symbols": from_bytes(symbols, offsets * symbols.itemsize)}
 
 
-def _lexicon(vocabulary: DataFrame, most_words: int, own_symbols: int) -> Lexicon:
-    short = vocabulary.where(F.octet_length("word").between(1, _LONGEST_BROADCAST_WORD))
-    frequent = short.where(F.col("count") >= least_count_within(count_levels(short), most_words))
-    listed = frequent.select("word", "count").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+def _lexicon(vocabulary: DataFrame, most_words: int, own_symbols: int | None) -> Lexicon:
+    size = F.octet_length("word")
+    words = vocabulary.where(size > 0)
+    if own_symbols is not None:
+        words = words.where(size <= _LONGEST_BROADCAST_WORD)
+        words = words.where(F.col("count") >= least_count_within(count_levels(words), most_words))
+    elif (words.agg(F.sum(F.ceil(size / _LONGEST_BROADCAST_WORD))).first()[0] or 0) > most_words:
+        raise ValueError(f"To give every word its own symbol, raise broadcast_words from {most_words}")
+    listed = words.select("word", "count").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     counts = listed["count"].to_numpy()
     # A word that was seen only a few times says too little about the states that emit it.
-    return Lexicon(listed["word"].combine_chunks(), counts, min(own_symbols, int((counts >= 5).sum())))
+    own = len(counts) if own_symbols is None else min(own_symbols, int((counts >= 5).sum()))
+    return Lexicon(listed["word"].combine_chunks(), counts, own)
 
 
 def _sum_over_sequences(
-    sequences: DataFrame, summand: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]
+    sequences: DataFrame, summand: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int], width: int
 ) -> np.ndarray:
     """The sum of a matrix over all sequences. Each task adds up its own, and Spark adds those cell by cell."""
 
@@ -103,7 +124,8 @@ def _sum_over_sequences(
         for batch in batches:
             for block in blocks(batch["symbols"], _BLOCK_BYTES):
                 data, offsets = bytes_of(batch["symbols"][block])
-                total += summand(data.view(np.uint16), offsets // 2).ravel()
+                symbols = data.view(_symbol_type(width))
+                total += summand(symbols, offsets // symbols.itemsize).ravel()
         yield {"cell": np.flatnonzero(total), "count": total[total != 0]}
 
     cells = map_batches(sequences, partial_sum, "cell int, count double").groupBy("cell").sum("count").toArrow()
@@ -128,7 +150,7 @@ def _first_emissions(sequences: DataFrame, states: int, width: int) -> np.ndarra
     def likelihood(counts: np.ndarray) -> np.ndarray:
         return (counts * np.log(np.maximum(counts, 1) / np.maximum(counts.sum(-1, keepdims=True), 1))).sum(-1)
 
-    groups = _sum_over_sequences(sequences, by_seed, (seeds, width))
+    groups = _sum_over_sequences(sequences, by_seed, (seeds, width), width)
     while len(groups) > states:
         counts = groups[:, common]
         left, right = np.triu_indices(len(groups), 1)
@@ -148,13 +170,12 @@ def _most_likely(counts: Parameters, masses: np.ndarray) -> Parameters:
 def _expected_counts(sequences: DataFrame, model: Parameters) -> Parameters:
     """The expectation step: one pass over all sequences, whose counts are added up across the partitions."""
     states, width = model.emission.shape
-    shared = share(sequences.sparkSession, model)
 
     def side_by_side(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return np.column_stack(Trellis(shared.value, symbols, offsets).expected_counts())
 
-    total = _sum_over_sequences(sequences, side_by_side, (states, 1 + states + width))
-    shared.destroy()
+    with shared_briefly(sequences.sparkSession, model) as shared:
+        total = _sum_over_sequences(sequences, side_by_side, (states, 1 + states + width), width)
     return Parameters(total[:, 0], total[:, 1 : 1 + states], total[:, 1 + states :])
 
 
@@ -196,16 +217,15 @@ class HiddenMarkovModel:
         docs: DataFrame,
         states: int = 8,
         passes: int = 3,
-        own_symbols: int = 12_000,
+        own_symbols: int | None = 12_000,
         broadcast_words: int = 400_000,
     ) -> "HiddenMarkovModel":
         """Count the words of all texts, and make so many `passes` of Baum-Welch over all of them.
 
         `broadcast_words` bounds the words whose counts are looked up without a join; above `own_symbols` it has no
-        effect on results. Repeated rows count as often as they occur. Without any row, every token is unknown.
+        effect on results. If that is None, every word has its own emissions, however rare or long it is, and all must
+        fit the bound. Repeated rows count as often as they occur. Without any row, every token is unknown.
         """
-        if 1 + _ENDINGS + own_symbols > 1 << 16:
-            raise ValueError("The symbols must fit in 16 bits")
         spark, texts = docs.sparkSession, docs.select(whole_text())
         partial = map_blocks(texts, _count_words, "word string, ending int, count long", 2 * _BLOCK_BYTES)
         counted = partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))

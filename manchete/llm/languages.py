@@ -21,7 +21,7 @@ from manchete.functions.vectors import weighted_sum
 from manchete.llm.arrays import distinct_numbers, sums
 from manchete.llm.documents import hidden_name
 from manchete.llm.kneser_ney import SYMBOL_BITS, SYMBOLS, Shard, count_grams, grams_of, model_terms
-from manchete.llm.tasks import BLOCK_BYTES, Columns, share, whole_text, with_measures
+from manchete.llm.tasks import BLOCK_BYTES, Columns, share, shared_briefly, whole_text, with_measures
 from manchete.llm.texts import CODE_POINTS, SURROGATES, character_class, code_points
 from manchete.operators.blocks import to_vectors
 from manchete.operators.relational import lookup, union_all
@@ -74,21 +74,19 @@ class _Models(NamedTuple):
     def with_entropies(self, docs: DataFrame) -> DataFrame:
         shards = math.ceil(self.terms.count() / SHARD_TERMS)
         if shards <= 1:
-            return self._measure(docs, self.terms, SYMBOL_BITS)
+            return self._measure(docs, share(docs.sparkSession, Shard(self.terms.toArrow())), SYMBOL_BITS)
         key, digest, parts = hidden_name("digest"), F.unhex(F.sha2(whole_text(), 256)), []
         for number in range(shards):
             terms = self.terms.where(F.pmod(F.xxhash64("key"), F.lit(shards)) == number)
-            with scratch_scope(docs.sparkSession) as scope:
-                measured = self._measure(docs.select(digest.alias(key), "text"), terms, SYMBOL_BITS * (not number))
-                broadcasts = scope.pop_all()
-            with broadcasts:
+            with shared_briefly(docs.sparkSession, Shard(terms.toArrow())) as shard:
+                measured = self._measure(docs.select(digest.alias(key), "text"), shard, SYMBOL_BITS * (not number))
                 parts.append(stage(measured.drop("text").dropDuplicates([key]), "entropies"))
         total = weighted_sum("cross_entropies", "weight", self.languages).alias("cross_entropies")
         summed = union_all(parts).withColumn("weight", F.lit(1)).groupBy(key, "n_characters").agg(total)
         return lookup(docs.drop(*summed.columns).withColumn(key, digest), summed, key).drop(key)
 
-    def _measure(self, docs: DataFrame, terms: DataFrame, base: float) -> DataFrame:
-        shard, (_, languages, alphabet) = share(docs.sparkSession, Shard(terms.toArrow())), self
+    def _measure(self, docs: DataFrame, shard: Broadcast, base: float) -> DataFrame:
+        languages, alphabet = self.languages, self.alphabet
 
         def measure(texts: pa.Array) -> Columns:
             grams, offsets = alphabet.value.spell(texts)

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from manchete.llm.arrays import run_starts, slices_within
-from manchete.sources.scratch import scratch_broadcast
+from manchete.sources.scratch import scratch_broadcast, scratch_scope
 
 # How much text a step works on at once. Its arrays take some tens of times as much memory.
 BLOCK_BYTES = 2 << 20
@@ -110,3 +110,13 @@ def whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast an object of bounded size along with its code. A worker keeps it from one task to the next."""
     return scratch_broadcast(spark, model)
+
+
+@contextmanager
+def shared_briefly(spark: SparkSession, model: Any) -> Iterator[Broadcast]:
+    """As `share`, for just the steps that are run inside. Tables that they stage remain."""
+    with scratch_scope(spark) as scope:
+        shared = share(spark, model)
+        release = scope.pop_all()
+    with release:
+        yield shared

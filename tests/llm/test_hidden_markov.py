@@ -123,3 +123,18 @@ def test_the_job_beats_unigrams_on_held_out_texts(spark, sample_dir):
     scored = jobs.score_likelihood(spark, sample_dir).collect()
     assert_close([row[:-1] for row in scored], [(*row[:2], *unigram_scores([], row[2], counts)) for row in rows])
     assert np.mean([row.score > row.base_score for row in scored if row.held_out]) > 0.85
+
+
+def test_every_word_can_have_its_own_emissions(spark):
+    rows = [(n, " ".join(f"word{1000 * n + place}" for place in range(1000))) for n in range(70)] + [(70, "x" * 200)]
+    model = HiddenMarkovModel.fit(frame(spark, rows), states=2, passes=1, own_symbols=None)
+    start, transition, emission = model.parameters
+    symbols = {word: emission.shape[1] - 70_001 + place for place, word in enumerate(model.lexicon.words.to_pylist())}
+    assert model.lexicon.own == len(symbols) == 70_001
+    for words in (["word69999", "word7"], ["x" * 200]):
+        chances = start
+        for symbol in [*map(symbols.get, words), 0]:
+            chances = chances * emission[:, symbol] @ transition
+        assert model.score(frame(spark, [(1, " ".join(words))])).first().score == pytest.approx(np.log10(chances.sum()))
+    with pytest.raises(ValueError, match="broadcast_words"):
+        HiddenMarkovModel.fit(frame(spark, rows), own_symbols=None, broadcast_words=70_000)
