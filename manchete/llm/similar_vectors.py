@@ -36,6 +36,7 @@ MEASURED_ROWS = 512
 TILE_BYTES = 16 << 20
 
 _TRIED_ROWS = 4096
+_SMALLEST_SIDE = 512
 _ROWS_PER_STEP = 2048
 _PAIRS_PER_STEP = 1 << 20
 _FOUND = "node long, links long, joined long"
@@ -223,7 +224,10 @@ def _within_crowds(members: DataFrame) -> DataFrame:
 
 def _links(nodes: DataFrame, count: int, width: int, threshold: float, recall: float) -> DataFrame:
     """Rows of `_FOUND` for nodes of one width. Each link counts once for both its ends."""
-    sample, side = _sample(nodes, count, width), max(1, TILE_BYTES // (8 * max(width, 8)))
+    # A table of a few full tiles gets smaller ones, so that it still gives work to many tasks.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = min(math.ceil(TILE_BYTES / (8 * max(width, 8))), max(math.ceil(count / math.sqrt(tasks)), _SMALLEST_SIDE))
+    sample = _sample(nodes, count, width)
     index = MultiIndex.fit(sample, count, threshold)
     placed = stage(_place(nodes.select("node", "copies", "vector"), index), "cells")
     bins, sizes = _bins(placed, index, side)
