@@ -7,7 +7,6 @@ The cost of a symbol in bits is written as a sum, with one term for each known c
 n-gram that ends at it. The terms can therefore be dealt to shards of any size, whose sums add up to the exact cost.
 """
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
