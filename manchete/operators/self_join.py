@@ -75,6 +75,13 @@ class _Blocks:
         self.vectors = stage(placed.withColumn("block", F.ceil(F.col("place") / side)), "blocks")
         self.members = lookup(named, self.vectors.select("identity", "leader"), "identity").select("item", "leader")
 
+    def likeliest_tiles(self) -> DataFrame:
+        """Each block with the longest one and, if its vectors are nearly as long, with itself and the one before."""
+        outline = self.vectors.groupBy("width", "block").agg(F.max("length").alias("longest"))
+        outline = lookup(outline, self.vectors.groupBy("width").agg(F.max("length").alias("overall")), "width")
+        others = F.when(F.expr("2 * longest >= overall"), F.expr("array(1, block, block - 1)")).otherwise(F.lit([1]))
+        return outline.select("width", "block", F.explode(F.array_distinct(others)).alias("other")).where("other > 0")
+
     def tiles(self, barred: DataFrame) -> DataFrame:
         """Each pair of a `block` and an `other` that is no later, if a score there could reach a vector's `bar`."""
         # How far a partner must reach along the vector. One of length 0 ties with all, and so needs every tile.
@@ -138,20 +145,19 @@ def pairs_above(table: DataFrame, item: str, threshold: float) -> DataFrame:
 def nearest_others(table: DataFrame, item: str, depth: int) -> DataFrame:
     """For each item as `seed`, the `depth` others of its width with the highest dot product, by `rank`.
 
-    Ties go to the smaller item. All vectors first meet their own block, its neighbours and the longest one. That sets
-    the bar that a partner has to reach to enter their lists, and so tells which of the other tiles are still needed.
+    Ties go to the smaller item. The likeliest tiles are searched first. That sets the bar that a partner has to reach
+    to enter each list, and so tells which of the other tiles are still needed.
     """
     if depth < 1:
         raise ValueError(f"A list must have at least one place, not {depth}")
     blocked, best = _Blocks(table, item), partial(tile_scan.best_both_ways, depth)
-    likeliest = F.explode(F.array_distinct(F.array("block", F.col("block") - 1, F.lit(1)))).alias("other")
-    tiles = blocked.vectors.select("width", "block").distinct().select("*", likeliest).where("other > 0")
-    first = blocked.compare(blocked.vectors.withColumn("bar", F.lit(tile_scan.NO_BAR)), tiles, best)
+    likeliest = blocked.likeliest_tiles()
+    first = blocked.compare(blocked.vectors.withColumn("bar", F.lit(tile_scan.NO_BAR)), likeliest, best)
     first = stage(top_k(first, ["seed"], by_score("score", "leader"), depth), "first-lists")
 
     bars = first.where(F.col("rank") == depth).select(F.col("seed").alias("leader"), F.col("score").alias("bar"))
     barred = blocked.vectors.join(bars, "leader", "left").fillna(tile_scan.NO_BAR, ["bar"])
-    tiles = blocked.tiles(barred).where("other > 1 AND other < block - 1")
+    tiles = blocked.tiles(barred).join(likeliest, likeliest.columns, "left_anti")
     found = first.drop("rank").union(blocked.compare(barred, tiles, best)).union(blocked.with_themselves())
 
     # One item more than `depth` is enough, per vector and per list: only the seed itself has to leave.
