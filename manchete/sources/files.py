@@ -27,13 +27,20 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _of_each(spark: SparkSession, objects, *methods: str) -> Iterator[list[str]]:
+    """For each method, what it returns for all objects of a Java array, as text. It crosses over in one piece."""
+    names = ("collections4.IteratorUtils", "collections4.TransformerUtils", "lang3.StringUtils")
+    iterators, transformers, strings = (getattr(spark._jvm, f"org.apache.commons.{name}") for name in names)
+    for call in map(transformers.invokerTransformer, methods):
+        yield strings.join(iterators.transformedIterator(iterators.getIterator(objects), call), "\0").split("\0")
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     """What matches a glob pattern below the folder, in order of path."""
     file_system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(
-        Entry(each.getPath().toString(), each.getLen(), each.isDirectory())
-        for each in file_system.globStatus(location) or []
-    )
+    found = file_system.globStatus(location)
+    described = zip(*_of_each(spark, found, "getPath", "getLen", "isDirectory")) if found else []
+    return sorted(Entry(path, int(size), is_folder == "true") for path, size, is_folder in described)
 
 
 def last_first(spark: SparkSession, folder: str) -> Iterator[str]:

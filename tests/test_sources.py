@@ -157,6 +157,22 @@ def test_thousands_of_mixed_shards_are_opened_only_by_tasks(spark, tmp_path, mon
     assert tuples(read) == wanted
 
 
+def test_planning_a_scan_takes_no_call_per_shard(spark, tmp_path, monkeypatch):
+    def counting(command, *arguments, **options):
+        calls.append(command.startswith("c\n"))
+        return send(command, *arguments, **options)
+
+    for number in range(1000):
+        (tmp_path / f"[{number}] {{é,*}}.csv").write_text(f"id\n{number}\n")
+    (tmp_path / "folder.csv").mkdir()
+    client = spark.sparkContext._gateway._gateway_client
+    calls, send = [], client.send_command
+    monkeypatch.setattr(client, "send_command", counting)
+    read = csv_shards.read_unlike_shards(spark, str(tmp_path), {"id": "int"})
+    assert 0 < sum(calls) < 500
+    assert tuples(read) == [(number,) for number in range(1000)]
+
+
 def test_of_a_large_file_only_the_start_is_read(spark, tmp_path):
     endings = {"a.csv": "\n", "b c.csv": "\r\n"}
     for name, ending in endings.items():
