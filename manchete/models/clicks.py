@@ -1,10 +1,12 @@
 """A second model for logged-in readers, fitted to mean clicks, that recommends from a pool only."""
 
 from dataclasses import asdict
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from manchete.operators.dense_index import SearchIndex
 from manchete.operators.dense_search import best_matches
 from manchete.operators.factors import Scaler
 from manchete.operators.svd import truncated_svd
@@ -25,6 +27,12 @@ class ClickModel:
         self.readers = Scaler(**version.facts["readers"]).apply(version.read("projections"))
         self.loadings = version.read("loadings")
         self.pages = Scaler(**version.facts["pages"]).apply(self.loadings)
+        self._stored = version
+
+    @cached_property
+    def index(self) -> SearchIndex:
+        """All pages as they were laid out for search when the model was trained. Any pool is searched within it."""
+        return SearchIndex.open(self._stored, self.pages, "page")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ClickModel":
@@ -38,12 +46,16 @@ class ClickModel:
         draft = versions.Draft(spark, folder)
         matrix = stage(click_matrix(interactions), "clicks")
         fitted = truncated_svd(matrix, "user_id", "page", "mean_clicks", rank)
+
+        def store_pages() -> dict:
+            loadings = draft.write("loadings", fitted.loadings)
+            scaler = Scaler.fit(loadings)
+            return {"pages": asdict(scaler), "index": SearchIndex.build(scaler.apply(loadings), "page", draft).facts}
+
         readers, pages = concurrently(
-            spark,
-            lambda: asdict(Scaler.fit(draft.write("projections", fitted.projections))),
-            lambda: asdict(Scaler.fit(draft.write("loadings", fitted.loadings))),
+            spark, lambda: asdict(Scaler.fit(draft.write("projections", fitted.projections))), store_pages
         )
-        return cls(draft.publish(singular_values=fitted.singular_values, readers=readers, pages=pages))
+        return cls(draft.publish(singular_values=fitted.singular_values, readers=readers, **pages))
 
     def factors(self) -> DataFrame:
         """Both sides in one table of `side`, `id` and `factors`."""
@@ -52,5 +64,4 @@ class ClickModel:
 
     def recommend(self, pool: DataFrame, depth: int = 5) -> DataFrame:
         """For every reader, the best of the pages that occur in `pool`."""
-        candidates = stage(self.pages.join(pool.select("page").distinct(), "page", "left_semi"), "candidates")
-        return best_matches(self.readers, candidates, "page", depth)
+        return best_matches(self.readers, self.index.among(pool.select("page")), "page", depth)

@@ -7,6 +7,7 @@ visitor or a page counts as 0, which leaves popularity and freshness for a compl
 """
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -17,11 +18,13 @@ from manchete.functions import vectors
 from manchete.functions.periods import micros, shifted
 from manchete.models.content import ContentModel
 from manchete.models.engagement import EngagementModel
+from manchete.operators.dense_index import SearchIndex
 from manchete.operators.dense_search import best_matches
 from manchete.operators.relational import lookup
 from manchete.operators.running import number_values
 from manchete.reading.matrices import CELL
 from manchete.reading.sequences import last_known_reads
+from manchete.session import concurrently
 from manchete.sources import versions
 from manchete.sources.scratch import stage
 
@@ -46,6 +49,13 @@ def _page_profiles(interactions: DataFrame, engagement: EngagementModel, content
     )
 
 
+def _offers(pages: DataFrame, engagement: EngagementModel, content: ContentModel) -> DataFrame:
+    """Each page's profile as one vector of `factors`. The weights of the signals go to the visitor's side."""
+    taste = F.coalesce("page_taste", vectors.zeros(engagement.rank))
+    topic = F.coalesce("page_topic", vectors.zeros(content.rank))
+    return pages.select("page", F.concat(taste, topic, F.array("popularity", "freshness")).alias("factors"))
+
+
 def _with_profiles(visits: DataFrame, engagement: EngagementModel, content: ContentModel) -> DataFrame:
     """Add the `taste` of each row's `user_id` and the `topic` of its `seed`, null where a model lacks it."""
     visits = lookup(visits, engagement.readers.withColumnRenamed("factors", "taste"), "user_id", "left")
@@ -94,6 +104,12 @@ class HybridModel:
         self.content = content
         self.pages = version.read("pages")
         self.weights: dict[str, float] = version.facts["weights"]
+        self._stored = version
+
+    @cached_property
+    def index(self) -> SearchIndex:
+        """The pages as they were laid out for search when the blend was learned."""
+        return SearchIndex.open(self._stored, _offers(self.pages, self.engagement, self.content), "page")
 
     @classmethod
     def find(cls, folder: str, engagement: EngagementModel, content: ContentModel) -> "HybridModel | None":
@@ -116,8 +132,13 @@ class HybridModel:
         draft = versions.Draft(interactions.sparkSession, folder)
         pages = draft.write("pages", _page_profiles(interactions, engagement, content))
         examples = _with_profiles(_examples(later_reads, pages), engagement, content)
-        weights = _learn_weights(lookup(examples, pages, "number"))
-        return cls(draft.publish(weights=weights, blends=[engagement.version, content.version]), engagement, content)
+        weights, index = concurrently(
+            interactions.sparkSession,
+            lambda: _learn_weights(lookup(examples, pages, "number")),
+            lambda: SearchIndex.build(_offers(pages, engagement, content), "page", draft).facts,
+        )
+        blends = [engagement.version, content.version]
+        return cls(draft.publish(weights=weights, index=index, blends=blends), engagement, content)
 
     def recommend(self, visits: DataFrame, depth: int | Column = 5, skip: str | None = None) -> DataFrame:
         """The best pages for distinct rows of `user_id` and `seed`, either of which may be unknown.
@@ -130,8 +151,5 @@ class HybridModel:
             vectors.scaled(F.coalesce("topic", no_topic), self.weights["content"]),
             vectors.constant([self.weights["popularity"], self.weights["freshness"]]),
         )
-        offer = F.concat(
-            F.coalesce("page_taste", no_taste), F.coalesce("page_topic", no_topic), F.array("popularity", "freshness")
-        )
         queries = _with_profiles(visits, self.engagement, self.content).select(*visits.columns, wish.alias("factors"))
-        return best_matches(queries, self.pages.withColumn("factors", offer), "page", depth, skip)
+        return best_matches(queries, self.index, "page", depth, skip)

@@ -19,6 +19,7 @@ from manchete.functions import vectors
 from manchete.operators import blocks
 from manchete.operators.cones import with_cones
 from manchete.operators.dense_scan import Candidates
+from manchete.operators.relational import broadcast_if_small
 from manchete.operators.running import number_rows
 from manchete.sources.scratch import WithItsCode, scratch_broadcast, stage
 from manchete.sources.versions import Draft, Version
@@ -56,18 +57,21 @@ def _outline(placed: DataFrame, width: int) -> pa.Table:
     return cells.drop_columns("size").append_column("bin", pa.array(bins[1:], pa.int64()))
 
 
+def _number_copies(candidates: DataFrame) -> DataFrame:
+    """Number the candidates with equal vectors as `copy`, since a list of some depth can hold only so many of them."""
+    # A 128-bit hash stands in for the vector, which Spark would sort far more slowly.
+    halves = {half: F.xxhash64(F.lit(half), "factors") for half in ("high", "low")}
+    return number_rows(candidates.withColumns(halves), list(halves), ["item"], "copy").drop(*halves)
+
+
 def _lay_out(candidates: DataFrame, width: int) -> dict[str, DataFrame]:
     """The tables of an index over more candidates than fit the head.
 
-    Candidates with equal vectors are numbered as `copy`, since a list of some depth can hold only so many of them. A
-    first copy joins the head with a chance in proportion to its squared length: the longest surely, and no more than
+    A first copy joins the head with a chance in proportion to its squared length: the longest surely, and no more than
     about a block of them in all. The axes of the cones are drawn from the head.
     """
     spark, capacity = candidates.sparkSession, _capacity(width)
-    # A 128-bit hash stands in for the vector, which Spark would sort far more slowly.
-    halves = {half: F.xxhash64(F.lit(half), "factors") for half in ("high", "low")}
-    measured = candidates.withColumns({**halves, "length": vectors.norm(F.col("factors"))})
-    measured = stage(number_rows(measured, list(halves), ["item"], "copy").drop(*halves), "candidates")
+    measured = stage(_number_copies(candidates.withColumn("length", vectors.norm(F.col("factors")))), "candidates")
     is_first, length = F.col("copy") == 1, F.col("length")
     count, energy, longest = measured.where(is_first).agg(F.count("*"), F.sum(length**2), F.max(length)).first()
     in_head = is_first & ((F.xxhash64("item") / 2.0**64 + 0.5) * energy < length**2 * capacity)
@@ -120,6 +124,22 @@ class SearchIndex:
             return cls.build(candidates, item)
         return cls(candidates, item, version.facts["index"], version)
 
+    def among(self, items: DataFrame) -> "SearchIndex":
+        """The index of just the candidates that the one column of `items` names, without laying any out again.
+
+        If they fit a head, they are one. Otherwise they stay in their cells, whose bounds hold for any part of a cell.
+        """
+        chosen = stage(self.candidates.join(items.toDF("item").distinct(), "item", "left_semi"), "candidates")
+        if not self.has_bins or chosen.count() <= _capacity(self.width):
+            return SearchIndex(chosen, "item", {**self.facts, "has_bins": False}, {})
+        names = broadcast_if_small(chosen.select("item"))
+        head, bins = (self._read(name).join(names, "item", "left_semi") for name in ("index_head", "index_bins"))
+        # A late copy may be needed now that those before it are left out.
+        later = stage(bins.where("copy > 1").drop("copy"), "copies")
+        tables = {name: self._read(name) for name in ("index_axes", "index_outline")}
+        tables |= {"index_head": head, "index_bins": bins.where("copy = 1").unionByName(_number_copies(later))}
+        return SearchIndex(chosen, "item", self.facts, tables)
+
     @cached_property
     def head(self) -> Candidates:
         """The candidates that every query meets, ready to be scanned."""

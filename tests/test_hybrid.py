@@ -7,6 +7,7 @@ import pytest
 
 from manchete.models.evaluation import measure_blended
 from manchete.models.hybrid import SIGNALS, HybridModel, _first_reads
+from manchete.operators import blocks, dense_index
 from manchete.plans import feeds, training
 from manchete.plans.portal import Portal
 from manchete.plans.sql import statement
@@ -76,6 +77,18 @@ def test_a_stored_blend_is_used_only_with_the_models_that_it_was_learned_for(por
     assert HybridModel.find(portal.models.hybrid, model.engagement, retrained) is None
 
 
+def test_a_blend_beyond_the_broadcast_bound_is_served_from_its_stored_index(portal, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 128 << 10)
+    HybridModel.train(portal.page_views, portal.events, str(tmp_path), model.engagement, model.content)
+    monkeypatch.delattr(dense_index, "_lay_out")
+    stored = HybridModel.find(str(tmp_path), model.engagement, model.content)
+    stored.weights = model.weights
+    assert stored.index.is_stored and stored.index.has_bins
+    visits = model.content.with_last_pool_read(portal.page_views.select("user_id").distinct(), portal.page_views)
+    found, wanted = (tuples(blend.recommend(visits).select("user_id", "rank", "page")) for blend in (stored, model))
+    assert found == wanted
+
+
 def test_every_request_gets_the_best_pages_under_the_blend(spark, portal, model, sample_dir):
     pages = model.pages.collect()
     tastes, topics = dict(model.engagement.readers.collect()), dict(model.content.seeds.collect())
