@@ -8,7 +8,9 @@ whose shingles have the highest exact weighted Jaccard similarity to the item's.
 
 Window sizes come from a short ladder, so the work per word does not grow with the number of different item lengths.
 An item's windows are just short enough, and lie close enough, that every excerpt with enough weight holds one.
-Documents are not shuffled: the benchmark is broadcast in shards of bounded size, with one pass for each.
+
+A benchmark of one shard is broadcast, and no document is shuffled. A larger one stays on the cluster: one pass over the
+corpus screens it for all shards, and each shard is then indexed and searched by the tasks that get its few suspects.
 """
 
 from collections.abc import Iterator
@@ -17,21 +19,28 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from manchete.llm.arrays import HashArray, ranges, sums, window_hashes
-from manchete.llm.documents import KEY, all_but, keyed
+from manchete.llm.documents import KEY, all_but, just, keyed, with_findings
 from manchete.llm.passages import best_passage
-from manchete.llm.tasks import Columns, map_blocks, shared_briefly, whole_text, with_measures
+from manchete.llm.screening import SIGNATURES, shards_to_search, signature
+from manchete.llm.tasks import Columns, blocks, map_blocks, shared_briefly, whole_text, with_measures
 from manchete.llm.texts import bytes_of, plain_words
 from manchete.llm.window_search import WIDEST_WINDOW, MultiIndex, window_fingerprints
-from manchete.operators.relational import broadcast_if_small, union_all
+from manchete.operators.relational import broadcast_if_small, each_copy, lookup, union_all
 from manchete.operators.running import running
 from manchete.sources.scratch import stage
 
-# A shard holds at most this much text, and one item more. Its index takes about fifteen times as much.
-SHARD_BYTES = 4 << 20
+# A shard holds at most this much text, and one item more, which leaves the 16-bit blocks of its index sparse.
+SHARD_BYTES = 512 << 10
+# About so much text is searched for a shard's items by one task. Neither size affects the result.
+LANE_BYTES = 32 << 20
+
+_MATCHES = "doc_id long, version long, item_id long, similarity double, first_word long"
 
 # Odd sizes, in pairs of words, with three steps to a doubling. A window of no pairs is a single word.
 _LADDER = np.unique(np.append((WIDEST_WINDOW / 2 ** (np.arange(24) / 3)).astype(int) | 1, 0))
@@ -86,6 +95,19 @@ class Shard:
         sizes = _LADDER[np.searchsorted(_LADDER, self._excerpts[usable], "right") - 1]
         self._windows = {size: self._index(usable[sizes == size], size) for size in np.unique(sizes).tolist()}
 
+    @classmethod
+    def of(cls, parts: pa.Table, rules: Rules) -> "Shard":
+        """From rows that hold either an `item_id` and its `text`, or a `shingle` and its `weight`."""
+        items, lighter = (parts.filter(parts[name].is_valid()) for name in ("text", "weight"))
+        weights = HashArray(lighter["shingle"].to_numpy().view(np.uint64), lighter["weight"].to_numpy())
+        return cls(items["item_id"].combine_chunks(), items["text"].combine_chunks(), weights, rules)
+
+    def signatures(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each item with words, the width, the hash and the share of the shingles in its signature."""
+        for width, words, weights in map(self._shingles, np.flatnonzero(self._lengths)):
+            shingles, shares = signature(window_hashes(words, width), weights, self._rules.min_similarity)
+            yield np.full(len(shares), width), shingles.view(np.int64), shares
+
     def _shingles(self, item: int) -> tuple[int, np.ndarray, np.ndarray]:
         """An item's words per shingle, its words and its shingles' weights. A very short item is one shingle."""
         first, stop, width = *self._offsets[item : item + 2], self._rules.shingle_words
@@ -143,7 +165,7 @@ class Shard:
         if best:
             (texts, items), (similarities, first_words) = np.array(list(best)).T, zip(*best.values())
             found = {"item_id": self._item_ids.take(items), "similarity": similarities, "first_word": first_words}
-            yield {**{name: block[name].take(texts) for name in KEY}, **found}
+            yield {**{name: block[name].take(texts) for name in block.column_names if name != "text"}, **found}
 
 
 def _shared_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
@@ -165,25 +187,60 @@ def _shared_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
+def _signatures(parts: DataFrame, rules: Rules) -> DataFrame:
+    """Each shard's signature shingles, with the largest share that any of its items gives them."""
+    schema = to_arrow_schema(StructType.fromDDL(SIGNATURES))
+
+    def of_shard(own: pa.Table) -> pa.Table:
+        if not (columns := [np.concatenate(column) for column in zip(*Shard.of(own, rules).signatures())]):
+            return schema.empty_table()
+        return pa.table([pa.repeat(own["shard"][0], len(columns[0])), *columns], schema=schema)
+
+    listed = parts.groupBy("shard").applyInArrow(of_shard, SIGNATURES)
+    return listed.groupBy("shard", "width", "shingle").agg(F.max("share").alias("share"))
+
+
+def _search_shards(texts: DataFrame, parts: DataFrame, rules: Rules) -> DataFrame:
+    """The matches in many shards. A shard with many suspects has several lanes, and repeated rows are searched once."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    signatures = stage(_signatures(parts.repartition(tasks, "shard"), rules), "signatures")
+    routes = shards_to_search(texts, signatures, _word_hashes)
+    suspects = just(texts, broadcast_if_small(routes.select(*KEY))).groupBy(*KEY)
+    suspects = suspects.agg(F.count("*").alias("copies"), F.first("text").alias("text"))
+    visits = stage(with_findings(suspects, routes), "suspect-texts").withColumn("shard", F.explode("shards"))
+    lanes = stage(visits.groupBy("shard").agg(F.ceil(F.sum(_size()) / LANE_BYTES).alias("lane")), "lanes")
+    visits = lookup(visits.drop("shards"), lanes, "shard").withColumn("lane", F.pmod(F.xxhash64(*KEY), F.col("lane")))
+    parts = parts.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lane") - 1)))
+    fields = StructType.fromDDL(f"{_MATCHES}, copies long")
+    schema = to_arrow_schema(fields)
+
+    def search(lane: pa.Table, own: pa.Table) -> pa.Table:
+        shard, batches = Shard.of(own, rules), lane.select([*KEY, "copies", "text"]).to_batches()
+        found = (each for batch in batches for block in blocks(batch["text"]) for each in shard.matches(batch[block]))
+        return pa.Table.from_batches((pa.record_batch(each, schema=schema) for each in found), schema)
+
+    visits, parts = (side.repartition(tasks, "shard", "lane").groupBy("shard", "lane") for side in (visits, parts))
+    found = stage(visits.cogroup(parts).applyInArrow(search, fields), "matches")
+    return each_copy(found, "copies", "copy").drop("copies", "copy")
+
+
+def _size() -> Column:
+    return F.octet_length("text") + 16
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: Rules, shard_bytes: int) -> DataFrame:
     if rules.shingle_words < 2 or not 0 < rules.min_similarity <= 1:
         raise ValueError("A shingle must have at least two words, and the similarity must be above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    size, bucket = F.octet_length("text") + 16, F.pmod(F.xxhash64("item_id", "text"), F.lit(1024))
+    size, bucket = _size(), F.pmod(F.xxhash64("item_id", "text"), F.lit(1024))
     items = running(items, [], bucket, ["item_id", "text"], {"end": (F.sum, size)})
     items = stage(items.withColumn("shard", F.floor((F.col("end") - size) / shard_bytes)), "items")
-    shared = stage(_shared_shingles(items, rules.shingle_words), "shared-shingles")
-
-    def scan(number: int) -> DataFrame:
-        own = items.where(F.col("shard") == number).select("item_id", "text").toArrow()
-        lighter = shared.where(F.array_contains("shards", number)).toArrow()
-        weights = HashArray(lighter["shingle"].to_numpy().view(np.uint64), lighter["weight"].to_numpy())
-        indexed = Shard(*(column.combine_chunks() for column in own.columns), weights, rules)
-        schema = "doc_id long, version long, item_id long, similarity double, first_word long"
-        with shared_briefly(docs.sparkSession, indexed) as shard:
-            return stage(map_blocks(keyed(docs), lambda block: shard.value.matches(block), schema), "matches")
-
-    return union_all(map(scan, range(1 + (items.agg(F.max("shard")).first()[0] or 0))))
+    shared = _shared_shingles(items, rules.shingle_words).withColumn("shard", F.explode("shards")).drop("shards")
+    parts = union_all([items.select("shard", "item_id", "text"), stage(shared.distinct(), "shared-shingles")])
+    if items.agg(F.max("shard")).first()[0]:
+        return _search_shards(keyed(docs), parts, rules)
+    with shared_briefly(docs.sparkSession, Shard.of(parts.toArrow(), rules)) as shard:
+        return stage(map_blocks(keyed(docs), lambda block: shard.value.matches(block), _MATCHES), "matches")
 
 
 def benchmark_matches(

@@ -49,6 +49,11 @@ def with_findings(docs: DataFrame, found: DataFrame) -> DataFrame:
     return _join(docs, _key(), found, "left")
 
 
+def just(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the documents whose `KEY` is in the table."""
+    return _join(docs, _key(), wanted.select(*KEY), "left_semi")
+
+
 def all_but(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of the documents whose `KEY` is not in the table."""
     return _join(docs, _key(), unwanted.select(*KEY), "left_anti")

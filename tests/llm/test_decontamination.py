@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from manchete.llm import jobs
+from manchete.llm import decontamination, jobs, screening
 from manchete.llm.decontamination import benchmark_matches, without_benchmark
 from manchete.llm.passages import best_passage
 from manchete.llm.window_search import MultiIndex, window_fingerprints
@@ -161,6 +161,45 @@ def test_questions_quoted_without_their_shared_instruction_are_all_found(spark):
     assert 80 <= len(wanted) < 200
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(
+    st.lists(st.integers(0, 9), max_size=20),
+    st.lists(st.integers(0, 8), min_size=1, max_size=12),
+    st.sampled_from([0.1, 0.5, 0.8, 1.0]),
+)
+def test_the_screen_lets_every_passage_pass_that_holds_enough_of_an_item(text, item, least):
+    weights = {shingle: 0.5 ** (shingle % 3) for shingle in item}
+    own_weights = np.array([weights[shingle] for shingle in item])
+    signed, shares = screening.signature(np.array(item, np.uint64), own_weights, least)
+    if sum(map(weights.get, (Counter(item) & Counter(text)).elements())) >= least * own_weights.sum():
+        assert shares[np.isin(signed, text)].sum() >= 1 - 1e-9
+
+
+@pytest.mark.parametrize("filter_cells", [1 << 22, 1])
+def test_many_shards_give_the_matches_of_one_and_search_only_suspects(spark, monkeypatch, filter_cells):
+    def counting(shard, block):
+        searched.add(len(block))
+        return matches(shard, block)
+
+    items = [(number, f"{prose(1, 10)} {prose(100 + number, 60)}") for number in range(200)]
+    quotes = [(number, f"{prose(number, 20)} {text.split(maxsplit=number % 25)[-1]}") for number, text in items]
+    clean = [(1000 + number, f"{prose(1, 10)} {prose(5000 + number, 60)}") for number in range(500)]
+    docs, benchmark = frame(spark, quotes + clean + 350 * quotes[:1]), frame(spark, items, ITEMS)
+    wanted = in_any_order(benchmark_matches(docs, benchmark).collect())
+    searched, matches = spark.sparkContext.accumulator(0), decontamination.Shard.matches
+    monkeypatch.setattr(decontamination, "Shard", type("Counting", (decontamination.Shard,), {"matches": counting}))
+    monkeypatch.setattr(decontamination, "LANE_BYTES", 1000)
+    monkeypatch.setattr(screening, "FILTER_CELLS", filter_cells)
+    assert in_any_order(benchmark_matches(docs, benchmark, shard_bytes=10_000).collect()) == wanted
+    assert 100 < len(wanted) - 350 <= searched.value <= len(quotes)
+
+
+def test_many_shards_without_words_or_documents_match_nothing(spark):
+    wordless = frame(spark, [(1, None), (2, "?"), (3, "")], ITEMS)
+    assert benchmark_matches(frame(spark, ODD_ROWS), wordless, shard_bytes=16).isEmpty()
+    assert benchmark_matches(frame(spark, []), frame(spark, enumerate("abc"), ITEMS), shard_bytes=16).isEmpty()
+
+
 def test_empty_tables(spark):
     assert benchmark_matches(frame(spark, []), frame(spark, [(1, prose(1, 20))], ITEMS)).isEmpty()
     assert without_benchmark(frame(spark, ODD_ROWS), frame(spark, [], ITEMS)).count() == len(ODD_ROWS)
