@@ -7,9 +7,11 @@
    strings, which are then neighbours, all but the earliest are repeats.
 4. A frequent trigger is split over many buckets. The strings that are the earliest in their own bucket meet once
    more, as 128-bit digests.
+
+A text that is longer than a block is parsed in overlapping pieces, so that no step needs memory for all its phrases.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -30,6 +32,7 @@ from manchete.sources.scratch import RollingStage
 BUCKET_PHRASES = 2048
 
 _PHRASES_AT_ONCE = 1 << 15
+_BLOCK_BYTES = 2 << 20
 # Has Spark drop a step's shuffle files once its result is stored, and not at the next garbage collection.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -43,40 +46,62 @@ def _is_new(values: pa.Array) -> np.ndarray:
     return run_starts(np.maximum.accumulate(values.dictionary_encode().indices.to_numpy()))
 
 
-def _trigger_counts(parser: Parser, block: pa.RecordBatch) -> Iterator[Columns]:
+def _map_pieces(
+    texts: DataFrame, step: Callable[[Parser, pa.RecordBatch, int], Iterator[Columns]], parser: Parser, schema: str
+) -> DataFrame:
+    """The rows that `step` makes from each block, or from each piece of a longer text with the piece's `origin`.
+
+    Pieces overlap by one byte less than the sought length, so every string lies in exactly one of them.
+    """
+
+    def by_piece(block: pa.RecordBatch) -> Iterator[Columns]:
+        data, _ = bytes_of(block["text"])
+        if len(data) <= _BLOCK_BYTES:
+            yield from step(parser, block, 0)
+            return
+        for origin in range(0, len(data), _BLOCK_BYTES):
+            piece = data[origin : origin + _BLOCK_BYTES + parser.length - 1]
+            text = from_bytes(piece, offsets_of([len(piece)]))
+            yield from step(parser, block.drop_columns("text").append_column("text", text), origin)
+
+    return map_blocks(texts, by_piece, schema, _BLOCK_BYTES)
+
+
+def _trigger_counts(parser: Parser, block: pa.RecordBatch, _origin: int) -> Iterator[Columns]:
     hashes, times = np.unique(parser.triggers(*bytes_of(block["text"])).hashes, return_counts=True)
     yield {"trigger": hashes, "times": times}
 
 
-def _first_occurrences(parser: Parser, block: pa.RecordBatch) -> Iterator[Columns]:
+def _first_occurrences(parser: Parser, block: pa.RecordBatch, origin: int) -> Iterator[Columns]:
     data, offsets = bytes_of(block["text"])
     triggers = parser.triggers(data, offsets)
     is_first = _is_new(pa.array(triggers.texts << 32 | distinct_numbers(triggers.hashes)[1]))
     places, texts, hashes = (each[is_first] for each in triggers)
-    yield {**_key_of(block, texts), "trigger": hashes, "place": places - offsets[texts]}
+    yield {**_key_of(block, texts), "trigger": hashes, "place": origin + places - offsets[texts]}
 
 
-def _buckets_of(triggers: Triggers, offsets: np.ndarray, marks: pa.Array) -> np.ndarray:
-    """Each trigger's number of buckets, or 0 if it is unique. A text has marks at the first place of the others."""
+def _buckets_of(triggers: Triggers, offsets: np.ndarray, marks: pa.Array, origin: int) -> np.ndarray:
+    """Each trigger's number of buckets, or 0 if it is unique. A piece has marks at the first place of the others."""
     places, buckets = (field.to_numpy() for field in marks.flatten().flatten())
-    places = places + offsets[owners(offsets_of(marks.value_lengths().to_numpy()))]
+    places = places - origin + offsets[owners(offsets_of(marks.value_lengths().to_numpy()))]
+    inside = (places >= 0) & (places <= triggers.places.max(initial=-1))
     distinct, numbers = distinct_numbers(triggers.hashes)
     per_distinct = np.zeros(len(distinct), np.uint64)
-    per_distinct[numbers[np.searchsorted(triggers.places, places)]] = buckets
+    per_distinct[numbers[np.searchsorted(triggers.places, places[inside])]] = buckets[inside]
     return per_distinct[numbers]
 
 
-def _phrases(parser: Parser, block: pa.RecordBatch) -> Iterator[Columns]:
+def _phrases(parser: Parser, block: pa.RecordBatch, origin: int) -> Iterator[Columns]:
     """The phrases that may be repeated, with their `context`. Runs of copies come as a span with a `stop` instead."""
     block = block.sort_by([(name, "ascending") for name in KEY])
     data, offsets = bytes_of(block["text"])
     triggers = parser.triggers(data, offsets)
-    buckets = _buckets_of(triggers, offsets, block["marks"])
+    buckets = _buckets_of(triggers, offsets, block["marks"], origin)
     firsts, counts = parser.string_starts(triggers, offsets, buckets == 0)
     wanted = np.flatnonzero(counts)
     for chosen in np.split(wanted, range(_PHRASES_AT_ONCE, len(wanted), _PHRASES_AT_ONCE)):
         texts, sizes = triggers.texts[chosen], counts[chosen] + parser.length - 1
-        starts = firsts[chosen] - offsets[texts]
+        starts = origin + firsts[chosen] - offsets[texts]
         salts = mix((block["salt"].to_numpy()[texts] + starts).view(np.uint64))
         contexts = from_bytes(data[ranges(firsts[chosen], sizes)], offsets_of(sizes))
         is_new = _is_new(contexts)
@@ -159,18 +184,18 @@ def repeated_spans(docs: DataFrame, length: int = 100, bucket_phrases: int = BUC
     parser, texts, state = Parser(length), keyed(docs), RollingStage("repeats")
     key = "doc_id long, version long"
     with setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
-        counts = map_blocks(texts.select("text"), partial(_trigger_counts, parser), "trigger long, times long")
+        counts = _map_pieces(texts.select("text"), _trigger_counts, parser, "trigger long, times long")
         counts = counts.groupBy("trigger").agg(F.sum("times").alias("times"))
         buckets = F.ceil(F.least(F.col("times") / bucket_phrases, F.sqrt("times"))).cast("int").alias("buckets")
         repeated = state.advance(counts.where("times > 1").select("trigger", buckets))
 
-        occurrences = map_blocks(texts, partial(_first_occurrences, parser), f"{key}, trigger long, place int")
+        occurrences = _map_pieces(texts, _first_occurrences, parser, f"{key}, trigger long, place int")
         marks = F.collect_set(F.struct("place", "buckets")).alias("marks")
         marked = state.advance(occurrences.join(repeated, "trigger").groupBy(*KEY).agg(marks))
 
         marked = one_row_each(texts, marked).withColumn("salt", F.xxhash64(*KEY))
         schema = f"{key}, bucket long, is_split boolean, start int, stop int, lead int, context binary"
-        phrases = map_blocks(marked, partial(_phrases, parser), schema).repartition("bucket")
+        phrases = _map_pieces(marked, _phrases, parser, schema).repartition("bucket")
         schema = f"{key}, start int, stop int, digest binary"
         spans = state.advance(map_batches(phrases.sortWithinPartitions("bucket"), partial(_judge, parser), schema))
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_digest
 
-from manchete.llm import jobs
+from manchete.llm import jobs, repeats
 from manchete.llm.prefix_free import Parser
 from manchete.llm.repeats import with_repeats, without_repeats
 from manchete.llm.texts import bytes_of
@@ -68,6 +68,15 @@ def test_odd_tables(spark, rows):
     assert_as_brute_force(with_clashes(frame(spark, rows), "kept", "repeated_spans", "marks", "start"), rows, 100)
 
 
+@pytest.mark.parametrize(("length", "block_bytes"), [(12, 7), (100, 230)])
+def test_texts_that_are_parsed_in_pieces_lose_no_repeat(spark, monkeypatch, length, block_bytes):
+    monkeypatch.setattr(repeats, "_BLOCK_BYTES", block_bytes)
+    passage = prose(1, 60)
+    rows = [(n, f"{prose(10 + n, 5 + 7 * n)} {passage[n : n + 100 + 9 * n]}é{prose(40 + n, n)}") for n in range(20)]
+    rows += [(20, "a" * 1500), (21, "çã " * 400), (22, f"{prose(90, 50)} " * 3), (None, passage), (23, None)]
+    assert_as_brute_force(frame(spark, rows), rows, length)
+
+
 @pytest.mark.parametrize("length", [12, 100])
 def test_frequent_passages_are_split_without_loss(spark, length):
     chance, passage = random.Random(length), prose(1, 40)
