@@ -9,17 +9,19 @@ run: for each power of two, the latest occurrence that ends the same so many wor
 period recurs at no smaller lag, and it keeps a text of one endlessly repeated word from taking quadratic time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from manchete.llm.arrays import distinct_numbers, offsets_of, owners, ranges, slices_within, sums
+from manchete.llm.documents import hidden_name
 from manchete.llm.tasks import Columns, with_measures
-from manchete.llm.texts import Words, split_words
+from manchete.llm.texts import Words, bytes_of, from_bytes, split_words
 
 # A power of two.
 NEAR_LAGS = 64
@@ -27,6 +29,7 @@ MATCHES_PER_STEP = 1 << 19
 
 _POSITION_BITS = 32
 _POSITION = (1 << _POSITION_BITS) - 1
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def _context(lags: np.ndarray) -> np.ndarray:
@@ -93,17 +96,22 @@ def _runs(words: Words, min_words: int, min_repeats: int) -> Iterator[np.ndarray
         yield ended[:, np.unique(ended[0] << _POSITION_BITS | ended[1], return_index=True)[1]]
 
 
+def _staying(words: Words, runs: Iterable[np.ndarray]) -> np.ndarray:
+    """Whether each word lies in no run after that run's first period."""
+    covering = np.zeros(len(words.ids) + 1, np.int32)
+    for starts, lengths, periods in runs:
+        np.add.at(covering, starts + periods, 1)
+        np.add.at(covering, starts + lengths, -1)
+    return np.cumsum(covering[:-1], dtype=np.int32) == 0
+
+
 def _describe(min_words: int, min_repeats: int, texts: pa.Array) -> Columns:
     words = split_words(texts)
     runs = np.hstack([np.empty((3, 0), np.int64), *_runs(words, min_words, min_repeats)])
     starts, lengths, periods = runs[:, np.lexsort((runs[2], runs[0]))]
     offsets = np.searchsorted(starts, words.offsets)
     fields = {"start": starts - words.offsets[owners(offsets)], "length": lengths, "period": periods}
-
-    covering = np.zeros(len(words.ids) + 1, np.int32)
-    np.add.at(covering, starts + periods, 1)
-    np.add.at(covering, starts + lengths, -1)
-    stays = np.cumsum(covering[:-1], dtype=np.int32) == 0
+    stays = _staying(words, [runs])
     kept = pa.ListArray.from_arrays(offsets_of(sums(stays, words.offsets)), words.distinct.take(words.ids[stays]))
     return {
         "n_words": np.diff(words.offsets),
@@ -112,6 +120,24 @@ def _describe(min_words: int, min_repeats: int, texts: pa.Array) -> Columns:
     }
 
 
+def _cut(min_words: int, min_repeats: int, texts: pa.Array) -> pa.Array:
+    """The bytes of the texts, less each word that does not stay and the white space before it."""
+    words, (data, offsets) = split_words(texts), bytes_of(texts)
+    is_space = _IS_SPACE[data]
+    is_break = np.append(is_space, True)
+    is_break[offsets] = True
+    ends = np.flatnonzero(~is_space & is_break[1:]) + 1
+    # The first word of a text always stays, and with it the white space that closes the text before.
+    stays = np.append(_staying(words, _runs(words, min_words, min_repeats)), True)
+    is_kept = np.repeat(stays, np.diff(ends, prepend=0, append=len(data)))
+    return from_bytes(data[is_kept], offsets_of(sums(is_kept, offsets)))
+
+
+def _check(min_repeats: int) -> None:
+    if min_repeats < 3:
+        raise ValueError(f"A run must hold its period at least 3 times, not {min_repeats}")
+
+
 def with_periodic_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4) -> DataFrame:
     """Add each text's `n_words`, its `runs`, and as `collapsed` the words that stay when the runs are cut short.
 
@@ -123,7 +149,18 @@ def with_periodic_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4
     A null, empty or blank text has no runs and collapses to an empty text. Every row is treated alone, so repeated rows
     and rows without id are like any other, and nothing is shuffled. Time grows as n log n in a text's words at worst.
     """
-    if min_repeats < 3:
-        raise ValueError(f"A run must hold its period at least 3 times, not {min_repeats}")
+    _check(min_repeats)
     schema = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
     return with_measures(docs, partial(_describe, min_words, min_repeats), schema)
+
+
+def without_loops(docs: DataFrame, min_words: int = 6, min_repeats: int = 4) -> DataFrame:
+    """The documents with every run in `text` cut to its first period. See `with_periodic_runs`.
+
+    A word goes with the white space before it, and all other line breaks and indents remain. A text without runs, a
+    null or empty one too, stays as it is, and so do all rows and other columns.
+    """
+    _check(min_repeats)
+    kept = hidden_name("kept")
+    cut = with_measures(docs, lambda texts: {kept: _cut(min_words, min_repeats, texts)}, f"{kept} binary")
+    return cut.withColumn("text", F.when(F.isnotnull("text"), F.col(kept).cast("string"))).drop(kept)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from manchete.llm import jobs, periodic_runs
-from manchete.llm.periodic_runs import with_periodic_runs
+from manchete.llm.periodic_runs import with_periodic_runs, without_loops
 from tests.llm.corpora import ODD_ROWS, frame, in_any_order, prose, read_rows, with_clashes
 from tests.support import physical_plan
 
@@ -80,6 +80,24 @@ def test_odd_rows_keep_their_columns_and_need_no_shuffle(spark):
     assert with_periodic_runs(frame(spark, [])).count() == 0
 
 
+def test_cutting_loops_leaves_the_layout_of_the_other_words(spark):
+    def cut(text: str) -> str:
+        runs, _ = runs_by_definition(words_of(text))
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        pieces = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        return "".join(piece for place, piece in enumerate(pieces) if place not in dropped)
+
+    chance = random.Random(1)
+    spaced = [re.sub(" ", lambda _: chance.choice([" ", "\r\n", "\t\v\f "]), nested_loops(seed)) for seed in range(6)]
+    rows = [*ODD_ROWS, *enumerate(spaced, 20), *[(9, " Title\n\n" + "  é b\n" * 5 + "end\n")] * 2, (10, "x " * 9)]
+    docs = with_clashes(frame(spark, rows), "kept")
+    found = without_loops(docs)
+    assert found.columns == docs.columns
+    texts = in_any_order(found.select("doc_id", "text").collect())
+    assert texts == in_any_order((doc_id, text and cut(text)) for doc_id, text in rows)
+    assert (9, " Title\n\n  é b\nend\n") in texts and without_loops(frame(spark, [])).count() == 0
+
+
 def test_very_long_loops_take_no_quadratic_time(spark):
     rows = [(1, "na " * 300_000), (2, " ".join([" ".join(map(str, range(50_000)))] * 5))]
     found = with_periodic_runs(frame(spark, rows)).orderBy("doc_id").collect()
