@@ -65,6 +65,29 @@ def _crowds(sample: np.ndarray, angle: float) -> np.ndarray:
     return np.vstack(centres)
 
 
+class _Frontier:
+    """A priority queue for each vector. Its entries lie in groups that know their least, so a step scans few."""
+
+    def __init__(self, distances: np.ndarray):
+        count, entries = distances.shape
+        self._size, self._each = math.isqrt(entries), np.arange(count)
+        padded = np.pad(distances, ((0, 0), (0, -entries % self._size)), constant_values=np.inf)
+        self._groups = padded.reshape(count, padded.shape[1] // self._size, self._size)
+        self._least = self._groups.min(axis=2)
+
+    def nearest(self) -> np.ndarray:
+        """Each vector's entry with the least distance, and of equal ones the first."""
+        group = self._least.argmin(axis=1)
+        return group * self._size + self._groups[self._each, group].argmin(axis=1)
+
+    def replace(self, entries: np.ndarray, distances: np.ndarray) -> None:
+        """Give one entry of each vector a new distance."""
+        group, place = np.divmod(entries, self._size)
+        self._groups[self._each, group, place] = distances
+        members = self._groups[self._each, group]
+        self._least[self._each, group] = members[self._each, members.argmin(axis=1)]
+
+
 @dataclass(frozen=True)
 class MultiIndex:
     """Two codebooks, the centres of the crowds, and the `angle` within which vectors link. It takes unit vectors."""
@@ -117,13 +140,14 @@ class MultiIndex:
         rows, columns = (np.argsort(half, axis=1, kind="stable")[:, :probes] for half in halves)
         left, right = (np.take_along_axis(half, codes, 1) for half, codes in zip(halves, (rows, columns)))
         right = np.pad(right, ((0, 0), (0, 1)), constant_values=np.inf)
-        frontier, taken = left + right[:, :1], np.zeros(left.shape, np.intp)
-        visited = np.empty((len(units), probes), np.int64)
+        frontier, taken = _Frontier(left + right[:, :1]), np.zeros(left.shape, np.intp)
+        visited = np.empty((len(units), probes), np.int32)
         for step in range(probes):
-            row = frontier.argmin(axis=1)
+            row = frontier.nearest()
             column = taken[each, row]
             visited[:, step] = rows[each, row] * len(self.second) + columns[each, column]
-            frontier[each, row], taken[each, row] = left[each, row] + right[each, column + 1], column + 1
+            frontier.replace(row, left[each, row] + right[each, column + 1])
+            taken[each, row] = column + 1
         return visited
 
     def visits(self, units: np.ndarray, own: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -39,6 +39,7 @@ _TRIED_ROWS = 4096
 _SMALLEST_SIDE = 512
 _ROWS_PER_STEP = 2048
 _PAIRS_PER_STEP = 1 << 20
+_VISITS_PER_STEP = 1 << 21
 _FOUND = "node long, links long, joined long"
 
 
@@ -48,10 +49,12 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _steps(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Bounded batches of nodes, each with their directions."""
+def _steps(
+    batches: Iterator[pa.RecordBatch], width: int, probes: int = 1
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Bounded batches of nodes, each with their directions. They shrink as each node visits more cells."""
     for batch in filter(len, batches):
-        for step in pa.table(batch).to_batches(_ROWS_PER_STEP):
+        for step in pa.table(batch).to_batches(min(_ROWS_PER_STEP, math.ceil(_VISITS_PER_STEP / probes))):
             yield step, directions(_matrix(step["vector"], width))
 
 
@@ -123,7 +126,7 @@ def _route(placed: DataFrame, index: MultiIndex, bins: np.ndarray, probes: int)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         grid, bin_of = shared.value
-        for step, units in _steps(batches, grid.width):
+        for step, units in _steps(batches, grid.width, probes):
             own = step["cell"].to_numpy()
             rows, cells = grid.visits(units, own, probes)
             firsts = np.flatnonzero(run_starts(rows) | run_starts(bin_of[cells]))

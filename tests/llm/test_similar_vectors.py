@@ -65,6 +65,18 @@ def test_the_traversal_takes_the_cells_in_order_of_distance():
     assert (index.probes_to_reach(units[0], nearest[0]) == np.arange(1, 101)).all()
 
 
+def test_the_more_cells_are_visited_the_fewer_vectors_are_routed_at_once(spark, monkeypatch):
+    def bounded(index, units, own, probes):
+        assert len(units) * probes < 100 + probes
+        return visits(index, units, own, probes)
+
+    visits = MultiIndex.visits
+    monkeypatch.setattr(similar_vectors, "MultiIndex", type("Bounded", (MultiIndex,), {"visits": bounded}))
+    monkeypatch.setattr(similar_vectors, "_VISITS_PER_STEP", 100)
+    matrix = np.vstack([scattered(200), turned(scattered(200), 0.92)])
+    np.testing.assert_array_equal(groups(spark, matrix, recall=1), by_brute_force(matrix))
+
+
 def test_links_that_only_just_hold_are_recalled_from_a_part_of_all_pairs(spark, monkeypatch, compared):
     monkeypatch.setattr(multi_index, "VECTORS_PER_CELL", 4)
     base = scattered(2000, 64)
