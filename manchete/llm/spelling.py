@@ -1,30 +1,39 @@
 """Grouping the spellings of a corpus: a rare word that is one edit from a far commoner one is taken for its variant."""
 
 import math
+import re
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from manchete.llm.documents import KEY, hidden_name, keyed, with_findings
 from manchete.llm.gram_index import near_pairs
-from manchete.llm.tasks import whole_text
-from manchete.operators.relational import count_by, lookup
+from manchete.llm.tasks import Columns, whole_text, with_measures
+from manchete.operators.relational import broadcast_if_small, count_by, lookup
 from manchete.sources.scratch import RollingStage, stage
 
 LATIN_LETTERS = "A-Za-zÀ-ÿ"
 
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
-def word_occurrences(docs: DataFrame, min_length: int = 1, letters: str = LATIN_LETTERS) -> DataFrame:
-    """The `doc_id` and the `word` of every maximal run of at least `min_length` of the `letters`, with A-Z lowered.
 
-    A null text has no words, and a repeated row has its words again.
-    """
+def _words(docs: DataFrame, min_length: int, letters: str, *keep: str) -> DataFrame:
     runs = F.regexp_extract_all(whole_text(), F.lit(f"[{letters}]{{{min_length},}}"), 0)
     word = F.col("word")
     # `lower` alone would change accented capitals too, and `translate` alone is several times slower.
     lowered = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
     lowered = F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(lowered)
-    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lowered)
+    return docs.select(*keep, F.explode(runs).alias("word")).withColumn("word", lowered)
+
+
+def word_occurrences(docs: DataFrame, min_length: int = 1, letters: str = LATIN_LETTERS) -> DataFrame:
+    """The `doc_id` and the `word` of every maximal run of at least `min_length` of the `letters`, with A-Z lowered.
+
+    A null text has no words, and a repeated row has its words again.
+    """
+    return _words(docs, min_length, letters, "doc_id")
 
 
 def _with_roots(forms: DataFrame, longest_chain: int) -> DataFrame:
@@ -67,3 +76,34 @@ def spelling_variants(occurrences: DataFrame, min_length: int = 6, min_count: in
     forms = lookup(forms, words.select(F.col("id").alias("root_id"), F.col("word").alias("root")), "root_id")
     grouped = words.join(near.select("id", "n_near"), "id", "left").join(forms, "id", "left").fillna(0, ["n_near"])
     return grouped.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+
+
+def _respell(text: str, roots: dict[str, str], runs: re.Pattern) -> str:
+    def as_root(run: re.Match) -> str:
+        written = run[0]
+        if (root := roots.get(written.translate(_LOWER))) is None:
+            return written
+        return root.upper() if written.isupper() else root.capitalize() if written[0].isupper() else root
+
+    return runs.sub(as_root, text)
+
+
+def with_root_spellings(docs: DataFrame, variants: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame:
+    """The documents with each word of `text` that `spelling_variants` lists replaced by its `root`.
+
+    A word in capitals, or with a capital first letter, stays so. A word with several roots gets the smallest, and one
+    with a null root stays. A text without variants, a null or empty one too, stays as it is, and so do all rows and
+    other columns. Each document is sent only its own variants, so their table may have any size.
+    """
+    changes = variants.where(F.col("root") != F.col("word")).groupBy("word").agg(F.min("root").alias("root"))
+    met = lookup(_words(keyed(docs), 1, letters, *KEY), broadcast_if_small(stage(changes, "respellings")), "word")
+    own, respelled, runs = hidden_name("roots"), hidden_name("respelled"), re.compile(f"[{letters}]+")
+    found = met.groupBy(*KEY).agg(F.map_from_entries(F.collect_set(F.struct("word", "root"))).alias(own))
+
+    def respell(texts: pa.Array, roots: pa.Array) -> Columns:
+        rows = zip(texts.to_pylist(), roots.to_pylist())
+        return {respelled: [text and _respell(text, dict(pairs), runs) for text, pairs in rows]}
+
+    inputs = [F.when(F.isnotnull(own), whole_text()).alias("text"), own]
+    marked = with_measures(with_findings(docs, found), respell, f"{respelled} string", inputs=inputs)
+    return marked.withColumn("text", F.coalesce(respelled, "text")).drop(own, respelled)

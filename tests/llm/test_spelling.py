@@ -12,7 +12,7 @@ import pytest
 
 from manchete.llm import gram_index, jobs
 from manchete.llm.gram_index import decompose, gram_dictionary, near_pairs
-from manchete.llm.spelling import spelling_variants, word_occurrences
+from manchete.llm.spelling import spelling_variants, with_root_spellings, word_occurrences
 from tests.llm.corpora import ODD_ROWS, frame, in_any_order, prose, read_rows, with_clashes
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -107,6 +107,21 @@ def test_odd_rows_and_very_long_words_are_grouped(spark):
     assert found == variants_by_definition(counts, min_length=1, min_count=1)
 
 
+def test_variants_are_rewritten_as_their_roots_and_nothing_else_changes(spark):
+    roots = [("statoins", "stations"), ("statoins", "statuins"), ("açcao", "acçao"), ("solo", None), (None, "nothing")]
+    variants = frame(spark, roots, "word string, root string")
+    wrong, right = "Statoins,\n STATOINS2statoins xstatoins açcao", "Stations,\n STATIONS2stations xstatoins acçao"
+
+    def rows(text: str) -> list[tuple]:
+        return [*ODD_ROWS, (30, text), (30, text), (30, "another text"), (None, text), (31, f"{text} " * 5000)]
+
+    docs = with_clashes(frame(spark, rows(wrong)), "word", "root", "version")
+    found = with_root_spellings(docs, variants)
+    assert found.columns == docs.columns
+    assert in_any_order(found.select("doc_id", "text").collect()) == in_any_order(rows(right))
+    assert with_root_spellings(frame(spark, []), variants.limit(0)).count() == 0
+
+
 def test_no_documents_have_no_words(spark):
     assert spelling_variants(word_occurrences(frame(spark, []))).count() == 0
 
