@@ -16,18 +16,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from manchete.sources import files
 
+_MOST_TRIAL_TASKS = 256
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+_proven_shared: set[tuple[str, str]] = set()
+
+
+def _is_shared(spark: SparkSession, folder: str) -> bool:
+    """Whether rows that tasks write to a local path can all be read back, as they can from a mounted volume."""
+    tasks = min(spark.sparkContext.defaultParallelism, _MOST_TRIAL_TASKS)
+    trial = _make_folder(spark, folder, "trial")
+    try:
+        return _write_and_reopen(spark.range(tasks, numPartitions=tasks), trial, spark).count() == tasks
+    finally:
+        _remove(spark, trial)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder or, where the session names none, its warehouse."""
+    """The checkpoint folder or, where the session names none, its warehouse.
+
+    On a cluster a local path is tried out once, because tables that tasks write to their own disks lose rows silently.
+    """
     context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return warehouse
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = folder or spark.conf.get("spark.sql.warehouse.dir")
+    if context.master.partition("[")[0] != "local" and (context.applicationId, folder) not in _proven_shared:
+        if files.locate(spark, folder)[0].getUri().getScheme() == "file" and not _is_shared(spark, folder):
+            raise RuntimeError(f"Set spark.checkpoint.dir to a folder that every executor can reach, unlike {folder}")
+        _proven_shared.add((context.applicationId, folder))
+    return folder
+
+
+def _make_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = f"{parent.rstrip('/')}/manchete-{label}-{uuid.uuid4().hex}"
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
@@ -38,10 +63,7 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that lasts until the application, or the enclosing `scratch_scope`, ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/manchete-{label}-{uuid.uuid4().hex}"
-    file_system, location = files.locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    folder = _make_folder(spark, _shared_folder(spark), label)
     if scope := _scope.get():
         scope.callback(_remove, spark, folder)
     return folder

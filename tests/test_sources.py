@@ -11,8 +11,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from manchete.operators import relational
 from manchete.plans import catalogue, ingest
-from manchete.sources import csv_shards, files, first_lines, schemas, versions
+from manchete.sources import csv_shards, csv_splits, files, first_lines, schemas, scratch, versions
 from manchete.sources.csv_shards import HeaderError
 from manchete.sources.incremental import AppendTable, DatedTable, KeyedTable, TotalsTable
 from manchete.sources.scratch import RollingStage, scratch_scope, stage
@@ -56,7 +57,8 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts, line_ending):
 
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("line_break", ["", "\n", "\r", "\r\n"])
-def test_a_large_shard_is_split_unless_a_field_has_a_line_break(spark, tmp_path, monkeypatch, line_ending, line_break):
+def test_a_large_shard_is_split_whatever_its_fields_hold(spark, tmp_path, monkeypatch, line_ending, line_break):
+    monkeypatch.setattr(csv_splits, "SPLIT_BYTES", 4096)
     monkeypatch.setattr(csv_shards, "LARGE_SHARD_BYTES", 4096)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
@@ -64,7 +66,7 @@ def test_a_large_shard_is_split_unless_a_field_has_a_line_break(spark, tmp_path,
     write_csv(tmp_path / "a.csv", ["text", "id"], zip(texts, range(len(texts))), line_ending, "utf-8-sig")
     read = csv_shards.read_shards(session, str(tmp_path), "*.csv", {"id": "int", "text": "string"})
     assert tuples(read) == list(enumerate(texts))
-    assert (read.rdd.getNumPartitions() > 1) == (not line_break)
+    assert max(count for _, count in read.groupBy(F.spark_partition_id()).count().collect()) < len(texts) / 3
 
 
 @pytest.mark.parametrize("large_shard_bytes", [0, csv_shards.LARGE_SHARD_BYTES])
@@ -157,6 +159,21 @@ def test_thousands_of_mixed_shards_are_opened_only_by_tasks(spark, tmp_path, mon
     assert tuples(read) == wanted
 
 
+@pytest.mark.parametrize("broadcast_bytes", [relational.BROADCAST_BYTES, 0])
+def test_hundreds_of_layouts_share_a_few_scans(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(csv_shards, "MOST_OWN_SCANS", 2)
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
+    columns, wanted = {"id": "int", "a": "string", "b": "string", "c": "string"}, []
+    headers = [*permutations([*columns, "note"]), *(each for each in permutations(columns, 3) if "id" in each)]
+    for number, header in enumerate(headers):
+        row = {"id": number, "a": AWKWARD[number % 13], "b": f"b{number}", "c": None, "note": "x"}
+        write_csv(tmp_path / f"{number} %20+é[].csv", header, [[row[name] for name in header]] * 2)
+        wanted += [tuple(row[name] if name in header else None for name in columns)] * 2
+    read = csv_shards.read_unlike_shards(spark, str(tmp_path), columns)
+    assert physical_plan(read).count("FileScan") == 2 + 2
+    assert tuples(read) == wanted
+
+
 def test_planning_a_scan_takes_no_call_per_shard(spark, tmp_path, monkeypatch):
     def counting(command, *arguments, **options):
         calls.append(command.startswith("c\n"))
@@ -289,6 +306,22 @@ def test_without_a_checkpoint_folder_scratch_tables_lie_in_the_warehouse(spark,
     assert urlparse(file).path.startswith(urlparse(session.conf.get("spark.sql.warehouse.dir")).path)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_on_a_cluster_a_local_folder_must_prove_to_be_shared_once(spark, monkeypatch, master):
+    def from_own_disks(rows, folder, session):
+        return write_and_reopen(rows, folder, session).where("id > 0")
+
+    write_and_reopen = scratch._write_and_reopen
+    monkeypatch.setattr(scratch, "_proven_shared", set())
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with monkeypatch.context() as unshared, pytest.raises(RuntimeError, match="every executor"):
+        unshared.setattr(scratch, "_write_and_reopen", from_own_disks)
+        stage(spark.range(3), "rows")
+    assert stage(spark.range(3), "rows").count() == 3
+    monkeypatch.setattr(scratch, "_is_shared", lambda *_: False)
+    assert stage(spark.range(3), "rows").count() == 3
+
+
 def test_an_iteration_keeps_only_its_latest_state(spark):
     state = RollingStage("steps")
     first = state.advance(spark.range(3))
