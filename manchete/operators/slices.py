@@ -10,6 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from manchete.operators import blocks
 
 SLICES = "slice long, height long, vectors binary"
 PIECES = "slice long, part long, places binary, vectors binary"
+# The `part` of a piece that belongs to none.
+NO_PART = -1
 
 _PLACE_BITS = 32
 _BATCH_BYTES = 4 << 20
@@ -68,7 +71,7 @@ def to_pieces(rows: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             batch = batch.sort_by("number")
-            yield as_pieces(-1, batch["number"].to_numpy(), _values(batch["factors"]))
+            yield as_pieces(NO_PART, batch["number"].to_numpy(), _values(batch["factors"]))
 
     return rows.mapInArrow(cut, PIECES)
 
@@ -135,6 +138,23 @@ def hand_out(slices: DataFrame, count: int, requests: DataFrame, tasks: int) ->
     return _per_slice(requests, slices, fill, "slice long, part long, vectors binary", tasks)
 
 
+def combine(pieces: DataFrame, count: int, numbers: Broadcast) -> DataFrame:
+    """The pieces, with those of `NO_PART` added up in each task. They hold `count` elements of a block's `numbers`."""
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, is_met = np.zeros((len(numbers.value), count)), np.zeros(len(numbers.value), bool)
+        for batch in batches:
+            yield batch.filter(pc.not_equal(batch["part"], NO_PART))
+            for piece in batch.filter(pc.equal(batch["part"], NO_PART)).to_pylist():
+                places = np.frombuffer(piece["places"], np.uint32).astype(np.int64)
+                rows = np.searchsorted(numbers.value, (piece["slice"] << _PLACE_BITS) + places)
+                totals[rows] += as_matrix(piece["vectors"], len(rows))
+                is_met[rows] = True
+        yield as_pieces(NO_PART, numbers.value[is_met], totals[is_met])
+
+    return pieces.mapInArrow(combined, PIECES)
+
+
 def add_up(pieces: DataFrame, like: DataFrame, tasks: int) -> DataFrame:
     """The sum of the pieces, as slices with the heights of those `like` them. Every slice must have a piece."""
 

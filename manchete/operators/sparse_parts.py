@@ -20,6 +20,7 @@ from manchete.sources.scratch import scratch_broadcast, stage
 MOST_CELLS_PER_PART = 2_000_000
 
 _BLOCKS_PER_PART = 2
+_MOST_PARTS_PER_TASK = 16
 _PACKED = "part long, numbers binary, rows binary, columns binary, values binary"
 
 
@@ -80,12 +81,12 @@ def _pack(cells: pa.Table) -> pa.Table:
     return pa.table({"part": cells["part"][:1], **arrays, "ids": pa.ListArray.from_arrays([0, len(row_ids)], row_ids)})
 
 
-def _image_of_part(packed: pa.Table, numbers: np.ndarray, vectors: np.ndarray) -> pa.Table:
-    images = np.ascontiguousarray(gram_times(packed, vectors).T)
-    return pa.table(slices.as_pieces(packed["part"][0].as_py(), numbers, images))
+def _image_of_part(packed: pa.Table, numbers: np.ndarray, is_hot: np.ndarray, vectors: np.ndarray) -> pa.Table:
+    images, owners = gram_times(packed, vectors).T, {slices.NO_PART: is_hot, packed["part"][0].as_py(): ~is_hot}
+    return pa.Table.from_batches([slices.as_pieces(part, numbers[own], images[own]) for part, own in owners.items()])
 
 
-def _projections_of_part(packed: pa.Table, _: np.ndarray, vectors: np.ndarray) -> pa.Table:
+def _projections_of_part(packed: pa.Table, _numbers: np.ndarray, _is_hot: np.ndarray, vectors: np.ndarray) -> pa.Table:
     return next(_unpack(packed)).project(packed["ids"][0].values, vectors)
 
 
@@ -94,8 +95,9 @@ class PartitionedMatrix:
 
     Its columns are those of `slices.numbered`, `capacity` is the height of a block, and slices are cached for
     `slice_tasks`. The elements of the `hot` columns, which are at most a block and which nearly every part needs, are
-    broadcast. The others are sent to the parts that need them, and the rows are placed so that these are few. A row
-    that is too long for a part is kept aside, and multiplied by joins that split it among tasks.
+    broadcast, and a task sends their sums back once for all its parts. The others are sent to the parts that need them,
+    and the rows are placed so that these are few. A row that is too long for a part is kept aside, and multiplied by
+    joins that split it among tasks.
     """
 
     def __init__(self, cells: DataFrame, hot: np.ndarray, capacity: int, slice_tasks: int):
@@ -105,7 +107,8 @@ class PartitionedMatrix:
         last_part, has_long_rows = cells.agg(F.max("part"), F.bool_or(F.isnull("part"))).first()
         self._long = cells.where("part IS NULL") if has_long_rows else None
         self._projected = cells.select("row", zeros(0).alias("factors")).schema
-        self._tasks = max((last_part or 0) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._parts = (last_part or 0) + 1
+        self._tasks = max(self._parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self._hot = shared = scratch_broadcast(spark, hot)
 
         def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,6 +126,8 @@ class PartitionedMatrix:
     def gram_times(self, block: DataFrame, count: int) -> DataFrame:
         """XᵀX times the last `count` vectors of a block, both as slices."""
         images = self._per_part(self.packed.drop("ids"), block, count, _image_of_part, slices.PIECES)
+        if self._parts > (cores := block.sparkSession.sparkContext.defaultParallelism):
+            images = slices.combine(images.coalesce(max(cores, self._parts // _MOST_PARTS_PER_TASK)), count, self._hot)
         if self._long is not None:
             summands = project(self._long, "column", "row", "value", self._long_times(block, count), count)
             images = images.union(slices.to_pieces(summands.withColumnRenamed("column", "number")))
@@ -149,7 +154,7 @@ class PartitionedMatrix:
             shipped = np.frombuffer(b"".join(pieces.sort_by("slice")["vectors"].to_pylist()))
             matrix[is_hot] = hot_rows.value[np.searchsorted(hot.value, numbers[is_hot])]
             matrix[~is_hot] = shipped.reshape((~is_hot).sum(), count)
-            return step(packed, numbers, np.ascontiguousarray(matrix.T))
+            return step(packed, numbers, is_hot, np.ascontiguousarray(matrix.T))
 
         shipped = slices.hand_out(block, count, self.requests, self._slice_tasks).repartition(self._tasks, "part")
         return parts.groupBy("part").cogroup(shipped.groupBy("part")).applyInArrow(assemble, schema)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from manchete.operators import blocks, svd_basis
+from manchete.operators import blocks, slices, sparse_parts, svd_basis
 from manchete.operators.sparse_parts import PartitionedMatrix
 from manchete.operators.svd import NotConverged, truncated_svd
 from tests.support import as_matrix, physical_plan
@@ -137,11 +137,11 @@ def test_a_distributed_pass_does_not_shuffle_the_matrix_again(spark, monkeypatch
 
 
 def test_a_distributed_pass_stores_only_new_blocks_and_survives_the_loss_of_all_caches(spark, monkeypatch):
-    def after_a_loss(basis, slices, place, end):
+    def after_a_loss(basis, block, place, end):
         widths.append(end - (basis._blocks[place - 1].end if place else 0))
         if len(widths) == 4:
             spark.catalog.clearCache()
-        store(basis, slices, place, end)
+        store(basis, block, place, end)
 
     matrix, widths, store = sparse(80, 300), [], svd_basis.DistributedBasis._store
     broadcast = decompose(spark, matrix, 4)
@@ -186,3 +186,20 @@ def test_hot_columns_are_not_shipped_and_a_community_shares_its_parts(spark, mon
     parts = np.count_nonzero(communities) // 220
     at_random = sum(np.count_nonzero(matrix[part::parts, 100:].any(axis=0)) for part in range(parts))
     assert shipped[0] < at_random / 2.5 and shipped[0] < shipped[1] - 90 * parts
+
+
+def test_a_task_sends_the_sums_of_hot_columns_once_for_all_its_parts(spark, monkeypatch):
+    def recording(pieces, *arguments):
+        if not sums:
+            sums.extend(len(piece.places) // 4 for piece in pieces.collect())
+        return add_up(pieces, *arguments)
+
+    cores = spark.sparkContext.defaultParallelism
+    matrix = np.pad(with_values([5.0, 2.0], 60 * cores, 20), ((0, 0), (0, 30)))
+    broadcast, sums, add_up = decompose(spark, matrix, 2), [], slices.add_up
+    monkeypatch.setattr(slices, "add_up", recording)
+    monkeypatch.setattr(sparse_parts, "MOST_CELLS_PER_PART", 200)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 40 * 22 * 8)
+    np.testing.assert_allclose(decompose(spark, matrix, 2)[1], broadcast[1], atol=1e-8)
+    # A core has six parts, each with the twenty hot columns. The first row lists all fifty, and is summed apart.
+    assert 20 <= sum(sums) - 50 <= 20 * cores
