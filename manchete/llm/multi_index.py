@@ -4,10 +4,12 @@ Each half of a vector is quantized by a codebook of its own, and the pairs of co
 multi-sequence algorithm lists the cells in order of their distance from a vector without measuring all of them.
 
 A crowd is a mass of near copies, which would overfill any grid. Each gets a cell after those of the grid, for the
-vectors within half the linking angle of its centre. All of these link with each other, so none need be compared.
+vectors within half the linking angle of its centre. All of these link with each other, so none need be compared. A mass
+that is too small a share to show in the sample is found later, among the vectors of the cells that it fills.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +17,8 @@ import numpy as np
 MOST_CODES = 1024
 MOST_CROWDS = 256
 VECTORS_PER_CELL = 64
+# A cell in which so many vectors meet as many others is searched for crowds of its own.
+CROWDED_CELL = 128
 
 _FEWEST_CODES = 4
 _LLOYD_STEPS = 10
@@ -65,6 +69,31 @@ def _crowds(sample: np.ndarray, angle: float) -> np.ndarray:
     return np.vstack(centres)
 
 
+def _angles(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.arccos((units @ centres.T).clip(-1.0, 1.0))
+
+
+def split_by_crowds(
+    guests: np.ndarray, hosts: np.ndarray, angle: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Cut all pairs of two sets of vectors into blocks: some guests, some hosts, and whether they surely all link.
+
+    The triangle inequality decides this by the angles to the centre of a crowd. Pairs in no block cannot link.
+    """
+    rest = np.arange(len(hosts))
+    if min(len(guests), len(hosts)) >= CROWDED_CELL:
+        guests, hosts = directions(guests), directions(hosts)
+        for centre in _crowds(hosts[np.linspace(0, len(hosts) - 1, CROWDED_CELL, dtype=int)], angle):
+            spread, distances = _angles(hosts[rest], centre), _angles(guests, centre)
+            inside = spread <= angle / 2
+            radius = spread[inside].max(initial=0.0) + _MARGIN
+            is_sure, is_in_reach = distances + radius <= angle, distances - radius <= angle
+            yield np.flatnonzero(is_sure), rest[inside], True
+            yield np.flatnonzero(is_in_reach & ~is_sure), rest[inside], False
+            rest = rest[~inside]
+    yield np.arange(len(guests)), rest, False
+
+
 class _Frontier:
     """A priority queue for each vector. Its entries lie in groups that know their least, so a step scans few."""
 
@@ -118,14 +147,11 @@ class MultiIndex:
         left, right = np.hsplit(units, [self.width // 2])
         return _distances(left, self.first), _distances(right, self.second)
 
-    def _crowd_angles(self, units: np.ndarray) -> np.ndarray:
-        return np.arccos((units @ self.crowds.T).clip(-1.0, 1.0))
-
     def cells(self, units: np.ndarray) -> np.ndarray:
         """The cell that lists each vector."""
         left, right = self._half_distances(units)
         cells = left.argmin(axis=1) * len(self.second) + right.argmin(axis=1)
-        members, crowds = np.nonzero(self._crowd_angles(units) <= self.angle / 2 - _MARGIN)
+        members, crowds = np.nonzero(_angles(units, self.crowds) <= self.angle / 2 - _MARGIN)
         np.maximum.at(cells, members, self.grid + crowds)
         return cells
 
@@ -155,7 +181,7 @@ class MultiIndex:
 
         Of two vectors, the one in the earlier cell looks for the other. No link with a crowd can be missed.
         """
-        in_reach = self._crowd_angles(units) <= 1.5 * self.angle + _MARGIN
+        in_reach = _angles(units, self.crowds) <= 1.5 * self.angle + _MARGIN
         crowds = np.where(in_reach, self.grid + np.arange(len(self.crowds)), -1)
         cells = np.hstack([np.sort(self.traverse(units, probes), axis=1), crowds])
         wanted = cells >= (own + (own >= self.grid))[:, None]

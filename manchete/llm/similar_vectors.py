@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from manchete.functions import vectors
-from manchete.llm.arrays import run_starts, slices_within
+from manchete.llm.arrays import offsets_of, run_starts, slices_within
 from manchete.llm.documents import hidden_name
-from manchete.llm.multi_index import MultiIndex, directions
+from manchete.llm.multi_index import MultiIndex, directions, split_by_crowds
 from manchete.llm.tasks import Columns, map_batches, share
 from manchete.operators.blocks import to_matrix
 from manchete.operators.components import connected_components
@@ -165,37 +165,62 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.sqrt(squares)
 
 
-def _meetings(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[int, np.ndarray, slice]]:
-    """Each cell with its residents, which are sorted by cell, and a bounded number of its visitors at a time."""
+def _meetings(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each cell with its visitors and its residents, which are sorted by cell."""
     visited, homes = visitors["cells"].combine_chunks(), residents["cell"].to_numpy()
     order = np.argsort(visited.flatten().to_numpy())
     cells, guests = visited.flatten().to_numpy()[order], visited.value_parent_indices().to_numpy()[order]
     for cell in np.intersect1d(cells, homes):
-        hosts = slice(*np.searchsorted(homes, [cell, cell + 1]))
-        waiting = guests[slice(*np.searchsorted(cells, [cell, cell + 1]))]
-        for some in np.array_split(waiting, math.ceil(len(waiting) * (hosts.stop - hosts.start) / _PAIRS_PER_STEP)):
-            yield cell, some, hosts
+        bounds = [cell, cell + 1]
+        yield cell, guests[slice(*np.searchsorted(cells, bounds))], np.arange(*np.searchsorted(homes, bounds))
+
+
+class _Tally:
+    """The links of a tile's nodes, which are numbered in order. A guest links only with the hosts `above` a number."""
+
+    def __init__(self, copies: np.ndarray):
+        self._copies, self.links, self.forest = copies, np.zeros(len(copies), np.int64), _Forest(len(copies))
+
+    def add(self, guests: np.ndarray, above: np.ndarray, hosts: np.ndarray, is_near: np.ndarray) -> None:
+        """Count the pairs that a matrix marks."""
+        some = is_near.any(axis=1)
+        guests, linked = guests[some], is_near[some] & (above[some, None] < hosts)
+        self.links[guests] += linked @ self._copies[hosts]
+        self.links[hosts] += self._copies[guests] @ linked
+        self.forest.join(guests, hosts, linked)
+
+    def add_all(self, guests: np.ndarray, above: np.ndarray, hosts: np.ndarray) -> None:
+        """Count all pairs with some ascending hosts, by running totals."""
+        firsts = np.searchsorted(hosts, above, "right")
+        totals, opened = offsets_of(self._copies[hosts]), np.zeros(len(hosts) + 1, np.int64)
+        np.add.at(opened, firsts, self._copies[guests])
+        self.links[guests] += totals[-1] - totals[firsts]
+        self.links[hosts] += np.cumsum(opened[:-1])
+        linked = np.append(guests[firsts < len(hosts)], hosts[firsts.min(initial=len(hosts)) :])
+        self.forest.join(linked, linked[:1], np.ones((len(linked), 1), bool))
 
 
 def _verify(visitors: pa.Table, residents: pa.Table, width: int, threshold: float) -> pa.Table:
     """For each node with links in the tile, their number and a node that it is `joined` with."""
-    residents = residents.sort_by("cell")
+    residents = residents.sort_by([("cell", "ascending"), ("node", "ascending")])
     both = pa.concat_tables(side.select(["node", "copies"]) for side in (visitors, residents))
     nodes, firsts, members = np.unique(both["node"].to_numpy(), return_index=True, return_inverse=True)
-    copies, links, forest = both["copies"].to_numpy()[firsts], np.zeros(len(nodes), np.int64), _Forest(len(nodes))
+    tally, homes = _Tally(both["copies"].to_numpy()[firsts]), visitors["cell"].to_numpy()
     visiting, residing = np.split(members, [len(visitors)])
     left, right = _matrix(visitors["vector"], width), _matrix(residents["vector"], width)
-    homes = visitors["cell"].to_numpy()
-    for cell, guests, hosts in _meetings(visitors, residents):
-        linked = _cosines(left[guests], right[hosts]) >= threshold
-        guests, linked = guests[linked.any(axis=1)], linked[linked.any(axis=1)]
-        # Two nodes of one cell visit each other.
-        linked &= (homes[guests] != cell)[:, None] | (visiting[guests][:, None] < residing[hosts])
-        links[visiting[guests]] += linked @ copies[residing[hosts]]
-        links[residing[hosts]] += copies[visiting[guests]] @ linked
-        forest.join(visiting[guests], residing[hosts], linked)
-    found = np.flatnonzero(links)
-    return pa.table({"node": nodes[found], "links": links[found], "joined": nodes[forest.roots(found)]})
+    for cell, waiting, living in _meetings(visitors, residents):
+        # Two nodes of one cell visit each other, and the earlier one counts their link.
+        above = np.where(homes[waiting] == cell, visiting[waiting], -1)
+        for rows, columns, all_link in split_by_crowds(left[waiting], right[living], math.acos(threshold)):
+            hosts = living[columns]
+            if all_link:
+                tally.add_all(visiting[waiting[rows]], above[rows], residing[hosts])
+            elif pairs := len(rows) * len(hosts):
+                for some in np.array_split(rows, math.ceil(pairs / _PAIRS_PER_STEP)):
+                    is_near = _cosines(left[waiting[some]], right[hosts]) >= threshold
+                    tally.add(visiting[waiting[some]], above[some], residing[hosts], is_near)
+    found = np.flatnonzero(tally.links)
+    return pa.table({"node": nodes[found], "links": tally.links[found], "joined": nodes[tally.forest.roots(found)]})
 
 
 def _search(routed: DataFrame, sizes: np.ndarray, side: int, width: int, threshold: float) -> DataFrame:

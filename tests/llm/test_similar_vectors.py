@@ -1,5 +1,8 @@
 """Groups of near-duplicate vectors against comparing every pair."""
 
+from dataclasses import replace
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -106,6 +109,21 @@ def test_a_third_of_all_rows_being_near_copies_are_not_compared_with_each_other(
     assert compared.value < 3000**2 / 2
 
 
+def test_crowds_that_the_sample_misses_are_counted_exactly_within_their_cells(spark, monkeypatch, compared):
+    def without_crowds(*arguments):
+        index = MultiIndex.fit(*arguments)
+        return replace(index, first=coarse.first, second=coarse.second, crowds=index.crowds[:0])
+
+    base = scattered(300)
+    coarse = MultiIndex.fit(base, len(base), 0.9)
+    monkeypatch.setattr(similar_vectors, "MultiIndex", SimpleNamespace(fit=without_crowds))
+    masses = [(base[0], 2000, 0.995), (turned(base[:1], 0.6), 1000, 0.99), (base[0], 100, 0.905), (base[0], 50, 0.97)]
+    crowds = [turned(np.tile(centre, (size, 1)), cosine, seed) for seed, (centre, size, cosine) in enumerate(masses, 5)]
+    matrix = np.random.default_rng(3).permutation(np.vstack([base, *crowds, crowds[0][:200]]))
+    np.testing.assert_array_equal(groups(spark, matrix, recall=1), by_brute_force(matrix))
+    assert compared.value < len(matrix) ** 2 / 2 / 3
+
+
 def test_odd_vectors_and_ids_have_their_stated_results(spark):
     nan, inf = float("nan"), float("inf")
     alone = [None, [], [0.0, -0.0, 0.0], [3.0, None, 1.0, 0.0], [nan, 1.0, 0.0], [inf, 1.0, 0.0]] * 2 + [[3.0, 1.0]]
