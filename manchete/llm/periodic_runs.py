@@ -37,36 +37,69 @@ def _context(lags: np.ndarray) -> np.ndarray:
     return np.where(lags <= NEAR_LAGS, 1, 1 << np.frexp(lags - 1)[1].astype(np.int64))
 
 
+def _by_name(names: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Each position in the low bits under its name, in order. It is made in place, as one text may be very long."""
+    listed = names << _POSITION_BITS
+    listed |= positions
+    listed.sort()
+    return listed
+
+
+def _recurrences(listed: np.ndarray, reach: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matches to visit for contexts of this length, and by position a name for each that recurs, or else 0."""
+    names, matches, named = np.zeros(len(reach), np.int32), [listed[:0]], 0
+    for first in range(1, len(listed), MATCHES_PER_STEP):
+        some = listed[first - 1 : first + MATCHES_PER_STEP]
+        positions, lags = some[1:] & _POSITION, np.diff(some)
+        recurs = lags <= reach[positions]
+        changes = named + np.cumsum(~recurs)
+        positions, lags, named = positions[recurs], lags[recurs], changes[-1]
+        names[positions] = names[positions - lags] = changes[recurs] + 1
+        if length > NEAR_LAGS:
+            visited = (lags > length // 2) & (lags <= length)
+            matches.append(positions[visited] << _POSITION_BITS | lags[visited])
+    return np.concatenate(matches), names
+
+
+def _doubled(names: np.ndarray, length: int) -> np.ndarray:
+    """The positions at which two named contexts of this length end back to back, listed by the pair of names."""
+    is_pair = (names[length:] > 0) & (names[:-length] > 0)
+    pairs = distinct_numbers(np.stack([names[:-length][is_pair], names[length:][is_pair]], 1).view(np.int64).ravel())[1]
+    return _by_name(pairs, np.arange(length, len(names), dtype=np.int32)[is_pair])
+
+
 def _far_matches(listed: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
     """Per length of context, the matches beyond the near lags: a position in the high bits, and its lag.
 
-    `listed` holds the positions in order of the context that ends there. A context that does not recur within the
-    `reach` of its position is not made any longer, so ordinary prose drops out after a few doublings.
+    `listed` holds the positions in order of their words. A context that does not recur within the `reach` of its
+    position is not made any longer, so ordinary prose drops out after a few doublings.
     """
-    length = 1
-    while len(listed):
-        positions, lags = listed & _POSITION, np.diff(listed, prepend=-_POSITION)
-        recurs = lags <= reach[positions]
-        if length > NEAR_LAGS:
-            visited = recurs & (lags > length // 2) & (lags <= length)
-            yield positions[visited] << _POSITION_BITS | lags[visited]
-        shared = recurs | np.roll(recurs, -1)
-        names = np.zeros(len(reach), np.int32)
-        names[positions[shared]] = np.cumsum(~recurs)[shared]
-        ends = np.flatnonzero((names[length:] > 0) & (names[:-length] > 0)) + length
-        doubled = distinct_numbers(names[ends - length].astype(np.int64) << _POSITION_BITS | names[ends])[1]
-        listed, length = np.sort(doubled << _POSITION_BITS | ends), 2 * length
+    names, length = _recurrences(listed, reach, 1)[1], 1
+    while names.any():
+        matches, names = _recurrences(_doubled(names, length), reach, 2 * length)
+        length *= 2
+        yield matches
+
+
+def _near_counts(listed: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, its place in `listed`, and how many of those just before it there lie within the near lags."""
+    places, counts = np.empty((2, len(listed)), np.int32)
+    for first in range(0, len(listed), MATCHES_PER_STEP):
+        some = listed[first : first + MATCHES_PER_STEP]
+        positions, own = some & _POSITION, np.arange(first, first + len(some))
+        places[positions] = own
+        counts[positions] = own - np.searchsorted(listed, some - np.minimum(reach[positions], NEAR_LAGS))
+    return places, counts
 
 
 def _matches(words: Words, min_repeats: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Step by step through the words: the position and the lag of every earlier occurrence that is visited."""
     sizes, positions = np.diff(words.offsets), np.arange(len(words.ids), dtype=np.int32)
-    reach = np.minimum(ranges(np.zeros_like(sizes), sizes), np.repeat(sizes // min_repeats, sizes)).astype(np.int32)
-    listed = np.sort(words.ids << _POSITION_BITS | positions)
+    firsts, longest = (np.repeat(each.astype(np.int32), sizes) for each in (words.offsets[:-1], sizes // min_repeats))
+    reach, listed = np.minimum(positions - firsts, longest), _by_name(words.ids, positions)
+    del firsts, longest
     far = np.sort(np.concatenate([listed[:0], *_far_matches(listed, reach)]))
-    places = np.empty_like(positions)
-    places[listed & _POSITION] = positions
-    counts = (positions - np.searchsorted(listed, listed - np.minimum(reach, NEAR_LAGS)[listed & _POSITION]))[places]
+    places, counts = _near_counts(listed, reach)
     for step in slices_within(counts + 1, MATCHES_PER_STEP):
         later = np.repeat(positions[step], counts[step])
         earlier = listed[ranges(places[step] - counts[step], counts[step])] & _POSITION

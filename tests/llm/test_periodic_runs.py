@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,15 @@ def test_very_long_loops_take_no_quadratic_time(spark):
     assert found[0].collapsed == "na"
 
 
+def test_a_text_that_is_all_loop_needs_few_bytes_a_word(monkeypatch):
+    monkeypatch.setattr(periodic_runs, "MATCHES_PER_STEP", 1 << 14)
+    texts = pa.array(["na hey ho " * 100_000])
+    tracemalloc.start()
+    found, peak = periodic_runs._describe(6, 4, texts), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["collapsed"].to_pylist() == ["na hey ho"] and peak < 60 * 300_000
+
+
 def test_a_square_is_too_short_for_a_run(spark):
     with pytest.raises(ValueError, match="at least 3 times"):
         with_periodic_runs(frame(spark, []), min_repeats=2)
