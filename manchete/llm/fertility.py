@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
-from manchete.llm.arrays import offsets_of, owners, ranges, run_starts, sums
+from manchete.llm.arrays import offsets_of, owners, ranges, sums
 from manchete.llm.pretokens import PATTERN, read_ranks
 from manchete.llm.tasks import Columns, share, with_measures
-from manchete.llm.text_statistics import STATISTICS, statistics
+from manchete.llm.text_statistics import STATISTICS, statistics, steps
 from manchete.llm.texts import Words, character_class, code_points, split_words
 from manchete.operators.relational import broadcast_if_small, count_by, lookup
 from manchete.sources.scratch import stage
@@ -69,6 +69,21 @@ class _RankVocabulary:
         return tokens, np.searchsorted(offsets_of(self._sizes[tokens]), offsets_of(sizes + 1))
 
 
+def _times_used(words: Words, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each text uses each of its tokens, given those of every distinct word, and the texts' offsets."""
+    sizes, texts, counted = np.diff(offsets), np.arange(len(words.offsets)) << 32, []
+    for step in steps(len(words.ids)):
+        ids = words.ids[step]
+        uses = tokens[ranges(offsets[ids], per_word := sizes[ids])]
+        uses |= np.repeat(texts[:-1], sums(per_word, (words.offsets - step.start).clip(0, len(ids))))
+        counted.append(np.unique(uses, return_counts=True))
+    uses, times = map(np.concatenate, zip(*counted))
+    if len(counted) > 1:
+        uses, places = np.unique(uses, return_inverse=True)
+        times = np.bincount(places, times).astype(np.int64)
+    return times, np.searchsorted(uses, texts)
+
+
 def _fit(vocabulary: _PieceVocabulary | _RankVocabulary, words: Words, characters: np.ndarray) -> list[pa.Array]:
     """The `MEASURES` of each text. Entropies are given as shares of the most that so many tokens could have.
 
@@ -76,14 +91,8 @@ def _fit(vocabulary: _PieceVocabulary | _RankVocabulary, words: Words, character
     """
     distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
     tokens, offsets = vocabulary.encode(distinct, pc.binary_length(words.distinct).to_numpy())
-    per_word = np.diff(offsets)[words.ids]
-    counts = sums(per_word, words.offsets)
-    uses = tokens[ranges(offsets[words.ids], per_word)]
-    uses |= np.repeat(np.arange(len(counts)) << 32, counts)
-    uses.sort()
-    firsts = np.flatnonzero(run_starts(uses))
-    times = np.diff(firsts, append=len(uses))
-    text_offsets = np.searchsorted(firsts, offsets_of(counts))
+    times, text_offsets = _times_used(words, tokens, offsets)
+    counts = sums(times, text_offsets)
     some, most_bits = np.maximum(counts, 1), np.log2(np.maximum(counts, 2))
     values = (
         characters / some,

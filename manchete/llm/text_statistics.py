@@ -4,11 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from manchete.llm.arrays import distinct_numbers, mix, owners, run_starts, sums, window_hashes
+from manchete.llm.arrays import distinct_numbers, mix, offsets_of, ranges, run_starts, sums, window_hashes
 from manchete.llm.tasks import Columns
 from manchete.llm.texts import Words, byte_strings, bytes_of
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+# A text of more words is taken in several steps, to save memory. No result depends on it.
+WORDS_PER_STEP = 1 << 20
 
 _SYMBOLS = b"#*$%&|<>"
 # A power of two.
@@ -20,32 +22,48 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _covered(starts: np.ndarray, size: int) -> np.ndarray:
-    covered = np.zeros(size, bool)
-    for shift in range(_REPEAT_WORDS):
-        covered[shift:][starts] = True
-    return covered
+def steps(words: int) -> list[slice]:
+    """So many words, cut into at least one step."""
+    return [slice(first, first + WORDS_PER_STEP) for first in range(0, max(words, 1), WORDS_PER_STEP)]
 
 
-def _suspects(in_text: np.ndarray) -> np.ndarray:
-    """Where the windows start that share their hash with another."""
-    hashes = window_hashes(mix(in_text), _REPEAT_WORDS)
+def _is_suspect(in_text: np.ndarray) -> np.ndarray:
+    """Whether each window shares its hash with another."""
+    hashes = np.empty(max(len(in_text) - _REPEAT_WORDS + 1, 0), np.uint64)
+    for step in steps(len(hashes)):
+        hashes[step] = window_hashes(mix(in_text[step.start : step.stop + _REPEAT_WORDS - 1]), _REPEAT_WORDS)
     ordered = np.sort(hashes)
-    repeated = ordered[~run_starts(ordered)]
-    return np.flatnonzero(pc.is_in(hashes, pa.array(repeated[run_starts(repeated)])))
+    is_later = ~run_starts(ordered)
+    return pc.is_in(hashes, pa.array(ordered[is_later & run_starts(is_later)])).to_numpy(zero_copy_only=False)
 
 
-def _is_in_repeat(words: Words) -> np.ndarray:
-    """Whether each word lies in a window that its text has twice. Hashes only choose which windows are compared."""
-    in_text = (owners(words.offsets) << 32 | words.ids).view(np.uint64)
-    suspects = _suspects(in_text)
-    # The words of the suspects are named exactly, then their pairs, and so on. A window stays in one piece there.
-    near = np.flatnonzero(_covered(suspects, len(in_text)))
-    names, width = distinct_numbers(in_text[near])[1], 1
+def _mark_equal(in_text: np.ndarray, starts: np.ndarray, is_repeated: np.ndarray) -> np.ndarray:
+    """Mark those of some ascending starts whose window equals another's, and return one start per distinct window."""
+    # The words of the windows are named exactly, then their pairs, and so on. A window stays in one piece there.
+    lengths = np.diff(starts, append=len(in_text)).clip(max=_REPEAT_WORDS)
+    names, width = distinct_numbers(in_text[ranges(starts, lengths)])[1], 1
     while width < _REPEAT_WORDS:
         names, width = distinct_numbers(names[:-width] << 32 | names[width:])[1], 2 * width
-    names = names[np.searchsorted(near, suspects)]
-    return _covered(suspects[np.bincount(names)[names] > 1], len(in_text))
+    names = names[offsets_of(lengths)[:-1]]
+    times = np.bincount(names)
+    is_repeated[starts[times[names] > 1]] = True
+    chosen = np.empty_like(times)
+    chosen[names] = starts
+    return starts[chosen[names] == starts]
+
+
+def _is_in_repeat(words: Words) -> np.ndarray:
+    """Whether each word lies in a window that its text has twice. Hashes only choose which windows are compared."""
+    in_text = np.repeat(np.arange(len(words.offsets) - 1, dtype=np.uint64) << np.uint64(32), np.diff(words.offsets))
+    in_text |= words.ids.view(np.uint64)
+    is_suspect, is_repeated = _is_suspect(in_text), np.zeros(len(in_text), bool)
+    suspects = (step.start + np.flatnonzero(is_suspect[step]) for step in steps(len(is_suspect)))
+    distinct = [_mark_equal(in_text, starts, is_repeated) for starts in suspects]
+    if len(distinct) > 1:
+        _mark_equal(in_text, np.concatenate(distinct), is_repeated)
+    for _ in range(1, _REPEAT_WORDS):
+        is_repeated[1:] = is_repeated[1:] | is_repeated[:-1]
+    return is_repeated
 
 
 def statistics(texts: pa.Array, words: Words) -> Columns:

@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from manchete.llm import jobs
+from manchete.llm import fertility, jobs, text_statistics
 from manchete.llm.fertility import MEASURES, assess
 from manchete.llm.pretokens import PATTERN, read_ranks, vocabulary_file
 from manchete.llm.text_statistics import statistics
@@ -39,8 +41,22 @@ def plain_counts(text: str | None) -> tuple:
 @given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a a a a ", "é#\n", "\n", " \r", " ", "<"])), min_size=1))
 def test_counts_follow_their_definitions(fragments):
     texts = pa.array(map("".join, fragments))
-    found = list(zip(*statistics(texts, split_words(texts)).values()))
-    assert found == [plain_counts(text)[:-1] for text in texts.to_pylist()]
+    for words_per_step in (text_statistics.WORDS_PER_STEP, 5):
+        with patch.object(text_statistics, "WORDS_PER_STEP", words_per_step):
+            found = list(zip(*statistics(texts, split_words(texts)).values()))
+        assert found == [plain_counts(text)[:-1] for text in texts.to_pylist()]
+
+
+def test_a_long_text_measures_the_same_in_steps_and_needs_few_bytes_a_word(monkeypatch):
+    texts = pa.array([prose(1, 50), "", " ".join([prose(2, 10_000)] * 2) + " na hey ho" * 60_000, prose(3, 50), ""])
+    gauge = fertility._Gauge(VOCABULARIES)
+    at_once = pa.table(gauge.measure(texts))
+    monkeypatch.setattr(text_statistics, "WORDS_PER_STEP", 4096)
+    tracemalloc.start()
+    in_steps, peak = pa.table(gauge.measure(texts)), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert in_steps == at_once and at_once["n_repeat_words"][2].as_py() == 200_000
+    assert peak < 45 * 200_000
 
 
 def test_odd_rows_are_measured_as_the_libraries_tokenize_them(spark):
