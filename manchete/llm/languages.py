@@ -22,7 +22,7 @@ from manchete.llm.arrays import distinct_numbers, sums
 from manchete.llm.documents import hidden_name
 from manchete.llm.kneser_ney import SYMBOL_BITS, SYMBOLS, Shard, count_grams, grams_of, model_terms
 from manchete.llm.tasks import BLOCK_BYTES, Columns, share, shared_briefly, whole_text, with_measures
-from manchete.llm.texts import CODE_POINTS, SURROGATES, character_class, code_points
+from manchete.llm.texts import CODE_POINTS, character_class, code_points
 from manchete.operators.blocks import to_vectors
 from manchete.operators.relational import lookup, union_all
 from manchete.sources.scratch import scratch_scope, stage
@@ -42,14 +42,16 @@ _SHARPNESSES = [2 ** (step / 2) for step in range(-10, 7)]
 
 
 class _Alphabet:
-    """Spells a text as n-grams of its lower-case letters and marks, with one gap after each run of them."""
+    """Spells a text as n-grams of its lower-case letters and marks, with one gap after each run of them.
+
+    A letter beyond U+FFFF is spelled, and counted, as its two UTF-16 units.
+    """
 
     def __init__(self, order: int):
         self._order = order
-        # Characters beyond 16 bits share the numbers that Unicode leaves to surrogates.
-        self._symbols = (SURROGATES.start + np.arange(CODE_POINTS) % len(SURROGATES)).astype(np.uint16)
-        self._symbols[:SYMBOLS] = [ord(chr(point).lower()[0]) for point in range(SYMBOLS)]
-        self._symbols[~character_class(r"\p{L}\p{M}")] = _GAP
+        spelled = np.flatnonzero(character_class(r"\p{L}\p{M}"))
+        self._symbols = np.full(CODE_POINTS, _GAP, "<u4")
+        self._symbols[spelled] = [ord(chr(point).lower()[0]) for point in spelled]
         self._is_letter = character_class(r"\p{L}")
 
     def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +63,10 @@ class _Alphabet:
         has_no_letter = sums(self._is_letter.take(points), offsets) == 0
         needless = is_gap & after_gap[:-1] | np.repeat(has_no_letter, np.diff(offsets))
         offsets = offsets - np.searchsorted(np.flatnonzero(needless), offsets)
-        return grams_of(symbols[~needless], offsets, self._order), offsets
+        symbols = symbols[~needless]
+        offsets += np.searchsorted(np.flatnonzero(symbols >= SYMBOLS), offsets)
+        units = np.frombuffer(str(symbols.data, "utf-32-le").encode("utf-16-le"), "<u2")
+        return grams_of(units, offsets, self._order), offsets
 
 
 class _Models(NamedTuple):

@@ -81,6 +81,17 @@ def test_languages_are_told_apart_and_unknown_ones_rejected(spark):
     assert found[2**62][0] == "aa" and found[22][1]
 
 
+def test_letters_beyond_sixteen_bits_are_all_told_apart(spark):
+    # Made-up words of rare ideographs, whose code points are equal in their low bits.
+    texts = ["".join(chr(first + n) for n in (1, 2, 3, 1, 2)) for first in (0x20000, 0x20800, 0x30000)]
+    docs = frame(spark, [(number, text, f"l{number}") for number, text in enumerate(["plain", *texts])], LABELLED)
+    predicted = LanguageIdentifier.fit(docs).predict(docs.coalesce(1)).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in predicted] == ["l0", "l1", "l2", "l3"]
+    units = [tuple(np.frombuffer(row.text.encode("utf-16-le"), "<u2")) for row in predicted]
+    wanted = [[cross_entropy([known], text) for known in units] for text in units]
+    np.testing.assert_allclose([row.cross_entropies for row in predicted], wanted, rtol=1e-9)
+
+
 def test_equal_languages_tie_and_no_language_is_undetermined(spark):
     schema = "doc_id long, text string, lang string"
     docs = frame(spark, [(1, "same text", "bb"), (2, "same text", "aa")], schema)
