@@ -83,11 +83,15 @@ class RankMerger:
 
     def encode(self, pieces: list[bytes]) -> Iterator[bytes]:
         """The packed ids of each pre-token. One that is a token as a whole is not split."""
+        merged = self._packed([piece for piece in pieces if piece not in self._ranks])
+        for rank in map(self._ranks.get, pieces):
+            yield next(merged) if rank is None else rank.to_bytes(ID_TYPE.itemsize, "little")
+
+    def _packed(self, pieces: list[bytes]) -> Iterator[bytes]:
         for some in slices_within(list(map(len, pieces)), _BYTES_PER_QUEUE):
             tokens = np.array(self._merge(pieces[some]))
             offsets = np.append(0, np.cumsum(tokens >= 0)[tokens == _END]) * ID_TYPE.itemsize
-            for piece, ids in zip(pieces[some], byte_strings(from_bytes(tokens[tokens >= 0].astype(ID_TYPE), offsets))):
-                yield self._ranks[piece].to_bytes(ID_TYPE.itemsize, "little") if piece in self._ranks else ids
+            yield from byte_strings(from_bytes(tokens[tokens >= 0].astype(ID_TYPE), offsets))
 
     def _merge(self, pieces: list[bytes]) -> list[int]:
         """The token that starts at each byte of the pieces, with one more place for the end of each."""
