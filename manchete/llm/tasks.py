@@ -1,5 +1,6 @@
 """Running NumPy and Arrow steps inside Spark tasks, on blocks of bounded size."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -21,16 +22,26 @@ BLOCK_BYTES = 2 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
+# For each changed setting, its own value and then those that running steps have asked for.
+_values: dict[tuple[SparkSession, str], list[str]] = {}
+_values_lock = threading.Lock()
+
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting that affects no result, for the steps that are run inside."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change a setting that affects no result, for the steps that are run inside. The last to leave restores it."""
+    with _values_lock:
+        values = _values.setdefault((spark, key), [spark.conf.get(key)])
+        values.append(value)
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _values_lock:
+            del values[values.index(value, 1)]
+            spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _values[spark, key]
 
 
 def whole_text() -> Column:
