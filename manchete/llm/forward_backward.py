@@ -6,6 +6,7 @@ at its start to the state after its end, and those matrices give every segment i
 """
 
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ SEGMENT = 512
 END = 0
 
 _SYMBOLS_AT_ONCE = 180_000
+_SYMBOLS_IN_CACHE = 8192
 _RESCALE_EVERY = 8
 
 
@@ -28,98 +30,121 @@ class Parameters(NamedTuple):
     emission: np.ndarray
 
 
+class _Group(NamedTuple):
+    """Some segments, longest first, and their symbols by step. A step has one of each segment that lasts so long."""
+
+    segments: np.ndarray
+    symbols: np.ndarray
+    steps: list[slice]
+    lasts: np.ndarray
+
+
 class Trellis:
-    """A block of sequences under one model. Arrays over states and segments have a row per state."""
+    """A block of sequences under one model.
+
+    States run along the last axis of every array, so that a symbol's emissions are fetched as one piece of memory.
+    """
 
     def __init__(self, model: Parameters, symbols: np.ndarray, offsets: np.ndarray):
         self._model, self._symbols = model, symbols
+        self._emitted = np.ascontiguousarray(model.emission.T)
+        self._ones = np.ones(len(model.start))
         counts = -(-np.diff(offsets) // SEGMENT)
         self._sequences = owners(offsets_of(counts))
         self._numbers = ranges(np.zeros_like(counts), counts)
         self._starts = offsets[self._sequences] + SEGMENT * self._numbers
         self._lengths = np.minimum(offsets[self._sequences + 1] - self._starts, SEGMENT)
-        self._pasts = np.repeat(model.start[:, None], len(self._starts), axis=1)
+        self._pasts = np.tile(model.start, (len(self._starts), 1))
         self._futures = np.ones_like(self._pasts)
+        self._chances = np.empty((min(len(symbols), _SYMBOLS_AT_ONCE + SEGMENT), len(model.start)))
         self._link_segments(counts)
 
-    def _side_by_side(self, segments: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """Bounded groups of the segments, longest first, and for each step the symbols of those that last so long."""
+    def _side_by_side(self, segments: np.ndarray) -> Iterator[_Group]:
+        """The segments in bounded groups."""
         segments = segments[np.argsort(-self._lengths[segments], kind="stable")]
         for part in slices_within(self._lengths[segments], _SYMBOLS_AT_ONCE):
             group = segments[part]
             starts, lengths = self._starts[group], self._lengths[group]
             lasting = np.searchsorted(-lengths, -np.arange(lengths[0]))
-            yield group, [self._symbols[starts[:width] + step].astype(np.intp) for step, width in enumerate(lasting)]
-
-    def _transfers(self, segments: np.ndarray) -> np.ndarray:
-        """Up to a factor, the chance of each segment and of the state after it, given the state at its start."""
-        _, transition, emission = self._model
-        states = len(transition)
-        transfers = np.zeros((states, states, len(self._starts)))
-        for group, steps in self._side_by_side(segments):
-            product = np.repeat(np.eye(states)[:, :, None], len(group), axis=2)
-            for step, symbols in enumerate(steps):
-                running = product[:, :, : len(symbols)]
-                np.matmul(transition.T, running * emission.take(symbols, axis=1), out=running)
-                if step % _RESCALE_EVERY == 0:
-                    running /= running.sum(axis=(0, 1))
-            transfers[:, :, group] = product
-        return transfers
+            symbols = [self._symbols[step:].take(starts[:width]) for step, width in enumerate(lasting.tolist())]
+            offsets = offsets_of(lasting)
+            steps, lasts = list(starmap(slice, pairwise(offsets.tolist()))), offsets[lengths - 1]
+            yield _Group(group, np.concatenate(symbols, dtype=np.intp), steps, lasts + np.arange(len(group)))
+
+    def _transfers(self, segments: np.ndarray, origins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Up to a factor, the chance of each segment and of the state after it, for each row of states to start in."""
+        for group in self._side_by_side(segments):
+            product = np.repeat(origins[:, None], len(group.segments), axis=1)
+            for number, step in enumerate(group.steps):
+                emitted = self._emitted.take(group.symbols[step], axis=0)
+                running = product[:, : len(emitted)]
+                np.matmul(running * emitted, self._model.transition, out=running)
+                if number % _RESCALE_EVERY == 0:
+                    running *= np.outer(1 / (running.sum(axis=0) @ self._ones), self._ones)
+            yield group.segments, product.swapaxes(0, 1)
 
     def _link_segments(self, counts: np.ndarray) -> None:
-        transfers = self._transfers(np.flatnonzero(counts[self._sequences] > 1))
-        firsts = offsets_of(counts)[:-1]
+        start, firsts = self._model.start, offsets_of(counts)[:-1]
+        transfers = np.zeros((len(self._starts), len(start), len(start)))
+        # The past of a first segment is known, so one row stands for its whole matrix.
+        for segments, origins in (firsts[counts > 1], start[None]), (np.flatnonzero(self._numbers), np.eye(len(start))):
+            for group, matrices in self._transfers(segments, origins):
+                transfers[group] = matrices
         for step in range(1, counts.max(initial=0)):
             firsts, counts = firsts[counts > step], counts[counts > step]
             ahead, behind = firsts + step, firsts + counts - step
-            pasts = np.einsum("in,ijn->jn", self._pasts[:, ahead - 1], transfers[:, :, ahead - 1])
-            futures = np.einsum("ijn,jn->in", transfers[:, :, behind], self._futures[:, behind])
-            self._pasts[:, ahead] = pasts / pasts.sum(axis=0)
-            self._futures[:, behind - 1] = futures / futures.sum(axis=0)
-
-    def _forward(self, group: np.ndarray, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-        """At each step, the chances of the states so far, of the symbol in each state, and of the symbol overall."""
-        _, transition, emission = self._model
-        expected = self._pasts[:, group]
-        for symbols in steps:
-            emitted = emission.take(symbols, axis=1)
-            chances = expected[:, : len(symbols)] * emitted
-            scales = chances.sum(axis=0)
-            chances /= scales
-            yield chances, emitted, scales
-            expected = transition.T @ chances
+            pasts = np.einsum("ni,nij->nj", self._pasts[ahead - 1], transfers[ahead - 1])
+            futures = np.einsum("nij,nj->ni", transfers[behind], self._futures[behind])
+            self._pasts[ahead] = pasts / pasts.sum(axis=1, keepdims=True)
+            self._futures[behind - 1] = futures / futures.sum(axis=1, keepdims=True)
+
+    def _forward(self, group: _Group) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """The chances of the states at each symbol, valid until the next call, and what some steps divided them by."""
+        expected, scales = self._pasts[group.segments], {}
+        for number, step in enumerate(group.steps):
+            chances = self._chances[step]
+            np.multiply(expected[: len(chances)], self._emitted.take(group.symbols[step], axis=0), out=chances)
+            if number % _RESCALE_EVERY == 0:
+                scales[number] = (chances @ self._ones)[:, None]
+                chances /= scales[number]
+            expected = chances.dot(self._model.transition)
+        return self._chances[: len(group.symbols)], scales
 
     def log10_likelihoods(self) -> np.ndarray:
         """The logarithm of each sequence's probability, summed over all paths of states."""
         logs = np.zeros(len(self._starts))
-        for group, steps in self._side_by_side(np.arange(len(logs))):
-            totals = np.zeros(len(group))
-            for _, _, scales in self._forward(group, steps):
-                totals[: len(scales)] += np.log10(scales)
-            logs[group] = totals
+        for group in self._side_by_side(np.arange(len(logs))):
+            chances, scales = self._forward(group)
+            totals = np.log10(chances[group.lasts] @ self._ones)
+            for scale in scales.values():
+                totals[: len(scale)] += np.log10(scale[:, 0])
+            logs[group.segments] = totals
         return np.bincount(self._sequences, logs)
 
     def expected_counts(self) -> Parameters:
         """How often each start, transition and emission is expected to have occurred in the sequences."""
-        transition = self._model.transition
+        reverse = np.ascontiguousarray(self._model.transition.T)
         starts, transitions, emissions = map(np.zeros_like, self._model)
-        for group, steps in self._side_by_side(np.arange(len(self._starts))):
-            forward = list(self._forward(group, steps))
-            futures = np.ascontiguousarray(self._futures[:, group])
-            posteriors = []
-            for symbols in reversed(steps):
-                chances, emitted, scales = forward.pop()
-                future = futures[:, : len(symbols)]
-                backward = transition @ future
-                posterior = chances * backward
-                weights = 1 / posterior.sum(axis=0)
-                posterior *= weights
-                posteriors.append(posterior)
-                transitions += (chances * (weights * (symbols != END))) @ future.T
-                emitted *= weights / scales
-                np.multiply(emitted, backward, out=future)
-            starts += posteriors[-1] @ (self._numbers[group] == 0)
-            seen = np.concatenate(steps[::-1])
-            for state, weights in enumerate(np.concatenate(posteriors, axis=1)):
-                emissions[state] += np.bincount(seen, weights, emissions.shape[1])
-        return Parameters(starts, transitions * transition, emissions)
+        for group in self._side_by_side(np.arange(len(self._starts))):
+            posteriors, scales = self._forward(group)
+            # Scaled like this at a segment's end, and then as the forward pass was, every posterior sums to 1.
+            futures, final = self._futures[group.segments], posteriors[group.lasts]
+            futures /= (final * futures.dot(reverse)).sum(axis=1, keepdims=True)
+            backwards = futures.dot(reverse)
+            # No transition follows the end of a sequence.
+            futures[group.symbols[group.lasts] == END] = 0.0
+            for number, step in reversed(list(enumerate(group.steps))):
+                chances = posteriors[step]
+                future, backward = futures[: len(chances)], backwards[: len(chances)]
+                transitions += chances.T.dot(future)
+                chances *= backward
+                np.multiply(backward, self._emitted.take(group.symbols[step], axis=0), out=future)
+                if number in scales:
+                    future /= scales[number]
+                future.dot(reverse, out=backward)
+            starts += (self._numbers[group.segments] == 0) @ posteriors[group.steps[0]]
+            for first in range(0, len(posteriors), _SYMBOLS_IN_CACHE):
+                some = slice(first, first + _SYMBOLS_IN_CACHE)
+                for counts, weights in zip(emissions, posteriors[some].T):
+                    np.add.at(counts, group.symbols[some], weights)
+        return Parameters(starts, transitions * self._model.transition, emissions)

@@ -86,9 +86,17 @@ class Lexicon(NamedTuple):
     counts: np.ndarray
     own: int
 
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's place here, or one past the last. Each call builds a hash table, so of the smaller side."""
+        if len(self.words) <= len(distinct):
+            return pc.index_in(distinct, self.words).fill_null(len(self.words)).to_numpy()
+        places = np.full(len(distinct) + 1, len(self.words))
+        places[pc.index_in(self.words, distinct).fill_null(-1).to_numpy()] = np.arange(len(self.words))
+        return places[:-1]
+
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbols of the texts, their offsets, and the count of each distinct word: 0 if it is not listed here."""
-        places = pc.index_in(words.distinct, self.words).fill_null(len(self.words)).to_numpy()
+        places = self._places(words.distinct)
         symbols = 1 + np.where(places < self.own, _ENDINGS + places, _endings(words.distinct))
         ended = np.insert(symbols.astype(_symbol_type(1 + _ENDINGS + self.own))[words.ids], words.offsets[1:], END)
         return ended, words.offsets + np.arange(len(words.offsets)), np.append(self.counts, 0)[places]

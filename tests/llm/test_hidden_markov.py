@@ -7,12 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from manchete.llm import jobs
 from manchete.llm.arrays import offsets_of
 from manchete.llm.forward_backward import END, SEGMENT, Parameters, Trellis
-from manchete.llm.hidden_markov import HiddenMarkovModel
+from manchete.llm.hidden_markov import HiddenMarkovModel, Lexicon
+from manchete.llm.texts import split_words
 from tests.llm.corpora import ODD_ROWS, frame, in_any_order, prose, read_rows, with_clashes
 
 TRAINING = [(n, prose(n, 80) if n % 2 else prose(n, 80, ("xy", "zo", "qua"))) for n in range(60)] + ODD_ROWS[:-1]
@@ -138,3 +140,27 @@ def test_every_word_can_have_its_own_emissions(spark):
         assert model.score(frame(spark, [(1, " ".join(words))])).first().score == pytest.approx(np.log10(chances.sum()))
     with pytest.raises(ValueError, match="broadcast_words"):
         HiddenMarkovModel.fit(frame(spark, rows), own_symbols=None, broadcast_words=70_000)
+
+
+def test_a_block_is_looked_up_without_hashing_a_larger_lexicon(monkeypatch):
+    def recording(values, value_set):
+        hashed.append(len(value_set))
+        return index_in(values, value_set)
+
+    hashed, index_in = [], pc.index_in
+    monkeypatch.setattr(pc, "index_in", recording)
+    lexicon = Lexicon(pa.array([f"word{n}" for n in range(1000)]), np.arange(1000, 0, -1), 10)
+    assert lexicon.look_up(split_words(pa.array(["word999 other word3"])))[2].tolist() == [1, 0, 997]
+    assert hashed == [3]
+
+
+def test_a_first_segment_is_summed_up_by_one_row_of_states(monkeypatch):
+    def counting(left, right, **options):
+        products.append(max(left.size, right.size))
+        return matmul(left, right, **options)
+
+    model, sequence, products, matmul = random_model(8, 9), np.append(np.arange(SEGMENT) % 8 + 1, END), [], np.matmul
+    monkeypatch.setattr(np, "matmul", counting)
+    found = Trellis(model, np.tile(sequence, 20), offsets_of([len(sequence)] * 20)).log10_likelihoods()
+    np.testing.assert_allclose(found, textbook(model, sequence)[0], rtol=1e-10)
+    assert 0 < sum(products) < 2 * 8 * 20 * SEGMENT
