@@ -7,7 +7,7 @@ from manchete.catalogue.keywords import with_body_id
 from manchete.functions.scores import by_score
 from manchete.operators.ranking import ascending, first_per_key, top_k
 from manchete.operators.relational import lookup
-from manchete.operators.sparse_search import nearest_neighbours
+from manchete.operators.sparse_tiles import nearest_in_tiles
 from manchete.operators.tfidf import StopWords, Vocabulary
 from manchete.sources.scratch import stage
 
@@ -24,7 +24,7 @@ def related_by_body(
     bodies = first_per_key(pages, ["body_id"], ["page"]).select(F.col("page").alias("leader"), "body")
     cells = vocabulary.unit_vectors(bodies, "body", stop_words)
     cells = stage(cells.select("leader", "term", "tfidf"), "vectors")
-    others = nearest_neighbours(cells, "leader", "term", "tfidf", k, threshold).select("seed", "leader", "score")
+    others = nearest_in_tiles(cells, "leader", "term", "tfidf", k, threshold).select("seed", "leader", "score")
     similar = others.union(cells.select("leader").distinct().select("leader", "leader", F.lit(1.0)))
 
     led = lookup(pages, pages.groupBy("body_id").agg(F.min("page").alias("leader")), "body_id").select("page", "leader")

@@ -153,8 +153,8 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate articles by their full text, including those that no model knows.
 
-    For each page as `seed`, up to five others whose cosine `score` is at least 0.3. Bounds on the score spare most
-    comparisons, and no related page is missed.
+    For each page as `seed`, up to five others whose cosine `score` is at least 0.3. Bodies are compared block by
+    block, and no related page is missed.
     """
     portal = Portal(spark, data_dir)
     return related_by_body(portal.articles, portal.vocabulary, portal.stop_words)
