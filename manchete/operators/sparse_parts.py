@@ -1,5 +1,6 @@
 """A sparse matrix X as packed parts of whole rows, and the product of XᵀX with dense vectors."""
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -20,7 +21,8 @@ from manchete.sources.scratch import scratch_broadcast, stage
 MOST_CELLS_PER_PART = 2_000_000
 
 _BLOCKS_PER_PART = 2
-_MOST_PARTS_PER_TASK = 16
+# A task takes a sort buffer for the elements that are sent to each of its parts.
+_MOST_PARTS_PER_TASK = 8
 _PACKED = "part long, numbers binary, rows binary, columns binary, values binary"
 
 
@@ -66,8 +68,8 @@ def gram_times(packed: pa.RecordBatch | pa.Table, vectors: np.ndarray) -> np.nda
 
 
 def cached_by(rows: DataFrame, key: str, tasks: int) -> DataFrame:
-    """Cache the rows now, so that grouping or joining them by the key needs no shuffle."""
-    cached = rows.repartition(tasks, key).persist()
+    """Cache the rows now, so that grouping or joining them by the key needs neither a shuffle nor a sort."""
+    cached = rows.repartition(tasks, key).sortWithinPartitions(key).persist()
     # Spark relies on how a cache is partitioned only once it is filled.
     cached.write.format("noop").mode("append").save()
     return cached
@@ -108,7 +110,7 @@ class PartitionedMatrix:
         self._long = cells.where("part IS NULL") if has_long_rows else None
         self._projected = cells.select("row", zeros(0).alias("factors")).schema
         self._parts = (last_part or 0) + 1
-        self._tasks = max(self._parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._tasks = max(self._parts, spark.sparkContext.defaultParallelism)
         self._hot = shared = scratch_broadcast(spark, hot)
 
         def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +129,8 @@ class PartitionedMatrix:
         """XᵀX times the last `count` vectors of a block, both as slices."""
         images = self._per_part(self.packed.drop("ids"), block, count, _image_of_part, slices.PIECES)
         if self._parts > (cores := block.sparkSession.sparkContext.defaultParallelism):
-            images = slices.combine(images.coalesce(max(cores, self._parts // _MOST_PARTS_PER_TASK)), count, self._hot)
+            tasks = max(cores, math.ceil(self._parts / _MOST_PARTS_PER_TASK))
+            images = slices.combine(images.coalesce(tasks), count, self._hot)
         if self._long is not None:
             summands = project(self._long, "column", "row", "value", self._long_times(block, count), count)
             images = images.union(slices.to_pieces(summands.withColumnRenamed("column", "number")))

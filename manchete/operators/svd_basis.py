@@ -144,12 +144,12 @@ class _Block(NamedTuple):
 class DistributedBasis:
     """A basis of any height, whose rows are dealt to slices of bounded size.
 
-    Each block is stored once and cached by slice, so that a pass neither shuffles nor rewrites the earlier ones.
+    Each block is stored once and cached in order of slice, so that no pass shuffles, sorts or rewrites earlier ones.
     """
 
     def __init__(self, cells: DataFrame, columns: DataFrame, width: int, capacity: int):
         self._spark = cells.sparkSession
-        fewest_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        fewest_tasks = self._spark.sparkContext.defaultParallelism
         self._tasks = max(math.ceil(_TASKS_PER_BLOCK * columns.count() / capacity), fewest_tasks)
         columns = stage(numbered(columns, _SLICES_PER_TASK * self._tasks), "numbered-columns")
         self._numbers = columns.select("column", "number")

@@ -203,3 +203,18 @@ def test_a_task_sends_the_sums_of_hot_columns_once_for_all_its_parts(spark, monk
     np.testing.assert_allclose(decompose(spark, matrix, 2)[1], broadcast[1], atol=1e-8)
     # A core has six parts, each with the twenty hot columns. The first row lists all fifty, and is summed apart.
     assert 20 <= sum(sums) - 50 <= 20 * cores
+
+
+def test_a_distributed_pass_does_not_pile_up_sort_buffers_in_a_task(spark, monkeypatch):
+    def recording(table, *arguments):
+        seen.append((physical_plan(table).split("InMemoryTableScan")[0], table.rdd.getNumPartitions()))
+        return sum_over_partitions(table, *arguments)
+
+    session, seen, sum_over_partitions = spark.newSession(), [], blocks.sum_over_partitions
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    monkeypatch.setattr(blocks, "sum_over_partitions", recording)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 8 << 10)
+    matrix = MATRICES["rank three"]
+    assert_decomposes(matrix, *decompose(session, matrix, 3), 3, 1e-8)
+    assert any("SortMergeJoin" in plan for plan, _ in seen) and not any("Sort [" in plan for plan, _ in seen)
+    assert max(partitions for _, partitions in seen) <= max(4, spark.sparkContext.defaultParallelism)
