@@ -15,7 +15,7 @@ KEYWORDS_PER_ARTICLE = 5
 
 def fit_vocabulary(articles: DataFrame, stop_words: StopWords) -> Vocabulary:
     """The vocabulary of all bodies. Every row is a document, even a repeated or an empty one."""
-    return Vocabulary(document_frequencies(spread(articles), "body", stop_words), articles.count())
+    return Vocabulary(document_frequencies(spread(articles, gain=2), "body", stop_words), articles.count())
 
 
 def describe_vocabulary(articles: DataFrame, stop_words: StopWords) -> DataFrame:

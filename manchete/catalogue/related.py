@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from manchete.catalogue.keywords import with_body_id
 from manchete.functions.scores import by_score
-from manchete.operators.ranking import ascending, first_per_key, top_k
-from manchete.operators.relational import lookup
+from manchete.operators.ranking import first_per_key, top_k
+from manchete.operators.relational import broadcast_if_small, keys_by_size, lookup
 from manchete.operators.sparse_tiles import nearest_in_tiles
 from manchete.operators.tfidf import StopWords, Vocabulary
 from manchete.sources.scratch import stage
+from manchete.sources.tables import spread
+
+
+def _smallest_bodies(articles: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each `page` that has a body, with its smallest `body`. Only those of `repeated` pages need sorting."""
+    bodies = articles.select("page", "body").dropna()
+    chosen = first_per_key(lookup(bodies, repeated, "page", "left_semi"), ["page"], ["body"])
+    return lookup(bodies, repeated, "page", "left_anti").union(chosen)
 
 
 def related_by_body(
@@ -18,19 +26,30 @@ def related_by_body(
     """For each page as `seed`, up to `k` other pages whose `score` reaches the threshold, by `rank`.
 
     A page is represented by its smallest body. Pages with equal bodies are searched for only once, under the
-    smallest of them as their `leader`.
+    smallest of them as their `leader`. While such copies and repeated pages are few enough to broadcast, all other
+    bodies are weighed and packed where they lie, and their vectors are stored just once.
     """
-    pages = stage(with_body_id(first_per_key(articles.select("page", "body"), ["page"], ascending("body"))), "bodies")
-    bodies = first_per_key(pages, ["body_id"], ["page"]).select(F.col("page").alias("leader"), "body")
-    cells = vocabulary.unit_vectors(bodies, "body", stop_words)
-    cells = stage(cells.select("leader", "term", "tfidf"), "vectors")
-    others = nearest_in_tiles(cells, "leader", "term", "tfidf", k, threshold).select("seed", "leader", "score")
-    similar = others.union(cells.select("leader").distinct().select("leader", "leader", F.lit(1.0)))
-
-    led = lookup(pages, pages.groupBy("body_id").agg(F.min("page").alias("leader")), "body_id").select("page", "leader")
+    repeated = keys_by_size(articles, ["page"], fewest=2)
+    pages = with_body_id(_smallest_bodies(articles, repeated))
+    shared = pages.groupBy("body_id").agg(F.min("page").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    shared = broadcast_if_small(stage(shared, "shared-bodies"))
+    copies = stage(lookup(pages, shared, "body_id").select("page", "leader"), "copies")
+    leaders = broadcast_if_small(copies.where("page = leader").select("page"))
+    followers = broadcast_if_small(copies.where("page <> leader").select("page"))
+
+    def cells(bodies: DataFrame) -> DataFrame:
+        return vocabulary.unit_vectors(bodies.select(F.col("page").alias("leader"), "body"), "body", stop_words)
+
+    searched = lookup(_smallest_bodies(spread(articles, gain=2), repeated), followers, "page", "left_anti")
+    others = nearest_in_tiles(cells(searched), "leader", "term", "tfidf", k, threshold, grouped=True).drop("rank")
+    copied = cells(lookup(pages, leaders, "page", "left_semi")).select("leader").distinct()
+    similar = others.union(copied.select("leader", "leader", F.lit(1.0)))
+
     # One page more than `k` is enough, per body and per list: only the seed itself has to leave.
-    holders = top_k(led, ["leader"], ["page"], k + 1).drop("rank")
-    lists = top_k(lookup(similar, holders, "leader"), ["seed"], by_score("score", "page"), k + 1)
-    lists = lists.select(F.col("seed").alias("leader"), "page", "score")
-    listed = lookup(led.withColumnRenamed("page", "seed"), lists, "leader").where("seed <> page")
-    return top_k(listed, ["seed"], by_score("score", "page"), k).select("seed", "rank", "page", "score")
+    holders = broadcast_if_small(top_k(copies, ["leader"], ["page"], k + 1).drop("rank"))
+    similar = lookup(similar, holders, "leader", "left").withColumn("page", F.coalesce("page", "leader")).drop("leader")
+    lists = stage(top_k(similar, ["seed"], by_score("score", "page"), k + 1), "lists")
+    own = lookup(lists, leaders.toDF("seed"), "seed", "left_anti").where(F.col("rank") <= k)
+    lent = lookup(lists, leaders.toDF("seed"), "seed", "left_semi").withColumnRenamed("seed", "leader").drop("rank")
+    lent = lookup(copies.withColumnRenamed("page", "seed"), lent, "leader").where("seed <> page").drop("leader")
+    return own.unionByName(top_k(lent, ["seed"], by_score("score", "page"), k)).select("seed", "rank", "page", "score")

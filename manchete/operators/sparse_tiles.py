@@ -7,6 +7,7 @@ best few. No other pair is written anywhere. The arithmetic grows with the squar
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from manchete.functions.scores import TIE_SCALE, TIE_SLACK, by_score
 from manchete.operators.dense_scan import Hits, places_among_equals
@@ -23,6 +24,8 @@ from manchete.sources.scratch import stage
 
 CELLS_PER_BLOCK = 500_000
 
+# With a file for each block, a scan holds one block at a time and tiles can be dealt evenly to tasks.
+_BLOCK_FILES = {"maxRecordsPerFile": "1", "compression": "zstd"}
 # A feature that more than this share of a tile's pairs have is cheaper to multiply as a dense column.
 _DENSE_SHARE = 1 / 256
 _MOST_DENSE_CELLS = 4 << 20
@@ -63,12 +66,29 @@ class _Block(NamedTuple):
         return dense, self.take(~is_common)
 
 
-def _pack(cells: pa.Table) -> pa.Table:
+def _pack(cells: pa.Table) -> pa.RecordBatch:
     cells = cells.sort_by("item")
     items, features = (cells[name].combine_chunks().dictionary_encode() for name in ("item", "feature"))
     arrays = items.dictionary, features.dictionary, items.indices, features.indices, cells["weight"].combine_chunks()
     lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in zip(_Block._fields, arrays)}
-    return pa.table({"block": cells["block"][:1], **lists})
+    return pa.record_batch(lists)
+
+
+def _pack_partition(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut cells that come item by item into blocks of whole items. A block exceeds `size` by one item at most."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        while count > size:
+            cells = pa.Table.from_batches(waiting)
+            beyond = pc.index(pc.not_equal(cells["item"][size:], cells["item"][size - 1]), True).as_py()
+            if beyond < 0:
+                break
+            yield _pack(cells[: size + beyond])
+            waiting, count = cells[size + beyond :].to_batches(), count - size - beyond
+    if count:
+        yield _pack(pa.Table.from_batches(waiting))
 
 
 def _scores(left: _Block, right: _Block) -> Iterator[tuple[int, np.ndarray]]:
@@ -134,19 +154,23 @@ def _search_tile(left: _Block, right: _Block, is_diagonal: bool, k: int, floor:
     yield from (lists.rows() for lists in ([back] if is_diagonal else [forth, back]))
 
 
-def nearest_in_tiles(cells: DataFrame, item: str, feature: str, weight: str, k: int, floor: float = 0.0) -> DataFrame:
+def nearest_in_tiles(
+    cells: DataFrame, item: str, feature: str, weight: str, k: int, floor: float = 0.0, grouped: bool = False
+) -> DataFrame:
     """For each item as `seed`, the `k` others with the highest dot product, of at least `floor`.
 
-    `cells` is a stored table of positive weights, once per item and feature. Only items that share a feature are
-    neighbours. The result has `seed`, `rank`, `item` and `score`. Ties go to the smaller item.
+    `cells` holds positive weights, once per item and feature, and is read once. They are not shuffled if they are
+    `grouped`: an item's cells follow each other in one partition, as when they are exploded from one row. Only items
+    that share a feature are neighbours. The result has `seed`, `rank`, `item` and `score`. Ties go to the smaller item.
     """
     cells = cells.select(item, feature, weight).toDF("item", "feature", "weight").dropna()
-    count, floor = max(math.ceil(cells.count() / CELLS_PER_BLOCK), 1), max(floor, np.finfo(float).tiny)
-    schema = StructType.fromDDL("block long, rows array<int>, columns array<int>, weights array<double>")
-    for name in ("item", "feature"):
-        schema.add(f"{name}s", ArrayType(cells.schema[name].dataType))
-    dealt = cells.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(count))).repartition(count, "block")
-    packed = stage(dealt.groupBy("block").applyInArrow(_pack, schema), "blocks")
+    floor = max(floor, np.finfo(float).tiny)
+    if not grouped:
+        cells = cells.repartition("item").sortWithinPartitions("item")
+    names = (StructField(f"{name}s", ArrayType(cells.schema[name].dataType)) for name in ("item", "feature"))
+    schema = StructType([*names, *StructType.fromDDL("rows array<int>, columns array<int>, weights array<double>")])
+    packed = cells.mapInArrow(partial(_pack_partition, size=CELLS_PER_BLOCK), schema)
+    packed = stage(packed.withColumn("block", F.monotonically_increasing_id()), "blocks", options=_BLOCK_FILES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,7 +6,7 @@ Only folders that this module made are ever removed.
 
 import pickle
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -98,15 +98,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[ExitStack]:
         yield scope
 
 
-def _write_and_reopen(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _write_and_reopen(rows: DataFrame, folder: str, spark: SparkSession, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def stage(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, now, and return them as read back, by default in their own session."""
+def stage(
+    rows: DataFrame, label: str, reader: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute the rows once, now, and return them as read back, by default in their own session.
+
+    `options` are those of the Parquet writer.
+    """
     spark = reader or rows.sparkSession
-    return _write_and_reopen(rows, scratch_folder(spark, label), spark)
+    return _write_and_reopen(rows, scratch_folder(spark, label), spark, **(options or {}))
 
 
 class RollingStage:

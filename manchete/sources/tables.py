@@ -74,10 +74,11 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def spread(table: DataFrame) -> DataFrame:
+def spread(table: DataFrame, gain: int = 1) -> DataFrame:
     """Deal a table of a few small files out to the idle cores, ahead of costly parsing.
 
-    A table that is large enough to fill the cluster by its own splits is returned as it is.
+    A table that is large enough to fill the cluster by its own splits is returned as it is. As dealing costs a copy on
+    disk, so is one that would get no more than `gain` times as many tasks.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     inputs = files.count_inputs(table)
@@ -85,4 +86,4 @@ def spread(table: DataFrame) -> DataFrame:
         return table
     size = files.input_bytes(table)
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return table.repartition(tasks) if tasks > max(inputs, size // _SCAN_SPLIT_BYTES) else table
+    return table.repartition(tasks) if tasks > gain * max(inputs, size // _SCAN_SPLIT_BYTES) else table

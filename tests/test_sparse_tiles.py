@@ -8,7 +8,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from manchete.catalogue.keywords import fit_vocabulary
 from manchete.catalogue.related import related_by_body
 from manchete.operators import sparse_tiles
-from tests.support import assert_lists, best_by_brute_force
+from tests.support import assert_lists, best_by_brute_force, physical_plan, tuples
 
 
 @pytest.mark.parametrize("floor", [0.0, 0.6])
@@ -40,3 +40,38 @@ def test_related_bodies_store_no_more_rows_than_they_have_words(spark, monkeypat
     monkeypatch.setattr(DataFrame, "write", property(recording))
     assert related_by_body(articles, vocabulary, []).count() == 5 * 400
     assert max(stored) <= 21 * 400
+
+
+def test_related_bodies_store_neither_texts_nor_single_cells(spark, monkeypatch):
+    def recording(rows):
+        stored.append(rows)
+        return write.fget(rows)
+
+    stored, write = [], DataFrame.write
+    articles = spark.createDataFrame([(f"p{n}", f"pair{n // 2} own{n}") for n in range(8)], ["page", "body"])
+    vocabulary = fit_vocabulary(articles, []).staged()
+    monkeypatch.setattr(DataFrame, "write", property(recording))
+    found = related_by_body(articles, vocabulary, [])
+    assert tuples(found.select("seed", "page")) == [(f"p{page}", f"p{page ^ 1}") for page in range(8)]
+    assert not any({"body", "term"} & set(rows.columns) for rows in stored)
+    [packing] = (physical_plan(rows) for rows in stored if "weights" in rows.columns)
+    assert "Generate" in packing and "Exchange" not in packing.split("Generate")[0]
+
+
+def test_copies_and_versions_of_a_body_get_whole_lists(spark):
+    rows = [(page, "aa bb") for page in ("a", "b", "b", "c", "d", None)]
+    rows += [("c", "zz"), ("d", None), ("e", "aa bb cc"), ("f", "."), ("g", "."), ("h", None), ("i", "zz")]
+    articles = spark.createDataFrame(rows, "page string, body string")
+    found = related_by_body(articles, fit_vocabulary(articles, []).staged(), [], k=2)
+    lists = {"a": "bc", "b": "ac", "c": "ab", "d": "ab", "e": "ab"}
+    wanted = [(seed, rank, page) for seed, pages in lists.items() for rank, page in enumerate(pages, 1)]
+    assert tuples(found.drop("score")) == wanted
+
+
+@pytest.mark.parametrize("batch_size", [1, 4, 100])
+def test_blocks_are_cut_between_items_wherever_a_batch_ends(batch_size):
+    items = np.repeat([5, 3, 9, 1, 7], [2, 3, 12, 4, 2])
+    cells = pa.table({"item": items, "feature": np.arange(len(items)), "weight": np.ones(len(items))})
+    packed = pa.Table.from_batches(sparse_tiles._pack_partition(iter(cells.to_batches(batch_size)), 5))
+    assert packed["items"].to_pylist() == [[3, 5], [9], [1, 7]]
+    assert [len(weights) for weights in packed["weights"]] == [5, 12, 6]
