lookup_neighbours: keep similar pairs out of shuffles and sorts

Symptom: Five times the vectors cost 11 times the CPU and 22 times the shuffle, because the work followed the number of similar pairs.
Evidence: On 51,282 vectors, all 10.3 million pairs were shuffled twice (314 MB) only to give copies their ids back, and the rank limit then sorted 20.6 million partner rows (18 CPU seconds).
Fix: Repeated vectors get blocks of their own and only their pairs are joined to ids; other pairs are written where they are found. Partners are thinned in bounded steps before the rank limit sorts them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 725 -> 623 s, shuffle 0.57 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.01 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 570 -> 187 MB; at 6 GB of input CPU 15339 -> 11955 s, shuffle 11.48 -> 11.20 GB, spill 30.59 -> 0.00 GB, read 61.32 -> 60.96 GB, longest task 145 -> 66 s, peak JVM execution memory of a task 705 -> 405 MB; with hot keys, at 1 GB of input CPU 464 -> 420 s, shuffle 0.21 -> 0.19 GB, spill 0.26 -> 0.00 GB, read 1.08 -> 1.05 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 705 -> 108 MB.

@@ -13,14 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manchete.functions import vectors
 from manchete.functions.scores import TIE_SCALE, TIE_SLACK, by_score
 from manchete.operators import blocks, tile_scan
 from manchete.operators.cones import ANGLE_MARGIN, angles, find_axes, with_cones
-from manchete.operators.dense_scan import Hits
+from manchete.operators.dense_scan import Hits, places_among_equals
 from manchete.operators.ranking import in_rank_order, top_k
 from manchete.operators.relational import count_by, each_copy, lookup
 from manchete.operators.running import running_by_range
@@ -31,6 +31,8 @@ _SAMPLE_ROWS = 16_384
 _USUAL_WIDTH = 128
 # What a bound on a score is raised by, to cover the rounding of lengths.
 _MARGIN = 1.0 + 1e-12
+# The most partners that a task holds while it thins them out.
+_PARTNERS_PER_CUT = 1 << 20
 
 # Chooses the pairs to keep from the strips of a tile, given the bar of each of its vectors.
 _Choice = Callable[[tile_scan.Strips, np.ndarray], Iterator[Hits]]
@@ -58,22 +60,31 @@ def _is_in_reach(axes: np.ndarray | None, own: pa.StructArray, other: pa.StructA
 
 
 class _Blocks:
-    """The `members` of each distinct vector, and those `vectors` in blocks."""
+    """The `members` of each distinct vector, and those `vectors` in blocks.
 
-    def __init__(self, table: DataFrame, item: str):
+    With `repeated_apart`, vectors with several members are marked as `repeated` and fill the odd blocks on their own.
+    """
+
+    def __init__(self, table: DataFrame, item: str, repeated_apart: bool = False):
         # A 128-bit hash stands in for the vector, which Spark would compare far more slowly.
         halves = (F.xxhash64(F.lit(half), "factors").alias(half) for half in ("high", "low"))
         named = table.select(F.col(item).alias("item"), "factors", F.struct(*halves).alias("identity"))
         distinct = top_k(named, ["identity"], ["item"], 1).select("identity", F.col("item").alias("leader"), "factors")
         distinct = distinct.withColumns({"width": F.size("factors"), "length": vectors.norm(F.col("factors"))})
         distinct = stage(distinct, "distinct-vectors")
+        members = lookup(named, distinct.select("identity", "leader"), "identity").select("item", "leader")
+        self.members = stage(members, "members")
         self._axes = _axes_by_width(distinct)
-        order = [F.round(F.log2("length")).desc(), "cone", F.desc("length"), "leader"]
-        in_cones = with_cones(distinct, self._axes)
-        placed = running_by_range(in_cones, ["width"], order, {"place": (F.sum, F.lit(1))})
         side = F.ceil(blocks.BLOCK_BYTES / 4 / (8 * F.greatest("width", F.lit(8))))
-        self.vectors = stage(placed.withColumn("block", F.ceil(F.col("place") / side)), "blocks")
-        self.members = lookup(named, self.vectors.select("identity", "leader"), "identity").select("item", "leader")
+        kind, block = ["width"], F.ceil(F.col("place") / side)
+        if repeated_apart:
+            repeated = count_by(self.members, ["leader"], "copies").where("copies > 1")
+            repeated = stage(repeated.select("leader", F.lit(1).alias("repeated")), "repeated-vectors")
+            distinct = lookup(distinct, repeated, "leader", "left").fillna(0, ["repeated"])
+            kind, block = ["width", "repeated"], 2 * block - F.col("repeated")
+        order = [F.round(F.log2("length")).desc(), "cone", F.desc("length"), "leader"]
+        placed = running_by_range(with_cones(distinct, self._axes), kind, order, {"place": (F.sum, F.lit(1))})
+        self.vectors = stage(placed.withColumn("block", block), "blocks")
 
     def likeliest_tiles(self) -> DataFrame:
         """Each block with the longest one and, if its vectors are nearly as long, with itself and the one before."""
@@ -123,22 +134,28 @@ class _Blocks:
         tasks = int(shipped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return shipped.repartition(tasks, "tile").groupBy("tile").applyInArrow(search, self.with_themselves().schema)
 
-    def with_themselves(self) -> DataFrame:
-        """The score of each distinct vector with itself, which is that of any two of its members."""
+    def with_themselves(self, chosen: Column | bool = True) -> DataFrame:
+        """The score of each chosen distinct vector with itself, which is that of any two of its members."""
         score = vectors.dot("factors", "factors").alias("score")
-        return self.vectors.select(F.col("leader").alias("seed"), "leader", score)
+        return self.vectors.where(F.lit(chosen)).select(F.col("leader").alias("seed"), "leader", score)
 
 
 def pairs_above(table: DataFrame, item: str, threshold: float) -> DataFrame:
-    """Every pair `left_id` < `right_id` of items of one width whose `score` is at least the threshold."""
-    blocked = _Blocks(table, item)
+    """Every pair `left_id` < `right_id` of items of one width whose `score` is at least the threshold.
+
+    Pairs can far outnumber the items, so only those of a repeated vector are joined to its members. The others have
+    their ids already, and leave their tile without a shuffle.
+    """
+    blocked = _Blocks(table, item, repeated_apart=True)
     barred = blocked.vectors.withColumn("bar", F.lit(float(threshold)))
-    found = blocked.compare(barred, blocked.tiles(barred), tile_scan.reaching).union(blocked.with_themselves())
-    found = found.where(F.rint(F.col("score") * TIE_SCALE) >= round(threshold * TIE_SCALE))
-    members = stage(blocked.members, "members")
-    pairs = lookup(lookup(found, members.toDF("seed_item", "seed"), "seed"), members, "leader")
+    tiles, has_repeated = stage(blocked.tiles(barred), "tiles"), F.expr("block % 2 = 1 OR other % 2 = 1")
+    single = blocked.compare(barred, tiles.where(~has_repeated), tile_scan.reaching).dropna(subset=["seed", "leader"])
+    found = blocked.compare(barred, tiles.where(has_repeated), tile_scan.reaching)
+    found = found.union(blocked.with_themselves(F.col("repeated") == 1))
+    copied = lookup(lookup(found, blocked.members.toDF("seed_item", "seed"), "seed"), blocked.members, "leader")
     ends = ["seed_item", "item"]
-    pairs = pairs.where("seed <> leader OR seed_item < item")
+    pairs = copied.where("seed <> leader OR seed_item < item").select(*ends, "score").union(single)
+    pairs = pairs.where(F.rint(F.col("score") * TIE_SCALE) >= round(threshold * TIE_SCALE))
     return pairs.select(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"), "score")
 
 
@@ -161,20 +178,43 @@ def nearest_others(table: DataFrame, item: str, depth: int) -> DataFrame:
     found = first.drop("rank").union(blocked.compare(barred, tiles, best)).union(blocked.with_themselves())
 
     # One item more than `depth` is enough, per vector and per list: only the seed itself has to leave.
-    members = stage(blocked.members, "members")
-    holders = top_k(members, ["leader"], ["item"], depth + 1).drop("rank")
+    holders = top_k(blocked.members, ["leader"], ["item"], depth + 1).drop("rank")
     found = top_k(found, ["seed"], by_score("score", "leader"), depth + 1).drop("rank")
     lists = top_k(lookup(found, holders, "leader"), ["seed"], by_score("score", "item"), depth + 1)
     lists = lists.select(F.col("seed").alias("leader"), "item", "score")
-    listed = lookup(members.toDF("seed", "leader"), lists, "leader").where("seed <> item")
+    listed = lookup(blocked.members.toDF("seed", "leader"), lists, "leader").where("seed <> item")
     listed = top_k(listed, ["seed"], by_score("score", "item"), depth)
     return listed.select("seed", "rank", F.col("item").alias(item), "score")
 
 
+def _cut(held: list[pa.RecordBatch], depth: int) -> list[pa.RecordBatch]:
+    """Each seed's `depth` best partners among these, in the order of `by_score`."""
+    partners = pa.Table.from_batches(held).combine_chunks()
+    keys = partners.append_column("rounded", pc.round(pc.multiply(partners["score"], TIE_SCALE)))
+    order = pc.sort_indices(keys, [("seed_id", "ascending"), ("rounded", "descending"), ("partner", "ascending")])
+    seeds = pc.dictionary_encode(partners["seed_id"].take(order).combine_chunks(), "encode").indices.to_numpy()
+    return partners.take(order.filter(places_among_equals(seeds) <= depth)).to_batches()
+
+
+def _contenders(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out partners that lose to `depth` others. A rank limit alone would first sort all rows of the task."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _PARTNERS_PER_CUT:
+            held = _cut(held, depth)
+            if 2 * sum(map(len, held)) > _PARTNERS_PER_CUT:
+                yield from held
+                held = []
+    if held:
+        yield from _cut(held, depth)
+
+
 def partner_lists(seeds: DataFrame, pairs: DataFrame, depth: int) -> DataFrame:
     """From stored `pairs_above`, each `seed_id`'s `partner_count` and best `neighbours`, null if it has none."""
     partners = pairs.union(pairs.select("right_id", "left_id", "score")).toDF("seed_id", "partner", "score")
-    best = top_k(partners, ["seed_id"], by_score("score", "partner"), depth)
+    contenders = partners.mapInArrow(partial(_contenders, depth), partners.schema)
+    best = top_k(contenders, ["seed_id"], by_score("score", "partner"), depth)
     return (
         seeds.join(count_by(partners, ["seed_id"], "partner_count"), "seed_id", "left")
         .join(best.groupBy("seed_id").agg(in_rank_order("partner").alias("neighbours")), "seed_id", "left")
