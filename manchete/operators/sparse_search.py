@@ -1,7 +1,8 @@
 """Exact nearest neighbours among sparse vectors, some of whose features nearly everything shares.
 
-Joining on a feature pairs up all items that have it, which is affordable only for rare features. For
-common ones the search works with bounds (after Anastasiu and Karypis, 2014):
+Joining on a feature pairs up all items that have it, which is affordable only for rare features. Such a pair is kept
+only if it could match the partners that a single rare feature already gives one of its items. For common features the
+search works with further bounds (after Anastasiu and Karypis, 2014):
 
 1. A few promising partners per seed are scored, and the last place among them sets the seed's `bar`.
 2. Put the common features in order, commonest first, and call the length of a vector up to a feature its
@@ -10,7 +11,7 @@ common ones the search works with bounds (after Anastasiu and Karypis, 2014):
 3. Items that are identical up to a feature tie there, and only the first few of them can win the tie.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from manchete.functions.scores import TIE_SLACK, by_score
@@ -34,64 +35,93 @@ def _as_seed(postings: DataFrame, *columns: str) -> DataFrame:
     return postings.select(F.col("item").alias("seed"), "feature", *renamed)
 
 
+def _outline(common: DataFrame, rare: DataFrame, k: int) -> DataFrame:
+    """Per item, the `size` and `length` of its common part, and a score that `k` others are `assured` of.
+
+    That score comes from a single rare feature, of whose `k` + 1 heaviest holders at most one is the item itself. Each
+    of the three is null if the item has no feature to give it.
+    """
+    holders = Window.partitionBy("feature").orderBy(F.desc("weight"))
+    holders = holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offers = rare.withColumn("offer", F.col("weight") * F.nth_value("weight", k + 1).over(holders))
+    measures = F.max("place").alias("size"), F.max("reach").alias("length"), F.max("offer").alias("assured")
+    return union_all([common, offers]).groupBy("item").agg(*measures)
+
+
 def _rare_pairs(rare: DataFrame, outline: DataFrame, floor: float) -> DataFrame:
-    """The pairs that share a rare feature and could reach the floor, in both directions.
+    """The pairs that share a rare feature and could enter the list of their `seed`.
 
     `rare_score` and `rare_shared` sum over those features, and `headroom` is the most that the common ones
-    can add. A pair is summed and stored in one direction only.
+    can add. Below the score that its seed `needs`, a pair has lost. Both directions come from one stored row.
     """
-    rare = lookup(rare, outline.select("item", "length"), "item", "left").fillna(0.0, ["length"])
-    met = _as_seed(rare, "weight", "length").join(rare, "feature").where(F.col("seed") < F.col("item"))
+    needs = F.greatest("assured", F.lit(floor)) - TIE_SLACK
+    bounds = outline.select("item", "length", needs.alias("needs")).fillna(0.0, ["length"])
+    # Shuffled before one side is renamed, both sides of the join read the same shuffle.
+    rare = lookup(rare, bounds, "item").repartition("feature")
+    met = _as_seed(rare, "weight", "length", "needs").join(rare, "feature").where(F.col("seed") < F.col("item"))
     pairs = met.groupBy(*_PAIR).agg(
         F.sum(F.col("seed_weight") * F.col("weight")).alias("rare_score"),
         F.count("*").alias("rare_shared"),
         F.max(F.col("seed_length") * F.col("length")).alias("headroom"),
+        F.max("seed_needs").alias("seed_needs"),
+        F.max("needs").alias("item_needs"),
     )
-    pairs = stage(pairs.where(F.col("rare_score") + F.col("headroom") >= floor - TIE_SLACK), "rare-pairs")
-    return pairs.union(pairs.select("item", "seed", *_RARE_PART, "headroom"))
+    pairs = stage(pairs.where("rare_score + headroom >= least(seed_needs, item_needs)"), "rare-pairs")
+    both_ways = F.expr("stack(2, seed, item, seed_needs, item, seed, item_needs) AS (seed, item, needs)")
+    return pairs.select(both_ways, *_RARE_PART, "headroom").where("rare_score + headroom >= needs")
 
 
 def _with_reach(common: DataFrame) -> DataFrame:
-    """Add the vector's length `before` each feature, its `reach` with it, and a hash of that `prefix`."""
+    """Add each feature's `place`, the vector's length `before` it, its `reach` with it, and a hash of that `prefix`."""
     square = F.col("weight") * F.col("weight")
-    totals = {"reach": (F.sum, square), "prefix": (F.bit_xor, F.xxhash64("feature", "weight"))}
+    totals = {
+        "place": (F.sum, F.lit(1)),
+        "reach": (F.sum, square),
+        "prefix": (F.bit_xor, F.xxhash64("feature", "weight")),
+    }
     summed = running(common, ["item"], -F.col("size"), ["feature"], totals)
-    before = F.sqrt(F.greatest(F.col("reach") - square, F.lit(0.0)) + 1e-15)
-    return summed.select("item", "feature", "weight", "prefix", before.alias("before"), F.sqrt("reach").alias("reach"))
+    before = F.sqrt(F.greatest(F.col("reach") - square, F.lit(0.0)) + 1e-15).alias("before")
+    return summed.select("item", "feature", "weight", "place", "prefix", before, F.sqrt("reach").alias("reach"))
 
 
 def _complete(pairs: DataFrame, common: DataFrame, outline: DataFrame) -> DataFrame:
-    """Each of the pairs once, with its `score` and `shared`: its rare part, if it is given, plus the common one.
+    """Each of the pairs both ways, with its `score` and `shared`: its rare part, if it is given, plus the common one.
 
-    The shorter of the two vectors is walked, so an item with very many features costs its partners little.
+    A pair is scored once, in whichever directions it is given. The shorter of the two vectors is walked, so an item
+    with very many features costs its partners little.
     """
     rare_part = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in _RARE_PART]
-    pairs = pairs.where(F.col("seed") != F.col("item")).groupBy(*_PAIR).agg(*rare_part)
-    sizes = outline.select("item", "size")
-    pairs = lookup(lookup(pairs, sizes, "item", "left"), sizes.toDF("seed", "seed_size"), "seed", "left")
+    ends = F.least(*_PAIR).alias("seed"), F.greatest(*_PAIR).alias("item")
+    pairs = pairs.where(F.col("seed") != F.col("item")).groupBy(*ends).agg(*rare_part)
+    sizes = outline.select("item", "size").where("size IS NOT NULL")
+    for end in _PAIR:
+        pairs = lookup(pairs, sizes.toDF(end, f"{end}_size"), end, "left")
     # Where one of the two has no common feature, neither case applies and nothing is walked.
-    walks_seed = F.col("seed_size") <= F.col("size")
+    walks_seed = F.col("seed_size") <= F.col("item_size")
     walked = pairs.withColumns(
         {
             "short": F.when(walks_seed, F.col("seed")).when(~walks_seed, F.col("item")),
             "long": F.when(walks_seed, F.col("item")).otherwise(F.col("seed")),
         }
     )
-    postings = common.select("item", "feature", "weight")
-    walked = lookup(walked, postings.toDF("short", "feature", "short_weight"), "short", "left")
-    walked = lookup(walked, postings.toDF("long", "feature", "long_weight"), ["long", "feature"], "left")
+    postings = common.select("item", "feature", "weight", "place")
+    walked = lookup(walked, postings.toDF("short", "feature", "short_weight", "place"), "short", "left")
+    walked = lookup(walked, postings.drop("place").toDF("long", "feature", "long_weight"), ["long", "feature"], "left")
+    # A feature that only one of the two has adds nothing. The first step stays, so that no pair is lost.
+    walked = walked.where("long_weight IS NOT NULL OR coalesce(place, 1) = 1")
     product = F.coalesce(F.col("short_weight") * F.col("long_weight"), F.lit(0.0))
-    return walked.groupBy(*_PAIR, *_RARE_PART).agg(
+    scored = walked.groupBy(*_PAIR, *_RARE_PART).agg(
         (F.col("rare_score") + F.sum(product)).alias("score"),
         (F.col("rare_shared") + F.count("long_weight")).alias("shared"),
     )
+    return scored.select(F.expr("stack(2, seed, item, item, seed) AS (seed, item)"), *_RARE_PART, "score", "shared")
 
 
 def _shortlist(rare_pairs: DataFrame, common: DataFrame, outline: DataFrame, k: int) -> DataFrame:
     """Per seed, the `k` best of a few promising partners, each with a `score` that it surely reaches."""
     leaders = top_k(common, ["feature"], [F.desc("reach"), "item"], k + 1).select("feature", "item")
     strongest = top_k(_as_seed(common, "weight"), ["seed"], [F.desc("seed_weight"), "feature"], _PROMISING_FEATURES)
-    best_by_rare = top_k(rare_pairs, ["seed"], by_score("rare_score", "item"), k)
+    best_by_rare = top_k(rare_pairs.where("rare_score >= needs"), ["seed"], by_score("rare_score", "item"), k)
     promising = union_all([best_by_rare, lookup(strongest, leaders, "feature")])
     return top_k(_complete(promising, common, outline), ["seed"], by_score("score", "item"), k)
 
@@ -117,9 +147,9 @@ def nearest_neighbours(cells: DataFrame, item: str, feature: str, weight: str, k
     postings = stage(cells.select(item, feature, weight).toDF("item", "feature", "weight"), "postings")
     crowded = keys_by_size(postings, ["feature"], fewest=RARE_UP_TO + 1)
     common = stage(_with_reach(lookup(postings, crowded, "feature")), "common-postings")
-    outline = common.groupBy("item").agg(F.count("*").alias("size"), F.max("reach").alias("length"))
-    outline = stage(outline, "outline")
-    rare_pairs = _rare_pairs(lookup(postings, crowded, "feature", "left_anti"), outline, floor)
+    rare = lookup(postings, crowded, "feature", "left_anti").where("item IS NOT NULL AND feature IS NOT NULL")
+    outline = stage(_outline(common, rare, k), "outline")
+    rare_pairs = _rare_pairs(rare, outline, floor)
     shortlist = stage(_shortlist(rare_pairs, common, outline, k), "shortlist")
     bars = shortlist.where(F.col("rank") == k).select("seed", F.col("score").alias("bar"))
 

@@ -90,7 +90,8 @@ def click_matrix(reads: DataFrame) -> DataFrame:
 
 def co_read_neighbours(matrix: DataFrame, k: int = 5) -> DataFrame:
     """For each page as `seed`, the `k` pages whose positive engagement over readers has the highest cosine."""
-    engaged = matrix.where(F.col("weight") > 0)
+    # The join drops null pages on one side only. With the same filter on both, they share one shuffle of the reads.
+    engaged = matrix.where((F.col("weight") > 0) & F.col("page").isNotNull())
     lengths = engaged.groupBy("page").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
     cells = lookup(engaged, lengths, "page").withColumn("weight", F.col("weight") / F.col("length"))
     return nearest_neighbours(cells, "page", "user_id", "weight", k).withColumnRenamed("shared", "shared_readers")

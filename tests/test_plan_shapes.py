@@ -73,6 +73,12 @@ def test_a_large_vocabulary_splits_each_body_once(session, written, messy_dir, m
     assert len(re.findall("ReadSchema:.*body", last)) <= 1
 
 
+def test_co_reads_scan_their_pairs_once_per_step(session, written, messy_dir):
+    last = physical_plan(recommending.co_read_neighbours(session, messy_dir))
+    scans = [len(re.findall("FileScan.*manchete-rare-pairs", plan)) for plan in (*written, last)]
+    assert scans[-2:] == [1, 1] and sum(scans) == 2
+
+
 @pytest.mark.parametrize(
     "job", [feeds.feed_responses, recommending.co_read_neighbours, reports.split_balance, reports.seed_from_last_read]
 )
