merge_reads_into_histories: pack ordinary days in one shuffle

Symptom: Merging 1.2 million live reads into 81,000 histories read 10.1 million rows and shuffled 1,295 MB.
Evidence: Every read was staged and scanned twice more just to find oversized days (4.1 million rows), packing took four shuffles, the events were scanned three times, and the stored days were shuffled twice to rebuild the readers' rows.
Fix: Busy readers are found from counts beforehand and only theirs are cut into pieces; other days are made distinct and packed after one shuffle. One pass finds touched days and unusable reads, and rows are rebuilt from the days just written plus those kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1276 -> 979 s, shuffle 14.03 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 6.05 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 5228 -> 3850 s, shuffle 87.04 -> 43.60 GB, spill 0.00 -> 0.00 GB, read 71.60 -> 44.16 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 1256 -> 900 s, shuffle 12.60 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 5.54 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -91,9 +91,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return numbered.unionByName(running_by_range(large, keys, order, {name: (F.sum, F.lit(1))}))
 
 
-def with_pieces(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add a `piece` that never falls along the `order` of a group, and that at most `PIECE_ROWS` of its rows share."""
-    small, large = _small_and_large(rows, keys)
+def with_pieces(rows: DataFrame, keys: Sequence[str], order: Order, all_fit: bool = False) -> DataFrame:
+    """Add a `piece` that never falls along the `order` of a group, and that at most `PIECE_ROWS` of its rows share.
+
+    If the groups are known to `all_fit` one piece, the rows are neither staged nor counted.
+    """
+    small, large = (rows, None) if all_fit else _small_and_large(rows, keys)
     whole = small.withColumn("piece", F.lit(0))
     if large is None:
         return whole

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manchete.functions.parsing import LIST_SEPARATOR, finite
+from manchete.functions.parsing import LIST_SEPARATOR, finite, list_length
 from manchete.functions.periods import DAY, period_number
-from manchete.operators.relational import lookup
-from manchete.operators.running import with_pieces
+from manchete.operators import running
+from manchete.operators.relational import broadcast_if_small, count_by, lookup
 from manchete.reading.histories import LISTS, MEASURES, ragged_rows, unpack, zip_lists
 from manchete.reading.readers import READER, has_type
 from manchete.session import concurrently
@@ -68,15 +68,37 @@ def _concatenate(packed: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return gathered.select(*keys, "history_size", *lists)
 
 
-def _pack(entries: DataFrame) -> DataFrame:
-    """One packed segment per reader and day, with each read once. A busy day is packed in pieces of bounded size."""
+def _pack_days(entries: DataFrame, all_fit: bool) -> DataFrame:
+    """One packed segment per reader and day, with each read once.
+
+    If the days `all_fit` one piece, a single shuffle serves every step. Otherwise they are packed piece by piece.
+    """
+    if all_fit:
+        entries = entries.repartition(*_SEGMENT)
     read = ["read_at", "page"]
     source = F.max(F.struct("event_id", *MEASURES)).alias("source")
-    reads = entries.groupBy(*READER, *read).agg(source).select(*READER, *read, "source.*")
+    reads = entries.groupBy(*_SEGMENT, *read).agg(source).select(*_SEGMENT, *read, "source.*")
     values = {**{field: F.col(field) for field in _LISTS}, "read_at": F.unix_millis("read_at")}
     alone = {"history_size": F.lit(1), **{packed: values[field].cast("string") for field, packed in _LISTS.items()}}
-    pieces = _concatenate(with_pieces(_with_day(reads), _SEGMENT, read).withColumns(alone), [*_SEGMENT, "piece"], read)
-    return _concatenate(pieces, _SEGMENT, ["piece"])
+    reads = running.with_pieces(reads, _SEGMENT, read, all_fit).withColumns(alone)
+    pieces = _concatenate(reads, [*_SEGMENT, "piece"], read)
+    return pieces.drop("piece") if all_fit else _concatenate(pieces, _SEGMENT, ["piece"])
+
+
+def _pack(entries: DataFrame, busy: DataFrame) -> DataFrame:
+    """The segments of all entries. Only the `busy` readers, or days of readers, can have more than fit one piece."""
+    entries, busy = _with_day(entries), stage(busy, "busy")
+    if busy.isEmpty():
+        return _pack_days(entries, all_fit=True)
+    busy = broadcast_if_small(busy)
+    calm = _pack_days(lookup(entries, busy, busy.columns, "left_anti"), all_fit=True)
+    return calm.unionByName(_pack_days(lookup(entries, busy, busy.columns, "left_semi"), all_fit=False))
+
+
+def _tally(entries: DataFrame) -> DataFrame:
+    """One row per segment of the usable entries and one per distinct other entry, each with its `size`."""
+    details = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in _ENTRY if name not in READER}
+    return count_by(_with_day(entries).withColumns(details), [*_ENTRY, "day", "reason"], "size")
 
 
 class StoredHistories:
@@ -98,7 +120,9 @@ class StoredHistories:
 
         def store() -> None:
             if not self.segments.has(0):
-                self.segments.start(_pack(_usable(entries)))
+                sizes = histories.groupBy(*READER).agg(F.sum(list_length(F.col("history"))).alias("size"))
+                busy = sizes.where(F.col("size") > running.PIECE_ROWS).select(*READER)
+                self.segments.start(_pack(_usable(entries), busy))
             self.histories.start(_concatenate(self.segments.read(), READER, ["day"]))
 
         concurrently(
@@ -111,13 +135,23 @@ class StoredHistories:
     def merge(self, events: DataFrame) -> None:
         """Add live reads. Only the segments that they fall into are unpacked. After a failure, merge them again."""
         entries = _entries(events)
-        fresh = _usable(entries)
-        touched = stage(_with_day(fresh).select(*_SEGMENT).distinct(), "touched")
+        tally = stage(_tally(entries), "tally")
+        touched = _usable(tally).select(*_SEGMENT, "size")
 
         def store() -> None:
-            self.segments.add(_pack(fresh.unionByName(_reopen(self.segments.read().join(touched, _SEGMENT, "semi")))))
-            self.histories.add(_concatenate(self.segments.read().join(touched, READER, "semi"), READER, ["day"]))
+            stored = self.segments.read()
+            # A day outgrows one piece only if its new or its stored entries fill more than half of one.
+            sizes = touched.union(stored.select(*_SEGMENT, "history_size"))
+            busy = sizes.where(F.col("size") > running.PIECE_ROWS // 2).select(*_SEGMENT)
+            reopened = _reopen(stored.join(touched, _SEGMENT, "semi"))
+            self.segments.add(_pack(_usable(entries).unionByName(reopened), busy))
+
+            # A reader's row is made of the days just written and the stored days that these did not replace.
+            days = touched.groupBy(*READER).agg(F.collect_list("day").alias("days"))
+            kept = stored.join(days, READER).where(~F.array_contains("days", F.col("day"))).drop("days")
+            current = kept.repartition(*READER).unionByName(self.segments.last_added().repartition(*READER))
+            self.histories.add(_concatenate(current, READER, ["day"]))
 
         set_aside = self.unusable.read().select("event_id")
-        refused = lookup(entries.dropna(subset=["reason"]).distinct(), set_aside, "event_id", "left_anti")
+        refused = lookup(tally.dropna(subset=["reason"]), set_aside, "event_id", "left_anti")
         concurrently(self._spark, store, lambda: self.unusable.add(refused))

@@ -79,6 +79,12 @@ def test_co_reads_scan_their_pairs_once_per_step(session, written, messy_dir):
     assert scans[-2:] == [1, 1] and sum(scans) == 2
 
 
+def test_a_merge_of_histories_scans_its_events_twice_and_stages_no_reads(session, written, messy_dir):
+    reading.merge_reads_into_histories(session, messy_dir)
+    assert len(re.findall("FileScan.*read_events", "".join(written))) == 2
+    assert not re.search("FileScan.*manchete-groups", "".join(written))
+
+
 @pytest.mark.parametrize(
     "job", [feeds.feed_responses, recommending.co_read_neighbours, reports.split_balance, reports.seed_from_last_read]
 )

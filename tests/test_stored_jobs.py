@@ -4,11 +4,12 @@ import csv
 import logging
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from manchete import cli
 from manchete.catalogue.revisions import StoredCatalogue
@@ -236,6 +237,57 @@ def test_a_merge_unpacks_only_the_days_that_it_touches(spark, tmp_path, monkeypa
     assert (row.history_size, row.event_id_history) == (2880, ", ".join(map(str, range(2880))))
 
 
+def test_only_busy_days_are_cut_into_pieces(spark, tmp_path, monkeypatch):
+    def counting(rows, keys):
+        counted.append(tuples(rows.groupBy("user_id").count()))
+        return small_and_large(rows, keys)
+
+    def history(reader, millis):
+        ones = ", ".join("1" for _ in millis)
+        return reader, "Logged", 0, ones, ", ".join(map(str, millis)), ones, ones, ones, ones, None
+
+    def event(number, reader, millis):
+        at = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis)
+        return number, reader, "Logged", "1", at, at, 1, 1, 1.0, 1
+
+    counted, small_and_large = [], running._small_and_large
+    monkeypatch.setattr(running, "_small_and_large", counting)
+    monkeypatch.setattr(running, "PIECE_ROWS", 10)
+    stored = StoredHistories(spark, str(tmp_path))
+    histories = [history("ana", range(8)), history("ana", range(4, 12)), history("eva", [0]), history("rui", range(8))]
+    stored.start_from_export(spark.createDataFrame(made_up.arrow_table("reader_histories", histories)))
+    events = [event(millis, "rui", millis) for millis in range(7, 12)] + [event(1, "eva", 86_400_000)]
+    stored.merge(spark.createDataFrame(made_up.arrow_table("read_events", events)))
+    twelve = ", ".join(map(str, range(12)))
+    times = stored.histories.read().select("user_id", "timestamp_history")
+    assert tuples(times) == [("ana", twelve), ("eva", "0, 86400000"), ("rui", twelve)]
+    assert counted == [[("ana", 12)], [("rui", 12)]]
+
+
+def test_odd_reads_are_set_aside_once_each(spark, tmp_path):
+    at = made_up.EXPORTED
+    events = [
+        (1, None, "Logged", "a", at, at, 1, 2, 3.0, 4),
+        (2, "ana", None, "a", at, at, None, None, None, None),
+        (3, "ana", "Logged", "a", None, at, 1, 2, 3.0, 4),
+        (4, "ana", "Logged", None, at, at, 1, 2, 3.0, 4),
+        (5, "ana", "Logged", "", at, at, 1, 2, 3.0, 4),
+        (6, "ana", "Logged", "a", at, at, 1, 2, 3.0, 4),
+    ]
+    stored = StoredHistories(spark, str(tmp_path))
+    stored.segments.parts_per_merge = 2
+    for delivery in (2 * events, events, []):
+        stored.merge(spark.createDataFrame(made_up.arrow_table("read_events", delivery)))
+        assert tuples(stored.histories.read().select("user_id", "history_size", "history")) == [("ana", 1, "a")]
+    assert tuples(stored.unusable.read().select("event_id", "page", F.isnull("read_at"), "time_on_page", "reason")) == [
+        (1, "a", False, 2.0, "missing_user_id"),
+        (2, "a", False, None, "odd_type"),
+        (3, "a", True, 2.0, "missing_read_at"),
+        (4, None, False, 2.0, "bad_page"),
+        (5, "", False, 2.0, "bad_page"),
+    ]
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, messy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["first_rows", "--data-dir", messy_dir, "--count", "2", "--save-to", f"{tmp_path}/rows"])
